@@ -1,0 +1,15 @@
+"""Reporting how well a model did."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from medweave.sources.tables import save_table
+
+log = logging.getLogger(__name__)
+
+
+def report_metrics(metrics: DataFrame, output: str) -> None:
+    """Store a one-row table of metrics as ``<output>/metrics`` and log it."""
+    stored = save_table(metrics, output, "metrics")
+    log.info("metrics in %s: %s", output, stored.first().asDict())
