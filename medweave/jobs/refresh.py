@@ -15,9 +15,10 @@ from medweave.operators.mining import cited_ids
 from medweave.operators.registry import DEFAULT_SINCE
 from medweave.operators.skew import keep_greatest, spread
 from medweave.sources.documents import list_documents, write_documents, write_texts
-from medweave.sources.edge_lists import scan_edge_list, write_edge_list
+from medweave.sources.edge_lists import fits_edge_list, write_edge_list
 from medweave.sources.paths import LEAVE_SUCCESS_MARKER, child_names, is_complete
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
+from medweave.sources.scratch import materialize
 from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get
 
 _LAST_STAGE = "merged"
@@ -75,7 +76,8 @@ def refresh_lineage(
         write_texts(conversions, f"{store}/text")
         texts = conversions.select("url", cited_ids(F.col("text")))
         devices = plan.select("url", F.col("knumber").alias("device")).distinct()
-        citations = scan_edge_list(spark, write_edge_list(texts.join(devices, "url"), run.folder))
+        citations = materialize(texts.join(devices, "url"))
+        write_edge_list(citations.where(fits_edge_list()), run.folder)
         return citation_edges(citations).join(graph.edges.versions(), EDGE_KEYS, "left_anti")
 
     def merge() -> DataFrame:

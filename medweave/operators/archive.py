@@ -209,5 +209,5 @@ def trailing_counts(sketches: DataFrame, days: int = 7) -> DataFrame:
     """For each row of ``daily_sketches``, the institution's estimates over ``days`` days up to that day."""
     keys = ["institution_name", "received_on"]
     counts_towards = F.explode(F.sequence("received_on", F.date_add("received_on", days - 1)))
-    contributions = sketches.withColumn("received_on", counts_towards).join(sketches.select(*keys), keys, "left_semi")
-    return combine_sketches(contributions, *keys)
+    contributions = sketches.withColumn("received_on", counts_towards)
+    return combine_sketches(split_join(contributions, sketches.select(*keys), keys, "left_semi"), *keys)

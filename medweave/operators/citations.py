@@ -197,7 +197,8 @@ def heavy_predicates(citations: DataFrame, share: float = HEAVY_SHARE) -> DataFr
         .groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(predicate, {tracked}) AS sketch"))
     )
-    merged = sketches.agg(
+    # All sketches are in one group. An aggregate without a group would fail on the tasks that have no sketch.
+    merged = sketches.groupBy(F.col("rows") > 0).agg(
         F.sum("rows").alias("total_mentions"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     leaders = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_mentions")

@@ -1,14 +1,20 @@
 """Families (connected components) and loop groups (strongly connected components)."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medweave.operators.graph.ancestry import ancestors
 from medweave.operators.graph.groups import at_both_ends, collapse, compose, name_groups, own_groups
 from medweave.operators.graph.iteration import HOPS_PER_PASS, follow, settle, walk
 from medweave.operators.graph.model import EDGE_KEYS, degrees, edge_ends, reverse, without_self_loops
 from medweave.operators.skew import split_join, union_all
 from medweave.sources.scratch import materialize
 
+# This many links have at most about a million pairs of a node and an ancestor.
+SMALL_CORE = 1_000
+
 
 def _shuffled(node: str, salt: int) -> Column:
     """A node's rank in a random order. Ids rise along citation chains, the worst order for taking minima."""
@@ -45,17 +51,10 @@ def families(edges: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     return name_groups(compose(members, levels)).toDF("node", "family", "family_size")
 
 
-def _trimmed(links: DataFrame) -> DataFrame:
-    """The links without those at nodes that nothing enters or leaves, peeled while that halves them."""
-    remaining = links.count()
-    while remaining:
-        for end, other_end in (EDGE_KEYS, reversed(EDGE_KEYS)):
-            links = split_join(links, links.select(F.col(other_end).alias(end)).distinct(), end, "left_semi")
-        links = materialize(links)
-        before, remaining = remaining, links.count()
-        if 2 * remaining > before:
-            break
-    return links
+def _peeled(links: DataFrame) -> DataFrame:
+    """The links without those at a node that nothing enters or nothing leaves."""
+    passed_through = degrees(links).where("role = 'inner'").select("node")
+    return at_both_ends(links, passed_through, "left_semi")
 
 
 def _first_relatives(links: DataFrame, salt: int) -> DataFrame:
@@ -78,24 +77,39 @@ def _first_relatives(links: DataFrame, salt: int) -> DataFrame:
     )
 
 
-def links_on_cycles(edges: DataFrame) -> DataFrame:
-    """``(source, target, group)`` of the stored edges, self-loops aside, that lie on a cycle.
+def _on_cycles_by_ancestry(links: DataFrame) -> DataFrame:
+    """``links_on_cycles`` for links so few that all their ancestry can be listed."""
+    reach = ancestors(links).select("device", "ancestor")
+    mutual = reach.intersect(reach.select("ancestor", "device"))
+    groups = mutual.groupBy(F.col("device").alias("node")).agg(F.min(F.least("device", "ancestor")).alias("group"))
+    grouped = at_both_ends(links, groups).where("source_group = target_group")
+    return materialize(grouped.select(*EDGE_KEYS, F.col("source_group").alias("group")))
 
-    ``group`` is some member of the edge's strongly connected component. All members of one have the same
-    first ancestor and the same first descendant, so edges whose ends disagree are dropped. Where the two
-    are one node, the component is found; the remaining edges go through another pass in a new order.
+
+def links_on_cycles(edges: DataFrame, small_core: int = SMALL_CORE) -> DataFrame:
+    """``(source, target, group)`` of the edges, self-loops aside, that lie on a cycle.
+
+    ``group`` is some member of the edge's strongly connected component. Most citations point back in time,
+    so loose ends are peeled off for as long as that halves the links. Then each node learns its first
+    ancestor and first descendant in a random order. All members of a component agree on both, so links whose
+    ends disagree are dropped; and where the two are one node, that node's component is found. This repeats
+    until at most ``small_core`` links are left, whose ancestry is small enough to list.
     """
-    links = without_self_loops(edges)
-    found = [links.limit(0).withColumn("group", F.col("source"))]
-    while not (links := _trimmed(links)).isEmpty():
-        agreeing = materialize(
-            at_both_ends(links, _first_relatives(links, salt=len(found)))
-            .where("source_ancestor = target_ancestor AND source_descendant = target_descendant")
-            .select(*EDGE_KEYS, F.col("source_ancestor").alias("group"), "source_descendant")
-        )
-        found.append(agreeing.where("group = source_descendant").select(*EDGE_KEYS, "group"))
-        links = agreeing.where("group != source_descendant").select(*EDGE_KEYS)
-    return union_all(found)
+    links, found = without_self_loops(edges), []
+    before, remaining = math.inf, links.count()
+    while remaining > small_core:
+        if 2 * remaining <= before:
+            links = materialize(_peeled(links))
+        else:
+            agreeing = materialize(
+                at_both_ends(links, _first_relatives(links, salt=len(found)))
+                .where("source_ancestor = target_ancestor AND source_descendant = target_descendant")
+                .select(*EDGE_KEYS, F.col("source_ancestor").alias("group"), "source_descendant")
+            )
+            found.append(agreeing.where("group = source_descendant").select(*EDGE_KEYS, "group"))
+            links = agreeing.where("group != source_descendant").select(*EDGE_KEYS)
+        before, remaining = remaining, links.count()
+    return union_all([*found, _on_cycles_by_ancestry(links)])
 
 
 def loop_groups(edges: DataFrame) -> DataFrame:

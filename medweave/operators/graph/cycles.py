@@ -1,5 +1,7 @@
 """Circular citation chains. A device cannot rest on itself, so each one points to a fault in the data."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from medweave.operators.skew import split_join
 from medweave.sources.scratch import materialize
 
 
-def simple_cycles(edges: DataFrame, max_length: int | None = None) -> DataFrame:
+def simple_cycles(edges: DataFrame, max_length: float = math.inf) -> DataFrame:
     """Every directed cycle that repeats no node, once, as the array ``cycle`` starting at its least id.
 
     A self-loop is a cycle of one node. Paths are grown only along edges that lie on some cycle, and only
@@ -33,7 +35,7 @@ def simple_cycles(edges: DataFrame, max_length: int | None = None) -> DataFrame:
     starts = links.where("source_rank > target_rank").select(
         F.array("source").alias("path"), F.col("source_rank").alias("start_rank"), F.col("target").alias("node")
     )
-    paths = walk(starts, extend, None if max_length is None else max_length - 1).where(closed)
+    paths = walk(starts, extend, max_length - 1).where(closed)
     least_first = F.slice(F.concat("path", "path"), F.array_position("path", F.array_min("path")), F.size("path"))
     self_loops = edges.where("source = target").select(F.array("source").alias("cycle"))
     return self_loops.unionByName(paths.select(least_first.alias("cycle")))

@@ -4,7 +4,9 @@ Both move rows along edges a few hops per pass and then store them, which cuts t
 work lost with an executor. All that comes back from a pass is whether another is needed.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +25,26 @@ def follow(rows: DataFrame, edges: DataFrame, also_on: Sequence[str] = ()) -> Da
     return moved.drop("node").withColumnRenamed("target", "node")
 
 
-def walk(start: DataFrame, step: Step, max_hops: int | None = None) -> DataFrame:
+def _steps(rows: DataFrame, step: Step, count: int) -> list[DataFrame]:
+    """``rows``, then what each of ``count`` steps in a row makes of them."""
+    return list(accumulate(range(count), lambda reached, _: step(reached), initial=rows))
+
+
+def walk(start: DataFrame, step: Step, max_hops: float = math.inf) -> DataFrame:
     """The rows of ``start`` and of every repeated ``step`` from there, with the ``hops`` taken.
 
     It ends when a step gives no rows or after ``max_hops``. No step looks at earlier rows, so each costs
     only as much as is still moving.
     """
-    frontier, hops = materialize(start), 0
-    passes = [frontier.withColumn("hops", F.lit(0))]
-    while hops != max_hops and not frontier.isEmpty():
-        reached = []
-        while hops != max_hops and len(reached) < HOPS_PER_PASS:
-            frontier, hops = step(frontier), hops + 1
-            reached.append(frontier.withColumn("hops", F.lit(hops)))
-        passes.append(materialize(union_all(reached)))
-        frontier = passes[-1].where(F.col("hops") == hops).drop("hops")
+    passes, frontier, done = [start.withColumn("hops", F.lit(0))], start, 0
+    while done < max_hops:
+        _, *reached = _steps(frontier, step, min(HOPS_PER_PASS, max_hops - done))
+        numbered = (rows.withColumn("hops", F.lit(hops)) for hops, rows in enumerate(reached, done + 1))
+        passes.append(materialize(union_all(numbered)))
+        done += len(reached)
+        frontier = passes[-1].where(F.col("hops") == done).drop("hops")
+        if frontier.isEmpty():
+            break
     return union_all(passes)
 
 
@@ -47,13 +54,11 @@ def settle(seeds: DataFrame, step: Step, keep_best: Step) -> DataFrame:
     ``keep_best`` merges competing rows. They carry ``fresh``, which is true for rows that have not been
     passed on yet; a merged row must be fresh only if no row that is not fresh was as good.
     """
-    best = frontier = materialize(seeds)
-    while not frontier.isEmpty():
-        passed_on = [best]
-        for _ in range(HOPS_PER_PASS - 1):
-            frontier = step(frontier)
-            passed_on.append(frontier)
-        fresh = step(frontier).withColumn("fresh", F.lit(True))
-        merged = materialize(keep_best(union_all(passed_on).withColumn("fresh", F.lit(False)).unionByName(fresh)))
+    best = frontier = seeds
+    while True:
+        _, *passed_on, newest = _steps(frontier, step, HOPS_PER_PASS)
+        rivals = union_all([best, *passed_on]).withColumn("fresh", F.lit(False))
+        merged = materialize(keep_best(rivals.unionByName(newest.withColumn("fresh", F.lit(True)))))
         best, frontier = merged.drop("fresh"), merged.where("fresh").drop("fresh")
-    return best
+        if frontier.isEmpty():
+            return best

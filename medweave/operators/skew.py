@@ -30,7 +30,7 @@ def split_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how
     which meets both. A side that turns out to be small is still broadcast.
     """
     renamed = {key: f"_other_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
-    condition = [F.col(key).eqNullSafe(F.col(other_key)) for key, other_key in renamed.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other_key}`" for key, other_key in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -22,6 +22,11 @@ DEFAULT_LABEL = "16KB"
 _LOG_ENDING, _TOTAL_ENDING = ".txt", "_time.txt"
 
 
+def is_log_file(path: Column) -> Column:
+    """Whether a path names a timing log, whose label ends in a unit of bytes."""
+    return path.endswith(f"B{_LOG_ENDING}")
+
+
 def is_total_file(path: Column) -> Column:
     """Whether a path names the wall time of a configuration."""
     return path.endswith(_TOTAL_ENDING)
@@ -45,7 +50,7 @@ def with_clock_readings(lines: DataFrame, signed: bool = False) -> DataFrame:
 
 def parse_timing_lines(lines: DataFrame) -> DataFrame:
     """The lines of ``*B.txt`` logs, valid or not, with the ``label`` in the file's name and their readings."""
-    logs = lines.where(F.col("file_path").endswith(f"B{_LOG_ENDING}"))
+    logs = lines.where(is_log_file(F.col("file_path")))
     return with_clock_readings(logs.withColumn("label", _label(_LOG_ENDING)))
 
 

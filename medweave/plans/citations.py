@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from medweave.functions.documents import device_id_from_path, device_ids
 from medweave.operators import citations, mining
 from medweave.operators.graph.overlap import sharing_two_or_more
-from medweave.sources.edge_lists import scan_edge_list, write_edge_list
+from medweave.sources.edge_lists import fits_edge_list, scan_edge_list, write_edge_list
 from medweave.sources.scratch import scratch_folder
-from medweave.sources.tables import read_table
+from medweave.sources.tables import read_table, save_table
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +33,11 @@ def mined_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_edge_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the saved citations that have both ids as an edge list, repeats included; return its lines."""
-    path = write_edge_list(read_table(spark, data_dir, "citations"), output or scratch_folder(spark))
-    return scan_edge_list(spark, path)
+    """Write the saved citations as an edge list and return it. Those that it cannot hold go to ``quarantine``."""
+    output = output or scratch_folder(spark)
+    saved = read_table(spark, data_dir, "citations")
+    save_table(saved.where(~fits_edge_list()), output, "quarantine")
+    return scan_edge_list(spark, write_edge_list(saved.where(fits_edge_list()), output))
 
 
 def citation_contexts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the queries in ``citations``, in DuckDB SQL."""
 
-from medweave.plans.shared_sql import DEVICES, MINED, TEXTS, cited_ids, percentile
+from medweave.plans.shared_sql import DEVICES, EDGES, MINED, TEXTS, cited_ids, percentile
 
 _PAIRS = "(SELECT DISTINCT device, predicate FROM citations WHERE device <> predicate)"
 
@@ -16,7 +16,9 @@ IDS_PER_TEXT = f"""
 
 MINED_CITATIONS = f"SELECT file_path, device, predicate FROM {MINED}"
 
-EXPORT_EDGE_LIST = "SELECT device, predicate FROM citations WHERE device IS NOT NULL AND predicate IS NOT NULL"
+EXPORT_EDGE_LIST = r"""
+    SELECT device, predicate FROM citations
+    WHERE NOT regexp_matches(device, '[,\n]|^[[:space:]]') AND NOT regexp_matches(predicate, '[,\n]|[[:space:]]$')"""
 
 CITATION_CONTEXTS = f"""
     WITH cut AS (
@@ -45,7 +47,8 @@ MISSED_CITATIONS = rf"""
     GROUP BY 1, 2 HAVING NOT bool_or(regexp_full_match(written, 'K[0-9]+'))"""
 
 REMINED_CITATION_DIFF = f"""
-    WITH fresh AS (SELECT device, predicate FROM {MINED}), saved AS ({EXPORT_EDGE_LIST}),
+    WITH fresh AS (SELECT device, predicate FROM {MINED}),
+    saved AS (SELECT target AS device, source AS predicate FROM {EDGES}),
     changes AS (
         SELECT *, 'added' AS change FROM (FROM fresh EXCEPT FROM saved)
         UNION ALL SELECT *, 'gone' FROM (FROM saved EXCEPT FROM fresh))

@@ -1,21 +1,38 @@
 """Edge lists: headerless ``device,predicate`` lines without quoting."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.functions.text import base_name, split_lines, strip_ascii
-from medweave.sources.files import scan_lines
+from medweave.functions.text import base_name, matches_whole, split_lines, strip_ascii
+from medweave.sources.files import read_lines, scan_lines
 
 EDGE_LIST_NAME = "edges.txt"
 
+_LIST_OR_PART = rf"(?:\A|/){re.escape(EDGE_LIST_NAME)}(?:/part-[^/]*)?\z"
+
+
+def _line() -> Column:
+    return F.concat("device", F.lit(","), "predicate")
+
+
+def fits_edge_list() -> Column:
+    """Whether a citation would read back unchanged: no null id, comma, line feed or outer white space."""
+    unchanged = matches_whole(_line(), r"[^,\n]*,[^,\n]*") & (strip_ascii(_line()) == _line())
+    return unchanged.eqNullSafe(True)
+
 
 def write_edge_list(citations: DataFrame, folder: str) -> str:
     """Write one line per citation to ``<folder>/edges.txt``, in place of an earlier list; return its path.
 
-    The list is a folder of part files, so that all tasks can write at once.
+    The list is a folder of part files, so that all tasks can write at once. A citation that the format cannot
+    hold fails the job; see ``fits_edge_list``.
     """
     path = f"{folder}/{EDGE_LIST_NAME}"
-    citations.select(F.concat("device", F.lit(","), "predicate")).dropna().write.mode("overwrite").text(path)
+    complaint = F.format_string("an edge list cannot hold the ids '%s' and '%s'", "device", "predicate")
+    lines = citations.select(F.when(fits_edge_list(), _line()).otherwise(F.raise_error(complaint)))
+    lines.write.mode("overwrite").text(path)
     return path
 
 
@@ -31,13 +48,13 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
 def scan_edge_list(spark: SparkSession, path: str) -> DataFrame:
     """Strictly read the ``(device, predicate)`` lines of one list: any bad line fails the job."""
     complaint = F.format_string("not a device,predicate line in %s: '%s'", "file_path", "line")
-    lines = parse_edge_lines(scan_lines(spark, path))
+    lines = parse_edge_lines(read_lines(spark, path))
     return lines.where(F.assert_true("good", complaint).isNull()).select("device", "predicate")
 
 
 def scan_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed lines, good and bad, of every list named ``edges.txt`` in a folder tree."""
-    return parse_edge_lines(scan_lines(spark, folder, r"/edges\.txt(?:/part-[^/]*)?"))
+    return parse_edge_lines(scan_lines(spark, folder, F.col("file_path").rlike(_LIST_OR_PART)))
 
 
 def numbered_edge_lines(files: DataFrame) -> DataFrame:

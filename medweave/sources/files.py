@@ -18,6 +18,7 @@ from pyarrow import compute, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medweave.functions.text import split_lines
 from medweave.operators.skew import spread
 from medweave.sources.paths import exists, full_uri
 from medweave.sources.scratch import materialize
@@ -28,6 +29,7 @@ _UNFINISHED = ".unfinished-write"
 _SPREAD_LEVELS = 2
 _BYTES_PER_BATCH = 32 * 2**20
 _WRITE_BUFFER = 2**16
+_AWKWARD_PATH = r"(?:\A|/)[_.]|:"
 _ENTRY_SCHEMA = "file_path string, is_folder boolean"
 
 
@@ -148,14 +150,22 @@ def source_path(spark: SparkSession, root: str) -> Column:
     return F.when(inside == "", F.substring_index(absolute, "/", -1)).otherwise(inside)
 
 
-def scan_lines(spark: SparkSession, root: str, path_ending: str = "") -> DataFrame:
-    """``(file_path, line)`` of one file or of a folder tree; none if it is missing.
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_path, line)`` of one file, or of a folder of part files, from Spark's text source."""
+    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(source_path(spark, root).alias("file_path"), F.col("value").alias("line"))
+
 
-    Only files whose path ends in the pattern ``path_ending`` are opened. Lines end at line feeds, and
-    large files are split over tasks.
+def scan_lines(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
+    """``(file_path, line)`` of the files in a folder tree whose ``file_path`` meets ``wanted``.
+
+    Lines end at line feeds. Spark's text source reads the files, and splits large ones over tasks. The few
+    whose names it would pass over or stumble on are read whole instead.
     """
+    awkward = F.col("file_path").rlike(_AWKWARD_PATH)
+    read_whole = scan_text_files(spark, root, wanted & awkward).select(
+        "file_path", F.explode(split_lines(F.col("body"))).alias("line")
+    )
     if not exists(spark, root):
-        return spark.createDataFrame([], "file_path string, line string")
-    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-    wanted = lines.where(F.col("_metadata.file_path").rlike(rf"{path_ending}\z"))
-    return wanted.select(source_path(spark, root).alias("file_path"), F.col("value").alias("line"))
+        return read_whole
+    return read_lines(spark, root).where(wanted & ~awkward).unionByName(read_whole)

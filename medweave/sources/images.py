@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 from medweave.operators.pixels import CHANNELS, pick_channels
 from medweave.sources.files import source_path
+from medweave.sources.paths import exists
+from medweave.sources.tables import SCHEMAS
 
 # Spark's decoder puts blue first; these are the places of red, green, blue and alpha in its pixels.
 _RGB_ORDER = {3: [2, 1, 0], 4: [2, 1, 0, 3]}
 
 
 def scan_images(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_path, pixel_mode, height, width, pixels)`` of the files in a folder tree.
+    """``(file_path, pixel_mode, height, width, pixels)`` of the files in a folder tree; none if it is missing.
 
     Pixels run row by row with channels interleaved as R, G, B, A. Palette images are expanded to RGB. A
     file that is no image is null but for its path. Like all of Spark's file sources this passes over
     empty files and names that start with ``_`` or ``.``.
     """
+    if not exists(spark, folder):
+        return spark.createDataFrame([], SCHEMAS["source_images"])
     files = spark.read.format("image").load(folder, recursiveFileLookup=True)
     channels = F.col("image.nChannels")
     modes = F.create_map(*(F.lit(part) for mode, count in CHANNELS.items() for part in (count, mode)))

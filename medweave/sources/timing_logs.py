@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from medweave.functions.text import split_lines
 from medweave.functions.timing import plain_decimal
-from medweave.operators.sweeps import is_total_file, parse_timing_lines, run_totals, with_clock_readings
+from medweave.operators.sweeps import is_log_file, is_total_file, parse_timing_lines, run_totals, with_clock_readings
 from medweave.sources.files import scan_lines, scan_text_files
 
 
 def scan_timings(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the ``*B.txt`` logs in a folder tree. See ``parse_timing_lines``."""
-    return parse_timing_lines(scan_lines(spark, folder, r"B\.txt"))
+    return parse_timing_lines(scan_lines(spark, folder, is_log_file(F.col("file_path"))))
 
 
 def scan_run_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,14 +42,16 @@ def sample_dir(scale: str) -> str:
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
@@ -56,6 +59,16 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(rows, StructType.fromDDL(SCHEMAS[name]))
 
 
+def sample_rows(scale: str, name: str) -> list[dict]:
+    """The rows of one sample table, read without Spark."""
+    return pq.read_table(f"{sample_dir(scale)}/{name}.parquet").to_pylist()
+
+
+def edges_of(spark: SparkSession, pairs) -> DataFrame:
+    """A table of edges from ``(source, target)`` pairs."""
+    return spark.createDataFrame(list(pairs), "source string, target string")
+
+
 def make_files(folder: Path, files: dict[str, str | bytes]) -> str:
     """Write files under a folder and return its path."""
     for name, body in files.items():
@@ -88,7 +101,7 @@ def assert_rows(frame: DataFrame, expected) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
     """The DataFrame has the columns, types and rows that DuckDB computes from the same tables."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -97,4 +110,6 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         expected = database.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types)), f"{frame.dtypes} are not {expected.dtypes}"
-        assert_rows(frame, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows or may_be_empty, "the tables give this query nothing to find"
+    assert_rows(frame, rows)
