@@ -52,6 +52,7 @@ _OPTIONS = {
     "--store": {"required": True, "help": "the document store, which keeps documents in raw/"},
     "--source": {"required": True, "help": "folder to read"},
     "--output": {"required": True, "help": "folder for the results"},
+    "--mined": {"help": "an edge list written by the mine command"},
     "--data": {"required": True, "help": "folder of the Parquet tables"},
     "--since": {"type": date.fromisoformat, "default": DEFAULT_SINCE, "help": "collect decisions after this day"},
     "--site": {"default": PUBLIC_SITE, "help": "address under which the summaries are published"},
@@ -105,7 +106,7 @@ def _mine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _update_graph(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder's edge lists into its snapshots, writing the graph to a new folder."""
-    _print_rows(_tally(update_graph(spark, args.source, args.output), "kind", "is_new"))
+    _print_rows(_tally(update_graph(spark, args.source, args.output, args.mined), "kind", "is_new"))
 
 
 def _export_graph(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,7 +166,7 @@ _COMMANDS = {
     "download": (_download, _FETCHING),
     "convert": (_convert, "--source --output --tools --dry-run"),
     "mine": (_mine, "--source --output"),
-    "update-graph": (_update_graph, "--source --output"),
+    "update-graph": (_update_graph, "--source --mined --output"),
     "export-graph": (_export_graph, "--source --output"),
     "refresh": (_refresh, f"{_FETCHING} --tools"),
     "latency-report": (_latency_report, "--source --output"),

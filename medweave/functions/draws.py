@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Invented names are built from these syllables, so that none belongs to a real patient on purpose.
+# Invented names are built from these syllables.
 _SYLLABLES = "ba bel cor da den fi gal ha jo kin la lor mi nel or pa quin ra sel ta ul ven wi zo".split()
 _BASE_26_DIGITS = (string.digits + string.ascii_uppercase)[:26]
 _SECONDS_PER_DAY = 86_400

@@ -20,7 +20,7 @@ class Archive:
     def merge(self, received: DataFrame) -> None:
         """Upsert a batch of arrivals. Pixels that are already archived are neither read nor written again."""
         self.quarantine.upsert(received.where(F.isnull(UID)).dropDuplicates(["arrival_id"]))
-        self.table.upsert(archive_instances(self.table.versions(), received))
+        self.table.upsert(archive_instances(self.table.all_rows(), received))
 
 
 class VersionHistory:
@@ -49,5 +49,5 @@ class VersionHistory:
         """Add a batch of arrivals and work out anew the versions of the UIDs in it."""
         contents = materialize(arrival_contents(received))
         self.arrivals.upsert(contents)
-        affected = split_join(self.arrivals.versions(), contents.select(UID).distinct(), UID, "left_semi")
+        affected = split_join(self.arrivals.all_rows(), contents.select(UID).distinct(), UID, "left_semi")
         self.table.upsert(versions(affected.distinct()))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from medweave.operators.graph.components import families
 from medweave.operators.graph.model import EDGE_KEYS, NODE_KEYS, Graph, edge_ends, graph_elements, merge_graph
 from medweave.operators.mining import extract_citations, weighted_edges
-from medweave.sources.edge_lists import scan_edge_lines
+from medweave.sources.edge_lists import scan_edge_lines, scan_edge_list
 from medweave.sources.keyed_table import KeyedTable
 from medweave.sources.paths import exists
 from medweave.sources.scratch import materialize
@@ -32,11 +32,12 @@ def import_snapshots(spark: SparkSession, folder: str, output: str) -> DataFrame
     return snapshot_contents(entries)
 
 
-def update_graph(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def update_graph(spark: SparkSession, folder: str, output: str, mined: str | None = None) -> DataFrame:
     """Merge the edge lists in a folder tree into its snapshots; return the ``graph_elements`` of the result.
 
-    ``folder`` is only read. ``output``, which must be new, gets the node and edge tables, the new snapshots
-    under ``snapshots``, and under ``quarantine`` the bad lines and unreadable snapshots.
+    ``mined`` may name one more list, written by the mining job. Both are only read. ``output``, which must be
+    new, gets the node and edge tables, the new snapshots under ``snapshots``, and under ``quarantine`` the bad
+    lines and unreadable snapshots.
     """
     if exists(spark, output):
         raise FileExistsError(f"{output} exists; the merged graph goes to a new place")
@@ -44,7 +45,10 @@ def update_graph(spark: SparkSession, folder: str, output: str) -> DataFrame:
     bad_lines = lines.where("NOT good").select("file_path", F.lit("bad_line").alias("fault"), "line")
     unreadable = entries.where("NOT readable").select("file_path", F.lit("unreadable_snapshot").alias("fault"))
     save_table(bad_lines.unionByName(unreadable, allowMissingColumns=True), output, "quarantine")
-    merged = save_graph(merge_graph(graph_of_entries(entries), lines.where("good")), output)
+    citations = lines.where("good").select("device", "predicate")
+    if mined is not None:
+        citations = citations.unionByName(scan_edge_list(spark, mined))
+    merged = save_graph(merge_graph(graph_of_entries(entries), citations), output)
     write_graph_shards(merged, f"{output}/snapshots")
     return graph_elements(merged)
 
@@ -70,8 +74,8 @@ class GrowingGraph:
         """Store what is new in some distinct edges. Nodes go first, so a stop leaves no edge without its ends."""
         if "first_seen" not in edges.columns:
             edges = edges.withColumn("first_seen", F.lit(None).cast("timestamp_ntz"))
-        self.nodes.upsert(edge_ends(edges).join(self.nodes.versions(), NODE_KEYS, "left_anti"))
-        stored = self.edges.versions().toDF("stored_source", "stored_target", "stored_seen")
+        self.nodes.upsert(edge_ends(edges).join(self.nodes.all_rows(), NODE_KEYS, "left_anti"))
+        stored = self.edges.all_rows().toDF("stored_source", "stored_target", "stored_seen")
         no_news = F.expr(
             "source = stored_source AND target = stored_target AND (first_seen < stored_seen) IS NOT TRUE"
         )

@@ -16,29 +16,28 @@ from medweave.operators.registry import DEFAULT_SINCE
 from medweave.operators.skew import keep_greatest, spread
 from medweave.sources.documents import list_documents, write_documents, write_texts
 from medweave.sources.edge_lists import fits_edge_list, write_edge_list
-from medweave.sources.paths import LEAVE_SUCCESS_MARKER, child_names, is_complete
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
 from medweave.sources.scratch import materialize
+from medweave.sources.tables import load_table, save_table
+from medweave.sources.versions import all_versions, current_version, next_version
 from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get
 
 _LAST_STAGE = "merged"
 
 
 class _Run:
-    """The stages of one refresh, each a table in a numbered folder. An unfinished run is taken up again."""
+    """One refresh: a numbered folder with a table for each stage. An unfinished run is taken up again."""
 
     def __init__(self, spark: SparkSession, runs: str):
-        number = max((int(name) for name in child_names(spark, runs) if name.isdecimal()), default=1)
-        if is_complete(spark, f"{runs}/{number:06d}/{_LAST_STAGE}"):
-            number += 1
-        self._spark, self.folder = spark, f"{runs}/{number:06d}"
+        last = next(iter(all_versions(spark, runs)), None)
+        is_unfinished = last and not current_version(spark, f"{last}/{_LAST_STAGE}")
+        self._spark, self.folder = spark, last if is_unfinished else next_version(spark, runs)
 
     def stage(self, name: str, work: Callable[[], DataFrame]) -> DataFrame:
         """The stored result of ``work``, which is done unless an earlier attempt at this run finished it."""
-        path = f"{self.folder}/{name}"
-        if not is_complete(self._spark, path):
-            work().write.mode("overwrite").options(**LEAVE_SUCCESS_MARKER).parquet(path)
-        return self._spark.read.parquet(path)
+        if current_version(self._spark, f"{self.folder}/{name}"):
+            return load_table(self._spark, self.folder, name)
+        return save_table(work(), self.folder, name)
 
 
 def refresh_lineage(
@@ -54,7 +53,7 @@ def refresh_lineage(
 ) -> DataFrame:
     """Collect the summaries that the store lacks and add what they cite to the graph in ``<store>/graph``.
 
-    Documents go to ``<store>/raw`` and their texts to ``<store>/text``. ``<store>/runs/<n>`` keeps the
+    Documents go to ``<store>/raw`` and their texts to ``<store>/text``. ``<store>/runs/v<n>`` keeps the
     run's plan, its responses and conversions with every failure, and its edge list. Returns all edges of
     the graph, with ``is_new`` on those that this run added. A dry run, the default, only counts the work.
     """
@@ -78,7 +77,7 @@ def refresh_lineage(
         devices = plan.select("url", F.col("knumber").alias("device")).distinct()
         citations = materialize(texts.join(devices, "url"))
         write_edge_list(citations.where(fits_edge_list()), run.folder)
-        return citation_edges(citations).join(graph.edges.versions(), EDGE_KEYS, "left_anti")
+        return citation_edges(citations).join(graph.edges.all_rows(), EDGE_KEYS, "left_anti")
 
     def merge() -> DataFrame:
         graph.add(new_edges)
@@ -86,5 +85,5 @@ def refresh_lineage(
 
     new_edges = run.stage("new_edges", mine)
     run.stage(_LAST_STAGE, merge)
-    marked = graph.edges.current().join(new_edges.withColumn("is_new", F.lit(True)), EDGE_KEYS, "left")
-    return marked.select(*EDGE_KEYS, F.col("is_new").isNotNull().alias("is_new"))
+    edges = graph.edges.all_rows().select(*EDGE_KEYS).distinct()
+    return edges.join(new_edges.withColumn("is_new", F.lit(True)), EDGE_KEYS, "left").fillna({"is_new": False})

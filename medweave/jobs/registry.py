@@ -1,6 +1,6 @@
 """Loading published registry releases, and keeping one current row per submission."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.dates import decision_date
@@ -11,6 +11,8 @@ from medweave.sources.registry import good_records, parse_releases, scan_archive
 from medweave.sources.scratch import materialize
 from medweave.sources.tables import REGISTRY_COLUMNS, SCHEMAS, save_table
 
+_RELEASE = "struct<published_at timestamp_ntz, file_name string, line_no bigint>"
+
 
 def load_registry(spark: SparkSession, releases: str, output: str) -> DataFrame:
     """Load the ZIP files in the folder ``releases`` into the table ``<output>/registry`` and return it.
@@ -23,17 +25,21 @@ def load_registry(spark: SparkSession, releases: str, output: str) -> DataFrame:
     return save_table(good_records(parsed).withColumn("decision_date", decision_date()), output, "registry")
 
 
+def _content() -> Column:
+    return fingerprint(*REGISTRY_COLUMNS)
+
+
 class CurrentRegistry:
     """One row per submission, kept in ``<folder>/registry`` and brought up to date from releases.
 
-    Each row remembers the release line it came from, so releases may be applied late, twice or in any order.
-    Records that cannot be applied go to ``<folder>/quarantine``.
+    Each row remembers the ``release`` line it came from, so releases may be applied late, twice or in any
+    order, and a digest of the ``base`` row that it started as. Records that cannot be applied go to
+    ``<folder>/quarantine``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        provenance = "release struct<published_at timestamp_ntz, file_name string, line_no bigint>"
         self.table = KeyedTable(
-            spark, f"{folder}/registry", ["knumber"], f"{SCHEMAS['submissions']}, {provenance}, base string"
+            spark, f"{folder}/registry", ["knumber"], f"{SCHEMAS['submissions']}, release {_RELEASE}, base string"
         )
         self.quarantine = KeyedTable(
             spark,
@@ -47,7 +53,7 @@ class CurrentRegistry:
         if self.table.is_new():
             keyed = submissions.where("knumber IS NOT NULL")
             rows = keep_greatest(keyed, "knumber", decision_date(), *REGISTRY_COLUMNS)
-            self.table.upsert(rows.withColumns({"release": F.lit(None), "base": fingerprint(*REGISTRY_COLUMNS)}))
+            self.table.upsert(rows.withColumns({"release": F.lit(None).cast(_RELEASE), "base": _content()}))
 
     def apply(self, releases: DataFrame) -> None:
         """Upsert the archives in ``(file_name, published_at, body)``. A later record replaces a row whole."""
@@ -65,7 +71,7 @@ class CurrentRegistry:
         """The current rows, with their ``change`` from the registry that the table started from."""
         change = (
             F.when(F.isnull("base"), "inserted")
-            .when(F.col("base") == fingerprint(*REGISTRY_COLUMNS), "unchanged")
+            .when(F.col("base") == _content(), "unchanged")
             .otherwise("updated")
         )
         return self.table.current().select(*REGISTRY_COLUMNS, change.alias("change"))

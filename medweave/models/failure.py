@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from medweave.functions.dates import instant
 from medweave.functions.timing import power_of_two_floor
-from medweave.models.metrics import report_metrics
+from medweave.models.storage import report_metrics, save_model
 from medweave.operators.transfers import once_each, succeeded
 from medweave.sources.scratch import materialize
 from medweave.sources.tables import save_table
@@ -19,7 +19,7 @@ from medweave.sources.tables import save_table
 HASHED_FEATURES = 2**14
 # The ridge penalty, in total and not per attempt. Failures come in stretches, so a sender's attempts are
 # less evidence than their number suggests.
-PRIOR_STRENGTH = 20.0
+PRIOR_STRENGTH = 60.0
 PROBABILITY_PLACES = 6
 
 _FEATURES = ["sender", "pdu_label", "size_class", "hour"]
@@ -82,8 +82,7 @@ def predict_failures(attempts: DataFrame, cutoff: datetime, output: str) -> Data
     """
     earlier = F.col("sent_at") < instant(cutoff)
     model, failure_rate = train(attempts.where(earlier))
-    model.write().overwrite().save(f"{output}/model")
-    scored = score(PipelineModel.load(f"{output}/model"), attempts.where(~earlier))
+    scored = score(save_model(attempts.sparkSession, model, output), attempts.where(~earlier))
     predictions = save_table(scored, output, "predictions")
     metrics = predictions.agg(
         F.count("*").alias("attempts"),

@@ -8,7 +8,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medweave.models.metrics import report_metrics
+from medweave.models.storage import report_metrics, save_model
 from medweave.operators.mining import device_texts
 from medweave.operators.registry import registered_devices
 from medweave.operators.skew import split_join
@@ -55,8 +55,7 @@ def classify_panels(texts: DataFrame, registry: DataFrame, cutoff: date, output:
     if examples.isEmpty():
         scored = documents.withColumn("predicted_panel", F.lit(None).cast("string"))
     else:
-        train(examples).write().overwrite().save(f"{output}/model")
-        scored = PipelineModel.load(f"{output}/model").transform(documents)
+        scored = save_model(texts.sparkSession, train(examples), output).transform(documents)
     predictions = save_table(
         scored.select("file_path", "known_panel", "trained", "predicted_panel"), output, "predictions"
     )

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medweave.models.metrics import report_metrics
+from medweave.models.storage import report_metrics
 from medweave.operators.ordered import number_rows
 from medweave.operators.registry import device_dates, registered_devices
 from medweave.operators.skew import split_join, union_all

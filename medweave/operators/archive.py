@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from medweave.functions.dates import dicom_date
 from medweave.functions.text import byte_count, empty_to_null, fingerprint, sha256
 from medweave.operators.ordered import OrderedGroups
-from medweave.operators.skew import keep_greatest, split_join
+from medweave.operators.skew import keep_greatest, sole_and_contested, split_join
 from medweave.sources.scratch import materialize
 
 UID = "sop_instance_uid"
@@ -59,11 +59,12 @@ def latest_instances(received: DataFrame, *columns: Column | str) -> DataFrame:
 def archive_instances(archive: DataFrame, incoming: DataFrame) -> DataFrame:
     """The rows of ``incoming`` that the archive must store: each UID's last, if later than the archive's.
 
-    Only the archive's UIDs and arrival order are read.
+    Only the archive's UIDs and arrival order are read, and only the pixels of resent UIDs are shuffled.
     """
     held = archive.select(F.col(UID).alias("held_uid"), F.struct(*ARRIVAL_ORDER).alias("held_order"))
     superseded = (F.col(UID) == F.col("held_uid")) & (F.struct(*ARRIVAL_ORDER) <= F.col("held_order"))
-    return latest_instances(incoming).join(held, superseded, "left_anti")
+    first_of_their_uid, resent = sole_and_contested(with_uid(incoming), UID, archive)
+    return first_of_their_uid.unionByName(latest_instances(resent).join(held, superseded, "left_anti"))
 
 
 def catalog(received: DataFrame) -> DataFrame:

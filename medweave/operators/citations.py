@@ -72,7 +72,7 @@ def suggest_misread_ids(pairs: DataFrame, registry: DataFrame) -> DataFrame:
         unknown.select("predicate")
         .distinct()
         .select("predicate", F.inline(_digit_blanks(F.col("predicate"))))
-        .join(blanked_known.hint("shuffle_hash"), ["before", "after"])
+        .join(blanked_known.hint("merge"), ["before", "after"])
         .select("predicate", "candidate")
     )
     codes = device_codes(registry)

@@ -17,6 +17,7 @@ from medweave.functions.dicom import (
     is_valid_uid,
     uid_branch,
 )
+from medweave.operators.skew import sole_and_contested
 
 DEFAULT_SEED = 42
 
@@ -45,6 +46,12 @@ def with_file_meta(instances: DataFrame, producer: Producer = Producer()) -> Dat
     )
 
 
+def each_arrival_once(received: DataFrame) -> DataFrame:
+    """The arrivals without redelivered copies. Only the pixels of those that have copies are shuffled."""
+    sole, copies = sole_and_contested(received, "arrival_id")
+    return sole.unionByName(copies.dropDuplicates(["arrival_id"]))
+
+
 def _rules() -> dict[str, Column]:
     """What must be true of an instance, by the name of the fault otherwise. Null counts as a fault."""
     uid, syntax = F.col("sop_instance_uid"), F.col("file_meta.transfer_syntax_uid")
@@ -68,9 +75,7 @@ def _rules() -> dict[str, Column]:
 def check_instances(received: DataFrame) -> DataFrame:
     """Each arrival once, with the ``faults`` it has, joined by commas, and whether it is ``valid``."""
     faults = F.concat_ws(",", *(F.when(~holds.eqNullSafe(True), name) for name, holds in _rules().items()))
-    checked = received.withColumn("faults", faults).withColumn("valid", F.col("faults") == "")
-    # With ``valid`` among the keys, a filter on it is applied before the pixels are shuffled.
-    return checked.dropDuplicates(["arrival_id", "valid"])
+    return each_arrival_once(received).withColumn("faults", faults).withColumn("valid", F.col("faults") == "")
 
 
 def _unused_edition(received: DataFrame, branch: str) -> int:
@@ -94,7 +99,7 @@ def rekey(
     """
     edition = _unused_edition(received, uid_branch(root, seed, UidKind.REKEYED))
     new_uid = instance_uid(root, seed, UidKind.REKEYED, F.lit(edition), F.col("arrival_id"))
-    rekeyed = received.dropDuplicates(["arrival_id"]).withColumns(
+    rekeyed = each_arrival_once(received).withColumns(
         {"old_uid": F.col("sop_instance_uid"), "sop_instance_uid": new_uid}
     )
     return with_file_meta(rekeyed, producer)

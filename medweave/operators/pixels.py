@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from medweave.functions.text import sha256
+
 CHANNELS = {"L": 1, "RGB": 3, "RGBA": 4}
 
 _LEVELS = np.arange(256)
@@ -34,6 +36,19 @@ def is_usable() -> Column:
     return F.coalesce((height > 0) & (width > 0) & (F.length("pixels") == expected), F.lit(False))
 
 
+def decoding_report(images: DataFrame) -> DataFrame:
+    """Whether each scanned file was ``decoded``, with its mode, size and a digest of its pixels."""
+    pixels = F.col("pixels")
+    return images.select(
+        "file_path",
+        pixels.isNotNull().alias("decoded"),
+        "pixel_mode",
+        "height",
+        "width",
+        sha256(pixels).alias("pixel_sha256"),
+    )
+
+
 def _by_pixel(pixels: pa.BinaryScalar, channels: int) -> np.ndarray:
     return np.frombuffer(pixels.as_buffer(), np.uint8).reshape(-1, channels)
 

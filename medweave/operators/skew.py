@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medweave.sources.scratch import materialize
+
 TILE_SIDE = 1_000
 
 
@@ -44,6 +46,20 @@ def keep_greatest(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     return best.select(*(name if name == key else f"_best.{name}" for name in rows.columns))
 
 
+def sole_and_contested(rows: DataFrame, key: str, rivals: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that have their key to themselves, and those that share it with other rows or with ``rivals``.
+
+    For wide rows whose keys seldom repeat. The repeated keys are found from that column alone and stored, so
+    Spark broadcasts them if they are few. Then only the contested rows need go through a shuffle.
+    """
+    claims = rows.select(key, F.lit(True).alias("own"))
+    if rivals is not None:
+        claims = claims.unionByName(rivals.select(key, F.lit(False).alias("own")))
+    shared = claims.groupBy(key).agg((F.bool_or("own") & (F.count("*") > 1)).alias("shared"))
+    repeated = materialize(shared.where("shared").select(key))
+    return split_join(rows, repeated, key, "left_anti"), split_join(rows, repeated, key, "left_semi")
+
+
 def tiled_pairs(rows: DataFrame, group: str, member: str, tile_side: int = TILE_SIDE) -> DataFrame:
     """Structs ``a`` and ``b`` for each two rows of a group, ``a`` having the lesser ``member``.
 
@@ -60,5 +76,5 @@ def tiled_pairs(rows: DataFrame, group: str, member: str, tile_side: int = TILE_
     tile = [group, "block_a", "block_b"]
     left = spread(blocked.toDF(group, "a", "block_a", "block_b"), *tile)
     right = spread(blocked.toDF(group, "b", "block_b", "block_a"), *tile)
-    pairs = left.join(right.hint("shuffle_hash"), tile)
+    pairs = left.join(right.hint("merge"), tile)
     return pairs.where(F.col("a")[member] < F.col("b")[member]).select("a", "b")

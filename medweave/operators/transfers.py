@@ -154,19 +154,18 @@ def _clock_events(attempts: DataFrame, *columns: Column | str) -> DataFrame:
 def concurrency(attempts: DataFrame) -> DataFrame:
     """Per run, the most attempts in flight at once, when that was first reached, and how busy it was.
 
-    A sweep over the starts and ends of the attempts gives the number in flight after each clock reading.
+    A sweep over the starts and ends of the attempts gives the number in flight after each. At equal clock
+    readings ends come first, so an attempt that starts as another ends does not overlap it.
     """
-    readings = _clock_events(attempts).groupBy("run_id", "clock").agg(
-        F.sum("step").alias("step"), F.count("seconds").alias("started"), F.sum("seconds").alias("seconds")
-    )
+    events = _clock_events(attempts).drop("start_time", "end_time")
     swept = (
-        OrderedGroups(readings, "run_id", "clock")
+        OrderedGroups(events, "run_id", "clock", "step", "attempt_id")
         .running_sum("in_flight", F.col("step"))
         .following("next_clock", F.col("clock"))
     )
     busy_seconds = F.sum(F.when(F.col("in_flight") > 0, F.col("next_clock") - F.col("clock")))
     return swept.rows.groupBy("run_id").agg(
-        F.sum("started").alias("attempts"),
+        F.count("seconds").alias("attempts"),
         F.max("in_flight").alias("peak"),
         F.min_by("clock", F.struct(-F.col("in_flight"), "clock")).alias("peak_at"),
         busy_seconds.alias("busy_seconds"),

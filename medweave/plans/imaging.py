@@ -176,12 +176,11 @@ def rekey_instances(
 
 
 def validate_instances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The faults of every received instance. Stores the instances as ``accepted`` and ``quarantine``."""
-    output = output or scratch_folder(spark)
-    checked = instances.check_instances(_received(spark, data_dir))
-    accepted = save_table(checked.where("valid"), output, "accepted")
-    quarantined = save_table(checked.where("NOT valid"), output, "quarantine")
-    return accepted.unionByName(quarantined).select("arrival_id", "valid", "faults")
+    """The faults of every received instance. Stores ``instances``, parted into accepted and quarantined."""
+    verdict = F.when(F.col("valid"), "accepted").otherwise("quarantined")
+    checked = instances.check_instances(_received(spark, data_dir)).withColumn("verdict", verdict)
+    stored = save_table(checked, output or scratch_folder(spark), "instances", "verdict")
+    return stored.select("arrival_id", "valid", "faults")
 
 
 def archive_instances(

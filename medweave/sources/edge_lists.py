@@ -1,16 +1,17 @@
 """Edge lists: headerless ``device,predicate`` lines without quoting."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.text import base_name, matches_whole, split_lines, strip_ascii
 from medweave.sources.files import read_lines, scan_lines
+from medweave.sources.versions import marking_writer, next_version, resolve
 
 EDGE_LIST_NAME = "edges.txt"
 
-_LIST_OR_PART = rf"(?:\A|/){re.escape(EDGE_LIST_NAME)}(?:/part-[^/]*)?\z"
+
+def _is_edge_list() -> Column:
+    return base_name(F.col("file_path")) == EDGE_LIST_NAME
 
 
 def _line() -> Column:
@@ -26,13 +27,13 @@ def fits_edge_list() -> Column:
 def write_edge_list(citations: DataFrame, folder: str) -> str:
     """Write one line per citation to ``<folder>/edges.txt``, in place of an earlier list; return its path.
 
-    The list is a folder of part files, so that all tasks can write at once. A citation that the format cannot
-    hold fails the job; see ``fits_edge_list``.
+    Each version of the list is a folder of part files, so that all tasks can write at once. A citation that
+    the format cannot hold fails the job; see ``fits_edge_list``.
     """
     path = f"{folder}/{EDGE_LIST_NAME}"
     complaint = F.format_string("an edge list cannot hold the ids '%s' and '%s'", "device", "predicate")
     lines = citations.select(F.when(fits_edge_list(), _line()).otherwise(F.raise_error(complaint)))
-    lines.write.mode("overwrite").text(path)
+    marking_writer(lines).text(next_version(citations.sparkSession, path))
     return path
 
 
@@ -46,15 +47,15 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
 
 
 def scan_edge_list(spark: SparkSession, path: str) -> DataFrame:
-    """Strictly read the ``(device, predicate)`` lines of one list: any bad line fails the job."""
+    """Strictly read the ``(device, predicate)`` lines of a file or a written list: a bad line fails the job."""
     complaint = F.format_string("not a device,predicate line in %s: '%s'", "file_path", "line")
-    lines = parse_edge_lines(read_lines(spark, path))
+    lines = parse_edge_lines(read_lines(spark, resolve(spark, path)))
     return lines.where(F.assert_true("good", complaint).isNull()).select("device", "predicate")
 
 
 def scan_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed lines, good and bad, of every list named ``edges.txt`` in a folder tree."""
-    return parse_edge_lines(scan_lines(spark, folder, F.col("file_path").rlike(_LIST_OR_PART)))
+    return parse_edge_lines(scan_lines(spark, folder, _is_edge_list()))
 
 
 def numbered_edge_lines(files: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def numbered_edge_lines(files: DataFrame) -> DataFrame:
     A list without lines gives one row that is null but for its path.
     """
     lines = split_lines(F.col("body"))
-    lists = files.where(base_name(F.col("file_path")) == EDGE_LIST_NAME)
+    lists = files.where(_is_edge_list())
     numbered = lists.select("file_path", F.posexplode_outer(lines).alias("line_no", "line"))
     return parse_edge_lines(numbered.withColumn("line_no", F.col("line_no").cast("long") + 1))
 

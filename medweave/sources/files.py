@@ -6,11 +6,13 @@ that, so these functions reach the storage through Arrow instead. Line-oriented
 split, are read by its text source in ``scan_lines``.
 """
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import batched
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -27,6 +29,7 @@ from medweave.sources.scratch import materialize
 _UNFINISHED = ".unfinished-write"
 # Folders this deep are each listed by a task of their own; deeper ones by the task of their parent.
 _SPREAD_LEVELS = 2
+_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 _WRITE_BUFFER = 2**16
 _AWKWARD_PATH = r"(?:\A|/)[_.]|:"
@@ -49,20 +52,35 @@ def whole_file_writer(file_system: fs.FileSystem, path: str) -> Iterator[pa.Nati
     file_system.move(unfinished, path)
 
 
+def _folder_entries(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, bool]]:
+    """The name of each entry of a folder, and whether it is a folder itself."""
+    if not isinstance(file_system, fs.LocalFileSystem):
+        listed = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        yield from ((entry.base_name, not entry.is_file) for entry in listed)
+    elif os.path.isdir(path):
+        # Unlike Arrow, this streams the entries and does not ask for the status of each.
+        yield from ((entry.name, entry.is_dir()) for entry in os.scandir(path))
+
+
 def _open_folders(entries: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
     """Replace each folder among ``entries`` by what it holds."""
 
+    def contents(file_system: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
+        for name, is_folder in _folder_entries(file_system, f"{root}/{folder}"):
+            path = posixpath.join(folder, name)
+            if is_folder and recursive:
+                yield from contents(file_system, root, path)
+            else:
+                yield {"file_path": path, "is_folder": is_folder}
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_root(root_uri)
         for batch in batches:
             yield batch.filter(compute.invert(batch["is_folder"]))
-            for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
-                selector = fs.FileSelector(f"{root}/{folder}", allow_not_found=True, recursive=recursive)
-                found = [
-                    {"file_path": entry.path[len(root) :].lstrip("/"), "is_folder": not entry.is_file}
-                    for entry in file_system.get_file_info(selector)
-                ]
-                yield pa.RecordBatch.from_pylist(found, batch.schema)
+            folders = batch["file_path"].filter(batch["is_folder"]).to_pylist()
+            found = (entry for folder in folders for entry in contents(file_system, root, folder))
+            for some in batched(found, _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(some), batch.schema)
 
     return entries.mapInArrow(expand, _ENTRY_SCHEMA)
 

@@ -1,15 +1,15 @@
 """Upserts on plain Parquet."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from medweave.sources.paths import LEAVE_SUCCESS_MARKER, child_names, is_complete
+from medweave.sources.versions import all_versions, is_complete, marking_writer, next_version
 
-_BATCH_FOLDER = "([0-9]{10})-(?:changes|full)"
+# The ending of a batch that holds only changed rows.
+_CHANGES = "-changes"
 
 
 class KeyedTable:
@@ -27,11 +27,11 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace whatever is stored under the keys of ``rows`` by those rows."""
-        self._write(rows, "changes")
+        self._write(rows, _CHANGES)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Earlier batches are no longer read and may be expired."""
-        self._write(rows, "full")
+        self._write(rows)
 
     def compact(self) -> None:
         """Store the current rows as one batch, which later reads need not shuffle."""
@@ -41,7 +41,7 @@ class KeyedTable:
         """Whether no batch has been stored yet."""
         return not self._live_batches()
 
-    def versions(self) -> DataFrame:
+    def all_rows(self) -> DataFrame:
         """All stored rows, including replaced ones that are not compacted yet. Needs no shuffle."""
         return self._spark.read.schema(self._schema).parquet(*self._live_batches())
 
@@ -54,7 +54,7 @@ class KeyedTable:
         """
         batches = self._live_batches()
         wanted = [*self._keys, *columns] if columns else self._schema.fieldNames()
-        batch = F.regexp_extract("_metadata.file_path", rf"/{_BATCH_FOLDER}/[^/]+\z", 1)
+        batch = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         rows = self._spark.read.schema(self._schema).parquet(*batches).select(*wanted, batch.alias("_batch"))
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
@@ -64,19 +64,15 @@ class KeyedTable:
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.drop("_batch", "_age")
 
-    def _batch_names(self) -> list[str]:
-        return [name for name in child_names(self._spark, self._path) if re.fullmatch(_BATCH_FOLDER, name)]
-
     def _live_batches(self) -> list[str]:
         batches = []
-        for name in reversed(self._batch_names()):
-            if is_complete(self._spark, f"{self._path}/{name}"):
-                batches.append(f"{self._path}/{name}")
-                if name.endswith("full"):
+        for path in all_versions(self._spark, self._path):
+            if is_complete(self._spark, path):
+                batches.append(path)
+                if not path.endswith(_CHANGES):
                     break
         return batches
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        number = 1 + max((int(name.split("-")[0]) for name in self._batch_names()), default=0)
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        typed.write.options(**LEAVE_SUCCESS_MARKER).parquet(f"{self._path}/{number:010d}-{kind}")
+    def _write(self, rows: DataFrame, ending: str = "") -> None:
+        typed = rows.select(*self._schema.fieldNames()).to(self._schema)
+        marking_writer(typed).parquet(next_version(self._spark, self._path) + ending)

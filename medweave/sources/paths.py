@@ -2,10 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-# Spark leaves this file in a folder once every task of a write has been committed.
-SUCCESS_MARKER = "_SUCCESS"
-LEAVE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system's object."""
@@ -25,14 +21,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` has finished."""
-    return exists(spark, f"{path}/{SUCCESS_MARKER}")
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted entries of a folder that has few of them, such as a table's batches."""
+    """The entries of a folder that has few of them, such as an output's versions."""
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return [status.getPath().getName() for status in file_system.listStatus(location)]

@@ -1,8 +1,9 @@
-"""The Parquet tables of a data folder, with their declared schemas, and plain table outputs."""
+"""The Parquet tables of a data folder, with their declared schemas, and the tables that jobs write."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from medweave.functions.dicom import ATTRIBUTE_COLUMNS
+from medweave.sources.versions import marking_writer, next_version, resolve
 
 REGISTRY_COLUMNS = (
     "knumber",
@@ -66,11 +67,14 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a job's output table ``<folder>/<name>`` and return it as stored.
+def save_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+    """Write a new version of the output table ``<folder>/<name>`` and return it as stored."""
+    spark = rows.sparkSession
+    path = next_version(spark, f"{folder}/{name}")
+    marking_writer(rows).partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
-    A rerun replaces that table and touches nothing else in ``folder``.
-    """
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the current version of a table written by ``save_table``."""
+    return spark.read.parquet(resolve(spark, f"{folder}/{name}"))

@@ -11,6 +11,7 @@ from medweave.functions.text import split_lines
 from medweave.functions.timing import plain_decimal
 from medweave.operators.sweeps import is_log_file, is_total_file, parse_timing_lines, run_totals, with_clock_readings
 from medweave.sources.files import scan_lines, scan_text_files
+from medweave.sources.versions import marking_writer, next_version, resolve
 
 
 def scan_timings(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,13 +30,13 @@ def write_request_times(durations: DataFrame, folder: str, per: str = "label") -
     """Write one-column CSV headed ``RequestTime``, apart for each value of ``per``; return the path."""
     path = f"{folder}/request_times"
     times = durations.select(per, plain_decimal(F.col("request_time")).alias("RequestTime"))
-    times.write.mode("overwrite").partitionBy(per).csv(path, header=True)
+    marking_writer(times).partitionBy(per).csv(next_version(times.sparkSession, path), header=True)
     return path
 
 
 def scan_request_times(spark: SparkSession, path: str, per: str = "label") -> DataFrame:
     """``(per, request_time)`` as written by ``write_request_times``."""
-    times = spark.read.schema(f"RequestTime double, {per} string").csv(path, header=True)
+    times = spark.read.schema(f"RequestTime double, {per} string").csv(resolve(spark, path), header=True)
     return times.select(per, F.col("RequestTime").alias("request_time"))
 
 
@@ -44,11 +45,11 @@ def write_transfer_logs(transfers: DataFrame, folder: str) -> str:
     path = f"{folder}/timing_logs"
     line = F.concat_ws(" ", plain_decimal(F.col("start_time")), plain_decimal(F.col("end_time")))
     logs = transfers.select(F.col("pdu_label").alias("label"), line)
-    logs.write.mode("overwrite").partitionBy("label").text(path)
+    marking_writer(logs).partitionBy("label").text(next_version(logs.sparkSession, path))
     return path
 
 
 def scan_transfer_logs(spark: SparkSession, path: str) -> DataFrame:
     """``(label, line, StartTime, EndTime)`` as written by ``write_transfer_logs``."""
-    lines = spark.read.schema("value string, label string").text(path)
+    lines = spark.read.schema("value string, label string").text(resolve(spark, path))
     return with_clock_readings(lines.select("label", F.col("value").alias("line")), signed=True)

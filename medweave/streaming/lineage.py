@@ -49,7 +49,7 @@ class DocumentIntake(StreamJob):
             F.coalesce("body", F.lit(b"")).alias("body"),
             "response_id",
         )
-        held = self.documents.versions().select("object_name", "response_id").toDF("held_name", "held_id")
+        held = self.documents.all_rows().select("object_name", "response_id").toDF("held_name", "held_id")
         self.documents.upsert(
             keep_greatest(accepted, "object_name", F.bitwise_not("response_id"))
             .join(self._existing_names, "object_name", "left_anti")
@@ -81,4 +81,5 @@ class LineageFeed(StreamJob):
         self.graph.add(changes.groupBy(*EDGE_KEYS).agg(F.min("seen").alias("first_seen")))
 
     def result(self) -> DataFrame:
-        return self.graph.edges.current().where("first_seen IS NOT NULL")
+        added = self.graph.edges.all_rows().where("first_seen IS NOT NULL")
+        return added.groupBy(*EDGE_KEYS).agg(F.min("first_seen").alias("first_seen"))

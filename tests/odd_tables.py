@@ -146,7 +146,11 @@ class _Tables(random.Random):
         paths = {self.choice(forms).format(self.choice(_IDS)) for _ in range(45)}
         paths |= {"text/K100000 (2).pdf.txt", "text/.txt", "text/é+%.pdf.pdf.txt", "top.txt", "text/x.log"}
         return [
-            {"file_path": path, "written_at": self._moment(), "body": self._pick(*[self._prose()] * 7, " \f\n", "", None)}
+            {
+                "file_path": path,
+                "written_at": self._moment(),
+                "body": self._pick(*[self._prose()] * 7, " \f\n", "", None),
+            }
             for path in sorted(paths)
         ]
 
@@ -179,7 +183,8 @@ class _Tables(random.Random):
             lines = [self.choice(forms).format(*self.choices(_IDS[:12], k=2)) for _ in range(self.randint(1, 12))]
             return "\n".join(lines) + self._pick("", "\n")
 
-        snapshots = [snapshot() for _ in range(6)] + [snapshot()[:-9], snapshot() + "}", "{'nodes': []}", "{}", "[]", ""]
+        snapshots = [snapshot() for _ in range(6)]
+        snapshots += [snapshot()[:-9], snapshot() + "}", "{'nodes': []}", "{}", "[]", ""]
         lists = [edge_list() for _ in range(6)] + ["", "\n", "K100003,K100000"]
         files = {f"graphs/{self._pick('s', '_s', 'a:')}{n}/edges.txt": body for n, body in enumerate(lists)}
         files |= {f"graphs/s{n}/current_graph.json": body for n, body in enumerate(snapshots)}
@@ -247,7 +252,8 @@ class _Tables(random.Random):
         return [image(number) for number in range(50)]
 
     def exam_requests(self, image_paths: list[str]) -> list[dict]:
-        keywords = ["Modality", "modality", "PatientID", "IssuerOfPatientID", "InstitutionName", "StudyDate", "A", "A b"]
+        keywords = ["Modality", "modality", "PatientID", "IssuerOfPatientID", "InstitutionName", "StudyDate"]
+        keywords += ["A", "A b"]
 
         def request(exam_id: int) -> dict:
             overrides = {keyword: self._pick("x", "", "é=;", None) for keyword in self.sample(keywords, 3)}

@@ -12,7 +12,7 @@ from medweave.operators.archive import STUDY, UID, latest_instances
 from medweave.operators.instances import Producer, rekey
 from medweave.plans import imaging, imaging_sql
 from medweave.sources.images import scan_images
-from medweave.sources.tables import read_table
+from medweave.sources.tables import load_table, read_table
 from tests.support import assert_matches_sql, assert_rows, make_files, rows_of, table
 
 
@@ -55,7 +55,7 @@ def test_rekeying_changes_only_the_uid_and_file_metadata(spark, odd_dir, tmp_pat
     assert not new_uids & {row[name] for row in received.values() for name in (UID, STUDY, "series_instance_uid")}
     assert all(re.fullmatch(r"2\.999(\.(0|[1-9]\d*))+", uid) and len(uid) <= 64 for uid in new_uids)
     assert all(row.media_storage_sop_instance_uid == row.new_uid and row.is_implicit_vr for row in report)
-    for stored in spark.read.parquet(str(tmp_path / "instances")).collect():
+    for stored in load_table(spark, str(tmp_path), "instances").collect():
         before = received[stored.arrival_id]
         changed = {name for name in before if stored[name] != before[name]}
         assert stored.old_uid == before[UID] and changed <= {UID, "file_meta", "is_implicit_vr", "is_little_endian"}
@@ -69,8 +69,8 @@ def test_rekeying_twice_with_one_seed_gives_fresh_uids_again(spark):
 
 def test_validation_stores_each_arrival_on_one_side(spark, odd_dir, tmp_path):
     verdicts = rows_of(imaging.validate_instances(spark, odd_dir, str(tmp_path)), "valid", "arrival_id")
-    for name, valid in (("accepted", True), ("quarantine", False)):
-        stored = rows_of(spark.read.parquet(str(tmp_path / name)), "valid", "arrival_id")
+    for name, valid in (("accepted", True), ("quarantined", False)):
+        stored = rows_of(spark.read.parquet(f"{tmp_path}/instances/*/verdict={name}"), "valid", "arrival_id")
         assert stored and stored == [verdict for verdict in verdicts if verdict[0] == valid]
 
 

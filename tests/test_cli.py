@@ -5,6 +5,7 @@ import json
 import pytest
 
 from medweave.cli import main
+from medweave.sources.tables import load_table
 from tests.odd_tables import pdf_of, zip_of
 from tests.support import make_files, rows_of
 
@@ -28,7 +29,8 @@ def test_the_lineage_commands_feed_one_another(run, tmp_path):
     assert run("refresh --releases ~/releases --store ~ --since 2019-12-31")[1] == "to_fetch\t1"
     assert run("convert --source ~/raw --output ~/text --tools plain --no-dry-run") == ["text\tTrue\t1"]
     assert run("mine --source ~/text --output ~/graph") == ["1 citations"]
-    assert run("update-graph --source ~/graph --output ~/merged") == ["edge\tTrue\t1", "node\tTrue\t2"]
+    merged = run("update-graph --source ~/graph --mined ~/graph/edges.txt --output ~/merged")
+    assert merged == ["edge\tTrue\t1", "node\tTrue\t2"]
     run("export-graph --source ~/merged --output ~")
     assert json.loads((tmp_path / "graph.json").read_text())["links"] == [{"source": "K100000", "target": "K200001"}]
 
@@ -45,7 +47,7 @@ def test_the_latency_commands_print_in_size_order(run, tmp_path):
 def test_the_generators_take_count_seed_root_and_overrides(run, spark, tmp_path):
     assert run("generate-exams --count 2 --num-images 3 --output ~") == ["6 instances"]
     assert run("generate-instances --count 1 --seed 7 --uid-root 1.2 --set PatientID=a=b --output ~") == ["1 instances"]
-    stored = spark.read.parquet(str(tmp_path / "instances"))
+    stored = load_table(spark, str(tmp_path), "instances")
     assert rows_of(stored, "patient_id", "sop_instance_uid") == [("a=b", "1.2.7.1.0")]
 
 

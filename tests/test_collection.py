@@ -13,7 +13,9 @@ import pytest
 from medweave.jobs import refresh
 from medweave.jobs.documents import convert_documents, download_documents, mine_citations
 from medweave.jobs.lineage import GrowingGraph
+from medweave.sources.edge_lists import scan_edge_list
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PLAIN_TOOLS
+from medweave.sources.tables import load_table
 from medweave.sources.web import Response, fetch_documents
 from tests.odd_tables import pdf_of, zip_of
 from tests.support import assert_rows, edges_of, make_files, rows_of, table
@@ -46,13 +48,15 @@ def site(tmp_path):
 
 @pytest.fixture
 def store(tmp_path):
-    return make_files(tmp_path / "store", {"raw/K200007.pdf": b"", "raw/K200001.PDF": b"x", "raw/old/K200002.pdf": b"x"})
+    objects = {"raw/K200007.pdf": b"", "raw/K200001.PDF": b"x", "raw/old/K200002.pdf": b"x"}
+    return make_files(tmp_path / "store", objects)
 
 
 @pytest.fixture
 def releases(tmp_path):
     lines = [f"{device}|3/4/2020|1/2/2021" for device in [*RECENT, "K200001", ""]] + ["K100000|1/1/2020|1/1/2021"]
-    return make_files(tmp_path / "releases", {"r.zip": zip_of("\n".join(["KNUMBER|DATERECEIVED|DECISIONDATE", *lines]))})
+    release = zip_of("\n".join(["KNUMBER|DATERECEIVED|DECISIONDATE", *lines]))
+    return make_files(tmp_path / "releases", {"r.zip": release})
 
 
 @pytest.fixture
@@ -151,11 +155,11 @@ class TestRefresh:
     def test_records_failures_and_a_second_run_adds_nothing(self, spark, run, store):
         assert_rows(run(), self.EXPECTED)
         assert sorted(os.listdir(f"{store}/text")) == ["K200001.txt", "K200002.txt"]
-        assert spark.read.parquet(f"{store}/runs/000001/responses").where("outcome != 'ok'").count() == 3
-        assert spark.read.parquet(f"{store}/runs/000001/conversions").where("NOT ok").count() == 1
-        assert spark.read.text(f"{store}/runs/000001/edges.txt").count() == 3
+        assert load_table(spark, f"{store}/runs/v00000001", "responses").where("outcome != 'ok'").count() == 3
+        assert load_table(spark, f"{store}/runs/v00000001", "conversions").where("NOT ok").count() == 1
+        assert scan_edge_list(spark, f"{store}/runs/v00000001/edges.txt").count() == 3
         assert_rows(run(), [(*edge, False) for edge in self.SAVED + self.ADDED])
-        assert GrowingGraph(spark, f"{store}/graph").nodes.versions().count() == 4
+        assert GrowingGraph(spark, f"{store}/graph").nodes.all_rows().count() == 4
 
     @pytest.mark.parametrize("owner, step", [(refresh, "extract_text"), (GrowingGraph, "add")])
     def test_resumes_after_a_stop_without_fetching_again(self, run, site, monkeypatch, owner, step):

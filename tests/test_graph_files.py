@@ -9,6 +9,7 @@ from medweave.jobs.lineage import import_snapshots, update_graph
 from medweave.operators.graph.model import Graph, edge_ends
 from medweave.sources.edge_lists import scan_edge_list, write_edge_list
 from medweave.sources.snapshots import read_graph, scan_written_entries, write_graph, write_graph_shards
+from medweave.sources.tables import load_table
 from tests.support import assert_rows, edges_of, make_files, rows_of, settings
 
 SNAPSHOT = {
@@ -71,7 +72,7 @@ def test_import_reports_each_file_and_stores_the_readable_ones(spark, folder, tm
         ("one/current_graph.json", True, 3, 2, 1, 1, 0),
         ("two/current_graph.json", True, 2, 1, 0, 0, 1),
     ]
-    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("nodes", "edges")] == [4, 3]
+    assert [load_table(spark, str(tmp_path), name).count() for name in ("nodes", "edges")] == [4, 3]
 
 
 def test_update_merges_once_and_sets_aside_what_it_cannot_read(spark, folder, tmp_path):
@@ -87,15 +88,15 @@ def test_update_merges_once_and_sets_aside_what_it_cannot_read(spark, folder, tm
         ("node", "U", "", None, False),
         ("node", 'Z"\n😀', "", None, False),
     ]
-    assert rows_of(spark.read.parquet(str(tmp_path / "new/quarantine"))) == [
+    assert rows_of(load_table(spark, str(tmp_path), "new/quarantine")) == [
         ("cut/current_graph.json", "unreadable_snapshot", None),
         ("one/edges.txt", "bad_line", ""),
         ("one/edges.txt", "bad_line", "x,y,z"),
     ]
 
-    snapshots = str(tmp_path / "new/snapshots")
-    write_edge_list(spark.createDataFrame([("C", "B"), ("C", "C")], "device string, predicate string"), snapshots)
-    again = update_graph(spark, snapshots, str(tmp_path / "newer"))
+    citations = spark.createDataFrame([("C", "B"), ("C", "C")], "device string, predicate string")
+    mined = write_edge_list(citations, str(tmp_path))
+    again = update_graph(spark, str(tmp_path / "new/snapshots"), str(tmp_path / "newer"), mined)
     assert_rows(again, [(*row[:-1], False) for row in merged] + [("edge", "C", "C", None, True)])
 
 

@@ -2,6 +2,7 @@
 
 from medweave.jobs.latency import log_transfers, report_latency
 from medweave.operators.sweeps import latency_summary
+from medweave.sources.tables import load_table
 from medweave.sources.timing_logs import scan_run_totals, scan_transfer_logs
 from tests.support import assert_rows, make_files, rows_of, table
 
@@ -26,9 +27,9 @@ def test_report_is_in_size_order_and_keeps_what_it_leaves_out(spark, tmp_path):
         (3, 2, "1MB    : mean=5.66s min=03.4s max=7.92s"),
         (4, 1, "1GB    : mean=01.0s min=01.0s max=01.0s"),
     ]
-    set_aside = spark.read.parquet(str(tmp_path / "quarantine"))
+    set_aside = load_table(spark, str(tmp_path), "quarantine")
     assert_rows(set_aside, [("s/1MB.txt", "10 nan"), ("s/100KB.txt", ""), ("s/2MB.txt", "aborted")])
-    (times,) = tmp_path.glob("request_times/*1MB.txt/*.csv")
+    (times,) = tmp_path.glob("request_times/*/*1MB.txt/*.csv")
     assert times.read_text().split() == ["RequestTime", "3.4", "7.92"]
 
 
@@ -55,5 +56,5 @@ def test_written_logs_read_back_exactly_and_every_other_attempt_has_a_reason(spa
     logs = scan_transfer_logs(spark, str(tmp_path / "timing_logs"))
     assert rows_of(logs, "label", "StartTime", "EndTime") == [("1MB", 1e-5, 123456789.00000001), (None, -2.0, -3.0)]
     assert rows_of(latency_summary(logs, "label"), "mean_s") == [(-1.0,), (123456789.0,)]
-    reasons = rows_of(spark.read.parquet(str(tmp_path / "unlogged")), "attempt_id", "reason")
+    reasons = rows_of(load_table(spark, str(tmp_path), "unlogged"), "attempt_id", "reason")
     assert reasons == [(2, "not_connected"), (3, "no_answer"), (4, "refused"), (5, "untimed")]

@@ -14,13 +14,13 @@ from medweave.models.predicates import recommend
 from medweave.operators.citations import citation_pairs
 from medweave.operators.registry import DEFAULT_SINCE
 from medweave.plans import models
-from medweave.sources.tables import read_table
+from medweave.sources.tables import load_table, read_table
 from tests.brute_force import slash_date, timings
 from tests.support import assert_rows, rows_of, sample_dir, sample_rows, table
 
 
 def metrics_in(spark, folder):
-    return spark.read.parquet(f"{folder}/metrics").first()
+    return load_table(spark, str(folder), "metrics").first()
 
 
 def earliest_dates(submissions):
@@ -119,7 +119,8 @@ def test_suggestions_beat_the_latest_devices_of_the_same_code(spark, tmp_path):
         if dates[device] > DEFAULT_SINCE
         for other in [k for k in latest_first if dates[k] < dates[device] and codes[k] & codes[device]][:10]
     }
-    suggested = set(rows_of(models.recommend_predicates(spark, sample_dir("sf0.01"), str(tmp_path)), "device", "predicate"))
+    suggestions = models.recommend_predicates(spark, sample_dir("sf0.01"), str(tmp_path))
+    suggested = set(rows_of(suggestions, "device", "predicate"))
     assert tuple(metrics_in(spark, tmp_path)) == (len(suggested & cited), len(baseline & cited))
     assert len(suggested & cited) > 1.1 * len(baseline & cited)
 

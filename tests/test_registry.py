@@ -7,7 +7,7 @@ import pytest
 from medweave.jobs.registry import CurrentRegistry, load_registry
 from medweave.plans.collection import upsert_registry_releases
 from medweave.sources.registry import good_records, parse_releases
-from medweave.sources.tables import REGISTRY_COLUMNS
+from medweave.sources.tables import REGISTRY_COLUMNS, load_table
 from tests.brute_force import registry_values, release_records, slash_date
 from tests.odd_tables import zip_of
 from tests.support import assert_rows, make_files, rows_of, sample_dir, sample_rows, table
@@ -45,7 +45,7 @@ def test_loading_pads_short_lines_and_sets_aside_long_ones_and_damaged_archives(
         (2, "K1", 'Café | 6" Tip', None, date(2021, 1, 2)),
         (4, "NA", None, None, None),
     ]
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == [
+    assert rows_of(load_table(spark, str(tmp_path), "quarantine")) == [
         ("cut.zip", None, "unreadable_archive", None),
         ("flipped.zip", None, "unreadable_archive", None),
         ("good.zip", 5, "too_many_fields", "K3|x|y|"),

@@ -19,7 +19,7 @@ SMALL_SKEW_LIMITS = {
 
 
 @pytest.fixture
-def lopsided(spark):
+def lopsided():
     """``(key, id, value)`` rows in id order, most of them under one key and some under null."""
     draw = random.Random(3)
     return [(draw.choice(["hot"] * 6 + ["a", "z", None]), row, draw.randint(-5, 5)) for row in range(600)]
@@ -74,4 +74,5 @@ def test_ordered_groups_carry_over_slices_of_a_hot_key(spark, like_a_cluster, lo
         _, ids, values = zip(*(row for row in lopsided if row[0] == key))
         expected += zip([key] * len(ids), ids, values, accumulate(values), (None, *ids), (*ids[1:], None))
     assert_rows(ordered.rows, expected)
-    assert len(set(ordered.rows.where("key = 'hot' AND total IS NOT NULL").select(F.spark_partition_id()).collect())) > 1
+    hot_rows = ordered.rows.where("key = 'hot' AND total IS NOT NULL")
+    assert len(set(hot_rows.select(F.spark_partition_id()).collect())) > 1

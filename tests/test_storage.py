@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from medweave.sources import files, scratch
 from medweave.sources.keyed_table import KeyedTable
+from medweave.sources.tables import load_table, save_table
 from tests.support import assert_rows, make_files, rows_of
 
 AWKWARD_FILES = {"empty": b"", "_hidden": b"a", "a b/é+%20:.bin": b"\xff\x00", "1/2/3/4/.deep": b"d"}
@@ -70,6 +71,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_an_output_is_replaced_only_by_a_complete_write_and_nothing_is_deleted(spark, tmp_path):
+    folder = make_files(tmp_path, {"table/notes.txt": "not ours"})
+    first = save_table(spark.range(1), folder, "table")
+    save_table(spark.range(2), folder, "table")
+    with pytest.raises(SparkRuntimeException):
+        save_table(spark.range(3).where(F.raise_error("stopped").isNull()), folder, "table")
+    assert (first.count(), load_table(spark, folder, "table").count()) == (1, 2)
+    assert (tmp_path / "table/notes.txt").exists()
+
+
 class TestKeyedTable:
     SCHEMA = "key string, value int"
 
@@ -95,4 +106,4 @@ class TestKeyedTable:
     def test_compaction_drops_only_replaced_rows(self, stored):
         before = rows_of(stored.current())
         stored.compact()
-        assert rows_of(stored.versions()) == rows_of(stored.current()) == before
+        assert rows_of(stored.all_rows()) == rows_of(stored.current()) == before

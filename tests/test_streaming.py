@@ -27,7 +27,8 @@ STREAMED_TABLES = {
 def test_late_rows_count_and_a_stop_in_mid_batch_loses_and_doubles_nothing(
     spark, odd_rows, odd_dir, tmp_path, monkeypatch, name
 ):
-    streamed = {table: random.Random(4).sample(odd_rows[table], len(odd_rows[table])) for table in STREAMED_TABLES[name]}
+    draw = random.Random(4)
+    streamed = {table: draw.sample(odd_rows[table], len(odd_rows[table])) for table in STREAMED_TABLES[name]}
     data_dir = write_tables({table: rows for table, rows in odd_rows.items() if table not in streamed}, tmp_path)
     real_upsert = KeyedTable.upsert
 
@@ -60,5 +61,5 @@ def test_a_running_feed_keeps_every_edge_end_as_a_node(spark, odd_dir, tmp_path)
     query.processAllAvailable()
     query.stop()
     ends = {(end,) for edge in rows_of(job.graph.edges.current(), "source", "target") for end in edge}
-    assert rows_of(job.graph.nodes.versions()) == sorted(ends)
+    assert rows_of(job.graph.nodes.all_rows()) == sorted(ends)
     assert_matches_sql(job.result(), streams_sql.STREAM_LINEAGE_EDGES, odd_dir)
