@@ -53,6 +53,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder to read"},
     "--output": {"required": True, "help": "folder for the results"},
     "--mined": {"help": "an edge list written by the mine command"},
+    "--snapshots": {"help": "folder of graph snapshots for a new store to start from"},
     "--data": {"required": True, "help": "folder of the Parquet tables"},
     "--since": {"type": date.fromisoformat, "default": DEFAULT_SINCE, "help": "collect decisions after this day"},
     "--site": {"default": PUBLIC_SITE, "help": "address under which the summaries are published"},
@@ -116,8 +117,13 @@ def _export_graph(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download, convert, mine and merge in one job, resuming a run that was stopped."""
-    registry = scan_registry(spark, args.releases)
-    result = refresh_lineage(registry, args.store, tools=_TOOLS[args.tools], **_fetch_options(args))
+    result = refresh_lineage(
+        scan_registry(spark, args.releases),
+        args.store,
+        saved_edges=read_graph(spark, args.snapshots).edges if args.snapshots else None,
+        tools=_TOOLS[args.tools],
+        **_fetch_options(args),
+    )
     _print_rows(result if args.dry_run else _tally(result, "is_new"))
 
 
@@ -168,7 +174,7 @@ _COMMANDS = {
     "mine": (_mine, "--source --output"),
     "update-graph": (_update_graph, "--source --mined --output"),
     "export-graph": (_export_graph, "--source --output"),
-    "refresh": (_refresh, f"{_FETCHING} --tools"),
+    "refresh": (_refresh, f"{_FETCHING} --tools --snapshots"),
     "latency-report": (_latency_report, "--source --output"),
     "run-totals": (_run_totals, "--source"),
     "generate-instances": (_generate_instances, _GENERATING),

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from medweave.functions.generic import quotient
 from medweave.functions.text import matches_whole
 
 _SLASH_DATE = "([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
@@ -44,4 +45,4 @@ def epoch_micros(moment: Column) -> Column:
 def time_slot(moment: Column, length: timedelta) -> Column:
     """The number of the period that a zone-free timestamp falls in, counting periods of ``length`` from 1970."""
     micros, slot_micros = epoch_micros(moment), F.lit(length // timedelta(microseconds=1))
-    return F.call_function("div", micros - F.pmod(micros, slot_micros), slot_micros)
+    return quotient(micros - F.pmod(micros, slot_micros), slot_micros)

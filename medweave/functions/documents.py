@@ -44,11 +44,6 @@ def object_name_for(url: Column) -> Column:
     return F.concat(F.lit(f"{DOCUMENT_FOLDER}/"), base_name(url))
 
 
-def object_name_of_device(device: Column) -> Column:
-    """The name that a device's document has in the store."""
-    return F.concat(F.lit(f"{DOCUMENT_FOLDER}/"), device, F.lit(".pdf"))
-
-
 def in_document_folder(object_name: Column) -> Column:
     """Whether an object lies directly in the store's document folder, whatever its ending."""
     return matches_whole(object_name, f"{DOCUMENT_FOLDER}/[^/]+")

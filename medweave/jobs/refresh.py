@@ -13,9 +13,10 @@ from medweave.operators.conversion import extract_text
 from medweave.operators.graph.model import EDGE_KEYS, citation_edges
 from medweave.operators.mining import cited_ids
 from medweave.operators.registry import DEFAULT_SINCE
-from medweave.operators.skew import keep_greatest, spread
+from medweave.operators.skew import keep_greatest
 from medweave.sources.documents import list_documents, write_documents, write_texts
 from medweave.sources.edge_lists import fits_edge_list, write_edge_list
+from medweave.sources.files import spread_files
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
 from medweave.sources.scratch import materialize
 from medweave.sources.tables import load_table, save_table
@@ -44,6 +45,7 @@ def refresh_lineage(
     registry: DataFrame,
     store: str,
     *,
+    saved_edges: DataFrame | None = None,
     since: date = DEFAULT_SINCE,
     dry_run: bool = True,
     site: str = PUBLIC_SITE,
@@ -53,9 +55,10 @@ def refresh_lineage(
 ) -> DataFrame:
     """Collect the summaries that the store lacks and add what they cite to the graph in ``<store>/graph``.
 
-    Documents go to ``<store>/raw`` and their texts to ``<store>/text``. ``<store>/runs/v<n>`` keeps the
-    run's plan, its responses and conversions with every failure, and its edge list. Returns all edges of
-    the graph, with ``is_new`` on those that this run added. A dry run, the default, only counts the work.
+    A store without a graph starts from ``saved_edges``, if given. Documents go to ``<store>/raw`` and their
+    texts to ``<store>/text``. ``<store>/runs/v<n>`` keeps the run's plan, its responses and conversions with
+    every failure, and its edge list. Returns all edges of the graph, with ``is_new`` on those that this run
+    added. A dry run, the default, only counts the work.
     """
     spark = registry.sparkSession
     objects = list_documents(spark, store)
@@ -64,11 +67,13 @@ def refresh_lineage(
         return work_counts(objects, pending)
 
     run, graph = _Run(spark, f"{store}/runs"), GrowingGraph(spark, f"{store}/graph")
+    if saved_edges is not None:
+        graph.start_from(saved_edges)
     plan = run.stage("plan", lambda: pending.where(F.col("knumber") != ""))
     responses = run.stage("responses", lambda: classify_responses(fetch_documents(plan, fetcher, parallelism)))
     accepted = responses.where(F.col("outcome") == "ok").withColumn("object_name", object_name_for(F.col("url")))
     run.stage("stored", lambda: write_documents(keep_greatest(accepted, "object_name", "url"), store))
-    documents = spread(accepted.select("url", "object_name", "body"), "url")
+    documents = spread_files(accepted.select("url", "object_name", "body"), "url")
     conversions = run.stage("conversions", lambda: extract_text(documents, tools))
 
     def mine() -> DataFrame:

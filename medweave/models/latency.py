@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medweave.functions.generic import quotient
 from medweave.functions.timing import MEGABYTE, size_label_bytes
 from medweave.operators.transfers import timings
 
@@ -20,7 +21,7 @@ def fit_chunk_overhead(attempts: DataFrame) -> DataFrame:
     samples = timings(
         attempts.where((size > 0) & (chunk_size > 0) & F.col("pdu_label").rlike(r"\A[0-9]{1,9}[KM]")),
         (size / MEGABYTE).alias("m"),
-        (F.call_function("div", size - 1, chunk_size) + 1).alias("c"),
+        (quotient(size - 1, chunk_size) + 1).alias("c"),
     ).withColumnRenamed("seconds", "s")
     covariances = ["mm", "cc", "ss", "mc", "ms", "cs"]
     moments = samples.agg(

@@ -1,20 +1,20 @@
 """Suggesting the earlier devices that a new submission is likely to name as predicates.
 
-Several sources each propose a short ranked list: the latest devices like the submission, and the devices
-that such devices cited most. How often each place in each list turned out to be cited is learned on the
-last years before the cut-off, and a suggestion's score combines the rates of the places it holds. No
-source pairs up a whole product code, so the work grows in step with the number of submissions.
+A device is in several circles of similar devices. Each circle proposes two short lists: its latest members,
+and what its members have cited most. How often each place in each kind of list turned out to be cited is
+learned on the last years before the cut-off, and a suggestion's score adds up the rates of the places that it
+holds. No circle's members are paired up, so the work grows in step with the number of submissions.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medweave.models.storage import report_metrics
 from medweave.operators.ordered import number_rows
-from medweave.operators.registry import device_dates, registered_devices
-from medweave.operators.skew import split_join, union_all
+from medweave.operators.registry import device_dates, normalized_applicant
+from medweave.operators.skew import split_join, tagged_union
 from medweave.sources.scratch import materialize
 from medweave.sources.tables import save_table
 
@@ -24,69 +24,14 @@ LEARNING_PERIOD = timedelta(days=5 * 365)
 PRIOR_MISSES = 20
 
 _CIRCLE = ["kind", "circle"]
+_PLACE = ["list", "kind", "rank"]
+_EVERYONE = "all"
 
 
-def _circles(registry: DataFrame) -> DataFrame:
-    """``(device, decided, kind, circle)``: the circles of similar devices that each dated device is in."""
-    name_words = F.slice(F.split(F.lower("devicename"), " "), 1, 2)
-    rows = registry.select(F.col("knumber").alias("device"), "productcode", name_words.alias("words"))
-    devices = registered_devices(registry).select("device", "decided", "applicant").where("decided IS NOT NULL")
-    code = F.col("productcode")
-
-    def circle(kind, name):
-        return F.struct(F.lit(kind).alias("kind"), name.alias("circle"))
-
-    circles = F.concat(
-        F.array(
-            circle("all", F.lit("")),
-            circle("code", code),
-            circle("applicant", F.concat(code, F.lit("|"), "applicant")),
-        ),
-        F.transform(F.coalesce("words", F.array()), lambda word: circle("name", F.concat(code, F.lit("|"), word))),
-    )
-    members = split_join(rows, devices, "device").select("device", "decided", F.inline(circles))
-    return members.where("circle IS NOT NULL").distinct()
-
-
-def _latest_in_circle(members: DataFrame) -> DataFrame:
-    """For each member, the latest members of its circle that were decided before it, by ``place``.
-
-    The members are numbered by circle and date, so these are the ones just before the first of its date.
-    """
-    day = [*_CIRCLE, "decided"]
-    places = members.groupBy(*day).agg(F.min("position").alias("first")).withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.lit(SUGGESTIONS)))
-    )
-    earlier = places.withColumn("position", F.col("first") - F.col("place")).join(
-        members.select(*_CIRCLE, "position", F.col("device").alias("predicate")), [*_CIRCLE, "position"]
-    )
-    return earlier.select(*day, "place", "predicate")
-
-
-def _proposals(members: DataFrame, pairs: DataFrame, dates: DataFrame, since: date, until: date) -> DataFrame:
-    """``(device, predicate, source, kind, place)`` for the devices decided after ``since``, up to ``until``.
-
-    The citations of devices decided after ``since`` are not looked at.
-    """
-    later = dates.where(F.col("decided") > since)
-    past = split_join(pairs, later, "device", "left_anti")
-    cited = split_join(past, members, "device").groupBy(*_CIRCLE, "predicate").count()
-    # Spark applies the rank limit in each task before the shuffle, so a large circle is no bottleneck.
-    place = F.row_number().over(Window.partitionBy(*_CIRCLE).orderBy(F.desc("count"), F.desc("cleared"), "predicate"))
-    favourites = (
-        split_join(cited, dates.toDF("predicate", "cleared"), "predicate")
-        .withColumn("place", place)
-        .where(F.col("place") <= SUGGESTIONS)
-    )
-    targets = members.where((F.col("decided") > since) & (F.col("decided") <= until))
-    lists = {
-        "cited": split_join(targets, favourites, _CIRCLE).where("cleared < decided"),
-        "latest": split_join(targets, _latest_in_circle(members), [*_CIRCLE, "decided"]),
-    }
-    return union_all(
-        rows.select("device", "predicate", F.lit(source).alias("source"), "kind", "place")
-        for source, rows in lists.items()
-    )
+def _top(rows: DataFrame, keys: list[str], *order: Column) -> DataFrame:
+    """Each group's first ten predicates, with their ``rank``. Spark applies the limit before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(keys).orderBy(*order, "predicate"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= SUGGESTIONS)
 
 
 def _with_hit(suggestions: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -94,34 +39,76 @@ def _with_hit(suggestions: DataFrame, pairs: DataFrame) -> DataFrame:
     return marked.fillna({"hit": False})
 
 
+class _Circles:
+    """The circles of the dated devices: all devices, those of a product code, and an applicant's of that code."""
+
+    def __init__(self, registry: DataFrame, dates: DataFrame):
+        code = F.col("productcode")
+        names = {_EVERYONE: F.lit(""), "code": code, "applicant": F.concat(code, F.lit("|"), normalized_applicant())}
+        members = (
+            registry.select(F.col("knumber").alias("device"), *(name.alias(kind) for kind, name in names.items()))
+            .unpivot("device", list(names), *_CIRCLE)
+            .where("circle IS NOT NULL")
+            .distinct()
+        )
+        self._members = number_rows(split_join(members, dates, "device"), *_CIRCLE, "decided", F.desc("device"))
+        self._dates = dates
+
+    def proposals(self, pairs: DataFrame, since: date, until: date = date.max) -> DataFrame:
+        """``(device, predicate, list, kind, rank)`` for the devices decided after ``since``, up to ``until``.
+
+        The citations of devices decided after ``since`` are not looked at.
+        """
+        targets = self._members.where((F.col("decided") > since) & (F.col("decided") <= until))
+        lists = {"cited": self._most_cited(targets, pairs, since), "latest": self._latest(targets)}
+        return tagged_union(lists, "list", "device", "predicate", "kind", "rank")
+
+    def _most_cited(self, targets: DataFrame, pairs: DataFrame, since: date) -> DataFrame:
+        past = self._members.where(F.col("decided") <= since)
+        cited = split_join(pairs, past, "device").groupBy(*_CIRCLE, "predicate").count()
+        dated = split_join(cited, self._dates.toDF("predicate", "cleared"), "predicate")
+        favourites = _top(dated, _CIRCLE, F.desc("count"), F.desc("cleared"))
+        return split_join(targets, favourites, _CIRCLE).where("cleared < decided")
+
+    def _latest(self, targets: DataFrame) -> DataFrame:
+        """Members are numbered by circle and date, so the latest earlier ones lie just before a date's first."""
+        day = [*_CIRCLE, "decided"]
+        alike = targets.where(F.col("kind") != _EVERYONE)
+        earlier = (
+            alike.groupBy(*day)
+            .agg(F.min("position").alias("first"))
+            .withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(SUGGESTIONS))))
+            .withColumn("position", F.col("first") - F.col("rank"))
+            .join(self._members.drop("decided").withColumnRenamed("device", "predicate"), [*_CIRCLE, "position"])
+        )
+        return split_join(alike, earlier.select(*day, "rank", "predicate"), day)
+
+
+def _hit_counts(suggestions: DataFrame, proposals: DataFrame, pairs: DataFrame, dates: DataFrame) -> DataFrame:
+    same_code = proposals.where("list = 'latest' AND kind = 'code'").select("device", "predicate").distinct()
+    dated = split_join(same_code, dates.toDF("predicate", "cleared"), "predicate")
+    contenders = {"hits": suggestions, "baseline_hits": _top(dated, ["device"], F.desc("cleared"))}
+    hits = tagged_union(contenders, "by", "device", "predicate").join(pairs, ["device", "predicate"])
+    return hits.agg(*(F.count_if(F.col("by") == name).alias(name) for name in contenders))
+
+
 def recommend(registry: DataFrame, pairs: DataFrame, cutoff: date, output: str) -> DataFrame:
     """``(device, rank, predicate)``: up to ten earlier devices for each device decided after ``cutoff``.
 
-    Those devices' own citations serve only for ``<output>/metrics``, which sets the hits beside those of
-    suggesting the latest devices of the same product code. The result is also stored as ``suggestions``.
+    ``output`` gets the learned ``rates``, the ``suggestions`` and ``metrics``, which sets the hits beside those
+    of suggesting the latest devices of the same product code. Only that uses the devices' own citations.
     """
     pairs, dates = materialize(pairs), materialize(device_dates(registry))
-    members = number_rows(_circles(registry), *_CIRCLE, "decided", F.desc("device"))
-    slot = ["source", "kind", "place"]
-    rehearsal = _with_hit(_proposals(members, pairs, dates, cutoff - LEARNING_PERIOD, cutoff), pairs)
-    rates = materialize(rehearsal.groupBy(*slot).agg((F.count_if("hit") / (F.count("*") + PRIOR_MISSES)).alias("rate")))
-
-    proposals = materialize(_proposals(members, pairs, dates, cutoff, date.max))
+    circles = _Circles(registry, dates)
+    rehearsal = _with_hit(circles.proposals(pairs, cutoff - LEARNING_PERIOD, cutoff), pairs)
     # Decimals add up the same in any order, so ties fall the same way in every run.
-    score = F.sum(F.col("rate").cast("decimal(8,7)")).alias("score")
-    rank = F.row_number().over(Window.partitionBy("device").orderBy(F.desc("score"), "predicate"))
-    ranked = split_join(proposals, rates, slot).groupBy("device", "predicate").agg(score).withColumn("rank", rank)
-    best = ranked.where(F.col("rank") <= SUGGESTIONS).select("device", "rank", "predicate")
-    suggestions = save_table(best, output, "suggestions")
+    rate = (F.count_if("hit") / (F.count("*") + PRIOR_MISSES)).cast("decimal(8,7)")
+    rates = save_table(rehearsal.groupBy(*_PLACE).agg(rate.alias("rate")), output, "rates")
 
-    same_code = proposals.where("source = 'latest' AND kind = 'code'").select("device", "predicate").distinct()
-    recency = F.row_number().over(Window.partitionBy("device").orderBy(F.desc("cleared"), "predicate"))
-    baseline = split_join(same_code, dates.toDF("predicate", "cleared"), "predicate").withColumn("rank", recency)
-    contenders = suggestions.withColumn("learned", F.lit(True)).unionByName(
-        baseline.where(F.col("rank") <= SUGGESTIONS).drop("cleared").withColumn("learned", F.lit(False))
-    )
-    hits = _with_hit(contenders, pairs).where("hit")
-    report_metrics(
-        hits.agg(F.count_if("learned").alias("hits"), F.count_if(~F.col("learned")).alias("baseline_hits")), output
-    )
+    proposals = materialize(circles.proposals(pairs, cutoff))
+    rated = split_join(proposals, rates, _PLACE, "left")
+    scores = rated.groupBy("device", "predicate").agg(F.sum("rate").alias("score"))
+    best = _top(scores, ["device"], F.desc("score")).select("device", "rank", "predicate")
+    suggestions = save_table(best, output, "suggestions")
+    report_metrics(_hit_counts(suggestions, proposals, pairs, dates), output)
     return suggestions

@@ -143,9 +143,9 @@ def versions(contents: DataFrame) -> DataFrame:
     changed = ~F.col("content").eqNullSafe(F.col("previous_content"))
     ordered = (
         OrderedGroups(contents, UID, *ARRIVAL_ORDER)
-        .previous("previous_content", F.col("content"))
+        .previous("previous_content", "content")
         .running_sum("version", changed.cast("int"))
-        .following("next_received_at", F.col("received_at"))
+        .following("next_received_at", "received_at")
     )
     return ordered.rows.groupBy(UID, F.col("version").cast("int").alias("version")).agg(
         F.min_by("arrival_id", F.struct(*ARRIVAL_ORDER)).alias("arrival_id"),

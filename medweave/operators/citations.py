@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from medweave.operators.ordered import day_count_summary
 from medweave.operators.registry import device_codes, registered_devices
-from medweave.operators.skew import split_join, union_all
+from medweave.operators.skew import split_join, tagged_union
 from medweave.sources.scratch import materialize
 
 TEN_YEARS_IN_DAYS = 3652
@@ -174,7 +174,7 @@ def monthly_growth(citations: DataFrame) -> DataFrame:
     ends = edges.select(F.explode(F.array("device", "predicate")).alias("node"), "month_start")
     counted = {"mentions": mentions, "new_edges": edges, "new_nodes": ends.groupBy("node").agg(first_month)}
     months = (
-        union_all(rows.select("month_start", F.lit(name).alias("kind")) for name, rows in counted.items())
+        tagged_union(counted, "kind", "month_start")
         .groupBy("month_start")
         .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in counted))
     )

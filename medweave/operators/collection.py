@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medweave.functions.documents import (
+    DOCUMENT_FOLDER,
     PDF_CONTENT_TYPE,
     PDF_END,
     PDF_START,
     PUBLIC_SITE,
-    device_id_from_path,
     document_names,
     document_url,
     in_document_folder,
     object_name_for,
-    object_name_of_device,
     stored_device_id,
 )
+from medweave.functions.text import drop_last
+from medweave.operators.mining import device_texts
 from medweave.operators.registry import DEFAULT_SINCE, decided_since, registered_devices
-from medweave.operators.skew import split_join, union_all
+from medweave.operators.skew import split_join, tagged_union, union_all
 
 
 def collected_ids(objects: DataFrame) -> DataFrame:
@@ -109,21 +110,21 @@ def audit_storage(objects: DataFrame, registry: DataFrame) -> DataFrame:
 
 def coverage(registry: DataFrame, objects: DataFrame, texts: DataFrame, citations: DataFrame) -> DataFrame:
     """Per decision year and panel, how many devices have a document, a text and known predicates."""
+    documents = objects.where(F.col("object_name").like(f"{DOCUMENT_FOLDER}/%.pdf"))
+    named_for = drop_last(F.substr("object_name", F.lit(len(DOCUMENT_FOLDER) + 2)), len(".pdf"))
     evidence = {
-        "with_document": objects.select("object_name"),
-        "with_text": texts.where(F.col("body") != "").select(
-            object_name_of_device(device_id_from_path(F.col("file_path")))
-        ),
-        "with_predicates": citations.where("device != predicate").select(object_name_of_device(F.col("device"))),
+        "with_document": documents.withColumn("device", named_for),
+        "with_text": device_texts(texts.where(F.col("body") != "")),
+        "with_predicates": citations.where("device != predicate"),
     }
     found = (
-        union_all(rows.toDF("document").withColumn("kind", F.lit(kind)) for kind, rows in evidence.items())
-        .groupBy("document")
+        tagged_union(evidence, "kind", "device")
+        .groupBy("device")
         .agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in evidence))
     )
     return (
         registered_devices(registry)
-        .join(found, object_name_of_device(F.col("device")) == F.col("document"), "left")
+        .join(found, "device", "left")
         .groupBy(F.year("decided").alias("decision_year"), "panel")
         .agg(F.count("*").alias("devices"), *(F.count_if(kind).alias(kind) for kind in evidence))
     )

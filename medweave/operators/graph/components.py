@@ -9,7 +9,7 @@ from medweave.operators.graph.ancestry import ancestors
 from medweave.operators.graph.groups import at_both_ends, collapse, compose, name_groups, own_groups
 from medweave.operators.graph.iteration import HOPS_PER_PASS, follow, settle, walk
 from medweave.operators.graph.model import EDGE_KEYS, degrees, edge_ends, reverse, without_self_loops
-from medweave.operators.skew import split_join, union_all
+from medweave.operators.skew import split_join, tagged_union, union_all
 from medweave.sources.scratch import materialize
 
 # This many links have at most about a million pairs of a node and an ancestor.
@@ -59,9 +59,7 @@ def _peeled(links: DataFrame) -> DataFrame:
 
 def _first_relatives(links: DataFrame, salt: int) -> DataFrame:
     """``(node, ancestor, descendant)``: the first of each, the node included, in a random order."""
-    both_ways = links.withColumn("down", F.lit(True)).unionByName(
-        reverse(links).withColumn("down", F.lit(False))
-    )
+    both_ways = tagged_union({True: links, False: reverse(links)}, "down")
 
     def step(rows: DataFrame) -> DataFrame:
         return follow(rows, both_ways, ["down"]).groupBy("node", "down").agg(F.min("first").alias("first"))

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medweave.operators.skew import split_join, union_all
+from medweave.operators.skew import split_join, tagged_union, union_all
 from medweave.sources.scratch import materialize
 
 HOPS_PER_PASS = 3
@@ -39,8 +39,7 @@ def walk(start: DataFrame, step: Step, max_hops: float = math.inf) -> DataFrame:
     passes, frontier, done = [start.withColumn("hops", F.lit(0))], start, 0
     while done < max_hops:
         _, *reached = _steps(frontier, step, min(HOPS_PER_PASS, max_hops - done))
-        numbered = (rows.withColumn("hops", F.lit(hops)) for hops, rows in enumerate(reached, done + 1))
-        passes.append(materialize(union_all(numbered)))
+        passes.append(materialize(tagged_union(dict(enumerate(reached, done + 1)), "hops")))
         done += len(reached)
         frontier = passes[-1].where(F.col("hops") == done).drop("hops")
         if frontier.isEmpty():
@@ -57,8 +56,7 @@ def settle(seeds: DataFrame, step: Step, keep_best: Step) -> DataFrame:
     best = frontier = seeds
     while True:
         _, *passed_on, newest = _steps(frontier, step, HOPS_PER_PASS)
-        rivals = union_all([best, *passed_on]).withColumn("fresh", F.lit(False))
-        merged = materialize(keep_best(rivals.unionByName(newest.withColumn("fresh", F.lit(True)))))
+        merged = materialize(keep_best(tagged_union({False: union_all([best, *passed_on]), True: newest}, "fresh")))
         best, frontier = merged.drop("fresh"), merged.where("fresh").drop("fresh")
         if frontier.isEmpty():
             return best

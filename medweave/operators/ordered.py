@@ -6,12 +6,14 @@ slices are stored, so their bounds stay the same for every reader and after the
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medweave.functions.generic import quotient
 from medweave.operators.skew import split_join
 from medweave.sources.scratch import materialize
 
@@ -31,7 +33,7 @@ def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 def percentile_rank(percent: int, count: Column) -> Column:
     """The rank, from 1, of a percentile among ``count`` ascending values: ceil(percent * count / 100)."""
-    return F.call_function("div", count * percent + 99, F.lit(100))
+    return quotient(count * percent + 99, 100)
 
 
 def exact_percentiles(
@@ -88,46 +90,43 @@ class OrderedGroups:
     """Window functions over groups of any size. Each method adds a column to ``rows``."""
 
     def __init__(self, rows: DataFrame, key: str, *order: str):
-        self._key, self._order = key, order
-        self._within_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+        self._slice_key, self._order = [key, "_slice"], order
+        self._within_slice = Window.partitionBy(self._slice_key).orderBy(*order)
         self._across_slices = Window.partitionBy(key).orderBy("_slice")
         sliced = rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
-        self._rows = materialize(sliced)
+        self._rows = self._stored = materialize(sliced)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self._rows.drop("_slice")
 
-    def running_sum(self, name: str, value: Column) -> "OrderedGroups":
+    def running_sum(self, name: str, value: Column | str) -> Self:
         """Add the group's sum of ``value`` up to this row and any that tie with it."""
         earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._with_carry(F.sum(value), F.sum("_summary").over(earlier_slices))
-        total = F.sum(value).over(self._within_slice) + F.coalesce("_carry", F.lit(0))
-        self._rows = rows.withColumn(name, total).drop("_carry")
-        return self
+        total = F.sum(value).over(self._within_slice) + F.zeroifnull("_carry")
+        return self._add(name, total, self._rows, F.sum(F.sum(value)).over(earlier_slices))
 
-    def previous(self, name: str, value: Column) -> "OrderedGroups":
-        """Add ``value`` of the group's previous row, null for its first. ``value`` is never null."""
-        return self._neighbour(name, value, F.lag, F.max_by)
+    def previous(self, name: str, column: str) -> Self:
+        """Add an original, never null ``column`` of the group's previous row; null for its first."""
+        return self._add_neighbour(name, column, F.lag, F.max_by)
 
-    def following(self, name: str, value: Column) -> "OrderedGroups":
-        """Add ``value`` of the group's next row, null for its last. ``value`` is never null."""
-        return self._neighbour(name, value, F.lead, F.min_by)
+    def following(self, name: str, column: str) -> Self:
+        """Add an original, never null ``column`` of the group's next row; null for its last."""
+        return self._add_neighbour(name, column, F.lead, F.min_by)
 
-    def _neighbour(self, name: str, value: Column, shift, at_slice_end) -> "OrderedGroups":
-        summary = at_slice_end(value, F.struct(*self._order))
-        rows = self._with_carry(summary, shift("_summary").over(self._across_slices))
-        neighbour = F.coalesce(shift(value).over(self._within_slice), "_carry")
-        self._rows = rows.withColumn(name, neighbour).drop("_carry")
-        return self
+    def _add_neighbour(self, name: str, column: str, shift: Callable, nearest: Callable) -> Self:
+        in_other_slice = shift(nearest(column, F.struct(*self._order))).over(self._across_slices)
+        neighbour = F.coalesce(shift(column).over(self._within_slice), "_carry")
+        return self._add(name, neighbour, self._stored, in_other_slice)
 
-    def _with_carry(self, summary: Column, carry: Column) -> DataFrame:
-        """Add ``_carry``, which a slice of a group takes over from the group's other slices.
+    def _add(self, name: str, value: Column, summarised: DataFrame, carry: Column) -> Self:
+        """Add ``value``, which may use ``_carry``: what a slice takes over from the group's other slices.
 
         Only the one group that straddles a slice boundary carries anything over it, so there are fewer
         carries than shuffle partitions and they are safe to broadcast.
         """
-        slices = self._rows.groupBy(self._key, "_slice").agg(summary.alias("_summary"))
-        carries = slices.select(self._key, "_slice", carry.alias("_carry")).where("_carry IS NOT NULL")
-        return split_join(self._rows, F.broadcast(carries), [self._key, "_slice"], "left")
+        carries = summarised.groupBy(self._slice_key).agg(carry.alias("_carry")).where("_carry IS NOT NULL")
+        with_carry = split_join(self._rows, F.broadcast(carries), self._slice_key, "left")
+        self._rows = with_carry.withColumn(name, value).drop("_carry")
+        return self

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from medweave.functions.generic import map_of
 from medweave.functions.text import sha256
 
 CHANNELS = {"L": 1, "RGB": 3, "RGBA": 4}
@@ -30,7 +31,7 @@ _PROFILE_TYPE = pa.list_(
 
 def is_usable() -> Column:
     """Whether a raster is grey, RGB or RGBA and has exactly the bytes that its size calls for."""
-    channels = F.create_map(*(F.lit(part) for entry in CHANNELS.items() for part in entry))[F.col("pixel_mode")]
+    channels = map_of(CHANNELS)[F.col("pixel_mode")]
     height, width = F.col("height"), F.col("width")
     expected = F.try_multiply(height.cast("long") * width, channels)
     return F.coalesce((height > 0) & (width > 0) & (F.length("pixels") == expected), F.lit(False))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medweave.functions.dates import decision_date, registry_date
+from medweave.functions.generic import map_of
 from medweave.functions.text import empty_to_null, matches_whole
 from medweave.operators.ordered import day_count_summary
 from medweave.operators.skew import split_join
@@ -20,7 +21,8 @@ def decided_since(registry: DataFrame, since: date = DEFAULT_SINCE) -> DataFrame
     return registry.withColumn("decision_date", decision_date()).where(F.col("decision_date") > since)
 
 
-def _normalized_applicant() -> Column:
+def normalized_applicant() -> Column:
+    """The ``applicant`` with ASCII letters in upper case and without extra spaces; null if nothing is left."""
     upper = F.translate("applicant", ascii_lowercase, ascii_uppercase)
     return empty_to_null(F.trim(F.regexp_replace(upper, " +", " ")))
 
@@ -39,7 +41,7 @@ def registered_devices(registry: DataFrame) -> DataFrame:
             F.min(decision_date()).alias("decided"),
             F.min("panel").alias("panel"),
             F.min("productcode").alias("productcode"),
-            F.min(_normalized_applicant()).alias("applicant"),
+            F.min(normalized_applicant()).alias("applicant"),
             F.bool_or(F.col("decision") == "WITHDRAWN").alias("withdrawn"),
         )
     )
@@ -74,9 +76,8 @@ def check_registry(registry: DataFrame) -> DataFrame:
     """The distinct rows with their ``copies`` and ``faults``, a map from broken rule to failing copies."""
     rows = registry.groupBy(*REGISTRY_COLUMNS).agg(F.count("*").alias("copies"))
     versions = rows.groupBy("knumber").agg(F.count("knumber").alias("versions")).where("versions > 1")
-    rules = F.create_map(*(part for rule, n in _failing_copies().items() for part in (F.lit(rule), n)))
-    checked = split_join(rows, versions, "knumber", "left")
-    return checked.withColumn("faults", F.map_filter(rules, lambda _, n: n > 0)).drop("versions")
+    faults = F.map_filter(map_of(_failing_copies()), lambda _, failing: failing > 0)
+    return split_join(rows, versions, "knumber", "left").withColumn("faults", faults).drop("versions")
 
 
 def count_registry_faults(checked: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins and per-key reductions that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +16,22 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows that are small but costly, such as file names, which Spark would keep together."""
+def tagged_union(parts: Mapping[str | bool | int, DataFrame], tag: str, *columns: str) -> DataFrame:
+    """The rows of all parts, or only their ``columns``, with each part's name in the column ``tag``."""
+    return union_all(rows.select(*(columns or ["*"]), F.lit(name).alias(tag)) for name, rows in parts.items())
+
+
+def spread(rows: DataFrame, *keys: str, rows_per_task: int | None = None) -> DataFrame:
+    """Deal out rows that are small but costly, such as file names, which Spark would keep together.
+
+    There is a task per core or per shuffle partition, whichever is more. With ``rows_per_task``, tasks beyond
+    one per core are added only as far as there are rows to fill them.
+    """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    cores, tasks = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if rows_per_task and tasks > cores:
+        tasks = min(tasks, rows.count() // rows_per_task)
+    return rows.repartition(max(cores, tasks), *keys)
 
 
 def split_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,9 +63,7 @@ def sole_and_contested(rows: DataFrame, key: str, rivals: DataFrame | None = Non
     For wide rows whose keys seldom repeat. The repeated keys are found from that column alone and stored, so
     Spark broadcasts them if they are few. Then only the contested rows need go through a shuffle.
     """
-    claims = rows.select(key, F.lit(True).alias("own"))
-    if rivals is not None:
-        claims = claims.unionByName(rivals.select(key, F.lit(False).alias("own")))
+    claims = tagged_union({True: rows} if rivals is None else {True: rows, False: rivals}, "own", key)
     shared = claims.groupBy(key).agg((F.bool_or("own") & (F.count("*") > 1)).alias("shared"))
     repeated = materialize(shared.where("shared").select(key))
     return split_join(rows, repeated, key, "left_anti"), split_join(rows, repeated, key, "left_semi")

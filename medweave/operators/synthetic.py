@@ -21,6 +21,7 @@ from medweave.functions.dicom import (
     merge_attributes,
 )
 from medweave.functions.draws import Draws, cycle
+from medweave.functions.generic import map_of
 from medweave.functions.text import folder_of
 from medweave.operators.instances import DEFAULT_SEED, Producer, with_file_meta
 from medweave.operators.ordered import number_rows
@@ -100,8 +101,8 @@ def _exam_defaults(recipe: Recipe, exam_id: Column) -> dict[str, Column | str]:
 
 def attribute_map(values: Mapping[str, Column | str | None]) -> Column:
     """A map column from DICOM keywords to constants or expressions."""
-    entries = (F.lit(part).cast("string") for entry in values.items() for part in entry)
-    return F.create_map(*entries).cast("map<string,string>")
+    as_text = {keyword: F.lit(value).cast("string") for keyword, value in values.items()}
+    return map_of(as_text).cast("map<string,string>")
 
 
 def _fill(rows: DataFrame, defaults: Mapping[str, Column | str | None]) -> DataFrame:
@@ -125,20 +126,22 @@ def _fill_instances(rows: DataFrame, recipe: Recipe, counter: Column, *row_id: C
     return with_file_meta(_fill(_fill(rows, independent), derived), recipe.producer)
 
 
+def _with_path_at(position: Column, slots: DataFrame, entries: DataFrame) -> DataFrame:
+    paths = entries.select("position", F.col("file_path").alias("image_path"))
+    return split_join(slots.withColumn("position", position), paths, "position", "left").drop("position")
+
+
 def assign_images(slots: DataFrame, images: DataFrame) -> DataFrame:
-    """Add ``image_path``: entry ``image_index`` of a pool of images in path order, wrapping around.
+    """Add ``image_path``: entry ``image_index``, wrapping around, of the images directly in ``image_dir``.
 
-    The pool is the images directly in the folder ``image_dir`` if the slots have that column, else all
-    images. An empty pool gives null. Only paths are sorted, and no pool is gathered in one place.
+    Images count in path order, and a folder without any gives null. Only paths are sorted, and no folder's
+    paths are gathered in one place.
     """
-    by_folder = "image_dir" in slots.columns
-    pool_of_image = folder_of(F.col("file_path")) if by_folder else F.lit("")
-    entries = number_rows(images.select(pool_of_image.alias("pool"), "file_path"), "pool", "file_path")
-    pools = entries.groupBy("pool").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    pooled = split_join(slots.withColumn("pool", F.col("image_dir") if by_folder else F.lit("")), pools, "pool", "left")
-    placed = pooled.withColumn("position", F.col("first") + F.col("image_index") % F.col("size"))
-    paths = entries.select("position", F.col("file_path").alias("image_path"))
-    return split_join(placed, paths, "position", "left").select(*slots.columns, "image_path")
+    paths = images.select(folder_of(F.col("file_path")).alias("image_dir"), "file_path")
+    entries = number_rows(paths, "image_dir", "file_path")
+    folders = entries.groupBy("image_dir").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    position = F.col("first") + F.col("image_index") % F.col("size")
+    return _with_path_at(position, split_join(slots, folders, "image_dir", "left"), entries).drop("first", "size")
 
 
 def attach_pixels(instances: DataFrame, images: DataFrame) -> DataFrame:
@@ -160,9 +163,10 @@ def generate_instances(
     a column of their own are kept in the map ``extra``.
     """
     images = spark.createDataFrame([], SCHEMAS["source_images"]) if images is None else images
-    slots = attach_pixels(assign_images(spark.range(count).toDF("image_index"), images), images)
-    rows = slots.withColumnRenamed("image_index", "instance_no").withColumn("extra", attribute_map(overrides))
-    return _fill_instances(rows, recipe, F.col("instance_no"), F.col("instance_no"))
+    number, entries = F.col("instance_no"), number_rows(images.select("file_path"), "file_path")
+    slots = _with_path_at(F.try_mod(number, F.lit(entries.count())), spark.range(count).toDF("instance_no"), entries)
+    rows = attach_pixels(slots, images).withColumn("extra", attribute_map(overrides))
+    return _fill_instances(rows, recipe, number, number)
 
 
 def exam_requests(spark: SparkSession, count: int, num_images: int = DEFAULT_EXAM_SIZE) -> DataFrame:

@@ -7,6 +7,7 @@ orders a whole run in one task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medweave.functions.generic import quotient
 from medweave.functions.timing import MEGABYTE, is_finite, power_of_two_floor
 from medweave.operators.ordered import OrderedGroups, exact_percentiles, number_rows
 from medweave.operators.skew import split_join
@@ -129,7 +130,7 @@ def far_out_transfers(attempts: DataFrame, factor: float = FAR_OUT_FACTOR) -> Da
     Peers have the same chunk size and the same image size in whole megabytes.
     """
     peers = ["pdu_label", "image_mb"]
-    image_mb = F.call_function("div", F.col("image_bytes"), F.lit(MEGABYTE)).alias("image_mb")
+    image_mb = quotient(F.col("image_bytes"), MEGABYTE).alias("image_mb")
     numbered = number_rows(timings(_of_known_size(attempts), "run_id", "pdu_label", image_mb), *peers, "seconds")
     quartiles = exact_percentiles(numbered, peers, "seconds", {"q1": 25, "q3": 75})
     limits = quartiles.select(*peers, (F.col("q3") + factor * (F.col("q3") - F.col("q1"))).alias("limit_s"))
@@ -160,16 +161,21 @@ def concurrency(attempts: DataFrame) -> DataFrame:
     events = _clock_events(attempts).drop("start_time", "end_time")
     swept = (
         OrderedGroups(events, "run_id", "clock", "step", "attempt_id")
-        .running_sum("in_flight", F.col("step"))
-        .following("next_clock", F.col("clock"))
+        .running_sum("in_flight", "step")
+        .following("next_clock", "clock")
     )
-    busy_seconds = F.sum(F.when(F.col("in_flight") > 0, F.col("next_clock") - F.col("clock")))
-    return swept.rows.groupBy("run_id").agg(
-        F.count("seconds").alias("attempts"),
+    levels = swept.rows.where("in_flight > 0").groupBy("run_id", "in_flight").agg(
+        F.count("seconds").alias("started"),
+        F.sum("seconds").alias("seconds"),
+        F.min("clock").alias("first_at"),
+        F.sum(F.col("next_clock") - F.col("clock")).alias("lasted"),
+    )
+    return levels.groupBy("run_id").agg(
+        F.sum("started").alias("attempts"),
         F.max("in_flight").alias("peak"),
-        F.min_by("clock", F.struct(-F.col("in_flight"), "clock")).alias("peak_at"),
-        busy_seconds.alias("busy_seconds"),
-        (F.sum("seconds") / busy_seconds).alias("mean_in_flight"),
+        F.max_by("first_at", "in_flight").alias("peak_at"),
+        F.sum("lasted").alias("busy_seconds"),
+        (F.sum("seconds") / F.sum("lasted")).alias("mean_in_flight"),
     )
 
 
@@ -186,7 +192,7 @@ def latency_under_load(attempts: DataFrame) -> DataFrame:
             F.max(counted).alias("max_s"),
         )
     )
-    swept = OrderedGroups(readings, "run_id", "clock").running_sum("in_flight", F.col("step"))
+    swept = OrderedGroups(readings, "run_id", "clock").running_sum("in_flight", "step")
     return swept.rows.where("timings > 0").groupBy("pdu_label", "in_flight").agg(
         F.sum("timings").alias("timings"),
         (F.sum("total_s") / F.sum("timings")).alias("mean_s"),
@@ -200,7 +206,7 @@ def outages(attempts: DataFrame, min_failures: int = OUTAGE_FAILURES) -> DataFra
     The failures of a stretch and the success that ends it have equally many successes before them.
     """
     tries = once_each(attempts, "run_id", "sent_at", succeeded().cast("int").alias("success"))
-    ordered = OrderedGroups(tries, "run_id", "sent_at", "attempt_id").running_sum("so_far", F.col("success"))
+    ordered = OrderedGroups(tries, "run_id", "sent_at", "attempt_id").running_sum("so_far", "success")
     failed = F.col("success") == 0
     stretches = ordered.rows.groupBy("run_id", (F.col("so_far") - F.col("success")).alias("stretch")).agg(
         F.min_by("attempt_id", F.struct("sent_at", "attempt_id")).alias("first_attempt_id"),

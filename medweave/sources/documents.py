@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from medweave.functions.documents import DOCUMENT_FOLDER, is_text_file, object_name_for
 from medweave.functions.text import byte_count
 from medweave.operators.collection import collected_ids
-from medweave.operators.skew import keep_greatest, spread
-from medweave.sources.files import list_files, read_files, scan_text_files, write_files, writing_files
+from medweave.operators.skew import keep_greatest
+from medweave.sources.files import list_files, read_files, scan_text_files, spread_files, write_files, writing_files
 
 
 def list_documents(spark: SparkSession, store: str, folder: str = DOCUMENT_FOLDER) -> DataFrame:
@@ -53,7 +53,7 @@ def write_texts(conversions: DataFrame, folder: str) -> None:
     Where documents differ only in their ending and so share a text name, the last by name wins.
     """
     texts = conversions.where("ok").select("text_name", "object_name", F.col("text").alias("body"))
-    write_files(spread(keep_greatest(texts, "text_name", "object_name"), "text_name"), folder, "text_name")
+    write_files(spread_files(keep_greatest(texts, "text_name", "object_name"), "text_name"), folder, "text_name")
 
 
 def scan_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Folders of whole files, listed, read and written by Spark tasks.
 
 Spark's own file sources hold the entire listing in one process, skip empty files and names that start
-with ``_`` or ``.``, and cannot choose the names of the files they write. A document store needs all of
-that, so these functions reach the storage through Arrow instead. Line-oriented files, which Spark can
+with ``_`` or ``.``, and cannot choose the names of the files they write. None of that suits a document
+store, so these functions reach the storage through Arrow instead. Line-oriented files, which Spark can
 split, are read by its text source in ``scan_lines``.
 """
 
@@ -27,12 +27,15 @@ from medweave.sources.scratch import materialize
 
 # A file has this ending while it is being written, and is not listed.
 _UNFINISHED = ".unfinished-write"
-# Folders this deep are each listed by a task of their own; deeper ones by the task of their parent.
+# Folders down to this depth are dealt out over the tasks; deeper ones are listed with their parent.
 _SPREAD_LEVELS = 2
+# Paths that Spark's file sources treat as hidden or cannot open.
+_AWKWARD_PATH = r"(?:\A|/)[_.]|:"
+
+_FILES_PER_TASK = 1_000
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 _WRITE_BUFFER = 2**16
-_AWKWARD_PATH = r"(?:\A|/)[_.]|:"
 _ENTRY_SCHEMA = "file_path string, is_folder boolean"
 
 
@@ -52,6 +55,11 @@ def whole_file_writer(file_system: fs.FileSystem, path: str) -> Iterator[pa.Nati
     file_system.move(unfinished, path)
 
 
+def spread_files(files: DataFrame, path_column: str = "file_path") -> DataFrame:
+    """Deal out rows that each stand for a file to open, in shares that are worth starting a Python task for."""
+    return spread(files, path_column, rows_per_task=_FILES_PER_TASK)
+
+
 def _folder_entries(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, bool]]:
     """The name of each entry of a folder, and whether it is a folder itself."""
     if not isinstance(file_system, fs.LocalFileSystem):
@@ -94,7 +102,8 @@ def list_files(spark: SparkSession, root: str, folder: str = "", recursive: bool
     root_uri = full_uri(spark, root)
     entries = spark.range(0, 1, 1, 1).select(F.lit(folder).alias("file_path"), F.lit(True).alias("is_folder"))
     for _ in range(_SPREAD_LEVELS if recursive else 0):
-        entries = spread(_open_folders(entries, root_uri, recursive=False), "file_path")
+        entries = _open_folders(entries, root_uri, recursive=False)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
     entries = _open_folders(entries, root_uri, recursive)
     files = entries.where(~F.col("is_folder") & ~F.col("file_path").endswith(_UNFINISHED))
     return materialize(files.select("file_path"))
@@ -117,7 +126,7 @@ def read_files(files: DataFrame, root: str, path_column: str = "file_path") -> D
                     yield rows.append_column("body", pa.array(bodies, pa.binary()))
                     bodies, held = [], 0
 
-    return spread(files, path_column).mapInArrow(read, f"{files.schema.toDDL()}, body binary")
+    return spread_files(files, path_column).mapInArrow(read, f"{files.schema.toDDL()}, body binary")
 
 
 def scan_files(spark: SparkSession, root: str, wanted: Column) -> DataFrame:

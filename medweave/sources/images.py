@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medweave.functions.generic import map_of
 from medweave.operators.pixels import CHANNELS, pick_channels
 from medweave.sources.files import source_path
 from medweave.sources.paths import exists
@@ -23,7 +24,7 @@ def scan_images(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], SCHEMAS["source_images"])
     files = spark.read.format("image").load(folder, recursiveFileLookup=True)
     channels = F.col("image.nChannels")
-    modes = F.create_map(*(F.lit(part) for mode, count in CHANNELS.items() for part in (count, mode)))
+    modes = map_of({count: mode for mode, count in CHANNELS.items()})
     decoded = {
         "pixel_mode": modes[channels],
         "height": F.col("image.height"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from medweave.operators.skew import split_join
 from medweave.sources.versions import all_versions, is_complete, marking_writer, next_version
 
 # The ending of a batch that holds only changed rows.
@@ -13,7 +14,7 @@ _CHANGES = "-changes"
 
 
 class KeyedTable:
-    """A folder of numbered Parquet batches, in which the last batch that has a key holds its rows.
+    """A folder of numbered Parquet batches, in which the last batch that has a key holds its row.
 
     An upsert writes only the changed rows and never touches an earlier batch, so its cost does not grow
     with the table and a stop cannot lose stored rows. A batch counts once its write has finished.
@@ -21,12 +22,12 @@ class KeyedTable:
     a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
         self._spark, self._path, self._keys = spark, path, list(keys)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = StructType.fromDDL(schema)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Replace whatever is stored under the keys of ``rows`` by those rows."""
+        """Replace whatever is stored under the keys of ``rows``, which are distinct, by those rows."""
         self._write(rows, _CHANGES)
 
     def replace(self, rows: DataFrame) -> None:
@@ -57,10 +58,10 @@ class KeyedTable:
         batch = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         rows = self._spark.read.schema(self._schema).parquet(*batches).select(*wanted, batch.alias("_batch"))
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = split_join(rows, among, among.columns, "left_semi")
         if len(batches) > 1:
-            # A key has rows from each batch that changed it, however many input rows those stand for.
-            age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
+            # A key has one row per batch that changed it, so no key is hot here.
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.drop("_batch", "_age")
 

@@ -84,15 +84,20 @@ def parse_releases(
     ``fault`` is null for a good record; else it says why not, and ``line`` holds the offending text.
     """
     others = archives.drop("body").columns
-    header = _split_fields(F.col("header"))
-    places = F.array(*(F.array_position(header, name.upper()).cast("int") - 1 for name in columns))
+    wanted = F.lit([name.upper() for name in columns])
+    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    # Splitting before the lines are exploded keeps each filter further on from splitting them again.
+    split_lines = F.transform(
+        F.split("block", "\r?\n"), lambda line: F.struct(line.alias("line"), _split_fields(line).alias("fields"))
+    )
     lines = (
         _unzip(archives, block_bytes)
-        .withColumns({"places": places, "header_size": F.size(header)})
+        .withColumn("header", _split_fields(F.col("header")))
+        .withColumns({"places": places, "header_size": F.size("header")})
         .hint("rebalance")
-        .select("*", F.posexplode_outer(F.split("block", "\r?\n")).alias("offset", "line"))
-        .where(~F.col("line").eqNullSafe(""))
-        .withColumn("fields", _split_fields(F.col("line")))
+        .select("*", F.posexplode_outer(split_lines).alias("offset", "split"))
+        .select("*", "split.*")
+        .where("line IS DISTINCT FROM ''")
     )
     too_long = F.size("fields") > F.col("header_size")
     return lines.select(

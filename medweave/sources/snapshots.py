@@ -13,6 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medweave.functions.generic import map_of
 from medweave.functions.text import base_name
 from medweave.operators.graph.model import EDGE_KEYS, NODE_KEYS, Graph, consolidate
 from medweave.operators.ordered import number_rows
@@ -115,7 +116,7 @@ def snapshot_contents(entries: DataFrame) -> DataFrame:
 
 
 def _entry_json(rows: DataFrame, keys: list[str]) -> Column:
-    ends = F.create_map(*(part for key in keys for part in (F.lit(key), F.col(key).cast("variant"))))
+    ends = map_of({key: F.col(key).cast("variant") for key in keys})
     if "attributes" not in rows.columns:
         return F.to_json(ends)
     others = F.transform_values("attributes", lambda _, value: F.parse_json(value))

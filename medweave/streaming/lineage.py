@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from medweave.functions.documents import object_name_for
 from medweave.functions.text import byte_count, sha256
@@ -72,7 +73,11 @@ class LineageFeed(StreamJob):
     def __init__(self, folder: str, citations: DataFrame):
         super().__init__(folder)
         self.graph = GrowingGraph(citations.sparkSession, folder)
-        self.graph.start_from(citation_edges(citations))
+        self._citations = citations
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.graph.start_from(citation_edges(self._citations))
+        return super().start(*streams, every=every)
 
     def changes(self, texts: DataFrame) -> DataFrame:
         return extract_citations(texts).select("predicate", "device", "written_at").toDF(*EDGE_KEYS, "seen")

@@ -145,8 +145,8 @@ class TestRefresh:
 
     @pytest.fixture
     def run(self, spark, registry, store, site):
-        GrowingGraph(spark, f"{store}/graph").start_from(edges_of(spark, self.SAVED))
-        return lambda: refresh.refresh_lineage(registry, store, dry_run=False, tools=PLAIN_TOOLS, **site[0])
+        options = site[0] | {"saved_edges": edges_of(spark, self.SAVED), "tools": PLAIN_TOOLS}
+        return lambda: refresh.refresh_lineage(registry, store, dry_run=False, **options)
 
     def test_is_a_dry_run_by_default(self, registry, store, site):
         assert dict(refresh.refresh_lineage(registry, store, **site[0]).collect())["to_fetch"] == 6
