@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from medweave.functions.dicom import EXAMPLE_UID_ROOT
 from medweave.functions.documents import PUBLIC_SITE
@@ -60,8 +59,9 @@ _OPTIONS = {
     "--parallelism": {"type": int, "default": DEFAULT_PARALLELISM, "help": "requests in flight at once"},
     "--tools": {"choices": _TOOLS, "default": "installed", "help": "what reads the PDFs"},
     "--dry-run": {"action": argparse.BooleanOptionalAction, "default": True, "help": "only count the work"},
-    "--count": {"type": int, "required": True, "help": "how many to generate"},
+    "--count": {"type": int, "default": 1, "help": "how many to generate"},
     "--num-images": {"type": int, "default": synthetic.DEFAULT_EXAM_SIZE, "help": "images per exam"},
+    "--requests": {"help": "Parquet table of exam requests, in place of a count of like exams"},
     "--images": {"help": "folder of image files to take pixels from"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the same seed gives the same rows"},
     "--uid-root": {"default": EXAMPLE_UID_ROOT, "help": "the root of all UIDs made"},
@@ -151,7 +151,10 @@ def _generate_instances(spark: SparkSession, args: argparse.Namespace) -> None:
 def _generate_exams(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table of synthetic exams and one of their instances."""
     recipe = synthetic.Recipe(args.seed, args.uid_root)
-    requests = synthetic.exam_requests(spark, args.count, args.num_images).withColumn("image_dir", F.lit(""))
+    if args.requests:
+        requests = spark.read.schema(SCHEMAS["exam_requests"]).parquet(args.requests)
+    else:
+        requests = synthetic.exam_requests(spark, args.count, args.num_images, image_dir="")
     exams = save_table(synthetic.generate_exams(requests, recipe, **dict(args.set)), args.output, "exams")
     made = synthetic.expand_exams(exams, _image_pool(spark, args.images), recipe)
     print(save_table(made, args.output, "instances").count(), "instances")
@@ -178,7 +181,7 @@ _COMMANDS = {
     "latency-report": (_latency_report, "--source --output"),
     "run-totals": (_run_totals, "--source"),
     "generate-instances": (_generate_instances, _GENERATING),
-    "generate-exams": (_generate_exams, f"{_GENERATING} --num-images"),
+    "generate-exams": (_generate_exams, f"{_GENERATING} --num-images --requests"),
     "query": (_query, "name --data --output"),
 }
 

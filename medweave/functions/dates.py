@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from medweave.functions.generic import quotient
 from medweave.functions.text import matches_whole
 
+_EPOCH = datetime(1970, 1, 1)
 _SLASH_DATE = "([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 _DICOM_DATE = "(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})"
 
@@ -36,13 +36,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def epoch_micros(moment: Column) -> Column:
-    """Microseconds from 1970 to a zone-free timestamp, unaffected by daylight saving time."""
-    seconds = (moment - instant(datetime(1970, 1, 1))).cast("decimal(19,6)")
-    return (seconds * 1_000_000).cast("long")
+def as_utc(moment: Column) -> Column:
+    """A zone-free timestamp read as UTC, whatever the session's zone. Watermarks need such a timestamp."""
+    seconds = (moment - instant(_EPOCH)).cast("decimal(19,6)")
+    return F.timestamp_micros((seconds * 1_000_000).cast("long"))
 
 
-def time_slot(moment: Column, length: timedelta) -> Column:
-    """The number of the period that a zone-free timestamp falls in, counting periods of ``length`` from 1970."""
-    micros, slot_micros = epoch_micros(moment), F.lit(length // timedelta(microseconds=1))
-    return quotient(micros - F.pmod(micros, slot_micros), slot_micros)
+def without_zone(moment: Column) -> Column:
+    """The inverse of ``as_utc``."""
+    return instant(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(moment)

@@ -1,5 +1,7 @@
 """The stored image archive and its version history. Batches may be merged in any order, or twice."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ class Archive:
     """The last arrival of each UID, whole, in ``<folder>/archive``; those without one in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/archive", [UID], SCHEMAS["received_instances"])
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["arrival_id"], SCHEMAS["received_instances"])
+        schema = SCHEMAS["received_instances"]
+        # Compacting the archive rewrites all its pixels, so it is done only on request.
+        self.table = KeyedTable(spark, f"{folder}/archive", [UID], schema, max_batches=math.inf)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["arrival_id"], schema)
 
     def merge(self, received: DataFrame) -> None:
         """Upsert a batch of arrivals. Pixels that are already archived are neither read nor written again."""

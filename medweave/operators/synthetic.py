@@ -169,12 +169,14 @@ def generate_instances(
     return _fill_instances(rows, recipe, number, number)
 
 
-def exam_requests(spark: SparkSession, count: int, num_images: int = DEFAULT_EXAM_SIZE) -> DataFrame:
-    """Requests for ``count`` exams of one size from the default image folder."""
+def exam_requests(
+    spark: SparkSession, count: int, num_images: int = DEFAULT_EXAM_SIZE, image_dir: str = DEFAULT_IMAGE_FOLDER
+) -> DataFrame:
+    """Requests for ``count`` exams of one size from one folder of images."""
     return spark.range(count).select(
         F.col("id").alias("exam_id"),
         F.lit(num_images).alias("num_images"),
-        F.lit(None).cast("string").alias("image_dir"),
+        F.lit(image_dir).alias("image_dir"),
         F.lit(None).cast("array<string>").alias("image_paths"),
         attribute_map({}).alias("image_attrs"),
     )

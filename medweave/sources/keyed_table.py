@@ -12,23 +12,29 @@ from medweave.sources.versions import all_versions, is_complete, marking_writer,
 # The ending of a batch that holds only changed rows.
 _CHANGES = "-changes"
 
+MAX_BATCHES = 100
+
 
 class KeyedTable:
     """A folder of numbered Parquet batches, in which the last batch that has a key holds its row.
 
     An upsert writes only the changed rows and never touches an earlier batch, so its cost does not grow
     with the table and a stop cannot lose stored rows. A batch counts once its write has finished.
-    Upserting the same rows twice changes nothing, which makes replays safe. There must be one writer at
-    a time.
+    Upserting the same rows twice changes nothing, which makes replays safe. So that reads stay quick, the
+    table is compacted once it has more than ``max_batches``. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
-        self._spark, self._path, self._keys = spark, path, list(keys)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, max_batches: float = MAX_BATCHES
+    ):
+        self._spark, self._path, self._keys, self._max_batches = spark, path, list(keys), max_batches
         self._schema = StructType.fromDDL(schema)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace whatever is stored under the keys of ``rows``, which are distinct, by those rows."""
         self._write(rows, _CHANGES)
+        if len(self._live_batches()) > self._max_batches:
+            self.compact()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Earlier batches are no longer read and may be expired."""

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current.
 
-Their results do not depend on how rows are ordered or batched, and a late row always counts, so none sets
-a watermark. Each keeps its checkpoint beside its tables and writes by upsert, so after a stop it resumes
-without losing or doubling rows.
+Their results do not depend on how rows are ordered or batched, and by default a late row always counts. Each
+keeps its checkpoint beside its tables and writes by upsert, so after a stop it resumes without losing or
+doubling rows.
 """

@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medweave.functions.dates import time_slot
+from medweave.functions.dates import without_zone
 from medweave.jobs.archive import Archive
 from medweave.operators.archive import STUDY, UID, pixel_bytes, pixel_digest, with_uid
 from medweave.sources.keyed_table import KeyedTable
-from medweave.streaming.job import StreamJob
+from medweave.streaming.job import StreamJob, with_event_time
 
 SESSION_GAP = timedelta(minutes=10)
 
@@ -49,13 +49,17 @@ class StudySessions(StreamJob):
     study and slot, in the table ``slots``. A study's sessions are then chained from its slots, of which it
     has no more than time allows, however many images it has. A session is stored under its first slot; the
     other slots hold an empty row, which is how a late arrival that joins two sessions ends the second.
+
+    The state has an entry per arrival and per slot; ``max_lateness`` bounds it (see ``with_event_time``).
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
+    def __init__(
+        self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP, max_lateness: timedelta | None = None
+    ):
         super().__init__(folder)
-        self._gap = gap
+        self._gap, self._max_lateness = gap, max_lateness
         schema = (
-            f"{STUDY} string, slot bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+            f"{STUDY} string, slot timestamp_ntz, session_start timestamp_ntz, session_end timestamp_ntz, "
             "arrivals bigint, pixel_bytes bigint"
         )
         self.slots = KeyedTable(spark, f"{folder}/slots", [STUDY, "slot"], schema)
@@ -64,14 +68,16 @@ class StudySessions(StreamJob):
     def changes(self, received: DataFrame) -> DataFrame:
         arrivals = received.where(F.col(STUDY).isNotNull()).select("arrival_id", STUDY, "received_at", pixel_bytes())
         return (
-            arrivals.dropDuplicates(["arrival_id"])
-            .groupBy(STUDY, time_slot(F.col("received_at"), self._gap).alias("slot"))
+            with_event_time(arrivals, "received_at", self._max_lateness)
+            .dropDuplicates(["arrival_id", "received_at"])
+            .groupBy(STUDY, F.window("received_at", f"{self._gap.total_seconds()} seconds"))
             .agg(
-                F.min("received_at").alias("session_start"),
-                F.max("received_at").alias("session_end"),
+                without_zone(F.min("received_at")).alias("session_start"),
+                without_zone(F.max("received_at")).alias("session_end"),
                 F.count("*").alias("arrivals"),
                 F.sum("pixel_bytes").alias("pixel_bytes"),
             )
+            .withColumn("slot", without_zone(F.col("window.start")))
         )
 
     def store(self, changes: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Streams of fetch results and of summary texts."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +32,7 @@ class DocumentIntake(StreamJob):
             f"{folder}/documents",
             ["object_name"],
             "object_name string, updated_at timestamp_ntz, body binary, response_id bigint",
+            max_batches=math.inf,  # Compacting would rewrite every body.
         )
         self.rejected = KeyedTable(
             existing.sparkSession,

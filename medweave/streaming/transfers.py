@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.functions.dates import epoch_micros, time_slot
+from medweave.functions.dates import without_zone
+from medweave.functions.generic import quotient
 from medweave.operators.archive import UID, with_uid
 from medweave.operators.sweeps import latency_summary, parse_timing_lines
 from medweave.operators.transfers import is_timed, seconds, succeeded
 from medweave.sources.keyed_table import KeyedTable
-from medweave.streaming.job import StreamJob
+from medweave.streaming.job import StreamJob, with_event_time
 
 WINDOW_LENGTH, WINDOW_SLIDE = "10 minutes", "5 minutes"
 ALERT_FAILURES = 5
@@ -40,10 +41,14 @@ class LogSummary(StreamJob):
 
 
 class LatencyMonitor(StreamJob):
-    """Transfer time and failures per sender in sliding windows; ``alert`` when most attempts fail."""
+    """Transfer time and failures per sender in sliding windows; ``alert`` when most attempts fail.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Its state has an entry per attempt and per window; ``max_lateness`` bounds it (see ``with_event_time``).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_lateness: timedelta | None = None):
         super().__init__(folder)
+        self._max_lateness = max_lateness
         self.windows = KeyedTable(
             spark,
             f"{folder}/windows",
@@ -56,7 +61,8 @@ class LatencyMonitor(StreamJob):
         timing = F.when(succeeded() & is_timed(), seconds())
         failures = F.count_if(~succeeded())
         windows = (
-            attempts.dropDuplicates(["attempt_id"])
+            with_event_time(attempts, "sent_at", self._max_lateness)
+            .dropDuplicates(["attempt_id", "sent_at"])
             .groupBy(F.window("sent_at", WINDOW_LENGTH, WINDOW_SLIDE), "sender")
             .agg(
                 F.count("*").alias("attempts"),
@@ -66,7 +72,7 @@ class LatencyMonitor(StreamJob):
                 ((failures >= ALERT_FAILURES) & (2 * failures > F.count("*"))).alias("alert"),
             )
         )
-        return windows.withColumn("window_start", F.col("window.start"))
+        return windows.withColumn("window_start", without_zone(F.col("window.start")))
 
     def store(self, changes: DataFrame) -> None:
         self.windows.upsert(changes)
@@ -78,15 +84,22 @@ class LatencyMonitor(StreamJob):
 class ReceiptMatcher(StreamJob):
     """Matches each successful send with the arrivals of its UID within the timeout.
 
-    Without a watermark no send is ever known to stay unmatched. So each is stored at once with a null
-    arrival, and that row stands until a receipt for the send is stored too.
+    An arrival may be streamed any time later, so no send is ever known to stay unmatched. Each is stored at once
+    with a null arrival, and that row stands until a receipt for the send is stored too. The state holds the sends
+    and arrivals; ``max_lateness`` bounds it (see ``with_event_time``).
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, timeout: timedelta = RECEIPT_TIMEOUT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        timeout: timedelta = RECEIPT_TIMEOUT,
+        max_lateness: timedelta | None = None,
+    ):
         super().__init__(folder)
-        self._timeout = timeout
+        self._timeout, self._max_lateness = timeout, max_lateness
         self.receipts = KeyedTable(
             spark,
             f"{folder}/receipts",
@@ -96,20 +109,17 @@ class ReceiptMatcher(StreamJob):
 
     def changes(self, attempts: DataFrame, received: DataFrame) -> DataFrame:
         sent_at, received_at = F.col("sent_at"), F.col("received_at")
-        sends = with_uid(attempts.where(succeeded())).select("attempt_id", UID, sent_at)
-        arrivals = with_uid(received).select("arrival_id", UID, received_at)
+        sends = self._timed(attempts.where(succeeded()), "attempt_id", "sent_at")
         # An arrival is in its send's time slot or the next. Joining on the slot as well spreads a much used
         # UID over the state partitions and compares each send only with arrivals close to it.
-        send_slot = time_slot(sent_at, self._timeout)
         matches = (
-            sends.withColumn("slot", F.explode(F.array(send_slot, send_slot + 1)))
-            .join(arrivals.withColumn("slot", time_slot(received_at, self._timeout)), [UID, "slot"])
-            .where(received_at.between(sent_at, sent_at + self._timeout))
-        )
-        delay = (epoch_micros(received_at) - epoch_micros(sent_at)).alias("delay_us")
-        return matches.select("attempt_id", "arrival_id", UID, delay).unionByName(
-            sends.drop("sent_at"), allowMissingColumns=True
+            sends.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+            .join(self._timed(received, "arrival_id", "received_at"), [UID, "slot"])
+            .where((received_at >= sent_at) & (received_at <= sent_at + self._timeout))
         )
+        delay = (F.unix_micros(received_at) - F.unix_micros(sent_at)).alias("delay_us")
+        receipts = matches.select("attempt_id", "arrival_id", UID, delay)
+        return receipts.unionByName(sends.select("attempt_id", UID), allowMissingColumns=True)
 
     def store(self, changes: DataFrame) -> None:
         self.receipts.upsert(changes.distinct())
@@ -119,3 +129,8 @@ class ReceiptMatcher(StreamJob):
         matched = rows.where("arrival_id IS NOT NULL")
         answered = matched.select("attempt_id").distinct()
         return matched.unionByName(rows.where("arrival_id IS NULL").join(answered, "attempt_id", "left_anti"))
+
+    def _timed(self, stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
+        slot = quotient(F.unix_micros(time_column), self._timeout // timedelta(microseconds=1))
+        timed = with_event_time(with_uid(stream), time_column, self._max_lateness)
+        return timed.select(id_column, UID, time_column, slot.alias("slot"))

@@ -107,3 +107,8 @@ class TestKeyedTable:
         before = rows_of(stored.current())
         stored.compact()
         assert rows_of(stored.all_rows()) == rows_of(stored.current()) == before
+
+    def test_a_table_with_too_many_batches_compacts_itself(self, spark, stored, tmp_path):
+        strict = KeyedTable(spark, str(tmp_path), ["key"], self.SCHEMA, max_batches=2)
+        strict.upsert(spark.createDataFrame([("b", 5)], self.SCHEMA))
+        assert_rows(strict.all_rows(), [("a", None), ("b", 5), (None, 4)])

@@ -1,6 +1,7 @@
 """Each streaming job ends with the batch answer, although its rows land shuffled and it is stopped."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from medweave.plans import collection, streams, streams_sql
 from medweave.sources.keyed_table import KeyedTable
 from medweave.sources.tables import read_table, stream_table
+from medweave.streaming.archive import StudySessions
 from medweave.streaming.lineage import DocumentIntake, LineageFeed
+from medweave.streaming.transfers import LatencyMonitor, ReceiptMatcher
 from tests.odd_tables import write_rows, write_tables
 from tests.support import assert_matches_sql, rows_of
 
@@ -63,3 +66,26 @@ def test_a_running_feed_keeps_every_edge_end_as_a_node(spark, odd_dir, tmp_path)
     ends = {(end,) for edge in rows_of(job.graph.edges.current(), "source", "target") for end in edge}
     assert rows_of(job.graph.nodes.all_rows()) == sorted(ends)
     assert_matches_sql(job.result(), streams_sql.STREAM_LINEAGE_EDGES, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name, job_type",
+    {
+        "stream_latency_windows": LatencyMonitor,
+        "stream_transfer_receipts": ReceiptMatcher,
+        "stream_study_sessions": StudySessions,
+    }.items(),
+)
+def test_a_lateness_limit_frees_state_and_changes_nothing_for_rows_within_it(
+    spark, odd_rows, odd_dir, tmp_path, name, job_type
+):
+    job, removed = job_type(spark, str(tmp_path / "output"), max_lateness=timedelta(hours=1)), 0
+    for is_later in (False, True):
+        for table in STREAMED_TABLES[name]:
+            rows = [row for row in odd_rows[table] if ((row.get("sent_at") or row["received_at"]).day > 12) == is_later]
+            write_rows(table, rows, tmp_path / f"{table}.parquet" / f"{is_later}.parquet")
+        query = job.start(*(stream_table(spark, str(tmp_path), table) for table in STREAMED_TABLES[name]))
+        query.awaitTermination()
+        removed += sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators)
+    assert removed > 3 * sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
+    assert_matches_sql(job.result(), getattr(streams_sql, name.upper()), odd_dir)
