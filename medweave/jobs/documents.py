@@ -13,6 +13,7 @@ from medweave.operators.mining import extract_citations
 from medweave.operators.registry import DEFAULT_SINCE
 from medweave.sources.documents import list_documents, read_documents, scan_texts, write_documents, write_texts
 from medweave.sources.edge_lists import scan_edge_list, write_edge_list
+from medweave.sources.paths import require
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
 from medweave.sources.registry import scan_registry
 from medweave.sources.scratch import materialize
@@ -62,6 +63,7 @@ def convert_documents(
     reason of each failure. Give ``probes(object_name, probe_code, font_count)`` if the store has already
     probed its documents. A dry run, the default, only counts the documents.
     """
+    require(spark, source)
     store, folder = posixpath.split(source.rstrip("/"))
     store = store or "."
     listing = list_documents(spark, store, folder)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from medweave.operators.graph.components import families
 from medweave.operators.graph.model import EDGE_KEYS, NODE_KEYS, Graph, edge_ends, graph_elements, merge_graph
 from medweave.operators.mining import extract_citations, weighted_edges
+from medweave.operators.skew import tagged_union
 from medweave.sources.edge_lists import scan_edge_lines, scan_edge_list
 from medweave.sources.keyed_table import KeyedTable
 from medweave.sources.paths import exists
@@ -37,14 +38,17 @@ def update_graph(spark: SparkSession, folder: str, output: str, mined: str | Non
 
     ``mined`` may name one more list, written by the mining job. Both are only read. ``output``, which must be
     new, gets the node and edge tables, the new snapshots under ``snapshots``, and under ``quarantine`` the bad
-    lines and unreadable snapshots.
+    lines and entries and the unreadable snapshots.
     """
     if exists(spark, output):
         raise FileExistsError(f"{output} exists; the merged graph goes to a new place")
     entries, lines = scan_snapshots(spark, folder), materialize(scan_edge_lines(spark, folder))
-    bad_lines = lines.where("NOT good").select("file_path", F.lit("bad_line").alias("fault"), "line")
-    unreadable = entries.where("NOT readable").select("file_path", F.lit("unreadable_snapshot").alias("fault"))
-    save_table(bad_lines.unionByName(unreadable, allowMissingColumns=True), output, "quarantine")
+    faulty = {
+        "bad_line": lines.where("NOT good").withColumn("text", F.col("line")),
+        "bad_entry": entries.where("bad_entry IS NOT NULL").withColumn("text", F.col("bad_entry")),
+        "unreadable_snapshot": entries.where("NOT readable").withColumn("text", F.lit(None)),
+    }
+    save_table(tagged_union(faulty, "fault", "file_path", "text"), output, "quarantine")
     citations = lines.where("good").select("device", "predicate")
     if mined is not None:
         citations = citations.unionByName(scan_edge_list(spark, mined))

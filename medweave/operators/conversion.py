@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from medweave.functions.documents import device_id_from_path, is_text_file, stored_device_id, text_name
 from medweave.operators.skew import keep_greatest
-from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
+from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools, ToolMissingError
 
 _PROBE_TYPE = pa.struct({"probe_code": pa.int32(), "font_count": pa.int32()})
 _RESULT_TYPE = pa.struct({"ok": pa.bool_(), "text": pa.string(), "error": pa.string()})
@@ -17,6 +17,8 @@ _RESULT_TYPE = pa.struct({"ok": pa.bool_(), "text": pa.string(), "error": pa.str
 def _probe(count_fonts: Callable[[bytes], int], body: bytes | None) -> dict:
     try:
         return {"probe_code": 0, "font_count": count_fonts(body or b"")}
+    except ToolMissingError:
+        raise
     except Exception as error:
         return {"probe_code": getattr(error, "returncode", 1)}
 
@@ -24,6 +26,8 @@ def _probe(count_fonts: Callable[[bytes], int], body: bytes | None) -> dict:
 def _convert(tool: Callable[[bytes], str], body: bytes | None) -> dict:
     try:
         return {"ok": True, "text": tool(body or b"")}
+    except ToolMissingError:
+        raise
     except Exception as error:
         return {"ok": False, "error": repr(error)}
 

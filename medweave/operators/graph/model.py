@@ -13,7 +13,7 @@ CHAIN_SEPARATOR = ">"
 class Graph(NamedTuple):
     """Distinct ``nodes(id)`` and distinct ``edges(source, target)``; self-loops are allowed.
 
-    Both may have ``attributes``, a map from attribute name to the JSON text of its value.
+    Both may have ``attributes``, a map from attribute name to the JSON text of its value, null if there are none.
     """
 
     nodes: DataFrame
@@ -48,16 +48,15 @@ def build_graph(citations: DataFrame) -> Graph:
 
 
 def _once_with_attributes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    pairs = rows.select(*keys, F.explode_outer("attributes").alias("name", "json"))
     as_text = F.try_variant_get(F.parse_json("json"), "$", "string")
-    least = F.min(F.struct(as_text.isNull(), as_text, "json")).json
-    attribute = F.when(F.col("name").isNotNull(), F.struct("name", "json"))
-    return (
-        pairs.groupBy(*keys, "name")
-        .agg(least.alias("json"))
+    attributes = (
+        rows.select(*keys, F.explode("attributes").alias("name", "json"))
+        .groupBy(*keys, "name")
+        .agg(F.min_by("json", F.struct(as_text.isNull(), as_text, "json")).alias("json"))
         .groupBy(*keys)
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(attribute))).alias("attributes"))
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("name", "json")))).alias("attributes"))
     )
+    return rows.select(*keys).distinct().join(attributes, keys, "left")
 
 
 def consolidate(nodes: DataFrame, edges: DataFrame) -> Graph:

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` is missing, where a mistyped one would otherwise look like nothing to do."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The entries of a folder that has few of them, such as an output's versions."""
     file_system, location = hadoop_path(spark, folder)

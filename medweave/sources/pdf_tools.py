@@ -1,6 +1,7 @@
 """The outside tools that turn one document into text. Each takes the bytes and raises if it fails."""
 
 import os
+import shutil
 import subprocess
 from collections.abc import Callable
 from itertools import dropwhile
@@ -11,6 +12,10 @@ from medweave.functions.documents import PDF_END, PDF_START
 TIMEOUT_SECONDS = 900
 
 
+class ToolMissingError(RuntimeError):
+    """A program is not installed. That is no fault of a document, so it stops the job."""
+
+
 class PdfTools(NamedTuple):
     """A font probe, a reader of text layers and an OCR engine."""
 
@@ -21,6 +26,8 @@ class PdfTools(NamedTuple):
 
 def _run(body: bytes, *command: str) -> str:
     """The output of a program that reads the document from its standard input."""
+    if not shutil.which(command[0]):
+        raise ToolMissingError(f"{command[0]} is not on the executor's path")
     finished = subprocess.run(command, input=body, capture_output=True, check=True, timeout=TIMEOUT_SECONDS)
     return finished.stdout.decode(errors="replace")
 

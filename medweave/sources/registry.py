@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.text import empty_to_null
+from medweave.operators.skew import spread
 from medweave.sources.files import list_files, read_files
+from medweave.sources.paths import require
 from medweave.sources.tables import REGISTRY_COLUMNS
 
 BYTES_PER_BLOCK = 2**20
@@ -66,7 +68,7 @@ def _unzip(archives: DataFrame, block_bytes: int) -> DataFrame:
 
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_START, 1), F.lit('""'), F.lit('"'))
-    return F.concat(inside, F.regexp_replace(field, _QUOTED_START, ""))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, _QUOTED_START, ""))).otherwise(field)
 
 
 def _split_fields(line: Column) -> Column:
@@ -91,10 +93,9 @@ def parse_releases(
         F.split("block", "\r?\n"), lambda line: F.struct(line.alias("line"), _split_fields(line).alias("fields"))
     )
     lines = (
-        _unzip(archives, block_bytes)
+        spread(_unzip(archives, block_bytes), *others, "first_line_no")
         .withColumn("header", _split_fields(F.col("header")))
         .withColumns({"places": places, "header_size": F.size("header")})
-        .hint("rebalance")
         .select("*", F.posexplode_outer(split_lines).alias("offset", "split"))
         .select("*", "split.*")
         .where("line IS DISTINCT FROM ''")
@@ -115,7 +116,8 @@ def good_records(parsed: DataFrame) -> DataFrame:
 
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, body)`` of every file under a folder of releases."""
+    """``(file_name, body)`` of every file under a folder of releases, which must exist."""
+    require(spark, folder)
     return read_files(list_files(spark, folder), folder).withColumnRenamed("file_path", "file_name")
 
 

@@ -1,6 +1,6 @@
 """Graph snapshots as node-link JSON: ``{"nodes": [{"id"}], "links": [{"source", "target"}], ...}``.
 
-One document is parsed by one task, so a large graph is kept as many snapshots, its shards, which
+One document is taken apart by one task, so a large graph is kept as many snapshots, its shards, which
 together form the graph. The single document is for handing the graph to other tools.
 """
 
@@ -28,8 +28,7 @@ _BEFORE_NODES = '{"directed": true, "multigraph": false, "graph": {}, "nodes": [
 _BEFORE_LINKS = '], "links": [\n'
 _AFTER_LINKS = "]}\n"
 
-_ENTRIES = "array<map<string,variant>>"
-_DOCUMENT_SCHEMA = f"nodes {_ENTRIES}, links {_ENTRIES}, edges {_ENTRIES}"
+_DOCUMENT_SCHEMA = "nodes array<string>, links array<string>, edges array<string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -39,36 +38,50 @@ def _is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\A\s*+\{") & (F.size(values) == 2), F.lit(False))
 
 
-def _typed_entries(entries: Column, kind: str, keys: list[str]) -> Column:
-    def typed(entry: Column) -> Column:
-        ends = [F.try_variant_get(entry[key], "$", "string") for key in keys]
-        others = F.map_filter(entry, lambda name, _: ~name.isin(keys))
-        return F.struct(
-            F.lit(kind).alias("kind"),
-            ends[0].alias("source"),
-            ends[-1].alias("target"),
-            F.transform_values(others, lambda _, v: F.coalesce(F.to_json(v), F.lit("null"))).alias("attributes"),
-        )
+def _raw_entries(files: DataFrame) -> DataFrame:
+    """``(file_path, readable, is_node, entry)`` with the JSON text of each list entry."""
+    document = F.when(F.col("readable"), F.from_json("body", _DOCUMENT_SCHEMA))
+    nodes, links, edges = (F.coalesce(f"document.{name}", F.array()) for name in ("nodes", "links", "edges"))
+    return (
+        files.withColumn("readable", _is_json_object(F.col("body")))
+        .withColumn("document", document)
+        .withColumn("node_count", F.size(nodes))
+        .select("*", F.posexplode_outer(F.concat(nodes, links, edges)).alias("place", "entry"))
+        .select("file_path", "readable", (F.col("place") < F.col("node_count")).alias("is_node"), "entry")
+    )
 
-    listed = F.transform(F.coalesce(entries, F.array()), typed)
-    return F.filter(listed, lambda entry: entry.source.isNotNull() & entry.target.isNotNull())
+
+def _attributes(entry: Column, keys: Column) -> Column:
+    """The JSON text of each of an entry's values besides ``keys``. Variants keep the types, but are slow."""
+    others = F.map_filter(F.from_json(entry, "map<string,variant>"), lambda name, _: ~F.array_contains(keys, name))
+    return F.transform_values(others, lambda _, value: F.coalesce(F.to_json(value), F.lit("null")))
 
 
 def snapshot_entries(files: DataFrame) -> DataFrame:
     """The list entries of the snapshots in ``(file_path, body)`` rows.
 
     A row has ``file_path``, ``readable``, ``kind`` (``node`` or ``edge``), ``source`` and ``target`` (both
-    the id, for a node) and ``attributes``. Edges may be listed under ``links`` or ``edges``. A file that is
-    empty of entries, or is not one valid JSON object, gives one row with a null ``kind``.
+    the id, for a node) and ``attributes``. Edges may be listed under ``links`` or ``edges``. ``kind`` is null
+    in the one row of a file that has no entries or is not one valid JSON object, and for an entry without its
+    ids, whose text is then in ``bad_entry``. The entries of one large file are parsed by many tasks.
     """
-    document = F.when(F.col("readable"), F.from_json("body", _DOCUMENT_SCHEMA))
-    entries = F.concat(
-        _typed_entries(F.col("document.nodes"), "node", NODE_KEYS),
-        _typed_entries(F.col("document.links"), "edge", EDGE_KEYS),
-        _typed_entries(F.col("document.edges"), "edge", EDGE_KEYS),
+    is_node, fields = F.col("is_node"), F.col("fields")
+    source, target = (F.when(is_node, fields["id"]).otherwise(fields[end]) for end in EDGE_KEYS)
+    complete = source.isNotNull() & target.isNotNull()
+    keys = F.when(is_node, F.lit(NODE_KEYS)).otherwise(F.lit(EDGE_KEYS))
+    parsed = {
+        "kind": F.when(is_node, "node").otherwise("edge"),
+        "source": source,
+        "target": target,
+        "attributes": F.when(F.size(fields) > F.size(keys), _attributes(F.col("entry"), keys)),
+    }
+    entries = _raw_entries(files).hint("rebalance").withColumn("fields", F.from_json("entry", "map<string,string>"))
+    return entries.select(
+        "file_path",
+        "readable",
+        *(F.when(complete, value).alias(name) for name, value in parsed.items()),
+        F.when(~complete, F.col("entry")).alias("bad_entry"),
     )
-    parsed = files.withColumn("readable", _is_json_object(F.col("body"))).withColumn("document", document)
-    return parsed.select("file_path", "readable", F.inline_outer(entries))
 
 
 def scan_snapshots(spark: SparkSession, folder: str, name: str = SNAPSHOT_NAME) -> DataFrame:
@@ -92,7 +105,7 @@ def snapshot_contents(entries: DataFrame) -> DataFrame:
     """Per snapshot file, counts of its distinct nodes and edges; all null if it is unreadable."""
     is_edge = F.col("kind") == "edge"
     ends = (
-        entries.drop("attributes")
+        entries.drop("attributes", "bad_entry")
         .distinct()
         .select("*", F.posexplode(F.array("source", "target")).alias("end", "id"))
     )
@@ -116,11 +129,12 @@ def snapshot_contents(entries: DataFrame) -> DataFrame:
 
 
 def _entry_json(rows: DataFrame, keys: list[str]) -> Column:
-    ends = map_of({key: F.col(key).cast("variant") for key in keys})
+    plain = F.to_json(F.struct(*keys))
     if "attributes" not in rows.columns:
-        return F.to_json(ends)
+        return plain
+    ends = map_of({key: F.col(key).cast("variant") for key in keys})
     others = F.transform_values("attributes", lambda _, value: F.parse_json(value))
-    return F.to_json(F.coalesce(F.map_concat(ends, others), ends))
+    return F.when(F.isnull("attributes"), plain).otherwise(F.to_json(F.map_concat(ends, others)))
 
 
 def write_graph_shards(graph: Graph, folder: str, entries_per_shard: int = ENTRIES_PER_SHARD) -> None:

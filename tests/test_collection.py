@@ -9,10 +9,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from medweave.jobs import refresh
 from medweave.jobs.documents import convert_documents, download_documents, mine_citations
 from medweave.jobs.lineage import GrowingGraph
+from medweave.sources import pdf_tools
 from medweave.sources.edge_lists import scan_edge_list
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PLAIN_TOOLS
 from medweave.sources.tables import load_table
@@ -132,6 +134,19 @@ def test_installed_tools_are_fed_the_document_and_their_exit_code_counts(tmp_pat
         INSTALLED_TOOLS.recognize_text(b"")
 
 
+def test_a_missing_program_stops_the_job_instead_of_failing_every_document(spark, tmp_path):
+    tools = PLAIN_TOOLS._replace(read_text=lambda body: pdf_tools._run(body, "no-such-program"))
+    source = make_files(tmp_path / "raw", {"A.pdf": pdf_of("a")})
+    with pytest.raises(PythonException, match="no-such-program is not on"):
+        convert_documents(spark, source, str(tmp_path / "text"), dry_run=False, tools=tools)
+
+
+@pytest.mark.parametrize("job", [download_documents, convert_documents])
+def test_a_mistyped_input_folder_is_an_error(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError):
+        job(spark, str(tmp_path / "mistyped"), str(tmp_path))
+
+
 def test_mining_replaces_the_edge_list_and_accepts_a_missing_folder(spark, tmp_path):
     texts = make_files(tmp_path / "text", {"a/K2.pdf.txt": b"K11111 \xff K11111 DEN22222", "K3.log": "K33333"})
     assert_rows(mine_citations(spark, texts, str(tmp_path)), [("K2", "K11111"), ("K2", "K11111"), ("K2", "DEN22222")])

@@ -27,6 +27,7 @@ def folder(tmp_path):
         "one/current_graph.json": json.dumps(SNAPSHOT, indent=2),
         "one/edges.txt": "B,A\n C,B\r\n\nx,y,z\n",
         "two/current_graph.json": '{"nodes": [{"id": "A", "note": "a"}], "edges": [{"source": "A", "target": "U"}]}',
+        "odd/current_graph.json": '{"nodes": ["x", {"id": "B"}], "links": [{"source": "lost"}], "edges": 5}',
         "cut/current_graph.json": json.dumps(SNAPSHOT).replace('"A"', '"lost"')[:-1],
     }
     return make_files(tmp_path / "graphs", files)
@@ -69,6 +70,7 @@ def test_an_export_from_many_tasks_is_in_order_and_reads_back_in_splits(spark, l
 def test_import_reports_each_file_and_stores_the_readable_ones(spark, folder, tmp_path):
     assert rows_of(import_snapshots(spark, folder, str(tmp_path))) == [
         ("cut/current_graph.json", False, None, None, None, None, None),
+        ("odd/current_graph.json", True, 1, 0, 0, 1, 0),
         ("one/current_graph.json", True, 3, 2, 1, 1, 0),
         ("two/current_graph.json", True, 2, 1, 0, 0, 1),
     ]
@@ -89,9 +91,11 @@ def test_update_merges_once_and_sets_aside_what_it_cannot_read(spark, folder, tm
         ("node", 'Z"\n😀', "", None, False),
     ]
     assert rows_of(load_table(spark, str(tmp_path), "new/quarantine")) == [
-        ("cut/current_graph.json", "unreadable_snapshot", None),
-        ("one/edges.txt", "bad_line", ""),
-        ("one/edges.txt", "bad_line", "x,y,z"),
+        ("cut/current_graph.json", None, "unreadable_snapshot"),
+        ("odd/current_graph.json", "x", "bad_entry"),
+        ("odd/current_graph.json", '{"source":"lost"}', "bad_entry"),
+        ("one/edges.txt", "", "bad_line"),
+        ("one/edges.txt", "x,y,z", "bad_line"),
     ]
 
     citations = spark.createDataFrame([("C", "B"), ("C", "C")], "device string, predicate string")
