@@ -59,6 +59,9 @@ def refresh_lineage(
     texts to ``<store>/text``. ``<store>/runs/v<n>`` keeps the run's plan, its responses and conversions with
     every failure, and its edge list. Returns all edges of the graph, with ``is_new`` on those that this run
     added. A dry run, the default, only counts the work.
+
+    A stage that was stopped starts again from its beginning. For a large backlog use the download job, which
+    keeps each document as it arrives, and then convert and mine.
     """
     spark = registry.sparkSession
     objects = list_documents(spark, store)
@@ -81,6 +84,7 @@ def refresh_lineage(
         texts = conversions.select("url", cited_ids(F.col("text")))
         devices = plan.select("url", F.col("knumber").alias("device")).distinct()
         citations = materialize(texts.join(devices, "url"))
+        # A registry id that the list cannot hold, such as one with a comma, still reaches the graph.
         write_edge_list(citations.where(fits_edge_list()), run.folder)
         return citation_edges(citations).join(graph.edges.all_rows(), EDGE_KEYS, "left_anti")
 

@@ -1,9 +1,10 @@
 """Helpers shared by the tests: the session, small tables, and comparison with DuckDB."""
 
+import io
 import math
 import os
 import tempfile
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -77,6 +78,13 @@ def make_files(folder: Path, files: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """A DataFrame's formatted plan; the final one, if it has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _order(row: tuple) -> list:
     exact_first = sorted(enumerate(row), key=lambda cell: isinstance(cell[1], float))
     return [(place, value is None, value) for place, value in exact_first]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from medweave.operators.ordered import OrderedGroups, exact_percentiles, number_rows
 from medweave.operators.skew import keep_greatest, split_join, tiled_pairs
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, physical_plan, settings
 
 SMALL_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -35,7 +35,7 @@ def test_split_join_divides_a_hot_key_between_two_aggregates(spark):
     totals = joined.groupBy("key").agg(F.max("count"), F.max("value"))
     with settings(spark, SMALL_SKEW_LIMITS):
         assert len(totals.collect()) == 20_000
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(totals)
 
 
 def test_keep_greatest_takes_the_whole_row_with_its_nulls(spark):
