@@ -1,6 +1,6 @@
 """Expressions that PySpark has no direct function for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,27 @@ def map_of(entries: Mapping) -> Column:
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards zero. Unlike ``/``, it is exact for integers too large for a double."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it, even inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it, such as its running sum.
+
+    ``combine`` must be associative. The reach doubles in each step, so n elements cost n log n, where
+    appending to an array one by one would cost n squared.
+    """
+
+    def doubled(so_far: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(
+            so_far, lambda value, place: F.when(place < reach, value).otherwise(combine(so_far[place - reach], value))
+        )
+
+    def scan(array: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, doubled)
+
+    return let(values, scan)

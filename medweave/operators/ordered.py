@@ -93,6 +93,7 @@ class OrderedGroups:
         self._slice_key, self._order = [key, "_slice"], order
         self._within_slice = Window.partitionBy(self._slice_key).orderBy(*order)
         self._across_slices = Window.partitionBy(key).orderBy("_slice")
+        self._earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
         sliced = rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
         self._rows = self._stored = materialize(sliced)
 
@@ -103,9 +104,13 @@ class OrderedGroups:
 
     def running_sum(self, name: str, value: Column | str) -> Self:
         """Add the group's sum of ``value`` up to this row and any that tie with it."""
-        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
         total = F.sum(value).over(self._within_slice) + F.zeroifnull("_carry")
-        return self._add(name, total, self._rows, F.sum(F.sum(value)).over(earlier_slices))
+        return self._add(name, total, self._rows, F.sum(F.sum(value)).over(self._earlier_slices))
+
+    def running_max(self, name: str, value: Column | str) -> Self:
+        """Add the group's greatest ``value`` up to this row and any that tie with it."""
+        greatest = F.greatest(F.max(value).over(self._within_slice), "_carry")
+        return self._add(name, greatest, self._rows, F.max(F.max(value)).over(self._earlier_slices))
 
     def previous(self, name: str, column: str) -> Self:
         """Add an original, never null ``column`` of the group's previous row; null for its first."""

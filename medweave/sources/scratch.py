@@ -3,15 +3,20 @@
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from medweave.sources.paths import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OWN_FOLDER = f"medweave-{uuid.uuid4().hex}"
 
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,11 +38,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to a scratch table.
 
     A table is used in place of ``checkpoint()`` because later steps can prune its columns and see its
-    true size. A checkpoint keeps the old size estimate, which squares with every join of a loop.
+    true size. A checkpoint keeps the old size estimate, which squares with every join of a loop. Nothing
+    reads the shuffle files behind the table again, so Spark is asked to free them as the write ends.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    usual = spark.conf.get(_FREE_SHUFFLE_SETTING)
+    spark.conf.set(_FREE_SHUFFLE_SETTING, True)
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_SETTING, usual)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def materialize_counted(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
+    """``materialize``, and how many rows meet ``condition``. The write counts them, which saves a job."""
+    seen = Observation()
+    table = materialize(rows.observe(seen, F.count_if(F.lit(condition)).alias("rows")))
+    return table, seen.get["rows"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Only what ``materialize`` returned is touched."""
+    for table in tables:
+        if (path := _table_folders.pop(table, None)) is not None:
+            file_system, folder = hadoop_path(table.sparkSession, path)
+            file_system.delete(folder, True)
 
 
 def clear_scratch(spark: SparkSession) -> None:
