@@ -63,20 +63,22 @@ def _features(candidate: Column) -> list[Column]:
 
 
 def train_detector(examples: DataFrame, max_candidates: int = MAX_CANDIDATES, recall_weight: float = 1.5) -> Detector:
-    """Learn from ``examples(text, spans array<struct<start, end>>)``, whose spans mark all their personal data.
+    """Learn from ``examples(text, spans array<struct<start, end, kind>>)``, which mark all their personal data.
 
-    A candidate is right if a marked span covers most of it. At most ``max_candidates``, chosen by hash, are fetched
-    for the fit. A quarter of the texts is held out to calibrate the probabilities and to choose for each kind the
-    threshold with the best F-score, in which recall counts ``recall_weight`` times precision.
+    A candidate is right if a marked span of its kind covers most of it. At most ``max_candidates``, chosen by hash,
+    are fetched for the fit. A quarter of the texts is held out to calibrate the probabilities and to choose for
+    each kind the threshold with the best F-score, in which recall counts ``recall_weight`` times precision.
     """
+
+    def confirms(span: Column) -> Column:
+        start, end = F.col("candidate.start"), F.col("candidate.end")
+        covered = F.least(end, span["end"]) - F.greatest(start, span["start"])
+        return (span["kind"] == F.col("candidate.kind")) & (2 * covered > end - start)
+
     found = examples.select("text", "spans", F.explode(_proposed(whole_text(), LOOSE_FORMATS)).alias("candidate"))
-    start, end = F.col("candidate.start"), F.col("candidate.end")
-    marked = F.exists("spans", lambda span: 2 * (F.least(end, span["end"]) - F.greatest(start, span["start"])) > end - start)
-    features = _features(F.col("candidate"))
-    described = found.select(
-        F.xxhash64("text").alias("draw"), "candidate.kind", F.array(*features).alias("features"), marked.alias("label")
-    )
-    sample = described.orderBy(*described.columns).take(max_candidates)
+    features = F.array(*_features(F.col("candidate")))
+    described = found.select(F.xxhash64("text"), "candidate.kind", features, F.exists("spans", confirms))
+    sample = described.toDF("draw", "kind", "features", "label").orderBy(1, 2, 3, 4).take(max_candidates)
     if not sample:
         raise ValueError("the examples hold no candidate to learn from")
     draws, kinds, rows, labels = (np.array(column) for column in zip(*sample))

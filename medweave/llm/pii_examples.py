@@ -115,10 +115,11 @@ def made_up_examples(spark: SparkSession, count: int = 4_000) -> DataFrame:
     chosen = spark.range(count).select("id", F.inline(F.array(_drawn(cases))))
     parts = chosen.select(
         "personal",
+        "kind",
         _drawn(F.col("befores"), F.lit("before")).alias("before"),
         _filled(F.col("template"), F.col("kind")).alias("value"),
         _drawn(F.col("afters"), F.lit("after")).alias("after"),
     )
-    span = F.struct(F.length("before").alias("start"), (F.length("before") + F.length("value")).alias("end"))
+    span = F.struct(F.length("before").alias("start"), (F.length("before") + F.length("value")).alias("end"), "kind")
     spans = F.when(F.col("personal"), F.array(span)).otherwise(F.array())
     return parts.select(F.concat("before", "value", "after").alias("text"), spans.alias("spans"))
