@@ -50,7 +50,7 @@ ADDED_DETECTORS = {
         group=1,
         needs="PRIVATE KEY",
     ),
-    "random_string": Detector(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])[A-Za-z0-9+/]{32,}={0,2}"),
+    "random_string": Detector(r"(?<![\w+/])(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])[A-Za-z0-9+/]{32,}={0,2}"),
 }
 
 # What people write where a secret belongs.
