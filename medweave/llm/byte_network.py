@@ -6,6 +6,7 @@ probability, so both a fault that runs through a text and a single bad stretch c
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -41,10 +42,18 @@ class ByteNetwork(NamedTuple):
     output_bias: np.ndarray
 
     @classmethod
-    def untrained(cls, random: np.random.Generator) -> Self:
-        """Random filters under a zero output layer, which gives every text the probability one half."""
+    def untrained(cls, random: np.random.Generator, texts: Sequence[bytes] = ()) -> Self:
+        """Random filters under a zero output layer, which gives every text the probability one half.
+
+        Only a filter's greatest response learns anything. So the rarer a byte is in ``texts``, the larger its first
+        weights, which lets it win some maxima against the crowd of common ones.
+        """
+        counts = np.ones(_PADDING + 1)
+        for text in texts:
+            counts += np.bincount(np.frombuffer(text, np.uint8), minlength=len(counts))
+        spread = np.where(counts > 1, np.minimum(0.05 * np.sqrt(counts.sum() / counts), 1), 0)
         weights = (
-            random.normal(0, 0.3, (FILTER_WIDTH, _PADDING + 1, FILTERS)),
+            random.normal(0, spread[:, None], (FILTER_WIDTH, _PADDING + 1, FILTERS)),
             random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN)),
             np.zeros(HIDDEN),
             np.zeros(2 * HIDDEN),
@@ -68,9 +77,13 @@ class ByteNetwork(NamedTuple):
         logit = float(summary @ self.output + self.output_bias[0])
         return described, summary, float(0.5 + 0.5 * np.tanh(logit / 2))
 
+    def pooled(self, text: bytes) -> np.ndarray:
+        """The greatest response of each filter in each chunk."""
+        return np.concatenate([some.max(axis=0) for some in self._responses(chunks(text))])
+
     def probability(self, text: bytes) -> float:
         """How likely the whole text is to have label 1."""
-        return self._combine(np.concatenate([some.max(axis=0) for some in self._responses(chunks(text))]))[2]
+        return self._combine(self.pooled(text))[2]
 
     def gradient(self, text: bytes, label: int) -> Self:
         """The gradient of one text's log loss. Through each maximum it flows only to the winner."""
@@ -93,10 +106,15 @@ class ByteNetwork(NamedTuple):
 def train(texts: Sequence[bytes], labels: Sequence[int], steps: int, rate: float, seed: int) -> ByteNetwork:
     """Fit a network by Adam (Kingma and Ba, 2015) on random batches, with a rate that falls to zero."""
     random = np.random.default_rng(seed)
-    network = ByteNetwork.untrained(random)
+    draw = partial(random.integers, len(texts), size=_TEXTS_PER_STEP)
+    network = ByteNetwork.untrained(random, texts)
+    if not texts:
+        return network
+    # Maxima are all positive at first, which would drive the hidden layer into saturation.
+    network.filters[0] -= np.concatenate([network.pooled(texts[n]) for n in draw()]).mean(axis=0)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, steps + 1 if texts else 0):
-        batch = [network.gradient(texts[n], labels[n]) for n in random.integers(len(texts), size=_TEXTS_PER_STEP)]
+    for step in range(1, steps + 1):
+        batch = [network.gradient(texts[n], labels[n]) for n in draw()]
         pace = rate * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for weights, mean, square, gradients in zip(network, means, squares, zip(*batch)):
             gradient = sum(gradients) / len(gradients)
