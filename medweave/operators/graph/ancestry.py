@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medweave.operators.graph.iteration import follow, settle, walk
+from medweave.operators.graph.iteration import FRESH, KNOWN, PASSED_ON, follow, settle, walk
 from medweave.operators.graph.model import CHAIN_SEPARATOR, degrees, edge_ends, reverse, without_self_loops
 from medweave.operators.skew import split_join, union_all
 from medweave.sources.scratch import materialize
@@ -44,7 +44,7 @@ def exposure(edges: DataFrame, flagged: DataFrame) -> DataFrame:
         return follow(rows, links).groupBy("node", "origin").agg((F.min("hops") + 1).alias("hops"))
 
     def keep_best(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("node", "origin").agg(F.min("hops").alias("hops"), F.every("fresh").alias("fresh"))
+        return rows.groupBy("node", "origin").agg(F.min("hops").alias("hops"), F.min("news").alias("news"))
 
     seeds = flagged.select("device", "device", F.lit(0)).toDF("node", "origin", "hops")
     reached = settle(seeds, step, keep_best).where("node != origin")
@@ -78,7 +78,7 @@ def oldest_ancestors(edges: DataFrame, dates: DataFrame) -> DataFrame:
     seeds = dates.select("device", "decided", "device", F.lit(0), F.array("device")).toDF(
         "node", "origin_date", "origin", "hops", "chain"
     )
-    reached = settle(seeds, step, lambda rows: two_oldest(rows, "fresh")).where("node != origin")
+    reached = settle(seeds, step, lambda rows: two_oldest(rows, "news")).where("node != origin")
     oldest = reached.groupBy("node").agg(F.min(F.struct("origin_date", "origin", "hops", "chain")).alias("way"))
     return oldest.select(
         F.col("node").alias("device"),
@@ -124,9 +124,12 @@ def estimate_descendants(edges: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> D
         return follow(rows, upward).groupBy("node").agg(F.theta_union_agg("sketch", log_size).alias("sketch"))
 
     def keep_best(rows: DataFrame) -> DataFrame:
-        merged = F.theta_union_agg("sketch", log_size)
-        passed_on = F.theta_union_agg(F.when(~F.col("fresh"), F.col("sketch")), log_size)
-        return rows.groupBy("node").agg(merged.alias("sketch"), (merged != passed_on).alias("fresh"))
+        known, passed_on, merged = (
+            F.theta_union_agg(F.when(F.col("news") <= news, F.col("sketch")), log_size)
+            for news in (KNOWN, PASSED_ON, FRESH)
+        )
+        news = F.when(merged == known, KNOWN).when(merged == passed_on, PASSED_ON).otherwise(FRESH)
+        return rows.groupBy("node").agg(merged.alias("sketch"), news.alias("news"))
 
     # Sketches ignore the empty string, so they are given the id's hash.
     own_sketch = F.theta_sketch_agg(F.xxhash64("id"), log_size).alias("sketch")

@@ -4,15 +4,16 @@ Modularity (Newman and Girvan, 2004) discounts a link by the degrees at its ends
 everything cites does not pull its whole family into one community, as it does in label propagation.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medweave.operators.graph.groups import at_both_ends, compose, name_groups, own_groups
 from medweave.operators.graph.model import EDGE_KEYS, reverse, without_self_loops
 from medweave.operators.skew import split_join
-from medweave.sources.scratch import materialize
+from medweave.sources.scratch import materialize, materialize_counted, release
 
-MIN_GAIN = 0.005
+# Applicants that are about equally close to their host are dealt into this many turns.
+_TURNS = 64
 
 
 def _stature(end: str) -> Column:
@@ -29,40 +30,43 @@ def _chosen_hosts(ties: DataFrame, total: int) -> DataFrame:
     return offers.groupBy("source").agg(best.alias("best")).select("source", "best.*")
 
 
-def _merges(ties: DataFrame, total: int) -> DataFrame:
-    """``(node, group, gain)``: groups that can all join their host at once, each raising modularity.
+def _merges(choices: DataFrame, total: int) -> DataFrame:
+    """``(node, group)``: groups that can all join their host at once, each raising modularity.
 
-    A group that is a host itself waits. A host takes its best applicant, and any other that would gain even
-    if all applicants came.
+    A group that is a host itself waits. A host's applicants queue in turns, the most closely tied first. It takes
+    each that would gain even if all up to the end of its turn came, and always the first.
     """
-    choices = materialize(_chosen_hosts(ties, total))
-    applicants = choices.join(choices.select(F.col("target").alias("source")).distinct(), "source", "left_anti")
-    queues = applicants.groupBy("target").agg(
-        F.sum("source_volume").alias("queue"), F.max_by("source", F.struct("surprise", "source")).alias("first")
-    )
     weight, volume, host_volume = F.col("weight"), F.col("source_volume"), F.col("target_volume")
+    turn = F.floor(8 * F.log2(volume / weight)) * _TURNS + F.pmod(F.xxhash64("source"), F.lit(_TURNS))
+    hosts = choices.select(F.col("target").alias("source")).distinct()
+    applicants = choices.join(hosts, "source", "left_anti").withColumn("turn", turn)
+    so_far = Window.partitionBy("target").orderBy("turn")
+    queues = applicants.groupBy("target", "turn").agg(
+        F.sum(F.sum(volume)).over(so_far).alias("queue"), F.first(F.min("source")).over(so_far).alias("first")
+    )
     gains_in_any_case = weight > volume * (host_volume + F.col("queue") - volume) / total
-    admitted = split_join(applicants, queues, "target").where(gains_in_any_case | (F.col("source") == F.col("first")))
-    gain = 2 * (weight - volume * host_volume / total) / total
-    return admitted.select("source", "target", gain).toDF("node", "group", "gain")
+    queued = split_join(applicants, queues, ["target", "turn"])
+    admitted = queued.where(gains_in_any_case | (F.col("source") == F.col("first")))
+    return admitted.select(*EDGE_KEYS).toDF("node", "group")
 
 
-def communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """``(node, community, community_size)`` for every node, a community being named by its least id.
 
-    Edge direction is ignored. Each pass merges groups and collapses the graph, until a pass adds less than
-    ``min_gain`` to the modularity. Every community is connected, and the same edges give the same result.
+    Edge direction is ignored. Each pass merges groups and collapses the graph, until no two groups would gain by
+    merging. Every community is connected, and the same edges give the same result.
     """
     edges = materialize(edges)
     links = without_self_loops(edges)
-    ties = materialize(links.unionByName(reverse(links)).distinct().withColumn("weight", F.lit(1.0)))
-    total, levels = ties.count(), []
+    ties, total = materialize_counted(links.unionByName(reverse(links)).distinct().withColumn("weight", F.lit(1.0)))
+    levels = []
     while total:
-        merges = materialize(_merges(ties, total))
-        levels.append(merges.drop("gain"))
-        if merges.agg(F.zeroifnull(F.sum("gain"))).first()[0] <= min_gain:
+        choices, offers = materialize_counted(_chosen_hosts(ties, total))
+        if not offers:
             break
+        levels.append(materialize(_merges(choices, total)))
         ends = (F.coalesce(f"{end}_group", end).alias(end) for end in EDGE_KEYS)
-        ties = at_both_ends(ties, levels[-1], "left").groupBy(*ends).agg(F.sum("weight").alias("weight"))
-        ties = materialize(ties)
+        merged = materialize(at_both_ends(ties, levels[-1], "left").groupBy(*ends).agg(F.sum("weight").alias("weight")))
+        release(choices, ties)
+        ties = merged
     return name_groups(compose(own_groups(edges), levels)).toDF("node", "community", "community_size")

@@ -1,19 +1,24 @@
 """Families (connected components) and loop groups (strongly connected components)."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medweave.operators.graph.ancestry import ancestors
 from medweave.operators.graph.groups import at_both_ends, collapse, compose, name_groups, own_groups
 from medweave.operators.graph.iteration import HOPS_PER_PASS, follow, settle, walk
 from medweave.operators.graph.model import EDGE_KEYS, degrees, edge_ends, reverse, without_self_loops
 from medweave.operators.skew import split_join, tagged_union, union_all
-from medweave.sources.scratch import materialize
+from medweave.sources.scratch import materialize, materialize_counted, release
 
-# This many links have at most about a million pairs of a node and an ancestor.
-SMALL_CORE = 1_000
+
+class Condensation(NamedTuple):
+    """A graph with each loop group taken as one node, which leaves no cycle."""
+
+    loops: DataFrame  # (node, group, size) for the nodes of groups of two or more, known by their least id
+    hierarchy: DataFrame  # the distinct edges between different groups
+    layers: DataFrame  # (group, layer): the longest chain of groups that leads to a group, if any does
 
 
 def _shuffled(node: str, salt: int) -> Column:
@@ -21,6 +26,13 @@ def _shuffled(node: str, salt: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(salt)).alias("rank"), F.col(node).alias("id"))
 
 
+def _in_place_of(earlier: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the links of the next pass, and free those of the last."""
+    stored = materialize_counted(links)
+    release(earlier)
+    return stored
+
+
 def _first_nearby(links: DataFrame, salt: int) -> DataFrame:
     """Each node in the group of the first node, in a random order, within a few links of it."""
     stay = links.select(F.explode(F.array(*EDGE_KEYS)).alias("source")).withColumn("target", F.col("source"))
@@ -45,9 +57,10 @@ def families(edges: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         known = earlier.select("node", F.col("family").alias("group"))
         members, links = known.unionByName(members.join(known, "node", "left_anti")), collapse(links, known)
     levels = []
-    while not (links := materialize(links)).isEmpty():
+    links, remaining = materialize_counted(links)
+    while remaining:
         levels.append(materialize(_first_nearby(links, salt=len(levels))))
-        links = collapse(links, levels[-1])
+        links, remaining = _in_place_of(links, collapse(links, levels[-1]))
     return name_groups(compose(members, levels)).toDF("node", "family", "family_size")
 
 
@@ -65,7 +78,7 @@ def _first_relatives(links: DataFrame, salt: int) -> DataFrame:
         return follow(rows, both_ways, ["down"]).groupBy("node", "down").agg(F.min("first").alias("first"))
 
     def keep_best(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy("node", "down").agg(F.min(F.struct("first", "fresh")).alias("best"))
+        best = rows.groupBy("node", "down").agg(F.min(F.struct("first", "news")).alias("best"))
         return best.select("node", "down", "best.*")
 
     seeds = edge_ends(links).select("id", F.explode(F.lit([True, False])), _shuffled("id", salt))
@@ -75,39 +88,40 @@ def _first_relatives(links: DataFrame, salt: int) -> DataFrame:
     )
 
 
-def _on_cycles_by_ancestry(links: DataFrame) -> DataFrame:
-    """``links_on_cycles`` for links so few that all their ancestry can be listed."""
-    reach = ancestors(links).select("device", "ancestor")
-    mutual = reach.intersect(reach.select("ancestor", "device"))
-    groups = mutual.groupBy(F.col("device").alias("node")).agg(F.min(F.least("device", "ancestor")).alias("group"))
-    grouped = at_both_ends(links, groups).where("source_group = target_group")
-    return materialize(grouped.select(*EDGE_KEYS, F.col("source_group").alias("group")))
-
-
-def links_on_cycles(edges: DataFrame, small_core: int = SMALL_CORE) -> DataFrame:
+def links_on_cycles(edges: DataFrame) -> DataFrame:
     """``(source, target, group)`` of the edges, self-loops aside, that lie on a cycle.
 
     ``group`` is some member of the edge's strongly connected component. Most citations point back in time,
-    so loose ends are peeled off for as long as that halves the links. Then each node learns its first
+    so loose ends are first peeled off, for as long as that halves the links. Then each node learns its first
     ancestor and first descendant in a random order. All members of a component agree on both, so links whose
     ends disagree are dropped; and where the two are one node, that node's component is found. This repeats
-    until at most ``small_core`` links are left, whose ancestry is small enough to list.
+    until no link is undecided.
     """
-    links, found = without_self_loops(edges), []
-    before, remaining = math.inf, links.count()
-    while remaining > small_core:
-        if 2 * remaining <= before:
-            links = materialize(_peeled(links))
-        else:
-            agreeing = materialize(
-                at_both_ends(links, _first_relatives(links, salt=len(found)))
-                .where("source_ancestor = target_ancestor AND source_descendant = target_descendant")
-                .select(*EDGE_KEYS, F.col("source_ancestor").alias("group"), "source_descendant")
-            )
-            found.append(agreeing.where("group = source_descendant").select(*EDGE_KEYS, "group"))
-            links = agreeing.where("group != source_descendant").select(*EDGE_KEYS)
-        before, remaining = remaining, links.count()
-    return union_all([*found, _on_cycles_by_ancestry(links)])
+    before, (links, remaining) = math.inf, materialize_counted(_peeled(without_self_loops(edges)))
+    while 0 < 2 * remaining <= before:
+        before, (links, remaining) = remaining, _in_place_of(links, _peeled(links))
+    found, undecided = [], F.col("group") != F.col("source_descendant")
+    while remaining or not found:
+        agreeing, remaining = materialize_counted(
+            at_both_ends(links, _first_relatives(links, salt=len(found)))
+            .where("source_ancestor = target_ancestor AND source_descendant = target_descendant")
+            .select(*EDGE_KEYS, F.col("source_ancestor").alias("group"), "source_descendant"),
+            undecided,
+        )
+        found.append(agreeing.where(~undecided).select(*EDGE_KEYS, "group"))
+        links = agreeing.where(undecided).select(*EDGE_KEYS)
+    return union_all(found)
+
+
+def condense(edges: DataFrame) -> Condensation:
+    """The loop groups of some stored edges, and the hierarchy that they form."""
+    on_cycles = links_on_cycles(edges).select(F.col("source").alias("node"), "group").distinct()
+    loops = materialize(name_groups(on_cycles))
+    hierarchy = materialize(collapse(edges, loops.drop("size")))
+    starts = hierarchy.select(F.col("target").alias("node")).distinct()
+    chains = walk(starts, lambda rows: follow(rows, hierarchy).distinct())
+    layers = chains.groupBy(F.col("node").alias("group")).agg((F.max("hops") + 1).alias("layer"))
+    return Condensation(loops, hierarchy, layers)
 
 
 def loop_groups(edges: DataFrame) -> DataFrame:
@@ -116,16 +130,11 @@ def loop_groups(edges: DataFrame) -> DataFrame:
     The layer is the length of the longest chain of groups that leads to the group.
     """
     edges = materialize(edges)
-    on_cycles = links_on_cycles(edges).select(F.col("source").alias("node"), "group").distinct()
-    loops = materialize(name_groups(on_cycles))
-    hierarchy = materialize(collapse(edges, loops.drop("size")))
-    starts = hierarchy.select(F.col("target").alias("node")).distinct()
-    chains = walk(starts, lambda rows: follow(rows, hierarchy).distinct())
-    layers = chains.groupBy(F.col("node").alias("group_id")).agg((F.max("hops") + 1).alias("layer"))
+    loops, _, layers = condense(edges)
     nodes = degrees(edges).join(loops, "node", "left").select(
         "node",
         F.coalesce("group", "node").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
         (F.col("group").isNotNull() | F.col("self_cited")).alias("cyclic"),
     )
-    return split_join(nodes, layers, "group_id", "left").fillna({"layer": 0})
+    return split_join(nodes, layers.toDF("group_id", "layer"), "group_id", "left").fillna({"layer": 0})

@@ -18,9 +18,8 @@ def simple_cycles(edges: DataFrame, max_length: float = math.inf) -> DataFrame:
 
     A self-loop is a cycle of one node. Paths are grown only along edges that lie on some cycle, and only
     from a cycle's busiest node through less busy ones. So each cycle is found once, and a path never fans
-    out through a hub.
+    out through a hub. The edges are read several times, so store any that are costly to compute.
     """
-    edges = materialize(edges)
     core = links_on_cycles(edges).drop("group")
     busyness = F.struct(F.col("predicates") + F.col("cited_by"), "node").alias("rank")
     links = materialize(at_both_ends(core, degrees(core).select("node", busyness)))

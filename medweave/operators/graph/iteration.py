@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medweave.operators.skew import split_join, tagged_union, union_all
-from medweave.sources.scratch import materialize
+from medweave.sources.scratch import materialize, materialize_counted
 
 HOPS_PER_PASS = 3
 
+# What a row is to a pass of ``settle``: known before it, found and passed on in it, or found in its last hop.
+KNOWN, PASSED_ON, FRESH = range(3)
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -39,10 +42,11 @@ def walk(start: DataFrame, step: Step, max_hops: float = math.inf) -> DataFrame:
     passes, frontier, done = [start.withColumn("hops", F.lit(0))], start, 0
     while done < max_hops:
         _, *reached = _steps(frontier, step, min(HOPS_PER_PASS, max_hops - done))
-        passes.append(materialize(tagged_union(dict(enumerate(reached, done + 1)), "hops")))
-        done += len(reached)
-        frontier = passes[-1].where(F.col("hops") == done).drop("hops")
-        if frontier.isEmpty():
+        by_hops, done = dict(enumerate(reached, done + 1)), done + len(reached)
+        stored, moving = materialize_counted(tagged_union(by_hops, "hops"), F.col("hops") == done)
+        passes.append(stored)
+        frontier = stored.where(F.col("hops") == done).drop("hops")
+        if not moving:
             break
     return union_all(passes)
 
@@ -50,13 +54,17 @@ def walk(start: DataFrame, step: Step, max_hops: float = math.inf) -> DataFrame:
 def settle(seeds: DataFrame, step: Step, keep_best: Step) -> DataFrame:
     """Spread ``seeds`` by ``step`` until nothing improves, and return the best rows.
 
-    ``keep_best`` merges competing rows. They carry ``fresh``, which is true for rows that have not been
-    passed on yet; a merged row must be fresh only if no row that is not fresh was as good.
+    ``keep_best`` merges the competing rows of a ``node``. They carry ``news``, and a merged row must have the least
+    at which it could have been had. A pass merges only at the nodes that it reaches, and stores only what improved.
     """
-    best = frontier = seeds
+    changes = [frontier := materialize(seeds)]
     while True:
         _, *passed_on, newest = _steps(frontier, step, HOPS_PER_PASS)
-        merged = materialize(keep_best(tagged_union({False: union_all([best, *passed_on]), True: newest}, "fresh")))
-        best, frontier = merged.drop("fresh"), merged.where("fresh").drop("fresh")
-        if frontier.isEmpty():
-            return best
+        offered = tagged_union({PASSED_ON: union_all(passed_on), FRESH: newest}, "news")
+        rivals = split_join(union_all(changes), offered.select("node").distinct(), "node", "left_semi")
+        best = keep_best(rivals.withColumn("news", F.lit(KNOWN)).unionByName(offered))
+        improved, fresh = materialize_counted(best.where(F.col("news") != KNOWN), F.col("news") == FRESH)
+        changes.append(improved.drop("news"))
+        if not fresh:
+            return keep_best(union_all(changes).withColumn("news", F.lit(KNOWN))).drop("news")
+        frontier = improved.where(F.col("news") == FRESH).drop("news")

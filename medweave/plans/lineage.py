@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from medweave.functions.dates import instant
 from medweave.jobs.lineage import FamilyTable, build_from_texts
 from medweave.operators.graph import ancestry, cycles, model
+from medweave.operators.graph.backbone import backbone
 from medweave.operators.graph.communities import communities
 from medweave.operators.graph.components import loop_groups
 from medweave.operators.graph.influence import page_rank
@@ -81,20 +82,20 @@ def device_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simple_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every circular citation chain once, with its length."""
-    return cycles.simple_cycles(_edges(spark, data_dir)).select(
+    return cycles.simple_cycles(materialize(_edges(spark, data_dir))).select(
         F.array_join("cycle", model.CHAIN_SEPARATOR).alias("cycle"), F.size("cycle").alias("length")
     )
 
 
 def cycle_out_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every edge that leaves each device of each circular citation chain."""
-    edges = _edges(spark, data_dir)
+    edges = materialize(_edges(spark, data_dir))
     return cycles.cycle_out_edges(cycles.simple_cycles(edges), edges)
 
 
 def lineage_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device of each circular citation chain, with all the devices that cite it, for review."""
-    edges = _edges(spark, data_dir)
+    edges = materialize(_edges(spark, data_dir))
     return cycles.cycle_report(cycles.simple_cycles(edges), edges)
 
 
@@ -150,3 +151,8 @@ def predicate_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's densely connected community of related technology."""
     return communities(_edges(spark, data_dir))
+
+
+def lineage_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which citations a family tree needs, which a longer chain of predicates implies, and which run in circles."""
+    return backbone(_edges(spark, data_dir))

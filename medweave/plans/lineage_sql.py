@@ -133,12 +133,25 @@ DEVICE_FAMILIES = f"""
     FROM {_families("true")} present
     LEFT JOIN {_families("mined_at < TIMESTAMP '2026-01-01'")} earlier USING (node)"""
 
-CITATION_LOOP_GROUPS = f"""
-    WITH RECURSIVE reach(a, b) AS (
+_LOOP_MEMBERS = f"""
+    reach(a, b) AS (
         SELECT node, node FROM {_NODES} UNION SELECT a, target FROM reach JOIN {EDGES} ON source = b),
     members AS (
         SELECT there.a AS node, min(there.b) AS group_id, count(*) AS group_size
-        FROM reach there JOIN reach back ON there.a = back.b AND there.b = back.a GROUP BY 1),
+        FROM reach there JOIN reach back ON there.a = back.b AND there.b = back.a GROUP BY 1)"""
+
+LINEAGE_BACKBONE = f"""
+    WITH RECURSIVE {_LOOP_MEMBERS},
+    onward AS (SELECT a, b FROM reach EXCEPT SELECT b, a FROM reach),
+    detours AS (SELECT DISTINCT one.a AS source, two.b AS target FROM onward one JOIN onward two ON one.b = two.a)
+    SELECT source, target,
+           CASE WHEN s.group_id = t.group_id THEN 'loop'
+                WHEN detours.source IS NOT NULL THEN 'implied' ELSE 'backbone' END AS kind
+    FROM {EDGES} LEFT JOIN detours USING (source, target)
+    JOIN members s ON s.node = source JOIN members t ON t.node = target"""
+
+CITATION_LOOP_GROUPS = f"""
+    WITH RECURSIVE {_LOOP_MEMBERS},
     hierarchy AS (
         SELECT s.group_id AS above, t.group_id AS below
         FROM {EDGES} JOIN members s ON s.node = source JOIN members t ON t.node = target

@@ -7,7 +7,8 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from medweave.operators.graph import ancestry, components, cycles
+from medweave.operators.graph import ancestry, components, cycles, iteration
+from medweave.operators.graph.backbone import backbone
 from medweave.operators.graph.communities import communities
 from medweave.operators.graph.overlap import sharing_two_or_more
 from medweave.plans.lineage import approx_descendant_counts, lineage_communities
@@ -50,12 +51,12 @@ def test_the_countless_paths_between_two_cycles_are_not_explored(spark):
     assert_rows(cycles.simple_cycles(edges_of(spark, ladder + loops)), [(["l0", "r0"],), (["l40", "r40"],)])
 
 
-@pytest.mark.parametrize("small_core", [0, components.SMALL_CORE])
-def test_links_on_cycles_in_a_random_tangle(spark, small_core):
-    draw = random.Random(5)
+@pytest.mark.parametrize("seed", [5, 6])
+def test_links_on_cycles_in_a_random_tangle(spark, seed):
+    draw = random.Random(seed)
     pairs = {(f"n{n}", f"n{n + draw.choice([-2, -1, 1, 2, 3])}") for n in range(40) for _ in range(2)}
     reach = reachable(pairs)
-    found = rows_of(components.links_on_cycles(edges_of(spark, pairs), small_core))
+    found = rows_of(components.links_on_cycles(edges_of(spark, pairs)))
     assert [(a, b) for a, b, _ in found] == sorted((a, b) for a, b in pairs if a in reach[b])
     assert all((g == h) == (reach[a] == reach[b]) for (a, _, g), (b, _, h) in combinations(found, 2))
 
@@ -66,6 +67,26 @@ def test_ancestors_along_a_long_ring(spark):
     assert_rows(ancestry.ancestors(edges_of(spark, ring)), expected)
 
 
+def test_a_pass_stores_only_the_rows_that_it_improved(spark, monkeypatch):
+    def counting(*args):
+        stored = materialize_counted(*args)
+        written.append(stored[0].count())
+        return stored
+
+    materialize_counted, written = iteration.materialize_counted, []
+    monkeypatch.setattr(iteration, "materialize_counted", counting)
+    edges = edges_of(spark, chain(8) + [("n0000", f"leaf{n}") for n in range(100)])
+    assert ancestry.exposure(edges, spark.createDataFrame([("n0000",)], "device string")).count() == 108
+    assert written == [103, 3, 2]
+
+
+def test_the_backbone_drops_only_what_a_detour_through_another_group_implies(spark):
+    kinds = dict.fromkeys([*chain(9), ("x", "z"), ("y", "z"), ("z", "w")], "backbone")
+    kinds |= dict.fromkeys([("n0000", "n0009"), ("n0002", "n0004"), ("y", "w")], "implied")
+    kinds |= dict.fromkeys([("x", "y"), ("y", "x"), ("z", "z")], "loop")
+    assert_rows(backbone(edges_of(spark, kinds)), [(*edge, kind) for edge, kind in kinds.items()])
+
+
 def test_families_of_long_chains(spark):
     found = components.families(edges_of(spark, chain(1500, "a") + chain(2, "b") + [("c", "c")]))
     assert Counter(rows_of(found, "family", "family_size")) == {("a0000", 1501): 1501, ("b0000", 3): 3, ("c", 1): 1}
@@ -101,6 +122,10 @@ def test_communities_are_the_cliques_although_a_hub_joins_them_all(spark):
     assert rows_of(found, "node", "community") == [(node, clique[0]) for clique in cliques for node in clique]
 
 
+def test_a_lone_clique_is_one_community(spark):
+    assert rows_of(communities(edges_of(spark, combinations("abcdefgh", 2))), "community") == [("a",)] * 8
+
+
 def test_communities_of_odd_citations_are_connected_and_cover_every_node(spark, odd_dir, odd_rows):
     pairs, found = cited_pairs(odd_rows["citations"]), rows_of(lineage_communities(spark, odd_dir))
     community = {node: name for node, name, _ in found}

@@ -27,6 +27,7 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "export_graph_snapshot",
     "image_assignments",
     "latency_percentiles",
+    "lineage_backbone",
     "lineage_origins",
     "predicate_influence",
     "registry_quality_audit",
