@@ -2,7 +2,7 @@
 
 A device is in several circles of similar devices. Each circle proposes two short lists: its latest members,
 and what its members have cited most. How often each place in each kind of list turned out to be cited is
-learned on the last years before the cut-off, and a suggestion's score adds up the rates of the places that it
+learned on a period before the cut-off, and a suggestion's score adds up the rates of the places that it
 holds. No circle's members are paired up, so the work grows in step with the number of submissions.
 """
 
@@ -92,15 +92,21 @@ def _hit_counts(suggestions: DataFrame, proposals: DataFrame, pairs: DataFrame,
     return hits.agg(*(F.count_if(F.col("by") == name).alias(name) for name in contenders))
 
 
-def recommend(registry: DataFrame, pairs: DataFrame, cutoff: date, output: str) -> DataFrame:
+def recommend(
+    registry: DataFrame, pairs: DataFrame, cutoff: date, output: str, learning_period: timedelta = LEARNING_PERIOD
+) -> DataFrame:
     """``(device, rank, predicate)``: up to ten earlier devices for each device decided after ``cutoff``.
 
+    The rates come from a rehearsal: the devices decided in the ``learning_period`` before the cut-off get lists
+    from all citations before that period. A longer one has more devices to learn from and less history behind
+    their lists. The real suggestions use all citations up to the cut-off.
+
     ``output`` gets the learned ``rates``, the ``suggestions`` and ``metrics``, which sets the hits beside those
     of suggesting the latest devices of the same product code. Only that uses the devices' own citations.
     """
     pairs, dates = materialize(pairs), materialize(device_dates(registry))
     circles = _Circles(registry, dates)
-    rehearsal = _with_hit(circles.proposals(pairs, cutoff - LEARNING_PERIOD, cutoff), pairs)
+    rehearsal = _with_hit(circles.proposals(pairs, cutoff - learning_period, cutoff), pairs)
     # Decimals add up the same in any order, so ties fall the same way in every run.
     rate = (F.count_if("hit") / (F.count("*") + PRIOR_MISSES)).cast("decimal(8,7)")
     rates = save_table(rehearsal.groupBy(*_PLACE).agg(rate.alias("rate")), output, "rates")

@@ -1,13 +1,13 @@
 """Queries that learn a model and apply it."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from medweave.models.failure import predict_failures
 from medweave.models.latency import fit_chunk_overhead
 from medweave.models.panels import classify_panels
-from medweave.models.predicates import recommend
+from medweave.models.predicates import LEARNING_PERIOD, recommend
 from medweave.operators.citations import citation_pairs
 from medweave.operators.registry import DEFAULT_SINCE
 from medweave.sources.scratch import scratch_folder
@@ -38,8 +38,15 @@ def classify_summary_panel(
 
 
 def recommend_predicates(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = DEFAULT_SINCE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: date = DEFAULT_SINCE,
+    learning_period: timedelta = LEARNING_PERIOD,
 ) -> DataFrame:
-    """The earlier devices that each submission decided after ``cutoff`` is likely to name as predicates."""
-    pairs = citation_pairs(read_table(spark, data_dir, "citations"))
-    return recommend(read_table(spark, data_dir, "submissions"), pairs, cutoff, output or scratch_folder(spark))
+    """The earlier devices that each submission decided after ``cutoff`` is likely to name as predicates.
+
+    How much each kind of suggestion is worth is learned on the ``learning_period`` before the cut-off.
+    """
+    registry, citations = read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "citations")
+    return recommend(registry, citation_pairs(citations), cutoff, output or scratch_folder(spark), learning_period)

@@ -1,7 +1,7 @@
 """The models on held-out data, and that the held-out answers cannot leak into them."""
 
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -140,3 +140,8 @@ def test_suggestions_are_earlier_devices_and_ignore_the_targets_own_citations(sp
         assert dates[predicate] < dates[device] and dates[device] > DEFAULT_SINCE
         lists[device][predicate] = rank
     assert all(list(ranks.values()) == list(range(1, 11))[: len(ranks)] for ranks in lists.values())
+
+
+def test_the_learning_period_decides_what_the_rates_are_learned_from(spark, odd_dir, tmp_path):
+    assert not models.recommend_predicates(spark, odd_dir, str(tmp_path), learning_period=timedelta(0)).isEmpty()
+    assert load_table(spark, str(tmp_path), "rates").isEmpty()
