@@ -4,6 +4,7 @@ import io
 import math
 import os
 import tempfile
+from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -109,10 +110,12 @@ def assert_rows(frame: DataFrame, expected) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
+def assert_matches_sql(
+    frame: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False, tables: Iterable[str] = SCHEMAS
+) -> None:
     """The DataFrame has the columns, types and rows that DuckDB computes from the same tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         expected = database.sql(sql)

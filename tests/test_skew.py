@@ -66,13 +66,15 @@ def test_ordered_groups_carry_over_slices_of_a_hot_key(spark, like_a_cluster, lo
     ordered = (
         OrderedGroups(frame(spark, lopsided), "key", "id")
         .running_sum("total", F.col("value"))
+        .running_max("record", F.col("id") * F.col("value"))
         .previous("before", F.col("id"))
         .following("after", F.col("id"))
     )
     expected = []
     for key in ("hot", "a", "z", None):
         _, ids, values = zip(*(row for row in lopsided if row[0] == key))
-        expected += zip([key] * len(ids), ids, values, accumulate(values), (None, *ids), (*ids[1:], None))
+        records = accumulate((row * value for row, value in zip(ids, values)), max)
+        expected += zip([key] * len(ids), ids, values, accumulate(values), records, (None, *ids), (*ids[1:], None))
     assert_rows(ordered.rows, expected)
     hot_rows = ordered.rows.where("key = 'hot' AND total IS NOT NULL")
     assert len(set(hot_rows.select(F.spark_partition_id()).collect())) > 1
