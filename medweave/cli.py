@@ -7,10 +7,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medweave.functions.dicom import EXAMPLE_UID_ROOT
 from medweave.functions.documents import PUBLIC_SITE
+from medweave.functions.draws import cycle
+from medweave.jobs.archive import Archive
+from medweave.jobs.dicom_files import export_instances, load_instances
 from medweave.jobs.documents import convert_documents, download_documents, mine_citations
+from medweave.jobs.graph_folders import update_folders
 from medweave.jobs.latency import report_latency
 from medweave.jobs.lineage import update_graph
 from medweave.jobs.refresh import refresh_lineage
@@ -20,12 +25,14 @@ from medweave.operators.instances import DEFAULT_SEED
 from medweave.operators.registry import DEFAULT_SINCE
 from medweave.plans import citations, collection, imaging, latency, lineage, models, streams
 from medweave.sources.images import scan_images
+from medweave.sources.manifest import Manifest
+from medweave.sources.paths import require
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PLAIN_TOOLS
-from medweave.sources.registry import scan_registry
 from medweave.sources.scratch import clear_scratch
 from medweave.sources.snapshots import read_graph, write_graph
 from medweave.sources.tables import SCHEMAS, save_table
 from medweave.sources.timing_logs import scan_run_totals
+from medweave.sources.versions import resolve
 from medweave.sources.web import DEFAULT_PARALLELISM
 
 _TOOLS = {"installed": INSTALLED_TOOLS, "plain": PLAIN_TOOLS}
@@ -47,11 +54,11 @@ def _override(text: str) -> tuple[str, str]:
 
 
 _OPTIONS = {
-    "--releases": {"required": True, "help": "folder of zipped registry releases"},
+    "--releases": {"required": True, "help": "folder of zipped registry releases, or the web address of one"},
     "--store": {"required": True, "help": "the document store, which keeps documents in raw/"},
     "--source": {"required": True, "help": "folder to read"},
     "--output": {"required": True, "help": "folder for the results"},
-    "--mined": {"help": "an edge list written by the mine command"},
+    "--mined": {"help": "an edge list that lies outside the source folder"},
     "--snapshots": {"help": "folder of graph snapshots for a new store to start from"},
     "--data": {"required": True, "help": "folder of the Parquet tables"},
     "--since": {"type": date.fromisoformat, "default": DEFAULT_SINCE, "help": "collect decisions after this day"},
@@ -63,6 +70,8 @@ _OPTIONS = {
     "--num-images": {"type": int, "default": synthetic.DEFAULT_EXAM_SIZE, "help": "images per exam"},
     "--requests": {"help": "Parquet table of exam requests, in place of a count of like exams"},
     "--images": {"help": "folder of image files to take pixels from"},
+    "--image": {"action": "append", "help": "a path within that folder, to use only some images; may be repeated"},
+    "--archive": {"action": "store_true", "help": "the source is an archive's folder, not a table of instances"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the same seed gives the same rows"},
     "--uid-root": {"default": EXAMPLE_UID_ROOT, "help": "the root of all UIDs made"},
     "--set": {"type": _override, "action": "append", "default": [], "metavar": "KEYWORD=VALUE"},
@@ -110,6 +119,17 @@ def _update_graph(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_rows(_tally(update_graph(spark, args.source, args.output, args.mined), "kind", "is_new"))
 
 
+def _update_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each working folder's next snapshot beside its last, as graph.json."""
+    _print_rows(_tally(update_folders(spark, args.source, args.output), "kind"))
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the manifest of a folder of documents or texts that other tools have changed."""
+    require(spark, args.source)
+    Manifest(spark, args.source).rebuild()
+
+
 def _export_graph(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the graph in a folder's snapshots as the single document graph.json."""
     write_graph(read_graph(spark, args.source), f"{args.output}/graph.json")
@@ -118,7 +138,7 @@ def _export_graph(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download, convert, mine and merge in one job, resuming a run that was stopped."""
     result = refresh_lineage(
-        scan_registry(spark, args.releases),
+        args.releases,
         args.store,
         saved_edges=read_graph(spark, args.snapshots).edges if args.snapshots else None,
         tools=_TOOLS[args.tools],
@@ -144,7 +164,8 @@ def _image_pool(spark: SparkSession, folder: str | None) -> DataFrame:
 def _generate_instances(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table of stand-alone synthetic instances."""
     recipe = synthetic.Recipe(args.seed, args.uid_root)
-    made = synthetic.generate_instances(spark, args.count, _image_pool(spark, args.images), recipe, **dict(args.set))
+    pool, chosen = _image_pool(spark, args.images), cycle(args.image, F.col("instance_no")) if args.image else None
+    made = synthetic.generate_instances(spark, args.count, pool, recipe, chosen, **dict(args.set))
     print(save_table(made, args.output, "instances").count(), "instances")
 
 
@@ -154,12 +175,26 @@ def _generate_exams(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.requests:
         requests = spark.read.schema(SCHEMAS["exam_requests"]).parquet(args.requests)
     else:
-        requests = synthetic.exam_requests(spark, args.count, args.num_images, image_dir="")
+        requests = synthetic.exam_requests(spark, args.count, args.num_images, "", args.image)
     exams = save_table(synthetic.generate_exams(requests, recipe, **dict(args.set)), args.output, "exams")
     made = synthetic.expand_exams(exams, _image_pool(spark, args.images), recipe)
     print(save_table(made, args.output, "instances").count(), "instances")
 
 
+def _export_dicom(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a table of instances, or an archive, as DICOM files."""
+    if args.archive:
+        instances = Archive(spark, args.source).table.current()
+    else:
+        instances = spark.read.parquet(resolve(spark, args.source))
+    _print_rows(_tally(export_instances(instances, args.output), "transfer_syntax_uid"))
+
+
+def _load_dicom(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder tree of DICOM files into a table of instances."""
+    _print_rows(_tally(load_instances(spark, args.source, args.output).fillna("loaded", "fault"), "fault"))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a folder of tables and store its rows as the table result."""
     query = named_queries()[args.name]
@@ -169,19 +204,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _FETCHING = "--releases --store --since --site --parallelism --dry-run"
-_GENERATING = "--count --images --seed --uid-root --set --output"
+_GENERATING = "--count --images --image --seed --uid-root --set --output"
 _COMMANDS = {
     "load-registry": (_load_registry, "--releases --output"),
     "download": (_download, _FETCHING),
     "convert": (_convert, "--source --output --tools --dry-run"),
     "mine": (_mine, "--source --output"),
     "update-graph": (_update_graph, "--source --mined --output"),
+    "update-folders": (_update_folders, "--source --output"),
+    "index": (_index, "--source"),
     "export-graph": (_export_graph, "--source --output"),
     "refresh": (_refresh, f"{_FETCHING} --tools --snapshots"),
     "latency-report": (_latency_report, "--source --output"),
     "run-totals": (_run_totals, "--source"),
     "generate-instances": (_generate_instances, _GENERATING),
     "generate-exams": (_generate_exams, f"{_GENERATING} --num-images --requests"),
+    "export-dicom": (_export_dicom, "--source --archive --output"),
+    "load-dicom": (_load_dicom, "--source --output"),
     "query": (_query, "name --data --output"),
 }
 

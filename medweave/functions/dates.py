@@ -1,6 +1,6 @@
 """Strict date parsing and zone-free time arithmetic. A bad date gives null, never an error."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,11 +37,6 @@ def instant(moment: datetime) -> Column:
 
 
 def as_utc(moment: Column) -> Column:
-    """A zone-free timestamp read as UTC, whatever the session's zone. Watermarks need such a timestamp."""
+    """A zone-free timestamp read as UTC, whatever the session's zone."""
     seconds = (moment - instant(_EPOCH)).cast("decimal(19,6)")
     return F.timestamp_micros((seconds * 1_000_000).cast("long"))
-
-
-def without_zone(moment: Column) -> Column:
-    """The inverse of ``as_utc``."""
-    return instant(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(moment)

@@ -41,6 +41,11 @@ def folder_of(path: Column) -> Column:
     return F.left(path, F.length(path) - F.length(base_name(path)) - 1)
 
 
+def in_folder(folder: Column, name: Column) -> Column:
+    """The path of ``name`` in a folder as ``folder_of`` gives it."""
+    return F.concat_ws("/", empty_to_null(folder), name)
+
+
 def sha256(content: Column) -> Column:
     """Lower-case hex SHA-256. Taken before a shuffle, it stands in for pixels or a document body."""
     return F.sha2(content, 256)

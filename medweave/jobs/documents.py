@@ -16,7 +16,6 @@ from medweave.sources.edge_lists import scan_edge_list, write_edge_list
 from medweave.sources.paths import require
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
 from medweave.sources.registry import scan_registry
-from medweave.sources.scratch import materialize
 from medweave.sources.tables import save_table
 from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get
 
@@ -34,16 +33,18 @@ def download_documents(
 ) -> DataFrame:
     """Fetch into ``<store>/raw`` the missing summaries of the submissions decided after ``since``.
 
-    Returns the outcome of each URL, which is also added to ``<store>/fetch_log``. The store itself is the
-    record of progress, so a rerun fetches only what is still missing. A dry run, the default, fetches and
-    stores nothing and returns the counts of work to do.
+    ``releases`` is a folder of zipped registry releases or the address of one. Returns the outcome of each URL,
+    which is also added to ``<store>/fetch_log``. The store itself is the record of progress, so a rerun fetches
+    only what is still missing. A dry run, the default, fetches no document, stores nothing and returns the
+    counts of work to do.
     """
-    stored = list_documents(spark, store)
-    plan = plan_downloads(scan_registry(spark, releases), collected_ids(stored), since, site)
+    registry = scan_registry(spark, releases, fetcher=fetcher)
+    stored = list_documents(spark, store, keep=not dry_run)
+    plan = plan_downloads(registry, collected_ids(stored), since, site)
     if dry_run:
         return work_counts(stored, plan)
     responses = classify_responses(fetch_documents(plan, fetcher, parallelism))
-    log = materialize(write_documents(responses, store))
+    log = write_documents(responses, store)
     log.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/fetch_log")
     return log.select("url", "outcome", "object_name", "stored_bytes")
 

@@ -8,17 +8,18 @@ from medweave.operators.sweeps import request_durations, sweep_report
 from medweave.operators.transfers import successful_transfers, unlogged_attempts
 from medweave.sources.scratch import materialize
 from medweave.sources.tables import save_table
-from medweave.sources.timing_logs import scan_timings, write_request_times, write_transfer_logs
+from medweave.sources.timing_logs import scan_timings, write_log_request_times, write_transfer_logs
 
 
 def report_latency(spark: SparkSession, sweeps: str, output: str) -> DataFrame:
     """Summarise each log in the folder tree ``sweeps``, ordered by sweep and then by chunk size.
 
-    Each log's request times go to ``<output>/request_times`` and invalid lines to ``<output>/quarantine``.
+    ``<output>/request_times`` mirrors the tree with each log's request times. Invalid lines go to
+    ``<output>/quarantine``.
     """
     timings = materialize(scan_timings(spark, sweeps))
     save_table(timings.where(F.isnull("StartTime")).select("file_path", "line"), output, "quarantine")
-    write_request_times(request_durations(timings), output, per="file_path")
+    write_log_request_times(request_durations(timings), f"{output}/request_times")
     return sweep_report(timings).orderBy(folder_of(F.col("file_path")), "position")
 
 

@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from medweave.operators.graph.components import families
 from medweave.operators.graph.model import EDGE_KEYS, NODE_KEYS, Graph, edge_ends, graph_elements, merge_graph
 from medweave.operators.mining import extract_citations, weighted_edges
-from medweave.operators.skew import tagged_union
-from medweave.sources.edge_lists import scan_edge_lines, scan_edge_list
+from medweave.sources.edge_lists import edge_list_files, read_edge_lines, scan_edge_list
+from medweave.sources.files import list_files
 from medweave.sources.keyed_table import KeyedTable
 from medweave.sources.paths import exists
 from medweave.sources.scratch import materialize
-from medweave.sources.snapshots import graph_of_entries, scan_snapshots, snapshot_contents, write_graph_shards
+from medweave.sources.snapshots import (
+    graph_faults,
+    graph_of_entries,
+    is_snapshot,
+    scan_snapshots,
+    snapshot_contents,
+    snapshot_entries,
+    write_graph_shards,
+)
 from medweave.sources.tables import save_table
 
 
@@ -36,19 +44,18 @@ def import_snapshots(spark: SparkSession, folder: str, output: str) -> DataFrame
 def update_graph(spark: SparkSession, folder: str, output: str, mined: str | None = None) -> DataFrame:
     """Merge the edge lists in a folder tree into its snapshots; return the ``graph_elements`` of the result.
 
-    ``mined`` may name one more list, written by the mining job. Both are only read. ``output``, which must be
-    new, gets the node and edge tables, the new snapshots under ``snapshots``, and under ``quarantine`` the bad
-    lines and entries and the unreadable snapshots.
+    ``mined`` may name one more list from elsewhere. Both are only read. ``output``, which must be new, gets the
+    node and edge tables, the new snapshots under ``snapshots``, what each old one said of its graph as a whole
+    under ``graph_attributes``, and under ``quarantine`` the bad lines and entries and the unreadable snapshots.
+    All ids count as text here; ``jobs.graph_folders`` updates each folder by itself and keeps their types.
     """
     if exists(spark, output):
         raise FileExistsError(f"{output} exists; the merged graph goes to a new place")
-    entries, lines = scan_snapshots(spark, folder), materialize(scan_edge_lines(spark, folder))
-    faulty = {
-        "bad_line": lines.where("NOT good").withColumn("text", F.col("line")),
-        "bad_entry": entries.where("bad_entry IS NOT NULL").withColumn("text", F.col("bad_entry")),
-        "unreadable_snapshot": entries.where("NOT readable").withColumn("text", F.lit(None)),
-    }
-    save_table(tagged_union(faulty, "fault", "file_path", "text"), output, "quarantine")
+    listing = list_files(spark, folder)
+    entries = snapshot_entries(listing.where(is_snapshot()), folder)
+    lines = materialize(read_edge_lines(edge_list_files(listing), folder))
+    save_table(graph_faults(entries, lines), output, "quarantine")
+    save_table(entries.where("kind = 'graph'").select("file_path", "attributes").dropna(), output, "graph_attributes")
     citations = lines.where("good").select("device", "predicate")
     if mined is not None:
         citations = citations.unionByName(scan_edge_list(spark, mined))

@@ -1,5 +1,6 @@
 """Planning, fetching, conversion, mining and the graph merge as one job that can be stopped and resumed."""
 
+import posixpath
 from collections.abc import Callable
 from datetime import date
 
@@ -7,22 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.documents import PUBLIC_SITE, object_name_for
+from medweave.functions.text import sha256
 from medweave.jobs.lineage import GrowingGraph
-from medweave.operators.collection import classify_responses, collected_ids, plan_downloads, work_counts
+from medweave.operators.collection import classify_responses, collected_ids, plan_downloads, reject_damaged, work_counts
 from medweave.operators.conversion import extract_text
 from medweave.operators.graph.model import EDGE_KEYS, citation_edges
 from medweave.operators.mining import cited_ids
 from medweave.operators.registry import DEFAULT_SINCE
-from medweave.operators.skew import keep_greatest
+from medweave.operators.skew import sole_and_contested
 from medweave.sources.documents import list_documents, write_documents, write_texts
 from medweave.sources.edge_lists import fits_edge_list, write_edge_list
-from medweave.sources.files import spread_files
+from medweave.sources.files import read_files
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
+from medweave.sources.registry import scan_registry
 from medweave.sources.scratch import materialize
 from medweave.sources.tables import load_table, save_table
 from medweave.sources.versions import all_versions, current_version, next_version
 from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get
 
+_RUNS = "runs"
 _LAST_STAGE = "merged"
 
 
@@ -41,8 +45,20 @@ class _Run:
         return save_table(work(), self.folder, name)
 
 
+def _targets(plan: DataFrame, objects: DataFrame, run: _Run) -> DataFrame:
+    """``(url, object_name, copy)`` for each planned URL.
+
+    The store holds one body per name, but every accepted one must be mined. So a URL that does not have its name
+    to itself gets a ``copy`` in the folder of the run.
+    """
+    urls = plan.select("url").dropna().distinct().withColumn("object_name", object_name_for(F.col("url")))
+    sole, contested = sole_and_contested(urls, "object_name", objects)
+    copy = F.concat(F.lit(f"{_RUNS}/{posixpath.basename(run.folder)}/bodies/"), sha256(F.col("url")))
+    return sole.unionByName(contested.withColumn("copy", copy), allowMissingColumns=True)
+
+
 def refresh_lineage(
-    registry: DataFrame,
+    registry: DataFrame | str,
     store: str,
     *,
     saved_edges: DataFrame | None = None,
@@ -55,29 +71,41 @@ def refresh_lineage(
 ) -> DataFrame:
     """Collect the summaries that the store lacks and add what they cite to the graph in ``<store>/graph``.
 
-    A store without a graph starts from ``saved_edges``, if given. Documents go to ``<store>/raw`` and their
-    texts to ``<store>/text``. ``<store>/runs/v<n>`` keeps the run's plan, its responses and conversions with
-    every failure, and its edge list. Returns all edges of the graph, with ``is_new`` on those that this run
-    added. A dry run, the default, only counts the work.
+    ``registry`` is a table of submissions, a folder of zipped releases or the address of one. A store without a
+    graph starts from ``saved_edges``, if given. Whole documents go to ``<store>/raw`` and their texts to
+    ``<store>/text``; a damaged one is not stored, so the next run fetches it again. ``<store>/runs/v<n>`` keeps the
+    run's plan, its responses and conversions with every failure, and its edge list. Returns all edges of the
+    graph, with ``is_new`` on those that this run added. A dry run, the default, only counts the work.
 
-    A stage that was stopped starts again from its beginning. For a large backlog use the download job, which
-    keeps each document as it arrives, and then convert and mine.
+    Documents are stored as they arrive and only their names pass between the stages, so a run that is taken up
+    after a stop does not fetch again what it has.
     """
+    if isinstance(registry, str):
+        registry = scan_registry(SparkSession.active(), registry, fetcher=fetcher)
     spark = registry.sparkSession
-    objects = list_documents(spark, store)
+    objects = list_documents(spark, store, keep=not dry_run)
     pending = plan_downloads(registry, collected_ids(objects), since, site)
     if dry_run:
         return work_counts(objects, pending)
 
-    run, graph = _Run(spark, f"{store}/runs"), GrowingGraph(spark, f"{store}/graph")
+    run, graph = _Run(spark, f"{store}/{_RUNS}"), GrowingGraph(spark, f"{store}/graph")
     if saved_edges is not None:
         graph.start_from(saved_edges)
     plan = run.stage("plan", lambda: pending.where(F.col("knumber") != ""))
-    responses = run.stage("responses", lambda: classify_responses(fetch_documents(plan, fetcher, parallelism)))
-    accepted = responses.where(F.col("outcome") == "ok").withColumn("object_name", object_name_for(F.col("url")))
-    run.stage("stored", lambda: write_documents(keep_greatest(accepted, "object_name", "url"), store))
-    documents = spread_files(accepted.select("url", "object_name", "body"), "url")
-    conversions = run.stage("conversions", lambda: extract_text(documents, tools))
+    targets = run.stage("targets", lambda: _targets(plan, objects, run))
+
+    def fetch() -> DataFrame:
+        arrived = targets.where("copy IS NULL").join(objects, "object_name", "left_semi")
+        answers = fetch_documents(targets.join(arrived, "url", "left_anti"), fetcher, parallelism, keep=["copy"])
+        log = write_documents(reject_damaged(classify_responses(answers)), store, "copy")
+        return log.unionByName(arrived.withColumn("outcome", F.lit("ok")), allowMissingColumns=True)
+
+    def convert() -> DataFrame:
+        files = accepted.select("url", "object_name", F.coalesce("copy", "object_name").alias("file_path"))
+        return extract_text(read_files(files, store), tools)
+
+    accepted = run.stage("responses", fetch).where("outcome = 'ok'")
+    conversions = run.stage("conversions", convert)
 
     def mine() -> DataFrame:
         write_texts(conversions, f"{store}/text")

@@ -1,21 +1,26 @@
 """Loading published registry releases, and keeping one current row per submission."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.dates import decision_date
-from medweave.functions.text import fingerprint
-from medweave.operators.skew import keep_greatest
+from medweave.functions.text import fingerprint, sha256
+from medweave.operators.collection import pending_documents
+from medweave.operators.registry import DEFAULT_SINCE, decided_since
+from medweave.operators.skew import keep_greatest, tagged_union
 from medweave.sources.keyed_table import KeyedTable
-from medweave.sources.registry import good_records, parse_releases, scan_archives
+from medweave.sources.registry import fetch_archives, good_records, parse_releases, scan_archives
 from medweave.sources.scratch import materialize
 from medweave.sources.tables import REGISTRY_COLUMNS, SCHEMAS, save_table
+from medweave.sources.web import Fetcher, http_get
 
 _RELEASE = "struct<published_at timestamp_ntz, file_name string, line_no bigint>"
 
 
 def load_registry(spark: SparkSession, releases: str, output: str) -> DataFrame:
-    """Load the ZIP files in the folder ``releases`` into the table ``<output>/registry`` and return it.
+    """Load the ZIP files in a folder or at an address into the table ``<output>/registry`` and return it.
 
     Over-long lines and unreadable archives go to ``<output>/quarantine``.
     """
@@ -25,6 +30,40 @@ def load_registry(spark: SparkSession, releases: str, output: str) -> DataFrame:
     return save_table(good_records(parsed).withColumn("decision_date", decision_date()), output, "registry")
 
 
+def fetch_releases(
+    addresses: DataFrame, collected: DataFrame, output: str, since: date = DEFAULT_SINCE, fetcher: Fetcher = http_get
+) -> DataFrame:
+    """Fetch the releases at ``addresses(url)`` into ``<output>/registry``, and report on each.
+
+    The report, also stored as ``releases``, has the ``outcome`` (``failed``, ``unreadable`` or ``loaded``), a digest
+    of the bytes, and for a loaded release its ``records``, its ``bad_lines`` and how many records are ``to_fetch``:
+    decided after ``since`` and not a ``collected`` device. Every fault goes to ``<output>/quarantine``.
+    """
+    fetched = fetch_archives(addresses, fetcher)
+    parsed = materialize(parse_releases(fetched.where("failure IS NULL").select("url", "body")))
+    unusable = parsed.where("fault IS NOT NULL").select("url", "line_no", "fault", "line")
+    failed = fetched.select("url", F.col("failure").alias("fault")).dropna()
+    save_table(unusable.unionByName(failed, allowMissingColumns=True), output, "quarantine")
+    records = save_table(good_records(parsed), output, "registry")
+
+    counted = {
+        "records": records,
+        "bad_lines": unusable.where("line IS NOT NULL"),
+        "to_fetch": pending_documents(decided_since(records, since), collected),
+    }
+    kinds = counted | {"unreadable": unusable.where("line IS NULL")}
+    counts = tagged_union(kinds, "kind", "url").groupBy("url").pivot("kind", list(kinds)).count()
+    outcome = F.when(F.isnotnull("failure"), "failed").when(F.isnotnull("unreadable"), "unreadable").otherwise("loaded")
+    digests = fetched.select("url", "failure", sha256(F.col("body")).alias("body_sha256"))
+    report = digests.join(counts, "url", "left").select(
+        "url",
+        outcome.alias("outcome"),
+        "body_sha256",
+        *(F.when(outcome == "loaded", F.zeroifnull(name)).alias(name) for name in counted),
+    )
+    return save_table(report, output, "releases")
+
+
 def _content() -> Column:
     return fingerprint(*REGISTRY_COLUMNS)
 

@@ -71,6 +71,13 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("outcome", outcome)
 
 
+def reject_damaged(classified: DataFrame) -> DataFrame:
+    """Change the outcome ``ok`` to ``damaged`` where the body does not begin and end as a PDF does."""
+    body, outcome = F.coalesce("body", F.lit(b"")), F.col("outcome")
+    whole = F.startswith(body, F.lit(PDF_START)) & F.contains(body, F.lit(PDF_END))
+    return classified.withColumn("outcome", F.when((outcome == "ok") & ~whole, "damaged").otherwise(outcome))
+
+
 def retry_list(responses: DataFrame, objects: DataFrame) -> DataFrame:
     """The failure history of each URL that no fetch has got and whose document is still not stored."""
     latest = F.struct("fetched_at", "response_id")

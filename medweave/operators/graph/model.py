@@ -2,9 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medweave.functions.json_text import json_as_text
+
 NODE_KEYS = ["id"]
 EDGE_KEYS = ["source", "target"]
 CHAIN_SEPARATOR = ">"
@@ -47,16 +49,12 @@ def build_graph(citations: DataFrame) -> Graph:
     return Graph(edge_ends(edges), edges)
 
 
-def _once_with_attributes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    as_text = F.try_variant_get(F.parse_json("json"), "$", "string")
-    attributes = (
-        rows.select(*keys, F.explode("attributes").alias("name", "json"))
-        .groupBy(*keys, "name")
-        .agg(F.min_by("json", F.struct(as_text.isNull(), as_text, "json")).alias("json"))
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("name", "json")))).alias("attributes"))
-    )
-    return rows.select(*keys).distinct().join(attributes, keys, "left")
+def with_merged_attributes(rows: DataFrame, keys: list[str], rank: Column) -> DataFrame:
+    """Each key once, with all its rows' ``attributes``. Of an attribute's values, ``json``, the least in rank wins."""
+    values = rows.select("*", F.explode_outer("attributes").alias("name", "json"))
+    chosen = values.groupBy(*keys, "name").agg(F.min_by("json", rank).alias("json"))
+    entries = F.sort_array(F.collect_list(F.when(F.isnotnull("name"), F.struct("name", "json"))))
+    return chosen.groupBy(*keys).agg(F.when(F.count("name") > 0, F.map_from_entries(entries)).alias("attributes"))
 
 
 def consolidate(nodes: DataFrame, edges: DataFrame) -> Graph:
@@ -65,9 +63,11 @@ def consolidate(nodes: DataFrame, edges: DataFrame) -> Graph:
     Every attribute is kept; where listings disagree on one, the least value wins.
     """
     ends = edges.select(F.explode(F.array(*EDGE_KEYS)).alias("id"))
+    as_text = json_as_text(F.col("json"))
+    rank = F.struct(as_text.isNull(), as_text, "json")
     return Graph(
-        _once_with_attributes(nodes.unionByName(ends, allowMissingColumns=True), NODE_KEYS),
-        _once_with_attributes(edges, EDGE_KEYS),
+        with_merged_attributes(nodes.unionByName(ends, allowMissingColumns=True), NODE_KEYS, rank),
+        with_merged_attributes(edges, EDGE_KEYS, rank),
     )
 
 
@@ -90,7 +90,7 @@ def graph_elements(graph: Graph) -> DataFrame:
     elements = graph.edges.select(F.lit("edge").alias("kind"), "*").unionByName(
         nodes.withColumn("kind", F.lit("node"))
     )
-    note = F.try_variant_get(F.parse_json(F.col("attributes.note")), "$", "string").alias("note")
+    note = json_as_text(F.col("attributes.note")).alias("note")
     return elements.select(*(note if name == "attributes" else name for name in elements.columns))
 
 

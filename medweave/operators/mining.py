@@ -125,7 +125,7 @@ def citations_in_context(texts: DataFrame, margin: int = SNIPPET_MARGIN) -> Data
             for rows in batched(found, _CONTEXTS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(rows), _CONTEXT_SCHEMA)
 
-    bodies = device_texts(texts).select("file_path", "body").dropna()
+    bodies = device_texts(texts).select("file_path", "body").where(F.col("body").rlike(DEVICE_ID_PATTERN))
     return bodies.mapInArrow(cut, from_arrow_schema(_CONTEXT_SCHEMA)).select(
         "file_path",
         "position",

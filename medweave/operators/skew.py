@@ -1,5 +1,6 @@
 """Joins and per-key reductions that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -11,9 +12,9 @@ from medweave.sources.scratch import materialize
 TILE_SIDE = 1_000
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all parts, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all parts, with columns matched by name; with ``fill_missing``, null where a part lacks one."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), parts)
 
 
 def tagged_union(parts: Mapping[str | bool | int, DataFrame], tag: str, *columns: str) -> DataFrame:
@@ -21,17 +22,22 @@ def tagged_union(parts: Mapping[str | bool | int, DataFrame], tag: str, *columns
     return union_all(rows.select(*(columns or ["*"]), F.lit(name).alias(tag)) for name, rows in parts.items())
 
 
-def spread(rows: DataFrame, *keys: str, rows_per_task: int | None = None) -> DataFrame:
-    """Deal out rows that are small but costly, such as file names, which Spark would keep together.
+def task_count(rows: DataFrame, load: Column | float | None = None) -> int:
+    """How many tasks the rows need if each takes ``load`` of one; without a load, one per shuffle partition.
 
-    There is a task per core or per shuffle partition, whichever is more. With ``rows_per_task``, tasks beyond
-    one per core are added only as far as there are rows to fill them.
+    There is always one per core at least.
     """
     spark = rows.sparkSession
-    cores, tasks = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if rows_per_task and tasks > cores:
-        tasks = min(tasks, rows.count() // rows_per_task)
-    return rows.repartition(max(cores, tasks), *keys)
+    if load is None:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        tasks = math.ceil(rows.agg(F.zeroifnull(F.sum(F.lit(load)))).first()[0])
+    return max(spark.sparkContext.defaultParallelism, tasks)
+
+
+def spread(rows: DataFrame, *keys: str, load: Column | float | None = None) -> DataFrame:
+    """Deal out rows that are small but costly, such as file names, which Spark would keep together."""
+    return rows.repartition(task_count(rows, load), *keys)
 
 
 def split_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

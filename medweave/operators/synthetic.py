@@ -1,9 +1,10 @@
 """Repeatable synthetic imaging instances and exams, for testing archives without patient data.
 
-Every value is an expression of the seed and the row's id, so generation needs no shuffle, and the same
-seed gives the same rows however the work is split.
+Every value is an expression of the seed and the row's id, so the same seed gives the same rows however the work
+is split.
 """
 
+import math
 from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
@@ -22,16 +23,24 @@ from medweave.functions.dicom import (
 )
 from medweave.functions.draws import Draws, cycle
 from medweave.functions.generic import map_of
-from medweave.functions.text import folder_of
+from medweave.functions.text import byte_count, folder_of
 from medweave.operators.instances import DEFAULT_SEED, Producer, with_file_meta
 from medweave.operators.ordered import number_rows
 from medweave.operators.pixels import normalize_pixels
-from medweave.operators.skew import split_join, spread
+from medweave.operators.skew import split_join, spread, task_count
+from medweave.sources.scratch import materialize
 from medweave.sources.tables import SCHEMAS
 
 DEFAULT_EXAM_SIZE = 4
 DEFAULT_IMAGE_FOLDER = "images"
 IMAGES_PER_CHUNK = 1_000
+BYTES_PER_TASK = 128 * 2**20
+
+_SEXES, _LATERALITIES = ["F", "M"], ["", "L", "R"]
+# After this many instances all attributes that cycle begin again together.
+_CYCLE_LENGTH = math.lcm(len(_SEXES), len(_LATERALITIES), len(MODALITIES))
+# About what an instance takes besides its pixels.
+_ATTRIBUTE_BYTES = 1_000
 
 
 class Recipe(NamedTuple):
@@ -53,7 +62,7 @@ def _instance_defaults(recipe: Recipe, counter: Column, *row_id: Column) -> dict
     return {
         "PatientID": draw.letters("PatientID", 10),
         "PatientName": draw.person_name("PatientName"),
-        "PatientSex": cycle(["F", "M"], counter),
+        "PatientSex": cycle(_SEXES, counter),
         "PatientBirthDate": draw.birth_day("PatientBirthDate", 20, 100, recipe.as_of),
         "IssuerOfPatientID": "FAKE INSTITUTION",
         "AccessionNumber": draw.hex_digits("AccessionNumber"),
@@ -66,7 +75,7 @@ def _instance_defaults(recipe: Recipe, counter: Column, *row_id: Column) -> dict
         "InstanceNumber": "3",
         "StudyDate": draw.day("StudyDate", date(1990, 1, 1), date(2022, 1, 1)),
         "StudyTime": "000000.000000",
-        "Laterality": cycle(["", "L", "R"], counter),
+        "Laterality": cycle(_LATERALITIES, counter),
         "ImageType": "ORIGINAL/PRIMARY",
         "Modality": cycle(MODALITIES, counter),
     }
@@ -144,10 +153,29 @@ def assign_images(slots: DataFrame, images: DataFrame) -> DataFrame:
     return _with_path_at(position, split_join(slots, folders, "image_dir", "left"), entries).drop("first", "size")
 
 
-def attach_pixels(instances: DataFrame, images: DataFrame) -> DataFrame:
-    """Add the normalised pixels of each ``image_path``. An image is normalised once, however often it is used."""
-    pixels = normalize_pixels(images).withColumnRenamed("file_path", "image_path")
-    return split_join(instances, pixels, "image_path", "left")
+def attach_pixels(
+    instances: DataFrame, images: DataFrame, *row_id: Column, task_bytes: int = BYTES_PER_TASK
+) -> DataFrame:
+    """Add the normalised pixels of each ``image_path``. An image is normalised once, however often it is used.
+
+    Spark sizes a join's tasks by its input and cannot see the pixels that it will add. So the uses of each image
+    are dealt, by ``row_id``, into shares of about ``task_bytes`` of output, and each share gets a copy of the image.
+    """
+    sizes = images.select(F.col("file_path").alias("image_path"), byte_count(F.col("pixels")).alias("size"))
+    uses = instances.groupBy("image_path").count().join(sizes, "image_path", "left")
+    load = F.col("count") * (F.zeroifnull("size") + _ATTRIBUTE_BYTES) / task_bytes
+    plan = materialize(uses.select("image_path", load.alias("load"), F.least(F.ceil(load), "count").alias("shares")))
+    tasks = task_count(plan, F.col("load"))
+
+    def dealt(rows: DataFrame, number: Column) -> DataFrame:
+        shared = rows.withColumn("share", number).withColumn("share", F.concat_ws("/", "share", "image_path"))
+        return shared.drop("load", "shares").repartition(tasks, "share")
+
+    # The hints rule out a broadcast, which would judge the pool by its compressed size.
+    pool = normalize_pixels(images).withColumnRenamed("file_path", "image_path").join(plan.hint("merge"), "image_path")
+    copies = dealt(pool, F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("image_path")
+    users = dealt(split_join(instances, plan, "image_path"), F.pmod(F.xxhash64(*row_id), "shares"))
+    return users.join(copies.hint("merge"), "share", "left").drop("share")
 
 
 def generate_instances(
@@ -155,29 +183,55 @@ def generate_instances(
     count: int,
     images: DataFrame | None = None,
     recipe: Recipe = Recipe(),
+    image_path: Column | str | None = None,
     **overrides: Column | str | None,
 ) -> DataFrame:
-    """``count`` stand-alone instances, numbered by ``instance_no``, whose pixels cycle through ``images``.
+    """``count`` stand-alone instances, numbered by ``instance_no``, with the pixels of one of ``images`` each.
 
-    ``overrides`` are by DICOM keyword, each a constant or an expression of ``instance_no``. Keywords without
-    a column of their own are kept in the map ``extra``.
+    That is the image with ``image_path`` or, without one, each in turn. The path and the ``overrides``, which are
+    by DICOM keyword, are each a constant or an expression of ``instance_no``. Keywords without a column of their
+    own are kept in the map ``extra``.
     """
     images = spark.createDataFrame([], SCHEMAS["source_images"]) if images is None else images
-    number, entries = F.col("instance_no"), number_rows(images.select("file_path"), "file_path")
-    slots = _with_path_at(F.try_mod(number, F.lit(entries.count())), spark.range(count).toDF("instance_no"), entries)
-    rows = attach_pixels(slots, images).withColumn("extra", attribute_map(overrides))
+    number, slots = F.col("instance_no"), spark.range(count).toDF("instance_no")
+    if image_path is None:
+        entries = number_rows(images.select("file_path"), "file_path")
+        slots = _with_path_at(F.try_mod(number, F.lit(entries.count())), slots, entries)
+    else:
+        slots = slots.withColumn("image_path", F.lit(image_path))
+    rows = attach_pixels(slots, images, number).withColumn("extra", attribute_map(overrides))
     return _fill_instances(rows, recipe, number, number)
 
 
+def wrap_images(requests: DataFrame, images: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """A stand-alone instance, known by ``exam_id`` and ``entry_no``, for each entry of a request's ``image_paths``.
+
+    It has that image's pixels, if they are usable, and the request's ``image_attrs`` over the instance defaults.
+    """
+    entries = requests.select(
+        "exam_id",
+        F.posexplode("image_paths").alias("entry_no", "image_path"),
+        merge_attributes(attribute_map({}), F.col("image_attrs")).alias("extra"),
+    )
+    # The third part keeps these UIDs apart from those of the same request's exam images.
+    row_id = F.col("exam_id"), F.col("entry_no"), F.lit(0)
+    counter = F.pmod("exam_id", F.lit(_CYCLE_LENGTH)) + F.col("entry_no")
+    return _fill_instances(attach_pixels(entries, images, *row_id), recipe, counter, *row_id)
+
+
 def exam_requests(
-    spark: SparkSession, count: int, num_images: int = DEFAULT_EXAM_SIZE, image_dir: str = DEFAULT_IMAGE_FOLDER
+    spark: SparkSession,
+    count: int,
+    num_images: int = DEFAULT_EXAM_SIZE,
+    image_dir: str = DEFAULT_IMAGE_FOLDER,
+    image_paths: list[str] | None = None,
 ) -> DataFrame:
-    """Requests for ``count`` exams of one size from one folder of images."""
+    """Requests for ``count`` exams of one size, from the images in ``image_paths`` or else in one folder."""
     return spark.range(count).select(
         F.col("id").alias("exam_id"),
         F.lit(num_images).alias("num_images"),
         F.lit(image_dir).alias("image_dir"),
-        F.lit(None).cast("array<string>").alias("image_paths"),
+        F.lit(image_paths).cast("array<string>").alias("image_paths"),
         attribute_map({}).alias("image_attrs"),
     )
 
@@ -220,14 +274,17 @@ def exam_images(exams: DataFrame, images: DataFrame, images_per_chunk: int = IMA
             "image_dir": F.when(paths.isNull(), F.col("image_dir")),
         }
     )
-    assigned = assign_images(slots.drop("image_paths", "num_images"), images).drop("image_dir")
+    assigned = assign_images(slots.drop("image_paths"), images).drop("image_dir")
     return assigned.withColumn("image_path", F.coalesce("listed_path", "image_path")).drop("listed_path")
 
 
 def expand_exams(exams: DataFrame, images: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The whole instances of the exams from ``generate_exams``, known by ``exam_id`` and ``image_index``.
 
-    An attribute comes from the overrides, else from the exam, else from the defaults of an instance.
+    An attribute comes from the overrides, else from the exam, else from the defaults of an instance. Those that
+    cycle go on from one exam to the next.
     """
-    rows, index = attach_pixels(exam_images(exams, images), images), F.col("image_index")
-    return _fill_instances(rows, recipe, index, F.col("exam_id"), index)
+    row_id = F.col("exam_id"), F.col("image_index")
+    counter = F.pmod("exam_id", F.lit(_CYCLE_LENGTH)) * F.col("num_images") + F.col("image_index")
+    rows = attach_pixels(materialize(exam_images(exams, images)), images, *row_id)
+    return _fill_instances(rows, recipe, counter, *row_id).drop("num_images")

@@ -68,7 +68,7 @@ def restore_documents(spark: SparkSession, data_dir: str, output: str | None = N
     store = output or scratch_folder(spark)
     responses = collection.classify_responses(read_table(spark, data_dir, "http_responses"))
     accepted = responses.where("outcome = 'ok'").withColumn("object_name", object_name_for(F.col("url")))
-    materialize(documents.write_documents(keep_greatest(accepted, "object_name", "response_id"), store))
+    documents.write_documents(keep_greatest(accepted, "object_name", "response_id"), store)
     body = F.col("body")
     return documents.scan_documents(spark, store).select(
         "object_name", byte_count(body).alias("stored_bytes"), sha256(body).alias("body_sha256")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from medweave.functions.dates import instant
 from medweave.functions.dicom import EXAMPLE_UID_ROOT, UidKind, format_attributes, merge_attributes
 from medweave.jobs.archive import Archive, VersionHistory
+from medweave.jobs.dicom_files import export_instances
 from medweave.operators import archive, instances, pixels, synthetic
 from medweave.operators.instances import DEFAULT_SEED, Producer
 from medweave.operators.synthetic import Recipe
+from medweave.sources.files import read_files
 from medweave.sources.scratch import scratch_folder
 from medweave.sources.tables import read_table, save_table
 
@@ -144,6 +146,36 @@ def generate_exam_images(
     )
 
 
+def wrap_chosen_images(
+    spark: SparkSession, data_dir: str, output: str | None = None, recipe: Recipe = Recipe()
+) -> DataFrame:
+    """A stand-alone synthetic instance for each image that a request names. Stores them whole as ``instances``."""
+    made = synthetic.wrap_images(_requests(spark, data_dir), _images(spark, data_dir), recipe)
+    return save_table(made, output or scratch_folder(spark), "instances").select(
+        "exam_id",
+        "entry_no",
+        "image_path",
+        "photometric_interpretation",
+        "pixel_rows",
+        "pixel_columns",
+        archive.pixel_digest(),
+        "institution_name",
+        "study_time",
+        "manufacturer",
+        "patient_id",
+        "sop_instance_uid",
+        "file_meta.media_storage_sop_instance_uid",
+    )
+
+
+def export_dicom_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the last arrival of each UID as a DICOM file in ``files``; return each with its content, if written."""
+    output = output or scratch_folder(spark)
+    log, written = export_instances(_received(spark, data_dir), output), F.isnotnull("file_name")
+    files = read_files(log.where(written), f"{output}/files", "file_name").withColumnRenamed("body", "content")
+    return files.unionByName(log.where(~written), allowMissingColumns=True)
+
+
 def fresh_file_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file metadata and encoding flags that each received instance gets when it is written anew."""
     arrivals = _received(spark, data_dir).select("arrival_id", archive.UID).distinct()

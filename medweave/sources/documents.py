@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.documents import DOCUMENT_FOLDER, is_text_file, object_name_for
-from medweave.functions.text import byte_count
+from medweave.functions.text import base_name, byte_count
 from medweave.operators.collection import collected_ids
-from medweave.operators.skew import keep_greatest
-from medweave.sources.files import list_files, read_files, scan_text_files, spread_files, write_files, writing_files
+from medweave.operators.skew import keep_greatest, spread
+from medweave.sources.files import as_text, read_files, writing_files
+from medweave.sources.manifest import Manifest
 
 
-def list_documents(spark: SparkSession, store: str, folder: str = DOCUMENT_FOLDER) -> DataFrame:
-    """The ``object_name`` of everything directly in one folder of the store, whatever its ending."""
-    return list_files(spark, store, folder, recursive=False).toDF("object_name")
+def list_documents(spark: SparkSession, store: str, folder: str = DOCUMENT_FOLDER, keep: bool = False) -> DataFrame:
+    """The ``object_name`` of everything directly in one folder of the store, whatever its ending.
+
+    A job that will write to the folder asks to ``keep`` any listing as its manifest, and so needs no second one.
+    """
+    manifest = Manifest(spark, f"{store}/{folder}")
+    if keep:
+        manifest.update()
+    return manifest.files().select(F.concat(F.lit(f"{folder}/"), "file_path").alias("object_name"))
 
 
 def stored_document_ids(spark: SparkSession, store: str) -> DataFrame:
@@ -30,12 +37,13 @@ def scan_documents(spark: SparkSession, store: str, folder: str = DOCUMENT_FOLDE
     return read_documents(list_documents(spark, store, folder), store)
 
 
-def write_documents(responses: DataFrame, store: str) -> DataFrame:
-    """A log of classified responses; computing it stores each accepted body under its URL's base name.
+def write_documents(responses: DataFrame, store: str, *copies: str) -> DataFrame:
+    """Store each accepted body of some classified responses under its URL's base name, and return their log.
 
     In place of ``body`` the log has ``object_name`` and ``stored_bytes``, both null unless the outcome is
     ``ok``. Bodies are written as they pass, without a shuffle, so a stopped job keeps what it has stored.
-    Of two bodies with one name the later replaces the earlier.
+    Of two bodies with one name the later replaces the earlier. The columns ``copies`` may name further
+    places in the store for an accepted body.
     """
     accepted = F.col("outcome") == "ok"
     named = responses.withColumns(
@@ -43,8 +51,10 @@ def write_documents(responses: DataFrame, store: str) -> DataFrame:
             "object_name": F.when(accepted, object_name_for(F.col("url"))),
             "stored_bytes": F.when(accepted, byte_count(F.col("body"))),
         }
+        | {name: F.when(accepted, F.col(name)) for name in copies}
     )
-    return writing_files(named, store, "object_name")
+    manifest = Manifest(responses.sparkSession, f"{store}/{DOCUMENT_FOLDER}")
+    return manifest.add(writing_files(named, store, "object_name", *copies), base_name(F.col("object_name")))
 
 
 def write_texts(conversions: DataFrame, folder: str) -> None:
@@ -53,9 +63,11 @@ def write_texts(conversions: DataFrame, folder: str) -> None:
     Where documents differ only in their ending and so share a text name, the last by name wins.
     """
     texts = conversions.where("ok").select("text_name", "object_name", F.col("text").alias("body"))
-    write_files(spread_files(keep_greatest(texts, "text_name", "object_name"), "text_name"), folder, "text_name")
+    files = spread(keep_greatest(texts, "text_name", "object_name"), "text_name")
+    Manifest(files.sparkSession, folder).add(writing_files(files, folder, "text_name"), F.col("text_name"))
 
 
 def scan_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, body)`` of every ``.txt`` file in a folder tree; none if the folder is missing."""
-    return scan_text_files(spark, folder, is_text_file(F.col("file_path")))
+    texts = Manifest(spark, folder).files(recursive=True).where(is_text_file(F.col("file_path")))
+    return as_text(read_files(texts, folder))

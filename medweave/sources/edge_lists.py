@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.text import base_name, matches_whole, split_lines, strip_ascii
-from medweave.sources.files import read_lines, scan_lines
-from medweave.sources.versions import marking_writer, next_version, resolve
+from medweave.sources.files import list_files, read_file_lines, read_lines
+from medweave.sources.versions import current_parts, marking_writer, next_version, resolve
 
 EDGE_LIST_NAME = "edges.txt"
 
@@ -53,9 +53,23 @@ def scan_edge_list(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.assert_true("good", complaint).isNull()).select("device", "predicate")
 
 
+def edge_list_files(listing: DataFrame) -> DataFrame:
+    """The files of a listing that hold edge lists, each with the ``list_path`` of its list.
+
+    A list is a file named ``edges.txt``, or the current version in a folder of that name from ``write_edge_list``.
+    """
+    plain = listing.where(_is_edge_list()).withColumn("list_path", F.col("file_path"))
+    return plain.unionByName(current_parts(listing, EDGE_LIST_NAME).withColumnRenamed("output", "list_path"))
+
+
+def read_edge_lines(files: DataFrame, root: str) -> DataFrame:
+    """The parsed lines, good and bad, of some ``edge_list_files``, with their list as ``file_path``."""
+    return parse_edge_lines(read_file_lines(files, root).select(F.col("list_path").alias("file_path"), "line"))
+
+
 def scan_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The parsed lines, good and bad, of every list named ``edges.txt`` in a folder tree."""
-    return parse_edge_lines(scan_lines(spark, folder, _is_edge_list()))
+    """The parsed lines, good and bad, of every edge list in a folder tree."""
+    return read_edge_lines(edge_list_files(list_files(spark, folder)), folder)
 
 
 def numbered_edge_lines(files: DataFrame) -> DataFrame:

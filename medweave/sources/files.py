@@ -2,15 +2,15 @@
 
 Spark's own file sources hold the entire listing in one process, skip empty files and names that start
 with ``_`` or ``.``, and cannot choose the names of the files they write. None of that suits a document
-store, so these functions reach the storage through Arrow instead. Line-oriented files, which Spark can
-split, are read by its text source in ``scan_lines``.
+store, so these functions reach the storage through Arrow instead.
 """
 
+import io
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import batched
 from urllib.parse import unquote, urlsplit
@@ -19,24 +19,28 @@ import pyarrow as pa
 from pyarrow import compute, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from medweave.functions.text import split_lines
 from medweave.operators.skew import spread
-from medweave.sources.paths import exists, full_uri
+from medweave.sources.paths import full_uri
 from medweave.sources.scratch import materialize
 
+FILES_PER_TASK = 1_000
+BYTES_PER_TASK = 128 * 2**20
+BYTES_PER_BLOCK = 8 * 2**20
+
 # A file has this ending while it is being written, and is not listed.
 _UNFINISHED = ".unfinished-write"
 # Folders down to this depth are dealt out over the tasks; deeper ones are listed with their parent.
 _SPREAD_LEVELS = 2
-# Paths that Spark's file sources treat as hidden or cannot open.
-_AWKWARD_PATH = r"(?:\A|/)[_.]|:"
+# On these an upload appears only once it is complete, and a rename would copy it.
+_OBJECT_STORES = ("s3", "gcs")
 
-_FILES_PER_TASK = 1_000
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 _WRITE_BUFFER = 2**16
-_ENTRY_SCHEMA = "file_path string, is_folder boolean"
+_ENTRY_SCHEMA = "file_path string, is_folder boolean, size bigint"
 
 
 def open_root(uri: str) -> tuple[fs.FileSystem, str]:
@@ -44,128 +48,192 @@ def open_root(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-@contextmanager
-def whole_file_writer(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """Open a file that appears at ``path``, in place of any earlier one, only once it is complete."""
-    folder = posixpath.dirname(path)
-    unfinished = f"{folder}/{uuid.uuid4().hex}{_UNFINISHED}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=_WRITE_BUFFER) as stream:
-        yield stream
-    file_system.move(unfinished, path)
+class Folder:
+    """One task's access to the files under a URI from ``full_uri``, by their relative paths."""
 
+    def __init__(self, uri: str):
+        self._file_system, self._root = open_root(uri)
+        self._last_made: str | None = None
 
-def spread_files(files: DataFrame, path_column: str = "file_path") -> DataFrame:
-    """Deal out rows that each stand for a file to open, in shares that are worth starting a Python task for."""
-    return spread(files, path_column, rows_per_task=_FILES_PER_TASK)
+    def entries(self, folder: str, recursive: bool) -> Iterator[dict]:
+        """The ``file_path``, ``is_folder`` and ``size`` of what a subfolder holds, or of all files below it."""
+        for name, is_folder, size in self._listed(f"{self._root}/{folder}"):
+            path = posixpath.join(folder, name)
+            if is_folder and recursive:
+                yield from self.entries(path, recursive)
+            elif not name.endswith(_UNFINISHED):
+                yield {"file_path": path, "is_folder": is_folder, "size": size}
+
+    def reader(self, path: str) -> pa.NativeFile:
+        """Open a file to read."""
+        return self._file_system.open_input_file(f"{self._root}/{path}")
+
+    @contextmanager
+    def writer(self, path: str) -> Iterator[pa.NativeFile]:
+        """Open a file that appears at ``path``, in place of any earlier one, only once it is complete."""
+        target = self._inside(path)
+        if (folder := posixpath.dirname(target)) != self._last_made:
+            self._file_system.create_dir(folder)
+            self._last_made = folder
+        unfinished = f"{folder}/{uuid.uuid4().hex}{_UNFINISHED}"
+        with self._output(unfinished) as stream:
+            yield stream
+        self._file_system.move(unfinished, target)
+
+    def write(self, path: str, body: bytes) -> None:
+        """Write a whole file as ``writer`` does, in one request where the storage allows."""
+        at_once = self._file_system.type_name in _OBJECT_STORES
+        with self._output(self._inside(path)) if at_once else self.writer(path) as stream:
+            stream.write(body)
+
+    def _inside(self, path: str) -> str:
+        if {"", ".", ".."} & set(path.split("/")):
+            raise ValueError(f"{path!r} does not name a file inside the destination")
+        return f"{self._root}/{path}"
+
+    def _output(self, path: str) -> pa.NativeFile:
+        return self._file_system.open_output_stream(path, compression=None, buffer_size=_WRITE_BUFFER)
+
+    def _listed(self, path: str) -> Iterator[tuple[str, bool, int | None]]:
+        if not isinstance(self._file_system, fs.LocalFileSystem):
+            listed = self._file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            yield from ((entry.base_name, not entry.is_file, entry.size) for entry in listed)
+        elif os.path.isdir(path):
+            # Unlike Arrow, this streams the entries.
+            yield from ((entry.name, entry.is_dir(), entry.stat().st_size) for entry in os.scandir(path))
 
 
-def _folder_entries(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, bool]]:
-    """The name of each entry of a folder, and whether it is a folder itself."""
-    if not isinstance(file_system, fs.LocalFileSystem):
-        listed = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        yield from ((entry.base_name, not entry.is_file) for entry in listed)
-    elif os.path.isdir(path):
-        # Unlike Arrow, this streams the entries and does not ask for the status of each.
-        yield from ((entry.name, entry.is_dir()) for entry in os.scandir(path))
+def spread_files(files: DataFrame, path_column: str = "file_path") -> DataFrame:
+    """Deal out rows that each stand for a file to open, so that a lost task repeats a bounded amount of work."""
+    return spread(files, path_column, load=1 / FILES_PER_TASK)
 
 
-def _open_folders(entries: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
+def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace each folder among ``entries`` by what it holds."""
-
-    def contents(file_system: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
-        for name, is_folder in _folder_entries(file_system, f"{root}/{folder}"):
-            path = posixpath.join(folder, name)
-            if is_folder and recursive:
-                yield from contents(file_system, root, path)
-            else:
-                yield {"file_path": path, "is_folder": is_folder}
+    root_uri = full_uri(entries.sparkSession, root)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_root(root_uri)
+        top = Folder(root_uri)
         for batch in batches:
             yield batch.filter(compute.invert(batch["is_folder"]))
             folders = batch["file_path"].filter(batch["is_folder"]).to_pylist()
-            found = (entry for folder in folders for entry in contents(file_system, root, folder))
+            found = (entry for folder in folders for entry in top.entries(folder, recursive))
             for some in batched(found, _ENTRIES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(some), batch.schema)
 
-    return entries.mapInArrow(expand, _ENTRY_SCHEMA)
+    return entries.to(StructType.fromDDL(_ENTRY_SCHEMA)).mapInArrow(expand, _ENTRY_SCHEMA)
+
 
+def folder_entries(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_path, is_folder, size)`` of what is directly in ``root``; nothing if that is missing."""
+    itself = spark.range(0, 1, 1, 1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
+    return _open_folders(itself, root, recursive=False)
 
-def list_files(spark: SparkSession, root: str, folder: str = "", recursive: bool = True) -> DataFrame:
-    """The ``file_path``, relative to ``root``, of each file in ``root/folder``; none if that is missing.
+
+def files_among(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+    """The files among the entries of ``root`` and, if ``recursive``, all those in the folders among them.
 
     The listing is stored, so a task that is run again sees the same files even if the job has written
     to the folder since, and joins are planned with its true size.
     """
-    root_uri = full_uri(spark, root)
-    entries = spark.range(0, 1, 1, 1).select(F.lit(folder).alias("file_path"), F.lit(True).alias("is_folder"))
-    for _ in range(_SPREAD_LEVELS if recursive else 0):
-        entries = _open_folders(entries, root_uri, recursive=False)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    entries = _open_folders(entries, root_uri, recursive)
-    files = entries.where(~F.col("is_folder") & ~F.col("file_path").endswith(_UNFINISHED))
-    return materialize(files.select("file_path"))
+    for level in range(1, _SPREAD_LEVELS + 1) if recursive else ():
+        dealt = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "file_path")
+        entries = _open_folders(dealt, root, recursive=level == _SPREAD_LEVELS)
+    return materialize(entries.where("NOT is_folder").drop("is_folder"))
 
 
-def read_files(files: DataFrame, root: str, path_column: str = "file_path") -> DataFrame:
-    """Add the binary ``body`` of each listed file. Filter and join the listing first: it is far smaller."""
+def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """The ``file_path``, relative to ``root``, and the ``size`` of each file in it; none if it is missing."""
+    return files_among(folder_entries(spark, root), root, recursive)
+
+
+def _with_bodies(files: DataFrame, root: str, read: Callable[[Folder, dict], bytes]) -> DataFrame:
     root_uri = full_uri(files.sparkSession, root)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = open_root(root_uri)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(root_uri)
         for batch in batches:
             bodies, held = [], 0
-            for done, path in enumerate(batch[path_column].to_pylist(), start=1):
-                with file_system.open_input_file(f"{folder}/{path}") as stream:
-                    bodies.append(stream.read())
+            for done, row in enumerate(batch.to_pylist(), start=1):
+                bodies.append(read(folder, row))
                 held += len(bodies[-1])
                 if held >= _BYTES_PER_BATCH or done == len(batch):
                     rows = batch.slice(done - len(bodies), len(bodies))
                     yield rows.append_column("body", pa.array(bodies, pa.binary()))
                     bodies, held = [], 0
 
-    return spread_files(files, path_column).mapInArrow(read, f"{files.schema.toDDL()}, body binary")
+    return files.mapInArrow(add, f"{files.schema.toDDL()}, body binary")
+
+
+def read_files(files: DataFrame, root: str, path_column: str = "file_path") -> DataFrame:
+    """Add the binary ``body`` of each listed file. Filter and join the listing first: it is far smaller."""
+
+    def whole(folder: Folder, row: dict) -> bytes:
+        with folder.reader(row[path_column]) as stream:
+            return stream.read()
+
+    return _with_bodies(spread_files(files, path_column), root, whole)
+
+
+def as_text(files: DataFrame) -> DataFrame:
+    """The rows with their ``body`` as UTF-8 text. Bytes that are not UTF-8 become replacement characters."""
+    return files.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
+
+
+def read_file_lines(files: DataFrame, root: str, block_bytes: int = BYTES_PER_BLOCK) -> DataFrame:
+    """A row with ``line`` in place of ``size`` for each line of the listed files. Lines end at line feeds.
+
+    Files are cut into blocks, each of which has the lines that begin in it, so many tasks read a large file.
+    """
+
+    def block(folder: Folder, row: dict) -> bytes:
+        with io.BufferedReader(folder.reader(row["file_path"])) as stream:
+            if row["start"]:
+                stream.seek(row["start"] - 1)
+                stream.readline(block_bytes + 1)
+            lines = stream.read(row["start"] + block_bytes - stream.tell())
+            return lines + stream.readline() if lines and not lines.endswith(b"\n") else lines
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes)))
+    load = 1 / FILES_PER_TASK + F.least("size", F.lit(block_bytes)) / BYTES_PER_TASK
+    blocks = spread(files.where("size > 0").withColumn("start", starts), "file_path", "start", load=load)
+    lines = as_text(_with_bodies(blocks, root, block)).withColumn("line", F.explode(split_lines(F.col("body"))))
+    return lines.drop("size", "start", "body")
 
 
 def scan_files(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
     """``(file_path, body)`` of the files in a folder tree whose ``file_path`` meets ``wanted``."""
-    return read_files(list_files(spark, root).where(wanted), root)
+    return read_files(list_files(spark, root).where(wanted).select("file_path"), root)
 
 
-def scan_text_files(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
-    """Like ``scan_files`` for UTF-8 text. Bytes that are not UTF-8 become replacement characters."""
-    return scan_files(spark, root, wanted).withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
+def scan_lines(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
+    """``(file_path, line)`` of the files in a folder tree whose ``file_path`` meets ``wanted``."""
+    return read_file_lines(list_files(spark, root).where(wanted), root)
 
 
-def writing_files(files: DataFrame, root: str, path_column: str = "file_path") -> DataFrame:
-    """The rows without ``body``; computing them writes each body to its path under ``root``.
+def writing_files(files: DataFrame, root: str, *path_columns: str) -> DataFrame:
+    """The rows without ``body``; computing them writes each body to each of its paths under ``root``.
 
-    Rows with a null path write nothing, and a null body makes an empty file. Writing a row twice is
-    harmless, so tasks may be run again. A path that would leave ``root`` fails the job.
+    A null path writes nothing, and a null body makes an empty file. Writing a row twice is harmless, so tasks
+    may be run again. A path that would leave ``root`` fails the job.
     """
     root_uri = full_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = open_root(root_uri)
+        folder = Folder(root_uri)
         for batch in batches:
-            for path, body in zip(batch[path_column].to_pylist(), batch["body"]):
-                if path is None:
-                    continue
-                if {"", ".", ".."} & set(path.split("/")):
-                    raise ValueError(f"{path!r} does not name a file inside the destination")
-                with whole_file_writer(file_system, f"{folder}/{path}") as stream:
-                    stream.write(body.as_py() or b"")
+            for body, *paths in zip(batch["body"], *(batch[name].to_pylist() for name in path_columns)):
+                for path in paths:
+                    if path is not None:
+                        folder.write(path, body.as_py() or b"")
             yield batch.drop_columns(["body"])
 
     return files.withColumn("body", F.col("body").cast("binary")).mapInArrow(write, files.drop("body").schema)
 
 
-def write_files(files: DataFrame, root: str, path_column: str = "file_path") -> None:
-    """Write each row's ``body`` to its path under ``root`` now. See ``writing_files``."""
-    written = writing_files(files.select(path_column, "body"), root, path_column)
-    written.write.format("noop").mode("append").save()
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each row's ``body`` to its ``file_path`` under ``root`` now. See ``writing_files``."""
+    writing_files(files.select("file_path", "body"), root, "file_path").write.format("noop").mode("append").save()
 
 
 def source_path(spark: SparkSession, root: str) -> Column:
@@ -179,20 +247,5 @@ def source_path(spark: SparkSession, root: str) -> Column:
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """``(file_path, line)`` of one file, or of a folder of part files, from Spark's text source."""
-    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(root, lineSep="\n")
     return lines.select(source_path(spark, root).alias("file_path"), F.col("value").alias("line"))
-
-
-def scan_lines(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
-    """``(file_path, line)`` of the files in a folder tree whose ``file_path`` meets ``wanted``.
-
-    Lines end at line feeds. Spark's text source reads the files, and splits large ones over tasks. The few
-    whose names it would pass over or stumble on are read whole instead.
-    """
-    awkward = F.col("file_path").rlike(_AWKWARD_PATH)
-    read_whole = scan_text_files(spark, root, wanted & awkward).select(
-        "file_path", F.explode(split_lines(F.col("body"))).alias("line")
-    )
-    if not exists(spark, root):
-        return read_whole
-    return read_lines(spark, root).where(wanted & ~awkward).unionByName(read_whole)

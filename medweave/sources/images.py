@@ -1,28 +1,37 @@
-"""Image files, decoded by Spark's image source."""
+"""Image files, decoded by Spark's image source.
 
-from pyspark.sql import DataFrame, SparkSession
+That source passes over empty files and names that start with ``_`` or ``.``, fails on a colon, and holds its whole
+listing in one process. So it is given copies under safe names, a bounded number at a time.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.generic import map_of
 from medweave.operators.pixels import CHANNELS, pick_channels
-from medweave.sources.files import source_path
-from medweave.sources.paths import exists
-from medweave.sources.tables import SCHEMAS
+from medweave.operators.skew import union_all
+from medweave.sources.files import list_files, read_files, source_path, write_files
+from medweave.sources.paths import make_folder
+from medweave.sources.scratch import materialize, temporary_folder
+
+FILES_AT_ONCE = 1_000_000
 
 # Spark's decoder puts blue first; these are the places of red, green, blue and alpha in its pixels.
 _RGB_ORDER = {3: [2, 1, 0], 4: [2, 1, 0, 3]}
 
 
-def scan_images(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_path, pixel_mode, height, width, pixels)`` of the files in a folder tree; none if it is missing.
+def _safe_path(path: Column) -> Column:
+    """The path in hex digits, cut into folders where that would be too long for a name."""
+    return F.concat(F.regexp_replace(F.hex(path), "(.{200})(?=.)", "$1/"), F.lit(".image"))
 
-    Pixels run row by row with channels interleaved as R, G, B, A. Palette images are expanded to RGB. A
-    file that is no image is null but for its path. Like all of Spark's file sources this passes over
-    empty files and names that start with ``_`` or ``.``.
-    """
-    if not exists(spark, folder):
-        return spark.createDataFrame([], SCHEMAS["source_images"])
-    files = spark.read.format("image").load(folder, recursiveFileLookup=True)
+
+def _original_path(safe_path: Column) -> Column:
+    return F.unhex(F.regexp_replace(safe_path, "[^0-9A-F]", "")).cast("string")
+
+
+def _decoded(spark: SparkSession, copies: str) -> DataFrame:
     channels = F.col("image.nChannels")
     modes = map_of({count: mode for mode, count in CHANNELS.items()})
     decoded = {
@@ -31,7 +40,24 @@ def scan_images(spark: SparkSession, folder: str) -> DataFrame:
         "width": F.col("image.width"),
         "pixels": pick_channels(F.col("image.data"), channels, _RGB_ORDER),
     }
-    return files.select(
-        source_path(spark, folder).alias("file_path"),
+    return spark.read.format("image").load(copies, recursiveFileLookup=True).select(
+        _original_path(source_path(spark, copies)).alias("file_path"),
         *(F.when(channels > 0, value).alias(name) for name, value in decoded.items()),
     )
+
+
+def scan_images(spark: SparkSession, folder: str, files_at_once: int = FILES_AT_ONCE) -> DataFrame:
+    """``(file_path, pixel_mode, height, width, pixels)`` of every file in a folder tree; none if it is missing.
+
+    Pixels run row by row with channels interleaved as R, G, B, A. Palette images are expanded to RGB. A file that
+    is empty or no image is null but for its path.
+    """
+    listing, parts = list_files(spark, folder), []
+    batches = max(math.ceil(listing.count() / files_at_once), 1)
+    for batch in range(batches):
+        files = read_files(listing.where(F.pmod(F.xxhash64("file_path"), F.lit(batches)) == batch), folder)
+        never_empty = F.coalesce(F.nullif("body", F.lit(b"")), F.lit(b"\0"))
+        with temporary_folder(spark) as copies:
+            write_files(files.select(_safe_path(F.col("file_path")), never_empty).toDF("file_path", "body"), copies)
+            parts.append(materialize(_decoded(spark, make_folder(spark, copies))))
+    return union_all(parts)

@@ -1,5 +1,6 @@
 """Upserts on plain Parquet."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,18 +23,28 @@ class KeyedTable:
     with the table and a stop cannot lose stored rows. A batch counts once its write has finished.
     Upserting the same rows twice changes nothing, which makes replays safe. So that reads stay quick, the
     table is compacted once it has more than ``max_batches``. There must be one writer at a time.
+
+    With ``newest_by``, the row that is greatest in those columns counts, whichever batch has it. Compaction
+    sorts by ``cluster_by``, so that a filter on that column skips most of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, max_batches: float = MAX_BATCHES
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str,
+        max_batches: float = MAX_BATCHES,
+        newest_by: Sequence[str] = (),
+        cluster_by: str | None = None,
     ):
         self._spark, self._path, self._keys, self._max_batches = spark, path, list(keys), max_batches
-        self._schema = StructType.fromDDL(schema)
+        self._schema, self._newest_by, self._cluster_by = StructType.fromDDL(schema), newest_by, cluster_by
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace whatever is stored under the keys of ``rows``, which are distinct, by those rows."""
         self._write(rows, _CHANGES)
-        if len(self._live_batches()) > self._max_batches:
+        if math.isfinite(self._max_batches) and len(self._live_batches()) > self._max_batches:
             self.compact()
 
     def replace(self, rows: DataFrame) -> None:
@@ -42,7 +53,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Store the current rows as one batch, which later reads need not shuffle."""
-        self.replace(self.current())
+        self.replace(self.current().orderBy(self._cluster_by) if self._cluster_by else self.current())
 
     def is_new(self) -> bool:
         """Whether no batch has been stored yet."""
@@ -62,14 +73,15 @@ class KeyedTable:
         batches = self._live_batches()
         wanted = [*self._keys, *columns] if columns else self._schema.fieldNames()
         batch = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        rows = self._spark.read.schema(self._schema).parquet(*batches).select(*wanted, batch.alias("_batch"))
+        newness = F.struct(*self._newest_by, batch).alias("_newness")
+        rows = self._spark.read.schema(self._schema).parquet(*batches).select(*wanted, newness)
         if among is not None:
             rows = split_join(rows, among, among.columns, "left_semi")
         if len(batches) > 1:
             # A key has one row per batch that changed it, so no key is hot here.
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_newness")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("_batch", "_age")
+        return rows.drop("_newness", "_age")
 
     def _live_batches(self) -> list[str]:
         batches = []

@@ -27,9 +27,20 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """``path``, which is now a folder."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The entries of a folder that has few of them, such as an output's versions."""
     file_system, location = hadoop_path(spark, folder)
-    if not file_system.exists(location):
+    if not file_system.exists(location) or not (entries := file_system.listStatus(location)):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Printing all paths as {a,b} takes one call to the JVM, where asking for each name would take several apiece.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    printed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    parent = paths[0].getParent().toString().rstrip("/")
+    return f",{printed[1:-1]}".split(f",{parent}/")[1:]

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from medweave.functions.text import empty_to_null
 from medweave.operators.skew import spread
-from medweave.sources.files import list_files, read_files
+from medweave.sources.files import scan_files
 from medweave.sources.paths import require
+from medweave.sources.scratch import materialize
 from medweave.sources.tables import REGISTRY_COLUMNS
+from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get, is_address
 
 BYTES_PER_BLOCK = 2**20
 
@@ -115,12 +117,33 @@ def good_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("fault")).drop("fault", "line")
 
 
-def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, body)`` of every file under a folder of releases, which must exist."""
-    require(spark, folder)
-    return read_files(list_files(spark, folder), folder).withColumnRenamed("file_path", "file_name")
+def fetch_archives(
+    addresses: DataFrame, fetcher: Fetcher = http_get, parallelism: int = DEFAULT_PARALLELISM
+) -> DataFrame:
+    """``(url, body, failure)`` for each distinct ``url`` of a release, fetched once. A failure has no body."""
+    refusal = F.format_string("status %s", "status_code")
+    failure = F.coalesce("fetch_error", F.when(~F.col("status_code").eqNullSafe(200), refusal))
+    body = F.when(failure.isNull(), F.coalesce("body", F.lit(b"")))
+    responses = fetch_documents(addresses, fetcher, parallelism)
+    return materialize(responses.select("url", body.alias("body"), failure.alias("failure")))
+
+
+def scan_archives(spark: SparkSession, releases: str, fetcher: Fetcher = http_get) -> DataFrame:
+    """``(file_name, body)`` of every file under a folder, or of the one release at a web address.
+
+    A missing folder or a failed fetch is an error, since it would otherwise look like nothing to do.
+    """
+    if not is_address(releases):
+        require(spark, releases)
+        return scan_files(spark, releases, F.lit(True)).withColumnRenamed("file_path", "file_name")
+    fetched = fetch_archives(spark.range(1).select(F.lit(releases).alias("url")), fetcher, parallelism=1)
+    if failure := fetched.select("failure").first().failure:
+        raise ConnectionError(f"{releases}: {failure}")
+    return fetched.select(F.col("url").alias("file_name"), "body")
 
 
-def scan_registry(spark: SparkSession, folder: str, columns: Sequence[str] = REGISTRY_COLUMNS) -> DataFrame:
-    """The records of all readable releases in a folder, as text, without the over-long lines."""
-    return good_records(parse_releases(scan_archives(spark, folder), columns))
+def scan_registry(
+    spark: SparkSession, releases: str, columns: Sequence[str] = REGISTRY_COLUMNS, fetcher: Fetcher = http_get
+) -> DataFrame:
+    """The records of the readable releases in a folder or at an address, as text, without over-long lines."""
+    return good_records(parse_releases(scan_archives(spark, releases, fetcher), columns))

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,7 @@ _FREE_SHUFFLE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled
 _OWN_FOLDER = f"medweave-{uuid.uuid4().hex}"
 
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,7 +35,34 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder in this process's own part of the shared folder."""
-    return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{uuid.uuid4().hex}"
+    parent = _scope_folder.get() or f"{_shared_folder(spark)}/{_OWN_FOLDER}"
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, folder = hadoop_path(spark, own_folder)
+    file_system.delete(folder, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new ``scratch_folder`` that is removed when the block ends."""
+    path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        _remove(spark, path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all scratch folders that this thread makes within it."""
+    with temporary_folder(spark) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -64,11 +95,9 @@ def release(*tables: DataFrame) -> None:
     """Remove scratch tables that nothing will read again. Only what ``materialize`` returned is touched."""
     for table in tables:
         if (path := _table_folders.pop(table, None)) is not None:
-            file_system, folder = hadoop_path(table.sparkSession, path)
-            file_system.delete(folder, True)
+            _remove(table.sparkSession, path)
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. DataFrames built on them stop working."""
-    file_system, own_folder = hadoop_path(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")
-    file_system.delete(own_folder, True)
+    _remove(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")

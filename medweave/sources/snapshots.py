@@ -1,93 +1,138 @@
 """Graph snapshots as node-link JSON: ``{"nodes": [{"id"}], "links": [{"source", "target"}], ...}``.
 
-One document is taken apart by one task, so a large graph is kept as many snapshots, its shards, which
-together form the graph. The single document is for handing the graph to other tools.
+A document of any size is read in bounded memory, but by one task. So a large graph is best kept as many snapshots,
+its shards, which together form the graph. The single document is for handing the graph to other tools.
 """
 
+import io
 import math
-import shutil
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from medweave.functions.generic import map_of
+from medweave.functions.json_text import json_members, json_object, json_string
 from medweave.functions.text import base_name
 from medweave.operators.graph.model import EDGE_KEYS, NODE_KEYS, Graph, consolidate
 from medweave.operators.ordered import number_rows
-from medweave.sources.files import open_root, scan_text_files, whole_file_writer, write_files
+from medweave.operators.skew import split_join, tagged_union, union_all
+from medweave.sources.exact_json import JsonStream, encodable, render
+from medweave.sources.files import Folder, list_files, spread_files
+from medweave.sources.joined_files import Layout, write_joined_files
 from medweave.sources.paths import exists, full_uri
-from medweave.sources.scratch import materialize, scratch_folder
+from medweave.sources.scratch import materialize
 
 SNAPSHOT_NAME = "current_graph.json"
 ENTRIES_PER_SHARD = 100_000
+DEFAULT_HEADER = {"directed": "true", "multigraph": "false"}
+
+_SECTIONS = ["header", "graph", "node", "edge"]
+_LAYOUT = Layout(["{", ',\n"graph": {', '},\n"nodes": [\n', '\n],\n"links": [\n'], ",\n", "\n]}\n")
+_LISTS = {"nodes": ("node", NODE_KEYS), "links": ("edge", EDGE_KEYS), "edges": ("edge", EDGE_KEYS)}
+
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY = pa.schema(
+    {
+        "file_path": pa.string(),
+        "readable": pa.bool_(),
+        "place": pa.int64(),
+        "kind": pa.string(),
+        "source": pa.string(),
+        "target": pa.string(),
+        "source_is_text": pa.bool_(),
+        "target_is_text": pa.bool_(),
+        "attributes": pa.map_(pa.string(), pa.string()),
+        "bad_entry": pa.string(),
+    }
+)
+
+
+def _as_text(value: object) -> str:
+    return encodable(value) if isinstance(value, str) else render(value)
+
+
+def _entry(value: object, kind: str, keys: list[str]) -> dict:
+    if not isinstance(value, dict) or any(value.get(key) is None for key in keys):
+        return {"bad_entry": _as_text(value)}
+    attributes = [(encodable(name), render(item)) for name, item in value.items() if name not in keys]
+    entry = {"kind": kind, "attributes": attributes or None}
+    for end, key in zip(EDGE_KEYS, keys * 2):
+        entry |= {end: _as_text(value[key]), f"{end}_is_text": type(value[key]) is str}
+    return entry
+
+
+def _document_entries(document: JsonStream) -> Iterator[dict]:
+    for name in document.members():
+        if name == "graph":
+            yield _entry(document.value(), "graph", [])
+        elif name not in _LISTS:
+            yield _entry({name: document.value()}, "header", [])
+        elif document.peek() == "[":
+            yield from (_entry(item, *_LISTS[name]) for item in document.items())
+        else:
+            document.value()
+    if document.peek():
+        raise ValueError("something follows the document")
+
+
+def _file_entries(folder: Folder, path: str) -> Iterator[dict]:
+    """A file's entries as far as they can be read, and then a row that tells whether that was to its end."""
+    with io.TextIOWrapper(folder.reader(path), "utf-8", errors="replace", newline="") as text:
+        try:
+            for place, entry in enumerate(_document_entries(JsonStream(text))):
+                yield entry | {"file_path": path, "readable": True, "place": place}
+        except (ValueError, RecursionError):
+            yield {"file_path": path, "readable": False}
+        else:
+            yield {"file_path": path, "readable": True}
+
+
+def snapshot_entries(files: DataFrame, root: str) -> DataFrame:
+    """The entries of the listed snapshots, each parsed once and stored.
+
+    A row has ``file_path``, ``readable``, its ``place`` in the file, ``kind`` and ``attributes``, a map of JSON
+    values. A ``node`` or an ``edge``, which may be listed under ``links`` or ``edges``, has ``source`` and
+    ``target`` (both the id, for a node); an id that is no text is given as JSON, as ``<end>_is_text`` tells. The
+    kinds ``graph`` and ``header`` have the attributes of the graph and the other members of the document.
+
+    ``kind`` is null for an entry without its ids, whose text is then in ``bad_entry``, and in one more row of
+    every file. That is the only row of a file that is not one valid JSON object.
+    """
+    root_uri = full_uri(files.sparkSession, root)
 
-_BEFORE_NODES = '{"directed": true, "multigraph": false, "graph": {}, "nodes": [\n'
-_BEFORE_LINKS = '], "links": [\n'
-_AFTER_LINKS = "]}\n"
-
-_DOCUMENT_SCHEMA = "nodes array<string>, links array<string>, edges array<string>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def _is_json_object(text: Column) -> Column:
-    """Spark ignores whatever follows a JSON value, so the text is parsed as the first of two in a list."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT_JSON)
-    return F.coalesce(text.rlike(r"\A\s*+\{") & (F.size(values) == 2), F.lit(False))
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, paths = Folder(root_uri), (path for batch in batches for path in batch["file_path"].to_pylist())
+        for some in batched((entry for path in paths for entry in _file_entries(folder, path)), _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
 
+    parsed = materialize(spread_files(files).mapInArrow(parse, from_arrow_schema(_ENTRY)))
+    unreadable = materialize(parsed.where("NOT readable"))
+    return split_join(parsed, unreadable.select("file_path"), "file_path", "left_anti").unionByName(unreadable)
 
-def _raw_entries(files: DataFrame) -> DataFrame:
-    """``(file_path, readable, is_node, entry)`` with the JSON text of each list entry."""
-    document = F.when(F.col("readable"), F.from_json("body", _DOCUMENT_SCHEMA))
-    nodes, links, edges = (F.coalesce(f"document.{name}", F.array()) for name in ("nodes", "links", "edges"))
-    return (
-        files.withColumn("readable", _is_json_object(F.col("body")))
-        .withColumn("document", document)
-        .withColumn("node_count", F.size(nodes))
-        .select("*", F.posexplode_outer(F.concat(nodes, links, edges)).alias("place", "entry"))
-        .select("file_path", "readable", (F.col("place") < F.col("node_count")).alias("is_node"), "entry")
-    )
 
+def is_snapshot(name: str = SNAPSHOT_NAME) -> Column:
+    """Whether a listed file is a snapshot."""
+    return base_name(F.col("file_path")) == name
 
-def _attributes(entry: Column, keys: Column) -> Column:
-    """The JSON text of each of an entry's values besides ``keys``. Variants keep the types, but are slow."""
-    others = F.map_filter(F.from_json(entry, "map<string,variant>"), lambda name, _: ~F.array_contains(keys, name))
-    return F.transform_values(others, lambda _, value: F.coalesce(F.to_json(value), F.lit("null")))
 
+def scan_snapshots(spark: SparkSession, folder: str, name: str = SNAPSHOT_NAME) -> DataFrame:
+    """The ``snapshot_entries`` of every file called ``name`` in a folder tree."""
+    return snapshot_entries(list_files(spark, folder).where(is_snapshot(name)), folder)
 
-def snapshot_entries(files: DataFrame) -> DataFrame:
-    """The list entries of the snapshots in ``(file_path, body)`` rows.
 
-    A row has ``file_path``, ``readable``, ``kind`` (``node`` or ``edge``), ``source`` and ``target`` (both
-    the id, for a node) and ``attributes``. Edges may be listed under ``links`` or ``edges``. ``kind`` is null
-    in the one row of a file that has no entries or is not one valid JSON object, and for an entry without its
-    ids, whose text is then in ``bad_entry``. The entries of one large file are parsed by many tasks.
-    """
-    is_node, fields = F.col("is_node"), F.col("fields")
-    source, target = (F.when(is_node, fields["id"]).otherwise(fields[end]) for end in EDGE_KEYS)
-    complete = source.isNotNull() & target.isNotNull()
-    keys = F.when(is_node, F.lit(NODE_KEYS)).otherwise(F.lit(EDGE_KEYS))
-    parsed = {
-        "kind": F.when(is_node, "node").otherwise("edge"),
-        "source": source,
-        "target": target,
-        "attributes": F.when(F.size(fields) > F.size(keys), _attributes(F.col("entry"), keys)),
+def graph_faults(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(file_path, text, fault)`` for what cannot be used of some snapshot entries and parsed edge lines."""
+    faulty = {
+        "bad_line": lines.where("NOT good").withColumn("text", F.col("line")),
+        "bad_entry": entries.where("bad_entry IS NOT NULL").withColumn("text", F.col("bad_entry")),
+        "unreadable_snapshot": entries.where("NOT readable").withColumn("text", F.lit(None)),
     }
-    entries = _raw_entries(files).hint("rebalance").withColumn("fields", F.from_json("entry", "map<string,string>"))
-    return entries.select(
-        "file_path",
-        "readable",
-        *(F.when(complete, value).alias(name) for name, value in parsed.items()),
-        F.when(~complete, F.col("entry")).alias("bad_entry"),
-    )
-
-
-def scan_snapshots(spark: SparkSession, folder: str, name: str = SNAPSHOT_NAME) -> DataFrame:
-    """The ``snapshot_entries`` of every file called ``name`` in a folder tree, parsed once and stored."""
-    files = scan_text_files(spark, folder, base_name(F.col("file_path")) == name)
-    return materialize(snapshot_entries(files))
+    return tagged_union(faulty, "fault", "file_path", "text")
 
 
 def graph_of_entries(entries: DataFrame) -> Graph:
@@ -105,7 +150,7 @@ def snapshot_contents(entries: DataFrame) -> DataFrame:
     """Per snapshot file, counts of its distinct nodes and edges; all null if it is unreadable."""
     is_edge = F.col("kind") == "edge"
     ends = (
-        entries.drop("attributes", "bad_entry")
+        entries.select("file_path", "readable", F.when(F.isnotnull("source"), F.col("kind")).alias("kind"), *EDGE_KEYS)
         .distinct()
         .select("*", F.posexplode(F.array("source", "target")).alias("end", "id"))
     )
@@ -128,75 +173,47 @@ def snapshot_contents(entries: DataFrame) -> DataFrame:
     )
 
 
-def _entry_json(rows: DataFrame, keys: list[str]) -> Column:
-    plain = F.to_json(F.struct(*keys))
-    if "attributes" not in rows.columns:
-        return plain
-    ends = map_of({key: F.col(key).cast("variant") for key in keys})
-    others = F.transform_values("attributes", lambda _, value: F.parse_json(value))
-    return F.when(F.isnull("attributes"), plain).otherwise(F.to_json(F.map_concat(ends, others)))
-
+def write_node_link_documents(elements: DataFrame, root: str, *order: str) -> None:
+    """Write ``elements(file_path, kind, source, target, attributes)``, whose ids are JSON, an entry per line.
 
-def write_graph_shards(graph: Graph, folder: str, entries_per_shard: int = ENTRIES_PER_SHARD) -> None:
-    """Write a graph to a new folder as snapshots of about ``entries_per_shard`` entries each.
-
-    Entries are dealt to shards by a hash of their text, so a hub's edges do not gather in one.
+    Every document needs one ``header`` element. Entries go by ``order`` and then by their ids.
     """
-    if exists(graph.nodes.sparkSession, folder):
-        raise FileExistsError(f"{folder} exists; shards left in it would become part of the graph")
-    entries = graph.nodes.select(_entry_json(graph.nodes, NODE_KEYS).alias("node")).unionByName(
-        graph.edges.select(_entry_json(graph.edges, EDGE_KEYS).alias("link")), allowMissingColumns=True
+    kind, attributes, ends = F.col("kind"), F.col("attributes"), {end: F.col(end) for end in EDGE_KEYS}
+    text = (
+        F.when(kind == "node", json_object(attributes, id=F.col("source")))
+        .when(kind == "edge", json_object(attributes, **ends))
+        .otherwise(F.concat_ws(",", json_members(attributes)))
     )
-    shard_count = max(1, math.ceil(entries.count() / entries_per_shard))
-    shard = F.pmod(F.xxhash64("node", "link"), F.lit(shard_count))
-    nodes, links = (F.concat_ws(",\n", F.sort_array(F.collect_list(name))) for name in ("node", "link"))
-    document = F.concat(F.lit(_BEFORE_NODES), nodes, F.lit(_BEFORE_LINKS), links, F.lit(_AFTER_LINKS))
-    path = F.format_string(f"shard%07d/{SNAPSHOT_NAME}", shard)
-    write_files(entries.groupBy(path.alias("file_path")).agg(document.alias("body")), folder)
-
-
-def _write_sorted_entries(rows: DataFrame, keys: list[str]) -> str:
-    """Write ``,<entry>`` lines to scratch part files whose names are in sort order; return their URI."""
-    parts = scratch_folder(rows.sparkSession)
-    lines = rows.orderBy(*keys).select(F.concat(F.lit(","), _entry_json(rows, keys)))
-    lines.write.text(parts, compression="none")
-    return full_uri(rows.sparkSession, parts)
-
-
-def _copy_entries(parts_uri: str, document: pa.NativeFile) -> None:
-    """Append part files in order, leaving out the comma before the very first entry."""
-    file_system, folder = open_root(parts_uri)
-    listed = file_system.get_file_info(fs.FileSelector(folder))
-    parts = [part for part in listed if part.base_name.startswith("part-") and part.size]
-    parts.sort(key=lambda part: (int(part.base_name.split("-")[1]), part.base_name))
-    for part in parts:
-        with file_system.open_input_file(part.path) as lines:
-            lines.seek(1 if part is parts[0] else 0)
-            shutil.copyfileobj(lines, document)
+    items = elements.withColumns({"section": (F.array_position(F.lit(_SECTIONS), kind) - 1).cast("int"), "text": text})
+    write_joined_files(items, root, _LAYOUT, *order, *EDGE_KEYS)
 
 
-def write_graph(graph: Graph, path: str) -> None:
-    """Write a graph as one document, an entry per line in id order, in place of any earlier one.
+def _write_as_documents(graph: Graph, root: str, count: int, path_of: Callable[[Column], Column]) -> None:
+    """Deal a graph's entries into documents by a hash of their ids, so that a hub's edges do not gather in one."""
+    nodes = graph.nodes.withColumns({"kind": F.lit("node"), "source": F.col("id"), "target": F.col("id")})
+    entries = union_all([nodes, graph.edges.withColumn("kind", F.lit("edge"))], fill_missing=True).withColumns(
+        {"document": F.pmod(F.xxhash64(*EDGE_KEYS), F.lit(count))}
+        | {f"{end}_text": F.col(end) for end in EDGE_KEYS}
+        | {end: json_string(F.col(end)) for end in EDGE_KEYS}
+    )
+    documents = graph.nodes.sparkSession.range(0, count, 1, 1).toDF("document")
+    headers = documents.withColumns({"kind": F.lit("header"), "attributes": map_of(DEFAULT_HEADER)})
+    elements = union_all([entries, headers], fill_missing=True).withColumn("file_path", path_of(F.col("document")))
+    write_node_link_documents(elements, root, "source_text", "target_text")
 
-    All tasks sort and render the entries. Since a file has one writer, a last task then strings their
-    output together, through a fixed buffer.
-    """
-    spark = graph.nodes.sparkSession
-    document_uri = full_uri(spark, path)
-    sections = {
-        _BEFORE_NODES: _write_sorted_entries(graph.nodes, NODE_KEYS),
-        _BEFORE_LINKS: _write_sorted_entries(graph.edges, EDGE_KEYS),
-    }
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with whole_file_writer(*open_root(document_uri)) as document:
-            for opening, parts_uri in sections.items():
-                document.write(opening.encode())
-                _copy_entries(parts_uri, document)
-            document.write(_AFTER_LINKS.encode())
-        yield from batches
+def write_graph_shards(graph: Graph, folder: str, entries_per_shard: int = ENTRIES_PER_SHARD) -> None:
+    """Write a graph to a new folder as snapshots of about ``entries_per_shard`` entries each."""
+    if exists(graph.nodes.sparkSession, folder):
+        raise FileExistsError(f"{folder} exists; shards left in it would become part of the graph")
+    shards = max(1, math.ceil(union_all(graph, fill_missing=True).count() / entries_per_shard))
+    _write_as_documents(graph, folder, shards, lambda shard: F.format_string(f"shard%07d/{SNAPSHOT_NAME}", shard))
+
 
-    spark.range(0, 1, 1, 1).mapInArrow(assemble, "id bigint").write.format("noop").mode("append").save()
+def write_graph(graph: Graph, path: str) -> None:
+    """Write a graph as one document, an entry per line in id order, in place of any earlier one."""
+    folder, name = posixpath.split(path)
+    _write_as_documents(graph, folder or ".", 1, lambda _: F.lit(name))
 
 
 def scan_written_entries(spark: SparkSession, path: str) -> DataFrame:
@@ -204,7 +221,7 @@ def scan_written_entries(spark: SparkSession, path: str) -> DataFrame:
 
     The document is read line by line, so one of any size is split over tasks.
     """
-    entry = F.from_json(F.ltrim("value", F.lit(",")), "id string, source string, target string")
+    entry = F.from_json(F.rtrim("value", F.lit(",")), "id string, source string, target string")
     lines = spark.read.text(path).select(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, with their declared schemas, and the tables that jobs write."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from medweave.functions.dicom import ATTRIBUTE_COLUMNS
 from medweave.sources.versions import marking_writer, next_version, resolve
@@ -58,6 +59,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def as_table(rows: DataFrame, name: str, *also: str) -> DataFrame:
+    """The rows with the columns of the table ``name``, null where they lack one, and then those in ``also``."""
+    return rows.to(StructType([*StructType.fromDDL(SCHEMAS[name]), *(rows.schema[column] for column in also)]))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH
 ) -> DataFrame:

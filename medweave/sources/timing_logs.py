@@ -7,10 +7,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.functions.text import split_lines
+from medweave.functions.text import drop_last, split_lines
 from medweave.functions.timing import plain_decimal
 from medweave.operators.sweeps import is_log_file, is_total_file, parse_timing_lines, run_totals, with_clock_readings
-from medweave.sources.files import scan_lines, scan_text_files
+from medweave.sources.files import as_text, scan_files, scan_lines
+from medweave.sources.joined_files import Layout, write_joined_files
 from medweave.sources.versions import marking_writer, next_version, resolve
 
 
@@ -21,23 +22,37 @@ def scan_timings(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_run_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The wall time in every ``*_time.txt`` file of a folder tree. See ``run_totals``."""
-    files = scan_text_files(spark, folder, is_total_file(F.col("file_path")))
+    files = as_text(scan_files(spark, folder, is_total_file(F.col("file_path"))))
     lines = F.posexplode_outer(split_lines(F.col("body"))).alias("line_no", "line")
     return run_totals(files.select("file_path", lines))
 
 
-def write_request_times(durations: DataFrame, folder: str, per: str = "label") -> str:
-    """Write one-column CSV headed ``RequestTime``, apart for each value of ``per``; return the path."""
+def write_log_request_times(durations: DataFrame, folder: str) -> None:
+    """For each log ``<sweep>/<label>.txt``, write ``<sweep>/<label>_request_times.txt`` under ``folder``.
+
+    It is a one-column CSV headed ``RequestTime``, in ascending order.
+    """
+    items = durations.select(
+        F.concat(drop_last(F.col("file_path"), len(".txt")), F.lit("_request_times.txt")).alias("file_path"),
+        F.lit(0).alias("section"),
+        plain_decimal(F.col("request_time")).alias("text"),
+        "request_time",
+    )
+    write_joined_files(items, folder, Layout(["RequestTime\n"], "\n", "\n"), "request_time")
+
+
+def write_request_times(durations: DataFrame, folder: str) -> str:
+    """Write one-column CSV headed ``RequestTime``, apart for each label of all logs; return the path."""
     path = f"{folder}/request_times"
-    times = durations.select(per, plain_decimal(F.col("request_time")).alias("RequestTime"))
-    marking_writer(times).partitionBy(per).csv(next_version(times.sparkSession, path), header=True)
+    times = durations.select("label", plain_decimal(F.col("request_time")).alias("RequestTime"))
+    marking_writer(times).partitionBy("label").csv(next_version(times.sparkSession, path), header=True)
     return path
 
 
-def scan_request_times(spark: SparkSession, path: str, per: str = "label") -> DataFrame:
-    """``(per, request_time)`` as written by ``write_request_times``."""
-    times = spark.read.schema(f"RequestTime double, {per} string").csv(resolve(spark, path), header=True)
-    return times.select(per, F.col("RequestTime").alias("request_time"))
+def scan_request_times(spark: SparkSession, path: str) -> DataFrame:
+    """``(label, request_time)`` as written by ``write_request_times``."""
+    times = spark.read.schema("RequestTime double, label string").csv(resolve(spark, path), header=True)
+    return times.select("label", F.col("RequestTime").alias("request_time"))
 
 
 def write_transfer_logs(transfers: DataFrame, folder: str) -> str:

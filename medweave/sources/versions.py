@@ -6,7 +6,8 @@ the new ones are all there, a stopped job loses nothing, and no job deletes anyt
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import functions as F
 
 from medweave.sources.paths import child_names, exists
 
@@ -48,3 +49,13 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 def resolve(spark: SparkSession, path: str) -> str:
     """Where to read ``path``: its current version, or itself if it is not versioned."""
     return current_version(spark, path) or path
+
+
+def current_parts(listing: DataFrame, name: str) -> DataFrame:
+    """Of a listing, the part files in the current version of each output called ``name``, with that ``output``."""
+    pattern = rf"(?s)\A((?:.*/)?{re.escape(name)})/v([0-9]{{1,18}})/([^/]+)\z"
+    output, version, part = (F.regexp_extract("file_path", pattern, group) for group in (1, 2, 3))
+    # An output has no more files than tasks have written to it, so no group of this window is large.
+    last = F.max(F.when(part == _SUCCESS_MARKER, version.try_cast("long"))).over(Window.partitionBy("output"))
+    versioned = listing.withColumn("output", output).where("output != ''").withColumn("_last", last)
+    return versioned.where((version.try_cast("long") == F.col("_last")) & part.startswith("part-")).drop("_last")

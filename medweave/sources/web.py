@@ -1,6 +1,6 @@
 """Fetching planned URLs from the executors."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 from urllib.error import HTTPError
@@ -20,7 +20,6 @@ TIMEOUT_SECONDS = 60
 _RESPONSES_PER_BATCH = 16
 _RESPONSE_SCHEMA = pa.schema(
     {
-        "url": pa.string(),
         "status_code": pa.int32(),
         "content_type": pa.string(),
         "body": pa.binary(),
@@ -51,27 +50,34 @@ def http_get(url: str) -> Response:
         return Response(answer.status, answer.headers.get("Content-Type"), answer.read())
 
 
+def is_address(source: str) -> bool:
+    """Whether ``source`` is to be fetched, not read from storage."""
+    return source.startswith(("http://", "https://"))
+
+
 def _attempt(fetcher: Fetcher, url: str) -> dict:
     try:
-        return {"url": url, **fetcher(url)._asdict()}
+        return fetcher(url)._asdict()
     except Exception as error:
-        return {"url": url, "fetch_error": repr(error)}
+        return {"fetch_error": repr(error)}
 
 
 def fetch_documents(
-    plan: DataFrame, fetcher: Fetcher = http_get, parallelism: int = DEFAULT_PARALLELISM
+    plan: DataFrame, fetcher: Fetcher = http_get, parallelism: int = DEFAULT_PARALLELISM, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Fetch each distinct ``url`` once, with at most ``parallelism`` requests in flight in the cluster.
 
     There is no retry: a fetch that raises becomes a row with ``fetch_error``. URLs with the same base name
-    are fetched by one task, in order. Every action on the result fetches again, so store it first.
+    are fetched by one task, in order. The columns ``keep``, which must follow from the URL, are passed on.
+    Every action on the result fetches again, so store it first.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in batched(batch["url"].to_pylist(), _RESPONSES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist([_attempt(fetcher, url) for url in some], _RESPONSE_SCHEMA)
+            schema = pa.schema([*batch.schema, *_RESPONSE_SCHEMA])
+            for some in batched(batch.to_pylist(), _RESPONSES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist([row | _attempt(fetcher, row["url"]) for row in some], schema)
 
-    urls = plan.select("url").dropna().distinct()
+    urls = plan.select("url", *keep).where("url IS NOT NULL").distinct()
     queues = urls.repartition(parallelism, base_name(F.col("url"))).sortWithinPartitions("url")
-    return queues.mapInArrow(fetch, from_arrow_schema(_RESPONSE_SCHEMA))
+    return queues.mapInArrow(fetch, f"{urls.schema.toDDL()}, {from_arrow_schema(_RESPONSE_SCHEMA).toDDL()}")

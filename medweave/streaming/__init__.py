@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current.
 
-Their results do not depend on how rows are ordered or batched, and by default a late row always counts. Each
-keeps its checkpoint beside its tables and writes by upsert, so after a stop it resumes without losing or
-doubling rows.
+Their results do not depend on how rows are ordered or batched, and a late row always counts. That rules out a
+watermark, so what a job has seen is kept in tables, of which a batch reads only the part that it touches, and not
+in a state store that would grow for ever. Each job keeps its checkpoint beside its tables and writes by upsert, so
+after a stop it resumes without losing or doubling rows.
 """

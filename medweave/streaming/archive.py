@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medweave.functions.dates import without_zone
 from medweave.jobs.archive import Archive
 from medweave.operators.archive import STUDY, UID, pixel_bytes, pixel_digest, with_uid
+from medweave.operators.skew import split_join
+from medweave.sources.day_log import DayLog
 from medweave.sources.keyed_table import KeyedTable
-from medweave.streaming.job import StreamJob, with_event_time
+from medweave.streaming.job import StreamJob
 
 SESSION_GAP = timedelta(minutes=10)
 
@@ -45,19 +46,15 @@ class ArchiveFeed(StreamJob):
 class StudySessions(StreamJob):
     """Groups each study's arrivals into sessions, which a quiet spell longer than ``gap`` separates.
 
-    Arrivals within one time slot of that length always share a session, so the stream only counts them per
-    study and slot, in the table ``slots``. A study's sessions are then chained from its slots, of which it
+    Arrivals within one time slot of that length always share a session, so a batch only recounts the slots
+    that it touches, in the table ``slots``. A study's sessions are then chained from its slots, of which it
     has no more than time allows, however many images it has. A session is stored under its first slot; the
     other slots hold an empty row, which is how a late arrival that joins two sessions ends the second.
-
-    The state has an entry per arrival and per slot; ``max_lateness`` bounds it (see ``with_event_time``).
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP, max_lateness: timedelta | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(folder)
-        self._gap, self._max_lateness = gap, max_lateness
+        self._gap, self._seen = gap, DayLog(spark, f"{folder}/seen", "received_at")
         schema = (
             f"{STUDY} string, slot timestamp_ntz, session_start timestamp_ntz, session_end timestamp_ntz, "
             "arrivals bigint, pixel_bytes bigint"
@@ -66,22 +63,19 @@ class StudySessions(StreamJob):
         self.sessions = KeyedTable(spark, f"{folder}/sessions", [STUDY, "slot"], schema)
 
     def changes(self, received: DataFrame) -> DataFrame:
-        arrivals = received.where(F.col(STUDY).isNotNull()).select("arrival_id", STUDY, "received_at", pixel_bytes())
-        return (
-            with_event_time(arrivals, "received_at", self._max_lateness)
-            .dropDuplicates(["arrival_id", "received_at"])
-            .groupBy(STUDY, F.window("received_at", f"{self._gap.total_seconds()} seconds"))
-            .agg(
-                without_zone(F.min("received_at")).alias("session_start"),
-                without_zone(F.max("received_at")).alias("session_end"),
-                F.count("*").alias("arrivals"),
-                F.sum("pixel_bytes").alias("pixel_bytes"),
-            )
-            .withColumn("slot", without_zone(F.col("window.start")))
-        )
+        return received.where(F.col(STUDY).isNotNull()).select("arrival_id", STUDY, "received_at", pixel_bytes())
 
     def store(self, changes: DataFrame) -> None:
-        self.slots.upsert(changes)
+        slot = F.window("received_at", f"{self._gap.total_seconds()} seconds")["start"].alias("slot")
+        nearby = self._seen.record(changes, self._gap).select("*", slot)
+        touched = split_join(nearby, changes.select(STUDY, slot).distinct(), [STUDY, "slot"], "left_semi")
+        slots = touched.distinct().groupBy(STUDY, "slot").agg(
+            F.min("received_at").alias("session_start"),
+            F.max("received_at").alias("session_end"),
+            F.count("*").alias("arrivals"),
+            F.sum("pixel_bytes").alias("pixel_bytes"),
+        )
+        self.slots.upsert(slots)
         self.sessions.upsert(self._chain(self.slots.current(among=changes.select(STUDY).distinct())))
 
     def result(self) -> DataFrame:

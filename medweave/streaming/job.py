@@ -1,30 +1,16 @@
 """What all streaming jobs share: a folder, a checkpoint in it, and a way to run."""
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from medweave.functions.dates import as_utc
-
-
-def with_event_time(stream: DataFrame, column: str, max_lateness: timedelta | None) -> DataFrame:
-    """The stream with a zone-free time column turned into its event time.
-
-    Without ``max_lateness`` no row is too late, and state is kept for ever. With it, state older than that is
-    let go, and rows that come later than that may be ignored.
-    """
-    timed = stream.withColumn(column, as_utc(F.col(column)))
-    return timed if max_lateness is None else timed.withWatermark(column, f"{max_lateness.total_seconds()} seconds")
+from medweave.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
     """Turns input streams into changes and stores each micro-batch of them in the tables under ``folder``."""
 
-    output_mode = "update"
-
     def __init__(self, folder: str):
         self.folder = folder
 
@@ -44,7 +30,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop; or, given an interval such as ``1 minute``, keep going."""
         writer = (
             self.changes(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store_batch)
         )
@@ -58,6 +44,7 @@ class StreamJob(ABC):
     def _store_batch(self, changes: DataFrame, _batch_id: int) -> None:
         changes.persist()
         try:
-            self.store(changes)
+            with scratch_scope(changes.sparkSession):
+                self.store(changes)
         finally:
             changes.unpersist()

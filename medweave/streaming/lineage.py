@@ -1,38 +1,34 @@
 """Streams of fetch results and of summary texts."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medweave.functions.documents import object_name_for
-from medweave.functions.text import byte_count, sha256
+from medweave.functions.text import base_name, byte_count, sha256
 from medweave.jobs.lineage import GrowingGraph
 from medweave.operators.collection import classify_responses
 from medweave.operators.graph.model import EDGE_KEYS, citation_edges
 from medweave.operators.mining import extract_citations
-from medweave.operators.skew import keep_greatest
+from medweave.sources.documents import list_documents, read_documents, write_documents
 from medweave.sources.keyed_table import KeyedTable
+from medweave.sources.scratch import materialize
 from medweave.streaming.job import StreamJob
 
 
 class DocumentIntake(StreamJob):
-    """Keeps the first accepted response for each document name, unless ``existing`` has that name.
+    """Keeps the first accepted response for each name in the document store ``folder``.
 
-    The documents go to the table ``documents``, in the shape of the store, and the other responses to
-    ``rejected``. The first response is the one logged first, which may not be the first to be streamed.
+    Names that the store has from elsewhere are left alone, and so are those of ``existing(object_name)``. The table
+    ``documents`` notes which response each stored file is from, and the other responses go to ``rejected``. The
+    first response is the one logged first, which may not be the first to be streamed.
     """
 
     def __init__(self, folder: str, existing: DataFrame):
         super().__init__(folder)
         self._existing_names = existing.select("object_name")
         self.documents = KeyedTable(
-            existing.sparkSession,
-            f"{folder}/documents",
-            ["object_name"],
-            "object_name string, updated_at timestamp_ntz, body binary, response_id bigint",
-            max_batches=math.inf,  # Compacting would rewrite every body.
+            existing.sparkSession, f"{folder}/documents", ["object_name"], "object_name string, response_id bigint"
         )
         self.rejected = KeyedTable(
             existing.sparkSession,
@@ -43,27 +39,28 @@ class DocumentIntake(StreamJob):
         )
 
     def changes(self, responses: DataFrame) -> DataFrame:
-        return classify_responses(responses)
+        outcome = F.col("outcome")
+        unnamed = (outcome == "ok") & base_name(F.col("url")).isin("", ".", "..")
+        return classify_responses(responses).withColumn("outcome", F.when(unnamed, "unnamed").otherwise(outcome))
 
     def store(self, changes: DataFrame) -> None:
-        self.rejected.upsert(changes.where(F.col("outcome") != "ok"))
-        accepted = changes.where(F.col("outcome") == "ok").select(
-            object_name_for(F.col("url")).alias("object_name"),
-            F.col("fetched_at").alias("updated_at"),
-            F.coalesce("body", F.lit(b"")).alias("body"),
-            "response_id",
-        )
-        held = self.documents.all_rows().select("object_name", "response_id").toDF("held_name", "held_id")
-        self.documents.upsert(
-            keep_greatest(accepted, "object_name", F.bitwise_not("response_id"))
-            .join(self._existing_names, "object_name", "left_anti")
-            .join(held, F.expr("object_name = held_name AND held_id <= response_id"), "left_anti")
-        )
+        self.rejected.upsert(changes.where("outcome != 'ok'"))
+        accepted = changes.where("outcome = 'ok'")
+        names = accepted.groupBy(object_name_for(F.col("url")).alias("object_name"))
+        firsts = names.agg(F.min("response_id").alias("response_id"))
+        held = self.documents.current(among=firsts.select("object_name")).withColumnRenamed("response_id", "held_id")
+        taken = self._existing_names.union(list_documents(changes.sparkSession, self.folder, keep=True))
+        foreign = (F.col("object_name") == F.col("taken")) & F.isnull("held_id")
+        offers = firsts.join(held, "object_name", "left").where("held_id IS NULL OR response_id <= held_id")
+        chosen = materialize(offers.join(taken.toDF("taken"), foreign, "left_anti"))
+        # A name is claimed before its file is written, so that after a stop the file is not taken for another's.
+        self.documents.upsert(chosen)
+        write_documents(accepted.join(chosen, "response_id", "left_semi"), self.folder)
 
     def result(self) -> DataFrame:
         body = F.col("body")
-        return self.documents.current(
-            "response_id", byte_count(body).alias("stored_bytes"), sha256(body).alias("body_sha256")
+        return read_documents(materialize(self.documents.current()), self.folder).select(
+            "object_name", "response_id", byte_count(body).alias("stored_bytes"), sha256(body).alias("body_sha256")
         )
 
 

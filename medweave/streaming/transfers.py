@@ -5,15 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.functions.dates import without_zone
+from medweave.functions.dates import as_utc
 from medweave.functions.generic import quotient
 from medweave.operators.archive import UID, with_uid
+from medweave.operators.skew import split_join, union_all
 from medweave.operators.sweeps import latency_summary, parse_timing_lines
 from medweave.operators.transfers import is_timed, seconds, succeeded
+from medweave.sources.day_log import DayLog
 from medweave.sources.keyed_table import KeyedTable
-from medweave.streaming.job import StreamJob, with_event_time
+from medweave.streaming.job import StreamJob
 
-WINDOW_LENGTH, WINDOW_SLIDE = "10 minutes", "5 minutes"
+WINDOW_LENGTH, WINDOW_SLIDE = timedelta(minutes=10), timedelta(minutes=5)
 ALERT_FAILURES = 5
 RECEIPT_TIMEOUT = timedelta(seconds=120)
 
@@ -41,14 +43,11 @@ class LogSummary(StreamJob):
 
 
 class LatencyMonitor(StreamJob):
-    """Transfer time and failures per sender in sliding windows; ``alert`` when most attempts fail.
+    """Transfer time and failures per sender in sliding windows; ``alert`` when most attempts fail."""
 
-    Its state has an entry per attempt and per window; ``max_lateness`` bounds it (see ``with_event_time``).
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: timedelta | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._max_lateness = max_lateness
+        self._seen = DayLog(spark, f"{folder}/seen", "sent_at")
         self.windows = KeyedTable(
             spark,
             f"{folder}/windows",
@@ -58,24 +57,22 @@ class LatencyMonitor(StreamJob):
         )
 
     def changes(self, attempts: DataFrame) -> DataFrame:
-        timing = F.when(succeeded() & is_timed(), seconds())
-        failures = F.count_if(~succeeded())
-        windows = (
-            with_event_time(attempts, "sent_at", self._max_lateness)
-            .dropDuplicates(["attempt_id", "sent_at"])
-            .groupBy(F.window("sent_at", WINDOW_LENGTH, WINDOW_SLIDE), "sender")
-            .agg(
-                F.count("*").alias("attempts"),
-                failures.alias("failures"),
-                F.avg(timing).alias("mean_s"),
-                F.max(timing).alias("max_s"),
-                ((failures >= ALERT_FAILURES) & (2 * failures > F.count("*"))).alias("alert"),
-            )
-        )
-        return windows.withColumn("window_start", without_zone(F.col("window.start")))
+        timing = F.when(succeeded() & is_timed(), seconds()).alias("seconds")
+        return attempts.select("attempt_id", "sent_at", "sender", (~succeeded()).alias("failed"), timing)
 
     def store(self, changes: DataFrame) -> None:
-        self.windows.upsert(changes)
+        window = F.window("sent_at", *(f"{span.total_seconds()} seconds" for span in (WINDOW_LENGTH, WINDOW_SLIDE)))
+        start, keys, failures = window["start"].alias("window_start"), ["window_start", "sender"], F.count_if("failed")
+        nearby = self._seen.record(changes, WINDOW_LENGTH).select("*", start)
+        touched = split_join(nearby, changes.select(start, "sender").distinct(), keys, "left_semi")
+        windows = touched.distinct().groupBy(keys).agg(
+            F.count("*").alias("attempts"),
+            failures.alias("failures"),
+            F.avg("seconds").alias("mean_s"),
+            F.max("seconds").alias("max_s"),
+            ((failures >= ALERT_FAILURES) & (2 * failures > F.count("*"))).alias("alert"),
+        )
+        self.windows.upsert(windows)
 
     def result(self) -> DataFrame:
         return self.windows.current()
@@ -85,21 +82,12 @@ class ReceiptMatcher(StreamJob):
     """Matches each successful send with the arrivals of its UID within the timeout.
 
     An arrival may be streamed any time later, so no send is ever known to stay unmatched. Each is stored at once
-    with a null arrival, and that row stands until a receipt for the send is stored too. The state holds the sends
-    and arrivals; ``max_lateness`` bounds it (see ``with_event_time``).
+    with a null arrival, and that row stands until a receipt for the send is stored too.
     """
 
-    output_mode = "append"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        timeout: timedelta = RECEIPT_TIMEOUT,
-        max_lateness: timedelta | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, timeout: timedelta = RECEIPT_TIMEOUT):
         super().__init__(folder)
-        self._timeout, self._max_lateness = timeout, max_lateness
+        self._timeout, self._seen = timeout, DayLog(spark, f"{folder}/seen", "at")
         self.receipts = KeyedTable(
             spark,
             f"{folder}/receipts",
@@ -108,21 +96,15 @@ class ReceiptMatcher(StreamJob):
         )
 
     def changes(self, attempts: DataFrame, received: DataFrame) -> DataFrame:
-        sent_at, received_at = F.col("sent_at"), F.col("received_at")
-        sends = self._timed(attempts.where(succeeded()), "attempt_id", "sent_at")
-        # An arrival is in its send's time slot or the next. Joining on the slot as well spreads a much used
-        # UID over the state partitions and compares each send only with arrivals close to it.
-        matches = (
-            sends.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-            .join(self._timed(received, "arrival_id", "received_at"), [UID, "slot"])
-            .where((received_at >= sent_at) & (received_at <= sent_at + self._timeout))
-        )
-        delay = (F.unix_micros(received_at) - F.unix_micros(sent_at)).alias("delay_us")
-        receipts = matches.select("attempt_id", "arrival_id", UID, delay)
-        return receipts.unionByName(sends.select("attempt_id", UID), allowMissingColumns=True)
+        sends = attempts.where(succeeded()).select("attempt_id", UID, F.col("sent_at").alias("at"))
+        arrivals = received.select("arrival_id", UID, F.col("received_at").alias("at"))
+        return with_uid(sends.unionByName(arrivals, allowMissingColumns=True))
 
     def store(self, changes: DataFrame) -> None:
-        self.receipts.upsert(changes.distinct())
+        nearby = split_join(self._seen.record(changes, self._timeout), changes.select(UID).distinct(), UID, "left_semi")
+        sends = changes.where("attempt_id IS NOT NULL").select("attempt_id", UID)
+        receipts = [self._matches(changes, nearby), self._matches(nearby, changes), sends]
+        self.receipts.upsert(union_all(receipts, fill_missing=True).distinct())
 
     def result(self) -> DataFrame:
         rows = self.receipts.current()
@@ -130,7 +112,20 @@ class ReceiptMatcher(StreamJob):
         answered = matched.select("attempt_id").distinct()
         return matched.unionByName(rows.where("arrival_id IS NULL").join(answered, "attempt_id", "left_anti"))
 
-    def _timed(self, stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
-        slot = quotient(F.unix_micros(time_column), self._timeout // timedelta(microseconds=1))
-        timed = with_event_time(with_uid(stream), time_column, self._max_lateness)
-        return timed.select(id_column, UID, time_column, slot.alias("slot"))
+    def _matches(self, sent: DataFrame, received: DataFrame) -> DataFrame:
+        """The receipts between the sends among some rows and the arrivals among others.
+
+        An arrival is in its send's time slot or the next. Joining on the slot as well spreads a much used UID over
+        the tasks and compares each send only with arrivals close to it.
+        """
+        timeout, micros = self._timeout // timedelta(microseconds=1), F.unix_micros(as_utc(F.col("at")))
+        sends = sent.select("attempt_id", UID, micros.alias("sent")).dropna().distinct()
+        arrivals = received.select("arrival_id", UID, micros.alias("received")).dropna().distinct()
+        own_slot = quotient(F.col("sent"), timeout)
+        pairs = split_join(
+            sends.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1))),
+            arrivals.withColumn("slot", quotient(F.col("received"), timeout)),
+            [UID, "slot"],
+        )
+        delay = F.col("received") - F.col("sent")
+        return pairs.where(delay.between(0, timeout)).select("attempt_id", "arrival_id", UID, delay.alias("delay_us"))

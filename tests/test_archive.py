@@ -11,6 +11,7 @@ from medweave.jobs.archive import Archive, VersionHistory
 from medweave.operators.archive import STUDY, UID, latest_instances
 from medweave.operators.instances import Producer, rekey
 from medweave.plans import imaging, imaging_sql
+from medweave.sources import keyed_table
 from medweave.sources.images import scan_images
 from medweave.sources.tables import load_table, read_table
 from tests.support import assert_matches_sql, assert_rows, make_files, rows_of, table
@@ -30,6 +31,15 @@ def batches(spark, odd_rows):
     return [table(spark, "received_instances", rows) for rows in (arrivals[:150], arrivals[150:], arrivals[100:200])]
 
 
+def test_every_file_gives_a_row_whatever_its_name_or_content(spark, tmp_path):
+    names = ["a.png", "_DSC0001.png", ".b.png", "_set/c.png", "10:30.png", "[é] *%41+.png", "x" * 100, "x" * 240]
+    unreadable = {"empty.png": b"", "cut.png": one_row_png(2, 1, b"rgb")[:20]}
+    folder = make_files(tmp_path, dict.fromkeys(names, one_row_png(2, 1, b"rgb")) | unreadable)
+    expected = [(name, "RGB", 1, 1, b"rgb") for name in names] + [(name, None, None, None, None) for name in unreadable]
+    assert_rows(scan_images(spark, folder, files_at_once=6), expected)
+    assert_rows(scan_images(spark, f"{folder}/missing"), [])
+
+
 def test_images_decode_to_their_own_bytes_and_a_bad_file_keeps_its_row(spark, tmp_path):
     pixels = bytes([0, 255, 7, 0, 128, 1, 2, 200, 9, 10, 11, 12])
     files = {
@@ -83,6 +93,27 @@ def test_the_archive_is_the_same_for_any_batches(spark, batches, odd_dir, tmp_pa
     assert rows_of(stored.quarantine.current(), "arrival_id") == sorted(without_uid)
 
 
+def test_a_merge_looks_at_no_batch_of_pixels_and_writes_no_superseded_row(spark, tmp_path, monkeypatch):
+    def noting(spark, path):
+        checked[-1].append(path)
+        return is_complete(spark, path)
+
+    is_complete, checked, archive = keyed_table.is_complete, [], Archive(spark, str(tmp_path), max_batches=1)
+    monkeypatch.setattr(keyed_table, "is_complete", noting)
+    for number in (5, 6, 3, 7):
+        checked.append([])
+        archive.merge(table(spark, "received_instances", [{"arrival_id": number, UID: "1.2"}]))
+    assert all("/index/" in path for paths in checked for path in paths) and len(checked[1]) == len(checked[3])
+    assert rows_of(archive.table.all_rows(), "arrival_id") == [(5,), (6,), (7,)]
+
+
+def test_a_stop_before_the_index_is_written_lets_no_older_arrival_win(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    archive.table.upsert(table(spark, "received_instances", [{"arrival_id": 2, UID: "1.2"}]))
+    archive.merge(table(spark, "received_instances", [{"arrival_id": 1, UID: "1.2"}]))
+    assert rows_of(archive.table.current(), "arrival_id") == [(2,)]
+
+
 def test_late_arrivals_take_their_place_in_the_history(spark, batches, odd_dir, tmp_path):
     history = VersionHistory(spark, str(tmp_path))
     for batch in batches:

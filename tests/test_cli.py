@@ -29,8 +29,11 @@ def test_the_lineage_commands_feed_one_another(run, tmp_path):
     assert run("refresh --releases ~/releases --store ~ --since 2019-12-31")[1] == "to_fetch\t1"
     assert run("convert --source ~/raw --output ~/text --tools plain --no-dry-run") == ["text\tTrue\t1"]
     assert run("mine --source ~/text --output ~/graph") == ["1 citations"]
-    merged = run("update-graph --source ~/graph --mined ~/graph/edges.txt --output ~/merged")
+    merged = run("update-graph --source ~/graph --output ~/merged")
     assert merged == ["edge\tTrue\t1", "node\tTrue\t2"]
+    assert run("update-folders --source ~/graph --output ~/report") == ["edge\t1", "graph\t1", "node\t2"]
+    run("index --source ~/raw")
+    assert run("download --releases ~/releases --store ~")[0] == "collected\t1"
     run("export-graph --source ~/merged --output ~")
     assert json.loads((tmp_path / "graph.json").read_text())["links"] == [{"source": "K100000", "target": "K200001"}]
 
@@ -49,6 +52,8 @@ def test_the_generators_take_count_seed_root_and_overrides(run, spark, tmp_path)
     assert run("generate-instances --count 1 --seed 7 --uid-root 1.2 --set PatientID=a=b --output ~") == ["1 instances"]
     stored = load_table(spark, str(tmp_path), "instances")
     assert rows_of(stored, "patient_id", "sop_instance_uid") == [("a=b", "1.2.7.1.0")]
+    assert run("export-dicom --source ~/instances --output ~/export") == ["1.2.840.10008.1.2.1\t1"]
+    assert run("load-dicom --source ~/export/files --output ~/loaded") == ["loaded\t1"]
 
 
 def test_a_named_query_stores_its_tables_and_its_result(run, odd_dir, tmp_path):

@@ -3,10 +3,12 @@
 The site, its documents and the outside tools are made up for the tests.
 """
 
+import io
 import os
 import subprocess
 from datetime import date
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import PythonException
@@ -14,7 +16,9 @@ from pyspark.errors import PythonException
 from medweave.jobs import refresh
 from medweave.jobs.documents import convert_documents, download_documents, mine_citations
 from medweave.jobs.lineage import GrowingGraph
-from medweave.sources import pdf_tools
+from medweave.jobs.registry import fetch_releases
+from medweave.sources import pdf_tools, web
+from medweave.sources.documents import scan_texts
 from medweave.sources.edge_lists import scan_edge_list
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PLAIN_TOOLS
 from medweave.sources.tables import load_table
@@ -100,6 +104,44 @@ def test_the_default_fetcher_returns_type_and_body_or_the_error(spark, tmp_path)
     assert_rows(answers, [("application/pdf", b"%PDF-", True), (None, None, False)])
 
 
+def test_the_default_fetcher_takes_an_error_status_for_an_answer(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 503, "busy", {"Content-Type": "text/html"}, io.BytesIO(b"later"))
+
+    monkeypatch.setattr(web, "urlopen", refuse)
+    assert web.http_get(f"{SITE}/a.pdf") == Response(503, "text/html", b"later")
+
+
+class TestReleaseAddresses:
+    @pytest.fixture
+    def fetcher(self):
+        lines = ["K200007|1/2/2021", "K2|1/2/2021", "", "|1/2/2021", "K3|1/1/2021", "K4|1/2/2021|"]
+        release = zip_of("\n".join(["KNUMBER|DECISIONDATE", *lines]))
+        answers = {"whole": Response(200, None, release), "cut": Response(200, None, release[:-9])}
+        answers |= {"bare": Response(200, None, zip_of("KNUMBER")), "gone": Response(404, None, release)}
+        return lambda url: answers[url.rpartition("/")[2]]
+
+    def test_each_release_is_reported_and_none_stops_the_others(self, spark, tmp_path, fetcher):
+        addresses = spark.createDataFrame([(name,) for name in ("bare", "cut", "down", "gone", "whole")], "url string")
+        collected = spark.createDataFrame([("K200007",)], "device string")
+        report = fetch_releases(addresses, collected, str(tmp_path), fetcher=fetcher)
+        assert rows_of(report.withColumn("body_sha256", report.body_sha256.isNotNull())) == [
+            ("bare", "loaded", True, 0, 0, 0),
+            ("cut", "unreadable", True, None, None, None),
+            ("down", "failed", False, None, None, None),
+            ("gone", "failed", False, None, None, None),
+            ("whole", "loaded", True, 4, 1, 2),
+        ]
+        assert [load_table(spark, str(tmp_path), name).count() for name in ("registry", "quarantine")] == [4, 4]
+
+    def test_download_and_refresh_start_from_an_address(self, spark, store, fetcher):
+        counts = [("collected", 1), ("to_convert", 2), ("to_fetch", 2)]
+        assert rows_of(download_documents(spark, f"{SITE}/whole", store, fetcher=fetcher)) == counts
+        assert rows_of(refresh.refresh_lineage(f"{SITE}/whole", store, fetcher=fetcher)) == counts
+        with pytest.raises(ConnectionError, match="status 404"):
+            download_documents(spark, f"{SITE}/gone", store, fetcher=fetcher)
+
+
 def test_conversion_routes_each_document_and_survives_bad_ones(spark, tmp_path):
     documents = {"A.pdf": pdf_of("é", "b"), "B.pdf": pdf_of("c", scanned=True), "C.pdf": b"", "sub/D.pdf": pdf_of("d")}
     source, destination = make_files(tmp_path / "raw", documents), tmp_path / "text"
@@ -167,13 +209,15 @@ class TestRefresh:
         assert dict(refresh.refresh_lineage(registry, store, **site[0]).collect())["to_fetch"] == 6
         assert os.listdir(store) == ["raw"]
 
-    def test_records_failures_and_a_second_run_adds_nothing(self, spark, run, store):
+    def test_records_failures_and_a_second_run_only_tries_them_again(self, spark, run, store, site):
         assert_rows(run(), self.EXPECTED)
-        assert sorted(os.listdir(f"{store}/text")) == ["K200001.txt", "K200002.txt"]
-        assert load_table(spark, f"{store}/runs/v00000001", "responses").where("outcome != 'ok'").count() == 3
-        assert load_table(spark, f"{store}/runs/v00000001", "conversions").where("NOT ok").count() == 1
+        assert rows_of(scan_texts(spark, f"{store}/text"), "file_path") == [("K200001.txt",), ("K200002.txt",)]
+        failures = load_table(spark, f"{store}/runs/v00000001", "responses").where("outcome != 'ok'")
+        assert rows_of(failures, "outcome") == [("bad_status",), ("damaged",), ("error",), ("not_pdf",)]
+        assert not Path(store, "raw/K200003.pdf").exists()
         assert scan_edge_list(spark, f"{store}/runs/v00000001/edges.txt").count() == 3
         assert_rows(run(), [(*edge, False) for edge in self.SAVED + self.ADDED])
+        assert site[1]() == sorted(RECENT[:6] + RECENT[2:6])
         assert GrowingGraph(spark, f"{store}/graph").nodes.all_rows().count() == 4
 
     @pytest.mark.parametrize("owner, step", [(refresh, "extract_text"), (GrowingGraph, "add")])
@@ -188,3 +232,27 @@ class TestRefresh:
             run()
         assert_rows(run(), self.EXPECTED)
         assert site[1]() == RECENT[:6]
+
+    def test_keeps_what_arrived_before_a_stop_in_mid_fetch(self, run, site, monkeypatch):
+        def store_and_stop(*args):
+            write_documents(*args)
+            raise KeyboardInterrupt
+
+        write_documents = refresh.write_documents
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(refresh, "write_documents", store_and_stop)
+            run()
+        assert_rows(run(), self.EXPECTED)
+        assert site[1]() == sorted(RECENT[:6] + RECENT[2:6])
+
+    def test_mines_each_body_of_a_name_and_records_a_failed_conversion(self, spark, store):
+        def fetch(url):
+            return Response(200, "application/pdf", bodies[url.split("/")[-2]])
+
+        rows = [{"knumber": "K9", "datereceived": f"1/1/20{year}", "decisiondate": "1/2/2022"} for year in (19, 20, 21)]
+        bodies = {"pdf19": pdf_of("K190000", scanned=True), "pdf20": pdf_of("K200000"), "pdf21": pdf_of("K210000")}
+        options = {"dry_run": False, "fetcher": fetch, "tools": PLAIN_TOOLS._replace(recognize_text=int)}
+        edges = refresh.refresh_lineage(table(spark, "submissions", rows), store, **options)
+        assert_rows(edges, [("K200000", "K9", True), ("K210000", "K9", True)])
+        assert Path(store, "raw/K9.pdf").read_bytes() == bodies["pdf21"]
+        assert load_table(spark, f"{store}/runs/v00000001", "conversions").where("NOT ok").count() == 1

@@ -29,7 +29,6 @@ def test_utc_readings_ignore_the_clock_changes_of_the_session_zone(spark):
     moments = [datetime(2025, 3, 9, 2, 30, 0, 999_999), datetime(2025, 11, 2, 1, 30), datetime(1969, 12, 31, 23, 59)]
     micros = {moment: (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in moments}
     assert_maps(spark, lambda moment: F.unix_micros(dates.as_utc(moment)), micros, "timestamp_ntz")
-    assert apply(spark, lambda moment: dates.without_zone(dates.as_utc(moment)), moments, "timestamp_ntz") == moments
 
 
 def test_documents_are_filed_by_year_of_receipt(spark):

@@ -1,13 +1,19 @@
 """Edge lists and node-link snapshots. The damaged files are made up for the tests."""
 
+import io
 import json
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
+from medweave.jobs.documents import mine_citations
+from medweave.jobs.graph_folders import update_folders
 from medweave.jobs.lineage import import_snapshots, update_graph
 from medweave.operators.graph.model import Graph, edge_ends
 from medweave.sources.edge_lists import scan_edge_list, write_edge_list
+from medweave.sources.exact_json import JsonStream, render
 from medweave.sources.snapshots import read_graph, scan_written_entries, write_graph, write_graph_shards
 from medweave.sources.tables import load_table
 from tests.support import assert_rows, edges_of, make_files, rows_of, settings
@@ -107,3 +113,68 @@ def test_update_merges_once_and_sets_aside_what_it_cannot_read(spark, folder, tm
 def test_update_never_writes_over_an_existing_folder(spark, folder):
     with pytest.raises(FileExistsError):
         update_graph(spark, folder, folder)
+
+
+def test_an_update_finds_the_current_list_that_mining_wrote_into_its_folder(spark, tmp_path):
+    for cited in ("K11111", "K22222 K33333"):
+        mine_citations(spark, make_files(tmp_path / "text", {"K9.txt": cited}), str(tmp_path / "graphs/one"))
+    make_files(tmp_path / "graphs/one/edges.txt", {"v00000003/part-00000": "un,finished\n"})
+    merged = update_graph(spark, str(tmp_path / "graphs"), str(tmp_path / "new"))
+    assert rows_of(merged.where("kind = 'edge'"), "source", "target") == [("K22222", "K9"), ("K33333", "K9")]
+
+
+def test_only_one_whole_json_object_is_readable(spark, tmp_path):
+    endings = ["},0] junk", "}{}", ",}", ',"x":NaN}', ',"x":01}', ',"x":' + "[" * 99_999]
+    bodies = ["[]", "", *('{"nodes":[{"id":"Z"}]' + ending for ending in endings)]
+    folder = make_files(tmp_path, {f"{n}/current_graph.json": body for n, body in enumerate([*bodies, " {}\r\n"])})
+    report = import_snapshots(spark, folder, str(tmp_path))
+    assert [readable for _, readable in rows_of(report, "file_path", "readable")] == [False] * len(bodies) + [True]
+    assert load_table(spark, str(tmp_path), "nodes").isEmpty()
+
+
+@given(
+    st.lists(
+        st.recursive(
+            st.none() | st.booleans() | st.floats(allow_nan=False, allow_infinity=False) | st.integers() | st.text(),
+            lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner),
+            max_leaves=5,
+        )
+    ),
+    st.integers(1, 30),
+)
+def test_json_reads_the_same_through_any_window(values, window):
+    stream = JsonStream(io.StringIO(json.dumps(values, indent=1)), window)
+    compact = [json.dumps(value, separators=(",", ":"), sort_keys=True, ensure_ascii=False) for value in values]
+    assert [render(value) for value in stream.items()] == compact and stream.peek() == ""
+
+
+def test_a_document_is_not_read_far_ahead_even_after_a_fault():
+    text = io.StringIO('[{"id": 1}, {"id" 2}, ' + '{"id": 3}, ' * 10_000 + "4]")
+    with pytest.raises(ValueError):
+        list(JsonStream(text, window=64).items())
+    assert text.tell() <= 128
+
+
+def test_each_folder_gets_its_next_snapshot_with_nothing_lost(spark, tmp_path):
+    snapshot = """{"directed": true, "origin": "by hand", "graph": {"version": 1.0, "é": [1e3]},
+        "nodes": [{"id": 7, "note": "first", "review": {"z": 0, "a": 1, "a": 2.50}}, {"id": 7, "note": "later"}],
+        "edges": [{"source": 7, "target": "7", "weight": 10000000000000000000000}, {"source": "7", "target": "B"}]}"""
+    files = {"a/current_graph.json": snapshot, "a/edges.txt": "B,7\nbad\n", "edges.txt": ' x"y,x"y\r\n'}
+    files |= {"bare/edges.txt": "", "cut/current_graph.json": "{", "cut/edges.txt": "C,D\n"}
+    root = make_files(tmp_path / "graphs", files)
+    assert rows_of(update_folders(spark, root, str(tmp_path))) == [
+        ("", "edge", '"x\\"y"', '"x\\"y"', "{}"),
+        ("", "graph", "", "", "{}"),
+        ("", "node", '"x\\"y"', "", "{}"),
+        ("a", "edge", '"7"', '"B"', "{}"),
+        ("a", "edge", "7", '"7"', '{"weight":10000000000000000000000}'),
+        ("a", "graph", "", "", '{"version":1.0,"é":[1e3]}'),
+        ("a", "node", '"7"', "", "{}"),
+        ("a", "node", '"B"', "", "{}"),
+        ("a", "node", "7", "", '{"note":"later","review":{"a":2.50,"z":0}}'),
+        ("bare", "graph", "", "", "{}"),
+    ]
+    assert json.loads((tmp_path / "graphs/a/graph.json").read_text())["origin"] == "by hand"
+    assert (tmp_path / "graphs/a/current_graph.json").read_text() == snapshot
+    assert not (tmp_path / "graphs/cut/graph.json").exists()
+    assert rows_of(load_table(spark, str(tmp_path), "quarantine"), "fault") == [("bad_line",), ("unreadable_snapshot",)]

@@ -29,8 +29,13 @@ def test_report_is_in_size_order_and_keeps_what_it_leaves_out(spark, tmp_path):
     ]
     set_aside = load_table(spark, str(tmp_path), "quarantine")
     assert_rows(set_aside, [("s/1MB.txt", "10 nan"), ("s/100KB.txt", ""), ("s/2MB.txt", "aborted")])
-    (times,) = tmp_path.glob("request_times/*/*1MB.txt/*.csv")
-    assert times.read_text().split() == ["RequestTime", "3.4", "7.92"]
+    assert (tmp_path / "request_times/s/1MB_request_times.txt").read_text() == "RequestTime\n3.4\n7.92\n"
+
+
+def test_request_times_mirror_a_deep_tree(spark, tmp_path):
+    sweep = "/".join(["a long folder name"] * 20)
+    report_latency(spark, make_files(tmp_path / "sweeps", {f"{sweep}/1MB.txt": "1 2\n"}), str(tmp_path))
+    assert (tmp_path / "request_times" / sweep / "1MB_request_times.txt").read_text() == "RequestTime\n1.0\n"
 
 
 def test_run_totals_take_the_last_number(spark, tmp_path):

@@ -1,19 +1,21 @@
 """Each streaming job ends with the batch answer, although its rows land shuffled and it is stopped."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from medweave.jobs.documents import convert_documents
 from medweave.plans import collection, streams, streams_sql
+from medweave.sources.day_log import DayLog
+from medweave.sources.documents import stored_document_ids
 from medweave.sources.keyed_table import KeyedTable
+from medweave.sources.pdf_tools import PLAIN_TOOLS
 from medweave.sources.tables import read_table, stream_table
-from medweave.streaming.archive import StudySessions
 from medweave.streaming.lineage import DocumentIntake, LineageFeed
-from medweave.streaming.transfers import LatencyMonitor, ReceiptMatcher
-from tests.odd_tables import write_rows, write_tables
-from tests.support import assert_matches_sql, rows_of
+from tests.odd_tables import pdf_of, write_rows, write_tables
+from tests.support import assert_matches_sql, make_files, rows_of
 
 STREAMED_TABLES = {
     "stream_store_documents": ["http_responses"],
@@ -49,6 +51,8 @@ def test_late_rows_count_and_a_stop_in_mid_batch_loses_and_doubles_nothing(
         patch.setattr(KeyedTable, "upsert", upsert_and_stop)
         land_and_run(1)
     assert_matches_sql(land_and_run(2), getattr(streams_sql, name.upper()), odd_dir)
+    # Only the summary has a state store, with one row per label.
+    assert (tmp_path / "output/checkpoint/state").exists() == (name == "stream_log_summary")
 
 
 def test_responses_that_are_not_accepted_are_kept_with_the_reason(spark, odd_dir, tmp_path):
@@ -68,24 +72,26 @@ def test_a_running_feed_keeps_every_edge_end_as_a_node(spark, odd_dir, tmp_path)
     assert_matches_sql(job.result(), streams_sql.STREAM_LINEAGE_EDGES, odd_dir)
 
 
-@pytest.mark.parametrize(
-    "name, job_type",
-    {
-        "stream_latency_windows": LatencyMonitor,
-        "stream_transfer_receipts": ReceiptMatcher,
-        "stream_study_sessions": StudySessions,
-    }.items(),
-)
-def test_a_lateness_limit_frees_state_and_changes_nothing_for_rows_within_it(
-    spark, odd_rows, odd_dir, tmp_path, name, job_type
-):
-    job, removed = job_type(spark, str(tmp_path / "output"), max_lateness=timedelta(hours=1)), 0
-    for is_later in (False, True):
-        for table in STREAMED_TABLES[name]:
-            rows = [row for row in odd_rows[table] if ((row.get("sent_at") or row["received_at"]).day > 12) == is_later]
-            write_rows(table, rows, tmp_path / f"{table}.parquet" / f"{is_later}.parquet")
-        query = job.start(*(stream_table(spark, str(tmp_path), table) for table in STREAMED_TABLES[name]))
-        query.awaitTermination()
-        removed += sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators)
-    assert removed > 3 * sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
-    assert_matches_sql(job.result(), getattr(streams_sql, name.upper()), odd_dir)
+def test_a_streamed_document_joins_the_store_and_replaces_none_of_its_own(spark, empty_dir, tmp_path):
+    # The site and its documents are made up for the test.
+    answer = {"status_code": 200, "content_type": "application/pdf", "body": pdf_of("streamed")}
+    responses = [answer | {"response_id": n, "url": f"https://site.example/K{n}.pdf"} for n in (1, 2)]
+    write_rows("http_responses", responses, tmp_path / "http_responses.parquet/0.parquet")
+    store = make_files(tmp_path / "store", {"raw/K1.pdf": pdf_of("downloaded")})
+    job = DocumentIntake(store, read_table(spark, empty_dir, "stored_objects"))
+    stored = job.catch_up(stream_table(spark, str(tmp_path), "http_responses"))
+    assert rows_of(stored, "object_name") == [("raw/K2.pdf",)]
+    assert rows_of(stored_document_ids(spark, store)) == [("K1",), ("K2",)]
+    texts = convert_documents(spark, f"{store}/raw", f"{store}/text", dry_run=False, tools=PLAIN_TOOLS)
+    assert rows_of(texts, "text_name", "text") == [("K1.txt", "downloaded"), ("K2.txt", "streamed")]
+
+
+def test_a_batch_reads_only_the_days_that_it_touches(spark, tmp_path):
+    def moments(*times):
+        return spark.createDataFrame([(time,) for time in times], "at timestamp_ntz")
+
+    log, noons = DayLog(spark, str(tmp_path), "at"), [datetime(2025, 3, day, 12) for day in range(1, 29)]
+    log.record(moments(*noons), timedelta(0))
+    late = datetime(2025, 3, 9, 23, 55)
+    nearby = log.record(moments(late), timedelta(minutes=10))
+    assert rows_of(nearby) == [(noons[8],), (late,), (noons[9],)] and len(nearby.inputFiles()) == 3

@@ -124,3 +124,37 @@ def test_a_large_exam_is_expanded_whole_in_chunks(spark, pool):
     exams = synthetic.generate_exams(synthetic.exam_requests(spark, 1, num_images=22))
     slots = rows_of(synthetic.exam_images(exams, pool, images_per_chunk=7), "image_index", "image_path")
     assert slots == [(index, f"images/{'ab'[index % 2]}") for index in range(22)]
+
+
+def test_sex_and_laterality_go_on_cycling_from_exam_to_exam(spark, pool):
+    requests = synthetic.exam_requests(spark, 6, num_images=1, image_paths=["images/b"])
+    images = synthetic.expand_exams(synthetic.generate_exams(requests), pool)
+    expected = [(n, "FM"[n % 2], ["", "L", "R"][n % 3], b"123456") for n in range(6)]
+    assert rows_of(images, "exam_id", "patient_sex", "laterality", "pixel_data") == expected
+
+
+def test_a_chosen_path_picks_the_image_and_is_no_attribute(spark, pool):
+    made = synthetic.generate_instances(spark, 2, pool, image_path="images/b")
+    assert [(row.pixel_data, row.extra) for row in made.collect()] == [(b"123456", {})] * 2
+
+
+def test_each_named_image_is_wrapped_with_its_requests_overrides(spark, pool):
+    requests = [
+        {"exam_id": -1, "num_images": 0, "image_paths": ["images/b", None, "images/a", "missing", "images/b"]},
+        {"exam_id": 2, "image_paths": ["images/b"], "image_attrs": {"IssuerOfPatientID": None, "KVP": "9"}},
+        {"exam_id": 3, "num_images": 4},
+    ]
+    made = synthetic.wrap_images(table(spark, "exam_requests", requests), pool)
+    assert rows_of(made, "exam_id", "entry_no", "pixel_data", "institution_name", "manufacturer", "extra.KVP") == [
+        *((-1, n, None if n % 4 else b"123456", "FAKE INSTITUTION Clinic 1", None, None) for n in range(5)),
+        (2, 0, b"123456", None, None, "9"),
+    ]
+    assert len(set(rows_of(made, "sop_instance_uid"))) == 6
+
+
+def test_the_uses_of_one_image_are_spread_over_many_tasks(spark, pool):
+    instances = spark.range(4_000).withColumn("image_path", F.lit("images/b"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        attached = synthetic.attach_pixels(instances, pool, F.col("id"), task_bytes=100_000)
+        per_task = rows_of(attached.groupBy(F.spark_partition_id()).agg(F.count("pixel_data").alias("n")), "n")
+    assert sum(n for (n,) in per_task) == 4_000 and max(per_task)[0] < 800
