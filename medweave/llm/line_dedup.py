@@ -27,12 +27,16 @@ MIN_SIMILARITY = 0.8
 RUN_LINES = 200
 
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
+# One sum counts four bits of the hashes, in lanes of 16 bits. These are the lowest bits of the lanes, and the
+# number of votes, as a power of two, that a lane can take.
+_LANES = 0x0001_0001_0001_0001
+_VOTE_BITS = 14
 _CHANCE_BUCKET_SIZE = 64
 _CHUNK_SIZES = (200, 2_000)
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), f"[^{_WORD_CHARACTERS}]+"), "")
+    return F.regexp_extract_all(F.lower(line), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
 
 
 def _lines() -> Column:
@@ -43,24 +47,25 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     """``(place, fingerprint)`` for each distinct normalised line with a word; ``place`` is its first occurrence.
 
     Each bit of the fingerprint is the majority of that bit in the words' hashes, the least hash breaking a tie.
+    A line with more than 16,384 distinct words has a fingerprint for each so many, and any of them may match.
     """
 
     def described(line: Column) -> Column:
         hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
         return let(hashes, lambda words: F.struct(F.xxhash64(words).alias("digest"), words.alias("hashes")))
 
-    # With the task among the keys, the votes of endlessly repeated rows cannot add up to an overflow.
-    keyed = docs.select(document_key().alias("key"), "text", F.spark_partition_id().alias("task"))
-    lines = keyed.select("key", "task", F.posexplode(F.transform(_lines(), described)).alias("line_no", "line"))
-    words = lines.select("key.*", "line_no", "task", "line.digest", F.explode(F.array_distinct("line.hashes")).alias("h"))
-    # One sum counts two bits, in its low and its high half.
-    votes = (F.expr(f"sum(shiftrightunsigned(h, {bit}) & {2**32 + 1}) AS ones_{bit}") for bit in range(32))
-    counted = words.groupBy(words.columns[:-1]).agg(F.count("*").alias("words"), F.min("h").alias("least"), *votes)
-    ones = [f"ones_{bit} & {2**32 - 1}" for bit in range(32)] + [f"shiftright(ones_{bit}, 32)" for bit in range(32)]
-    bits = (
-        f"if(2 * ({votes_for}) + (shiftright(least, {bit}) & 1) > words, shiftleft(1L, {bit}), 0L)"
-        for bit, votes_for in enumerate(ones)
+    keyed = docs.select(document_key().alias("key"), "text", F.monotonically_increasing_id().alias("row"))
+    lines = keyed.select("key", "row", F.posexplode(F.transform(_lines(), described)).alias("line_no", "line"))
+    word = F.posexplode(F.array_distinct("line.hashes")).alias("word_no", "hash")
+    words = lines.select("key.*", "row", "line_no", "line.digest", word)
+    counted = words.groupBy(*words.columns[:-2], F.shiftright("word_no", _VOTE_BITS)).agg(
+        F.expr(f"({2**_VOTE_BITS - 1} - shiftright(count(*), 1)) * {_LANES} AS handicap"),
+        F.expr("if(count(*) & 1 = 0, zeroifnull(min(hash)), 0) AS tie"),
+        *(F.expr(f"zeroifnull(sum(shiftright(hash, {bit}) & {_LANES})) AS ones_{bit}") for bit in range(16)),
     )
+    # With the handicap, just a majority reaches the top of its lane. A test per bit would be too much code to compile.
+    tallies = (f"ones_{bit} + (shiftright(tie, {bit}) & {_LANES}) + handicap" for bit in range(16))
+    bits = (f"shiftleft(shiftright({tally}, {_VOTE_BITS}) & {_LANES}, {bit})" for bit, tally in enumerate(tallies))
     place = F.struct(F.struct(*keyed.select("key.*").columns).alias("key"), "line_no")
     occurrences = counted.select("digest", F.expr(" | ".join(bits)).alias("fingerprint"), place.alias("place"))
     return occurrences.groupBy("digest", "fingerprint").agg(F.min("place").alias("place")).drop("digest")
