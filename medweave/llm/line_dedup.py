@@ -32,7 +32,8 @@ _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 _LANES = 0x0001_0001_0001_0001
 _VOTE_BITS = 14
 _CHANCE_BUCKET_SIZE = 64
-_CHUNK_SIZES = (200, 2_000)
+# Ways to cut a line into chunks, cheapest first, each with the distance up to which chunks are compared.
+_CHUNKINGS = {r"(?s).\S{0,50}": 50, "(?s).{1,80}": 20, "(?s).{1,1000}": 200}
 
 
 def _words(line: Column) -> Column:
@@ -119,22 +120,20 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     an upper bound at linear cost, which is tried first and confirms almost every true pair.
     """
 
-    def allowance(length: Column) -> Column:
-        return (length * (1 - min_similarity) + 1e-6).cast("int")
-
-    def by_chunks(size: int) -> Column:
+    def by_chunks(pattern: str, limit: int) -> Column:
         def distance(left: Column, right: Column) -> Column:
-            within = F.nullif(F.call_function("levenshtein", left, right, allowance(F.lit(size))), F.lit(-1))
-            return F.when(left == right, 0).otherwise(F.coalesce(within, F.greatest(F.length(left), F.length(right))))
+            at_most = F.greatest(F.length(left), F.length(right))
+            measured = let(F.levenshtein(left, right, limit), lambda found: F.when(found >= 0, found))
+            return F.when(left == right, 0).otherwise(F.coalesce(measured, at_most))
 
-        chunks = (F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), 0) for text in (one, other))
+        chunks = (F.regexp_extract_all(text, F.lit(pattern), 0) for text in (one, other))
         return F.aggregate(F.zip_with(*chunks, distance), F.lit(0), lambda total, part: total + part)
 
-    longer = F.greatest(F.length(one), F.length(other))
-    verdict = F.when(F.abs(F.length(one) - F.length(other)) > allowance(longer), False)
-    for size in _CHUNK_SIZES:
-        verdict = verdict.when((longer > size) & (by_chunks(size) <= allowance(longer)), True)
-    return verdict.otherwise(F.call_function("levenshtein", one, other, allowance(longer)) >= 0)
+    allowed = (F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-6).cast("int")
+    verdict = F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
+    for pattern, limit in _CHUNKINGS.items():
+        verdict = verdict.when(by_chunks(pattern, limit) <= allowed, True)
+    return verdict.otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
