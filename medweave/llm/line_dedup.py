@@ -175,7 +175,7 @@ def first_occurrences(
     min_similarity: float = MIN_SIMILARITY,
     run_lines: int = RUN_LINES,
 ) -> DataFrame:
-    """The ``(key, line_no)`` of the one occurrence that stays of each group of lines."""
+    """``(key, line_nos)``: which lines of a document are the one occurrence that stays of their group."""
     lines, line_count = materialize_counted(distinct_lines(docs))
     entries = materialize(_crowded(lines, block_masks(line_count, max_distance), max_distance))
     texts = materialize(_normalised_texts(docs, entries))
@@ -188,8 +188,11 @@ def first_occurrences(
     chained = joined_by(alone, _neighbours(entries, max_distance, run_lines))
     groups = joined_by(chained, _still_apart(entries, chained, max_distance))
     release(entries, texts, chained)
-    repeats = groups.where("node != group").select(F.col("node").alias("place"))
-    return lines.join(repeats, "place", "left_anti").select("place.*")
+    repeats = groups.where("node != group").select("node.key.*", F.col("node.line_no").alias("repeat"))
+    places = lines.select("place.key.*", "place.line_no").unionByName(repeats, allowMissingColumns=True)
+    key_fields = repeats.columns[:-1]
+    staying = F.array_except(F.collect_list("line_no"), F.collect_list("repeat")).alias("line_nos")
+    return places.groupBy(key_fields).agg(staying).select(F.struct(*key_fields).alias("key"), "line_nos")
 
 
 def dedup_lines(
@@ -215,7 +218,7 @@ def dedup_lines(
         raise ValueError("max_distance must be between 0 and 63")
     kept, lines = unused_name(docs, "_kept"), unused_name(docs, "_lines")
     firsts = first_occurrences(docs, max_distance, min_similarity, run_lines)
-    marked = with_facts(docs, document_key(), firsts.groupBy("key").agg(F.collect_list("line_no").alias(kept)))
+    marked = with_facts(docs, document_key(), firsts.withColumnRenamed("line_nos", kept))
     wordless = F.transform(lines, lambda line, n: F.when(~line.rlike(f"[{_WORD_CHARACTERS}]"), n))
     staying = F.sort_array(F.concat(F.coalesce(kept, F.array()), F.array_compact(wordless)))
     outputs = {
