@@ -92,7 +92,7 @@ def _distance(one: Column, other: Column) -> Column:
 def _crowded(lines: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """``(bucket, fingerprint, node)`` for each line and each bucket in which another line is close to it."""
     bucket = F.explode(F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks)))
-    entries = lines.groupBy("fingerprint").count().select(bucket.alias("bucket"), "fingerprint", "count")
+    entries = lines.groupBy("fingerprint").count().withColumn("bucket", bucket)
     distance = _distance(F.col("own.fingerprint"), F.col("other.fingerprint"))
     another = (distance > 0) | (F.col("own.count") + F.col("other.count") > 2)
     close = (F.col("own.bucket") == F.col("other.bucket")) & (distance <= max_distance) & another
