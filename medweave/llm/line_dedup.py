@@ -162,7 +162,8 @@ def _still_apart(entries: DataFrame, groups: DataFrame, max_distance: int) -> Da
     grouped = entries.join(groups, "node")
     sizes = grouped.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    outsiders = split_join(grouped, largest, "bucket").where("group != largest")
+    # Stored, because Spark splits a hot bucket only in a join that does not feed another on the same key.
+    outsiders = materialize(split_join(grouped, largest, "bucket").where("group != largest"))
     others = grouped.select("bucket", "node", "fingerprint", "group")
     pairs = split_join(others.toDF("bucket", "other", "other_fingerprint", "other_group"), outsiders, "bucket")
     close = _distance(F.col("fingerprint"), F.col("other_fingerprint")) <= max_distance
