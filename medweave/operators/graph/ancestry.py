@@ -1,10 +1,12 @@
 """What each device rests on, and what rests on it. Paths may have any length and may run in circles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medweave.operators.graph.iteration import FRESH, KNOWN, PASSED_ON, follow, settle, walk
-from medweave.operators.graph.model import CHAIN_SEPARATOR, degrees, edge_ends, reverse, without_self_loops
+from medweave.operators.graph.model import CHAIN_SEPARATOR, EDGE_KEYS, degrees, edge_ends, reverse, without_self_loops
 from medweave.operators.skew import split_join, union_all
 from medweave.sources.scratch import materialize
 
@@ -111,17 +113,17 @@ def generations(edges: DataFrame, dates: DataFrame) -> DataFrame:
     return chains.groupBy(F.col("node").alias("device")).agg(longest).select("device", "longest.*")
 
 
-def estimate_descendants(edges: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
-    """Per node, its ``direct`` descendants and an estimate of all its ``descendants``.
+def reaching_sketches(links: DataFrame, log_size: int, salt: int = 0, within: Sequence[str] = ()) -> DataFrame:
+    """Per node, a theta ``sketch`` of itself and all nodes with a path to it; apart for each value of ``within``.
 
-    Each node holds a theta sketch of itself and its descendants and passes it up to its predicates until
-    no sketch changes. A sketch has a fixed greatest size, so no ancestry is ever listed.
+    Sketches are passed along the links until none changes. One has at most ``2**log_size`` hashes, so no ancestry
+    is ever listed, and equal sets have equal sketches.
     """
-    edges = materialize(edges)
-    upward = reverse(without_self_loops(edges))
+    keys = ["node", *within]
 
     def step(rows: DataFrame) -> DataFrame:
-        return follow(rows, upward).groupBy("node").agg(F.theta_union_agg("sketch", log_size).alias("sketch"))
+        moved = follow(rows, without_self_loops(links), within)
+        return moved.groupBy(keys).agg(F.theta_union_agg("sketch", log_size).alias("sketch"))
 
     def keep_best(rows: DataFrame) -> DataFrame:
         known, passed_on, merged = (
@@ -129,11 +131,18 @@ def estimate_descendants(edges: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> D
             for news in (KNOWN, PASSED_ON, FRESH)
         )
         news = F.when(merged == known, KNOWN).when(merged == passed_on, PASSED_ON).otherwise(FRESH)
-        return rows.groupBy("node").agg(merged.alias("sketch"), news.alias("news"))
+        return rows.groupBy(keys).agg(merged.alias("sketch"), news.alias("news"))
 
     # Sketches ignore the empty string, so they are given the id's hash.
-    own_sketch = F.theta_sketch_agg(F.xxhash64("id"), log_size).alias("sketch")
-    sketches = settle(edge_ends(edges).groupBy(F.col("id").alias("node")).agg(own_sketch), step, keep_best)
+    own_sketch = F.theta_sketch_agg(F.xxhash64("node", F.lit(salt)), log_size).alias("sketch")
+    nodes = links.select(F.explode(F.array(*EDGE_KEYS)).alias("node"), *within)
+    return settle(nodes.groupBy(keys).agg(own_sketch), step, keep_best)
+
+
+def estimate_descendants(edges: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Per node, its ``direct`` descendants and an estimate of all its ``descendants``."""
+    edges = materialize(edges)
+    sketches = reaching_sketches(reverse(edges), log_size)
     estimates = sketches.select("node", (F.theta_sketch_estimate("sketch") - 1).alias("estimate"))
     return degrees(edges).join(estimates, "node").select(
         "node", F.col("cited_by").alias("direct"), F.greatest("estimate", "cited_by").alias("descendants")

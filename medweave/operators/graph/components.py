@@ -6,12 +6,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medweave.functions.text import sha256
+from medweave.operators.graph.ancestry import reaching_sketches
 from medweave.operators.graph.groups import at_both_ends, collapse, compose, name_groups, own_groups
-from medweave.operators.graph.iteration import HOPS_PER_PASS, follow, settle, walk
-from medweave.operators.graph.model import EDGE_KEYS, degrees, edge_ends, reverse, without_self_loops
+from medweave.operators.graph.iteration import HOPS_PER_PASS, follow, walk
+from medweave.operators.graph.model import EDGE_KEYS, degrees, reverse, without_self_loops
 from medweave.operators.skew import split_join, tagged_union, union_all
 from medweave.sources.scratch import materialize, materialize_counted, release
 
+# A node tells its relatives by at most 2**8 hashes in each direction.
+RELATIVES_LOG_SIZE = 8
+
 
 class Condensation(NamedTuple):
     """A graph with each loop group taken as one node, which leaves no cycle."""
@@ -70,46 +75,39 @@ def _peeled(links: DataFrame) -> DataFrame:
     return at_both_ends(links, passed_through, "left_semi")
 
 
-def _first_relatives(links: DataFrame, salt: int) -> DataFrame:
-    """``(node, ancestor, descendant)``: the first of each, the node included, in a random order."""
-    both_ways = tagged_union({True: links, False: reverse(links)}, "down")
-
-    def step(rows: DataFrame) -> DataFrame:
-        return follow(rows, both_ways, ["down"]).groupBy("node", "down").agg(F.min("first").alias("first"))
+def _relatives(links: DataFrame, log_size: int, salt: int) -> DataFrame:
+    """Per node, a digest of the sketches of its ancestors and descendants, ``kin``, and one of their common part.
 
-    def keep_best(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy("node", "down").agg(F.min(F.struct("first", "news")).alias("best"))
-        return best.select("node", "down", "best.*")
-
-    seeds = edge_ends(links).select("id", F.explode(F.lit([True, False])), _shuffled("id", salt))
-    return settle(seeds.toDF("node", "down", "first"), step, keep_best).groupBy("node").agg(
-        F.max(F.when(F.col("down"), F.col("first.id"))).alias("ancestor"),
-        F.max(F.when(~F.col("down"), F.col("first.id"))).alias("descendant"),
+    Both include the node itself, so the common part is from its strongly connected component. It serves as that
+    component's name, ``group``, and is null if the sketches have kept none of its members.
+    """
+    sketches = reaching_sketches(tagged_union({True: links, False: reverse(links)}, "down"), log_size, salt, ["down"])
+    ancestors, descendants = (F.max(F.when(F.col("down") == down, F.col("sketch"))) for down in (True, False))
+    common = F.theta_intersection(ancestors, descendants)
+    return sketches.groupBy("node").agg(
+        sha256(F.concat(ancestors, descendants)).alias("kin"),
+        F.when(F.theta_sketch_estimate(common) > 0, sha256(common)).alias("group"),
     )
 
 
-def links_on_cycles(edges: DataFrame) -> DataFrame:
+def links_on_cycles(edges: DataFrame, log_size: int = RELATIVES_LOG_SIZE) -> DataFrame:
     """``(source, target, group)`` of the edges, self-loops aside, that lie on a cycle.
 
-    ``group`` is some member of the edge's strongly connected component. Most citations point back in time,
-    so loose ends are first peeled off, for as long as that halves the links. Then each node learns its first
-    ancestor and first descendant in a random order. All members of a component agree on both, so links whose
-    ends disagree are dropped; and where the two are one node, that node's component is found. This repeats
-    until no link is undecided.
+    ``group`` is a name for the edge's strongly connected component. Most citations point back in time, so loose
+    ends are first peeled off, for as long as that takes a third of the links. Then each node learns its
+    ``_relatives``. All members of a component have the same, so links whose ends disagree are dropped. A component
+    that is still unnamed is small beside its ancestry; with those links gone it is looked for again.
     """
     before, (links, remaining) = math.inf, materialize_counted(_peeled(without_self_loops(edges)))
-    while 0 < 2 * remaining <= before:
+    while 0 < 3 * remaining <= 2 * before:
         before, (links, remaining) = remaining, _in_place_of(links, _peeled(links))
-    found, undecided = [], F.col("group") != F.col("source_descendant")
+    found, unnamed = [], F.isnull("group")
     while remaining or not found:
-        agreeing, remaining = materialize_counted(
-            at_both_ends(links, _first_relatives(links, salt=len(found)))
-            .where("source_ancestor = target_ancestor AND source_descendant = target_descendant")
-            .select(*EDGE_KEYS, F.col("source_ancestor").alias("group"), "source_descendant"),
-            undecided,
-        )
-        found.append(agreeing.where(~undecided).select(*EDGE_KEYS, "group"))
-        links = agreeing.where(undecided).select(*EDGE_KEYS)
+        agreeing = at_both_ends(links, _relatives(links, log_size, salt=len(found))).where("source_kin = target_kin")
+        named = agreeing.select(*EDGE_KEYS, F.coalesce("source_group", "target_group").alias("group"))
+        stored, remaining = materialize_counted(named, unnamed)
+        found.append(stored.where(~unnamed))
+        links = stored.where(unnamed).drop("group")
     return union_all(found)
 
 

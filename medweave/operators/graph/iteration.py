@@ -54,15 +54,14 @@ def walk(start: DataFrame, step: Step, max_hops: float = math.inf) -> DataFrame:
 def settle(seeds: DataFrame, step: Step, keep_best: Step) -> DataFrame:
     """Spread ``seeds`` by ``step`` until nothing improves, and return the best rows.
 
-    ``keep_best`` merges the competing rows of a ``node``. They carry ``news``, and a merged row must have the least
-    at which it could have been had. A pass merges only at the nodes that it reaches, and stores only what improved.
+    ``keep_best`` merges competing rows. They carry ``news``, and a merged row must have the least at which it could
+    have been had. A pass stores only the rows that it improved.
     """
     changes = [frontier := materialize(seeds)]
     while True:
         _, *passed_on, newest = _steps(frontier, step, HOPS_PER_PASS)
-        offered = tagged_union({PASSED_ON: union_all(passed_on), FRESH: newest}, "news")
-        rivals = split_join(union_all(changes), offered.select("node").distinct(), "node", "left_semi")
-        best = keep_best(rivals.withColumn("news", F.lit(KNOWN)).unionByName(offered))
+        rivals = {KNOWN: union_all(changes), PASSED_ON: union_all(passed_on), FRESH: newest}
+        best = keep_best(tagged_union(rivals, "news"))
         improved, fresh = materialize_counted(best.where(F.col("news") != KNOWN), F.col("news") == FRESH)
         changes.append(improved.drop("news"))
         if not fresh:

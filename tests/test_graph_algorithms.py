@@ -51,16 +51,24 @@ def test_the_countless_paths_between_two_cycles_are_not_explored(spark):
     assert_rows(cycles.simple_cycles(edges_of(spark, ladder + loops)), [(["l0", "r0"],), (["l40", "r40"],)])
 
 
-@pytest.mark.parametrize("seed", [5, 6])
-def test_links_on_cycles_in_a_random_tangle(spark, seed):
-    draw = random.Random(seed)
+@pytest.mark.parametrize("log_size", [4, components.RELATIVES_LOG_SIZE])
+def test_links_on_cycles_in_a_random_tangle(spark, log_size):
+    draw = random.Random(5)
     pairs = {(f"n{n}", f"n{n + draw.choice([-2, -1, 1, 2, 3])}") for n in range(40) for _ in range(2)}
     reach = reachable(pairs)
-    found = rows_of(components.links_on_cycles(edges_of(spark, pairs)))
+    found = rows_of(components.links_on_cycles(edges_of(spark, pairs), log_size))
     assert [(a, b) for a, b, _ in found] == sorted((a, b) for a, b in pairs if a in reach[b])
     assert all((g == h) == (reach[a] == reach[b]) for (a, _, g), (b, _, h) in combinations(found, 2))
 
 
+def test_small_components_are_found_between_two_that_fill_the_sketches(spark):
+    large = both_ways((hub, f"{hub}{n}") for hub in "ab" for n in range(300))
+    small = both_ways((f"x{n}", f"y{n}") for n in range(5))
+    through = [edge for n in range(5) for edge in pairwise(["a", f"x{n}", f"z{n}", "b"])]
+    found = components.links_on_cycles(edges_of(spark, [*large, *small, *through]), log_size=4)
+    assert rows_of(found, "source", "target") == sorted(large | small) and len(set(rows_of(found, "group"))) == 7
+
+
 def test_ancestors_along_a_long_ring(spark):
     ring = chain(69) + [("n0069", "n0000")]
     expected = [(f"n{(n + hops) % 70:04d}", f"n{n:04d}", hops) for n in range(70) for hops in range(1, 70)]
