@@ -33,21 +33,28 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_facts(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
+def _keyed(rows: DataFrame, key: Column, other: DataFrame, once: bool) -> tuple[DataFrame, str]:
+    """The rows with their key in a new column, and its name.
+
+    The key gets exactly the type that it has in ``other``, so that dropping repeats and joining share one shuffle.
+    """
+    name = unused_name(rows, "_key")
+    keyed = rows.withColumn(name, key.cast(other.schema["key"].dataType))
+    return keyed.dropDuplicates([name]) if once else keyed, name
+
+
+def with_facts(rows: DataFrame, key: Column, facts: DataFrame, once: bool = False) -> DataFrame:
     """Give each row the other columns of the one row of ``facts(key, ...)`` with its key, or nulls.
 
-    They replace any columns of the same names. A struct as key matches even where its fields are null.
+    They replace any columns of the same names. A struct as key matches even where its fields are null. With
+    ``once``, one row stands for all that have the same key.
     """
-    own, found = unused_name(rows, "_key"), unused_name(rows, "_found")
-    packed = facts.select(F.struct("*").alias(found))
-    joined = rows.withColumn(own, key).join(packed, F.col(own) == F.col(found)["key"], "left")
+    (keyed, own), found = _keyed(rows, key, facts, once), unused_name(rows, "_found")
+    joined = keyed.join(facts.select(F.struct("*").alias(found)), F.col(own) == F.col(found)["key"], "left")
     return joined.withColumns({name: F.col(found)[name] for name in facts.columns if name != "key"}).drop(own, found)
 
 
 def having_key(rows: DataFrame, key: Column, wanted: DataFrame, once: bool = False) -> DataFrame:
     """The rows whose key is in ``wanted(key)``; with ``once``, one row for each such key."""
-    own = unused_name(rows, "_key")
-    keyed = rows.withColumn(own, key)
-    if once:
-        keyed = keyed.dropDuplicates([own])
+    keyed, own = _keyed(rows, key, wanted, once)
     return keyed.join(wanted.select(F.col("key").alias(own)), own, "left_semi").drop(own)

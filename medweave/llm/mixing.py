@@ -142,8 +142,7 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as ``plan_mix`` has it. One of any repeated rows stands for the copies of them all."""
-    key, copies = unused_name(docs, "_row"), unused_name(docs, "_copies")
+    copies = unused_name(docs, "_copies")
     wanted = plan.groupBy("key").agg(F.sum("copies").alias(copies))
-    distinct = docs.withColumn(key, _row_key()).dropDuplicates([key])
-    counted = with_facts(distinct, F.col(key), wanted).where(F.col(copies) > 0)
-    return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(key, copies)
+    counted = with_facts(docs, _row_key(), wanted, once=True).where(F.col(copies) > 0)
+    return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(copies)
