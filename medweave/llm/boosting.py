@@ -48,7 +48,9 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _grow(rows: np.ndarray, errors: np.ndarray, weights: np.ndarray, depth: int, rate: float) -> tuple[Tree, np.ndarray]:
+def _grow(
+    rows: np.ndarray, errors: np.ndarray, weights: np.ndarray, depth: int, rate: float
+) -> tuple[Tree, np.ndarray]:
     """The tree that takes the best Newton step, level by level, and its value for each row."""
     count, width = rows.shape
     nodes, features, limits = np.zeros(count, np.intp), [], []
@@ -86,7 +88,8 @@ def fit_trees(
     margins, trees = np.zeros(len(rows)), []
     for _ in range(count):
         predicted = _sigmoid(margins)
-        tree, values = _grow(rows, (labels - predicted) * ~held_out, predicted * (1 - predicted) * ~held_out, depth, rate)
+        errors, weights = (labels - predicted) * ~held_out, predicted * (1 - predicted) * ~held_out
+        tree, values = _grow(rows, errors, weights, depth, rate)
         margins += values
         trees.append(tree)
     slope, intercept = _calibration(margins[held_out], labels[held_out]).tolist()

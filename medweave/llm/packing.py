@@ -48,7 +48,8 @@ def _repack(pool: DataFrame, partitions: int, step: int, capacity: int) -> DataF
         exchanged = (np.bincount(places, lengths)[places] < capacity) & (len(names) > bound)
         columns = {"key": keys, "length": lengths, "sequence_id": sequence_ids, "offset": offsets}
         totals = {"partition": partition[0], "sequences": len(names), "lower_bound": bound, "saved": saved}
-        return pa.table(columns | {"exchanged": exchanged} | {name: np.full(len(keys), n) for name, n in totals.items()})
+        repeated = {name: np.full(len(keys), total) for name, total in totals.items()}
+        return pa.table(columns | {"exchanged": exchanged} | repeated)
 
     dealt = pool.withColumn("partition", F.pmod(F.xxhash64("sequence_id", F.lit(step)), F.lit(partitions)))
     # The rows are so narrow that adaptive execution would otherwise put many partitions in one task.

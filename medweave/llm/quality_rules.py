@@ -125,8 +125,8 @@ def host_verdicts(outcomes: DataFrame, max_failure_rate: float) -> DataFrame:
 
     The rate is the posterior mean. A host is rejected if that exceeds the limit by two standard deviations.
     """
-    named = outcomes.where("host IS NOT NULL")
-    hosts = materialize(named.groupBy("host").agg(F.count("*").alias("documents"), F.count_if("failed").alias("failures")))
+    by_host = outcomes.where("host IS NOT NULL").groupBy("host")
+    hosts = materialize(by_host.agg(F.count("*").alias("documents"), F.count_if("failed").alias("failures")))
     alpha, beta = beta_prior(hosts)
     evidence = F.col("documents") + alpha + beta
     rate = (F.col("failures") + alpha) / evidence

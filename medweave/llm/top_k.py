@@ -7,13 +7,16 @@ range to the bin that holds its kth score, until the range is one value. A last
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from medweave.functions.generic import quotient
+from medweave.operators.skew import spread
 from medweave.sources.scratch import materialize, materialize_counted, release
 
 BINS = 512
@@ -81,31 +84,21 @@ def _finalists(queries: pa.Table, scores: np.ndarray, ids: np.ndarray) -> dict[s
     """The scores above each query's kth, and of those equal to it as many as are wanted, least ids first."""
     query, query_id, kth, wanted = _columns(queries, "query", "query_id", "low", "wanted")
     ties = scores == kth
-    rows, places = np.nonzero((scores > kth) | (ties & (ties.cumsum(axis=1) <= wanted)))
-    return {"query": query[rows, 0], "query_id": query_id[rows, 0], "vec_id": ids[places], "score": scores[rows, places]}
+    rows, cells = np.nonzero((scores > kth) | (ties & (ties.cumsum(axis=1) <= wanted)))
+    return {"query": query[rows, 0], "query_id": query_id[rows, 0], "vec_id": ids[cells], "score": scores[rows, cells]}
 
 
-class _Grid:
-    """Brings every block of queries together with every block of candidates."""
+class _Grid(NamedTuple):
+    """Brings every block of queries together with every block of the candidates, whose vectors have this width."""
 
-    def __init__(self, candidates: DataFrame, query_count: int, candidate_count: int, width: int, block_values: int):
-        rows_per_block = max(block_values // max(width, 1), 1)
-        self._query_blocks = max(math.ceil(query_count / rows_per_block), 1)
-        self._candidate_blocks = max(math.ceil(candidate_count / rows_per_block), 1)
-        self._width = width
-        self._candidates = candidates
-
-    def _dealt(self, rows: DataFrame, row_no: str, own: int, others: int, tile: Callable) -> DataFrame:
-        block = F.pmod(F.xxhash64(row_no), F.lit(own))
-        copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1))))
-        spark = rows.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return copies.withColumn("tile", tile(block, F.col("other"))).repartition(tasks, "tile").groupBy("tile")
+    candidates: DataFrame
+    width: int
+    query_blocks: int
+    candidate_blocks: int
 
     def score(self, queries: DataFrame, report: Report, *columns: str) -> DataFrame:
         """The rows, with these long columns, that ``report`` makes of all scores."""
-        width, across = self._width, self._candidate_blocks
-        schema = pa.schema({name: pa.int64() for name in columns})
+        width, schema = self.width, pa.schema({name: pa.int64() for name in columns})
 
         def run(some_queries: pa.Table, candidates: pa.Table) -> pa.Table:
             if not (len(some_queries) and len(candidates)):
@@ -115,9 +108,21 @@ class _Grid:
             slices = _scored(some_queries, candidates, width)
             return pa.concat_tables(pa.table(report(some, scores, ids), schema) for some, scores in slices)
 
-        left = self._dealt(queries, "query", self._query_blocks, across, lambda own, other: own * across + other)
-        right = self._dealt(self._candidates, "row", across, self._query_blocks, lambda own, other: other * across + own)
-        return left.cogroup(right).applyInArrow(run, ", ".join(f"{name} long" for name in columns))
+        left = self._tiles(queries, _own("query", self.query_blocks), _every(self.candidate_blocks))
+        right = self._tiles(self.candidates, _every(self.query_blocks), _own("row", self.candidate_blocks))
+        return left.cogroup(right).applyInArrow(run, from_arrow_schema(schema))
+
+    def _tiles(self, rows: DataFrame, query_block: Column, candidate_block: Column) -> GroupedData:
+        tile = {"query_block": query_block, "candidate_block": candidate_block}
+        return spread(rows.withColumns(tile), *tile).groupBy(*tile)
+
+
+def _own(row_no: str, blocks: int) -> Column:
+    return F.pmod(F.hash(row_no), F.lit(blocks))
+
+
+def _every(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
 def _narrowed(ranges: DataFrame, histograms: DataFrame) -> DataFrame:
@@ -157,7 +162,9 @@ def top_k(
     figures = F.count("*"), F.zeroifnull(F.max(F.size("vector"))), F.zeroifnull(F.max("norm"))
     query_count, query_width, _ = queries.agg(*figures).first()
     candidate_count, candidate_width, longest = candidates.agg(*figures).first()
-    grid = _Grid(candidates, query_count, candidate_count, max(query_width, candidate_width), block_values)
+    width = max(query_width, candidate_width, 1)
+    blocks = (max(math.ceil(count * width / block_values), 1) for count in (query_count, candidate_count))
+    grid = _Grid(candidates, width, *blocks)
 
     # No inner product exceeds the product of the norms; the margin covers their rounding.
     bound = F.least(F.least(F.col("norm") * longest * 1.001 + 1, F.lit(float(2**62))).cast("long"), F.lit(MAX_SCORE))

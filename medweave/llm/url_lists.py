@@ -46,10 +46,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     labels = _labels(F.col("pattern"))
     usable = entries.where((F.size(labels) > 0) & F.col("dated").isNotNull() & F.col("action").isin(*ACTIONS))
-    moment = F.struct(_pattern(labels, _segments(F.col("pattern"))).alias("pattern"), F.col("dated").alias("valid_from"))
-    changes = keep_greatest(usable.select(moment.alias("at"), "action", "category"), "at", _precedence(), "category")
-    history = OrderedGroups(changes.select("at.pattern", "action", "category", "at.valid_from"), "pattern", "valid_from")
-    return history.following("valid_to", "valid_from").rows.where("action != 'remove'")
+    pattern = _pattern(labels, _segments(F.col("pattern")))
+    moment = F.struct(pattern.alias("pattern"), F.col("dated").alias("valid_from"))
+    winners = keep_greatest(usable.select(moment.alias("at"), "action", "category"), "at", _precedence(), "category")
+    changes = winners.select("at.pattern", "action", "category", "at.valid_from")
+    history = OrderedGroups(changes, "pattern", "valid_from").following("valid_to", "valid_from")
+    return history.rows.where("action != 'remove'")
 
 
 def _covering_patterns(captures: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
