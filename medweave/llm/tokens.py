@@ -5,7 +5,7 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, which is
 
 import os
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The bytes that can begin a white space character in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_BYTES_PER_CALL = 2**16
+_BYTES_PER_CALL = 2**11
 _PIECES_PER_BATCH = 1_000
 _PIECE = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -48,47 +48,58 @@ def _joined(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0] if bounds[0] else bounds
 
 
-def _word_starts(tokenizer: Tokenizer, data: np.ndarray) -> np.ndarray:
-    """Marks the places where text can be cut without changing its tokens, as far as they are known.
+class BatchEncoder:
+    """Gives exactly a tokenizer's ids, for many texts at a time.
 
-    The byte-level split always begins anew at a space that precedes a visible character.
+    Most words of a batch are repeats. A byte-level tokenizer always begins anew at a space that precedes a visible
+    character, so texts are cut there and only the distinct words go through it.
     """
-    starts = np.zeros(len(data) + 1, bool)
-    splitter = tokenizer.pre_tokenizer
-    byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    if byte_level and not splitter.add_prefix_space and tokenizer.normalizer is None:
-        visible = np.ones(256, bool)
-        added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
-        visible[_SPACE_LEADS + added] = False
-        starts[:-2] = (data[:-1] == ord(" ")) & visible[data[1:]]
-    return starts
-
-
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeBinaryArray:
-    """The ids of each word. The tokenizer's own results are bulky, so it is given a few words at a time."""
-    _, firsts = np.unique(_joined(words)[1][:-1] // _BYTES_PER_CALL, return_index=True)
-    ids, counts = [np.empty(0, ID_TYPE)], [0]
-    for first, last in zip(firsts, [*firsts[1:], len(words)]):
-        some = words[first:last].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
-        counts.extend(map(len, encoded))
-    return _cut_at(np.concatenate(ids), np.cumsum(counts) * ID_TYPE.itemsize)
-
-
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The ids of each text, exactly as the tokenizer gives them.
-
-    Most words of a batch are repeats, so only the distinct ones go through the tokenizer.
-    """
-    data, bounds = _joined(texts)
-    starts = _word_starts(tokenizer, data)
-    starts[bounds] = True
-    cuts = np.flatnonzero(starts)
-    words, first_words = _cut_at(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
-    word_ids, choices = _encode_each(tokenizer, words.dictionary), words.indices
-    for first, last in zip(first_words, first_words[1:]):
-        yield _joined(word_ids.take(choices[first:last]))[0].view(ID_TYPE)
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, splitter = tokenizer, tokenizer.pre_tokenizer
+        byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+        self._by_word = byte_level and not splitter.add_prefix_space and tokenizer.normalizer is None
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._visible = ~np.isin(np.arange(256), _SPACE_LEADS)
+        for number, added in tokenizer.get_added_tokens_decoder().items():
+            self._by_word &= not (added.lstrip or added.rstrip)
+            self._token_bytes[number], self._visible[added.content.encode()[0]] = len(added.content.encode()), False
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        if not self._by_word:
+            yield from map(self._plainly, texts.to_pylist())
+            return
+        data, bounds = _joined(texts)
+        starts = self._fresh_starts(data)
+        starts[bounds] = True
+        cuts = np.flatnonzero(starts)
+        words = _cut_at(data, cuts).dictionary_encode()
+        word_ids, choices = self._ids_of_words(words.dictionary), words.indices
+        for first, last in pairwise(np.searchsorted(cuts, bounds)):
+            yield _joined(word_ids.take(choices[first:last]))[0].view(ID_TYPE)
+
+    def _plainly(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    def _fresh_starts(self, data: np.ndarray) -> np.ndarray:
+        """For each place in some text, and its end, whether a cut there is known to change no token."""
+        starts = np.zeros(len(data) + 1, bool)
+        starts[:-2] = (data[:-1] == ord(" ")) & self._visible[data[1:]]
+        return starts
+
+    def _ids_of_words(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """A call costs more than a word, so words are encoded in runs and told apart by their tokens' lengths."""
+        data, bounds = _joined(words)
+        breaks = ~self._fresh_starts(data)[bounds] | (np.diff(bounds // _BYTES_PER_CALL, prepend=-1) > 0)
+        runs = (self._plainly(data[start:end].tobytes().decode()) for start, end in pairwise(bounds[breaks]))
+        ids = np.concatenate([np.empty(0, ID_TYPE), *runs])
+        return _cut_at(ids, np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right") * ID_TYPE.itemsize)
 
 
 def token_pieces(
@@ -102,8 +113,8 @@ def token_pieces(
     """
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
 
-    def pieces(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode_texts(tokenizer, batch["text"])):
+    def pieces(encoder: BatchEncoder, batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids = np.append(text_ids, ID_TYPE.type(end_id))
             stops = range(len(text_ids) % max_length + 1, len(ids) + 1, max_length)
             for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
@@ -112,11 +123,9 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = BatchEncoder(Tokenizer.from_str(definition))
         for batch in batches:
-            for rows in batched(pieces(tokenizer, batch), _PIECES_PER_BATCH):
+            for rows in batched(pieces(encoder, batch), _PIECES_PER_BATCH):
                 yield pa.record_batch(list(map(list, zip(*rows))), _PIECE)
 
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
