@@ -42,7 +42,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces
+    return pack_pieces(pieces.drop("ids")).pieces
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Documents as token ids, cut into pieces that fit a training sequence.
 
-Ids travel as binary values of little-endian unsigned 32-bit integers, which is also how trainers read them.
+Ids travel as binary values of little-endian unsigned integers, which is also how trainers read them.
 """
 
 import os
+import zlib
 from collections.abc import Iterator
 from itertools import batched, pairwise
 from pathlib import Path
@@ -25,7 +26,14 @@ _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _BYTES_PER_CALL = 2**11
 _PIECES_PER_BATCH = 1_000
 _PIECE = pa.schema(
-    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+    {
+        "doc_id": pa.int64(),
+        "piece": pa.int32(),
+        "start": pa.int64(),
+        "length": pa.int64(),
+        "ids_crc32": pa.int64(),
+        "ids": pa.binary(),
+    }
 )
 
 
@@ -103,22 +111,30 @@ class BatchEncoder:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str | None = None, max_length: int = SEQUENCE_LENGTH, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    max_length: int = SEQUENCE_LENGTH,
+    end_id: int = 0,
+    id_bytes: int = ID_TYPE.itemsize,
 ) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)``: each document's ids and then ``end_id``, cut only if too long.
+    """``(doc_id, piece, start, length, ids_crc32, ids)``: each document's ids and ``end_id``, cut only if too long.
 
     A long document gives pieces of ``max_length``, of which the first, piece 0, may be shorter; ``start`` counts
-    the document's ids before the piece. A null or empty text is the one id ``end_id``. Every row is a document
-    of its own, even if it repeats another or has a null id. Other columns are ignored.
+    the document's ids before the piece. An id takes ``id_bytes`` in ``ids``, and always four in the checksum.
+
+    A null or empty text is the one id ``end_id``. Every row is a document of its own, even if it repeats another
+    or has a null id. Other columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
 
     def pieces(encoder: BatchEncoder, batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids = np.append(text_ids, ID_TYPE.type(end_id))
+            if not np.array_equal(stored := ids.astype(f"<u{id_bytes}"), ids):
+                raise ValueError(f"the ids of this vocabulary do not fit in {id_bytes} bytes")
             stops = range(len(text_ids) % max_length + 1, len(ids) + 1, max_length)
             for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
-                yield doc_id, piece, start, stop - start, ids[start:stop].tobytes()
+                yield doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop]), stored[start:stop].tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
