@@ -10,7 +10,8 @@ linked with their neighbours in fingerprint order, which connects nearly all of
 pairs that are still apart after that are listed.
 """
 
-from itertools import combinations, count
+from collections.abc import Callable
+from itertools import combinations, count, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 _LANES = 0x0001_0001_0001_0001
 _VOTE_BITS = 14
 _CHANCE_BUCKET_SIZE = 64
-# Ways to cut a line into chunks, cheapest first, each with the distance up to which chunks are compared.
-_CHUNKINGS = {r"(?s).\S{0,50}": 50, "(?s).{1,80}": 20, "(?s).{1,1000}": 200}
+# Sizes of the chunks in which long lines are compared, each with the distance up to which two chunks are measured.
+_CHUNK_LIMITS = {80: 20, 1_000: 200}
 
 
 def _words(line: Column) -> Column:
@@ -116,23 +117,27 @@ def _normalised_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
 def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether one minus the edit distance over the greater length is ``min_similarity`` or more.
 
-    The distance of whole lines costs the product of their lengths. The distances between their chunks add up to
-    an upper bound at linear cost, which is tried first and confirms almost every true pair.
+    The distance of whole lines costs the product of their lengths. The distances between their words, or chunks,
+    add up to upper bounds at linear cost, which are tried first and confirm almost every true pair.
     """
 
-    def by_chunks(pattern: str, limit: int) -> Column:
-        def distance(left: Column, right: Column) -> Column:
-            at_most = F.greatest(F.length(left), F.length(right))
-            measured = let(F.levenshtein(left, right, limit), lambda found: F.when(found >= 0, found))
-            return F.when(left == right, 0).otherwise(F.coalesce(measured, at_most))
+    def summed(cut: Callable[[Column], Column], cost: Callable[[Column, Column], Column]) -> Column:
+        costs = F.zip_with(cut(one), cut(other), lambda a, b: F.when(a == b, 0).otherwise(cost(a, b)))
+        return F.aggregate(costs, F.lit(0), lambda total, part: total + part)
 
-        chunks = (F.regexp_extract_all(text, F.lit(pattern), 0) for text in (one, other))
-        return F.aggregate(F.zip_with(*chunks, distance), F.lit(0), lambda total, part: total + part)
+    def rewritten(a: Column, b: Column) -> Column:
+        return F.greatest(F.length(a), F.length(b)) + 1
+
+    def by_chunks(size: int, limit: int) -> Column:
+        def measured(a: Column, b: Column) -> Column:
+            return let(F.levenshtein(a, b, limit), lambda found: F.when(found >= 0, found).otherwise(rewritten(a, b)))
+
+        return summed(lambda text: F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), 0), measured)
 
     allowed = (F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-6).cast("int")
     verdict = F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-    for pattern, limit in _CHUNKINGS.items():
-        verdict = verdict.when(by_chunks(pattern, limit) <= allowed, True)
+    for bound in summed(lambda text: F.split(text, " "), rewritten), *starmap(by_chunks, _CHUNK_LIMITS.items()):
+        verdict = verdict.when(bound <= allowed, True)
     return verdict.otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
 
 
