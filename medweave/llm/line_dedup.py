@@ -26,6 +26,7 @@ from medweave.sources.scratch import materialize, materialize_counted, release
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 RUN_LINES = 200
+MAX_BROADCAST_HASHES = 2_000_000
 
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 # One sum counts four bits of the hashes, in lanes of 16 bits. These are the lowest bits of the lanes, and the
@@ -102,7 +103,11 @@ def _crowded(lines: DataFrame, masks: list[int], max_distance: int) -> DataFrame
 
 
 def _normalised_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """``(node, text)`` for the lines of ``entries``."""
+    """``(node, text)`` for the lines of ``entries``. If their documents are few enough, no others are shuffled."""
+    keyed = docs.select(document_key().alias("key"), "text")
+    hashes, hash_count = materialize_counted(entries.select("node.key.text_hash").distinct())
+    if hash_count <= MAX_BROADCAST_HASHES:
+        keyed = keyed.join(F.broadcast(hashes), F.col("key.text_hash") == F.col("text_hash"), "left_semi")
     wanted = entries.groupBy(F.col("node.key").alias("key")).agg(F.collect_set("node").alias("nodes"))
 
     def picked(lines: Column) -> Column:
@@ -111,7 +116,7 @@ def _normalised_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
             lambda node: F.struct(node.alias("node"), F.array_join(_words(lines[node["line_no"]]), " ").alias("text")),
         )
 
-    return docs.select(document_key().alias("key"), "text").join(wanted, "key").select(F.inline(let(_lines(), picked)))
+    return keyed.join(wanted, "key").select(F.inline(let(_lines(), picked)))
 
 
 def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
