@@ -224,6 +224,9 @@ def dedup_lines(
     a document that loses every line is returned with an empty text. Lines of any length count whole. Rows that
     repeat both id and text are one document and all get its result. Other columns are kept, except any named like
     the two counts, and no rows give no rows.
+
+    ``docs`` is read three times, and a task that is run again must meet its rows in the same order. So give a
+    stored table, or a selection from one.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
