@@ -19,10 +19,11 @@ from medweave.functions.generic import quotient
 from medweave.llm.corpus import document_key, unused_name, whole_text, with_facts
 from medweave.llm.words import WORD_PATTERN
 from medweave.operators.ordered import number_rows
-from medweave.operators.skew import split_join, union_all
+from medweave.operators.skew import split_join, spread, union_all
 from medweave.sources.scratch import materialize, materialize_counted, release
 
 FAN_IN = 1_024
+COPIES_AT_ONCE = 10_000
 
 
 def repeating_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -140,9 +141,18 @@ def plan_mix(
     return planned.select("key.document.doc_id", "size", "source_size", "target", taken, "copies", "source", "key")
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document as often as ``plan_mix`` has it. One of any repeated rows stands for the copies of them all."""
-    copies = unused_name(docs, "_copies")
-    wanted = plan.groupBy("key").agg(F.sum("copies").alias(copies))
-    counted = with_facts(docs, _row_key(), wanted, once=True).where(F.col(copies) > 0)
-    return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(copies)
+def apply_mix(docs: DataFrame, plan: DataFrame, copies_at_once: int = COPIES_AT_ONCE) -> DataFrame:
+    """Each document as often as ``plan_mix`` has it.
+
+    One of any repeated rows stands for the copies of them all. If those are very many, several tasks make them.
+    """
+    name = unused_name(docs, "_copies")
+    copies = F.col(name)
+    totals = plan.groupBy("key").agg(F.sum("copies").alias(name))
+    wanted, too_many = materialize_counted(totals, copies > copies_at_once)
+    counted = with_facts(docs, _row_key(), wanted, once=True).where(copies > 0)
+    if too_many:
+        rests = F.sequence(copies, F.lit(1), F.lit(-copies_at_once))
+        portions = F.transform(rests, lambda rest: F.least(rest, F.lit(copies_at_once)))
+        counted = spread(counted.withColumn(name, F.explode(portions)))
+    return counted.withColumn(name, F.explode(F.sequence(F.lit(1), copies))).drop(name)

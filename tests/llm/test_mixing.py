@@ -67,10 +67,10 @@ def test_the_mix_has_each_row_as_often_as_planned(spark, odd_rows):
     docs = with_clashes(documents(spark, odd_rows))
     plan = plan_mix(docs, repeating_weights(docs, (5, 2, 1)))
     assert_good_plan(plan, odd_rows)
-    mixed = apply_mix(docs, plan)
-    assert mixed.columns == docs.columns
     planned = [(row.doc_id, "extra") for row in plan.collect() for _ in range(row.copies)]
-    assert_rows(mixed.select("doc_id", "copies"), planned)
+    for mixed in apply_mix(docs, plan), apply_mix(docs, plan, copies_at_once=3):
+        assert mixed.columns == docs.columns
+        assert_rows(mixed.select("doc_id", "copies"), planned)
 
 
 def test_pivoting_keeps_the_sum_and_each_expectation():
