@@ -16,6 +16,8 @@ from medweave.sources.paths import hadoop_path
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FREE_SHUFFLE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Only the process that wrote a scratch table reads it, so it needs no file to say that it is complete.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _OWN_FOLDER = f"medweave-{uuid.uuid4().hex}"
 
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -76,7 +78,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     usual = spark.conf.get(_FREE_SHUFFLE_SETTING)
     spark.conf.set(_FREE_SHUFFLE_SETTING, True)
     try:
-        rows.write.parquet(path)
+        rows.write.options(**_NO_MARKER).parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLE_SETTING, usual)
     table = spark.read.schema(rows.schema).parquet(path)
