@@ -26,14 +26,14 @@ def simple_cycles(edges: DataFrame, max_length: float = math.inf) -> DataFrame:
     closed = F.col("node") == F.col("path")[0]
 
     def extend(paths: DataFrame) -> DataFrame:
-        going_on = paths.where(~closed).hint("rebalance").withColumn("path", F.array_append("path", F.col("node")))
+        going_on = paths.where(~closed).withColumn("path", F.array_append("path", F.col("node")))
         unvisited = (F.col("target_rank") < F.col("start_rank")) & ~F.array_contains("path", F.col("node"))
         return follow(going_on, links.drop("source_rank")).where(closed | unvisited).drop("target_rank")
 
     starts = links.where("source_rank > target_rank").select(
         F.array("source").alias("path"), F.col("source_rank").alias("start_rank"), F.col("target").alias("node")
     )
-    paths = walk(starts, extend, max_length - 1).where(closed)
+    paths = walk(starts, extend, max_length - 1, multiplies=True).where(closed)
     least_first = F.slice(F.concat("path", "path"), F.array_position("path", F.array_min("path")), F.size("path"))
     self_loops = edges.where("source = target").select(F.array("source").alias("cycle"))
     return self_loops.unionByName(paths.select(least_first.alias("cycle")))

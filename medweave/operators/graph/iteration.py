@@ -33,15 +33,17 @@ def _steps(rows: DataFrame, step: Step, count: int) -> list[DataFrame]:
     return list(accumulate(range(count), lambda reached, _: step(reached), initial=rows))
 
 
-def walk(start: DataFrame, step: Step, max_hops: float = math.inf) -> DataFrame:
+def walk(start: DataFrame, step: Step, max_hops: float = math.inf, multiplies: bool = False) -> DataFrame:
     """The rows of ``start`` and of every repeated ``step`` from there, with the ``hops`` taken.
 
     It ends when a step gives no rows or after ``max_hops``. No step looks at earlier rows, so each costs
-    only as much as is still moving.
+    only as much as is still moving. If a step ``multiplies`` its rows and merges none, they are dealt out evenly
+    before each pass, since a join with broadcast edges would leave them all in the task where they began.
     """
     passes, frontier, done = [start.withColumn("hops", F.lit(0))], start, 0
     while done < max_hops:
-        _, *reached = _steps(frontier, step, min(HOPS_PER_PASS, max_hops - done))
+        dealt = frontier.hint("rebalance") if multiplies else frontier
+        _, *reached = _steps(dealt, step, min(HOPS_PER_PASS, max_hops - done))
         by_hops, done = dict(enumerate(reached, done + 1)), done + len(reached)
         stored, moving = materialize_counted(tagged_union(by_hops, "hops"), F.col("hops") == done)
         passes.append(stored)
