@@ -46,16 +46,42 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def distinct_lines(docs: DataFrame) -> DataFrame:
+def _is_number(word: Column) -> Column:
+    """Whether a word begins with a digit from 0 to 9, which sort before all else that a word can have."""
+    return word < "a"
+
+
+def _voters(words: Column, hashes: Column, min_similarity: float) -> Column:
+    """The hashes that make up a line's fingerprint: those of all words, less any numbers that are a small part of it.
+
+    So a template has one fingerprint whatever its dates and counters are. Where the numbers are enough to make two
+    lines unlike, they vote; otherwise all rows of a table would share a bucket and have to be compared.
+    """
+    number_length = F.length(F.array_join(F.filter(words, _is_number), ""))
+    are_minor = number_length <= _allowed_edits(F.length(F.array_join(words, " ")), min_similarity)
+    others = F.filter(hashes, lambda _, n: ~_is_number(words[n]))
+    return F.when(_is_number(F.array_min(words)) & are_minor, others).otherwise(hashes)
+
+
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
+    return (length * (1 - min_similarity) + 1e-6).cast("int")
+
+
+def distinct_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``(place, fingerprint)`` for each distinct normalised line with a word; ``place`` is its first occurrence.
 
-    Each bit of the fingerprint is the majority of that bit in the words' hashes, the least hash breaking a tie.
+    Each bit of the fingerprint is the majority of that bit in the ``_voters``, the least hash breaking a tie.
     A line with more than 16,384 distinct words has a fingerprint for each so many, and any of them may match.
     """
 
+    def hashed(words: Column) -> Column:
+        def summary(hashes: Column) -> Column:
+            return F.struct(F.xxhash64(hashes).alias("digest"), _voters(words, hashes, min_similarity).alias("hashes"))
+
+        return let(F.transform(words, lambda word: F.xxhash64(word)), summary)
+
     def described(line: Column) -> Column:
-        hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
-        return let(hashes, lambda words: F.struct(F.xxhash64(words).alias("digest"), words.alias("hashes")))
+        return let(_words(line), hashed)
 
     keyed = docs.select(document_key().alias("key"), "text", F.monotonically_increasing_id().alias("row"))
     lines = keyed.select("key", "row", F.posexplode(F.transform(_lines(), described)).alias("line_no", "line"))
@@ -139,7 +165,7 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
 
         return summed(lambda text: F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), 0), measured)
 
-    allowed = (F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-6).cast("int")
+    allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
     verdict = F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
     for bound in summed(lambda text: F.split(text, " "), rewritten), *starmap(by_chunks, _CHUNK_LIMITS.items()):
         verdict = verdict.when(bound <= allowed, True)
@@ -187,7 +213,7 @@ def first_occurrences(
     run_lines: int = RUN_LINES,
 ) -> DataFrame:
     """``(key, line_nos)``: which lines of a document are the one occurrence that stays of their group."""
-    lines, line_count = materialize_counted(distinct_lines(docs))
+    lines, line_count = materialize_counted(distinct_lines(docs, min_similarity))
     entries = materialize(_crowded(lines, block_masks(line_count, max_distance), max_distance))
     texts = materialize(_normalised_texts(docs, entries))
 
@@ -216,9 +242,10 @@ def dedup_lines(
 
     Two lines are linked if they are equal once normalised, or if their fingerprints differ in at most
     ``max_distance`` bits and their edit similarity is ``min_similarity`` or more. Of each connected group the
-    occurrence with the least ``doc_id`` stays, null ids ranking last, and within a document the earliest. At three
-    bits, a line of a hundred words is found after one word has changed about two times in three, and one of
-    fifteen words seldom; more bits find more and cost more.
+    occurrence with the least ``doc_id`` stays, null ids ranking last, and within a document the earliest. Lines of
+    any length that differ only in a few numbers have the same fingerprint. At three bits, a line of a hundred words
+    is found after another word has changed about two times in three, and one of fifteen words seldom; more bits
+    find more and cost more.
 
     Lines end at line feeds. Those without a letter or digit always stay, so a null or empty text is unchanged, and
     a document that loses every line is returned with an empty text. Lines of any length count whole. Rows that
@@ -228,8 +255,8 @@ def dedup_lines(
     ``docs`` is read three times, and a task that is run again must meet its rows in the same order. So give a
     stored table, or a selection from one.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must be between 0 and 63")
+    if not (0 <= max_distance < 64 and 0 < min_similarity <= 1):
+        raise ValueError("max_distance must be between 0 and 63, and min_similarity above 0 and at most 1")
     kept, lines = unused_name(docs, "_kept"), unused_name(docs, "_lines")
     firsts = first_occurrences(docs, max_distance, min_similarity, run_lines)
     marked = with_facts(docs, document_key(), firsts.withColumnRenamed("line_nos", kept))

@@ -19,7 +19,9 @@ def normalised(line):
 
 
 def simhash(line):
-    hashes = {xxh64_intdigest(word.encode(), seed=42) for word in line.split()}
+    numbers = [word for word in line.split() if word[0] in "0123456789"]
+    silent = numbers if 5 * len("".join(numbers)) <= len(line) else []
+    hashes = {xxh64_intdigest(word.encode(), seed=42) for word in line.split() if word not in silent}
     voters = [*hashes, min(hashes, key=lambda value: value ^ 2**63)][: len(hashes) | 1]
     return sum((2 * sum(value >> bit & 1 for value in voters) > len(voters)) << bit for bit in range(64))
 
@@ -58,6 +60,7 @@ def test_the_result_equals_comparing_all_pairs(spark, max_distance, run_lines):
         words = draw.sample(prose(3, 30).split(), 30)
         lines += [" ".join(words), " ".join(words[1:] + words[:1])]
     lines += [prose(2_000 + n, n + 1) for n in range(40)]
+    lines += [f"{prose(4, 4)} {7**n}" for n in range(14)]
     draw.shuffle(lines)
     rows = [(n, "\n".join(lines[n::30])) for n in range(30)]
     cleaned = dedup_lines(documents(spark, rows[::-1]), max_distance, run_lines=run_lines)
@@ -83,6 +86,15 @@ def test_odd_rows(spark):
     assert_rows(found, [(doc_id, *result, "extra") for doc_id, _, *result in cases])
 
 
+def test_a_template_goes_whatever_its_dates_but_rows_of_figures_stay(spark):
+    footers = [f"Last updated on {n % 28 + 1} May {1700 + n} by the editors" for n in range(300)]
+    figures = [f"total {n} {n * n}" for n in range(300)]
+    docs = documents(spark, [(n, f"{footers[n]}\n{figures[n]}") for n in range(300)])
+    expected = [(0, f"{footers[0]}\n{figures[0]}"), *list(enumerate(figures))[1:]]
+    assert_rows(dedup_lines(docs, run_lines=20).select("doc_id", "text"), expected)
+    assert distinct_lines(docs).select("fingerprint").distinct().count() >= len(figures)
+
+
 def test_edit_similarity_is_exact_where_chunks_fall_out_of_step(spark):
     text = prose(4, 400)
     pairs = [(text, text[cut:]) for cut in (1, 300, len(text) // 5, len(text) // 5 + 1)]
