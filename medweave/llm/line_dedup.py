@@ -28,7 +28,8 @@ MIN_SIMILARITY = 0.8
 RUN_LINES = 200
 MAX_BROADCAST_HASHES = 2_000_000
 
-_WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
+# Letters, digits and marks. Naming a to z first spares most characters the Unicode lookups.
+_WORD_CHARACTERS = r"a-z[\p{L}\p{N}\p{M}]"
 # One sum counts four bits of the hashes, in lanes of 16 bits. These are the lowest bits of the lanes, and the
 # number of votes, as a power of two, that a lane can take.
 _LANES = 0x0001_0001_0001_0001
