@@ -1,9 +1,9 @@
 """Removal of repeated and nearly repeated lines across a corpus, in DataFrame operations alone.
 
-A line is normalised to its runs of letters and digits in lower case, and fingerprinted by the 64-bit SimHash
-(Charikar, 2002) of its distinct words. Fingerprints that differ in few bits agree on some blocks of bits (Manku,
-Jain and Das Sarma, 2007), so joining on those blocks finds them all. Edit similarity then confirms each link, and
-of each connected group only the first occurrence stays.
+A line is normalised to its runs of letters and digits in lower case, and put into buckets where it meets its like.
+Short lines meet under what is left of them once characters are deleted, which misses none. Longer ones meet under
+bands of MinHash samples (Broder, 1997) of their character n-grams. Edit similarity then confirms each link, and of
+each connected group only the first occurrence stays.
 
 Only fingerprints go through the joins; texts are fetched for the few lines that have a close one. Those are first
 linked with their neighbours in fingerprint order, which connects nearly all of a large group at linear cost. Only
@@ -11,7 +11,7 @@ pairs that are still apart after that are listed.
 """
 
 from collections.abc import Callable
-from itertools import combinations, count, starmap
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,21 +20,28 @@ from medweave.functions.generic import let
 from medweave.llm.corpus import document_key, unused_name, with_facts
 from medweave.operators.graph.components import families
 from medweave.operators.graph.groups import at_both_ends, collapse, compose
-from medweave.operators.skew import split_join
+from medweave.operators.skew import split_join, union_all
 from medweave.sources.scratch import materialize, materialize_counted, release
 
-MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 RUN_LINES = 200
 MAX_BROADCAST_HASHES = 2_000_000
 
 # Letters, digits and marks. Naming a to z first spares most characters the Unicode lookups.
 _WORD_CHARACTERS = r"a-z[\p{L}\p{N}\p{M}]"
-# One sum counts four bits of the hashes, in lanes of 16 bits. These are the lowest bits of the lanes, and the
-# number of votes, as a power of two, that a lane can take.
-_LANES = 0x0001_0001_0001_0001
-_VOTE_BITS = 14
-_CHANCE_BUCKET_SIZE = 64
+# The width of the n-grams from each line length on. Longer lines share more narrow n-grams by chance.
+_GRAM_WIDTHS = {20: 3, 32: 4, 96: 5, 256: 6, 2_048: 8}
+# Replacing a fifth of the words leaves two lines about half of their n-grams in common. They then share a band with
+# probability 1 - (1 - 0.5**3)**48, which is 99.8%.
+_BANDS, _BAND_SAMPLES = 48, 3
+_SAMPLES = _BANDS * _BAND_SAMPLES
+_THROWS_PER_SAMPLE = 5
+# A fingerprint has four bits each of 96 samples. About 50 of them agree in such a pair, and 6 by chance.
+_SKETCHES = [f"sketch_{n}" for n in range(6)]
+_MIN_AGREEING = 30
+_LOWEST_BITS = 0x1111_1111_1111_1111
+# The buckets are searched a part at a time, so that only a part of the shuffle is on disk at once.
+_PASSES = 8
 # Sizes of the chunks in which long lines are compared, each with the distance up to which two chunks are measured.
 _CHUNK_LIMITS = {80: 20, 1_000: 200}
 
@@ -53,9 +60,9 @@ def _is_number(word: Column) -> Column:
 
 
 def _voters(words: Column, hashes: Column, min_similarity: float) -> Column:
-    """The hashes that make up a line's fingerprint: those of all words, less any numbers that are a small part of it.
+    """The hashes that make up a line's template: those of all words, less any numbers that are a small part of it.
 
-    So a template has one fingerprint whatever its dates and counters are. Where the numbers are enough to make two
+    So a template has one bucket whatever its dates and counters are. Where the numbers are enough to make two
     lines unlike, they vote; otherwise all rows of a table would share a bucket and have to be compared.
     """
     number_length = F.length(F.array_join(F.filter(words, _is_number), ""))
@@ -68,65 +75,125 @@ def _allowed_edits(length: Column, min_similarity: float) -> Column:
     return (length * (1 - min_similarity) + 1e-6).cast("int")
 
 
-def distinct_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``(place, fingerprint)`` for each distinct normalised line with a word; ``place`` is its first occurrence.
+def _gram_widths(length: Column, min_similarity: float) -> Column:
+    """The n-gram widths of a line and of every longer one that it may be similar to."""
+    longest = (length / min_similarity + 1e-3).cast("long")
+    limits = [*_GRAM_WIDTHS, 2**31]
+    spans = zip(limits, limits[1:], _GRAM_WIDTHS.values())
+    return F.array_compact(F.array(*(F.when((longest >= low) & (length < high), width) for low, high, width in spans)))
+
+
+def _grams(line: Column, width: Column) -> Column:
+    """The sorted distinct hashes of a line's n-grams. They are cut from UTF-16, where a position needs no search."""
+    margin = F.repeat(F.lit(" "), width - 1)
+
+    def hashed(units: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(units) - 2 * width + 1, F.lit(2))
+        return F.transform(starts, lambda start: F.hash(F.substring(units, start, 2 * width)))
+
+    return F.sort_array(F.array_distinct(let(F.encode(F.concat(margin, line, margin), "UTF-16BE"), hashed)))
 
-    Each bit of the fingerprint is the majority of that bit in the ``_voters``, the least hash breaking a tie.
-    A line with more than 16,384 distinct words has a fingerprint for each so many, and any of them may match.
+
+def _throws(grams: Column) -> Column:
+    """The sample that each n-gram falls to, in as many turns as leave hardly a sample empty.
+
+    A sample is the first n-gram that falls to it (Dahlgaard, Knudsen and Thorup, 2017), which spares hashing every
+    n-gram for every sample.
     """
+    turns = F.sequence(F.lit(1), F.ceil(_THROWS_PER_SAMPLE * _SAMPLES / F.size(grams)).cast("int"))
+    return F.flatten(F.transform(turns, lambda n: F.transform(grams, lambda gram: F.pmod(F.hash(gram, n), _SAMPLES))))
+
+
+def _sure_buckets(line: Column, min_similarity: float) -> Column:
+    """The buckets that leave nothing to chance: a line's template and, if it is short, its remains after deletions.
 
-    def hashed(words: Column) -> Column:
-        def summary(hashes: Column) -> Column:
-            return F.struct(F.xxhash64(hashes).alias("digest"), _voters(words, hashes, min_similarity).alias("hashes"))
+    Two similar lines become equal when each loses at most as many characters as its own length allows edits.
+    """
 
-        return let(F.transform(words, lambda word: F.xxhash64(word)), summary)
+    def template(words: Column) -> Column:
+        voters = _voters(words, F.transform(words, lambda word: F.xxhash64(word)), min_similarity)
+        return F.hash(F.sort_array(F.array_distinct(voters)))
 
-    def described(line: Column) -> Column:
-        return let(_words(line), hashed)
+    def less_one(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text)), lambda n: F.overlay(text, F.lit(""), n, 1))
 
-    keyed = docs.select(document_key().alias("key"), "text", F.monotonically_increasing_id().alias("row"))
-    lines = keyed.select("key", "row", F.posexplode(F.transform(_lines(), described)).alias("line_no", "line"))
-    word = F.posexplode(F.array_distinct("line.hashes")).alias("word_no", "hash")
-    words = lines.select("key.*", "row", "line_no", "line.digest", word)
-    counted = words.groupBy(*words.columns[:-2], F.shiftright("word_no", _VOTE_BITS)).agg(
-        F.expr(f"({2**_VOTE_BITS - 1} - shiftright(count(*), 1)) * {_LANES} AS handicap"),
-        F.expr("if(count(*) & 1 = 0, zeroifnull(min(hash)), 0) AS tie"),
-        *(F.expr(f"zeroifnull(sum(shiftright(hash, {bit}) & {_LANES})) AS ones_{bit}") for bit in range(16)),
+    remains = F.aggregate(
+        F.array_repeat(F.lit(0), _allowed_edits(F.length(line), min_similarity)),
+        F.array(line),
+        lambda texts, _: F.array_union(texts, F.flatten(F.transform(texts, less_one))),
     )
-    # With the handicap, just a majority reaches the top of its lane. A test per bit would be too much code to compile.
-    tallies = (f"ones_{bit} + (shiftright(tie, {bit}) & {_LANES}) + handicap" for bit in range(16))
-    bits = (f"shiftleft(shiftright({tally}, {_VOTE_BITS}) & {_LANES}, {bit})" for bit, tally in enumerate(tallies))
-    place = F.struct(F.struct(*keyed.select("key.*").columns).alias("key"), "line_no")
-    occurrences = counted.select("digest", F.expr(" | ".join(bits)).alias("fingerprint"), place.alias("place"))
-    return occurrences.groupBy("digest", "fingerprint").agg(F.min("place").alias("place")).drop("digest")
+    short = F.when(F.length(line) < min(_GRAM_WIDTHS), F.transform(remains, lambda text: F.hash(text)))
+    return F.array_union(F.array(let(F.split(line, " "), template)), short.otherwise(F.array()))
 
 
-def block_masks(lines: int, max_distance: int) -> list[int]:
-    """Bit masks, as signed longs, under one of which any two fingerprints within ``max_distance`` are equal.
+def distinct_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """``(digest, width, fingerprint, buckets, place)`` for each distinct normalised line with a word.
 
-    The bits are dealt into blocks, and a mask keeps all but ``max_distance`` of the blocks. More lines get more
-    blocks, so that few fingerprints share a bucket by chance. The pairs that are found stay the same.
+    ``place`` is its first occurrence. A line has a row with the bands of each of its ``_gram_widths``, and one of
+    width 0 with its ``_sure_buckets``. The fingerprint has its length and, except in that row, bits of its samples.
     """
-    for blocks in count(max_distance + 1):
-        kept = blocks - max_distance
-        if blocks == 64 or lines <= _CHANCE_BUCKET_SIZE << (64 * kept // blocks):
-            block_bits = [sum(1 << bit for bit in range(first, 64, blocks)) for first in range(blocks)]
-            return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(block_bits, kept)]
+    line, width, grams = F.col("line"), F.col("width"), F.col("grams")
+    normalised = F.transform(_lines(), lambda raw: F.array_join(_words(raw), " "))
+    lines = docs.select(document_key().alias("key"), F.posexplode(normalised).alias("line_no", "line"))
+    views = lines.where(line != "").select(
+        F.struct("key", "line_no").alias("place"),
+        line,
+        F.explode(F.array_append(_gram_widths(F.length(line), min_similarity), 0)).alias("width"),
+    )
+    thrown = views.withColumn("grams", F.when(width > 0, _grams(line, width)))
+    thrown = thrown.withColumn("throws", F.when(width > 0, _throws(grams)))
+    firsts = (f"get(grams, int(array_position(throws, {n}) - 1) % size(grams))" for n in range(_SAMPLES))
+    # Beside a lambda, Spark compiles the samples as many small methods. A single one would be too large for the JIT.
+    sampled = thrown.select(
+        *views.columns,
+        F.expr(f"array({', '.join(firsts)})").alias("samples"),
+        F.when(width == 0, _sure_buckets(line, min_similarity)).alias("sure"),
+    )
 
+    def sketch(first: int) -> Column:
+        parts = (f"shiftleft(bigint(coalesce(samples[{first + n}], 0) & 15), {4 * n})" for n in range(16))
+        return F.expr(" | ".join(parts))
+
+    starts = F.lit(list(range(1, _SAMPLES, _BAND_SAMPLES)))
+    bands = F.transform(starts, lambda start: F.hash(width, F.slice("samples", start, _BAND_SAMPLES)))
+    sketches = (sketch(16 * n).alias(name) for n, name in enumerate(_SKETCHES))
+    occurrences = sampled.select(
+        F.xxhash64(line).alias("digest"),
+        width,
+        F.struct(F.length(line).alias("length"), *sketches).alias("fingerprint"),
+        F.when(F.isnull("sure"), bands).otherwise(F.col("sure")).alias("buckets"),
+        "place",
+    )
+    return occurrences.groupBy(occurrences.columns[:-1]).agg(F.min("place").alias("place"))
 
-def _distance(one: Column, other: Column) -> Column:
-    return F.bit_count(one.bitwiseXOR(other))
 
+def _close(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether the lines with these fingerprints are worth comparing."""
 
-def _crowded(lines: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """``(bucket, fingerprint, node)`` for each line and each bucket in which another line is close to it."""
-    bucket = F.explode(F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks)))
-    entries = lines.groupBy("fingerprint").count().withColumn("bucket", bucket)
-    distance = _distance(F.col("own.fingerprint"), F.col("other.fingerprint"))
-    another = (distance > 0) | (F.col("own.count") + F.col("other.count") > 2)
-    close = (F.col("own.bucket") == F.col("other.bucket")) & (distance <= max_distance) & another
-    crowded = entries.alias("own").join(entries.alias("other"), close, "left_semi").drop("count")
-    return split_join(lines.withColumnRenamed("place", "node"), crowded, "fingerprint")
+    def differing(name: str) -> Column:
+        bits = one[name].bitwiseXOR(other[name])
+        for shift in 1, 2:
+            bits = bits.bitwiseOR(F.shiftright(bits, shift))
+        return F.bit_count(bits.bitwiseAND(_LOWEST_BITS))
+
+    allowed = _allowed_edits(F.greatest(one["length"], other["length"]), min_similarity)
+    agreeing = 16 * len(_SKETCHES) - sum(map(differing, _SKETCHES))
+    return (F.abs(one["length"] - other["length"]) <= allowed) & (agreeing >= _MIN_AGREEING)
+
+
+def _crowded(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``(bucket, fingerprint, node)``, stored, for each line and each bucket in which another line is close to it."""
+    listed = lines.select("digest", "width", "fingerprint", F.posexplode("buckets").alias("band", "hash"))
+    band = F.when(F.col("width") > 0, F.col("band")).otherwise(_BANDS).cast("long")
+    entries = listed.select("digest", "fingerprint", (F.shiftleft(band, 32) + F.col("hash")).alias("bucket"))
+    another = (F.col("own.bucket") == F.col("other.bucket")) & (F.col("own.digest") != F.col("other.digest"))
+    close = another & _close(F.col("own.fingerprint"), F.col("other.fingerprint"), min_similarity)
+    parts = (entries.where(F.pmod("bucket", _PASSES) == n) for n in range(_PASSES))
+    found = [materialize(part.alias("own").join(part.hint("merge").alias("other"), close, "semi")) for part in parts]
+    nodes = lines.select("digest", "fingerprint", F.col("place").alias("node"))
+    crowded = materialize(split_join(union_all(found), nodes, ["digest", "fingerprint"]).drop("digest"))
+    release(*found)
+    return crowded
 
 
 def _normalised_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
@@ -181,7 +248,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Dat
     return materialize(both.where(similar).select("source", "target"))
 
 
-def _neighbours(entries: DataFrame, max_distance: int, run_lines: int) -> DataFrame:
+def _neighbours(entries: DataFrame, min_similarity: float, run_lines: int) -> DataFrame:
     """``(node, other)`` for close lines that follow one another in a bucket. A large one is dealt into runs."""
     runs = entries.groupBy("bucket").agg(F.ceil(F.count("*") / run_lines).alias("runs"))
     run = F.pmod(F.xxhash64("bucket", "node"), F.col("runs"))
@@ -189,12 +256,13 @@ def _neighbours(entries: DataFrame, max_distance: int, run_lines: int) -> DataFr
     paired = split_join(entries, runs, "bucket").select(
         "node",
         F.lag("node").over(in_order).alias("other"),
-        _distance(F.col("fingerprint"), F.lag("fingerprint").over(in_order)).alias("distance"),
+        "fingerprint",
+        F.lag("fingerprint").over(in_order).alias("other_fingerprint"),
     )
-    return paired.where(F.col("distance") <= max_distance)
+    return paired.where(_close(F.col("fingerprint"), F.col("other_fingerprint"), min_similarity))
 
 
-def _still_apart(entries: DataFrame, groups: DataFrame, max_distance: int) -> DataFrame:
+def _still_apart(entries: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
     """``(node, other)`` for all close lines of different groups. A bucket's largest group only gets looked up."""
     grouped = entries.join(groups, "node")
     sizes = grouped.groupBy("bucket", "group").count()
@@ -203,19 +271,14 @@ def _still_apart(entries: DataFrame, groups: DataFrame, max_distance: int) -> Da
     outsiders = materialize(split_join(grouped, largest, "bucket").where("group != largest"))
     others = grouped.select("bucket", "node", "fingerprint", "group")
     pairs = split_join(others.toDF("bucket", "other", "other_fingerprint", "other_group"), outsiders, "bucket")
-    close = _distance(F.col("fingerprint"), F.col("other_fingerprint")) <= max_distance
+    close = _close(F.col("fingerprint"), F.col("other_fingerprint"), min_similarity)
     return pairs.where(close & (F.col("group") != F.col("other_group"))).select("node", "other")
 
 
-def first_occurrences(
-    docs: DataFrame,
-    max_distance: int = MAX_DISTANCE,
-    min_similarity: float = MIN_SIMILARITY,
-    run_lines: int = RUN_LINES,
-) -> DataFrame:
+def first_occurrences(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, run_lines: int = RUN_LINES) -> DataFrame:
     """``(key, line_nos)``: which lines of a document are the one occurrence that stays of their group."""
-    lines, line_count = materialize_counted(distinct_lines(docs, min_similarity))
-    entries = materialize(_crowded(lines, block_masks(line_count, max_distance), max_distance))
+    lines = materialize(distinct_lines(docs, min_similarity))
+    entries = _crowded(lines, min_similarity)
     texts = materialize(_normalised_texts(docs, entries))
 
     def joined_by(groups: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -223,43 +286,40 @@ def first_occurrences(
         return materialize(compose(groups, [families(materialize(links)).drop("family_size")]))
 
     alone = texts.select("node", F.col("node").alias("group"))
-    chained = joined_by(alone, _neighbours(entries, max_distance, run_lines))
-    groups = joined_by(chained, _still_apart(entries, chained, max_distance))
+    chained = joined_by(alone, _neighbours(entries, min_similarity, run_lines))
+    groups = joined_by(chained, _still_apart(entries, chained, min_similarity))
     release(entries, texts, chained)
     repeats = groups.where("node != group").select("node.key.*", F.col("node.line_no").alias("repeat"))
-    places = lines.select("place.key.*", "place.line_no").unionByName(repeats, allowMissingColumns=True)
+    firsts = lines.where("width = 0").select("place.key.*", "place.line_no")
+    places = firsts.unionByName(repeats, allowMissingColumns=True)
     key_fields = repeats.columns[:-1]
     staying = F.array_except(F.collect_list("line_no"), F.collect_list("repeat")).alias("line_nos")
     return places.groupBy(key_fields).agg(staying).select(F.struct(*key_fields).alias("key"), "line_nos")
 
 
-def dedup_lines(
-    docs: DataFrame,
-    max_distance: int = MAX_DISTANCE,
-    min_similarity: float = MIN_SIMILARITY,
-    run_lines: int = RUN_LINES,
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, run_lines: int = RUN_LINES) -> DataFrame:
     """Each row with the repeated lines taken out of its ``text``, and the counts ``n_lines`` and ``n_removed``.
 
-    Two lines are linked if they are equal once normalised, or if their fingerprints differ in at most
-    ``max_distance`` bits and their edit similarity is ``min_similarity`` or more. Of each connected group the
-    occurrence with the least ``doc_id`` stays, null ids ranking last, and within a document the earliest. Lines of
-    any length that differ only in a few numbers have the same fingerprint. At three bits, a line of a hundred words
-    is found after another word has changed about two times in three, and one of fifteen words seldom; more bits
-    find more and cost more.
+    Two lines are linked if their edit similarity, once normalised, is ``min_similarity`` or more; digits count like
+    letters. Of each connected group the occurrence with the least ``doc_id`` stays, null ids ranking last, and within
+    a document the earliest.
+
+    No link is false. Those between equal lines, lines under 20 characters and lines that differ only in a few numbers
+    are always found. The search for the others samples n-grams and is sized for a similarity of 0.8: it finds about
+    99% of the pairs at that limit if whole words or passages differ, and more above it. It finds fewer where single
+    characters differ all over a line, in more than about one place of fifteen, or with a lower ``min_similarity``.
 
     Lines end at line feeds. Those without a letter or digit always stay, so a null or empty text is unchanged, and
     a document that loses every line is returned with an empty text. Lines of any length count whole. Rows that
     repeat both id and text are one document and all get its result. Other columns are kept, except any named like
     the two counts, and no rows give no rows.
 
-    ``docs`` is read three times, and a task that is run again must meet its rows in the same order. So give a
-    stored table, or a selection from one.
+    ``docs`` is read three times, so give a stored table, or a selection from one.
     """
-    if not (0 <= max_distance < 64 and 0 < min_similarity <= 1):
-        raise ValueError("max_distance must be between 0 and 63, and min_similarity above 0 and at most 1")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     kept, lines = unused_name(docs, "_kept"), unused_name(docs, "_lines")
-    firsts = first_occurrences(docs, max_distance, min_similarity, run_lines)
+    firsts = first_occurrences(docs, min_similarity, run_lines)
     marked = with_facts(docs, document_key(), firsts.withColumnRenamed("line_nos", kept))
     wordless = F.transform(lines, lambda line, n: F.when(~line.rlike(f"[{_WORD_CHARACTERS}]"), n))
     staying = F.sort_array(F.concat(F.coalesce(kept, F.array()), F.array_compact(wordless)))

@@ -1,15 +1,13 @@
+"""All lines, and the typing errors in them, are made up for the tests."""
+
 import random
 import re
-from itertools import combinations
 
 import duckdb
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from medweave.llm.line_dedup import block_masks, dedup_lines, distinct_lines, edit_similar
+from medweave.llm.line_dedup import dedup_lines, distinct_lines, edit_similar
 from tests.llm.support import documents, edited, least_connected, prose, with_clashes
 from tests.support import assert_rows, physical_plan, rows_of, sample_dir
 
@@ -18,14 +16,6 @@ def normalised(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def simhash(line):
-    numbers = [word for word in line.split() if word[0] in "0123456789"]
-    silent = numbers if 5 * len("".join(numbers)) <= len(line) else []
-    hashes = {xxh64_intdigest(word.encode(), seed=42) for word in line.split() if word not in silent}
-    voters = [*hashes, min(hashes, key=lambda value: value ^ 2**63)][: len(hashes) | 1]
-    return sum((2 * sum(value >> bit & 1 for value in voters) > len(voters)) << bit for bit in range(64))
-
-
 def is_similar(one, other):
     """DuckDB counts bytes, so each character is first given an ASCII one."""
     codes = {ord(char): 33 + n for n, char in enumerate(set(one + other))}
@@ -33,14 +23,21 @@ def is_similar(one, other):
     return 5 * distance <= max(len(one), len(other))
 
 
-def brute_force(rows, max_distance):
+def similar_pairs(lines):
+    """All pairs by edit similarity alone, measured as in ``is_similar``."""
+    codes = {ord(char): 33 + n for n, char in enumerate(set("".join(lines)))}
+    query = """WITH lines AS (SELECT unnest(?) AS line, unnest(?) AS coded)
+        SELECT a.line, b.line FROM lines a JOIN lines b ON a.line < b.line
+        WHERE 5 * levenshtein(a.coded, b.coded) <= greatest(length(a.coded), length(b.coded))"""
+    return duckdb.execute(query, [lines, [line.translate(codes) for line in lines]]).fetchall()
+
+
+def brute_force(rows):
     firsts = {}
     for doc_id, text in sorted(rows):
         for line_no, line in enumerate(text.split("\n")):
             firsts.setdefault(normalised(line), (doc_id, line_no))
-    prints = {line: simhash(line) for line in firsts if line}
-    close = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_distance)
-    links = [(firsts[one], firsts[other]) for one, other in close if is_similar(one, other)]
+    links = [(firsts[one], firsts[other]) for one, other in similar_pairs([line for line in firsts if line])]
     assert len(links) > 50
     staying = set(least_connected(firsts.values(), links).values())
     for doc_id, text in rows:
@@ -49,8 +46,8 @@ def brute_force(rows, max_distance):
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-@pytest.mark.parametrize("max_distance, run_lines", [(3, 4), (6, 200)])
-def test_the_result_equals_comparing_all_pairs(spark, max_distance, run_lines):
+@pytest.mark.parametrize("run_lines", [4, 200])
+def test_the_result_equals_comparing_all_pairs(spark, run_lines):
     draw, lines = random.Random(9), ["", "---", "Read more!", "read  MORE", prose(1, 80)] * 4
     lines += [edited(prose(seed, 80), n + 100 * seed, n % 3 + 1) for seed in (1, 2) for n in range(40)]
     for n in range(30):
@@ -63,8 +60,32 @@ def test_the_result_equals_comparing_all_pairs(spark, max_distance, run_lines):
     lines += [f"{prose(4, 4)} {7**n}" for n in range(14)]
     draw.shuffle(lines)
     rows = [(n, "\n".join(lines[n::30])) for n in range(30)]
-    cleaned = dedup_lines(documents(spark, rows[::-1]), max_distance, run_lines=run_lines)
-    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), brute_force(rows, max_distance))
+    cleaned = dedup_lines(documents(spark, rows[::-1]), run_lines=run_lines)
+    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), brute_force(rows))
+
+
+def test_lone_pairs_down_to_the_least_similarity_are_found_at_every_length(spark):
+    pairs = []
+    for seed, count in enumerate([5, 10, 15, 30, 50, 100, 400] * 30):
+        words, others = prose(seed, count).split(), prose(1_000 + seed, count).split()
+        changed = set(random.Random(seed).sample(range(count), count // 5))
+        pairs.append((" ".join(words), " ".join(others[n] if n in changed else words[n] for n in range(count))))
+    similar = {n for n, pair in enumerate(pairs) if is_similar(*pair)}
+    cleaned = dedup_lines(documents(spark, [(n, "\n".join(pair)) for n, pair in enumerate(pairs)]))
+    found = {row.doc_id for row in cleaned.where("n_removed > 0").collect()}
+    assert found <= similar and len(found) >= 0.99 * len(similar) > 100
+
+
+def test_short_lines_with_typing_errors_equal_comparing_all_pairs(spark):
+    draw, rows = random.Random(3), []
+    for n in range(300):
+        line = typed = prose(n, 3)[: 4 + n % 9]
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(typed))
+            typed = typed[:place] + draw.choice(["", "x", "ß"]) + typed[place + draw.randint(0, 1) :]
+        rows += [(n, line), (1_000 + n, typed)]
+    cleaned = dedup_lines(documents(spark, rows))
+    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), brute_force(rows))
 
 
 def test_odd_rows(spark):
@@ -79,18 +100,20 @@ def test_odd_rows(spark):
         (5, "own\nmenu", "own", 2, 1),
         (6, long, long, 1, 0),
         (7, f"{long} more\nend", "end", 2, 1),
-        (8, f"{many}\n{many}", many, 60_000, 30_000),
+        # One digit in five is a similarity of 0.8, which connects all numbers of four and five digits.
+        (8, f"{many}\n{many}", "\n".join(map(str, range(1_001))), 60_000, 58_999),
     ]
     cleaned = dedup_lines(with_clashes(documents(spark, [case[:2] for case in cases])))
     found = cleaned.select("doc_id", "text", "n_lines", "n_removed", "_kept")
     assert_rows(found, [(doc_id, *result, "extra") for doc_id, _, *result in cases])
 
 
-def test_a_template_goes_whatever_its_dates_but_rows_of_figures_stay(spark):
+def test_a_template_goes_whatever_its_dates_but_unlike_rows_of_figures_stay(spark):
     footers = [f"Last updated on {n % 28 + 1} May {1700 + n} by the editors" for n in range(300)]
     figures = [f"total {n} {n * n}" for n in range(300)]
-    docs = documents(spark, [(n, f"{footers[n]}\n{figures[n]}") for n in range(300)])
-    expected = [(0, f"{footers[0]}\n{figures[0]}"), *list(enumerate(figures))[1:]]
+    rows = [(n, f"{footers[n]}\n{figures[n]}") for n in range(300)]
+    docs, expected = documents(spark, rows), [row[:2] for row in brute_force(rows)]
+    assert [doc_id for doc_id, text in expected if "updated" in text] == [0]
     assert_rows(dedup_lines(docs, run_lines=20).select("doc_id", "text"), expected)
     assert distinct_lines(docs).select("fingerprint").distinct().count() >= len(figures)
 
@@ -104,13 +127,6 @@ def test_edit_similarity_is_exact_where_chunks_fall_out_of_step(spark):
     assert rows_of(judged) == [(n, is_similar(*pair)) for n, pair in enumerate(pairs)]
 
 
-@given(st.sampled_from([0, 10**6, 10**9, 10**12]), st.sets(st.integers(0, 63), max_size=3))
-def test_some_mask_hides_any_few_bits_and_keeps_buckets_small(lines, flipped):
-    masks = [mask % 2**64 for mask in block_masks(lines, 3)]
-    assert any(not mask & sum(1 << bit for bit in flipped) for mask in masks)
-    assert all(lines >> mask.bit_count() <= 64 for mask in masks)
-
-
 def test_fingerprinting_stays_in_the_jvm_and_shuffles_no_text(spark):
     plan = physical_plan(distinct_lines(spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")))
     assert not re.search(r"Python|Arrow|\) Exchange\nInput .*\b(text|line)#", plan)
