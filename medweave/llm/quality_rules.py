@@ -20,7 +20,16 @@ REPEAT_WINDOW = 8
 # The prior counts for at least and at most this many documents of a host.
 PRIOR_STRENGTHS = (4.0, 1_000.0)
 
-_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_echo_words", "n_capitals")
+_SIGNALS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_echo_words",
+    "n_capitals",
+)
 _SYMBOLS = list(b"#*$%&|<>")
 _WHITE_SPACE = list(b" \t\n\v\f\r")
 _CAPITALS = slice(ord("A"), ord("Z") + 1)
@@ -34,7 +43,8 @@ class Rules:
     min_words: int = 20
     max_repeat_percent: int = 30
     max_symbols_percent: int = 10
-    max_dup_lines_percent: int = 10
+    # Of the lines with a word. A short clean text may well repeat one line in three.
+    max_dup_lines_percent: int = 40
     max_echo_percent: int = 20
     max_capitals_percent: int = 40
     mean_word_length: tuple[int, int] = (2, 15)
@@ -52,7 +62,7 @@ class Rules:
         shortest, longest = (length * F.col("n_words") for length in self.mean_word_length)
         return self.base_failures() | {
             "symbols": _above("n_symbols", self.max_symbols_percent),
-            "repeated_lines": _above("n_dup_lines", self.max_dup_lines_percent),
+            "repeated_lines": _above("n_dup_lines", self.max_dup_lines_percent, "n_lines"),
             "echoed_words": _above("n_echo_words", self.max_echo_percent),
             "capitals": _above("n_capitals", self.max_capitals_percent, "word_chars"),
             "word_length": ~F.col("word_chars").between(shortest, longest),
@@ -82,6 +92,7 @@ def _measure(text: bytes) -> tuple[int, ...]:
         len(words),
         len(text) - counts[_WHITE_SPACE].sum() - counts[_UTF8_CONTINUATION].sum(),
         counts[_SYMBOLS].sum(),
+        len(lines),
         len(lines) - len(set(lines)),
         _repeated_words(words),
         np.count_nonzero(words[1:] == words[:-1]),
@@ -92,9 +103,9 @@ def _measure(text: bytes) -> tuple[int, ...]:
 def text_signals(text: Column) -> Column:
     """A struct of counts for a text that is not null.
 
-    They are its words, the code points in them, the characters ``#*$%&|<>``, the lines with a word that equal an
-    earlier line, the words in runs of eight that occur twice or more, the words equal to the one before, and the
-    letters A to Z.
+    They are its words, the code points in them, the characters ``#*$%&|<>``, the lines with a word, those of them
+    that equal an earlier line, the words in runs of eight that occur twice or more, the words equal to the one
+    before, and the letters A to Z.
     """
 
     def measure(texts: pa.Array) -> pa.Array:

@@ -58,6 +58,15 @@ def test_each_rule_names_its_failure(spark):
     assert_rows(judged.select("host", "failed_rules"), [(rule, [rule]) for rule in texts])
 
 
+def test_repeated_lines_are_a_share_of_the_lines_with_a_word(spark):
+    def with_menu(copies):
+        return "\n\n \n".join(prose(n, 60) + "\nmain menu" * (n < copies) for n in range(14))
+
+    docs = documents(spark, [(copies, with_menu(copies)) for copies in (8, 11, 12)])
+    judged = judge_documents(docs, F.col("lang")).select("doc_id", "n_dup_lines", "failed_rules")
+    assert_rows(judged, [(8, 7, []), (11, 10, []), (12, 11, ["repeated_lines"])])
+
+
 def test_a_host_is_rejected_on_evidence_and_not_for_a_few_failures(spark):
     hosts = {"farm": (90, 10), "tiny": (2, 1), None: (90, 10)} | {f"site{n}": (n % 4, 20) for n in range(20)}
     rows = [(-n, "junk", host) for host, (bad, _) in hosts.items() for n in range(bad)]
