@@ -1,327 +1,130 @@
-"""Removal of repeated and nearly repeated lines across a corpus, in DataFrame operations alone.
+"""Removal of repeated and nearly repeated lines across a corpus.
 
-A line is normalised to its runs of letters and digits in lower case, and put into buckets where it meets its like.
-Short lines meet under what is left of them once characters are deleted, which misses none. Longer ones meet under
-bands of MinHash samples (Broder, 1997) of their character n-grams. Edit similarity then confirms each link, and of
-each connected group only the first occurrence stays.
-
-Only fingerprints go through the joins; texts are fetched for the few lines that have a close one. Those are first
-linked with their neighbours in fingerprint order, which connects nearly all of a large group at linear cost. Only
-pairs that are still apart after that are listed.
+Lines are normalised, and equal ones become one by a 128-bit digest. Each distinct line gets a SimHash
+(``line_blocks``) and meets its like in a join on pigeonhole blocks (``line_join``). Edit similarity confirms each
+link, and of each connected group only the first occurrence stays.
 """
 
-from collections.abc import Callable
-from itertools import starmap
-
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medweave.functions.generic import let
 from medweave.llm.corpus import document_key, unused_name, with_facts
+from medweave.llm.edit_similarity import edit_similar
+from medweave.llm.line_blocks import BlockScheme, simhashes
+from medweave.llm.line_join import crowded_links, meetings
 from medweave.operators.graph.components import families
-from medweave.operators.graph.groups import at_both_ends, collapse, compose
-from medweave.operators.skew import split_join, union_all
-from medweave.sources.scratch import materialize, materialize_counted, release
+from medweave.operators.graph.groups import at_both_ends, compose
+from medweave.operators.graph.model import edge_ends
+from medweave.operators.skew import spread, union_all
+from medweave.sources.scratch import materialize, release
 
 MIN_SIMILARITY = 0.8
 RUN_LINES = 200
-MAX_BROADCAST_HASHES = 2_000_000
+MIN_PASS_BLOCKS = 2_000_000
 
 # Letters, digits and marks. Naming a to z first spares most characters the Unicode lookups.
-_WORD_CHARACTERS = r"a-z[\p{L}\p{N}\p{M}]"
-# The width of the n-grams from each line length on. Longer lines share more narrow n-grams by chance.
-_GRAM_WIDTHS = {20: 3, 32: 4, 96: 5, 256: 6, 2_048: 8}
-# Replacing a fifth of the words leaves two lines about half of their n-grams in common. They then share a band with
-# probability 1 - (1 - 0.5**3)**48, which is 99.8%.
-_BANDS, _BAND_SAMPLES = 48, 3
-_SAMPLES = _BANDS * _BAND_SAMPLES
-_THROWS_PER_SAMPLE = 5
-# A fingerprint has four bits each of 96 samples. About 50 of them agree in such a pair, and 6 by chance.
-_SKETCHES = [f"sketch_{n}" for n in range(6)]
-_MIN_AGREEING = 30
-_LOWEST_BITS = 0x1111_1111_1111_1111
-# The buckets are searched a part at a time, so that only a part of the shuffle is on disk at once.
-_PASSES = 8
-# Sizes of the chunks in which long lines are compared, each with the distance up to which two chunks are measured.
-_CHUNK_LIMITS = {80: 20, 1_000: 200}
-
-
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
+_WORD_CHARACTER = r"[a-z[\p{L}\p{N}\p{M}]]"
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _is_number(word: Column) -> Column:
-    """Whether a word begins with a digit from 0 to 9, which sort before all else that a word can have."""
-    return word < "a"
-
-
-def _voters(words: Column, hashes: Column, min_similarity: float) -> Column:
-    """The hashes that make up a line's template: those of all words, less any numbers that are a small part of it.
-
-    So a template has one bucket whatever its dates and counters are. Where the numbers are enough to make two
-    lines unlike, they vote; otherwise all rows of a table would share a bucket and have to be compared.
-    """
-    number_length = F.length(F.array_join(F.filter(words, _is_number), ""))
-    are_minor = number_length <= _allowed_edits(F.length(F.array_join(words, " ")), min_similarity)
-    others = F.filter(hashes, lambda _, n: ~_is_number(words[n]))
-    return F.when(_is_number(F.array_min(words)) & are_minor, others).otherwise(hashes)
-
-
-def _allowed_edits(length: Column, min_similarity: float) -> Column:
-    return (length * (1 - min_similarity) + 1e-6).cast("int")
-
-
-def _gram_widths(length: Column, min_similarity: float) -> Column:
-    """The n-gram widths of a line and of every longer one that it may be similar to."""
-    longest = (length / min_similarity + 1e-3).cast("long")
-    limits = [*_GRAM_WIDTHS, 2**31]
-    spans = zip(limits, limits[1:], _GRAM_WIDTHS.values())
-    return F.array_compact(F.array(*(F.when((longest >= low) & (length < high), width) for low, high, width in spans)))
-
+def normalised(line: Column) -> Column:
+    """The runs of letters and digits of a line, in lower case and parted by single spaces."""
+    phrase = f"{_WORD_CHARACTER}++(?: {_WORD_CHARACTER}++)*+"
+    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(phrase), 0), " ")
 
-def _grams(line: Column, width: Column) -> Column:
-    """The sorted distinct hashes of a line's n-grams. They are cut from UTF-16, where a position needs no search."""
-    margin = F.repeat(F.lit(" "), width - 1)
 
-    def hashed(units: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(units) - 2 * width + 1, F.lit(2))
-        return F.transform(starts, lambda start: F.hash(F.substring(units, start, 2 * width)))
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """``(place, line, length, simhash)`` for each distinct normalised line with a word, at its first occurrence."""
 
-    return F.sort_array(F.array_distinct(let(F.encode(F.concat(margin, line, margin), "UTF-16BE"), hashed)))
+    @F.arrow_udf("binary")
+    def simhash(lines: pa.Array) -> pa.Array:
+        return pa.array(map(bytes, simhashes(lines.to_pylist())), pa.binary())
 
+    raw = docs.select(document_key().alias("key"), F.posexplode(_lines()).alias("line_no", "raw"))
+    occurrences = raw.select(F.struct("key", "line_no").alias("place"), normalised(F.col("raw")).alias("line"))
+    digest = (F.xxhash64(F.lit(half), "line") for half in range(2))
+    lines = occurrences.groupBy(*digest).agg(F.min("place").alias("place"), F.first("line").alias("line"))
+    worded = lines.where("line != ''")
+    return worded.select("place", "line", F.length("line").alias("length"), simhash("line").alias("simhash"))
 
-def _throws(grams: Column) -> Column:
-    """The sample that each n-gram falls to, in as many turns as leave hardly a sample empty.
-
-    A sample is the first n-gram that falls to it (Dahlgaard, Knudsen and Thorup, 2017), which spares hashing every
-    n-gram for every sample.
-    """
-    turns = F.sequence(F.lit(1), F.ceil(_THROWS_PER_SAMPLE * _SAMPLES / F.size(grams)).cast("int"))
-    return F.flatten(F.transform(turns, lambda n: F.transform(grams, lambda gram: F.pmod(F.hash(gram, n), _SAMPLES))))
-
-
-def _sure_buckets(line: Column, min_similarity: float) -> Column:
-    """The buckets that leave nothing to chance: a line's template and, if it is short, its remains after deletions.
-
-    Two similar lines become equal when each loses at most as many characters as its own length allows edits.
-    """
-
-    def template(words: Column) -> Column:
-        voters = _voters(words, F.transform(words, lambda word: F.xxhash64(word)), min_similarity)
-        return F.hash(F.sort_array(F.array_distinct(voters)))
-
-    def less_one(text: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(text)), lambda n: F.overlay(text, F.lit(""), n, 1))
-
-    remains = F.aggregate(
-        F.array_repeat(F.lit(0), _allowed_edits(F.length(line), min_similarity)),
-        F.array(line),
-        lambda texts, _: F.array_union(texts, F.flatten(F.transform(texts, less_one))),
-    )
-    short = F.when(F.length(line) < min(_GRAM_WIDTHS), F.transform(remains, lambda text: F.hash(text)))
-    return F.array_union(F.array(let(F.split(line, " "), template)), short.otherwise(F.array()))
-
-
-def distinct_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``(digest, width, fingerprint, buckets, place)`` for each distinct normalised line with a word.
-
-    ``place`` is its first occurrence. A line has a row with the bands of each of its ``_gram_widths``, and one of
-    width 0 with its ``_sure_buckets``. The fingerprint has its length and, except in that row, bits of its samples.
-    """
-    line, width, grams = F.col("line"), F.col("width"), F.col("grams")
-    normalised = F.transform(_lines(), lambda raw: F.array_join(_words(raw), " "))
-    lines = docs.select(document_key().alias("key"), F.posexplode(normalised).alias("line_no", "line"))
-    views = lines.where(line != "").select(
-        F.struct("key", "line_no").alias("place"),
-        line,
-        F.explode(F.array_append(_gram_widths(F.length(line), min_similarity), 0)).alias("width"),
-    )
-    thrown = views.withColumn("grams", F.when(width > 0, _grams(line, width)))
-    thrown = thrown.withColumn("throws", F.when(width > 0, _throws(grams)))
-    firsts = (f"get(grams, int(array_position(throws, {n}) - 1) % size(grams))" for n in range(_SAMPLES))
-    # Beside a lambda, Spark compiles the samples as many small methods. A single one would be too large for the JIT.
-    sampled = thrown.select(
-        *views.columns,
-        F.expr(f"array({', '.join(firsts)})").alias("samples"),
-        F.when(width == 0, _sure_buckets(line, min_similarity)).alias("sure"),
-    )
 
-    def sketch(first: int) -> Column:
-        parts = (f"shiftleft(bigint(coalesce(samples[{first + n}], 0) & 15), {4 * n})" for n in range(16))
-        return F.expr(" | ".join(parts))
+def _confirmed(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Those of some ``(source, target)``, stored, whose lines are similar. Each pair is compared once."""
 
-    starts = F.lit(list(range(1, _SAMPLES, _BAND_SAMPLES)))
-    bands = F.transform(starts, lambda start: F.hash(width, F.slice("samples", start, _BAND_SAMPLES)))
-    sketches = (sketch(16 * n).alias(name) for n, name in enumerate(_SKETCHES))
-    occurrences = sampled.select(
-        F.xxhash64(line).alias("digest"),
-        width,
-        F.struct(F.length(line).alias("length"), *sketches).alias("fingerprint"),
-        F.when(F.isnull("sure"), bands).otherwise(F.col("sure")).alias("buckets"),
-        "place",
-    )
-    return occurrences.groupBy(occurrences.columns[:-1]).agg(F.min("place").alias("place"))
+    @F.arrow_udf("boolean")
+    def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
+        texts = zip(ones.to_pylist(), others.to_pylist())
+        return pa.array([edit_similar(one, other, min_similarity) for one, other in texts], pa.bool_())
 
+    both = spread(at_both_ends(pairs.distinct(), lines.select("node", "line")))
+    # Marked so, the filter is not pushed below the shuffle that spreads its work.
+    return materialize(both.where(similar.asNondeterministic()("source_line", "target_line")).select(pairs.columns))
 
-def _close(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether the lines with these fingerprints are worth comparing."""
 
-    def differing(name: str) -> Column:
-        bits = one[name].bitwiseXOR(other[name])
-        for shift in 1, 2:
-            bits = bits.bitwiseOR(F.shiftright(bits, shift))
-        return F.bit_count(bits.bitwiseAND(_LOWEST_BITS))
+def _repeats(lines: DataFrame, scheme: BlockScheme, run_lines: int, min_pass_blocks: int) -> DataFrame:
+    """The ``node``, stored, of each distinct line that is connected with an earlier one."""
 
-    allowed = _allowed_edits(F.greatest(one["length"], other["length"]), min_similarity)
-    agreeing = 16 * len(_SKETCHES) - sum(map(differing, _SKETCHES))
-    return (F.abs(one["length"] - other["length"]) <= allowed) & (agreeing >= _MIN_AGREEING)
+    def joined_by(groups: DataFrame, links: DataFrame) -> DataFrame:
+        return materialize(compose(groups, [families(links).drop("family_size")]))
 
+    met = union_all(passes := meetings(lines, scheme, run_lines, min_pass_blocks))
+    pairs = met.select("source", "target").dropna()
+    crowded = met.select(F.col("source").alias("node"), "bucket", "context").dropna()
+    lines = materialize(lines.join(edge_ends(met).toDF("node"), "node", "left_semi"))
+    alone = lines.select("node", F.col("node").alias("group"))
+    chained = joined_by(alone, _confirmed(pairs, lines, scheme.min_similarity))
+    groups = joined_by(chained, crowded_links(crowded, lines, chained, scheme, run_lines))
+    firsts = groups.join(lines, "node").groupBy("group").agg(F.min_by("node", "place").alias("node"))
+    repeats = materialize(groups.join(firsts, "node", "left_anti").select("node"))
+    release(*passes, lines, chained, groups)
+    return repeats
 
-def _crowded(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """``(bucket, fingerprint, node)``, stored, for each line and each bucket in which another line is close to it."""
-    listed = lines.select("digest", "width", "fingerprint", F.posexplode("buckets").alias("band", "hash"))
-    band = F.when(F.col("width") > 0, F.col("band")).otherwise(_BANDS).cast("long")
-    entries = listed.select("digest", "fingerprint", (F.shiftleft(band, 32) + F.col("hash")).alias("bucket"))
-    another = (F.col("own.bucket") == F.col("other.bucket")) & (F.col("own.digest") != F.col("other.digest"))
-    close = another & _close(F.col("own.fingerprint"), F.col("other.fingerprint"), min_similarity)
-    parts = (entries.where(F.pmod("bucket", _PASSES) == n) for n in range(_PASSES))
-    found = [materialize(part.alias("own").join(part.hint("merge").alias("other"), close, "semi")) for part in parts]
-    nodes = lines.select("digest", "fingerprint", F.col("place").alias("node"))
-    crowded = materialize(split_join(union_all(found), nodes, ["digest", "fingerprint"]).drop("digest"))
-    release(*found)
-    return crowded
 
-
-def _normalised_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """``(node, text)`` for the lines of ``entries``. If their documents are few enough, no others are shuffled."""
-    keyed = docs.select(document_key().alias("key"), "text")
-    hashes, hash_count = materialize_counted(entries.select("node.key.text_hash").distinct())
-    if hash_count <= MAX_BROADCAST_HASHES:
-        keyed = keyed.join(F.broadcast(hashes), F.col("key.text_hash") == F.col("text_hash"), "left_semi")
-    wanted = entries.groupBy(F.col("node.key").alias("key")).agg(F.collect_set("node").alias("nodes"))
-
-    def picked(lines: Column) -> Column:
-        return F.transform(
-            "nodes",
-            lambda node: F.struct(node.alias("node"), F.array_join(_words(lines[node["line_no"]]), " ").alias("text")),
-        )
-
-    return keyed.join(wanted, "key").select(F.inline(let(_lines(), picked)))
-
-
-def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether one minus the edit distance over the greater length is ``min_similarity`` or more.
-
-    The distance of whole lines costs the product of their lengths. The distances between their words, or chunks,
-    add up to upper bounds at linear cost, which are tried first and confirm almost every true pair.
-    """
-
-    def summed(cut: Callable[[Column], Column], cost: Callable[[Column, Column], Column]) -> Column:
-        costs = F.zip_with(cut(one), cut(other), lambda a, b: F.when(a == b, 0).otherwise(cost(a, b)))
-        return F.aggregate(costs, F.lit(0), lambda total, part: total + part)
-
-    def rewritten(a: Column, b: Column) -> Column:
-        return F.greatest(F.length(a), F.length(b)) + 1
-
-    def by_chunks(size: int, limit: int) -> Column:
-        def measured(a: Column, b: Column) -> Column:
-            return let(F.levenshtein(a, b, limit), lambda found: F.when(found >= 0, found).otherwise(rewritten(a, b)))
-
-        return summed(lambda text: F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), 0), measured)
-
-    allowed = _allowed_edits(F.greatest(F.length(one), F.length(other)), min_similarity)
-    verdict = F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-    for bound in summed(lambda text: F.split(text, " "), rewritten), *starmap(by_chunks, _CHUNK_LIMITS.items()):
-        verdict = verdict.when(bound <= allowed, True)
-    return verdict.otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """``(source, target)``, stored, for those of ``pairs(node, other)`` whose texts are similar."""
-    distinct = pairs.select(F.least("node", "other").alias("source"), F.greatest("node", "other").alias("target"))
-    both = at_both_ends(distinct.distinct(), texts)
-    similar = edit_similar(F.col("source_text"), F.col("target_text"), min_similarity)
-    return materialize(both.where(similar).select("source", "target"))
-
-
-def _neighbours(entries: DataFrame, min_similarity: float, run_lines: int) -> DataFrame:
-    """``(node, other)`` for close lines that follow one another in a bucket. A large one is dealt into runs."""
-    runs = entries.groupBy("bucket").agg(F.ceil(F.count("*") / run_lines).alias("runs"))
-    run = F.pmod(F.xxhash64("bucket", "node"), F.col("runs"))
-    in_order = Window.partitionBy("bucket", run).orderBy("fingerprint", "node")
-    paired = split_join(entries, runs, "bucket").select(
-        "node",
-        F.lag("node").over(in_order).alias("other"),
-        "fingerprint",
-        F.lag("fingerprint").over(in_order).alias("other_fingerprint"),
-    )
-    return paired.where(_close(F.col("fingerprint"), F.col("other_fingerprint"), min_similarity))
-
-
-def _still_apart(entries: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
-    """``(node, other)`` for all close lines of different groups. A bucket's largest group only gets looked up."""
-    grouped = entries.join(groups, "node")
-    sizes = grouped.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    # Stored, because Spark splits a hot bucket only in a join that does not feed another on the same key.
-    outsiders = materialize(split_join(grouped, largest, "bucket").where("group != largest"))
-    others = grouped.select("bucket", "node", "fingerprint", "group")
-    pairs = split_join(others.toDF("bucket", "other", "other_fingerprint", "other_group"), outsiders, "bucket")
-    close = _close(F.col("fingerprint"), F.col("other_fingerprint"), min_similarity)
-    return pairs.where(close & (F.col("group") != F.col("other_group"))).select("node", "other")
-
-
-def first_occurrences(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, run_lines: int = RUN_LINES) -> DataFrame:
-    """``(key, line_nos)``: which lines of a document are the one occurrence that stays of their group."""
-    lines = materialize(distinct_lines(docs, min_similarity))
-    entries = _crowded(lines, min_similarity)
-    texts = materialize(_normalised_texts(docs, entries))
-
-    def joined_by(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = collapse(_confirmed(pairs, texts, min_similarity), groups)
-        return materialize(compose(groups, [families(materialize(links)).drop("family_size")]))
-
-    alone = texts.select("node", F.col("node").alias("group"))
-    chained = joined_by(alone, _neighbours(entries, min_similarity, run_lines))
-    groups = joined_by(chained, _still_apart(entries, chained, min_similarity))
-    release(entries, texts, chained)
-    repeats = groups.where("node != group").select("node.key.*", F.col("node.line_no").alias("repeat"))
-    firsts = lines.where("width = 0").select("place.key.*", "place.line_no")
-    places = firsts.unionByName(repeats, allowMissingColumns=True)
-    key_fields = repeats.columns[:-1]
-    staying = F.array_except(F.collect_list("line_no"), F.collect_list("repeat")).alias("line_nos")
-    return places.groupBy(key_fields).agg(staying).select(F.struct(*key_fields).alias("key"), "line_nos")
-
-
-def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, run_lines: int = RUN_LINES) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    typo_rate: float | None = None,
+    run_lines: int = RUN_LINES,
+    min_pass_blocks: int = MIN_PASS_BLOCKS,
+) -> DataFrame:
     """Each row with the repeated lines taken out of its ``text``, and the counts ``n_lines`` and ``n_removed``.
 
     Two lines are linked if their edit similarity, once normalised, is ``min_similarity`` or more; digits count like
     letters. Of each connected group the occurrence with the least ``doc_id`` stays, null ids ranking last, and within
     a document the earliest.
 
-    No link is false. Those between equal lines, lines under 20 characters and lines that differ only in a few numbers
-    are always found. The search for the others samples n-grams and is sized for a similarity of 0.8: it finds about
-    99% of the pairs at that limit if whole words or passages differ, and more above it. It finds fewer where single
-    characters differ all over a line, in more than about one place of fifteen, or with a lower ``min_similarity``.
+    No link is false. At the default similarity, equal lines and lines of up to 28 characters always find theirs. Of
+    other pairs at the very limit, 99% are found if words differ, and 90% or more if single characters differ all over
+    the line. Finding those takes short blocks, which unrelated lines share by chance, and the cost of such meetings
+    grows with the square of the corpus. For more than a few gigabytes give a ``typo_rate`` of 0.1 or 0.05, which
+    makes the blocks two or four times as wide, and gives up on lines with errors scattered more densely than that.
+    ``run_lines`` and ``min_pass_blocks`` only shape the work.
 
     Lines end at line feeds. Those without a letter or digit always stay, so a null or empty text is unchanged, and
     a document that loses every line is returned with an empty text. Lines of any length count whole. Rows that
     repeat both id and text are one document and all get its result. Other columns are kept, except any named like
     the two counts, and no rows give no rows.
 
-    ``docs`` is read three times, so give a stored table, or a selection from one.
+    ``docs`` is read twice, so give a stored table, or a selection from one.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
+    scheme = BlockScheme(min_similarity, 1 - min_similarity if typo_rate is None else typo_rate)
+    # In this order, a pass over lines of some lengths skips the pages of all others.
+    by_length = distinct_lines(docs).sortWithinPartitions("length")
+    distinct = materialize(by_length.withColumn("node", F.monotonically_increasing_id()))
+    repeats = _repeats(distinct, scheme, run_lines, min_pass_blocks)
     kept, lines = unused_name(docs, "_kept"), unused_name(docs, "_lines")
-    firsts = first_occurrences(docs, min_similarity, run_lines)
-    marked = with_facts(docs, document_key(), firsts.withColumnRenamed("line_nos", kept))
-    wordless = F.transform(lines, lambda line, n: F.when(~line.rlike(f"[{_WORD_CHARACTERS}]"), n))
+    places = distinct.join(repeats, "node", "left_anti").select("place.*")
+    firsts = materialize(places.groupBy("key").agg(F.collect_list("line_no").alias(kept)))
+    release(distinct, repeats)
+
+    marked = with_facts(docs, document_key(), firsts)
+    wordless = F.transform(lines, lambda line, n: F.when(~line.rlike(_WORD_CHARACTER), n))
     staying = F.sort_array(F.concat(F.coalesce(kept, F.array()), F.array_compact(wordless)))
     outputs = {
         "text": F.array_join(F.transform(kept, lambda n: F.col(lines)[n]), "\n"),

@@ -4,12 +4,19 @@ import random
 import re
 
 import duckdb
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
-
-from medweave.llm.line_dedup import dedup_lines, distinct_lines, edit_similar
+from hypothesis import given
+from hypothesis import strategies as st
+
+from medweave.llm.edit_similarity import edit_similar
+from medweave.llm.line_blocks import BLOCK, BlockScheme, simhashes
+from medweave.llm.line_dedup import dedup_lines, distinct_lines
+from medweave.llm.line_join import meetings
+from medweave.operators.skew import union_all
+from medweave.sources.scratch import materialize
 from tests.llm.support import documents, edited, least_connected, prose, with_clashes
-from tests.support import assert_rows, physical_plan, rows_of, sample_dir
+from tests.support import assert_rows
 
 
 def normalised(line):
@@ -19,7 +26,8 @@ def normalised(line):
 def is_similar(one, other):
     """DuckDB counts bytes, so each character is first given an ASCII one."""
     codes = {ord(char): 33 + n for n, char in enumerate(set(one + other))}
-    (distance,) = duckdb.execute("SELECT levenshtein(?, ?)", [one.translate(codes), other.translate(codes)]).fetchone()
+    coded = [one.translate(codes), other.translate(codes)]
+    [(distance,)] = duckdb.execute("SELECT levenshtein(?, ?)", coded).fetchall()
     return 5 * distance <= max(len(one), len(other))
 
 
@@ -46,13 +54,13 @@ def brute_force(rows):
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-@pytest.mark.parametrize("run_lines", [4, 200])
-def test_the_result_equals_comparing_all_pairs(spark, run_lines):
+@pytest.mark.parametrize("shape", [{"run_lines": 4, "min_pass_blocks": 5_000}, {}])
+def test_the_result_equals_comparing_all_pairs(spark, shape):
     draw, lines = random.Random(9), ["", "---", "Read more!", "read  MORE", prose(1, 80)] * 4
     lines += [edited(prose(seed, 80), n + 100 * seed, n % 3 + 1) for seed in (1, 2) for n in range(40)]
     for n in range(30):
         lines.append(edited(lines[-1], 1_000 + n, 1))
-    # The same words in other orders share a fingerprint, and only some are alike.
+    # Of lines with the same words in other orders, only some are alike.
     for _ in range(6):
         words = draw.sample(prose(3, 30).split(), 30)
         lines += [" ".join(words), " ".join(words[1:] + words[:1])]
@@ -60,7 +68,7 @@ def test_the_result_equals_comparing_all_pairs(spark, run_lines):
     lines += [f"{prose(4, 4)} {7**n}" for n in range(14)]
     draw.shuffle(lines)
     rows = [(n, "\n".join(lines[n::30])) for n in range(30)]
-    cleaned = dedup_lines(documents(spark, rows[::-1]), run_lines=run_lines)
+    cleaned = dedup_lines(documents(spark, rows[::-1]), **shape)
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), brute_force(rows))
 
 
@@ -115,21 +123,78 @@ def test_a_template_goes_whatever_its_dates_but_unlike_rows_of_figures_stay(spar
     docs, expected = documents(spark, rows), [row[:2] for row in brute_force(rows)]
     assert [doc_id for doc_id, text in expected if "updated" in text] == [0]
     assert_rows(dedup_lines(docs, run_lines=20).select("doc_id", "text"), expected)
-    assert distinct_lines(docs).select("fingerprint").distinct().count() >= len(figures)
+    assert distinct_lines(docs).select("simhash").distinct().count() >= len(figures)
 
 
-def test_edit_similarity_is_exact_where_chunks_fall_out_of_step(spark):
+def test_edit_similarity_is_exact_where_long_texts_fall_out_of_step():
     text = prose(4, 400)
     pairs = [(text, text[cut:]) for cut in (1, 300, len(text) // 5, len(text) // 5 + 1)]
     pairs += [(text, edited(text, n, n)) for n in (20, 80, 100, 140)] + [("abcde", "abcdx"), ("abcd", "abcx")]
-    table = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, one string, other string")
-    judged = table.select("n", edit_similar(F.col("one"), F.col("other"), 0.8))
-    assert rows_of(judged) == [(n, is_similar(*pair)) for n, pair in enumerate(pairs)]
+    assert [edit_similar(*pair, 0.8) for pair in pairs] == [is_similar(*pair) for pair in pairs]
+
+
+@given(st.text("abé", max_size=80), st.text("abé", max_size=9), st.integers(0, 80), st.integers(0, 9))
+def test_edit_similarity_is_exact_on_short_texts(text, inserted, place, removed):
+    other = text[1:place] + inserted + text[place + removed :] + "b"
+    assert edit_similar(text, other, 0.8) == is_similar(text, other)
+
+
+def test_very_long_lines_with_scattered_edits_or_swapped_halves_are_decided_quickly(spark):
+    line = prose(5, 150_000)
+    rows = [(1, line), (2, edited(line, 6, 1_500)), (3, line[len(line) // 2 :] + line[: len(line) // 2])]
+    assert_rows(dedup_lines(documents(spark, rows)).select("doc_id", "n_removed"), [(1, 0), (2, 1), (3, 0)])
+
+
+def mistyped(line, seed, rate):
+    draw, letters = random.Random(seed), list(line)
+    for place in draw.sample(range(len(line)), int(rate * len(line))):
+        letters[place] = draw.choice(["", draw.choice("xyzß"), letters[place] + draw.choice("xyzß")])
+    return normalised("".join(letters))
+
 
+def test_nine_in_ten_lines_with_typing_errors_are_found_at_every_length_and_rate(spark):
+    cells, rows = {}, []
+    for count in (3, 6, 12, 30, 70, 300):
+        for rate in (0.05, 0.1, 0.15, 0.19):
+            for n in range(len(rows), len(rows) + 150):
+                line = prose(n, count)
+                rows.append((n, f"{line}\n{(typed := mistyped(line, n, rate))}"))
+                cells.setdefault((count, rate), set()).update([n] * edit_similar(line, typed, 0.8))
+    found = {row.doc_id for row in dedup_lines(documents(spark, rows)).where("n_removed > 0").collect()}
+    assert found <= set().union(*cells.values())
+    assert min(len(found & similar) / len(similar) for similar in cells.values()) >= 0.9
 
-def test_fingerprinting_stays_in_the_jvm_and_shuffles_no_text(spark):
-    plan = physical_plan(distinct_lines(spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")))
-    assert not re.search(r"Python|Arrow|\) Exchange\nInput .*\b(text|line)#", plan)
+
+def test_the_hamming_distance_follows_the_share_of_changed_words():
+    lines = [prose(n, 100) for n in range(100)]
+    changed = [[edited(line, n, edits) for n, line in enumerate(lines)] for edits in (0, 2, 20)]
+    bits = [np.bitwise_count(simhashes(lines) ^ simhashes(others)).mean() * 4 for others in (*changed, lines[::-1])]
+    assert bits == pytest.approx([0, 18, 52, 128], abs=6)
+
+
+@given(st.sets(st.integers(0, 255), max_size=7))
+def test_fingerprints_that_differ_in_up_to_seven_bits_share_a_block(bits):
+    owners = np.zeros(2, BLOCK)
+    owners["simhash"] = simhashes([prose(1, 50)] * 2)
+    owners["simhash"][1] ^= np.packbits(np.isin(np.arange(256), list(bits))).view(np.uint64)
+    one, other = BlockScheme(0.8, 0.2).blocks(["", ""], owners, kind=0)["bucket"].reshape(2, -1)
+    assert 8 - len(bits) <= (one == other).sum() <= 8 - bool(bits)
+
+
+@pytest.mark.parametrize("run_lines", [3, 200])
+def test_a_large_group_of_near_copies_is_linked_without_listing_its_pairs(spark, run_lines):
+    rows = [(n, edited(prose(1, 60), n, 2)) for n in range(600)]
+    docs = documents(spark, rows)
+    lines = materialize(distinct_lines(docs).selectExpr("*", "monotonically_increasing_id() AS node"))
+    listed = union_all(meetings(lines, BlockScheme(0.8, 0.2), run_lines, 10**6)).select("source", "target").dropna()
+    assert listed.distinct().count() < 25 * len(rows)
+    assert_rows(dedup_lines(docs, run_lines=run_lines).where("n_removed = 0").select("doc_id"), [(0,)])
+
+
+def test_lines_that_quote_one_passage_go_only_if_they_are_similar_as_a_whole(spark):
+    rows = [(n, f"{prose(n, 1 + n % 15)} {prose(999, 25)}") for n in range(150)]
+    cleaned = dedup_lines(documents(spark, rows), typo_rate=0.1, run_lines=20)
+    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), brute_force(rows))
 
 
 def test_no_rows_give_no_rows(spark):
