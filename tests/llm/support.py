@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their results and along the way.
 CLASHING_NAMES = """key _key _found _row _kept _lines _copies _piece row set size count position target taken copies
     score predicted secrets personal_data redacted_text kept host n_words n_lines n_removed component_id label
-    owner repository blocked entry sequence_id offset signals weight""".split()
+    owner repository blocked entry sequence_id offset signals weight word form root n leaf tree index proof partition
+    presented verified lang_pred bits_per_byte line node""".split()
 
 
 def words_of(text: str | None) -> list[str]:
