@@ -7,9 +7,12 @@ The tables are ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medweave.functions.text import sha256
 from medweave.llm.corpus import read_table
 from medweave.llm.jaccard_join import near_duplicate_groups
+from medweave.llm.language_id import fit_language_models, identify_languages
 from medweave.llm.line_dedup import dedup_lines
+from medweave.llm.merkle_manifest import audit, build_manifest
 from medweave.llm.mixing import plan_mix, repeating_weights
 from medweave.llm.packing import pack_pieces
 from medweave.llm.pii import redact_personal_data, train_detector
@@ -91,3 +94,19 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat, or nearly repeat, an earlier one anywhere."""
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def audit_report(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Whether each document of a copy is as the manifest of the original has it, with a digest for its proof."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return audit(copy, build_manifest(original)).select(
+        "doc_id", "leaf", "subroot", "root", sha256(siblings).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by its text. A fifth of the ids is ``held_out``, and nothing is learned from them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    docs = read_table(spark, data_dir, "documents")
+    identified = identify_languages(docs.select("doc_id", "text"), fit_language_models(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
