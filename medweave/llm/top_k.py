@@ -6,6 +6,7 @@ range to the bin that holds its kth score, until the range is one value. A last
 """
 
 import math
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -21,9 +22,8 @@ from medweave.sources.scratch import materialize, materialize_counted, release
 
 BINS = 512
 BLOCK_VALUES = 2**19
-# Scores stop here, so that the width of any range fits a long.
-MAX_SCORE = 2**62 - 1
 
+_LEAST_LONG, _GREATEST_LONG = -(2**63), 2**63 - 1
 _EXACT_IN_DOUBLE = 2.0**53
 _SCORES_AT_ONCE = 2**19
 
@@ -31,36 +31,46 @@ Report = Callable[[pa.Table, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component; null if the vector is, or any component is null or fits no long."""
-    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
+    """``floor(scale * x)`` for each component; null if the vector is, or any component is null or not finite.
+
+    The whole numbers are doubles, which hold them exactly however large they are.
+    """
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        already_whole = F.signum(scaled) * F.least(F.abs(scaled), F.lit(sys.float_info.max))
+        return F.when(F.abs(scaled) < _EXACT_IN_DOUBLE, F.floor(scaled).cast("double")).otherwise(already_whole)
+
     # Spark ranks NaN above every number, so it fails this test as the infinities do.
-    usable = F.forall(scaled, lambda x: F.abs(x) < float(2**63))
-    return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
+    return F.when(F.forall(embedding, lambda x: F.abs(x) < math.inf), F.transform(embedding, floored))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows, padded with zeros."""
     vectors = vectors.combine_chunks()
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    components = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), width), components.dtype)
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = components
     return matrix
 
 
+def _exact_score(one: np.ndarray, other: np.ndarray) -> int:
+    return min(max(math.sumprod(map(int, one), map(int, other)), _LEAST_LONG), _GREATEST_LONG)
+
+
 def _scored(queries: pa.Table, candidates: pa.Table, width: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Slices of the queries with their exact scores. A query's own id scores below every range."""
-    whole = _matrix(candidates["vector"], width).T
-    real, ids = whole.astype(float), candidates["vec_id"].to_numpy()
-    greatest, step = np.abs(real).max(initial=0), max(_SCORES_AT_ONCE // len(ids), 1)
+    """Slices of the queries with their exact scores. Those that doubles might round are worked out in integers."""
+    whole = _matrix(candidates["vector"], width)
+    real, step = whole.T.clip(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE), max(_SCORES_AT_ONCE // len(whole), 1)
+    greatest = np.abs(real).max(initial=0)
     for first in range(0, len(queries), step):
         some = queries.slice(first, step)
         vectors = _matrix(some["vector"], width)
-        estimate = vectors.astype(float) @ real
-        if np.abs(vectors).sum(axis=1, dtype=float).max() * greatest < _EXACT_IN_DOUBLE:
-            scores = estimate.astype(np.int64)
-        else:
-            fitting = np.clip(vectors @ whole, -MAX_SCORE, MAX_SCORE)
-            scores = np.where(np.abs(estimate) <= MAX_SCORE, fitting, np.sign(estimate).astype(np.int64) * MAX_SCORE)
-        scores[some["query_id"].to_numpy()[:, None] == ids] = -MAX_SCORE - 1
+        asking = vectors.clip(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE)
+        scores = (asking @ real).clip(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE).astype(np.int64)
+        if np.abs(asking).sum(axis=1).max() * greatest >= _EXACT_IN_DOUBLE:
+            for row, column in np.argwhere(np.abs(asking) @ np.abs(real) >= _EXACT_IN_DOUBLE):
+                scores[row, column] = _exact_score(vectors[row], whole[column])
         yield some, scores
 
 
@@ -68,11 +78,15 @@ def _columns(queries: pa.Table, *names: str) -> list[np.ndarray]:
     return [queries[name].to_numpy()[:, None] for name in names]
 
 
-def _histogram(queries: pa.Table, scores: np.ndarray, _: np.ndarray) -> dict[str, np.ndarray]:
+def _histogram(queries: pa.Table, scores: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
     """Counts per query and bin of its range, less the bins that this block alone shows to be too low."""
-    query, low, high, step, wanted = _columns(queries, "query", "low", "high", "step", "wanted")
-    outside = int(((high - low) // step).max()) + 1
-    cells = np.where((scores >= low) & (scores <= high), (scores - low) // step, outside)
+    query, query_id, low, high, step, wanted = _columns(queries, "query", "query_id", "low", "high", "step", "wanted")
+
+    def bin_of(values: np.ndarray) -> np.ndarray:
+        return ((values - low).view(np.uint64) // step.view(np.uint64)).view(np.int64)
+
+    outside = int(bin_of(high).max()) + 1
+    cells = np.where((scores >= low) & (scores <= high) & (ids != query_id), bin_of(scores), outside)
     cells += np.arange(len(queries))[:, None] * (outside + 1)
     counts = np.bincount(cells.ravel(), minlength=len(queries) * (outside + 1)).reshape(len(queries), -1)[:, :-1]
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
@@ -83,8 +97,8 @@ def _histogram(queries: pa.Table, scores: np.ndarray, _: np.ndarray) -> dict[str
 def _finalists(queries: pa.Table, scores: np.ndarray, ids: np.ndarray) -> dict[str, np.ndarray]:
     """The scores above each query's kth, and of those equal to it as many as are wanted, least ids first."""
     query, query_id, kth, wanted = _columns(queries, "query", "query_id", "low", "wanted")
-    ties = scores == kth
-    rows, cells = np.nonzero((scores > kth) | (ties & (ties.cumsum(axis=1) <= wanted)))
+    ties, above = (scores == kth) & (ids != query_id), (scores > kth) & (ids != query_id)
+    rows, cells = np.nonzero(above | (ties & (ties.cumsum(axis=1) <= wanted)))
     return {"query": query[rows, 0], "query_id": query_id[rows, 0], "vec_id": ids[cells], "score": scores[rows, cells]}
 
 
@@ -125,15 +139,20 @@ def _every(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
+def _wide(name: str) -> Column:
+    """A long in a type that holds the width of any range."""
+    return F.col(name).cast("decimal(20)")
+
+
 def _narrowed(ranges: DataFrame, histograms: DataFrame) -> DataFrame:
     """Each query's range cut down to the bin of its kth score, or of its last if it has fewer."""
     higher = Window.partitionBy("query").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
     summed = histograms.groupBy("query", "bin").agg(F.zeroifnull(F.sum(F.sum("count")).over(higher)).alias("above"))
     open_bins = summed.join(ranges.select("query", "wanted"), "query").where("above < wanted")
     chosen = open_bins.groupBy("query").agg(F.min("bin").alias("bin"), F.max("above").alias("above"))
-    low = F.col("low") + F.col("bin") * F.col("step")
+    low = F.col("low") + _wide("bin") * F.col("step")
     high = low + F.least(F.col("high") - low, F.col("step") - 1)
-    narrower = {"low": low, "high": high, "wanted": F.col("wanted") - F.col("above")}
+    narrower = {"low": low.cast("long"), "high": high.cast("long"), "wanted": F.col("wanted") - F.col("above")}
     return ranges.join(chosen, "query").withColumns(narrower).drop("bin", "above", "step")
 
 
@@ -148,13 +167,14 @@ def top_k(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` greatest inner products of each query, ranked from 1.
 
-    ``queries(query_id, vector)`` and ``candidates(vec_id, vector)`` hold integer vectors, as ``quantize`` makes;
+    ``queries(query_id, vector)`` and ``candidates(vec_id, vector)`` hold whole numbers, as ``quantize`` makes;
     other columns are ignored. A block has about ``block_values`` components, which bounds a task's memory.
 
     Ties go to the smaller ``vec_id``. Candidates with the query's own id are passed over, and a query with fewer
     than ``k`` others gets them all. Rows with a null id, vector or component take no part. A shorter vector counts
-    as padded with zeros, and scores stop at plus or minus ``MAX_SCORE``. A repeated candidate can take several
-    ranks, and a repeated query is answered each time. No queries or no candidates give no rows.
+    as padded with zeros. Every score that fits a long is exact; any other counts, and is returned, as the nearest
+    long. A repeated candidate can take several ranks, and a repeated query is answered each time. No queries or no
+    candidates give no rows.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1 and bins at least 2")
@@ -167,10 +187,11 @@ def top_k(
     grid = _Grid(candidates, width, *blocks)
 
     # No inner product exceeds the product of the norms; the margin covers their rounding.
-    bound = F.least(F.least(F.col("norm") * longest * 1.001 + 1, F.lit(float(2**62))).cast("long"), F.lit(MAX_SCORE))
-    ranges, unsettled = queries.withColumns({"low": -bound, "high": bound, "wanted": F.lit(k)}), query_count
+    bound = F.col("norm") * longest * 1.001 + 1
+    high = F.when(bound < float(_GREATEST_LONG), bound.cast("long")).otherwise(_GREATEST_LONG)
+    ranges, unsettled = queries.withColumns({"low": -high - 1, "high": high, "wanted": F.lit(k)}), query_count
     while unsettled:
-        binned = ranges.withColumn("step", quotient(F.col("high") - F.col("low"), bins) + 1)
+        binned = ranges.withColumn("step", F.least(quotient(_wide("high") - F.col("low"), bins), F.lit(2**62)) + 1)
         histograms = grid.score(binned, _histogram, "query", "bin", "count")
         narrower, unsettled = materialize_counted(_narrowed(binned, histograms), F.col("low") < F.col("high"))
         release(ranges)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from medweave.llm.queries import nearest_vectors
 from medweave.llm.queries_sql import NEAREST_VECTORS
-from medweave.llm.top_k import MAX_SCORE, quantize, top_k
+from medweave.llm.top_k import quantize, top_k
 from tests.llm.support import with_clashes
 from tests.support import assert_matches_sql, assert_rows, sample_dir
 
@@ -23,7 +23,7 @@ def brute_force(queries, candidates, k):
 
     for query_id, query in usable(queries):
         scores = ((sum(a * b for a, b in zip(query, vector)), n) for n, vector in usable(candidates) if n != query_id)
-        best = sorted((-max(min(score, MAX_SCORE), -MAX_SCORE), n) for score, n in scores)[:k]
+        best = sorted((-score, n) for score, n in scores)[:k]
         yield from ((query_id, rank, n, -score) for rank, (score, n) in enumerate(best, 1))
 
 
@@ -43,8 +43,18 @@ def test_ties_and_odd_rows_across_many_blocks_and_passes(spark):
 
 def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     big = 2**30
-    rows = [(1, [big, 1]), (2, [big, 2]), (3, [big, 3]), (4, [-big, 5]), (5, [2**60, 0])]
-    assert_rows(search(spark, rows, rows, 3, bins=2**16), brute_force(rows, rows, 3))
+    rows = [(1, [big, 1]), (2, [big, 2]), (3, [big, 3]), (4, [-big, 5]), (5, [2_200_000_000, 0])]
+    rows += [(6, [2_200_000_000, 1]), (7, [3_000_000_000, 1]), (8, [-3_000_000_000, 1])]
+    assert_rows(search(spark, rows, rows, 7, bins=2**16), brute_force(rows, rows, 7))
+
+
+def test_huge_components_take_part_and_a_score_beyond_a_long_is_the_nearest_one(spark):
+    rows = [(0, [0.0, 1.0]), (50, [1.0, 0.0]), (1, [3e38, 2.0]), (2, [-3e38, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    vectors = vectors.withColumn("vector", quantize(F.col("embedding")))
+    found = top_k(vectors.selectExpr("vec_id AS query_id", "vector").where("query_id % 50 = 0"), vectors, 3, 2**16)
+    expected = [(0, 1, 2**17), (0, 2, 2**16), (0, 50, 0), (50, 1, 2**63 - 1), (50, 0, 0), (50, 2, -(2**63))]
+    assert_rows(found.drop("rank"), expected)
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])
@@ -54,6 +64,7 @@ def test_with_fewer_than_k_candidates_all_are_returned(spark, count):
 
 
 def test_quantizing_rounds_down_and_refuses_what_is_no_number(spark):
-    embeddings = [[0.5, -0.001, 1.0], [], None, [None], [math.nan], [1.0, -math.inf], [3e38]]
+    embeddings = [[0.5, -0.001, 1.0], [], None, [None], [math.nan], [1.0, -math.inf], [2.0**127]]
     table = spark.createDataFrame(enumerate(embeddings), "n int, embedding array<float>")
-    assert_rows(table.select("n", quantize(F.col("embedding"))), enumerate([[128, -1, 256], [], *[None] * 5]))
+    expected = [[128, -1, 256], [], *[None] * 4, [2**135]]
+    assert_rows(table.select("n", quantize(F.col("embedding"))), enumerate(expected))
