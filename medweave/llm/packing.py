@@ -6,6 +6,7 @@ bound is optimal and final. The others pool their sequences that have room left,
 """
 
 import math
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,6 @@ from medweave.operators.skew import union_all
 from medweave.sources.scratch import materialize, materialize_counted
 
 PARTITION_PIECES = 20_000
-MAX_EXCHANGES = 4
 
 _PLACED = """key long, length long, sequence_id long, offset long, exchanged boolean,
     partition long, sequences long, lower_bound long, saved long"""
@@ -57,14 +57,11 @@ def _repack(pool: DataFrame, partitions: int, step: int, capacity: int) -> DataF
 
 
 def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = SEQUENCE_LENGTH,
-    partition_pieces: int = PARTITION_PIECES,
-    max_exchanges: int = MAX_EXCHANGES,
+    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, partition_pieces: int = PARTITION_PIECES
 ) -> Packing:
     """Give each of ``pieces(length, ...)`` a ``sequence_id`` and an ``offset``, gapless from 0 in its sequence.
 
-    Exchanges go on until every partition is certified, one saves no sequence, or ``max_exchanges`` are done.
+    Exchanges go on until every partition is certified, or one of them saves no sequence.
     None ever adds a sequence, and every piece is placed however many there are. Repeated rows are pieces of their
     own, columns named like the new ones are replaced, and no rows give no rows. A length that is null or not
     between 1 and ``capacity`` is an error. Equal lengths are placed in the order in which they were read.
@@ -75,7 +72,7 @@ def pack_pieces(
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).otherwise(refusal)
     pool = stored.select(key, length, key, F.lit(0).cast("long")).toDF("key", "length", "sequence_id", "offset")
     final, certificates = [], []
-    for step in range(max_exchanges + 1):
+    for step in count():
         partitions = max(math.ceil(waiting / partition_pieces), 1)
         placed = materialize(_repack(pool, partitions, step, capacity))
         certificates.append(placed.select(F.lit(step).alias("step"), "partition", "sequences", "lower_bound"))

@@ -71,15 +71,13 @@ def test_the_bound_sees_waste_that_the_total_length_hides(lengths, optimum):
 def test_exchanges_save_sequences_and_leave_certified_partitions_alone(spark):
     draw = random.Random(4)
     pieces = spark.createDataFrame([(draw.randint(1, 70),) for _ in range(1_500)], "length long")
-    counts = []
-    for max_exchanges in (0, 4):
-        packing = pack_pieces(pieces, capacity=100, partition_pieces=30, max_exchanges=max_exchanges)
-        assert rows_of(packing.pieces, "length") == rows_of(pieces)
-        counts.append(sequence_count(rows_of(packing.pieces, "sequence_id", "offset", "length"), 100))
+    packing = pack_pieces(pieces, capacity=100, partition_pieces=30)
+    assert rows_of(packing.pieces, "length") == rows_of(pieces)
     first = packing.certificates.where("step = 0").collect()
-    assert counts[1] < counts[0] == sum(row.sequences for row in first)
+    at_first = sum(row.sequences for row in first)
+    assert sequence_count(rows_of(packing.pieces, "sequence_id", "offset", "length"), 100) < at_first
     with_gap = sum(row.sequences for row in first if row.sequences > row.lower_bound)
-    assert 0 < sum(row.sequences for row in packing.certificates.where("step = 1").collect()) <= with_gap < counts[0]
+    assert 0 < sum(row.sequences for row in packing.certificates.where("step = 1").collect()) <= with_gap < at_first
     assert packing.certificates.where("sequences < lower_bound").isEmpty()
 
 
