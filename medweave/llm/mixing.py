@@ -4,6 +4,9 @@ A source's target gives each of its documents a fractional number of copies. Rou
 would miss the target by a random amount. Here two fractional documents trade words at random, keeping their sum
 and each one's expectation, until one is whole; the other goes on to meet the next. Tasks do this for runs of
 documents, and what is left over meets in a tree of ever fewer tasks, so no source is ever in one place.
+
+Small trades cannot make a very large document whole. So those are settled first, each against the pool of all smaller
+ones, which makes up the difference.
 """
 
 from collections.abc import Sequence
@@ -25,6 +28,9 @@ from medweave.sources.scratch import materialize, materialize_counted, release
 FAN_IN = 1_024
 COPIES_AT_ONCE = 10_000
 
+# A document is large if fewer than this many of its size would make up its source.
+_LARGE_ONE_IN = 100
+
 
 def repeating_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the given weights over and over, along the sources in code point order, null last."""
@@ -64,6 +70,33 @@ def pivot(masses: list[float], sizes: Sequence[int], members: Sequence[int], coi
     return held
 
 
+def _after_large_ones(docs: DataFrame, seed: int) -> DataFrame:
+    """``(position, source, size, mass)`` of ``docs(..., source_size, fraction)``, once the large ones are whole.
+
+    From the largest down, each is drawn with the share that is left. If the rest of its source could not make up for
+    one of the outcomes, it takes the one that misses by less.
+    """
+
+    def settle(state: Column, doc: Column) -> Column:
+        mass, size, rest = state["mass"], doc["size"], state["pool"] - doc["size"]
+        short, over = F.greatest(mass - rest, F.lit(0.0)), F.greatest(size - mass, F.lit(0.0))
+        taken = F.when(short == over, doc["coin"] * state["pool"] < mass).otherwise(over < short)
+        winners = F.when(taken, F.array_append(state["winners"], doc["position"])).otherwise(state["winners"])
+        return F.struct((mass - size * taken.cast("int")).alias("mass"), rest.alias("pool"), winners.alias("winners"))
+
+    is_large = F.col("size") * _LARGE_ONE_IN > F.col("source_size")
+    coin = (F.shiftrightunsigned(F.xxhash64("key", "position", F.lit(seed)), 11) / 2**53).alias("coin")
+    large = docs.where(is_large).groupBy("source", "source_size", "fraction").agg(
+        F.sort_array(F.collect_list(F.struct("position", "size", coin))).alias("large")
+    )
+    start = F.expr("struct(fraction * source_size AS mass, source_size AS pool, array()::array<bigint> AS winners)")
+    left = large.select("source", F.aggregate("large", start, settle).alias("left"))
+    share = F.coalesce(F.expr("try_divide(left.mass, left.pool)"), "fraction")
+    share = F.when(is_large, F.array_contains("left.winners", F.col("position")).cast("double")).otherwise(share)
+    mass = (F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * F.col("size")).alias("mass")
+    return split_join(docs, left, "source", "left").select("position", "source", "size", mass)
+
+
 def _reduce_level(fractions: DataFrame, reach: int, is_root: bool, seed: int) -> DataFrame:
     """Pivot within each node of the tree, which covers ``reach`` consecutive positions.
 
@@ -87,8 +120,8 @@ def _reduce_level(fractions: DataFrame, reach: int, is_root: bool, seed: int) ->
 
 def _rounded_up(fractions: DataFrame, count: int, fan_in: int, seed: int) -> DataFrame:
     """The ``position`` of each of ``fractions(position, source, size, mass)`` that ends with its whole size."""
-    winners, reach = [], 1
-    while not winners or reach < count:
+    winners, reach = [fractions.where("0 < size AND size <= mass").select("position")], 1
+    while reach == 1 or reach < count:
         reach *= fan_in
         undecided = fractions.where("0 < mass AND mass < size")
         fractions = materialize(_reduce_level(undecided, reach, reach >= count, seed))
@@ -112,9 +145,10 @@ def plan_mix(
 
     Sizes are in words, and ``taken`` is ``copies * size``. ``weights(source, weight)`` and the two limits give the
     targets, as in ``source_targets``. A document's copies are its source's ``target / source_size`` rounded down
-    or up, and each source misses its target by at most half of one document. That takes rounding each source's
-    last leftover to the nearer end; all other draws keep the expectation. Documents meet in order of size, so the
-    mix keeps each source's spread of lengths. The plan depends on the rows and the seed, not on partitioning.
+    or up, and each source misses its target by at most half of one document: a small one, wherever its small ones
+    can make up for its large ones. That takes rounding each source's last leftover to the nearer end, and choosing
+    for a document too large to make up for; all other draws keep the expectation. Documents meet in order of size, so
+    the mix keeps each source's spread of lengths. The plan depends on the rows and the seed, not on partitioning.
 
     A null source is a source like any other, and one without a positive weight gets nothing. Null and empty texts
     have size 0 and no copies. Repeated rows count and are drawn separately. Other columns are ignored, and no
@@ -134,7 +168,7 @@ def plan_mix(
     release(sized, sources)
 
     epochs = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    fractions = ordered.select("position", "source", "size", (epochs % 1 * F.col("size")).alias("mass"))
+    fractions = materialize(_after_large_ones(ordered.withColumn("fraction", epochs % 1), seed))
     extra = _rounded_up(fractions, count, fan_in, seed).withColumn("extra", F.lit(1))
     planned = ordered.join(extra, "position", "left").withColumn("copies", F.floor(epochs) + F.zeroifnull("extra"))
     taken = (F.col("copies") * F.col("size")).alias("taken")

@@ -73,6 +73,17 @@ def test_the_mix_has_each_row_as_often_as_planned(spark, odd_rows):
         assert_rows(mixed.select("doc_id", "copies"), planned)
 
 
+def test_the_small_documents_of_a_source_make_up_for_its_very_large_ones(spark):
+    draw = random.Random(3)
+    sizes = {f"s{n}": [5_000, 300 * n, *(draw.randint(5, 200) for _ in range(50))] for n in range(9)}
+    rows = [(n, "w " * size, source) for source, own in sizes.items() for n, size in enumerate(own)]
+    docs = documents(spark, rows)
+    plan = plan_mix(docs, repeating_weights(docs, (5, 2, 1)))
+    assert_good_plan(plan, rows)
+    for _, target, taken in plan.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.01)
+
+
 def test_pivoting_keeps_the_sum_and_each_expectation():
     sizes, shares, draw = [1, 5, 20, 7, 7], np.array([0.5, 0.1, 0.3, 0.9, 0.6]), np.random.default_rng(0)
     outcomes = []
