@@ -75,3 +75,17 @@ def test_odd_rows_are_scored_and_no_labels_mean_no_opinion(spark):
     ignorant = fit_quality_network(documents(spark, []), labels_of(spark, []))
     assert rows_of(score_quality(docs, ignorant), "score", "predicted") == [(0.5, 1)] * 5
     assert score_quality(documents(spark, []), ignorant).collect() == []
+
+
+@pytest.mark.parametrize("size", [0, 3, 128, 129, 4_500])
+def test_the_network_equals_plain_loops(size):
+    draw = np.random.default_rng(size)
+    network = ByteNetwork(*(draw.normal(0, 0.3, weights.shape) for weights in ByteNetwork.untrained(draw)))
+    text, length, width = draw.bytes(size), byte_network.CHUNK_BYTES, byte_network.FILTER_WIDTH
+    symbols, described = [*text, *[256] * (length - size)], []
+    for start in [*range(0, len(symbols) - length, byte_network.CHUNK_STRIDE), len(symbols) - length]:
+        windows = (symbols[place : place + width] for place in range(start, start + length - width + 1))
+        responses = [sum(network.filters[n, symbol] for n, symbol in enumerate(window)) for window in windows]
+        described.append(np.tanh(np.max(responses, axis=0) @ network.hidden + network.hidden_bias))
+    logit = np.dot([*np.mean(described, axis=0), *np.max(described, axis=0)], network.output) + network.output_bias[0]
+    assert network.probability(text) == pytest.approx(1 / (1 + np.exp(-logit)))

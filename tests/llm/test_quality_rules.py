@@ -1,13 +1,14 @@
 """The junk texts are made up for the tests."""
 
 import random
+import statistics
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from medweave.llm.quality_rules import beta_prior, judge_documents, keep_good_documents
+from medweave.llm.quality_rules import PRIOR_STRENGTHS, beta_prior, host_verdicts, judge_documents, keep_good_documents
 from medweave.llm.queries import rule_verdicts
 from tests.llm.support import documents, prose, with_clashes, words_of
 from tests.support import assert_rows, rows_of, sample_dir, sample_rows
@@ -88,3 +89,19 @@ def test_the_prior_is_recovered_from_hosts_of_uneven_size(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert keep_good_documents(documents(spark, []), F.col("source")).collect() == []
+
+
+def test_host_verdicts_equal_plain_arithmetic(spark):
+    draw = random.Random(7)
+    hosts = {f"h{n}": [draw.random() < n / 29 for _ in range(draw.randint(1, 40))] for n in range(30)}
+    rates = [statistics.mean(failed) for failed in hosts.values()]
+    mean, noise = statistics.mean(rates), statistics.mean(1 / len(failed) for failed in hosts.values())
+    strength = (1 - noise) / (statistics.variance(rates) / (mean * (1 - mean)) - noise) - 1
+    strength, expected = min(max(strength, PRIOR_STRENGTHS[0]), PRIOR_STRENGTHS[1]), []
+    for host, failed in hosts.items():
+        alpha, beta = sum(failed) + mean * strength, failed.count(False) + (1 - mean) * strength
+        rate, deviation = alpha / (alpha + beta), (alpha * beta / (alpha + beta + 1)) ** 0.5 / (alpha + beta)
+        expected.append((host, len(failed), sum(failed), rate, rate - 2 * deviation > 0.5))
+    assert 3 < sum(row[-1] for row in expected) < 15
+    outcomes = [(host, outcome) for host, failed in hosts.items() for outcome in failed]
+    assert_rows(host_verdicts(spark.createDataFrame(outcomes, "host string, failed boolean"), 0.5), expected)
