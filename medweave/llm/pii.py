@@ -57,6 +57,8 @@ def _features(candidate: Column) -> list[Column]:
         candidate["cued"],
         before.rlike(rf"(?i)\b(?:{IMPERSONAL_CUE})\b.{{0,12}}\z"),
         after.rlike(rf"(?i)\A ?(?:{UNIT})"),
+        before.rlike(r"\p{Lu}\p{L}{2,} \z"),
+        before.rlike(r"[0-9] \z"),
         before.rlike(r"[0-9][.,:/-]\z") | after.rlike(r"\A[.,:/-][0-9]"),
     ]
     return [F.least(feature.cast("int"), F.lit(MAX_FEATURE)) for feature in features]

@@ -19,7 +19,8 @@ _KINDS = {
         ["email ", "Contact: ", "write to ", "you can reach me: "],
         ["~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~~~(at)~~~~.org", "~~~~~## at ~~~~ dot ~~~~~~~ dot net", "~~~ @ ~~~~.de"]
         + ["~~~~~~ AT ~~~~~ DOT com", "~~~~~~~~.##[at]~~~~#[dot]~~~~~~~[dot]com", "~~ at ~~~~~~~ dot org"],
-        ["~~~~~ at ~~~~~~.com", "~~~~ at ~~~.~~~~~.org", "~~~~~~ at ~~~~.~~~~~~~"],
+        ["~~~~~ at ~~~~~~.com", "~~~~ at ~~~.~~~~~.org", "~~~~~~ at ~~~~.~~~~~~~", "~~~ at ~~~~~.net"]
+        + ["~~ at ~~~~.com", "~~~~~~~~~ at ~~~~~~~~.de"],
     ),
     "other_ip": (
         ["IP ", "client address ", "login from ", "connected to "],
@@ -56,10 +57,14 @@ _KINDS = {
     ),
     "street_address": (
         ["lives at ", "Address: ", "ship to "],
-        ["%## ^~~~~ Street", "% ^~~~ ^~~~~~ Road", "%### ^~~~~~ Ave", "%# ^~~ Lane"],
-        [],
+        ["%## ^~~~~ Street", "% ^~~~ ^~~~~~ Road", "%### ^~~~~~ Ave", "%# ^~~ Lane", "%# ^~~~ St"],
+        ["%# ^~~~ Drive", "% ^~~~~~~ Court", "%### ^~~~ ^~~~~ Way", "%## ^~~~~ Place", "%### ^~~~~~~ Court"],
+    ),
+    "person_name": (
+        ["Dear ", "patient ", "signed by ", "Contact "],
+        ["Mr. ^~~~~~", "Dr. ^~~~ ^~~~~~~", "Ms ^~~~~ ^~~~", "Mrs ^~~~", "Prof. ^~~~~~~~", "Dr. ^~~~", "Mr ^~~~~"],
+        ["Ms ^~~~~", "Dr ^~~~~~", "Ms ^~~~", "Dr ^~~~~~~~~~~"],
     ),
-    "person_name": (["Dear ", "patient ", "signed by "], ["Mr. ^~~~~~", "Dr. ^~~~ ^~~~~~~", "Ms ^~~~~ ^~~~"], []),
 }
 
 # Templates that resemble personal data and are none, and the other words around a value.
@@ -67,8 +72,13 @@ _LOOK_ALIKES = [
     "978-#-###-#####-#", "%.##.####.###", "1#:%#:%#", "%#####.##", "0.########", "19##-20##", "# # # # # # # #",
     "%# %# %# %# %#", "% ### ### ###", "%##.%##.%##.9##", "#.#.#", "ab:#c:##:d#:#e:##", "%#.#####", "####-##-## ##",
 ]
+# Words that make what follows part of a longer name or a quantity, such as a product's version or a street's ending.
+_RUNNING_ON = {
+    "street_address": ["Windows ", "the Top ", "Chapter ", "a Formula ", "in Season "],
+    "person_name": ["after 250 ", "only 9 "],
+}
 _IMPERSONAL = ["order no. ", "Invoice ", "serial number ", "tracking id ", "version ", "total: ", "ref "]
-_NEUTRAL_BEFORE = ["", "and then ", "as of ", "Das ist ", "see below.\n", "that was, ", "en la "]
+_NEUTRAL_BEFORE = ["", "and then ", "as of ", "Das ist ", "see below.\n", "that was, ", "en la ", "At "]
 _NEUTRAL_AFTER = ["", ".", " and so on", ", he said", "\nNext", " pour le"]
 _UNITS = [" bytes", " USD", " views", " km"]
 
@@ -80,6 +90,10 @@ def _cases() -> list[tuple[str, str, list[str], list[str], bool]]:
         cases += [(kind, template, cues, _NEUTRAL_AFTER, True) for template in telling + ambiguous]
         cases += [(kind, template, _NEUTRAL_BEFORE, _NEUTRAL_AFTER, True) for template in telling]
         cases += [(kind, template, _NEUTRAL_BEFORE, _NEUTRAL_AFTER + _UNITS, False) for template in ambiguous]
+        if kind in _RUNNING_ON:
+            cases += [(kind, template, _RUNNING_ON[kind], _NEUTRAL_AFTER, False) for template in telling + ambiguous]
+        if kind == "person_name":
+            cases += [(kind, template, _RUNNING_ON["street_address"], _NEUTRAL_AFTER, True) for template in telling]
         numbers = [template for template in telling + ambiguous if kind in ("other_phone", "national_id")]
         cases += [(kind, template, _IMPERSONAL, _NEUTRAL_AFTER, False) for template in numbers]
     return cases
@@ -107,7 +121,7 @@ def _filled(template: Column, kind: Column) -> Column:
     return let(F.array_join(F.transform(F.split(template, ""), character), ""), completed)
 
 
-def made_up_examples(spark: SparkSession, count: int = 4_000) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 6_000) -> DataFrame:
     """``count`` rows of ``(text, spans)``, always the same. About half have a span, and half a look-alike."""
     fields = "kind string, template string, befores array<string>, afters array<string>, personal boolean"
     names = [field.split()[0] for field in fields.split(", ")]

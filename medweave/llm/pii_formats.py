@@ -67,7 +67,8 @@ _START, _END = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
 _AT = r"(?: ?[\[({<](?:at|AT)[\])}>] ?| (?:at|AT|@) )"
 _DOT = r"(?: ?[\[({<](?:dot|DOT|\.)[\])}>] ?| (?:dot|DOT) |\.)"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
-_STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Way|Court|Place)"
+# Words that end the name of a street, and those that also end many other names.
+_STREET, _MAYBE_STREET = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Boulevard|Blvd", "Drive|Way|Court|Place"
 _NAME = r"\p{Lu}\p{Ll}{1,20}"
 
 BASE_FORMATS = {
@@ -118,10 +119,15 @@ LOOSE_FORMATS = {
         "born|birth|dob|geboren|geburt|née? le|naissance|nacimiento|nacid",
     ),
     "street_address": Format(
-        rf"{_START}[0-9]{{1,5}} (?:{_NAME} ){{1,3}}{_STREET}{_END}", cue="live|address|resid|home|ship|deliver"
+        rf"{_START}[0-9]{{1,5}} (?:{_NAME} ){{1,3}}(?:{_STREET}|{_MAYBE_STREET}){_END}",
+        _like(f" (?:{_STREET})$"),
+        "live|address|resid|home|ship|deliver",
     ),
     "person_name": Format(
-        rf"(?:Mrs?|Ms|Dr|Prof)\.? {_NAME}(?: {_NAME})?", cue="name|dear|patient|signed|contact", has_digit=False
+        rf"(?<![\p{{L}}0-9])(?:Mrs?|Ms|Dr|Prof)\.? {_NAME}(?: {_NAME})?(?!\p{{L}})",
+        _like(r"^(?:Mr|Prof|..\.|.. \S+ )"),
+        "name|dear|patient|signed|contact",
+        has_digit=False,
     ),
 }
 

@@ -89,8 +89,34 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
     assert_rows(found.select("text", "redacted_text", "key"), [(*case, "extra") for case in cases.items()])
 
 
+# Written by hand, not from the training templates. Brackets mark the personal data.
+SENTENCES = {
+    "person_name": [
+        *("Yesterday <Mrs. Okafor> rang twice.", "I asked <Dr. Lena Voss> about it", "Dear <Ms Tanaka>, thank you"),
+        *("a talk by <Prof. Quill>", "and <Mr Abernathy> agreed", "Why LLMs Are Useful", "how to learn Ms Excel fast"),
+        *("Two ATMs Were Emptied", "a can of Dr Fizz, please", "It Took 200 Ms Longer", "Our CRMs Compared"),
+    ],
+    "street_address": [
+        *("she moved to <48 Larkspur Avenue> in May", "deliver it to <7 Old Mill Way> please", "at <901 Quince St>."),
+        *("my address is <15 Heron Drive>", "Windows 10 Hard Drive repair", "the 2019 Supreme Court ruling"),
+        *("our Top 10 Wall Street films", "it won 1 First Place ribbon", "a 4 Wheel Drive truck"),
+    ],
+    "other_phone": ["ring <(415) 555-0134> today", "Tel: <030 5550 1234>", "4155550134 rows", "ref 415-555-0134"],
+    "birth_date": ["she was born <4 June 1991> here", "DOB: <03/11/1975>", "the sale ends 03/11/2025"],
+    "spelled_email": ["mail <kim at madeup dot org> now", "see <lee(at)madeup.net>", "we met at madeup.com's stand"],
+    "national_id": ["her SSN is <219-09-9998>.", "serial 219099998 is void"],
+}
+
+
+@pytest.mark.parametrize("kind", SENTENCES)
+def test_sentences_written_by_hand_lose_their_personal_data_and_nothing_else(spark, detector, kind):
+    cases = [(re.sub("[<>]", "", text), re.sub("<.*>", f"[{kind.upper()}]", text)) for text in SENTENCES[kind]]
+    found = redact_personal_data(documents(spark, enumerate(text for text, _ in cases)), detector)
+    assert_rows(found.select("text", "redacted_text"), cases)
+
+
 def test_unseen_examples_are_judged_right(spark, detector):
-    unseen = made_up_examples(spark, 5_000).join(made_up_examples(spark), "text", "left_anti")
+    unseen = made_up_examples(spark, 7_000).join(made_up_examples(spark), "text", "left_anti")
     right = (F.size("personal_data") > 0) == (F.size("spans") > 0)
     assert redact_personal_data(unseen, detector).agg(F.avg(right.cast("int"))).first()[0] > 0.95
 
