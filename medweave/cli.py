@@ -15,21 +15,29 @@ from medweave.functions.draws import cycle
 from medweave.jobs.archive import Archive
 from medweave.jobs.dicom_files import export_instances, load_instances
 from medweave.jobs.documents import convert_documents, download_documents, mine_citations
+from medweave.jobs.exam_files import save_exam_files
 from medweave.jobs.graph_folders import update_folders
+from medweave.jobs.inventory import sync_inventory
 from medweave.jobs.latency import report_latency
 from medweave.jobs.lineage import update_graph
+from medweave.jobs.original_files import OriginalFiles
 from medweave.jobs.refresh import refresh_lineage
 from medweave.jobs.registry import load_registry
+from medweave.jobs.sending import DEFAULT_ASSOCIATIONS, send_instances
 from medweave.operators import synthetic
 from medweave.operators.instances import DEFAULT_SEED
 from medweave.operators.registry import DEFAULT_SINCE
 from medweave.plans import citations, collection, imaging, latency, lineage, models, streams
+from medweave.sources.dicom_files import COMMON_KEYWORDS
+from medweave.sources.dicom_format import Element
 from medweave.sources.images import scan_images
-from medweave.sources.manifest import Manifest
+from medweave.sources.manifest import current_files
 from medweave.sources.paths import require
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PLAIN_TOOLS
+from medweave.sources.receiver import Receiver
 from medweave.sources.scratch import clear_scratch
-from medweave.sources.snapshots import read_graph, write_graph
+from medweave.sources.shards import DEFAULT_DIGITS, shard_folder
+from medweave.sources.snapshots import read_graph, write_graph, write_single_document
 from medweave.sources.tables import SCHEMAS, save_table
 from medweave.sources.timing_logs import scan_run_totals
 from medweave.sources.versions import resolve
@@ -53,6 +61,11 @@ def _override(text: str) -> tuple[str, str]:
     return keyword, value
 
 
+def _keyword(text: str) -> tuple[str, Element]:
+    keyword, tag, form = text.split(":")
+    return keyword, (int(tag, 16), form)
+
+
 _OPTIONS = {
     "--releases": {"required": True, "help": "folder of zipped registry releases, or the web address of one"},
     "--store": {"required": True, "help": "the document store, which keeps documents in raw/"},
@@ -75,6 +88,15 @@ _OPTIONS = {
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the same seed gives the same rows"},
     "--uid-root": {"default": EXAMPLE_UID_ROOT, "help": "the root of all UIDs made"},
     "--set": {"type": _override, "action": "append", "default": [], "metavar": "KEYWORD=VALUE"},
+    "--keyword": {"type": _keyword, "action": "append", "default": [], "help": "one more to save, as KVP:00180060:DS"},
+    "--digits": {"type": int, "default": DEFAULT_DIGITS, "help": "hex digits that name a shard"},
+    "--single": {"action": "store_true", "help": "write one document, graph.json, in place of shards"},
+    "--receipts": {"help": "Parquet table of each file's file_path, received_at and arrival_id"},
+    "--address": {"required": True, "help": "the receiver's host"},
+    "--port": {"type": int, "default": Receiver().port, "help": "the receiver's port"},
+    "--pdu-size": {"type": int, "default": Receiver().pdu_size, "help": "bytes in a network chunk"},
+    "--timeout": {"type": float, "default": Receiver().timeout, "help": "seconds to wait for the receiver"},
+    "--associations": {"type": int, "default": DEFAULT_ASSOCIATIONS, "help": "sends under way at once"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -125,14 +147,28 @@ def _update_folders(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the manifest of a folder of documents or texts that other tools have changed."""
+    """Update the manifest of a folder of documents or texts, so that later jobs have less to list."""
     require(spark, args.source)
-    Manifest(spark, args.source).rebuild()
+    print(current_files(spark, args.source, keep=True).count(), "files")
+
+
+def _shard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Have new files in a folder of documents or texts go into shards, which many tasks can list."""
+    print(16 ** shard_folder(spark, args.source, args.digits), "shards")
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the files of a store that were added, changed or removed since its last inventory."""
+    _print_rows(_tally(sync_inventory(spark, args.store), "change"))
 
 
 def _export_graph(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the graph in a folder's snapshots as the single document graph.json."""
-    write_graph(read_graph(spark, args.source), f"{args.output}/graph.json")
+    """Write the graph in a folder's snapshots as even shards, or as a single document."""
+    graph = read_graph(spark, args.source)
+    if args.single:
+        write_single_document(graph, f"{args.output}/graph.json")
+    else:
+        write_graph(graph, args.output)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -169,25 +205,55 @@ def _generate_instances(spark: SparkSession, args: argparse.Namespace) -> None:
     print(save_table(made, args.output, "instances").count(), "instances")
 
 
+def _exam_requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.requests:
+        return spark.read.schema(SCHEMAS["exam_requests"]).parquet(args.requests)
+    return synthetic.exam_requests(spark, args.count, args.num_images, "", args.image)
+
+
 def _generate_exams(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table of synthetic exams and one of their instances."""
-    recipe = synthetic.Recipe(args.seed, args.uid_root)
-    if args.requests:
-        requests = spark.read.schema(SCHEMAS["exam_requests"]).parquet(args.requests)
-    else:
-        requests = synthetic.exam_requests(spark, args.count, args.num_images, "", args.image)
+    recipe, requests = synthetic.Recipe(args.seed, args.uid_root), _exam_requests(spark, args)
     exams = save_table(synthetic.generate_exams(requests, recipe, **dict(args.set)), args.output, "exams")
     made = synthetic.expand_exams(exams, _image_pool(spark, args.images), recipe)
     print(save_table(made, args.output, "instances").count(), "instances")
 
 
+def _save_exams(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write synthetic exams as DICOM files, and count the files by the keywords that could not be saved."""
+    recipe, keywords = synthetic.Recipe(args.seed, args.uid_root), COMMON_KEYWORDS | dict(args.keyword)
+    requests, pool = _exam_requests(spark, args), _image_pool(spark, args.images)
+    _print_rows(_tally(save_exam_files(requests, pool, args.output, recipe, keywords, **dict(args.set)), "lost_keys"))
+
+
+def _instances(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.archive:
+        return Archive(spark, args.source).table.current()
+    return spark.read.parquet(resolve(spark, args.source))
+
+
 def _export_dicom(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table of instances, or an archive, as DICOM files."""
-    if args.archive:
-        instances = Archive(spark, args.source).table.current()
-    else:
-        instances = spark.read.parquet(resolve(spark, args.source))
-    _print_rows(_tally(export_instances(instances, args.output), "transfer_syntax_uid"))
+    written = export_instances(_instances(spark, args), args.output, keywords=dict(args.keyword))
+    _print_rows(_tally(written, "transfer_syntax_uid"))
+
+
+def _send(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send a table of instances, or an archive, to a receiver and log how long each took."""
+    receiver = Receiver(args.address, args.port, args.pdu_size, args.timeout)
+    sent = send_instances(_instances(spark, args), args.output, receiver, parallelism=args.associations)
+    _print_rows(_tally(sent, "outcome"))
+
+
+def _archive_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a folder tree of DICOM files, whole, into an archive of original files."""
+    OriginalFiles(spark, args.output).take_in(args.source, spark.read.parquet(args.receipts) if args.receipts else None)
+
+
+def _restore_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each file of an archive of original files back as it came."""
+    require(spark, args.source)
+    print(OriginalFiles(spark, args.source).restore(args.output).count(), "files")
 
 
 def _load_dicom(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -213,13 +279,19 @@ _COMMANDS = {
     "update-graph": (_update_graph, "--source --mined --output"),
     "update-folders": (_update_folders, "--source --output"),
     "index": (_index, "--source"),
-    "export-graph": (_export_graph, "--source --output"),
+    "shard": (_shard, "--source --digits"),
+    "inventory": (_inventory, "--store"),
+    "export-graph": (_export_graph, "--source --single --output"),
     "refresh": (_refresh, f"{_FETCHING} --tools --snapshots"),
     "latency-report": (_latency_report, "--source --output"),
     "run-totals": (_run_totals, "--source"),
     "generate-instances": (_generate_instances, _GENERATING),
     "generate-exams": (_generate_exams, f"{_GENERATING} --num-images --requests"),
-    "export-dicom": (_export_dicom, "--source --archive --output"),
+    "save-exams": (_save_exams, f"{_GENERATING} --num-images --requests --keyword"),
+    "export-dicom": (_export_dicom, "--source --archive --keyword --output"),
+    "send": (_send, "--source --archive --address --port --pdu-size --timeout --associations --output"),
+    "archive-files": (_archive_files, "--source --receipts --output"),
+    "restore-files": (_restore_files, "--source --output"),
     "load-dicom": (_load_dicom, "--source --output"),
     "query": (_query, "name --data --output"),
 }

@@ -12,6 +12,7 @@ from medweave.functions.text import matches_whole
 SECONDARY_CAPTURE = "1.2.840.10008.5.1.4.1.1.7"
 IMPLICIT_VR_LITTLE_ENDIAN = "1.2.840.10008.1.2"
 EXPLICIT_VR_LITTLE_ENDIAN = "1.2.840.10008.1.2.1"
+EXPLICIT_VR_BIG_ENDIAN = "1.2.840.10008.1.2.2"
 
 # The standard modality codes, in the order in which generated instances cycle through them.
 MODALITIES = (
@@ -70,6 +71,11 @@ def is_valid_uid(uid: Column) -> Column:
     return F.coalesce((F.length(uid) <= MAX_UID_LENGTH) & matches_whole(uid, _UID_PATTERN), F.lit(False))
 
 
+def is_file_name_uid(uid: Column) -> Column:
+    """Whether a UID, valid or not, is safe to name a file by: up to 64 digits and dots, beginning with a digit."""
+    return matches_whole(uid, f"[0-9][0-9.]{{0,{MAX_UID_LENGTH - 1}}}").eqNullSafe(True)
+
+
 def uid_branch(root: str, seed: int, kind: UidKind) -> str:
     """The prefix that all UIDs of one root, seed and kind share."""
     branch = f"{root}.{seed}.{kind.value}"

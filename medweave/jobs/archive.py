@@ -14,36 +14,40 @@ from medweave.operators.archive import (
     versions,
 )
 from medweave.operators.skew import split_join
+from medweave.sources.bucketed_index import BucketedIndex
 from medweave.sources.keyed_table import MAX_BATCHES, KeyedTable
 from medweave.sources.scratch import materialize, release
 from medweave.sources.tables import SCHEMAS
 
-INDEX_BUCKETS = 4_096
-
 
 class Archive:
     """The last arrival of each UID, whole, in ``<folder>/archive``; those without one in ``quarantine``.
 
-    A merge consults only ``index``, a narrow table of when each UID last arrived, which compacts itself into
-    hash buckets. It only saves writing: the archive itself knows which of its rows is a UID's last.
+    A merge consults only ``uid_index``, a narrow, bucketed table of when each UID last arrived, and shuffles nothing
+    of it. It only saves writing: the archive itself knows which of its rows is a UID's last. Arrivals may have any
+    ``schema`` with the UID and the order of arrival.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_batches: int = MAX_BATCHES):
-        schema = SCHEMAS["received_instances"]
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_batches: int = MAX_BATCHES,
+        schema: str = SCHEMAS["received_instances"],
+    ):
         # Compacting the archive rewrites all its pixels, so it is done only on request.
         self.table = KeyedTable(spark, f"{folder}/archive", [UID], schema, math.inf, ARRIVAL_ORDER)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["arrival_id"], schema, math.inf)
-        index_schema = f"{UID} string, received_at timestamp_ntz, arrival_id bigint, bucket int"
-        self.index = KeyedTable(spark, f"{folder}/index", [UID], index_schema, max_batches, ARRIVAL_ORDER, "bucket")
+        narrow = f"{UID} string, received_at timestamp_ntz, arrival_id bigint"
+        self.index = BucketedIndex(spark, f"{folder}/uid_index", UID, narrow, ARRIVAL_ORDER, max_batches)
 
     def merge(self, received: DataFrame) -> None:
         """Upsert a batch of arrivals. Pixels that are already archived are neither read nor written again."""
         self.quarantine.upsert(received.where(F.isnull(UID)).dropDuplicates(["arrival_id"]))
-        latest = materialize(latest_instances(received, F.pmod(F.hash(UID), F.lit(INDEX_BUCKETS)).alias("bucket")))
-        buckets = latest.agg(F.concat_ws(",", F.lit("NULL"), F.collect_set(F.col("bucket").cast("string")))).first()[0]
-        held = materialize(self.index.all_rows().where(f"bucket IN ({buckets})").join(latest, UID, "left_semi"))
+        latest = materialize(latest_instances(received.select(UID, *ARRIVAL_ORDER)))
+        held = self.index.look_up(latest)
         self.table.upsert(archive_instances(held, received))
-        self.index.upsert(latest)
+        self.index.add(latest)
         release(latest, held)
 
 

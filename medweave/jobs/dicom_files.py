@@ -1,44 +1,50 @@
 """Handing instances to other imaging software as DICOM files, and taking such files in."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.dates import instant
-from medweave.functions.text import matches_whole
-from medweave.operators.archive import UID, latest_instances, with_uid
+from medweave.functions.dicom import is_file_name_uid
+from medweave.operators.archive import UID, last_of_each_uid, with_uid
 from medweave.operators.instances import Producer
-from medweave.operators.skew import sole_and_contested, union_all
-from medweave.sources.dicom_files import dicom_content, scan_dicom_files, transfer_syntax
+from medweave.sources.dicom_files import dicom_content, lost_keys, scan_dicom_files, transfer_syntax
+from medweave.sources.dicom_format import Element
 from medweave.sources.files import writing_files
 from medweave.sources.paths import require
 from medweave.sources.scratch import materialize, release
 from medweave.sources.tables import as_table, save_table
 
 
-def export_instances(instances: DataFrame, output: str, producer: Producer = Producer()) -> DataFrame:
+def export_instances(
+    instances: DataFrame, output: str, producer: Producer = Producer(), keywords: Mapping[str, Element] | None = None
+) -> DataFrame:
     """Write the last arrival of each UID to ``<output>/files/<UID>.dcm``, in place of any earlier file.
 
     The instances may be received or generated; columns that they lack count as null. One whose UID is no safe
     file name, or that has no class, is listed in ``<output>/quarantine``. Returns each UID with its
     ``arrival_id`` and, if it was written, its ``file_name`` and ``transfer_syntax_uid``.
+
+    Further text ``keywords`` are saved from the map ``extra``. Its other keys are listed in ``<output>/lost_keys``.
     """
     instances = as_table(instances, "received_instances")
-    sole, resent = sole_and_contested(with_uid(instances), UID)
-    named = matches_whole(F.col(UID), "[0-9][0-9.]{0,63}").eqNullSafe(True)
-    fault = F.when(~named, "unusable_uid").when(F.coalesce("sop_class_uid", F.lit("")) == "", "no_class")
-    files = union_all([sole, latest_instances(resent), instances.where(F.isnull(UID))]).select(
+    fault = F.when(~is_file_name_uid(F.col(UID)), "unusable_uid")
+    fault = fault.when(F.coalesce("sop_class_uid", F.lit("")) == "", "no_class")
+    files = last_of_each_uid(instances).unionByName(instances.where(F.isnull(UID))).select(
         UID,
         "arrival_id",
         F.when(fault.isNull(), F.concat(UID, F.lit(".dcm"))).alias("file_name"),
         F.when(fault.isNull(), transfer_syntax()).alias("transfer_syntax_uid"),
         fault.alias("fault"),
-        dicom_content(producer).alias("body"),
+        F.when(fault.isNull(), lost_keys(F.col("extra"), keywords)).alias("lost_keys"),
+        dicom_content(producer, keywords).alias("body"),
     )
     log = materialize(writing_files(files, f"{output}/files", "file_name"))
     save_table(log.where("fault IS NOT NULL").select(UID, "arrival_id", "fault"), output, "quarantine")
-    return with_uid(log).drop("fault")
+    save_table(log.where("lost_keys != ''").select("file_name", "lost_keys"), output, "lost_keys")
+    return with_uid(log).drop("fault", "lost_keys")
 
 
 def load_instances(spark: SparkSession, folder: str, output: str, received_at: datetime | None = None) -> DataFrame:

@@ -6,17 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.functions.documents import PUBLIC_SITE
+from medweave.functions.documents import PUBLIC_SITE, device_id_from_path, device_ids
 from medweave.operators.collection import classify_responses, collected_ids, plan_downloads, work_counts
 from medweave.operators.conversion import extract_text
-from medweave.operators.mining import extract_citations
 from medweave.operators.registry import DEFAULT_SINCE
 from medweave.sources.documents import list_documents, read_documents, scan_texts, write_documents, write_texts
 from medweave.sources.edge_lists import scan_edge_list, write_edge_list
 from medweave.sources.paths import require
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
 from medweave.sources.registry import scan_registry
+from medweave.sources.scratch import materialize, release
+from medweave.sources.shards import shard_digits, shard_folder
 from medweave.sources.tables import save_table
+from medweave.sources.waves import CALLS_PER_TASK
 from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get
 
 
@@ -30,22 +32,27 @@ def download_documents(
     site: str = PUBLIC_SITE,
     fetcher: Fetcher = http_get,
     parallelism: int = DEFAULT_PARALLELISM,
+    calls_per_task: int = CALLS_PER_TASK,
 ) -> DataFrame:
     """Fetch into ``<store>/raw`` the missing summaries of the submissions decided after ``since``.
 
     ``releases`` is a folder of zipped registry releases or the address of one. Returns the outcome of each URL,
-    which is also added to ``<store>/fetch_log``. The store itself is the record of progress, so a rerun fetches
-    only what is still missing. A dry run, the default, fetches no document, stores nothing and returns the
-    counts of work to do.
+    which is also added to ``<store>/fetch_log``, wave by wave. The store itself is the record of progress, so a
+    rerun fetches only what is still missing. A dry run, the default, fetches no document, stores nothing and returns
+    the counts of work to do.
     """
+
+    def commit(responses: DataFrame) -> DataFrame:
+        log = write_documents(classify_responses(responses), store)
+        log.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/fetch_log")
+        return log
+
     registry = scan_registry(spark, releases, fetcher=fetcher)
     stored = list_documents(spark, store, keep=not dry_run)
     plan = plan_downloads(registry, collected_ids(stored), since, site)
     if dry_run:
         return work_counts(stored, plan)
-    responses = classify_responses(fetch_documents(plan, fetcher, parallelism))
-    log = write_documents(responses, store)
-    log.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/fetch_log")
+    log = fetch_documents(plan, fetcher, parallelism, commit=commit, calls_per_task=calls_per_task)
     return log.select("url", "outcome", "object_name", "stored_bytes")
 
 
@@ -61,8 +68,9 @@ def convert_documents(
     """Write the text of each document directly in the folder ``source`` to the folder ``destination``.
 
     Returns each document's route, success and text. The table ``<destination>/conversions`` also has the
-    reason of each failure. Give ``probes(object_name, probe_code, font_count)`` if the store has already
-    probed its documents. A dry run, the default, only counts the documents.
+    reason of each failure, and ``quarantine`` lists the files that could not be read. Give ``probes(object_name,
+    probe_code, font_count)`` if the store has already probed its documents. The texts of a sharded folder are sharded
+    like it. A dry run, the default, only counts the documents.
     """
     require(spark, source)
     store, folder = posixpath.split(source.rstrip("/"))
@@ -72,14 +80,23 @@ def convert_documents(
         return listing.agg(F.lit("to_convert").alias("metric"), F.count("*").alias("n"))
     if probes is not None:
         listing = listing.join(probes.select("object_name", "probe_code", "font_count"), "object_name", "left")
+    if digits := shard_digits(spark, source):
+        shard_folder(spark, destination, digits)
     conversions = save_table(extract_text(read_documents(listing, store), tools), destination, "conversions")
+    save_table(conversions.select("object_name", "fault").dropna(), destination, "quarantine")
     write_texts(conversions, destination)
-    return conversions.drop("error")
+    return conversions.drop("error", "fault")
 
 
 def mine_citations(spark: SparkSession, texts: str, output: str) -> DataFrame:
     """Write every citation in the folder tree ``texts`` to ``<output>/edges.txt`` and return that list.
 
-    A missing or empty folder gives an empty list.
+    A missing or empty folder gives an empty list. Files that cannot be read are listed in ``<output>/quarantine``.
     """
-    return scan_edge_list(spark, write_edge_list(extract_citations(scan_texts(spark, texts)), output))
+    device, cited = device_id_from_path(F.col("file_path")), F.explode_outer(device_ids(F.col("body")))
+    found = scan_texts(spark, texts).select("file_path", "fault", device.alias("device"), cited.alias("predicate"))
+    mined = materialize(found)
+    save_table(mined.select("file_path", "fault").dropna(), output, "quarantine")
+    edge_list = write_edge_list(mined.where("predicate IS NOT NULL"), output)
+    release(mined)
+    return scan_edge_list(spark, edge_list)

@@ -7,18 +7,19 @@ from medweave.operators.graph.components import families
 from medweave.operators.graph.model import EDGE_KEYS, NODE_KEYS, Graph, edge_ends, graph_elements, merge_graph
 from medweave.operators.mining import extract_citations, weighted_edges
 from medweave.sources.edge_lists import edge_list_files, read_edge_lines, scan_edge_list
-from medweave.sources.files import list_files
 from medweave.sources.keyed_table import KeyedTable
+from medweave.sources.listing import list_files
 from medweave.sources.paths import exists
 from medweave.sources.scratch import materialize
+from medweave.sources.snapshot_entries import snapshot_entries
 from medweave.sources.snapshots import (
+    SNAPSHOT_NAME,
     graph_faults,
     graph_of_entries,
     is_snapshot,
     scan_snapshots,
     snapshot_contents,
-    snapshot_entries,
-    write_graph_shards,
+    write_graph,
 )
 from medweave.sources.tables import save_table
 
@@ -52,7 +53,7 @@ def update_graph(spark: SparkSession, folder: str, output: str, mined: str | Non
     if exists(spark, output):
         raise FileExistsError(f"{output} exists; the merged graph goes to a new place")
     listing = list_files(spark, folder)
-    entries = snapshot_entries(listing.where(is_snapshot()), folder)
+    entries = snapshot_entries(listing.where(is_snapshot()), folder, SNAPSHOT_NAME)
     lines = materialize(read_edge_lines(edge_list_files(listing), folder))
     save_table(graph_faults(entries, lines), output, "quarantine")
     save_table(entries.where("kind = 'graph'").select("file_path", "attributes").dropna(), output, "graph_attributes")
@@ -60,7 +61,7 @@ def update_graph(spark: SparkSession, folder: str, output: str, mined: str | Non
     if mined is not None:
         citations = citations.unionByName(scan_edge_list(spark, mined))
     merged = save_graph(merge_graph(graph_of_entries(entries), citations), output)
-    write_graph_shards(merged, f"{output}/snapshots")
+    write_graph(merged, f"{output}/snapshots")
     return graph_elements(merged)
 
 
@@ -81,8 +82,11 @@ class GrowingGraph:
         if self.edges.is_new():
             self.add(edges)
 
-    def add(self, edges: DataFrame) -> None:
-        """Store what is new in some distinct edges. Nodes go first, so a stop leaves no edge without its ends."""
+    def add(self, edges: DataFrame, all_new: bool = False) -> None:
+        """Store what is new in some distinct edges. Nodes go first, so a stop leaves no edge without its ends.
+
+        A caller that has already held the edges against the graph says that they are ``all_new``, and saves a join.
+        """
         if "first_seen" not in edges.columns:
             edges = edges.withColumn("first_seen", F.lit(None).cast("timestamp_ntz"))
         self.nodes.upsert(edge_ends(edges).join(self.nodes.all_rows(), NODE_KEYS, "left_anti"))
@@ -90,7 +94,7 @@ class GrowingGraph:
         no_news = F.expr(
             "source = stored_source AND target = stored_target AND (first_seen < stored_seen) IS NOT TRUE"
         )
-        self.edges.upsert(edges.join(stored, no_news, "left_anti"))
+        self.edges.upsert(edges if all_new else edges.join(stored, no_news, "left_anti"))
 
 
 class FamilyTable:

@@ -15,10 +15,9 @@ from medweave.operators.conversion import extract_text
 from medweave.operators.graph.model import EDGE_KEYS, citation_edges
 from medweave.operators.mining import cited_ids
 from medweave.operators.registry import DEFAULT_SINCE
-from medweave.operators.skew import sole_and_contested
-from medweave.sources.documents import list_documents, write_documents, write_texts
+from medweave.operators.skew import sole_and_contested, tagged_union
+from medweave.sources.documents import list_documents, read_documents, write_documents, write_texts
 from medweave.sources.edge_lists import fits_edge_list, write_edge_list
-from medweave.sources.files import read_files
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
 from medweave.sources.registry import scan_registry
 from medweave.sources.scratch import materialize
@@ -94,15 +93,17 @@ def refresh_lineage(
     plan = run.stage("plan", lambda: pending.where(F.col("knumber") != ""))
     targets = run.stage("targets", lambda: _targets(plan, objects, run))
 
+    def commit(answers: DataFrame) -> DataFrame:
+        return write_documents(reject_damaged(classify_responses(answers)), store, "copy")
+
     def fetch() -> DataFrame:
         arrived = targets.where("copy IS NULL").join(objects, "object_name", "left_semi")
-        answers = fetch_documents(targets.join(arrived, "url", "left_anti"), fetcher, parallelism, keep=["copy"])
-        log = write_documents(reject_damaged(classify_responses(answers)), store, "copy")
+        log = fetch_documents(targets.join(arrived, "url", "left_anti"), fetcher, parallelism, ["copy"], commit)
         return log.unionByName(arrived.withColumn("outcome", F.lit("ok")), allowMissingColumns=True)
 
     def convert() -> DataFrame:
-        files = accepted.select("url", "object_name", F.coalesce("copy", "object_name").alias("file_path"))
-        return extract_text(read_files(files, store), tools)
+        files = accepted.select("url", "object_name", F.col("copy").alias("file_path"))
+        return extract_text(read_documents(files, store), tools)
 
     accepted = run.stage("responses", fetch).where("outcome = 'ok'")
     conversions = run.stage("conversions", convert)
@@ -117,10 +118,10 @@ def refresh_lineage(
         return citation_edges(citations).join(graph.edges.all_rows(), EDGE_KEYS, "left_anti")
 
     def merge() -> DataFrame:
-        graph.add(new_edges)
+        graph.add(new_edges, all_new=True)
         return new_edges.agg(F.count("*").alias("new_edges"))
 
     new_edges = run.stage("new_edges", mine)
     run.stage(_LAST_STAGE, merge)
-    edges = graph.edges.all_rows().select(*EDGE_KEYS).distinct()
-    return edges.join(new_edges.withColumn("is_new", F.lit(True)), EDGE_KEYS, "left").fillna({"is_new": False})
+    edges = tagged_union({False: graph.edges.all_rows(), True: new_edges}, "is_new", *EDGE_KEYS)
+    return edges.groupBy(*EDGE_KEYS).agg(F.max("is_new").alias("is_new"))

@@ -56,6 +56,12 @@ def latest_instances(received: DataFrame, *columns: Column | str) -> DataFrame:
     return keep_greatest(with_uid(arrivals), UID, *ARRIVAL_ORDER)
 
 
+def last_of_each_uid(received: DataFrame) -> DataFrame:
+    """The whole ``latest_instances``, of which only those with a resent UID are shuffled."""
+    sole, resent = sole_and_contested(with_uid(received), UID)
+    return sole.unionByName(latest_instances(resent))
+
+
 def archive_instances(archive: DataFrame, incoming: DataFrame) -> DataFrame:
     """The rows of ``incoming`` that the archive must store: each UID's last, if later than the archive's.
 

@@ -24,8 +24,10 @@ def _probe(count_fonts: Callable[[bytes], int], body: bytes | None) -> dict:
 
 
 def _convert(tool: Callable[[bytes], str], body: bytes | None) -> dict:
+    if body is None:
+        return {"ok": False, "error": "there is no document to convert"}
     try:
-        return {"ok": True, "text": tool(body or b"")}
+        return {"ok": True, "text": tool(body)}
     except ToolMissingError:
         raise
     except Exception as error:

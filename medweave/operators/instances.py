@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from medweave.functions.dates import dicom_date
 from medweave.functions.dicom import (
     EXAMPLE_UID_ROOT,
+    EXPLICIT_VR_BIG_ENDIAN,
     EXPLICIT_VR_LITTLE_ENDIAN,
     IMPLICIT_VR_LITTLE_ENDIAN,
     MODALITIES,
@@ -17,6 +18,7 @@ from medweave.functions.dicom import (
     is_valid_uid,
     uid_branch,
 )
+from medweave.functions.text import empty_to_null
 from medweave.operators.skew import sole_and_contested
 
 DEFAULT_SEED = 42
@@ -95,11 +97,18 @@ def rekey(
     """Each arrival once, with a fresh ``sop_instance_uid``, matching file metadata and its ``old_uid``.
 
     New UIDs end in the arrival id and lie under a number that the input does not use, so they cannot clash
-    with it even if it holds instances re-keyed earlier with the same seed.
+    with it even if it holds instances re-keyed earlier with the same seed. The data is not encoded anew, so the
+    transfer syntax stays if there is one, and the two encoding flags follow it.
     """
     edition = _unused_edition(received, uid_branch(root, seed, UidKind.REKEYED))
     new_uid = instance_uid(root, seed, UidKind.REKEYED, F.lit(edition), F.col("arrival_id"))
+    own_syntax = F.coalesce(empty_to_null(F.col("file_meta.transfer_syntax_uid")), F.lit(EXPLICIT_VR_LITTLE_ENDIAN))
     rekeyed = each_arrival_once(received).withColumns(
-        {"old_uid": F.col("sop_instance_uid"), "sop_instance_uid": new_uid}
+        {"old_uid": F.col("sop_instance_uid"), "sop_instance_uid": new_uid, "_syntax": own_syntax}
     )
-    return with_file_meta(rekeyed, producer)
+    encoding = {
+        "file_meta": F.col("file_meta").withField("transfer_syntax_uid", F.col("_syntax")),
+        "is_implicit_vr": F.col("_syntax") == IMPLICIT_VR_LITTLE_ENDIAN,
+        "is_little_endian": F.col("_syntax") != EXPLICIT_VR_BIG_ENDIAN,
+    }
+    return with_file_meta(rekeyed, producer).withColumns(encoding).drop("_syntax")

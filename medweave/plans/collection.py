@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.dates import decision_date
-from medweave.functions.documents import document_names, document_url, in_document_folder, object_name_for
+from medweave.functions.documents import (
+    DOCUMENT_FOLDER,
+    document_names,
+    document_url,
+    in_document_folder,
+    object_name_for,
+)
 from medweave.functions.text import byte_count, sha256
 from medweave.jobs.registry import CurrentRegistry
 from medweave.operators import collection, conversion, registry
@@ -12,6 +18,7 @@ from medweave.operators.skew import keep_greatest
 from medweave.sources import documents
 from medweave.sources.pdf_tools import PLAIN_TOOLS
 from medweave.sources.scratch import materialize, scratch_folder
+from medweave.sources.shards import shard_folder
 from medweave.sources.tables import read_table, save_table
 
 DOCUMENT_SITE = "https://devices.example/docs"
@@ -64,8 +71,9 @@ def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fill a document store with the last accepted response for each name; return what it then holds."""
+    """Fill a sharded store with the last accepted response for each name; return what it then holds."""
     store = output or scratch_folder(spark)
+    shard_folder(spark, f"{store}/{DOCUMENT_FOLDER}")
     responses = collection.classify_responses(read_table(spark, data_dir, "http_responses"))
     accepted = responses.where("outcome = 'ok'").withColumn("object_name", object_name_for(F.col("url")))
     documents.write_documents(keep_greatest(accepted, "object_name", "response_id"), store)
@@ -88,10 +96,11 @@ def extracted_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_texts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a text file for each readable document in the store; return the files."""
+    """Write a text file for each readable document in the store, in shards; return the files."""
     folder = output or scratch_folder(spark)
+    shard_folder(spark, folder)
     documents.write_texts(extracted_texts(spark, data_dir).where(in_document_folder(F.col("object_name"))), folder)
-    return documents.scan_texts(spark, folder)
+    return documents.scan_texts(spark, folder).drop("fault")
 
 
 def upsert_registry_releases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from medweave.functions.dates import instant
 from medweave.functions.dicom import EXAMPLE_UID_ROOT, UidKind, format_attributes, merge_attributes
+from medweave.jobs import exam_files
 from medweave.jobs.archive import Archive, VersionHistory
 from medweave.jobs.dicom_files import export_instances
 from medweave.operators import archive, instances, pixels, synthetic
 from medweave.operators.instances import DEFAULT_SEED, Producer
 from medweave.operators.synthetic import Recipe
+from medweave.sources.dicom_files import COMMON_KEYWORDS, file_values
+from medweave.sources.dicom_format import DATA_ELEMENTS
 from medweave.sources.files import read_files
 from medweave.sources.scratch import scratch_folder
 from medweave.sources.tables import read_table, save_table
@@ -173,7 +176,25 @@ def export_dicom_files(spark: SparkSession, data_dir: str, output: str | None =
     output = output or scratch_folder(spark)
     log, written = export_instances(_received(spark, data_dir), output), F.isnotnull("file_name")
     files = read_files(log.where(written), f"{output}/files", "file_name").withColumnRenamed("body", "content")
-    return files.unionByName(log.where(~written), allowMissingColumns=True)
+    return files.drop("fault").unionByName(log.where(~written), allowMissingColumns=True)
+
+
+def save_exam_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, recipe: Recipe = Recipe()
+) -> DataFrame:
+    """Save every requested exam as DICOM test files at 120 kV; return each file, and the keywords that it lacks."""
+    output = output or scratch_folder(spark)
+    saved = exam_files.save_exam_files(_requests(spark, data_dir), _images(spark, data_dir), output, recipe, KVP="120")
+    shown = {"BodyPartExamined": DATA_ELEMENTS["BodyPartExamined"]} | COMMON_KEYWORDS
+    return read_files(saved, f"{output}/files").withColumn("held", file_values(F.col("body"), shown)).select(
+        "exam_id",
+        "image_index",
+        F.col("held.BodyPartExamined").alias("body_part_examined"),
+        F.col("held.KVP").alias("kvp"),
+        F.col("held.ImageComments").alias("image_comments"),
+        "lost_keys",
+        F.col("body").alias("content"),
+    )
 
 
 def fresh_file_meta(spark: SparkSession, data_dir: str) -> DataFrame:

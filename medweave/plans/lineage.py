@@ -14,10 +14,11 @@ from medweave.operators.graph.components import loop_groups
 from medweave.operators.graph.influence import page_rank
 from medweave.operators.mining import extract_citations
 from medweave.operators.registry import device_dates, registered_devices
+from medweave.sources import snapshots
 from medweave.sources.edge_lists import edge_list_verdicts, numbered_edge_lines
 from medweave.sources.scratch import materialize, scratch_folder
-from medweave.sources.snapshots import scan_written_entries, write_graph
 from medweave.sources.tables import read_table, save_table
+from medweave.sources.versions import next_version
 
 FAMILY_CUTOVER = datetime(2026, 1, 1)
 
@@ -63,16 +64,18 @@ def export_graph_snapshot(spark: SparkSession, data_dir: str, output: str | None
     citations = read_table(spark, data_dir, "citations")
     nodes = model.edge_ends(citations.select("predicate", "device").toDF(*model.EDGE_KEYS)).dropna()
     path = f"{output or scratch_folder(spark)}/graph.json"
-    write_graph(model.Graph(nodes, model.citation_edges(citations)), path)
-    return scan_written_entries(spark, path)
+    snapshots.write_single_document(model.Graph(nodes, model.citation_edges(citations)), path)
+    return snapshots.scan_written_entries(spark, path)
 
 
 def export_mined_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the graph of the summary texts as the node-link document ``graph.json``; return its entries."""
+    """Write the graph of the summary texts as node-link shards in ``snapshots``; return their entries in order."""
     edges = materialize(model.citation_edges(extract_citations(read_table(spark, data_dir, "summary_texts"))))
-    path = f"{output or scratch_folder(spark)}/graph.json"
-    write_graph(model.Graph(model.edge_ends(edges), edges), path)
-    return scan_written_entries(spark, path)
+    folder = next_version(spark, f"{output or scratch_folder(spark)}/snapshots")
+    snapshots.write_graph(model.Graph(model.edge_ends(edges), edges), folder)
+    entries = snapshots.scan_snapshots(spark, folder).where("kind IN ('node', 'edge')")
+    listed = entries.select("source", F.when(F.col("kind") == "edge", F.col("target")).alias("target"))
+    return snapshots.listed_positions(listed, *model.EDGE_KEYS)
 
 
 def device_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""The rows that a stream has seen, kept by day so that a batch reads only the days that it touches."""
+"""The rows that a stream has seen, kept by time so that a batch reads only the hours that it touches."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.sources.paths import exists
@@ -11,6 +11,8 @@ from medweave.sources.paths import exists
 class DayLog:
     """An append-only table with a folder per day of the zone-free time in ``column``.
 
+    Within a file the rows are sorted by hour, so a read passes over the files and pages of all other hours.
+
     A batch that is given again is appended again, so readers drop repeats. Old days may be expired once no more
     rows are expected for them.
     """
@@ -19,10 +21,18 @@ class DayLog:
         self._spark, self._path, self._time = spark, path, F.col(column)
 
     def record(self, rows: DataFrame, margin: timedelta) -> DataFrame:
-        """Append the rows, and return all that is logged for the days within ``margin`` of any of them."""
-        by_day = rows.withColumn("day", self._time.cast("date")).hint("rebalance", "day")
-        by_day.write.mode("append").partitionBy("day").parquet(self._path)
-        reach = F.sequence((self._time - margin).cast("date"), (self._time + margin).cast("date"))
-        days = rows.select(F.explode(reach)).distinct().collect()  # No more than the calendar has.
-        folders = (f"{self._path}/day={day}" for (day,) in days)
-        return self._spark.read.schema(rows.schema).parquet(*(day for day in folders if exists(self._spark, day)))
+        """Append the rows, and return all that is logged for the hours within ``margin`` of any of them."""
+        placed = rows.withColumns({"day": self._time.cast("date"), "hour": _hour(self._time)})
+        in_order = placed.hint("rebalance", "day").sortWithinPartitions("day", "hour")
+        in_order.write.mode("append").partitionBy("day").parquet(self._path)
+        reach = F.sequence(_hour(self._time - margin), _hour(self._time + margin))
+        hours = [hour for (hour,) in rows.select(F.explode(reach)).distinct().collect()]
+        folders = (f"{self._path}/day={date(1970, 1, 1) + timedelta(day)}" for day in {hour // 24 for hour in hours})
+        reader = self._spark.read.schema(placed.drop("day").schema)
+        logged = reader.parquet(*(folder for folder in folders if exists(self._spark, folder)))
+        return logged.where(f"hour IN ({', '.join(map(str, hours)) or 'NULL'})").drop("hour")
+
+
+def _hour(time: Column) -> Column:
+    """The number of a time's hour, counted from 1970."""
+    return 24 * F.unix_date(time.cast("date")) + F.hour(time)

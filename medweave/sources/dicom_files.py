@@ -1,25 +1,26 @@
 """Rows of the instance table as DICOM files, and such files as rows."""
 
+from collections.abc import Callable, Mapping
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from medweave.functions.dicom import EXPLICIT_VR_LITTLE_ENDIAN, IMPLICIT_VR_LITTLE_ENDIAN
+from medweave.functions.dicom import ATTRIBUTE_COLUMNS, EXPLICIT_VR_LITTLE_ENDIAN, IMPLICIT_VR_LITTLE_ENDIAN
 from medweave.functions.generic import map_of
 from medweave.operators.instances import Producer
-from medweave.sources.dicom_format import DATA_ELEMENTS, META_ELEMENTS, decode, encode
-from medweave.sources.files import scan_files
+from medweave.sources import dicom_format
+from medweave.sources.dicom_format import DATA_ELEMENTS, META_ELEMENTS, Element
+from medweave.sources.listing import scan_files
 
 # These have no column, and live in the map ``extra``.
 EXTRA_KEYWORDS = ("BodyPartExamined", "ViewPosition")
+# The standard tags and value representations of further keywords that test data often needs.
+COMMON_KEYWORDS = {"KVP": (0x0018_0060, "DS"), "ImageComments": (0x0020_4000, "LT")}
 
 _COLUMNS = [name for name in DATA_ELEMENTS if name not in EXTRA_KEYWORDS]
 _TYPES = {"US": pa.int32(), "OB": pa.binary()}
-_DECODED = pa.struct(
-    {"fault": pa.string()}
-    | {name: _TYPES.get(form, pa.string()) for name, (_, form) in (META_ELEMENTS | DATA_ELEMENTS).items()}
-)
 
 
 def transfer_syntax() -> Column:
@@ -28,30 +29,72 @@ def transfer_syntax() -> Column:
     return F.when(implicit, IMPLICIT_VR_LITTLE_ENDIAN).otherwise(EXPLICIT_VR_LITTLE_ENDIAN)
 
 
-def dicom_content(producer: Producer = Producer()) -> Column:
-    """The bytes of an instance's file. Values go in unchanged, malformed ones too; nulls are left out."""
+def lost_keys(attributes: Column, keywords: Mapping[str, Element] | None = None) -> Column:
+    """The keys of a map whose values a file cannot hold, being unknown or too long, in order and joined by commas."""
+    keywords = keywords or {}
+    known = [*ATTRIBUTE_COLUMNS, *EXTRA_KEYWORDS, *keywords]
+    unbounded = [keyword for keyword, (_, form) in keywords.items() if dicom_format.is_long_form(form)]
+
+    def is_lost(key: Column, value: Column) -> Column:
+        fits = key.isin(unbounded) | (F.octet_length(value) <= dicom_format.MAX_SHORT_VALUE)
+        return value.isNotNull() & ~(key.isin(known) & fits)
+
+    return F.concat_ws(",", F.sort_array(F.map_keys(F.map_filter(attributes, is_lost))))
+
+
+def dicom_content(producer: Producer = Producer(), keywords: Mapping[str, Element] | None = None) -> Column:
+    """The bytes of an instance's file, with any further text ``keywords`` from its map ``extra``.
+
+    Values go in unchanged, malformed ones too; nulls are left out.
+    """
+    elements = DATA_ELEMENTS | dict(keywords or {})
 
     @F.arrow_udf("binary")
     def encoded(instances: pa.Array) -> pa.Array:
-        return pa.array((encode(instance.as_py()) for instance in instances), pa.binary())
+        return pa.array((dicom_format.encode(instance.as_py(), elements) for instance in instances), pa.binary())
 
     return encoded(
         F.struct(
-            F.col("sop_class_uid").alias("media_storage_sop_class_uid"),
+            F.coalesce("sop_class_uid", "file_meta.media_storage_sop_class_uid").alias("media_storage_sop_class_uid"),
             F.col("sop_instance_uid").alias("media_storage_sop_instance_uid"),
             transfer_syntax().alias("transfer_syntax_uid"),
             *(F.lit(value).alias(name) for name, value in producer._asdict().items()),
             *_COLUMNS,
-            *(F.col("extra")[keyword].alias(keyword) for keyword in EXTRA_KEYWORDS),
+            *(F.col("extra")[keyword].alias(keyword) for keyword in elements if keyword not in _COLUMNS),
         )
     )
 
 
-def _decoded_or_fault(content: bytes) -> dict:
-    try:
-        return decode(content)
-    except ValueError as fault:
-        return {"fault": str(fault)}
+def _read_or_fault(content: Column, read: Callable[[bytes], dict], fields: dict[str, pa.DataType]) -> Column:
+    struct = pa.struct({"fault": pa.string()} | fields)
+
+    def attempt(content: bytes) -> dict:
+        try:
+            return read(content)
+        except ValueError as fault:
+            return {"fault": str(fault)}
+
+    @F.arrow_udf(from_arrow_type(struct))
+    def decoded(contents: pa.Array) -> pa.Array:
+        return pa.array([attempt(content.as_py() or b"") for content in contents], struct)
+
+    return decoded(content)
+
+
+def file_head(content: Column) -> Column:
+    """A struct of a file's metadata and the ``length`` of all before its data set, in any syntax, or of a ``fault``."""
+
+    def read(content: bytes) -> dict:
+        meta, length = dicom_format.decode_head(content)
+        return meta | {"length": length}
+
+    return _read_or_fault(content, read, dict.fromkeys(META_ELEMENTS, pa.string()) | {"length": pa.int32()})
+
+
+def file_values(content: Column, elements: Mapping[str, Element] = DATA_ELEMENTS) -> Column:
+    """A struct of a file's metadata and its values of some ``elements``, or of a ``fault``."""
+    fields = {name: _TYPES.get(form, pa.string()) for name, (_, form) in (META_ELEMENTS | dict(elements)).items()}
+    return _read_or_fault(content, lambda content: dicom_format.decode(content, elements), fields)
 
 
 def scan_dicom_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +102,8 @@ def scan_dicom_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Elements that the instance table has no place for are passed over. Compressed pixels are a fault.
     """
-
-    @F.arrow_udf(from_arrow_type(_DECODED))
-    def decoded(bodies: pa.Array) -> pa.Array:
-        return pa.array([_decoded_or_fault(body.as_py()) for body in bodies], _DECODED)
-
-    files = scan_files(spark, folder, F.lit(True)).select("file_path", decoded("body").alias("decoded"))
+    decoded = scan_files(spark, folder, F.lit(True)).withColumn("decoded", file_values(F.col("body")))
+    files = decoded.withColumn("decoded", F.col("decoded").withField("fault", F.coalesce("fault", "decoded.fault")))
     readable, extra = F.isnull("fault"), map_of({keyword: F.col(keyword) for keyword in EXTRA_KEYWORDS})
     return files.select("file_path", "decoded.*").select(
         "file_path",

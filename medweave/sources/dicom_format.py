@@ -62,7 +62,17 @@ _LONG_FORMS = b"OB OD OF OL OV OW SQ SV UC UN UR UT UV".split()
 _UTF_8 = "ISO_IR 192"
 _CHARACTER_SETS = {"": "latin-1", "ISO_IR 6": "latin-1", "ISO_IR 100": "latin-1", _UTF_8: "utf-8"}
 
+# The greatest even length that a 16-bit field can state.
+MAX_SHORT_VALUE = 0xFFFE
+
 Value = str | int | bytes | None
+Element = tuple[int, str]
+"""A tag and its value representation."""
+
+
+def is_long_form(form: str) -> bool:
+    """Whether values of this representation may be longer than ``MAX_SHORT_VALUE``."""
+    return form.encode() in _LONG_FORMS
 
 
 def _element(tag: int, form: str, value: Value, implicit: bool = False) -> bytes:
@@ -74,61 +84,84 @@ def _element(tag: int, form: str, value: Value, implicit: bool = False) -> bytes
     head = struct.pack("<HH", *divmod(tag, 0x1_0000))
     if implicit:
         return head + struct.pack("<I", len(data)) + data
-    if form.encode() in _LONG_FORMS:
+    if is_long_form(form):
         return head + struct.pack("<2s2xI", form.encode(), len(data)) + data
-    return head + struct.pack("<2sH", form.encode(), len(data)) + data if len(data) <= 0xFFFF else b""
+    return head + struct.pack("<2sH", form.encode(), len(data)) + data if len(data) <= MAX_SHORT_VALUE else b""
 
 
-def encode(values: Mapping[str, Value]) -> bytes:
-    """The file with these values of the meta and data elements, in its ``transfer_syntax_uid`` and in UTF-8."""
-    implicit = values["transfer_syntax_uid"] == IMPLICIT_VR_LITTLE_ENDIAN
+def encode_head(values: Mapping[str, Value]) -> bytes:
+    """The preamble and the file metadata with these values, after which a data set follows."""
     meta = _element(_META_VERSION, "OB", b"\0\1")
-    meta += b"".join(_element(tag, form, values[name]) for name, (tag, form) in META_ELEMENTS.items())
-    parts = [_PREFIX, _element(_META_LENGTH, "UL", struct.pack("<I", len(meta))), meta]
-    parts.append(_element(_CHARACTER_SET, "CS", _UTF_8, implicit))
-    for name, (tag, form) in DATA_ELEMENTS.items():
-        in_words = form == "OB" and (values["bits_allocated"] or 0) > 8
-        parts.append(_element(tag, "OW" if in_words else form, values[name], implicit))
-    return b"".join(parts)
+    meta += b"".join(_element(tag, form, values.get(name)) for name, (tag, form) in META_ELEMENTS.items())
+    return _PREFIX + _element(_META_LENGTH, "UL", struct.pack("<I", len(meta))) + meta
+
+
+def encode(values: Mapping[str, Value], elements: Mapping[str, Element] = DATA_ELEMENTS) -> bytes:
+    """The file with these values of the metadata and ``elements``, in its ``transfer_syntax_uid`` and in UTF-8."""
+    implicit = values["transfer_syntax_uid"] == IMPLICIT_VR_LITTLE_ENDIAN
+    parts = {_CHARACTER_SET: _element(_CHARACTER_SET, "CS", _UTF_8, implicit)}
+    for name, (tag, form) in elements.items():
+        in_words = form == "OB" and (values.get("bits_allocated") or 0) > 8
+        parts[tag] = _element(tag, "OW" if in_words else form, values.get(name), implicit)
+    return b"".join([encode_head(values), *map(parts.get, sorted(parts))])
 
 
 def _text(data: bytes, encoding: str = "latin-1") -> str:
     return data.rstrip(b" \0").decode(encoding, errors="replace")
 
 
-def _top_level(content: bytes) -> Iterator[tuple[int, bytes]]:
-    """The tag and bytes of each element that is not inside a sequence."""
-    at, depth, syntax = len(_PREFIX), 0, None
+def _header(content: bytes, at: int, formless: bool) -> tuple[int, int, int]:
+    """The tag of the element at a place, the length of its value, and where that begins."""
+    group, number, form = struct.unpack_from("<HH2s", content, at)
+    head = struct.Struct("<4xI" if formless else "<8xI" if form in _LONG_FORMS else "<6xH")
+    return group << 16 | number, *head.unpack_from(content, at), at + head.size
+
+
+def decode_head(content: bytes) -> tuple[dict[str, str], int]:
+    """The file metadata, and where the data set begins, which is not read. A fault is a ``ValueError``."""
+    if content[128:132] != b"DICM":
+        raise ValueError("not a DICOM file")
+    at, end, found = len(_PREFIX), None, {}
+    try:
+        while at != end and content[at : at + 2] == struct.pack("<H", _META_GROUP):
+            tag, length, start = _header(content, at, formless=False)
+            found[tag], at = content[start : start + length], start + length
+            end = at + int.from_bytes(found[tag], "little") if tag == _META_LENGTH else end
+    except struct.error as fault:
+        raise ValueError("cut off") from fault
+    if at > len(content):
+        raise ValueError("cut off")
+    return {name: _text(found[tag], "utf-8") for name, (tag, _) in META_ELEMENTS.items() if tag in found}, at
+
+
+def _top_level(content: bytes, at: int, implicit: bool) -> Iterator[tuple[int, bytes]]:
+    """The tag and bytes of each element of a data set that is not inside a sequence."""
+    depth = 0
     while at < len(content):
-        group, number, form = struct.unpack_from("<HH2s", content, at)
-        if group != _META_GROUP and syntax not in (IMPLICIT_VR_LITTLE_ENDIAN, EXPLICIT_VR_LITTLE_ENDIAN):
-            raise ValueError(f"unsupported transfer syntax {syntax}")
-        formless = group == _ITEM_GROUP or (group != _META_GROUP and syntax == IMPLICIT_VR_LITTLE_ENDIAN)
-        head = struct.Struct("<4xI" if formless else "<8xI" if form in _LONG_FORMS else "<6xH")
-        tag, (length,), at = group << 16 | number, head.unpack_from(content, at), at + head.size
+        tag, length, at = _header(content, at, implicit or content[at : at + 2] == struct.pack("<H", _ITEM_GROUP))
         if length == _UNDEFINED_LENGTH:
             depth += 1
         elif tag in (_ITEM_END, _SEQUENCE_END):
             depth -= 1
         else:
             data, at = content[at : at + length], at + length
-            syntax = _text(data) if tag == META_ELEMENTS["transfer_syntax_uid"][0] else syntax
             if depth == 0:
                 yield tag, data
     if at > len(content) or depth:
         raise ValueError("cut off")
 
 
-def decode(content: bytes) -> dict[str, Value]:
-    """The values of the meta and data elements that a file has. One that cannot be read is a ``ValueError``."""
-    if content[128:132] != b"DICM":
-        raise ValueError("not a DICOM file")
+def decode(content: bytes, elements: Mapping[str, Element] = DATA_ELEMENTS) -> dict[str, Value]:
+    """The values of the metadata and ``elements`` that a file has. One that cannot be read is a ``ValueError``."""
+    meta, start = decode_head(content)
+    if start == len(content):
+        raise ValueError("no data set")
+    if (syntax := meta.get("transfer_syntax_uid")) not in (IMPLICIT_VR_LITTLE_ENDIAN, EXPLICIT_VR_LITTLE_ENDIAN):
+        raise ValueError(f"unsupported transfer syntax {syntax}")
     try:
-        found = dict(_top_level(content))
+        found = dict(_top_level(content, start, syntax == IMPLICIT_VR_LITTLE_ENDIAN))
     except struct.error as fault:
         raise ValueError("cut off") from fault
-    if all(tag >> 16 == _META_GROUP for tag in found):
-        raise ValueError("no data set")
     if (character_set := _text(found.get(_CHARACTER_SET, b""))) not in _CHARACTER_SETS:
         raise ValueError(f"unsupported character set {character_set}")
 
@@ -137,5 +170,4 @@ def decode(content: bytes) -> dict[str, Value]:
             return int.from_bytes(data[:2], "little") if data else None
         return data if form == "OB" else _text(data, _CHARACTER_SETS[character_set])
 
-    known = META_ELEMENTS | DATA_ELEMENTS
-    return {name: value(found[tag], form) for name, (tag, form) in known.items() if tag in found}
+    return meta | {name: value(found[tag], form) for name, (tag, form) in elements.items() if tag in found}

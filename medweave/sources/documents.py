@@ -1,25 +1,34 @@
-"""The document store, which holds ``raw/<device>.pdf``, and the folder of texts made from it."""
+"""The document store, which holds ``raw/<device>.pdf``, and the folder of texts made from it.
 
-from pyspark.sql import DataFrame, SparkSession
+Either folder may be flat or have ``shards``. A file that cannot be read is a row with a ``fault`` and no body.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.documents import DOCUMENT_FOLDER, is_text_file, object_name_for
-from medweave.functions.text import base_name, byte_count
+from medweave.functions.text import byte_count
 from medweave.operators.collection import collected_ids
 from medweave.operators.skew import keep_greatest, spread
-from medweave.sources.files import as_text, read_files, writing_files
-from medweave.sources.manifest import Manifest
+from medweave.sources.files import as_text, is_present, read_files, write_files, writing_files
+from medweave.sources.manifest import current_files
+from medweave.sources.scratch import materialize
+from medweave.sources.shards import shard_digits, sharded_path
+
+
+def _new_place(spark: SparkSession, store: str) -> Column:
+    """Where the store puts a document called ``object_name``."""
+    return sharded_path(F.col("object_name"), shard_digits(spark, f"{store}/{DOCUMENT_FOLDER}"))
 
 
 def list_documents(spark: SparkSession, store: str, folder: str = DOCUMENT_FOLDER, keep: bool = False) -> DataFrame:
-    """The ``object_name`` of everything directly in one folder of the store, whatever its ending.
+    """``(object_name, file_path, fault)`` of everything directly in one folder of the store, whatever its ending.
 
-    A job that will write to the folder asks to ``keep`` any listing as its manifest, and so needs no second one.
+    A job that may write to the folder asks to ``keep`` the listing as its manifest.
     """
-    manifest = Manifest(spark, f"{store}/{folder}")
-    if keep:
-        manifest.update()
-    return manifest.files().select(F.concat(F.lit(f"{folder}/"), "file_path").alias("object_name"))
+    files = current_files(spark, f"{store}/{folder}", keep).where(~F.col("name").contains("/"))
+    in_store = (F.concat(F.lit(f"{folder}/"), column) for column in ("name", "file_path"))
+    return files.select(*in_store, "fault").toDF("object_name", "file_path", "fault")
 
 
 def stored_document_ids(spark: SparkSession, store: str) -> DataFrame:
@@ -27,13 +36,24 @@ def stored_document_ids(spark: SparkSession, store: str) -> DataFrame:
     return collected_ids(list_documents(spark, store))
 
 
-def read_documents(listing: DataFrame, store: str) -> DataFrame:
-    """Add the ``body`` of each ``object_name`` in a listing."""
-    return read_files(listing, store, "object_name")
+def already_stored(names: DataFrame, store: str) -> DataFrame:
+    """Those rows whose ``object_name`` the store has now. Each is looked up, so the store is not listed."""
+    spark = names.sparkSession
+    places = F.explode(F.array_distinct(F.array(_new_place(spark, store), "object_name")))
+    looked_up = spread(names, "object_name").withColumn("place", places)
+    return looked_up.where(is_present(spark, store, F.col("place"))).drop("place").distinct()
+
+
+def read_documents(names: DataFrame, store: str) -> DataFrame:
+    """Add the ``body`` of each ``object_name``: from its ``file_path`` if the row has one, else wherever it lies."""
+    known = F.col("file_path") if "file_path" in names.columns else F.lit(None)
+    in_shard = _new_place(names.sparkSession, store)
+    places = {"first_place": F.coalesce(known, in_shard), "second_place": F.coalesce(known, "object_name")}
+    return read_files(names.withColumns(places), store, *places).drop("file_path", *places)
 
 
 def scan_documents(spark: SparkSession, store: str, folder: str = DOCUMENT_FOLDER) -> DataFrame:
-    """``(object_name, body)`` of everything directly in one folder of the store."""
+    """``(object_name, body, fault)`` of everything directly in one folder of the store."""
     return read_documents(list_documents(spark, store, folder), store)
 
 
@@ -53,21 +73,23 @@ def write_documents(responses: DataFrame, store: str, *copies: str) -> DataFrame
         }
         | {name: F.when(accepted, F.col(name)) for name in copies}
     )
-    manifest = Manifest(responses.sparkSession, f"{store}/{DOCUMENT_FOLDER}")
-    return manifest.add(writing_files(named, store, "object_name", *copies), base_name(F.col("object_name")))
+    placed = named.withColumn("place", _new_place(responses.sparkSession, store))
+    return materialize(writing_files(placed, store, "place", *copies).drop("place"))
 
 
 def write_texts(conversions: DataFrame, folder: str) -> None:
-    """Write each successful conversion's ``text`` to the file ``text_name`` in ``folder``.
+    """Write each successful conversion's ``text`` to the file ``text_name`` in ``folder``, and update its manifest.
 
     Where documents differ only in their ending and so share a text name, the last by name wins.
     """
+    spark = conversions.sparkSession
     texts = conversions.where("ok").select("text_name", "object_name", F.col("text").alias("body"))
     files = spread(keep_greatest(texts, "text_name", "object_name"), "text_name")
-    Manifest(files.sparkSession, folder).add(writing_files(files, folder, "text_name"), F.col("text_name"))
+    write_files(files.withColumn("file_path", sharded_path(F.col("text_name"), shard_digits(spark, folder))), folder)
+    current_files(spark, folder, keep=True)
 
 
 def scan_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_path, body)`` of every ``.txt`` file in a folder tree; none if the folder is missing."""
-    texts = Manifest(spark, folder).files(recursive=True).where(is_text_file(F.col("file_path")))
-    return as_text(read_files(texts, folder))
+    """``(file_path, body, fault)`` of every ``.txt`` file in a folder tree; none if the folder is missing."""
+    texts = read_files(current_files(spark, folder).where(is_text_file(F.col("name"))), folder)
+    return as_text(texts).select(F.col("name").alias("file_path"), "body", "fault")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.functions.text import base_name, matches_whole, split_lines, strip_ascii
-from medweave.sources.files import list_files, read_file_lines, read_lines
+from medweave.functions.text import base_name, folder_of, matches_whole, split_lines, strip_ascii
+from medweave.sources.file_sources import is_passed_over, read_lines, with_passed_over
+from medweave.sources.listing import list_files
 from medweave.sources.versions import current_parts, marking_writer, next_version, resolve
 
 EDGE_LIST_NAME = "edges.txt"
@@ -49,7 +50,8 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
 def scan_edge_list(spark: SparkSession, path: str) -> DataFrame:
     """Strictly read the ``(device, predicate)`` lines of a file or a written list: a bad line fails the job."""
     complaint = F.format_string("not a device,predicate line in %s: '%s'", "file_path", "line")
-    lines = parse_edge_lines(read_lines(spark, resolve(spark, path)))
+    text = spark.read.text(resolve(spark, path), lineSep="\n")
+    lines = parse_edge_lines(text.selectExpr("_metadata.file_name AS file_path", "value AS line"))
     return lines.where(F.assert_true("good", complaint).isNull()).select("device", "predicate")
 
 
@@ -64,7 +66,13 @@ def edge_list_files(listing: DataFrame) -> DataFrame:
 
 def read_edge_lines(files: DataFrame, root: str) -> DataFrame:
     """The parsed lines, good and bad, of some ``edge_list_files``, with their list as ``file_path``."""
-    return parse_edge_lines(read_file_lines(files, root).select(F.col("list_path").alias("file_path"), "line"))
+    spark, file_path = files.sparkSession, F.col("file_path")
+    parts = files.where((file_path != F.col("list_path")) & ~is_passed_over(file_path))
+    # One folder per written list, which is less than Spark's text source will hold of their files.
+    versions = [folder for (folder,) in parts.select(folder_of(file_path)).distinct().collect()]
+    lines = read_lines(spark, root, EDGE_LIST_NAME).union(read_lines(spark, root, "part-*", versions))
+    list_path = F.when(_is_edge_list(), file_path).otherwise(folder_of(folder_of(file_path)))
+    return parse_edge_lines(with_passed_over(lines, files, root).withColumn("file_path", list_path))
 
 
 def scan_edge_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,7 @@
-"""JSON read one value at a time, and written back with every number as it stood."""
+"""Strict JSON that is written back with every number as it stood."""
 
 import json
-import re
-from collections.abc import Iterator
-from typing import NoReturn, TextIO
-
-_WINDOW = 2**20
-# No token but a string is so long that cutting it would leave a fault further than this from the cut.
-_LOOKAHEAD = 16
-_BLANKS = re.compile(r"[ \t\n\r]*")
+from typing import NoReturn
 
 
 class Number(str):
@@ -35,65 +28,7 @@ def _refuse(found: str) -> NoReturn:
     raise ValueError(f"not valid JSON at {found!r}")
 
 
-class JsonStream:
-    """Walks through a document of any size, holding little more than one value. A fault is a ``ValueError``."""
-
-    def __init__(self, text: TextIO, window: int = _WINDOW):
-        self._text, self._window = text, window
-        self._buffer, self._at, self._ended = "", 0, False
-        self._decoder = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
-
-    def peek(self) -> str:
-        """The next character that is not white space; empty at the end."""
-        while (at := _BLANKS.match(self._buffer, self._at).end()) == len(self._buffer) and not self._ended:
-            self._read_on()
-        self._at = at
-        return self._buffer[at : at + 1]
-
-    def value(self) -> object:
-        """The next value, whole. Of an object's repeated names the last counts."""
-        self.peek()
-        while True:
-            try:
-                value, end = self._decoder.raw_decode(self._buffer, self._at)
-            except json.JSONDecodeError as fault:
-                if self._ended or (self._is_settled(fault.pos) and not fault.msg.startswith("Unterminated")):
-                    raise
-            else:
-                if self._is_settled(end):
-                    self._at = end
-                    return value
-            self._read_on()
-
-    def items(self) -> Iterator[object]:
-        """The values of the list that comes next."""
-        return (self.value() for _ in self._parts("[", "]"))
-
-    def members(self) -> Iterator[str]:
-        """The names of the object that comes next. The caller reads each one's value before taking another."""
-        for _ in self._parts("{", "}"):
-            name = self.value() if self.peek() == '"' else _refuse(self.peek())
-            self._take(":")
-            yield name
-
-    def _parts(self, opening: str, closing: str) -> Iterator[None]:
-        self._take(opening)
-        if self.peek() != closing:
-            yield
-            while self.peek() == ",":
-                self._take(",")
-                yield
-        self._take(closing)
-
-    def _take(self, mark: str) -> None:
-        if self.peek() != mark:
-            _refuse(self.peek())
-        self._at += 1
-
-    def _is_settled(self, position: int) -> bool:
-        return self._ended or position + _LOOKAHEAD < len(self._buffer)
-
-    def _read_on(self) -> None:
-        rest = self._buffer[self._at :]
-        more = self._text.read(max(self._window, len(rest)))
-        self._buffer, self._at, self._ended = rest + more, 0, not more
+def parse_object(text: str) -> dict:
+    """The members of a JSON object, of whose repeated names the last counts. Any other text is a ``ValueError``."""
+    value = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_refuse)
+    return value if isinstance(value, dict) else _refuse(text[:20])

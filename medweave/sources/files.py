@@ -1,72 +1,111 @@
-"""Folders of whole files, listed, read and written by Spark tasks.
+"""Whole files, read and written by Spark tasks.
 
 Spark's own file sources hold the entire listing in one process, skip empty files and names that start
 with ``_`` or ``.``, and cannot choose the names of the files they write. None of that suits a document
 store, so these functions reach the storage through Arrow instead.
 """
 
-import io
+import errno
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import batched
-from urllib.parse import unquote, urlsplit
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow import compute, fs
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from medweave.functions.text import split_lines
 from medweave.operators.skew import spread
 from medweave.sources.paths import full_uri
-from medweave.sources.scratch import materialize
 
 FILES_PER_TASK = 1_000
-BYTES_PER_TASK = 128 * 2**20
-BYTES_PER_BLOCK = 8 * 2**20
+# A file has this ending while it is being written.
+UNFINISHED = ".unfinished-write"
 
-# A file has this ending while it is being written, and is not listed.
-_UNFINISHED = ".unfinished-write"
-# Folders down to this depth are dealt out over the tasks; deeper ones are listed with their parent.
-_SPREAD_LEVELS = 2
 # On these an upload appears only once it is complete, and a rename would copy it.
 _OBJECT_STORES = ("s3", "gcs")
+# On these a folder's modification time changes whenever an entry is added or removed.
+_TIMING_FOLDERS = ("local", "hdfs")
+# What is wrong with one file, however often it is tried.
+_FAULTS = {
+    errno.ENOENT: "missing",
+    errno.ENOTDIR: "missing",
+    errno.ELOOP: "link_loop",
+    errno.EACCES: "forbidden",
+    errno.EPERM: "forbidden",
+}
 
-_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 _WRITE_BUFFER = 2**16
-_ENTRY_SCHEMA = "file_path string, is_folder boolean, size bigint"
 
 
-def open_root(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a URI from ``full_uri``."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+class Entry(NamedTuple):
+    """What a folder holds under one name. ``modified`` is in nanoseconds."""
+
+    name: str
+    is_folder: bool = False
+    size: int | None = None
+    modified: int | None = None
+    fault: str | None = None
+
+
+def fault_of(error: OSError) -> str:
+    """The name of a fault that concerns one file. Any other error is raised again, so that Spark repeats the task."""
+    code = errno.ENOENT if isinstance(error, FileNotFoundError) else error.errno
+    if code not in _FAULTS:
+        raise error
+    return _FAULTS[code]
+
+
+def _described(entry: os.DirEntry) -> Entry:
+    if (name := os.fsencode(entry.name).decode(errors="backslashreplace")) != entry.name:
+        return Entry(name, fault="bad_name")
+    try:
+        status = entry.stat()
+    except OSError as error:
+        return Entry(name, fault=fault_of(error))
+    return Entry(name, entry.is_dir(), status.st_size, status.st_mtime_ns)
 
 
 class Folder:
     """One task's access to the files under a URI from ``full_uri``, by their relative paths."""
 
     def __init__(self, uri: str):
-        self._file_system, self._root = open_root(uri)
+        self._file_system, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
         self._last_made: str | None = None
 
-    def entries(self, folder: str, recursive: bool) -> Iterator[dict]:
-        """The ``file_path``, ``is_folder`` and ``size`` of what a subfolder holds, or of all files below it."""
-        for name, is_folder, size in self._listed(f"{self._root}/{folder}"):
-            path = posixpath.join(folder, name)
-            if is_folder and recursive:
-                yield from self.entries(path, recursive)
-            elif not name.endswith(_UNFINISHED):
-                yield {"file_path": path, "is_folder": is_folder, "size": size}
+    def entries(self, folder: str) -> Iterator[Entry]:
+        """What is directly in a subfolder. A link that leads nowhere is an entry with a fault."""
+        path = f"{self._root}/{folder}"
+        if isinstance(self._file_system, fs.LocalFileSystem):
+            # Unlike Arrow, this streams the entries.
+            return map(_described, os.scandir(path))
+        listed = self._file_system.get_file_info(fs.FileSelector(path))
+        return (Entry(entry.base_name, not entry.is_file, entry.size, entry.mtime_ns) for entry in listed)
+
+    def last_change(self, folder: str) -> int | None:
+        """When an entry of a subfolder was last added or removed, if the storage keeps that time."""
+        if self._file_system.type_name not in _TIMING_FOLDERS:
+            return None
+        return self._file_system.get_file_info(f"{self._root}/{folder}").mtime_ns
+
+    def holds(self, path: str) -> bool:
+        """Whether there is a file at ``path``."""
+        return self._file_system.get_file_info(f"{self._root}/{path}").is_file
+
+    def read(self, path: str) -> bytes:
+        """A whole file."""
+        with self._file_system.open_input_file(f"{self._root}/{path}") as stream:
+            return stream.read()
 
-    def reader(self, path: str) -> pa.NativeFile:
-        """Open a file to read."""
-        return self._file_system.open_input_file(f"{self._root}/{path}")
+    def read_part(self, path: str, start: int, end: int) -> bytes:
+        """The bytes of a file from ``start`` up to ``end``."""
+        with self._file_system.open_input_file(f"{self._root}/{path}") as stream:
+            return stream.read_at(end - start, start)
 
     @contextmanager
     def writer(self, path: str) -> Iterator[pa.NativeFile]:
@@ -75,7 +114,7 @@ class Folder:
         if (folder := posixpath.dirname(target)) != self._last_made:
             self._file_system.create_dir(folder)
             self._last_made = folder
-        unfinished = f"{folder}/{uuid.uuid4().hex}{_UNFINISHED}"
+        unfinished = f"{folder}/{uuid.uuid4().hex}{UNFINISHED}"
         with self._output(unfinished) as stream:
             yield stream
         self._file_system.move(unfinished, target)
@@ -94,85 +133,55 @@ class Folder:
     def _output(self, path: str) -> pa.NativeFile:
         return self._file_system.open_output_stream(path, compression=None, buffer_size=_WRITE_BUFFER)
 
-    def _listed(self, path: str) -> Iterator[tuple[str, bool, int | None]]:
-        if not isinstance(self._file_system, fs.LocalFileSystem):
-            listed = self._file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            yield from ((entry.base_name, not entry.is_file, entry.size) for entry in listed)
-        elif os.path.isdir(path):
-            # Unlike Arrow, this streams the entries.
-            yield from ((entry.name, entry.is_dir(), entry.stat().st_size) for entry in os.scandir(path))
-
 
 def spread_files(files: DataFrame, path_column: str = "file_path") -> DataFrame:
     """Deal out rows that each stand for a file to open, so that a lost task repeats a bounded amount of work."""
     return spread(files, path_column, load=1 / FILES_PER_TASK)
 
 
-def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """Replace each folder among ``entries`` by what it holds."""
-    root_uri = full_uri(entries.sparkSession, root)
+def is_present(spark: SparkSession, root: str, path: Column) -> Column:
+    """Whether there is now a file at ``path`` under ``root``. For a few names this is far cheaper than a listing."""
+    root_uri = full_uri(spark, root)
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = Folder(root_uri)
-        for batch in batches:
-            yield batch.filter(compute.invert(batch["is_folder"]))
-            folders = batch["file_path"].filter(batch["is_folder"]).to_pylist()
-            found = (entry for folder in folders for entry in top.entries(folder, recursive))
-            for some in batched(found, _ENTRIES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(some), batch.schema)
+    @F.arrow_udf("boolean")
+    def present(paths: pa.Array) -> pa.Array:
+        return pa.array(map(Folder(root_uri).holds, paths.to_pylist()), pa.bool_())
 
-    return entries.to(StructType.fromDDL(_ENTRY_SCHEMA)).mapInArrow(expand, _ENTRY_SCHEMA)
+    return present.asNondeterministic()(path)
 
 
-def folder_entries(spark: SparkSession, root: str) -> DataFrame:
-    """``(file_path, is_folder, size)`` of what is directly in ``root``; nothing if that is missing."""
-    itself = spark.range(0, 1, 1, 1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
-    return _open_folders(itself, root, recursive=False)
+def _first_readable(folder: Folder, paths: Sequence[str]) -> tuple[bytes | None, str | None]:
+    for path in paths:
+        try:
+            return folder.read(path), None
+        except OSError as error:
+            fault = fault_of(error)
+    return None, fault
 
 
-def files_among(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """The files among the entries of ``root`` and, if ``recursive``, all those in the folders among them.
+def read_files(files: DataFrame, root: str, *path_columns: str) -> DataFrame:
+    """Add the binary ``body`` of each listed file. Filter and join the listing first: it is far smaller.
 
-    The listing is stored, so a task that is run again sees the same files even if the job has written
-    to the folder since, and joins are planned with its true size.
+    The file is at ``file_path``, or at the first of ``path_columns`` that has one. If it has vanished or cannot be
+    opened, the body is null and ``fault`` says why.
     """
-    for level in range(1, _SPREAD_LEVELS + 1) if recursive else ():
-        dealt = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "file_path")
-        entries = _open_folders(dealt, root, recursive=level == _SPREAD_LEVELS)
-    return materialize(entries.where("NOT is_folder").drop("is_folder"))
-
-
-def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """The ``file_path``, relative to ``root``, and the ``size`` of each file in it; none if it is missing."""
-    return files_among(folder_entries(spark, root), root, recursive)
-
-
-def _with_bodies(files: DataFrame, root: str, read: Callable[[Folder, dict], bytes]) -> DataFrame:
-    root_uri = full_uri(files.sparkSession, root)
+    root_uri, files = full_uri(files.sparkSession, root), files.drop("fault")
+    path_columns = path_columns or ("file_path",)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(root_uri)
         for batch in batches:
-            bodies, held = [], 0
-            for done, row in enumerate(batch.to_pylist(), start=1):
-                bodies.append(read(folder, row))
-                held += len(bodies[-1])
+            read, held = [], 0
+            for done, paths in enumerate(zip(*(batch[name].to_pylist() for name in path_columns)), start=1):
+                read.append(_first_readable(folder, paths))
+                held += len(read[-1][0] or b"")
                 if held >= _BYTES_PER_BATCH or done == len(batch):
-                    rows = batch.slice(done - len(bodies), len(bodies))
-                    yield rows.append_column("body", pa.array(bodies, pa.binary()))
-                    bodies, held = [], 0
-
-    return files.mapInArrow(add, f"{files.schema.toDDL()}, body binary")
-
+                    bodies, faults = zip(*read)
+                    rows = batch.slice(done - len(read), len(read)).append_column("body", pa.array(bodies, pa.binary()))
+                    yield rows.append_column("fault", pa.array(faults, pa.string()))
+                    read, held = [], 0
 
-def read_files(files: DataFrame, root: str, path_column: str = "file_path") -> DataFrame:
-    """Add the binary ``body`` of each listed file. Filter and join the listing first: it is far smaller."""
-
-    def whole(folder: Folder, row: dict) -> bytes:
-        with folder.reader(row[path_column]) as stream:
-            return stream.read()
-
-    return _with_bodies(spread_files(files, path_column), root, whole)
+    return spread_files(files, path_columns[0]).mapInArrow(add, f"{files.schema.toDDL()}, body binary, fault string")
 
 
 def as_text(files: DataFrame) -> DataFrame:
@@ -180,37 +189,6 @@ def as_text(files: DataFrame) -> DataFrame:
     return files.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
 
 
-def read_file_lines(files: DataFrame, root: str, block_bytes: int = BYTES_PER_BLOCK) -> DataFrame:
-    """A row with ``line`` in place of ``size`` for each line of the listed files. Lines end at line feeds.
-
-    Files are cut into blocks, each of which has the lines that begin in it, so many tasks read a large file.
-    """
-
-    def block(folder: Folder, row: dict) -> bytes:
-        with io.BufferedReader(folder.reader(row["file_path"])) as stream:
-            if row["start"]:
-                stream.seek(row["start"] - 1)
-                stream.readline(block_bytes + 1)
-            lines = stream.read(row["start"] + block_bytes - stream.tell())
-            return lines + stream.readline() if lines and not lines.endswith(b"\n") else lines
-
-    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes)))
-    load = 1 / FILES_PER_TASK + F.least("size", F.lit(block_bytes)) / BYTES_PER_TASK
-    blocks = spread(files.where("size > 0").withColumn("start", starts), "file_path", "start", load=load)
-    lines = as_text(_with_bodies(blocks, root, block)).withColumn("line", F.explode(split_lines(F.col("body"))))
-    return lines.drop("size", "start", "body")
-
-
-def scan_files(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
-    """``(file_path, body)`` of the files in a folder tree whose ``file_path`` meets ``wanted``."""
-    return read_files(list_files(spark, root).where(wanted).select("file_path"), root)
-
-
-def scan_lines(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
-    """``(file_path, line)`` of the files in a folder tree whose ``file_path`` meets ``wanted``."""
-    return read_file_lines(list_files(spark, root).where(wanted), root)
-
-
 def writing_files(files: DataFrame, root: str, *path_columns: str) -> DataFrame:
     """The rows without ``body``; computing them writes each body to each of its paths under ``root``.
 
@@ -234,18 +212,3 @@ def writing_files(files: DataFrame, root: str, *path_columns: str) -> DataFrame:
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's ``body`` to its ``file_path`` under ``root`` now. See ``writing_files``."""
     writing_files(files.select("file_path", "body"), root, "file_path").write.format("noop").mode("append").save()
-
-
-def source_path(spark: SparkSession, root: str) -> Column:
-    """In a scan by one of Spark's file sources, the path of the row's file relative to ``root``."""
-    escaped = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(?://[^/]*)?", "")
-    absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    prefix = unquote(urlsplit(full_uri(spark, root)).path).rstrip("/") + "/"
-    inside = F.substr(absolute, F.lit(len(prefix) + 1))
-    return F.when(inside == "", F.substring_index(absolute, "/", -1)).otherwise(inside)
-
-
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``(file_path, line)`` of one file, or of a folder of part files, from Spark's text source."""
-    lines = spark.read.text(root, lineSep="\n")
-    return lines.select(source_path(spark, root).alias("file_path"), F.col("value").alias("line"))

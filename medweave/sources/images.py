@@ -1,23 +1,15 @@
-"""Image files, decoded by Spark's image source.
-
-That source passes over empty files and names that start with ``_`` or ``.``, fails on a colon, and holds its whole
-listing in one process. So it is given copies under safe names, a bounded number at a time.
-"""
-
-import math
+"""Image files, decoded where they lie by Spark's image source."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.generic import map_of
 from medweave.operators.pixels import CHANNELS, pick_channels
-from medweave.operators.skew import union_all
-from medweave.sources.files import list_files, read_files, source_path, write_files
-from medweave.sources.paths import make_folder
+from medweave.sources.file_sources import is_passed_over, read_source
+from medweave.sources.files import UNFINISHED, read_files, write_files
+from medweave.sources.listing import list_files
 from medweave.sources.scratch import materialize, temporary_folder
 
-FILES_AT_ONCE = 1_000_000
-
 # Spark's decoder puts blue first; these are the places of red, green, blue and alpha in its pixels.
 _RGB_ORDER = {3: [2, 1, 0], 4: [2, 1, 0, 3]}
 
@@ -31,33 +23,30 @@ def _original_path(safe_path: Column) -> Column:
     return F.unhex(F.regexp_replace(safe_path, "[^0-9A-F]", "")).cast("string")
 
 
-def _decoded(spark: SparkSession, copies: str) -> DataFrame:
-    channels = F.col("image.nChannels")
-    modes = map_of({count: mode for mode, count in CHANNELS.items()})
-    decoded = {
-        "pixel_mode": modes[channels],
-        "height": F.col("image.height"),
-        "width": F.col("image.width"),
-        "pixels": pick_channels(F.col("image.data"), channels, _RGB_ORDER),
-    }
-    return spark.read.format("image").load(copies, recursiveFileLookup=True).select(
-        _original_path(source_path(spark, copies)).alias("file_path"),
-        *(F.when(channels > 0, value).alias(name) for name, value in decoded.items()),
+def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+    channels, modes = F.col("image.nChannels"), map_of({count: mode for mode, count in CHANNELS.items()})
+    images = read_source(spark, "image", folder).where(~F.col("file_path").endswith(UNFINISHED))
+    return images.where(channels > 0).select(
+        "file_path",
+        modes[channels].alias("pixel_mode"),
+        "image.height",
+        "image.width",
+        pick_channels(F.col("image.data"), channels, _RGB_ORDER).alias("pixels"),
     )
 
 
-def scan_images(spark: SparkSession, folder: str, files_at_once: int = FILES_AT_ONCE) -> DataFrame:
+def scan_images(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, pixel_mode, height, width, pixels)`` of every file in a folder tree; none if it is missing.
 
     Pixels run row by row with channels interleaved as R, G, B, A. Palette images are expanded to RGB. A file that
-    is empty or no image is null but for its path.
+    is empty, unreadable or no image is null but for its path. Only the files whose names the image source passes
+    over are copied, to names that it takes.
     """
-    listing, parts = list_files(spark, folder), []
-    batches = max(math.ceil(listing.count() / files_at_once), 1)
-    for batch in range(batches):
-        files = read_files(listing.where(F.pmod(F.xxhash64("file_path"), F.lit(batches)) == batch), folder)
-        never_empty = F.coalesce(F.nullif("body", F.lit(b"")), F.lit(b"\0"))
-        with temporary_folder(spark) as copies:
-            write_files(files.select(_safe_path(F.col("file_path")), never_empty).toDF("file_path", "body"), copies)
-            parts.append(materialize(_decoded(spark, make_folder(spark, copies))))
-    return union_all(parts)
+    listing, file_path = list_files(spark, folder).select("file_path"), F.col("file_path")
+    images, missed = _decoded(spark, folder), listing.where(is_passed_over(file_path))
+    with temporary_folder(spark) as copies:
+        if not missed.isEmpty():
+            write_files(read_files(missed, folder).withColumn("file_path", _safe_path(file_path)), copies)
+            images = images.union(_decoded(spark, copies).withColumn("file_path", _original_path(file_path)))
+        images = materialize(images)
+    return images.unionByName(listing.join(images, "file_path", "left_anti"), allowMissingColumns=True)

@@ -1,11 +1,11 @@
-"""Named text files of any size, each joined from the sorted rows of a table.
+"""Named text files, each joined from the sorted rows of a table.
 
-All tasks sort the rows and spool their text, so a large file is cut up like any other key range. Since a file has
-one writer, its spooled stretches are then strung together by one task, which handles bytes and no rows.
+A file has one writer. Where files are of bounded size, as shards are, each is written by the task that has its rows.
+For a single file of any size, all tasks sort the rows and spool their text, and one then strings the bytes together.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -50,34 +50,40 @@ def _spooled(items: DataFrame, spools_uri: str, separator: str) -> DataFrame:
     return stretches.withColumn("task", F.spark_partition_id())
 
 
-def write_joined_files(items: DataFrame, root: str, layout: Layout, *order: Column | str) -> None:
+def _assemble(parts: DataFrame, root: str, layout: Layout, content: Callable[[tuple], bytes]) -> None:
+    """Write files from sorted rows of ``(file_path, section, ...)``, whose ``content`` begins with a separator."""
+    root_uri, separator_size = full_uri(parts.sparkSession, root), len(layout.separator.encode())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        destination, rows = Folder(root_uri), (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, own in groupby(rows, itemgetter(0)):
+            with destination.writer(path) as target:
+                opened = 0
+                for section, members in groupby(own, itemgetter(1)):
+                    target.write("".join(layout.openings[opened : section + 1]).encode())
+                    target.write(content(next(members))[separator_size:])
+                    target.writelines(map(content, members))
+                    opened = section + 1
+                target.write("".join([*layout.openings[opened:], layout.closing]).encode())
+        yield from ()
+
+    parts.mapInArrow(write, parts.schema).write.format("noop").mode("append").save()
+
+
+def write_bounded_files(items: DataFrame, root: str, layout: Layout, *order: Column | str) -> None:
     """Write ``items(file_path, section, text)`` to their files under ``root``, in place of any earlier ones.
 
     ``section`` counts the layout's openings from 0, and ``order`` sorts the items of a section.
     """
-    spark = items.sparkSession
-    root_uri, separator_size = full_uri(spark, root), len(layout.separator.encode())
-
-    def string_together(stretches: Iterator[dict], spools: Folder, target: pa.NativeFile) -> None:
-        opened = 0
-        for stretch in stretches:
-            start = stretch["start"]
-            if stretch["section"] >= opened:
-                target.write("".join(layout.openings[opened : stretch["section"] + 1]).encode())
-                start, opened = start + separator_size, stretch["section"] + 1
-            with spools.reader(stretch["spool"]) as spool:
-                target.write(spool.read_at(stretch["end"] - start, start))
-        target.write("".join([*layout.openings[opened:], layout.closing]).encode())
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spools, destination = Folder(spools_uri), Folder(root_uri)
-        for path, stretches in groupby((row for some in batches for row in some.to_pylist()), itemgetter("file_path")):
-            with destination.writer(path) as target:
-                string_together(stretches, spools, target)
-        yield from ()
+    in_order = spread(items, "file_path").sortWithinPartitions("file_path", "section", *order)
+    parts = in_order.select("file_path", "section", F.concat(F.lit(layout.separator), "text").cast("binary"))
+    _assemble(parts, root, layout, itemgetter(2))
 
-    with temporary_folder(spark) as folder:
-        spools_uri = full_uri(spark, folder)
+
+def write_joined_files(items: DataFrame, root: str, layout: Layout, *order: Column | str) -> None:
+    """As ``write_bounded_files``, where a format demands one file however many items it has."""
+    with temporary_folder(items.sparkSession) as folder:
+        spools_uri = full_uri(items.sparkSession, folder)
         stretches = _spooled(items.orderBy("file_path", "section", *order), spools_uri, layout.separator)
-        in_order = spread(stretches, "file_path").sortWithinPartitions("file_path", "task", "start")
-        in_order.mapInArrow(assemble, in_order.schema).write.format("noop").mode("append").save()
+        in_order = spread(stretches, "file_path").sortWithinPartitions("file_path", "task", "start").drop("task")
+        _assemble(in_order, root, layout, lambda stretch: Folder(spools_uri).read_part(*stretch[2:]))

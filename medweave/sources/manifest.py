@@ -1,67 +1,50 @@
-"""A table of what a large flat folder holds, so that planning scans it in place of listing the folder.
+"""A table of what a folder tree holds, so that planning scans it in place of listing the tree.
 
-Only one task can list a folder. Jobs that write documents or texts therefore note the names in a table inside
-it. The table is never the only record: whenever it may be out of date, the folder is listed again.
+The table is checked, never trusted. Tasks compare each folder's time of last change with the one noted when it was
+listed, and list again only the folders that differ. So a file is seen whoever added it and whenever, in the middle of
+a job too. Object stores keep no such times; there every folder is listed on every run, each shard by its own task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.sources.files import files_among, folder_entries, open_root
-from medweave.sources.keyed_table import KeyedTable
-from medweave.sources.paths import full_uri, make_folder
-from medweave.sources.scratch import materialize
-from medweave.sources.versions import all_versions, is_complete, next_version
+from medweave.functions.text import folder_of
+from medweave.operators.skew import split_join, spread, union_all
+from medweave.sources.listing import ENTRY_SCHEMA, RECORDS, files_among, open_folders, open_trees, tree_entries
+from medweave.sources.paths import make_folder
+from medweave.sources.scratch import materialize, materialize_counted
+from medweave.sources.shards import named_files
+from medweave.sources.tables import save_table
+from medweave.sources.versions import current_version
 
-MANIFEST_NAME = "_manifest"
+_TABLE = "entries"
 
 
-class Manifest:
-    """The entries directly in ``folder``.
+def _brought_up_to_date(noted: DataFrame, root: str) -> DataFrame:
+    """The tree's entries as they are now; ``noted`` itself if no folder has changed."""
+    kind, folders = F.col("kind"), noted.where("kind = 'folder'")
+    to_check = spread(folders.withColumn("kind", F.lit("closed")), "file_path")
+    checked, changes = materialize_counted(open_folders(to_check, root), kind != "unchanged")
+    if not changes:
+        return noted
+    unchanged = checked.where(kind == "unchanged").select(F.col("file_path").alias("folder"))
+    own_folder = F.when(kind == "folder", F.col("file_path")).otherwise(folder_of(F.col("file_path")))
+    still_true = split_join(noted.withColumn("folder", own_folder), unchanged, "folder", "left_semi").drop("folder")
+    new_folders = checked.where(kind == "closed").join(folders, "file_path", "left_anti")
+    return union_all([still_true, checked.where(kind.isin("file", "folder")), open_trees(new_folders, root)])
 
-    A writer that was stopped is always noticed. Files added or removed by other tools are noticed where folders
-    have a modification time; on an object store, call ``rebuild`` after such a change.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder, self._path = spark, folder, f"{folder}/{MANIFEST_NAME}"
-        self._table = KeyedTable(spark, self._path, ["file_path"], "file_path string, is_folder boolean")
-
-    def files(self, recursive: bool = False) -> DataFrame:
-        """The ``file_path`` of each file in the folder, or in its whole tree. Nothing is written there."""
-        entries = self._table.current() if self.is_current() else self._listed()
-        return files_among(entries, self._folder, recursive).select("file_path")
-
-    def is_current(self) -> bool:
-        """Whether the table is known to have every entry."""
-        newest = next(iter(all_versions(self._spark, self._path)), None)
-        if newest is None or not is_complete(self._spark, newest):
-            return False
-        changed, noted = map(self._modified, (self._folder, newest))
-        return changed is None or changed < noted
 
-    def rebuild(self) -> None:
-        """List the folder and make that the table."""
-        self._table.replace(self._listed())
+def current_files(spark: SparkSession, root: str, keep: bool = False) -> DataFrame:
+    """``(name, file_path, fault)`` of every file that is in a folder tree now; none if the folder is missing.
 
-    def update(self) -> None:
-        """Rebuild the table unless it is current."""
-        if not self.is_current():
-            self.rebuild()
-
-    def add(self, writing: DataFrame, name: Column) -> DataFrame:
-        """Compute and return rows that write files to the folder, and note the ``name`` of each that has one."""
-        self.update()
-        # Until the names are noted, this unfinished version tells readers not to rely on the table.
-        make_folder(self._spark, next_version(self._spark, self._path))
-        written = materialize(writing)
-        names = written.select(name.alias("file_path")).dropna().distinct()
-        self._table.upsert(names.withColumn("is_folder", F.lit(False)))
-        return written
-
-    def _listed(self) -> DataFrame:
-        return folder_entries(self._spark, self._folder).where(F.col("file_path") != MANIFEST_NAME)
-
-    def _modified(self, path: str) -> int | None:
-        file_system, location = open_root(full_uri(self._spark, path))
-        return file_system.get_file_info(location).mtime_ns
+    Nothing is written to the folder unless the caller asks to ``keep`` what was found as its manifest.
+    """
+    records = f"{root}/{RECORDS}"
+    if keep:
+        make_folder(spark, records)
+    version = current_version(spark, f"{records}/{_TABLE}")
+    noted = spark.read.schema(ENTRY_SCHEMA).parquet(version) if version else None
+    entries = tree_entries(spark, root) if noted is None else _brought_up_to_date(noted, root)
+    if entries is not noted:
+        entries = save_table(entries, records, _TABLE) if keep else materialize(entries)
+    return named_files(files_among(entries).select("file_path", "fault")).select("name", "file_path", "fault")

@@ -15,6 +15,19 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute path with its file system, not escaped."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files a folder holds, and their total size."""
+    file_system, location = hadoop_path(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = hadoop_path(spark, path)

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from medweave.functions.text import empty_to_null
 from medweave.operators.skew import spread
-from medweave.sources.files import scan_files
+from medweave.sources.listing import scan_files
 from medweave.sources.paths import require
-from medweave.sources.scratch import materialize
 from medweave.sources.tables import REGISTRY_COLUMNS
 from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get, is_address
 
@@ -125,7 +124,7 @@ def fetch_archives(
     failure = F.coalesce("fetch_error", F.when(~F.col("status_code").eqNullSafe(200), refusal))
     body = F.when(failure.isNull(), F.coalesce("body", F.lit(b"")))
     responses = fetch_documents(addresses, fetcher, parallelism)
-    return materialize(responses.select("url", body.alias("body"), failure.alias("failure")))
+    return responses.select("url", body.alias("body"), failure.alias("failure"))
 
 
 def scan_archives(spark: SparkSession, releases: str, fetcher: Fetcher = http_get) -> DataFrame:
@@ -135,7 +134,8 @@ def scan_archives(spark: SparkSession, releases: str, fetcher: Fetcher = http_ge
     """
     if not is_address(releases):
         require(spark, releases)
-        return scan_files(spark, releases, F.lit(True)).withColumnRenamed("file_path", "file_name")
+        files = scan_files(spark, releases, F.lit(True))
+        return files.select(F.col("file_path").alias("file_name"), F.coalesce("body", F.lit(b"")).alias("body"))
     fetched = fetch_archives(spark.range(1).select(F.lit(releases).alias("url")), fetcher, parallelism=1)
     if failure := fetched.select("failure").first().failure:
         raise ConnectionError(f"{releases}: {failure}")

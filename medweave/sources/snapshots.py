@@ -1,118 +1,33 @@
 """Graph snapshots as node-link JSON: ``{"nodes": [{"id"}], "links": [{"source", "target"}], ...}``.
 
-A document of any size is read in bounded memory, but by one task. So a large graph is best kept as many snapshots,
-its shards, which together form the graph. The single document is for handing the graph to other tools.
+A graph is written as many snapshots, its shards, which together form it. The single document is for handing the graph
+to tools that need one.
 """
 
-import io
 import math
 import posixpath
-from collections.abc import Callable, Iterator
-from itertools import batched
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from medweave.functions.generic import map_of
 from medweave.functions.json_text import json_members, json_object, json_string
 from medweave.functions.text import base_name
-from medweave.operators.graph.model import EDGE_KEYS, NODE_KEYS, Graph, consolidate
+from medweave.operators.graph.model import EDGE_KEYS, Graph, consolidate
 from medweave.operators.ordered import number_rows
-from medweave.operators.skew import split_join, tagged_union, union_all
-from medweave.sources.exact_json import JsonStream, encodable, render
-from medweave.sources.files import Folder, list_files, spread_files
-from medweave.sources.joined_files import Layout, write_joined_files
-from medweave.sources.paths import exists, full_uri
-from medweave.sources.scratch import materialize
+from medweave.operators.skew import tagged_union, union_all
+from medweave.sources.joined_files import write_bounded_files, write_joined_files
+from medweave.sources.listing import list_files
+from medweave.sources.paths import exists
+from medweave.sources.snapshot_entries import LAYOUT, snapshot_entries
 
 SNAPSHOT_NAME = "current_graph.json"
 ENTRIES_PER_SHARD = 100_000
 DEFAULT_HEADER = {"directed": "true", "multigraph": "false"}
 
 _SECTIONS = ["header", "graph", "node", "edge"]
-_LAYOUT = Layout(["{", ',\n"graph": {', '},\n"nodes": [\n', '\n],\n"links": [\n'], ",\n", "\n]}\n")
-_LISTS = {"nodes": ("node", NODE_KEYS), "links": ("edge", EDGE_KEYS), "edges": ("edge", EDGE_KEYS)}
-
-_ENTRIES_PER_BATCH = 10_000
-_ENTRY = pa.schema(
-    {
-        "file_path": pa.string(),
-        "readable": pa.bool_(),
-        "place": pa.int64(),
-        "kind": pa.string(),
-        "source": pa.string(),
-        "target": pa.string(),
-        "source_is_text": pa.bool_(),
-        "target_is_text": pa.bool_(),
-        "attributes": pa.map_(pa.string(), pa.string()),
-        "bad_entry": pa.string(),
-    }
-)
-
-
-def _as_text(value: object) -> str:
-    return encodable(value) if isinstance(value, str) else render(value)
-
-
-def _entry(value: object, kind: str, keys: list[str]) -> dict:
-    if not isinstance(value, dict) or any(value.get(key) is None for key in keys):
-        return {"bad_entry": _as_text(value)}
-    attributes = [(encodable(name), render(item)) for name, item in value.items() if name not in keys]
-    entry = {"kind": kind, "attributes": attributes or None}
-    for end, key in zip(EDGE_KEYS, keys * 2):
-        entry |= {end: _as_text(value[key]), f"{end}_is_text": type(value[key]) is str}
-    return entry
-
-
-def _document_entries(document: JsonStream) -> Iterator[dict]:
-    for name in document.members():
-        if name == "graph":
-            yield _entry(document.value(), "graph", [])
-        elif name not in _LISTS:
-            yield _entry({name: document.value()}, "header", [])
-        elif document.peek() == "[":
-            yield from (_entry(item, *_LISTS[name]) for item in document.items())
-        else:
-            document.value()
-    if document.peek():
-        raise ValueError("something follows the document")
-
-
-def _file_entries(folder: Folder, path: str) -> Iterator[dict]:
-    """A file's entries as far as they can be read, and then a row that tells whether that was to its end."""
-    with io.TextIOWrapper(folder.reader(path), "utf-8", errors="replace", newline="") as text:
-        try:
-            for place, entry in enumerate(_document_entries(JsonStream(text))):
-                yield entry | {"file_path": path, "readable": True, "place": place}
-        except (ValueError, RecursionError):
-            yield {"file_path": path, "readable": False}
-        else:
-            yield {"file_path": path, "readable": True}
-
-
-def snapshot_entries(files: DataFrame, root: str) -> DataFrame:
-    """The entries of the listed snapshots, each parsed once and stored.
-
-    A row has ``file_path``, ``readable``, its ``place`` in the file, ``kind`` and ``attributes``, a map of JSON
-    values. A ``node`` or an ``edge``, which may be listed under ``links`` or ``edges``, has ``source`` and
-    ``target`` (both the id, for a node); an id that is no text is given as JSON, as ``<end>_is_text`` tells. The
-    kinds ``graph`` and ``header`` have the attributes of the graph and the other members of the document.
-
-    ``kind`` is null for an entry without its ids, whose text is then in ``bad_entry``, and in one more row of
-    every file. That is the only row of a file that is not one valid JSON object.
-    """
-    root_uri = full_uri(files.sparkSession, root)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder, paths = Folder(root_uri), (path for batch in batches for path in batch["file_path"].to_pylist())
-        for some in batched((entry for path in paths for entry in _file_entries(folder, path)), _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
-
-    parsed = materialize(spread_files(files).mapInArrow(parse, from_arrow_schema(_ENTRY)))
-    unreadable = materialize(parsed.where("NOT readable"))
-    return split_join(parsed, unreadable.select("file_path"), "file_path", "left_anti").unionByName(unreadable)
+_BY_IDS = ["source_text", "target_text"]
 
 
 def is_snapshot(name: str = SNAPSHOT_NAME) -> Column:
@@ -122,7 +37,7 @@ def is_snapshot(name: str = SNAPSHOT_NAME) -> Column:
 
 def scan_snapshots(spark: SparkSession, folder: str, name: str = SNAPSHOT_NAME) -> DataFrame:
     """The ``snapshot_entries`` of every file called ``name`` in a folder tree."""
-    return snapshot_entries(list_files(spark, folder).where(is_snapshot(name)), folder)
+    return snapshot_entries(list_files(spark, folder).where(is_snapshot(name)), folder, name)
 
 
 def graph_faults(entries: DataFrame, lines: DataFrame) -> DataFrame:
@@ -173,22 +88,25 @@ def snapshot_contents(entries: DataFrame) -> DataFrame:
     )
 
 
-def write_node_link_documents(elements: DataFrame, root: str, *order: str) -> None:
-    """Write ``elements(file_path, kind, source, target, attributes)``, whose ids are JSON, an entry per line.
-
-    Every document needs one ``header`` element. Entries go by ``order`` and then by their ids.
-    """
+def _as_items(elements: DataFrame) -> DataFrame:
     kind, attributes, ends = F.col("kind"), F.col("attributes"), {end: F.col(end) for end in EDGE_KEYS}
     text = (
         F.when(kind == "node", json_object(attributes, id=F.col("source")))
         .when(kind == "edge", json_object(attributes, **ends))
         .otherwise(F.concat_ws(",", json_members(attributes)))
     )
-    items = elements.withColumns({"section": (F.array_position(F.lit(_SECTIONS), kind) - 1).cast("int"), "text": text})
-    write_joined_files(items, root, _LAYOUT, *order, *EDGE_KEYS)
+    return elements.withColumns({"section": (F.array_position(F.lit(_SECTIONS), kind) - 1).cast("int"), "text": text})
 
 
-def _write_as_documents(graph: Graph, root: str, count: int, path_of: Callable[[Column], Column]) -> None:
+def write_node_link_documents(elements: DataFrame, root: str) -> None:
+    """Write ``elements(file_path, kind, source, target, attributes)``, whose ids are JSON, an entry per line.
+
+    Every document needs one ``header`` element, and may be of any size. Entries go by their ids.
+    """
+    write_joined_files(_as_items(elements), root, LAYOUT, *EDGE_KEYS)
+
+
+def _dealt_items(graph: Graph, count: int, path_of: Callable[[Column], Column]) -> DataFrame:
     """Deal a graph's entries into documents by a hash of their ids, so that a hub's edges do not gather in one."""
     nodes = graph.nodes.withColumns({"kind": F.lit("node"), "source": F.col("id"), "target": F.col("id")})
     entries = union_all([nodes, graph.edges.withColumn("kind", F.lit("edge"))], fill_missing=True).withColumns(
@@ -199,41 +117,43 @@ def _write_as_documents(graph: Graph, root: str, count: int, path_of: Callable[[
     documents = graph.nodes.sparkSession.range(0, count, 1, 1).toDF("document")
     headers = documents.withColumns({"kind": F.lit("header"), "attributes": map_of(DEFAULT_HEADER)})
     elements = union_all([entries, headers], fill_missing=True).withColumn("file_path", path_of(F.col("document")))
-    write_node_link_documents(elements, root, "source_text", "target_text")
+    return _as_items(elements)
 
 
-def write_graph_shards(graph: Graph, folder: str, entries_per_shard: int = ENTRIES_PER_SHARD) -> None:
-    """Write a graph to a new folder as snapshots of about ``entries_per_shard`` entries each."""
+def write_graph(graph: Graph, folder: str, entries_per_shard: int = ENTRIES_PER_SHARD) -> None:
+    """Write a graph to a new folder as snapshots of about ``entries_per_shard`` entries, each by a task of its own."""
     if exists(graph.nodes.sparkSession, folder):
         raise FileExistsError(f"{folder} exists; shards left in it would become part of the graph")
     shards = max(1, math.ceil(union_all(graph, fill_missing=True).count() / entries_per_shard))
-    _write_as_documents(graph, folder, shards, lambda shard: F.format_string(f"shard%07d/{SNAPSHOT_NAME}", shard))
+    items = _dealt_items(graph, shards, lambda shard: F.format_string(f"shard%07d/{SNAPSHOT_NAME}", shard))
+    write_bounded_files(items, folder, LAYOUT, *_BY_IDS)
 
 
-def write_graph(graph: Graph, path: str) -> None:
+def write_single_document(graph: Graph, path: str) -> None:
     """Write a graph as one document, an entry per line in id order, in place of any earlier one."""
     folder, name = posixpath.split(path)
-    _write_as_documents(graph, folder or ".", 1, lambda _: F.lit(name))
+    write_joined_files(_dealt_items(graph, 1, lambda _: F.lit(name)), folder or ".", LAYOUT, *_BY_IDS)
 
 
-def scan_written_entries(spark: SparkSession, path: str) -> DataFrame:
-    """``(section, position, source, target)`` of each entry in a document made by ``write_graph``.
+def listed_positions(entries: DataFrame, *order: str) -> DataFrame:
+    """``(section, position, source, target)`` of ``entries(source, target)``, of which nodes have no target."""
+    is_node = F.isnull("target")
+    numbered = number_rows(entries, ~is_node, *order)
+    node_count = numbered.where(is_node).count()
+    return numbered.select(
+        F.when(is_node, "nodes").otherwise("links").alias("section"),
+        (F.col("position") - F.when(is_node, 0).otherwise(node_count)).alias("position"),
+        *EDGE_KEYS,
+    )
 
-    The document is read line by line, so one of any size is split over tasks.
-    """
+
+def scan_written_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The ``listed_positions`` of the entries of a document from ``write_single_document``, as they stand in it."""
     entry = F.from_json(F.rtrim("value", F.lit(",")), "id string, source string, target string")
     lines = spark.read.text(path).select(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         entry.alias("entry"),
     )
-    entries = lines.select("block", "line", "entry.*").where("id IS NOT NULL OR source IS NOT NULL")
-    numbered = number_rows(entries, "block", "line")
-    is_node = F.col("id").isNotNull()
-    node_count = numbered.where(is_node).count()
-    return numbered.select(
-        F.when(is_node, "nodes").otherwise("links").alias("section"),
-        (F.col("position") - F.when(is_node, 0).otherwise(node_count)).alias("position"),
-        F.coalesce("id", "source").alias("source"),
-        "target",
-    )
+    entries = lines.select("block", "line", F.coalesce("entry.id", "entry.source").alias("source"), "entry.target")
+    return listed_positions(entries.where("source IS NOT NULL"), "block", "line")

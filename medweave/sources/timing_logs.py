@@ -4,20 +4,23 @@
 ``<label>_time.txt`` holds the wall time of that whole configuration.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.text import drop_last, split_lines
 from medweave.functions.timing import plain_decimal
 from medweave.operators.sweeps import is_log_file, is_total_file, parse_timing_lines, run_totals, with_clock_readings
-from medweave.sources.files import as_text, scan_files, scan_lines
+from medweave.sources.file_sources import read_lines, with_passed_over
+from medweave.sources.files import as_text
 from medweave.sources.joined_files import Layout, write_joined_files
+from medweave.sources.listing import list_files, scan_files
 from medweave.sources.versions import marking_writer, next_version, resolve
 
 
 def scan_timings(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the ``*B.txt`` logs in a folder tree. See ``parse_timing_lines``."""
-    return parse_timing_lines(scan_lines(spark, folder, is_log_file(F.col("file_path"))))
+    logs = list_files(spark, folder).where(is_log_file(F.col("file_path")))
+    return parse_timing_lines(with_passed_over(read_lines(spark, folder, "*B.txt"), logs, folder))
 
 
 def scan_run_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,11 +58,25 @@ def scan_request_times(spark: SparkSession, path: str) -> DataFrame:
     return times.select("label", F.col("RequestTime").alias("request_time"))
 
 
+def _timing_line() -> Column:
+    return F.concat_ws(" ", plain_decimal(F.col("start_time")), plain_decimal(F.col("end_time")))
+
+
+def write_timing_log(transfers: DataFrame, sweep: str, label: str) -> None:
+    """Write ``<sweep>/<label>.txt`` anew, with a line for each transfer that has both clock readings, by start."""
+    timed = transfers.where("start_time IS NOT NULL AND end_time IS NOT NULL")
+    lines = timed.select(F.concat(_timing_line(), F.lit("\n")).alias("text"), "start_time", "end_time")
+    # An empty item has the file written even if no transfer was timed.
+    nothing = transfers.sparkSession.range(1).select(F.lit("").alias("text"))
+    items = lines.unionByName(nothing, allowMissingColumns=True)
+    placed = items.withColumns({"file_path": F.lit(f"{label}.txt"), "section": F.lit(0)})
+    write_joined_files(placed, sweep, Layout([""], "", ""), "start_time", "end_time")
+
+
 def write_transfer_logs(transfers: DataFrame, folder: str) -> str:
     """Write headerless ``start end`` lines, apart for each ``pdu_label``; return the path."""
     path = f"{folder}/timing_logs"
-    line = F.concat_ws(" ", plain_decimal(F.col("start_time")), plain_decimal(F.col("end_time")))
-    logs = transfers.select(F.col("pdu_label").alias("label"), line)
+    logs = transfers.select(F.col("pdu_label").alias("label"), _timing_line())
     marking_writer(logs).partitionBy("label").text(next_version(logs.sparkSession, path))
     return path
 

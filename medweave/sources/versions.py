@@ -9,7 +9,7 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medweave.sources.paths import child_names, exists
+from medweave.sources.paths import child_names, exists, hadoop_path
 
 # Spark leaves this file in a folder once every task of a write has been committed.
 _SUCCESS_MARKER = "_SUCCESS"
@@ -20,6 +20,13 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def mark_complete(spark: SparkSession, path: str) -> str:
+    """``path``, which now ``is_complete``."""
+    file_system, marker = hadoop_path(spark, f"{path}/{_SUCCESS_MARKER}")
+    file_system.create(marker).close()
+    return path
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has finished."""
     return exists(spark, f"{path}/{_SUCCESS_MARKER}")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from medweave.functions.text import base_name
+from medweave.sources.scratch import materialize
+from medweave.sources.waves import CALLS_PER_TASK, in_waves
 
 DEFAULT_PARALLELISM = 8
 TIMEOUT_SECONDS = 60
@@ -63,13 +65,20 @@ def _attempt(fetcher: Fetcher, url: str) -> dict:
 
 
 def fetch_documents(
-    plan: DataFrame, fetcher: Fetcher = http_get, parallelism: int = DEFAULT_PARALLELISM, keep: Sequence[str] = ()
+    plan: DataFrame,
+    fetcher: Fetcher = http_get,
+    parallelism: int = DEFAULT_PARALLELISM,
+    keep: Sequence[str] = (),
+    commit: Callable[[DataFrame], DataFrame] = materialize,
+    calls_per_task: int = CALLS_PER_TASK,
 ) -> DataFrame:
     """Fetch each distinct ``url`` once, with at most ``parallelism`` requests in flight in the cluster.
 
+    The URLs are fetched ``in_waves``. Each wave's responses go to ``commit``, which stores them, or what it wants of
+    them, before the next wave begins; all that it has returned is the result.
+
     There is no retry: a fetch that raises becomes a row with ``fetch_error``. URLs with the same base name
     are fetched by one task, in order. The columns ``keep``, which must follow from the URL, are passed on.
-    Every action on the result fetches again, so store it first.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +87,9 @@ def fetch_documents(
             for some in batched(batch.to_pylist(), _RESPONSES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist([row | _attempt(fetcher, row["url"]) for row in some], schema)
 
+    def fetch_wave(wave: DataFrame) -> DataFrame:
+        schema = f"{wave.schema.toDDL()}, {from_arrow_schema(_RESPONSE_SCHEMA).toDDL()}"
+        return commit(wave.sortWithinPartitions("url").mapInArrow(fetch, schema))
+
     urls = plan.select("url", *keep).where("url IS NOT NULL").distinct()
-    queues = urls.repartition(parallelism, base_name(F.col("url"))).sortWithinPartitions("url")
-    return queues.mapInArrow(fetch, f"{urls.schema.toDDL()}, {from_arrow_schema(_RESPONSE_SCHEMA).toDDL()}")
+    return in_waves(urls, base_name(F.col("url")), fetch_wave, parallelism, calls_per_task)

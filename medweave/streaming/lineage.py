@@ -10,7 +10,7 @@ from medweave.jobs.lineage import GrowingGraph
 from medweave.operators.collection import classify_responses
 from medweave.operators.graph.model import EDGE_KEYS, citation_edges
 from medweave.operators.mining import extract_citations
-from medweave.sources.documents import list_documents, read_documents, write_documents
+from medweave.sources.documents import already_stored, read_documents, write_documents
 from medweave.sources.keyed_table import KeyedTable
 from medweave.sources.scratch import materialize
 from medweave.streaming.job import StreamJob
@@ -49,7 +49,7 @@ class DocumentIntake(StreamJob):
         names = accepted.groupBy(object_name_for(F.col("url")).alias("object_name"))
         firsts = names.agg(F.min("response_id").alias("response_id"))
         held = self.documents.current(among=firsts.select("object_name")).withColumnRenamed("response_id", "held_id")
-        taken = self._existing_names.union(list_documents(changes.sparkSession, self.folder, keep=True))
+        taken = self._existing_names.union(already_stored(firsts.select("object_name"), self.folder))
         foreign = (F.col("object_name") == F.col("taken")) & F.isnull("held_id")
         offers = firsts.join(held, "object_name", "left").where("held_id IS NULL OR response_id <= held_id")
         chosen = materialize(offers.join(taken.toDF("taken"), foreign, "left_anti"))

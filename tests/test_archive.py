@@ -11,10 +11,11 @@ from medweave.jobs.archive import Archive, VersionHistory
 from medweave.operators.archive import STUDY, UID, latest_instances
 from medweave.operators.instances import Producer, rekey
 from medweave.plans import imaging, imaging_sql
-from medweave.sources import keyed_table
+from medweave.sources import images, keyed_table
+from medweave.sources.bucketed_index import BucketedIndex
 from medweave.sources.images import scan_images
 from medweave.sources.tables import load_table, read_table
-from tests.support import assert_matches_sql, assert_rows, make_files, rows_of, table
+from tests.support import assert_matches_sql, assert_rows, make_files, physical_plan, rows_of, settings, table
 
 
 def one_row_png(colour_type: int, width: int, pixels: bytes) -> bytes:
@@ -31,12 +32,20 @@ def batches(spark, odd_rows):
     return [table(spark, "received_instances", rows) for rows in (arrivals[:150], arrivals[150:], arrivals[100:200])]
 
 
-def test_every_file_gives_a_row_whatever_its_name_or_content(spark, tmp_path):
+def test_every_file_gives_a_row_and_only_names_that_spark_skips_are_copied(spark, tmp_path, monkeypatch):
+    def noting(files, root):
+        copied.append(files.count())
+        write_files(files, root)
+
+    write_files, copied = images.write_files, []
+    monkeypatch.setattr(images, "write_files", noting)
     names = ["a.png", "_DSC0001.png", ".b.png", "_set/c.png", "10:30.png", "[é] *%41+.png", "x" * 100, "x" * 240]
     unreadable = {"empty.png": b"", "cut.png": one_row_png(2, 1, b"rgb")[:20]}
     folder = make_files(tmp_path, dict.fromkeys(names, one_row_png(2, 1, b"rgb")) | unreadable)
     expected = [(name, "RGB", 1, 1, b"rgb") for name in names] + [(name, None, None, None, None) for name in unreadable]
-    assert_rows(scan_images(spark, folder, files_at_once=6), expected)
+    (tmp_path / "dangling.png").symlink_to("nowhere")
+    assert_rows(scan_images(spark, folder), [*expected, ("dangling.png", None, None, None, None)])
+    assert copied == [4]
     assert_rows(scan_images(spark, f"{folder}/missing"), [])
 
 
@@ -64,13 +73,23 @@ def test_rekeying_changes_only_the_uid_and_file_metadata(spark, odd_dir, tmp_pat
     assert len(new_uids) == len(report) == len(received)
     assert not new_uids & {row[name] for row in received.values() for name in (UID, STUDY, "series_instance_uid")}
     assert all(re.fullmatch(r"2\.999(\.(0|[1-9]\d*))+", uid) and len(uid) <= 64 for uid in new_uids)
-    assert all(row.media_storage_sop_instance_uid == row.new_uid and row.is_implicit_vr for row in report)
+    assert all(row.media_storage_sop_instance_uid == row.new_uid for row in report)
     for stored in load_table(spark, str(tmp_path), "instances").collect():
         before = received[stored.arrival_id]
         changed = {name for name in before if stored[name] != before[name]}
         assert stored.old_uid == before[UID] and changed <= {UID, "file_meta", "is_implicit_vr", "is_little_endian"}
 
 
+def test_rekeying_keeps_the_transfer_syntax_and_the_flags_follow_it(spark):
+    little, implicit, big = "1.2.840.10008.1.2.1", "1.2.840.10008.1.2", "1.2.840.10008.1.2.2"
+    metadata = [None, *({"transfer_syntax_uid": syntax} for syntax in (None, "", implicit, big, "1.9"))]
+    rows = [{"arrival_id": n, "file_meta": meta, "is_implicit_vr": True} for n, meta in enumerate(metadata)]
+    rekeyed = rekey(table(spark, "received_instances", rows))
+    found = rows_of(rekeyed, "arrival_id", "file_meta.transfer_syntax_uid", "is_implicit_vr", "is_little_endian")
+    expected = [*[(little, False, True)] * 3, (implicit, True, True), (big, False, False), ("1.9", False, True)]
+    assert [row[1:] for row in found] == expected
+
+
 def test_rekeying_twice_with_one_seed_gives_fresh_uids_again(spark):
     once = rekey(table(spark, "received_instances", [{"arrival_id": 5}]), "1.2", 3, Producer("V2"))
     assert rows_of(once, UID, "file_meta.implementation_version_name") == [("1.2.3.5.0.5", "V2")]
@@ -84,8 +103,8 @@ def test_validation_stores_each_arrival_on_one_side(spark, odd_dir, tmp_path):
         assert stored and stored == [verdict for verdict in verdicts if verdict[0] == valid]
 
 
-def test_the_archive_is_the_same_for_any_batches(spark, batches, odd_dir, tmp_path):
-    for batch in batches:
+def test_the_archive_is_the_same_for_any_batches_and_replays(spark, batches, odd_dir, tmp_path):
+    for batch in [*batches, batches[0]]:
         Archive(spark, str(tmp_path)).merge(batch)
     stored, received = Archive(spark, str(tmp_path)), read_table(spark, odd_dir, "received_instances")
     assert rows_of(stored.table.current()) == rows_of(latest_instances(received))
@@ -103,10 +122,35 @@ def test_a_merge_looks_at_no_batch_of_pixels_and_writes_no_superseded_row(spark,
     for number in (5, 6, 3, 7):
         checked.append([])
         archive.merge(table(spark, "received_instances", [{"arrival_id": number, UID: "1.2"}]))
-    assert all("/index/" in path for paths in checked for path in paths) and len(checked[1]) == len(checked[3])
+    assert not any(checked)
     assert rows_of(archive.table.all_rows(), "arrival_id") == [(5,), (6,), (7,)]
 
 
+def test_looking_up_a_large_batch_shuffles_the_batch_and_not_the_index(spark, tmp_path):
+    def arrivals(first):
+        return spark.range(first, first + 50_000).selectExpr(f"concat('1.', id) AS {UID}", "id AS arrival_id")
+
+    index = Archive(spark, str(tmp_path / "it's an archive")).index
+    for first in 0, 30_000:
+        index.add(arrivals(first))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 20}):
+        with index.matching(arrivals(45_000)) as held:
+            plan = physical_plan(held)
+            assert held.count() == 5_000 + 35_000
+    assert "Bucketed: true" in plan and "SortMergeJoin" in plan
+    assert re.findall(r"\) (Range|Exchange|Scan)", plan) == ["Scan", "Range", "Exchange"]
+
+
+def test_an_index_that_outgrows_its_buckets_gets_more_and_keeps_the_newest_rows(spark, tmp_path):
+    index = BucketedIndex(spark, str(tmp_path), "id", "id bigint, age int", ["age"], 100, bytes_per_bucket=2_500)
+    for age in 2, 1:
+        index.add(spark.range(2_000).selectExpr("id", f"{age} AS age"))
+    first, second = (int(path.name.partition("-")[2]) for path in sorted(tmp_path.iterdir()))
+    assert first < second
+    assert_rows(index.look_up(spark.range(1_990, 2_010)), [(n, 2) for n in range(1_990, 2_000)])
+    assert not spark.catalog.listTables()
+
+
 def test_a_stop_before_the_index_is_written_lets_no_older_arrival_win(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.table.upsert(table(spark, "received_instances", [{"arrival_id": 2, UID: "1.2"}]))

@@ -32,9 +32,11 @@ def test_the_lineage_commands_feed_one_another(run, tmp_path):
     merged = run("update-graph --source ~/graph --output ~/merged")
     assert merged == ["edge\tTrue\t1", "node\tTrue\t2"]
     assert run("update-folders --source ~/graph --output ~/report") == ["edge\t1", "graph\t1", "node\t2"]
-    run("index --source ~/raw")
+    assert run("shard --source ~/raw") + run("index --source ~/raw") == ["256 shards", "1 files"]
+    assert run("inventory --store ~/raw") == ["added\t1"]
     assert run("download --releases ~/releases --store ~")[0] == "collected\t1"
-    run("export-graph --source ~/merged --output ~")
+    run("export-graph --source ~/merged --output ~/shards")
+    run("export-graph --source ~/shards --single --output ~")
     assert json.loads((tmp_path / "graph.json").read_text())["links"] == [{"source": "K100000", "target": "K200001"}]
 
 
@@ -56,6 +58,15 @@ def test_the_generators_take_count_seed_root_and_overrides(run, spark, tmp_path)
     assert run("load-dicom --source ~/export/files --output ~/loaded") == ["loaded\t1"]
 
 
+def test_saved_exam_files_pass_through_the_archive_of_originals(run, tmp_path):
+    options = "--set Unheard=1 --set StationName=here --keyword StationName:00081010:SH"
+    assert run(f"save-exams --num-images 2 {options} --output ~/saved") == ["Unheard\t2"]
+    run("archive-files --source ~/saved/files --output ~/originals")
+    assert run("restore-files --source ~/originals --output ~/back") == ["2 files"]
+    saved, restored = ({path.read_bytes() for path in (tmp_path / name).rglob("*.dcm")} for name in ("saved", "back"))
+    assert saved == restored and all(b"SH\x04\x00here" in content for content in saved)
+
+
 def test_a_named_query_stores_its_tables_and_its_result(run, odd_dir, tmp_path):
     run(f"query build_lineage_graph --data {odd_dir} --output ~")
     assert sorted(path.name for path in tmp_path.iterdir()) == ["edges", "nodes", "result"]

@@ -13,7 +13,7 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.errors import PythonException
 
-from medweave.jobs import refresh
+from medweave.jobs import documents, refresh
 from medweave.jobs.documents import convert_documents, download_documents, mine_citations
 from medweave.jobs.lineage import GrowingGraph
 from medweave.jobs.registry import fetch_releases
@@ -92,9 +92,20 @@ def test_download_stores_accepted_bodies_and_a_rerun_skips_them(spark, releases,
     assert spark.read.parquet(f"{store}/fetch_log").where("fetch_error LIKE '%K200006%'").count() == 2
 
 
-def test_parallelism_bounds_the_fetching_tasks(spark):
-    plan = spark.range(100).selectExpr("concat('x/', id) AS url")
-    assert fetch_documents(plan, parallelism=3).rdd.getNumPartitions() == 3
+def test_a_download_that_stops_keeps_and_logs_its_finished_waves(spark, releases, store, site, monkeypatch):
+    def stop_in_the_second(*args):
+        if requests():
+            raise KeyboardInterrupt
+        return write_documents(*args)
+
+    (options, requests), write_documents = site, documents.write_documents
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(documents, "write_documents", stop_in_the_second)
+        download_documents(spark, releases, store, dry_run=False, parallelism=1, calls_per_task=3, **options)
+    first_wave = requests()
+    assert 0 < len(first_wave) == spark.read.parquet(f"{store}/fetch_log").count() < 6
+    download_documents(spark, releases, store, dry_run=False, **options)
+    assert requests() == sorted([*RECENT[:6], *set(first_wave) - set(RECENT[:3])])
 
 
 def test_the_default_fetcher_returns_type_and_body_or_the_error(spark, tmp_path):

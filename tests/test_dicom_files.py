@@ -1,15 +1,21 @@
 """DICOM files. All of them, and the patients in them, are made up for the tests."""
 
+import hashlib
+import os
 from datetime import datetime
 
 import pytest
 
+from medweave.functions.dicom import ATTRIBUTE_COLUMNS
 from medweave.jobs.archive import Archive
 from medweave.jobs.dicom_files import export_instances, load_instances
+from medweave.jobs.original_files import OriginalFiles
 from medweave.operators.archive import latest_instances
-from medweave.plans.imaging import export_dicom_files
-from medweave.sources.dicom_format import DATA_ELEMENTS, META_ELEMENTS, decode, encode
+from medweave.plans.imaging import exam_instances, export_dicom_files, save_exam_files
+from medweave.sources.dicom_files import COMMON_KEYWORDS
+from medweave.sources.dicom_format import DATA_ELEMENTS, META_ELEMENTS, decode, encode, encode_head
 from medweave.sources.tables import load_table, read_table
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, make_files, rows_of, sample_dir, table
 
 IMPLICIT, EXPLICIT = "1.2.840.10008.1.2", "1.2.840.10008.1.2.1"
@@ -86,3 +92,77 @@ def test_exported_files_load_into_an_archive_with_the_same_attributes(spark, tmp
     expected = [tuple(map(as_stored, values)) for values in rows_of(originals, *columns)]
     assert len(expected) > 50
     assert_rows(archive.table.current().select(*columns), expected)
+
+
+def test_an_export_saves_the_keywords_that_it_is_given_and_reports_the_others(spark, tmp_path):
+    extra = {"KVP": "80", "ViewPosition": "AP", "Unheard": "x", "Absent": None}
+    rows = [{"arrival_id": 1, "sop_instance_uid": "1.2", "sop_class_uid": "9", "extra": extra}]
+    for keywords, lost, kvp in (None, "KVP,Unheard", None), (COMMON_KEYWORDS, "Unheard", "80"):
+        export_instances(table(spark, "received_instances", rows), str(tmp_path), keywords=keywords)
+        assert rows_of(load_table(spark, str(tmp_path), "lost_keys")) == [("1.2.dcm", lost)]
+        assert decode((tmp_path / "files/1.2.dcm").read_bytes(), COMMON_KEYWORDS).get("KVP") == kvp
+
+
+def test_saved_exam_files_hold_every_attribute_and_each_override_that_fits(spark, odd_rows, tmp_path):
+    attributes = [
+        {"KVP": None, "ImageComments": "é ", "BodyPartExamined": "", "SOPInstanceUID": "1.2", "kvp": "1", "Z": None},
+        {"ImageComments": "x" * 65_534, "PatientName": "é" * 32_768, "Énergie": "", "KVP": "9" * 65_535},
+    ]
+    requests = [{"exam_id": 10**6 + n, "num_images": 2, "image_attrs": own} for n, own in enumerate(attributes)]
+    requests += odd_rows["exam_requests"]
+    (tmp_path / "data").mkdir()
+    data_dir = write_tables(odd_rows | {"exam_requests": requests}, tmp_path / "data")
+    made = {(row.exam_id, row.image_index): row for row in exam_instances(spark, data_dir).collect()}
+    asked = {row["exam_id"]: {"KVP": "120"} | dict(row.get("image_attrs") or {}) for row in requests}
+    known = {*ATTRIBUTE_COLUMNS, *COMMON_KEYWORDS, "BodyPartExamined", "ViewPosition"}
+
+    def as_saved(value):
+        return None if value is None or len(value.encode()) > 65_534 else value.rstrip(" \0")
+
+    saved = save_exam_files(spark, data_dir, str(tmp_path)).collect()
+    assert len(saved) == len(made) == len(list(tmp_path.glob("files/*/*.dcm")))
+    for row in saved:
+        instance, overrides, held = made[row.exam_id, row.image_index], asked[row.exam_id], decode(row.content)
+        given = {key: value for key, value in overrides.items() if value is not None}
+        lost = sorted(key for key, value in given.items() if key not in known or as_saved(value) is None)
+        shown = (as_saved(overrides.get(key)) for key in ("BodyPartExamined", "KVP", "ImageComments"))
+        assert row[2:6] == (*shown, ",".join(lost)) and held["transfer_syntax_uid"] == EXPLICIT
+        assert all(held.get(name) == as_saved(instance[name]) for name in ATTRIBUTE_COLUMNS.values())
+        if instance.pixel_sha256:
+            pixels = held["pixel_data"][: held["pixel_rows"] * held["pixel_columns"] * held["samples_per_pixel"]]
+            assert hashlib.sha256(pixels).hexdigest() == instance.pixel_sha256
+
+
+class TestOriginalFiles:
+    @staticmethod
+    def received(uid, dataset):
+        """A file in a compressed syntax, whose data set begins as the metadata does and does not parse."""
+        meta = {"media_storage_sop_instance_uid": uid, "transfer_syntax_uid": "1.2.840.10008.1.2.4.50"}
+        return encode_head(meta) + b"\x02\x00" + dataset
+
+    def test_the_last_file_of_a_uid_comes_back_byte_for_byte_in_any_order_of_batches(self, spark, tmp_path):
+        old = make_files(tmp_path / "old", {"a/1": self.received("1.2", b"old"), "_2": self.received("1.33", b"\xff")})
+        new = make_files(tmp_path / "new", {"1": self.received("1.2", b"new")})
+        os.utime(f"{old}/a/1", (0, 0))
+        originals = OriginalFiles(spark, str(tmp_path / "archive"))
+        for batch in new, old, new:
+            originals.take_in(batch)
+        log = originals.restore(str(tmp_path / "back"))
+        assert rows_of(log, "file_name", "dataset_bytes") == [("1.2.dcm", 5), ("1.33.dcm", 3)]
+        restored = {path.name: path.read_bytes() for path in (tmp_path / "back").iterdir()}
+        assert restored == {"1.2.dcm": self.received("1.2", b"new"), "1.33.dcm": self.received("1.33", b"\xff")}
+
+    def test_receipts_decide_the_order_and_unusable_files_are_kept_aside(self, spark, tmp_path):
+        files = {"first": self.received("1.2", b"1"), "second": self.received("1.2", b"2"), "text": b"no DICOM"}
+        files |= {"cut": files["first"][:150], "escaping": self.received("../1", b""), "bare": self.received(None, b"")}
+        source = make_files(tmp_path / "source", files)
+        (tmp_path / "source/dangling").symlink_to("nowhere")
+        receipts = [("second", datetime(2025, 1, 1), 1), ("first", datetime(2025, 1, 1), 2)]
+        schema = "file_path string, received_at timestamp_ntz, arrival_id bigint"
+        originals = OriginalFiles(spark, str(tmp_path / "archive"))
+        originals.take_in(source, spark.createDataFrame(receipts, schema))
+        assert rows_of(originals.archive.table.current(), "file_path") == [("first",)]
+        faults = {"text": "not a DICOM file", "cut": "cut off", "dangling": "missing"}
+        faults |= dict.fromkeys(["escaping", "bare"], "unusable_uid")
+        set_aside = originals.archive.quarantine.current().select("file_path", "fault", "content")
+        assert_rows(set_aside, [(name, fault, files.get(name)) for name, fault in faults.items()])

@@ -1,6 +1,5 @@
 """Edge lists and node-link snapshots. The damaged files are made up for the tests."""
 
-import io
 import json
 
 import pytest
@@ -12,11 +11,18 @@ from medweave.jobs.documents import mine_citations
 from medweave.jobs.graph_folders import update_folders
 from medweave.jobs.lineage import import_snapshots, update_graph
 from medweave.operators.graph.model import Graph, edge_ends
-from medweave.sources.edge_lists import scan_edge_list, write_edge_list
-from medweave.sources.exact_json import JsonStream, render
-from medweave.sources.snapshots import read_graph, scan_written_entries, write_graph, write_graph_shards
+from medweave.sources import snapshot_entries
+from medweave.sources.edge_lists import scan_edge_lines, scan_edge_list, write_edge_list
+from medweave.sources.exact_json import parse_object, render
+from medweave.sources.snapshots import (
+    read_graph,
+    scan_snapshots,
+    scan_written_entries,
+    write_graph,
+    write_single_document,
+)
 from medweave.sources.tables import load_table
-from tests.support import assert_rows, edges_of, make_files, rows_of, settings
+from tests.support import assert_rows, edges_of, make_files, physical_plan, rows_of, settings
 
 SNAPSHOT = {
     "directed": True,
@@ -56,17 +62,17 @@ def test_a_missing_folder_is_an_empty_graph(spark, tmp_path):
 
 
 def test_a_snapshot_survives_sharding_and_export_with_all_attributes(spark, folder, tmp_path):
-    write_graph_shards(read_graph(spark, f"{folder}/one"), str(tmp_path / "shards"), entries_per_shard=1)
+    write_graph(read_graph(spark, f"{folder}/one"), str(tmp_path / "shards"), entries_per_shard=1)
     assert len(list(tmp_path.glob("shards/*/current_graph.json"))) > 1
     (tmp_path / "graph.json").write_text("an earlier export")
-    write_graph(read_graph(spark, str(tmp_path / "shards")), str(tmp_path / "graph.json"))
+    write_single_document(read_graph(spark, str(tmp_path / "shards")), str(tmp_path / "graph.json"))
     assert json.loads((tmp_path / "graph.json").read_text()) == SNAPSHOT
 
 
 def test_an_export_from_many_tasks_is_in_order_and_reads_back_in_splits(spark, like_a_cluster, tmp_path):
     pairs = sorted((f"n{n % 50}", f"n{n}") for n in range(300))
     edges, path = edges_of(spark, pairs), tmp_path / "graph.json"
-    write_graph(Graph(edge_ends(edges), edges), str(path))
+    write_single_document(Graph(edge_ends(edges), edges), str(path))
     assert [(link["source"], link["target"]) for link in json.loads(path.read_text())["links"]] == pairs
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         links = scan_written_entries(spark, str(path)).where("section = 'links'")
@@ -140,19 +146,48 @@ def test_only_one_whole_json_object_is_readable(spark, tmp_path):
             max_leaves=5,
         )
     ),
-    st.integers(1, 30),
 )
-def test_json_reads_the_same_through_any_window(values, window):
-    stream = JsonStream(io.StringIO(json.dumps(values, indent=1)), window)
-    compact = [json.dumps(value, separators=(",", ":"), sort_keys=True, ensure_ascii=False) for value in values]
-    assert [render(value) for value in stream.items()] == compact and stream.peek() == ""
+def test_json_is_written_back_compact_and_sorted(values):
+    compact = json.dumps(values, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
+    assert render(parse_object(json.dumps({"values": values}, indent=1))["values"]) == compact
+
 
+def test_ordinary_edge_lists_are_read_by_spark_alone(spark, folder):
+    write_edge_list(spark.createDataFrame([("D", "C")], "device string, predicate string"), f"{folder}/two")
+    lines = scan_edge_lines(spark, folder).where("good")
+    expected = [("one/edges.txt", "B"), ("one/edges.txt", "C"), ("two/edges.txt", "D")]
+    assert rows_of(lines, "file_path", "device") == expected and "Arrow" not in physical_plan(lines)
 
-def test_a_document_is_not_read_far_ahead_even_after_a_fault():
-    text = io.StringIO('[{"id": 1}, {"id" 2}, ' + '{"id": 3}, ' * 10_000 + "4]")
-    with pytest.raises(ValueError):
-        list(JsonStream(text, window=64).items())
-    assert text.tell() <= 128
+
+def test_many_tasks_read_one_written_document_with_its_attributes_unchanged(spark, tmp_path, monkeypatch):
+    attributes = {"note": '"a, \\"b\\"\\n"', "weight": "2.50", "more": '{"n":[1e3,null]}'}
+    pairs = [(f"n{n % 50}", f"n{n}", attributes if n % 3 else None) for n in range(300)]
+    edges = spark.createDataFrame(pairs, "source string, target string, attributes map<string,string>")
+    write_single_document(Graph(edge_ends(edges), edges), str(tmp_path / "current_graph.json"))
+    monkeypatch.delattr(snapshot_entries, "read_files")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        entries = scan_snapshots(spark, str(tmp_path))
+    assert entries.where("kind IS NULL").count() > 10 and entries.where("kind = 'node'").count() == 300
+    in_order = entries.where("kind = 'edge'").sort("place").select(edges.columns).collect()
+    assert list(map(tuple, in_order)) == sorted(pairs, key=lambda pair: pair[:2])
+
+
+def test_a_written_document_with_any_line_changed_reads_as_a_strict_parser_has_it(spark, tmp_path):
+    edges = edges_of(spark, [("a", "b"), ("b", "c")])
+    write_single_document(Graph(edge_ends(edges), edges), str(tmp_path / "graph.json"))
+    lines, bodies = (tmp_path / "graph.json").read_text().splitlines(), []
+    for n, line in enumerate(lines):
+        changes = [], [line, line], [f"{line},"], [line[:-1]], [line, ""], [f" {line}"], [f'{line}],"x":[']
+        bodies += ["\n".join(lines[:n]), *("\n".join([*lines[:n], *change, *lines[n + 1 :]]) for change in changes)]
+    files, expected = {f"{n}/current_graph.json": body for n, body in enumerate(bodies)}, []
+    for path, body in files.items():
+        try:
+            expected.append((path, True, len({tuple(link.values()) for link in json.loads(body).get("links", [])})))
+        except ValueError:
+            expected.append((path, False, None))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 110, "spark.sql.files.maxPartitionNum": 8}):
+        report = import_snapshots(spark, make_files(tmp_path / "changed", files), str(tmp_path))
+    assert_rows(report.select("file_path", "readable", "edge_count"), expected)
 
 
 def test_each_folder_gets_its_next_snapshot_with_nothing_lost(spark, tmp_path):

@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from medweave.sources import files, manifest, scratch
-from medweave.sources.joined_files import Layout, write_joined_files
+from medweave.sources import files, listing, scratch
+from medweave.sources.file_sources import read_lines, with_passed_over
+from medweave.sources.joined_files import Layout, write_bounded_files, write_joined_files
 from medweave.sources.keyed_table import KeyedTable
-from medweave.sources.manifest import Manifest
 from medweave.sources.tables import load_table, save_table
-from tests.support import assert_rows, make_files, physical_plan, rows_of
+from tests.support import assert_rows, make_files, physical_plan, rows_of, settings
 
 AWKWARD_FILES = {"empty": b"", "_hidden": b"a", "a b/é+%20:.bin": b"\xff\x00", "1/2/3/4/.deep": b"d"}
 
@@ -21,17 +21,27 @@ def bodies(spark, named):
     return spark.createDataFrame(list(named.items()), "file_path string, body binary")
 
 
+def scanned(spark, root):
+    return listing.scan_files(spark, root, F.lit(True)).drop("fault")
+
+
+def logged_lines(spark, root):
+    logs = listing.list_files(spark, root).where(F.col("file_path").endswith(".log"))
+    return with_passed_over(read_lines(spark, root, "*.log"), logs, root)
+
+
 def test_files_of_any_name_and_size_read_back_as_written(spark, tmp_path):
     root = str(tmp_path / "a folder")
     files.write_files(bodies(spark, AWKWARD_FILES), root)
-    assert_rows(files.scan_files(spark, root, F.lit(True)), AWKWARD_FILES.items())
-    assert_rows(files.list_files(spark, root, recursive=False), [("empty", 0), ("_hidden", 1)])
+    assert_rows(scanned(spark, root), AWKWARD_FILES.items())
+    sizes = listing.list_files(spark, root).select("file_path", "size")
+    assert_rows(sizes, [(name, len(body)) for name, body in AWKWARD_FILES.items()])
 
 
 def test_large_files_are_handed_over_in_several_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "_BYTES_PER_BATCH", 5)
     named = {f"f{n}": bytes([n]) * (n % 4) for n in range(60)}
-    assert_rows(files.scan_files(spark, make_files(tmp_path, named), F.lit(True)), named.items())
+    assert_rows(scanned(spark, make_files(tmp_path, named)), named.items())
 
 
 def test_a_path_from_the_data_cannot_leave_the_destination(spark, tmp_path):
@@ -45,13 +55,13 @@ def test_a_half_written_file_is_not_listed_and_replaces_nothing(spark, tmp_path)
     with pytest.raises(OSError), files.Folder(tmp_path.as_uri()).writer("kept") as stream:
         stream.write(b"ne")
         raise OSError("the executor went away")
-    assert_rows(files.scan_files(spark, str(tmp_path), F.lit(True)), [("kept", b"old")])
+    assert_rows(scanned(spark, str(tmp_path)), [("kept", b"old")])
 
 
 def test_lines_are_read_once_whatever_the_file_is_called(spark, tmp_path):
     names = ["a.log", "x y/é+%41.log", "_b.log", ".c/d.log", "e:f.log", "_g=1/h.log"]
-    root = make_files(tmp_path / "a folder", dict.fromkeys([*names, "other.txt"], "1\r\n\n2"))
-    lines = files.scan_lines(spark, root, F.col("file_path").endswith(".log"))
+    root = make_files(tmp_path / "_a [folder]*", dict.fromkeys([*names, "other.txt"], "1\r\n\n2"))
+    lines = logged_lines(spark, root)
     assert_rows(lines, [(name, line) for name in names for line in ("1\r", "", "2")])
 
 
@@ -59,8 +69,9 @@ def test_lines_are_read_once_whatever_the_file_is_called(spark, tmp_path):
 def test_each_line_is_read_once_wherever_the_blocks_end(spark, tmp_path, block_bytes):
     lines = ["", "é😀", "", "", "a long line that spans several blocks", "x", "last"]
     root = make_files(tmp_path, {"ended": "\n".join(lines) + "\n", "open": "\n".join(lines), "empty": ""})
-    found = files.read_file_lines(files.list_files(spark, root), root, block_bytes)
-    assert_rows(found, [(name, line) for name in ("ended", "open") for line in lines])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        found = read_lines(spark, root).drop("block")
+        assert_rows(found, [(name, line) for name in ("ended", "open") for line in lines])
 
 
 def test_the_number_of_tasks_follows_the_number_of_files(spark):
@@ -68,44 +79,18 @@ def test_the_number_of_tasks_follows_the_number_of_files(spark):
     assert ", 500)" in physical_plan(files.spread_files(listing))
 
 
-def test_a_file_is_joined_in_order_from_the_rows_of_many_tasks(spark, like_a_cluster, tmp_path):
+@pytest.mark.parametrize("write", [write_joined_files, write_bounded_files])
+def test_a_file_is_joined_in_order_from_the_rows_of_many_tasks(spark, like_a_cluster, tmp_path, write):
     items = [("big", 1, str(n), n) for n in range(400)]
     items += [("a/small", 0, "é", 0), ("a/small", 2, "", 0), ("z", 2, "z", 0)]
     table = spark.createDataFrame(items[::-1], "file_path string, section int, text string, rank int")
-    write_joined_files(table, str(tmp_path), Layout(["<", "|", ";"], ", ", ">"), "rank")
+    write(table, str(tmp_path), Layout(["<", "|", ";"], ", ", ">"), "rank")
     written = {name: (tmp_path / name).read_text() for name in ("big", "a/small", "z")}
     assert written == {"big": f"<|{', '.join(map(str, range(400)))};>", "a/small": "<é|;>", "z": "<|;z>"}
 
 
-class TestManifest:
-    @pytest.fixture
-    def folder(self, spark, tmp_path):
-        folder = Manifest(spark, make_files(tmp_path, {"old": "", "sub/deep": ""}))
-        writing = files.writing_files(bodies(spark, {"new": b"", None: b""}), str(tmp_path), "file_path")
-        folder.add(writing, F.col("file_path"))
-        return folder
-
-    def test_spares_the_listing_once_a_job_has_written_there(self, folder, monkeypatch):
-        monkeypatch.delattr(manifest, "folder_entries")
-        assert rows_of(folder.files()) == [("new",), ("old",)]
-        assert rows_of(folder.files(recursive=True)) == [("new",), ("old",), ("sub/deep",)]
-
-    def test_gives_way_to_a_listing_after_another_tool_adds_a_file(self, folder, tmp_path):
-        make_files(tmp_path, {"foreign": ""})
-        assert rows_of(folder.files()) == [("foreign",), ("new",), ("old",)]
-        folder.update()
-        assert folder.is_current() and rows_of(folder.files()) == [("foreign",), ("new",), ("old",)]
-
-    def test_notices_a_stopped_writer_even_without_folder_times(self, spark, folder, monkeypatch):
-        monkeypatch.setattr(Manifest, "_modified", lambda *_: None)
-        assert folder.is_current()
-        with pytest.raises(SparkRuntimeException):
-            folder.add(spark.range(1).where(F.raise_error("stopped").isNull()), F.lit("name"))
-        assert not folder.is_current()
-
-
 def test_a_missing_folder_has_no_lines(spark, tmp_path):
-    assert_rows(files.scan_lines(spark, str(tmp_path / "missing"), F.lit(True)), [])
+    assert_rows(logged_lines(spark, str(tmp_path / "missing")), [])
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_cleared(spark):
