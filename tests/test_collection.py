@@ -101,7 +101,7 @@ def test_a_download_that_stops_keeps_and_logs_its_finished_waves(spark, releases
     (options, requests), write_documents = site, documents.write_documents
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(documents, "write_documents", stop_in_the_second)
-        download_documents(spark, releases, store, dry_run=False, parallelism=1, calls_per_task=3, **options)
+        download_documents(spark, releases, store, dry_run=False, parallelism=1, calls_per_task=2, **options)
     first_wave = requests()
     assert 0 < len(first_wave) == spark.read.parquet(f"{store}/fetch_log").count() < 6
     download_documents(spark, releases, store, dry_run=False, **options)

@@ -86,7 +86,7 @@ def test_a_streamed_document_joins_the_store_and_replaces_none_of_its_own(spark,
     assert rows_of(texts, "text_name", "text") == [("K1.txt", "downloaded"), ("K2.txt", "streamed")]
 
 
-def test_a_batch_reads_only_the_days_that_it_touches(spark, tmp_path):
+def test_a_batch_reads_only_the_hours_that_it_touches(spark, tmp_path):
     def moments(*times):
         return spark.createDataFrame([(time,) for time in times], "at timestamp_ntz")
 
@@ -94,4 +94,7 @@ def test_a_batch_reads_only_the_days_that_it_touches(spark, tmp_path):
     log.record(moments(*noons), timedelta(0))
     late = datetime(2025, 3, 9, 23, 55)
     nearby = log.record(moments(late), timedelta(minutes=10))
-    assert rows_of(nearby) == [(noons[8],), (late,), (noons[9],)] and len(nearby.inputFiles()) == 3
+    assert rows_of(nearby) == [(late,)] and len(nearby.inputFiles()) == 3
+    next_day = [datetime(2025, 3, 10, 0, 1), datetime(2025, 3, 10, 11, 59)]
+    nearby = log.record(spark.createDataFrame(zip(next_day), "at timestamp_ntz"), timedelta(minutes=10))
+    assert rows_of(nearby) == list(zip([late, *next_day, noons[9]]))
