@@ -175,7 +175,7 @@ class BlockScheme(NamedTuple):
         """The rows of each two close blocks of a bucket that differ in every row of ``labels``, and those left open.
 
         A block looks at ever more of the longer lines in its bucket, and stops once it has found ``enough``. It is
-        then left open, and so are the blocks that it has not seen.
+        then left open, and so is each block that it has not seen, unless that finds no close line among the shorter.
         """
         _, buckets, sizes = np.unique(blocks["bucket"], return_inverse=True, return_counts=True)
         rows = np.flatnonzero(sizes[buckets] > 1)
@@ -183,23 +183,29 @@ class BlockScheme(NamedTuple):
         blocks, labels, buckets = blocks.take(rows), labels[:, rows], buckets[rows] << 32
         columns = {name: np.ascontiguousarray(blocks[name]) for name in ("length", "start", "context")}
         columns["simhash"] = np.ascontiguousarray(blocks["simhash"].T)
-        longest = np.minimum(columns["length"] / self.min_similarity + 1e-3, 2**31).astype(np.int64)
-        ends = np.searchsorted(buckets | columns["length"], buckets | longest, "right")
-        unseen = ends - np.arange(len(rows)) - 1
-        looking, seen, partners, pairs = np.flatnonzero(unseen), 0, np.zeros(len(rows), int), [np.empty((2, 0), int)]
-        while len(looking):
-            step = max(min(seen, _PAIRS_AT_ONCE // len(looking)), 1)
-            counts = np.minimum(unseen[looking], step)
-            one = np.repeat(looking, counts)
-            other = np.arange(len(one)) + np.repeat(looking + seen + 1 - (np.cumsum(counts) - counts), counts)
-            if len(labels) > 1:
+        places, keys = np.arange(len(rows)), buckets | columns["length"]
+
+        def look(unseen: np.ndarray, way: int, enough: float) -> np.ndarray:
+            """The close pairs that each block finds among its ``unseen`` neighbours, whose count goes down."""
+            looking, seen, found, pairs = np.flatnonzero(unseen), 0, np.zeros_like(unseen), [np.empty((2, 0), int)]
+            while len(looking):
+                step = max(min(seen, _PAIRS_AT_ONCE // len(looking)), 1)
+                counts = np.minimum(unseen[looking], step)
+                one = np.repeat(looking, counts)
+                other = one + way * (np.arange(len(one)) + np.repeat(seen + 1 + counts - np.cumsum(counts), counts))
                 apart = np.logical_and.reduce([label[one] != label[other] for label in labels])
                 one, other = one[apart], other[apart]
-            close = self._close(columns, one, other)
-            close = close[labels[0, one[close]] != labels[0, other[close]]]
-            pairs.append(np.stack([one[close], other[close]]))
-            np.add.at(partners, one[close], 1)
-            unseen[looking] -= counts
-            looking, seen = looking[(unseen[looking] > 0) & (partners[looking] < enough)], seen + step
-        open_until = np.maximum.accumulate(np.where(unseen > 0, ends, 0))
-        return *rows[np.concatenate(pairs, axis=1)], rows[np.arange(len(rows)) < open_until]
+                close = self._close(columns, *(one, other)[::way])
+                pairs.append(np.stack([one[close], other[close]]))
+                np.add.at(found, one[close], 1)
+                unseen[looking] -= counts
+                looking, seen = looking[(unseen[looking] > 0) & (found[looking] < enough)], seen + step
+            return np.concatenate(pairs, axis=1)
+
+        longest = np.minimum(columns["length"] / self.min_similarity + 1e-3, 2**31).astype(np.int64)
+        ends = np.searchsorted(keys, buckets | longest, "right")
+        pairs = look(unseen := ends - places - 1, 1, enough)
+        overlooked = (unseen == 0) & (places < np.maximum.accumulate(np.where(unseen > 0, ends, 0)))
+        shorter = places - np.searchsorted(keys, keys - allowed_edits(columns["length"], self.min_similarity))
+        involved, _ = look(shorter * overlooked, -1, 1)
+        return *rows[pairs], rows[np.union1d(np.flatnonzero(unseen), involved)]
