@@ -24,6 +24,7 @@ BLOCK = np.dtype(
 )
 # The lowest bits of a bucket tell its kind: 0 for the fingerprint's blocks, then one for each width of stretch.
 KIND_MASK = 7
+STRETCHES_PER_LINE = 48
 
 _BITS, _FINGERPRINT_BLOCKS, _GRAM, _FEATURE_BITS = 256, 8, 3, 9
 # The first part of a line is this much longer than the second, so that a periodic line does not cancel out.
@@ -31,7 +32,6 @@ _HEAD_START = 12
 
 # From each line length on, the widest stretch of which one survives errors in a fifth of all places nine times in ten.
 _SIZED_FOR, _STRETCH_WIDTHS = 0.2, {0: 5, 32: 7, 72: 9, 184: 11, 480: 12}
-_STRETCHES_PER_LINE = 48
 _LEAST_TYPO_RATE = 0.02
 
 # 2**64 divided by the golden ratio, the usual odd multiplier for spreading bits.
@@ -88,7 +88,7 @@ def _stretches(lines: list[str], width: int, part: int, parts: int) -> Iterator[
     for some in _in_parts(lines):
         codes, sizes = _rings(lines[some], width + _CONTEXT)
         spans, hashes = sizes + width + _CONTEXT, _window_hashes(codes, width)
-        limits = np.minimum(_STRETCHES_PER_LINE * 2**32 // sizes, 2**32 - 1).astype(np.uint32)
+        limits = np.minimum(STRETCHES_PER_LINE * 2**32 // sizes, 2**32 - 1).astype(np.uint32)
         places = np.flatnonzero(hashes.view("<u4")[1::2] <= np.repeat(limits, spans))
         places = places[(hashes[places] >> 24) % parts == part]
         firsts = np.cumsum(spans) - spans
@@ -134,7 +134,7 @@ class BlockScheme(NamedTuple):
         """
         limits = [*self._widths, 2**31]
         spans = ((int(low * self.min_similarity), high - 1) for low, high in zip(limits, limits[1:]))
-        return [(0, 2**31 - 1, _FINGERPRINT_BLOCKS), *((*span, _STRETCHES_PER_LINE) for span in spans)]
+        return [(0, 2**31 - 1, _FINGERPRINT_BLOCKS), *((*span, STRETCHES_PER_LINE) for span in spans)]
 
     def blocks(self, lines: list[str], owners: np.ndarray, kind: int, part: int = 0, parts: int = 1) -> np.ndarray:
         """The blocks of one kind, or one of some ``parts`` of them. ``owners`` has a ``BLOCK`` for each line."""

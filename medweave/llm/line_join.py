@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from medweave.llm.edit_similarity import edit_similar
-from medweave.llm.line_blocks import BLOCK, KIND_MASK, BlockScheme
+from medweave.llm.line_blocks import BLOCK, KIND_MASK, STRETCHES_PER_LINE, BlockScheme
 from medweave.operators.skew import split_join, spread, task_count
 from medweave.sources.scratch import materialize, release
 
@@ -48,12 +48,13 @@ def _begins(values: np.ndarray) -> np.ndarray:
 
 
 def _parcels(blocks: np.ndarray, shards: int, hot_size: float) -> pa.RecordBatch:
-    """A batch's blocks by shard, each stretch once for a line however often it has it before the same letters.
+    """A batch's blocks by shard, a stretch once for a long line however often it has it before the same letter.
 
     Of a bucket with more than ``hot_size`` blocks here, only one goes to its own shard, to tell that it is crowded.
     """
     blocks = blocks.take(np.argsort(blocks["bucket"], kind="stable"))
-    blocks = blocks.compress(_begins(blocks["bucket"]) | _begins(blocks["node"]) | _begins(blocks["context"][:, 0]))
+    new = _begins(blocks["bucket"]) | _begins(blocks["node"]) | _begins(blocks["context"][:, 0])
+    blocks = blocks.compress(new | (blocks["length"] < STRETCHES_PER_LINE))
     first = _begins(blocks["bucket"])
     sizes = np.diff(np.flatnonzero(first), append=len(blocks))
     hot = np.repeat(sizes > hot_size, sizes)

@@ -165,6 +165,20 @@ def test_nine_in_ten_lines_with_typing_errors_are_found_at_every_length_and_rate
     assert min(len(found & similar) / len(similar) for similar in cells.values()) >= 0.9
 
 
+def test_similar_lines_of_up_to_28_characters_always_meet_even_if_they_are_repetitive():
+    draw, scheme = random.Random(2), BlockScheme(0.8, 0.2)
+    originals = ["".join(draw.choices(draw.choice(["x", "xxxy", "abcdefg"]), k=5 + n % 24)) for n in range(3_000)]
+    pairs = [(line, mistyped(line, n, 0.2)) for n, line in enumerate(originals)]
+    lines = [line for pair in pairs if len(pair[1]) <= 28 for line in pair]
+    owners = np.zeros(len(lines), BLOCK)
+    owners["node"], owners["length"], owners["simhash"] = range(len(lines)), list(map(len, lines)), simhashes(lines)
+    blocks = scheme.blocks(lines, owners, kind=1)
+    # Each pair gets buckets of its own, so that it must meet by itself.
+    blocks["bucket"] += (blocks["node"] // 2).astype(np.uint64)
+    one, _, _ = scheme.close_pairs(blocks, blocks["node"][None])
+    assert set(blocks["node"][one] // 2) == set(range(len(lines) // 2))
+
+
 def test_the_hamming_distance_follows_the_share_of_changed_words():
     lines = [prose(n, 100) for n in range(100)]
     changed = [[edited(line, n, edits) for n, line in enumerate(lines)] for edits in (0, 2, 20)]
