@@ -44,7 +44,7 @@ _WRITE_BUFFER = 2**16
 
 
 class Entry(NamedTuple):
-    """What a folder holds under one name. ``modified`` is in nanoseconds."""
+    """What a folder holds under one name. ``modified`` is in nanoseconds, and like ``size`` may not be known yet."""
 
     name: str
     is_folder: bool = False
@@ -61,14 +61,13 @@ def fault_of(error: OSError) -> str:
     return _FAULTS[code]
 
 
-def _described(entry: os.DirEntry) -> Entry:
+def _named(entry: os.DirEntry) -> Entry:
     if (name := os.fsencode(entry.name).decode(errors="backslashreplace")) != entry.name:
         return Entry(name, fault="bad_name")
     try:
-        status = entry.stat()
+        return Entry(name, entry.is_dir())
     except OSError as error:
         return Entry(name, fault=fault_of(error))
-    return Entry(name, entry.is_dir(), status.st_size, status.st_mtime_ns)
 
 
 class Folder:
@@ -79,14 +78,25 @@ class Folder:
         self._last_made: str | None = None
 
     def entries(self, folder: str) -> Iterator[Entry]:
-        """What is directly in a subfolder. A link that leads nowhere is an entry with a fault."""
+        """What is directly in a subfolder.
+
+        A mounted folder tells many names per request but only one size, so its files are left to be ``described``.
+        """
         path = f"{self._root}/{folder}"
         if isinstance(self._file_system, fs.LocalFileSystem):
             # Unlike Arrow, this streams the entries.
-            return map(_described, os.scandir(path))
+            return map(_named, os.scandir(path))
         listed = self._file_system.get_file_info(fs.FileSelector(path))
         return (Entry(entry.base_name, not entry.is_file, entry.size, entry.mtime_ns) for entry in listed)
 
+    def described(self, path: str) -> Entry:
+        """The size and time of a file in a mounted folder, or a fault if it is gone or a link that leads nowhere."""
+        try:
+            status = os.stat(f"{self._root}/{path}")
+        except OSError as error:
+            return Entry(path, fault=fault_of(error))
+        return Entry(path, size=status.st_size, modified=status.st_mtime_ns)
+
     def last_change(self, folder: str) -> int | None:
         """When an entry of a subfolder was last added or removed, if the storage keeps that time."""
         if self._file_system.type_name not in _TIMING_FOLDERS:

@@ -3,12 +3,15 @@
 A row has a ``file_path`` relative to the root and a ``kind``. A ``file`` has its ``size`` and the time at which it was
 ``modified``, or a ``fault``; a folder that cannot be opened counts as such a file. A ``closed`` folder is still to be
 listed. A ``folder`` has been, and has the time of its last change if a later change is sure to have another.
+
+Where each size costs a request of its own, a folder's task leaves its files just ``named``. They are dealt out with
+the closed folders, so that all tasks share those requests, even for one flat folder.
 """
 
 import posixpath
 import time
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import compute
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from medweave.operators.skew import spread
-from medweave.sources.files import UNFINISHED, Folder, fault_of, read_files
+from medweave.sources.files import UNFINISHED, Entry, Folder, fault_of, read_files
 from medweave.sources.paths import full_uri
 from medweave.sources.scratch import materialize
 
@@ -36,6 +39,17 @@ _ENTRIES_PER_BATCH = 10_000
 _TICK_SECONDS = 0.02
 
 
+def _row(entry: Entry, path: str) -> dict:
+    if entry.is_folder:
+        return {"file_path": path, "kind": "closed"}
+    kind = "named" if entry.size is None and entry.fault is None else "file"
+    return {"file_path": path, "kind": kind, "size": entry.size, "modified": entry.modified, "fault": entry.fault}
+
+
+def _described(top: Folder, row: dict) -> dict:
+    return _row(top.described(row["file_path"]), row["file_path"]) if row["kind"] == "named" else row
+
+
 def _contents(top: Folder, folder: str, stamp: int | None) -> Iterator[dict]:
     try:
         entries = top.entries(folder)
@@ -46,8 +60,7 @@ def _contents(top: Folder, folder: str, stamp: int | None) -> Iterator[dict]:
     yield {"file_path": folder, "kind": "folder", "modified": stamp if stamp and stamp % 10**9 else None}
     for entry in entries:
         if entry.name != RECORDS and not entry.name.endswith(UNFINISHED):
-            found = {"kind": "closed"} if entry.is_folder else entry._asdict() | {"kind": "file"}
-            yield found | {"file_path": posixpath.join(folder, entry.name)}
+            yield _row(entry, posixpath.join(folder, entry.name))
 
 
 def _opened(top: Folder, folders: list[dict], recursive: bool) -> Iterator[dict]:
@@ -63,27 +76,32 @@ def _opened(top: Folder, folders: list[dict], recursive: bool) -> Iterator[dict]
                 if recursive and entry["kind"] == "closed":
                     inner.append(entry)
                 else:
-                    yield entry
+                    yield _described(top, entry) if recursive else entry
         folders = inner
 
 
 def open_folders(entries: DataFrame, root: str, recursive: bool = False) -> DataFrame:
-    """List each ``closed`` folder among ``entries``. One that still has its ``modified`` time becomes ``unchanged``."""
+    """Describe each ``named`` file among ``entries`` and list each ``closed`` folder; if ``recursive``, leave neither.
+
+    A folder that still has its ``modified`` time becomes ``unchanged``.
+    """
     root_uri = full_uri(entries.sparkSession, root)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = Folder(root_uri)
         for batch in batches:
-            closed = compute.equal(batch["kind"], "closed")
-            yield batch.filter(compute.invert(closed)).cast(_ENTRY)
-            for some in batched(_opened(top, batch.filter(closed).to_pylist(), recursive), _ENTRIES_PER_BATCH):
+            named, closed = (compute.equal(batch["kind"], kind) for kind in ("named", "closed"))
+            yield batch.filter(compute.invert(compute.or_(named, closed))).cast(_ENTRY)
+            files = (_described(top, row) for row in batch.filter(named).to_pylist())
+            found = chain(files, _opened(top, batch.filter(closed).to_pylist(), recursive))
+            for some in batched(found, _ENTRIES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
 
     return entries.to(ENTRY_SCHEMA).mapInArrow(expand, ENTRY_SCHEMA)
 
 
 def open_trees(entries: DataFrame, root: str) -> DataFrame:
-    """List each ``closed`` folder among ``entries`` and all folders in it."""
+    """List each ``closed`` folder among ``entries`` and all folders in it, and describe all files."""
     for level in range(1, _SPREAD_LEVELS + 1):
         entries = open_folders(spread(entries, "file_path"), root, recursive=level == _SPREAD_LEVELS)
     return entries

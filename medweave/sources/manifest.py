@@ -31,7 +31,8 @@ def _brought_up_to_date(noted: DataFrame, root: str) -> DataFrame:
     own_folder = F.when(kind == "folder", F.col("file_path")).otherwise(folder_of(F.col("file_path")))
     still_true = split_join(noted.withColumn("folder", own_folder), unchanged, "folder", "left_semi").drop("folder")
     new_folders = checked.where(kind == "closed").join(folders, "file_path", "left_anti")
-    return union_all([still_true, checked.where(kind.isin("file", "folder")), open_trees(new_folders, root)])
+    finished = open_trees(new_folders.unionByName(checked.where(kind == "named")), root)
+    return union_all([still_true, checked.where(kind.isin("file", "folder")), finished])
 
 
 def current_files(spark: SparkSession, root: str, keep: bool = False) -> DataFrame:
