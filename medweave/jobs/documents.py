@@ -16,7 +16,8 @@ from medweave.sources.paths import require
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
 from medweave.sources.registry import scan_registry
 from medweave.sources.scratch import materialize, release
-from medweave.sources.shards import shard_digits, shard_folder
+from medweave.sources.shards import shard_like
+from medweave.sources.side_by_side import side_by_side
 from medweave.sources.tables import save_table
 from medweave.sources.waves import CALLS_PER_TASK
 from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get
@@ -47,8 +48,11 @@ def download_documents(
         log.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{store}/fetch_log")
         return log
 
-    registry = scan_registry(spark, releases, fetcher=fetcher)
-    stored = list_documents(spark, store, keep=not dry_run)
+    registry, stored = side_by_side(
+        spark,
+        lambda: scan_registry(spark, releases, fetcher=fetcher),
+        lambda: list_documents(spark, store, keep=not dry_run),
+    )
     plan = plan_downloads(registry, collected_ids(stored), since, site)
     if dry_run:
         return work_counts(stored, plan)
@@ -80,8 +84,7 @@ def convert_documents(
         return listing.agg(F.lit("to_convert").alias("metric"), F.count("*").alias("n"))
     if probes is not None:
         listing = listing.join(probes.select("object_name", "probe_code", "font_count"), "object_name", "left")
-    if digits := shard_digits(spark, source):
-        shard_folder(spark, destination, digits)
+    shard_like(spark, destination, source)
     conversions = save_table(extract_text(read_documents(listing, store), tools), destination, "conversions")
     save_table(conversions.select("object_name", "fault").dropna(), destination, "quarantine")
     write_texts(conversions, destination)
@@ -96,7 +99,10 @@ def mine_citations(spark: SparkSession, texts: str, output: str) -> DataFrame:
     device, cited = device_id_from_path(F.col("file_path")), F.explode_outer(device_ids(F.col("body")))
     found = scan_texts(spark, texts).select("file_path", "fault", device.alias("device"), cited.alias("predicate"))
     mined = materialize(found)
-    save_table(mined.select("file_path", "fault").dropna(), output, "quarantine")
-    edge_list = write_edge_list(mined.where("predicate IS NOT NULL"), output)
+    edge_list, _ = side_by_side(
+        spark,
+        lambda: write_edge_list(mined.where("predicate IS NOT NULL"), output),
+        lambda: save_table(mined.select("file_path", "fault").dropna(), output, "quarantine"),
+    )
     release(mined)
     return scan_edge_list(spark, edge_list)

@@ -7,6 +7,7 @@ from medweave.functions.text import folder_of
 from medweave.operators.sweeps import request_durations, sweep_report
 from medweave.operators.transfers import successful_transfers, unlogged_attempts
 from medweave.sources.scratch import materialize
+from medweave.sources.side_by_side import side_by_side
 from medweave.sources.tables import save_table
 from medweave.sources.timing_logs import scan_timings, write_log_request_times, write_transfer_logs
 
@@ -18,8 +19,11 @@ def report_latency(spark: SparkSession, sweeps: str, output: str) -> DataFrame:
     ``<output>/quarantine``.
     """
     timings = materialize(scan_timings(spark, sweeps))
-    save_table(timings.where(F.isnull("StartTime")).select("file_path", "line"), output, "quarantine")
-    write_log_request_times(request_durations(timings), f"{output}/request_times")
+    side_by_side(
+        spark,
+        lambda: save_table(timings.where(F.isnull("StartTime")).select("file_path", "line"), output, "quarantine"),
+        lambda: write_log_request_times(request_durations(timings), f"{output}/request_times"),
+    )
     return sweep_report(timings).orderBy(folder_of(F.col("file_path")), "position")
 
 
@@ -29,6 +33,9 @@ def log_transfers(attempts: DataFrame, output: str) -> DataFrame:
     The others go to ``<output>/unlogged`` with the reason.
     """
     transfers = materialize(successful_transfers(attempts))
-    write_transfer_logs(transfers, output)
-    save_table(unlogged_attempts(attempts), output, "unlogged")
+    side_by_side(
+        attempts.sparkSession,
+        lambda: write_transfer_logs(transfers, output),
+        lambda: save_table(unlogged_attempts(attempts), output, "unlogged"),
+    )
     return transfers

@@ -11,6 +11,7 @@ from medweave.sources.keyed_table import KeyedTable
 from medweave.sources.listing import list_files
 from medweave.sources.paths import exists
 from medweave.sources.scratch import materialize
+from medweave.sources.side_by_side import side_by_side
 from medweave.sources.snapshot_entries import snapshot_entries
 from medweave.sources.snapshots import (
     SNAPSHOT_NAME,
@@ -26,7 +27,12 @@ from medweave.sources.tables import save_table
 
 def save_graph(graph: Graph, output: str) -> Graph:
     """Write the tables ``<output>/nodes`` and ``<output>/edges`` and return the graph as stored."""
-    return Graph(save_table(graph.nodes, output, "nodes"), save_table(graph.edges, output, "edges"))
+    nodes, edges = side_by_side(
+        graph.nodes.sparkSession,
+        lambda: save_table(graph.nodes, output, "nodes"),
+        lambda: save_table(graph.edges, output, "edges"),
+    )
+    return Graph(nodes, edges)
 
 
 def build_from_texts(texts: DataFrame, output: str) -> Graph:
@@ -53,14 +59,21 @@ def update_graph(spark: SparkSession, folder: str, output: str, mined: str | Non
     if exists(spark, output):
         raise FileExistsError(f"{output} exists; the merged graph goes to a new place")
     listing = list_files(spark, folder)
-    entries = snapshot_entries(listing.where(is_snapshot()), folder, SNAPSHOT_NAME)
-    lines = materialize(read_edge_lines(edge_list_files(listing), folder))
-    save_table(graph_faults(entries, lines), output, "quarantine")
-    save_table(entries.where("kind = 'graph'").select("file_path", "attributes").dropna(), output, "graph_attributes")
+    entries, lines = side_by_side(
+        spark,
+        lambda: snapshot_entries(listing.where(is_snapshot()), folder, SNAPSHOT_NAME),
+        lambda: materialize(read_edge_lines(edge_list_files(listing), folder)),
+    )
+    attributes = entries.where("kind = 'graph'").select("file_path", "attributes").dropna()
     citations = lines.where("good").select("device", "predicate")
     if mined is not None:
         citations = citations.unionByName(scan_edge_list(spark, mined))
-    merged = save_graph(merge_graph(graph_of_entries(entries), citations), output)
+    merged, *_ = side_by_side(
+        spark,
+        lambda: save_graph(merge_graph(graph_of_entries(entries), citations), output),
+        lambda: save_table(graph_faults(entries, lines), output, "quarantine"),
+        lambda: save_table(attributes, output, "graph_attributes"),
+    )
     write_graph(merged, f"{output}/snapshots")
     return graph_elements(merged)
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.functions.documents import PUBLIC_SITE, object_name_for
+from medweave.functions.documents import DOCUMENT_FOLDER, PUBLIC_SITE, object_name_for
 from medweave.functions.text import sha256
 from medweave.jobs.lineage import GrowingGraph
 from medweave.operators.collection import classify_responses, collected_ids, plan_downloads, reject_damaged, work_counts
@@ -21,6 +21,8 @@ from medweave.sources.edge_lists import fits_edge_list, write_edge_list
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
 from medweave.sources.registry import scan_registry
 from medweave.sources.scratch import materialize
+from medweave.sources.shards import shard_like
+from medweave.sources.side_by_side import side_by_side
 from medweave.sources.tables import load_table, save_table
 from medweave.sources.versions import all_versions, current_version, next_version
 from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get
@@ -72,9 +74,10 @@ def refresh_lineage(
 
     ``registry`` is a table of submissions, a folder of zipped releases or the address of one. A store without a
     graph starts from ``saved_edges``, if given. Whole documents go to ``<store>/raw`` and their texts to
-    ``<store>/text``; a damaged one is not stored, so the next run fetches it again. ``<store>/runs/v<n>`` keeps the
-    run's plan, its responses and conversions with every failure, and its edge list. Returns all edges of the
-    graph, with ``is_new`` on those that this run added. A dry run, the default, only counts the work.
+    ``<store>/text``, which is sharded alike; a damaged one is not stored, so the next run fetches it again.
+    ``<store>/runs/v<n>`` keeps the run's plan, its responses and conversions with every failure, and its edge list.
+    Returns all edges of the graph, with ``is_new`` on those that this run added. A dry run, the default, only counts
+    the work.
 
     Documents are stored as they arrive and only their names pass between the stages, so a run that is taken up
     after a stop does not fetch again what it has.
@@ -88,9 +91,11 @@ def refresh_lineage(
         return work_counts(objects, pending)
 
     run, graph = _Run(spark, f"{store}/{_RUNS}"), GrowingGraph(spark, f"{store}/graph")
-    if saved_edges is not None:
-        graph.start_from(saved_edges)
-    plan = run.stage("plan", lambda: pending.where(F.col("knumber") != ""))
+    plan, _ = side_by_side(
+        spark,
+        lambda: run.stage("plan", lambda: pending.where(F.col("knumber") != "")),
+        lambda: None if saved_edges is None else graph.start_from(saved_edges),
+    )
     targets = run.stage("targets", lambda: _targets(plan, objects, run))
 
     def commit(answers: DataFrame) -> DataFrame:
@@ -109,10 +114,12 @@ def refresh_lineage(
     conversions = run.stage("conversions", convert)
 
     def mine() -> DataFrame:
-        write_texts(conversions, f"{store}/text")
+        shard_like(spark, f"{store}/text", f"{store}/{DOCUMENT_FOLDER}")
         texts = conversions.select("url", cited_ids(F.col("text")))
         devices = plan.select("url", F.col("knumber").alias("device")).distinct()
-        citations = materialize(texts.join(devices, "url"))
+        citations, _ = side_by_side(
+            spark, lambda: materialize(texts.join(devices, "url")), lambda: write_texts(conversions, f"{store}/text")
+        )
         # A registry id that the list cannot hold, such as one with a comma, still reaches the graph.
         write_edge_list(citations.where(fits_edge_list()), run.folder)
         return citation_edges(citations).join(graph.edges.all_rows(), EDGE_KEYS, "left_anti")

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ _OWN_FOLDER = f"medweave-{uuid.uuid4().hex}"
 
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_choosing_folder = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,7 +33,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="medweave-"))
+    with _choosing_folder:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="medweave-"))
     return context.getCheckpointDir()
 
 
@@ -67,6 +71,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark free a query's shuffle files as soon as the query ends."""
+    usual = spark.conf.get(_FREE_SHUFFLE_SETTING)
+    spark.conf.set(_FREE_SHUFFLE_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_SETTING, usual)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to a scratch table.
 
@@ -75,12 +90,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     reads the shuffle files behind the table again, so Spark is asked to free them as the write ends.
     """
     spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
-    usual = spark.conf.get(_FREE_SHUFFLE_SETTING)
-    spark.conf.set(_FREE_SHUFFLE_SETTING, True)
-    try:
+    with freeing_shuffles(spark):
         rows.write.options(**_NO_MARKER).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_SETTING, usual)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_folders[table] = path
     return table

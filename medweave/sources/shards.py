@@ -38,6 +38,12 @@ def shard_folder(spark: SparkSession, folder: str, digits: int = DEFAULT_DIGITS)
     return held or digits
 
 
+def shard_like(spark: SparkSession, folder: str, model: str) -> None:
+    """Shard a folder as ``model`` is, if that is sharded. For a folder that gets a file for each of the model's."""
+    if digits := shard_digits(spark, model):
+        shard_folder(spark, folder, digits)
+
+
 def sharded_path(name: Column, digits: int) -> Column:
     """Where a file lies if the folder that is last in its ``name`` has these ``shard_digits``."""
     if not digits:

@@ -20,9 +20,10 @@ from medweave.sources.documents import (
     stored_document_ids,
     write_documents,
 )
-from medweave.sources.listing import files_among, tree_entries
+from medweave.sources.listing import files_among, open_folders, open_trees, tree_entries
 from medweave.sources.manifest import current_files
 from medweave.sources.pdf_tools import PLAIN_TOOLS
+from medweave.sources.scratch import materialize
 from medweave.sources.shards import shard_folder
 from medweave.sources.tables import load_table
 from medweave.sources.timing_logs import scan_timings
@@ -52,6 +53,17 @@ def test_many_tasks_list_a_sharded_store_and_its_flat_files_still_count(spark, t
     assert rows_of(read_documents(names, store), "body", "fault") == [(b"\0", None), (b"flat", None), (None, "missing")]
 
 
+def test_one_task_only_names_the_files_of_a_flat_folder_and_all_tasks_describe_them(spark, tmp_path):
+    folder = make_files(tmp_path, {f"K{n}.pdf": "x" * n for n in range(200)})
+    named = materialize(open_folders(spark.createDataFrame([("", "closed")], "file_path string, kind string"), folder))
+    assert set(rows_of(named.where("kind != 'folder'"), "kind", "size")) == {("named", None)}
+    (tmp_path / "K0.pdf").unlink()
+    described = files_among(open_trees(named, folder))
+    expected = [("K0.pdf", None, "missing"), *((f"K{n}.pdf", n, None) for n in range(1, 200))]
+    assert_rows(described.drop("modified"), expected)
+    assert described.select(F.spark_partition_id()).distinct().count() > 3
+
+
 @pytest.mark.parametrize("digits", [0, 2])
 def test_a_file_that_another_tool_adds_while_a_job_writes_is_seen(spark, tmp_path, digits):
     def fetch(url):
@@ -65,6 +77,7 @@ def test_a_file_that_another_tool_adds_while_a_job_writes_is_seen(spark, tmp_pat
     edges = refresh_lineage(registry, store, dry_run=False, fetcher=fetch, tools=PLAIN_TOOLS)
     assert rows_of(edges) == [("K100000", "K2", True)]
     assert rows_of(stored_document_ids(spark, store)) == [("K2",), ("foreign",), ("old",)]
+    assert len(list(tmp_path.glob("text/shard=??/K2.txt" if digits else "text/K2.txt"))) == 1
 
 
 def test_an_unchanged_tree_is_planned_by_a_scan_of_its_manifest(spark, tmp_path):
