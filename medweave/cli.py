@@ -228,7 +228,7 @@ def _save_exams(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _instances(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.archive:
-        return Archive(spark, args.source).table.current()
+        return Archive(spark, args.source).instances()
     return spark.read.parquet(resolve(spark, args.source))
 
 

@@ -10,6 +10,7 @@ from medweave.operators.archive import (
     UID,
     archive_instances,
     arrival_contents,
+    last_of_each_uid,
     latest_instances,
     versions,
 )
@@ -17,15 +18,16 @@ from medweave.operators.skew import split_join
 from medweave.sources.bucketed_index import BucketedIndex
 from medweave.sources.keyed_table import MAX_BATCHES, KeyedTable
 from medweave.sources.scratch import materialize, release
+from medweave.sources.side_by_side import side_by_side
 from medweave.sources.tables import SCHEMAS
 
 
 class Archive:
     """The last arrival of each UID, whole, in ``<folder>/archive``; those without one in ``quarantine``.
 
-    A merge consults only ``uid_index``, a narrow, bucketed table of when each UID last arrived, and shuffles nothing
-    of it. It only saves writing: the archive itself knows which of its rows is a UID's last. Arrivals may have any
-    ``schema`` with the UID and the order of arrival.
+    A merge consults only ``uid_index``, a narrow, bucketed table of when each UID last arrived. It opens the buckets
+    of its own UIDs and shuffles nothing of them. The index only saves writing: the archive itself knows which of its
+    rows is a UID's last. Arrivals may have any ``schema`` with the UID and the order of arrival.
     """
 
     def __init__(
@@ -43,7 +45,23 @@ class Archive:
 
     def merge(self, received: DataFrame) -> None:
         """Upsert a batch of arrivals. Pixels that are already archived are neither read nor written again."""
-        self.quarantine.upsert(received.where(F.isnull(UID)).dropDuplicates(["arrival_id"]))
+        without_uid = received.where(F.isnull(UID)).dropDuplicates(["arrival_id"])
+        side_by_side(received.sparkSession, lambda: self._store(received), lambda: self.quarantine.upsert(without_uid))
+
+    def instances(self, uids: DataFrame | None = None) -> DataFrame:
+        """The whole last arrival of every UID, or of some ``uids``.
+
+        The UIDs with several stored rows are found from that column alone. As long as they are few enough to
+        broadcast, no other pixels are shuffled.
+        """
+        rows = self.table.all_rows()
+        return last_of_each_uid(rows if uids is None else rows.join(uids, UID, "left_semi").select(rows.columns))
+
+    def compact(self) -> None:
+        """Store the ``instances`` as one batch. The earlier batches, with every replaced image, may then be expired."""
+        self.table.replace(self.instances())
+
+    def _store(self, received: DataFrame) -> None:
         latest = materialize(latest_instances(received.select(UID, *ARRIVAL_ORDER)))
         held = self.index.look_up(latest)
         self.table.upsert(archive_instances(held, received))

@@ -69,6 +69,6 @@ class OriginalFiles:
 
     def restore(self, destination: str, uids: DataFrame | None = None) -> DataFrame:
         """Write the file of every UID, or of some ``uids``, as ``<UID>.dcm``. Returns all but their bytes."""
-        files = self.archive.table.current(among=uids).withColumnRenamed("content", "body").drop("fault")
+        files = self.archive.instances(uids).withColumnRenamed("content", "body").drop("fault")
         named = files.withColumn("file_name", F.concat(UID, F.lit(".dcm")))
         return materialize(writing_files(named, destination, "file_name"))

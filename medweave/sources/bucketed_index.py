@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medweave.operators.skew import keep_greatest
 from medweave.sources.paths import files_and_bytes, make_folder, qualified
@@ -41,9 +42,15 @@ class BucketedIndex:
 
     @contextmanager
     def matching(self, keys: DataFrame) -> Iterator[DataFrame]:
-        """The rows, replaced ones too, whose key is among ``keys``. They can be read until the block ends."""
-        with self._table(self._version()) as name:
-            yield self._spark.table(name).join(keys.select(self._key), self._key, "left_semi")
+        """The rows, replaced ones too, whose key is among ``keys``. They can be read until the block ends.
+
+        Only the buckets of those keys are opened, so a few keys cost the same however large the index grows. ``keys``
+        is read twice, so give a stored table.
+        """
+        with self._table(version := self._version()) as name:
+            rows = self._spark.table(name)
+            keys = keys.select(F.col(self._key).cast(rows.schema[self._key].dataType))
+            yield rows.where(_in_bucket_of(keys, _buckets_of(version))).join(keys, self._key, "left_semi")
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The rows ``matching`` some keys, stored."""
@@ -88,3 +95,10 @@ class BucketedIndex:
 
 def _buckets_of(version: str) -> int:
     return int(version.rpartition("-")[2])
+
+
+def _in_bucket_of(keys: DataFrame, buckets: int) -> Column:
+    """Whether a row's file belongs to the bucket of some key. Spark prunes buckets only by keys that a query names."""
+    touched = keys.select(F.pmod(F.hash(*keys.columns), buckets)).distinct().collect()  # One row per bucket at most.
+    numbers = ", ".join(str(number) for (number,) in touched) or "NULL"
+    return F.expr(f"int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]')) IN ({numbers})")

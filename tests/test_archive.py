@@ -5,6 +5,7 @@ import re
 import struct
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from medweave.jobs.archive import Archive, VersionHistory
@@ -107,7 +108,7 @@ def test_the_archive_is_the_same_for_any_batches_and_replays(spark, batches, odd
     for batch in [*batches, batches[0]]:
         Archive(spark, str(tmp_path)).merge(batch)
     stored, received = Archive(spark, str(tmp_path)), read_table(spark, odd_dir, "received_instances")
-    assert rows_of(stored.table.current()) == rows_of(latest_instances(received))
+    assert rows_of(stored.table.current()) == rows_of(stored.instances()) == rows_of(latest_instances(received))
     without_uid = set(rows_of(received.where(f"{UID} IS NULL"), "arrival_id"))
     assert rows_of(stored.quarantine.current(), "arrival_id") == sorted(without_uid)
 
@@ -141,6 +142,34 @@ def test_looking_up_a_large_batch_shuffles_the_batch_and_not_the_index(spark, tm
     assert re.findall(r"\) (Range|Exchange|Scan)", plan) == ["Scan", "Range", "Exchange"]
 
 
+def test_looking_up_a_few_keys_opens_only_their_buckets(spark, tmp_path):
+    index = BucketedIndex(spark, str(tmp_path), "id", "id bigint, age int", ["age"], 100)
+    for age in 1, 2:
+        index.add(spark.range(500).selectExpr("id", f"{age} AS age"))
+    others = [path for path in tmp_path.rglob("*.parquet") if not {7, 8} & set(pq.read_table(path)["id"].to_pylist())]
+    assert len(others) >= 12
+    for path in others:
+        path.write_bytes(b"damaged for the test, so that opening it fails")
+    assert_rows(index.look_up(spark.range(7, 9).selectExpr("int(id) AS id")), [(7, 1), (7, 2), (8, 1), (8, 2)])
+    assert_rows(index.look_up(spark.range(0)), [])
+
+
+def test_reading_and_compacting_the_archive_shuffle_only_the_pixels_of_replaced_uids(spark, tmp_path):
+    archive, columns = Archive(spark, str(tmp_path)), (UID, "pixel_data")
+    assert rows_of(archive.instances()) == []
+    for numbers in range(50), range(50, 52):
+        arrivals = [{"arrival_id": n, UID: f"1.{n % 50}", "pixel_data": bytes([n])} for n in numbers]
+        archive.merge(table(spark, "received_instances", arrivals))
+    expected = [(f"1.{n % 50}", bytes([n])) for n in range(2, 52)]
+    assert_rows(archive.instances().select(*columns), expected)
+    steps = re.findall(r"(?<!\w)Exchange|BroadcastHashJoin \w+", physical_plan(archive.instances()).split("\n\n")[0])
+    assert steps == ["BroadcastHashJoin LeftAnti", "Exchange", "BroadcastHashJoin LeftSemi"]
+    some = spark.createDataFrame([("1.0",), ("1.0",), ("1.7",), ("2",)], f"{UID} string")
+    assert rows_of(archive.instances(some), *columns) == [("1.0", bytes([50])), ("1.7", bytes([7]))]
+    archive.compact()
+    assert_rows(archive.table.all_rows().select(*columns), expected)
+
+
 def test_an_index_that_outgrows_its_buckets_gets_more_and_keeps_the_newest_rows(spark, tmp_path):
     index = BucketedIndex(spark, str(tmp_path), "id", "id bigint, age int", ["age"], 100, bytes_per_bucket=2_500)
     for age in 2, 1:
