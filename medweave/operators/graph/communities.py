@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medweave.operators.graph.groups import at_both_ends, compose, name_groups, own_groups
-from medweave.operators.graph.model import EDGE_KEYS, reverse, without_self_loops
+from medweave.operators.graph.model import reverse, without_self_loops
 from medweave.operators.skew import split_join
 from medweave.sources.scratch import materialize, materialize_counted, release
 
@@ -21,40 +21,53 @@ def _stature(end: str) -> Column:
 
 
 def _chosen_hosts(ties: DataFrame, total: int) -> DataFrame:
-    """For each group, the tie to the larger neighbour with which it has most links beyond chance."""
+    """For each group with more links than chance to some neighbour, the best such tie to a larger one, or nulls."""
     volumes = ties.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("volume"))
     by_chance = F.col("source_volume") * F.col("target_volume") / total
     surprise = (F.col("weight") - by_chance) / F.sqrt(by_chance)
-    offers = at_both_ends(ties, volumes).where((_stature("source") < _stature("target")) & (surprise > 0))
-    best = F.max(F.struct(surprise.alias("surprise"), "target", "weight", "source_volume", "target_volume"))
+    offers = at_both_ends(ties, volumes).where((F.col("source") != F.col("target")) & (surprise > 0))
+    offer = F.struct(surprise.alias("surprise"), "target", "weight", "source_volume", "target_volume")
+    best = F.max(F.when(_stature("source") < _stature("target"), offer))
     return offers.groupBy("source").agg(best.alias("best")).select("source", "best.*")
 
 
-def _merges(choices: DataFrame, total: int) -> DataFrame:
-    """``(node, group)``: groups that can all join their host at once, each raising modularity.
+def _moves(choices: DataFrame, total: int) -> DataFrame:
+    """``(node, group)``: its host for groups that can all join at once, each raising modularity, and else itself.
 
     A group that is a host itself waits. A host's applicants queue in turns, the most closely tied first. It takes
     each that would gain even if all up to the end of its turn came, and always the first.
     """
     weight, volume, host_volume = F.col("weight"), F.col("source_volume"), F.col("target_volume")
     turn = F.floor(8 * F.log2(volume / weight)) * _TURNS + F.pmod(F.xxhash64("source"), F.lit(_TURNS))
-    hosts = choices.select(F.col("target").alias("source")).distinct()
-    applicants = choices.join(hosts, "source", "left_anti").withColumn("turn", turn)
+    hosts = choices.select(F.col("target").alias("source"), F.lit(True).alias("is_host")).distinct()
+    groups = choices.join(hosts, "source", "left").withColumn("turn", F.when(F.isnull("is_host"), turn))
     so_far = Window.partitionBy("target").orderBy("turn")
-    queues = applicants.groupBy("target", "turn").agg(
+    queues = groups.where("turn IS NOT NULL").groupBy("target", "turn").agg(
         F.sum(F.sum(volume)).over(so_far).alias("queue"), F.first(F.min("source")).over(so_far).alias("first")
     )
     gains_in_any_case = weight > volume * (host_volume + F.col("queue") - volume) / total
-    queued = split_join(applicants, queues, ["target", "turn"])
-    admitted = queued.where(gains_in_any_case | (F.col("source") == F.col("first")))
-    return admitted.select(*EDGE_KEYS).toDF("node", "group")
+    admitted = gains_in_any_case | (F.col("source") == F.col("first"))
+    group = F.when(admitted, F.col("target")).otherwise(F.col("source"))
+    return split_join(groups, queues, ["target", "turn"], "left").select("source", group).toDF("node", "group")
+
+
+def _ties_after(ties: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ties between the groups that ``moves`` makes. A group that has no part in it retires.
+
+    Such a group gains by no neighbour, and as gains add up, by no union of them either. A tie to it becomes a loop at
+    the other end, which keeps that end's volume.
+    """
+    lasting = at_both_ends(ties, moves, "left").where("source_group IS NOT NULL")
+    ends = F.col("source_group").alias("source"), F.coalesce("target_group", "source_group").alias("target")
+    return lasting.groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
 def communities(edges: DataFrame) -> DataFrame:
     """``(node, community, community_size)`` for every node, a community being named by its least id.
 
     Edge direction is ignored. Each pass merges groups and collapses the graph, until no two groups would gain by
-    merging. Every community is connected, and the same edges give the same result.
+    merging. Finished communities leave the graph, so later passes cost only as much as is still open. Every community
+    is connected, and the same edges give the same result.
     """
     edges = materialize(edges)
     links = without_self_loops(edges)
@@ -64,9 +77,9 @@ def communities(edges: DataFrame) -> DataFrame:
         choices, offers = materialize_counted(_chosen_hosts(ties, total))
         if not offers:
             break
-        levels.append(materialize(_merges(choices, total)))
-        ends = (F.coalesce(f"{end}_group", end).alias(end) for end in EDGE_KEYS)
-        merged = materialize(at_both_ends(ties, levels[-1], "left").groupBy(*ends).agg(F.sum("weight").alias("weight")))
+        moves = materialize(_moves(choices, total))
+        levels.append(moves.where("node != group"))
+        merged = materialize(_ties_after(ties, moves))
         release(choices, ties)
         ties = merged
     return name_groups(compose(own_groups(edges), levels)).toDF("node", "community", "community_size")

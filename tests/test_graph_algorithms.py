@@ -8,6 +8,7 @@ from itertools import combinations, pairwise, permutations
 import pytest
 
 from medweave.operators.graph import ancestry, components, cycles, iteration
+from medweave.operators.graph import communities as merging
 from medweave.operators.graph.backbone import backbone
 from medweave.operators.graph.communities import communities
 from medweave.operators.graph.overlap import sharing_two_or_more
@@ -130,6 +131,19 @@ def test_communities_are_the_cliques_although_a_hub_joins_them_all(spark):
     assert rows_of(found, "node", "community") == [(node, clique[0]) for clique in cliques for node in clique]
 
 
+def test_finished_communities_take_no_part_in_later_passes(spark, monkeypatch):
+    def noting(ties, total):
+        sizes.append(ties.count())
+        return chosen_hosts(ties, total)
+
+    chosen_hosts, sizes = merging._chosen_hosts, []
+    monkeypatch.setattr(merging, "_chosen_hosts", noting)
+    couples, path = [(f"a{n}", f"b{n}") for n in range(500)], [(f"c{n}", f"c{n + 1}") for n in range(15)]
+    found = communities(edges_of(spark, couples + path))
+    assert Counter(rows_of(found, "community_size")) == {(2,): 1_000, (16,): 16}
+    assert sizes[0] == 1_030 and max(sizes[2:]) < 30
+
+
 def test_a_lone_clique_is_one_community(spark):
     assert rows_of(communities(edges_of(spark, combinations("abcdefgh", 2))), "community") == [("a",)] * 8
 
