@@ -1,41 +1,72 @@
 """Language identification by compression: a text is in the language whose model codes it in the fewest bits.
 
-The models are the byte context trees of ``partial_matching``. Their counts are summed over every labelled text, and
-scoring is one pass without a shuffle.
+The models are the byte context trees of ``partial_matching``. Their counts are summed over every labelled text and
+kept in a table. Scoring broadcasts a bounded shelf of them at a time, and is one pass per shelf without a shuffle.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medweave.llm.corpus import unused_name
-from medweave.llm.partial_matching import MAX_ORDER, ContextTree, code_lengths, gram_counts
+from medweave.llm.partial_matching import LABEL_BITS, MAX_ORDER, ContextTree, code_lengths, gram_counts
 from medweave.operators.skew import split_join
 from medweave.sources.scratch import materialize, release
+from medweave.sources.tables import load_table, save_table
 
 UNDETERMINED = "und"
 ORDER = 4
 MAX_ENTRIES = 100_000
-MAX_LANGUAGES = 512
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Contexts are ranked by how often they occur, in this many steps per doubling.
 _RANKS_PER_DOUBLING = 8
+# In a tree, an entry has a key and a cost, and at most one context with the same.
+_ENTRY_BYTES = 32
+_VERDICT = "struct<lang_pred string, score double, bits double>"
+_TABLE = "language_models"
 
 
 class LanguageModels(NamedTuple):
-    """The context tree of each language, in order of their names, and the length of their longest contexts."""
+    """``table(lang, keys, counts)`` with a row for each language, and the length of the longest contexts."""
 
-    trees: dict[str, ContextTree]
+    table: DataFrame
     order: int
 
-
-def _refuse_beyond(languages: int) -> None:
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"the texts are labelled with more than {MAX_LANGUAGES} languages")
+    def save(self, folder: str) -> Self:
+        """Store the models in a folder, to identify other corpora with, and return them as stored."""
+        stored = save_table(self.table.withColumn("order", F.lit(self.order)), folder, _TABLE)
+        return self._replace(table=stored.drop("order"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The models that ``save`` stored."""
+        stored = load_table(spark, folder, _TABLE)
+        return cls(stored.drop("order"), stored.agg(F.zeroifnull(F.max("order"))).first()[0])
+
+    def shelves(self, max_bytes: int = MAX_BROADCAST_BYTES) -> Iterator[dict[str, ContextTree]]:
+        """The trees in order of their languages' names, as many at a time as fit in ``max_bytes``, or else one."""
+        names, held = [], 0
+        for name, entries in self.table.select("lang", F.size("keys")).orderBy("lang").toLocalIterator():
+            if names and (held + entries) * _ENTRY_BYTES > max_bytes:
+                yield self._trees(names[0], names[-1])
+                names, held = [], 0
+            names.append(name)
+            held += entries
+        if names:
+            yield self._trees(names[0], names[-1])
+
+    def _trees(self, first: str, last: str) -> dict[str, ContextTree]:
+        rows = self.table.where(F.col("lang").between(first, last)).toArrow().sort_by("lang")
+        return {
+            name.as_py(): ContextTree.of(keys.values.to_numpy(), counts.values.to_numpy())
+            for name, keys, counts in zip(*rows.columns)
+        }
 
 
 def context_counts(labelled: DataFrame, order: int = ORDER) -> DataFrame:
@@ -45,9 +76,9 @@ def context_counts(labelled: DataFrame, order: int = ORDER) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        most = 2**LABEL_BITS
+        for batch in (whole.slice(first, most) for whole in batches for first in range(0, len(whole), most)):
             langs = batch["lang"].dictionary_encode()
-            _refuse_beyond(len(langs.dictionary))
             for grams, labels, counts in gram_counts(batch["text"].to_pylist(), langs.indices.to_numpy(), order):
                 yield pa.record_batch({"lang": langs.dictionary.take(labels), "gram": grams, "count": counts})
 
@@ -73,44 +104,66 @@ def _most_used(counts: DataFrame, max_entries: int) -> DataFrame:
 def fit_language_models(labelled: DataFrame, order: int = ORDER, max_entries: int = MAX_ENTRIES) -> LanguageModels:
     """Learn a model for each ``lang`` from every whole ``text`` that has it.
 
-    A tree keeps ``max_entries`` counts at most, or just its root, so its depth follows the evidence. With
-    ``MAX_LANGUAGES`` that bounds the broadcast, at 32 bytes an entry or less. Rows with a null language or a null or
-    empty text teach nothing, repeated rows count each time, other columns are ignored, and no rows give no models.
+    There may be any number of languages. A tree keeps ``max_entries`` counts at most, or just its root, so its depth
+    follows the evidence and its size is bounded. Rows with a null language or a null or empty text teach nothing,
+    repeated rows count each time, other columns are ignored, and no rows give no models.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     counts = materialize(context_counts(labelled, order))
-    _refuse_beyond(counts.select("lang").distinct().count())
     entries = _most_used(counts, max_entries).groupBy("lang").agg(F.collect_list(F.struct("key", "count")).alias("all"))
-    kept = entries.select("lang", "all.key", "all.count").toArrow().sort_by("lang")
+    table = materialize(entries.select("lang", "all.key", "all.count").toDF("lang", "keys", "counts"))
     release(counts)
-    trees = (ContextTree.of(*(cell.values.to_numpy() for cell in row)) for row in zip(kept["key"], kept["count"]))
-    return LanguageModels(dict(zip(kept["lang"].to_pylist(), trees)), order)
+    return LanguageModels(table, order)
+
+
+def _verdict(names: list[str], trees: Broadcast, order: int) -> Column:
+    """The best of some languages for a row's text, with its share among them and its bits; null without a letter."""
+
+    @F.arrow_udf(_VERDICT)
+    def identify(texts: pa.Array) -> pa.Array:
+        lengths = code_lengths(texts.fill_null(b"").to_pylist(), trees.value, order)
+        best, least = pa.array(names).take(lengths.argmin(axis=1)), lengths.min(axis=1)
+        columns = [best, 1 / np.exp2(least[:, None] - lengths).sum(axis=1), least]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits"])
+
+    return F.when(F.col("text").rlike(r"\p{L}"), identify(F.col("text").cast("binary")))
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def _combined(earlier: Column, later: Column) -> Column:
+    """The verdict among the languages of two verdicts. On a tie the earlier wins."""
+    bits = F.least(earlier["bits"], later["bits"])
+    best = F.when(later["bits"] < earlier["bits"], later["lang_pred"]).otherwise(earlier["lang_pred"])
+    one, other = (F.pow(2, bits - verdict["bits"]) / verdict["score"] for verdict in (earlier, later))
+    return F.struct(best, 1 / (one + other), bits).cast(_VERDICT)
+
+
+def identify_languages(
+    docs: DataFrame, models: LanguageModels, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and its ``bits_per_byte``, in place of any columns of those names.
 
     The score is the language's share of the probability that all models give the text. Many bits per byte show a text
     that is in none of the languages. On a tie the language with the least name wins. A text that is null or has no
     letter is ``und``, with a score of 0 and null bits, and so is every text if there are no models. Texts of any
     length are coded whole. Only the text is read, so repeated rows get the same result, and no rows give no rows.
-    """
-    names, order = pa.array(list(models.trees), pa.string()), models.order
-    trees = docs.sparkSession.sparkContext.broadcast(list(models.trees.values()))
-
-    @F.arrow_udf("lang_pred string, score double, bits double")
-    def identify(texts: pa.Array) -> pa.Array:
-        lengths = code_lengths(texts.fill_null(b"").to_pylist(), trees.value, order)
-        least = lengths.min(axis=1)
-        columns = [names.take(lengths.argmin(axis=1)), 1 / np.exp2(least[:, None] - lengths).sum(axis=1), least]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits"])
 
-    found = unused_name(docs, "_found")
-    judged = F.when(F.lit(bool(models.trees)) & F.col("text").rlike(r"\p{L}"), identify(F.col("text").cast("binary")))
+    Models beyond ``max_broadcast_bytes`` go out a shelf at a time, and the rows are stored between the shelves. That
+    bound does not change the result.
+    """
+    found, stored, trees = unused_name(docs, "_found"), [], None
+    judged = docs.withColumn(found, F.lit(None).cast(_VERDICT))
+    for number, shelf in enumerate(models.shelves(max_broadcast_bytes)):
+        if number:
+            stored.append(judged := materialize(judged))
+            release(*stored[:-1])
+            trees.destroy()
+        trees = docs.sparkSession.sparkContext.broadcast(list(shelf.values()))
+        verdict = _verdict(list(shelf), trees, models.order)
+        judged = judged.withColumn(found, _combined(F.col(found), verdict) if number else verdict)
     results = {
         "lang_pred": F.coalesce(f"{found}.lang_pred", F.lit(UNDETERMINED)),
         "score": F.zeroifnull(f"{found}.score"),
         "bits_per_byte": F.try_divide(f"{found}.bits", F.octet_length("text")),
     }
-    return docs.withColumn(found, judged).withColumns(results).drop(found)
+    return judged.withColumns(results).drop(found)

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 
 from medweave.llm import partial_matching
-from medweave.llm.language_id import fit_language_models, identify_languages
+from medweave.llm.language_id import LanguageModels, fit_language_models, identify_languages
 from medweave.llm.partial_matching import code_lengths
 from medweave.llm.queries import predicted_languages
-from tests.llm.support import as_data_folder, with_clashes
+from tests.llm.support import as_data_folder, prose, with_clashes
 from tests.support import assert_rows, physical_plan, rows_of, sample_dir, sample_rows
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -49,17 +49,18 @@ def plain_code_length(text, training, order):
 @pytest.mark.parametrize("order", [0, 2, 5])
 def test_code_lengths_equal_a_plain_coder_wherever_the_texts_are_cut(spark, monkeypatch, order):
     monkeypatch.setattr(partial_matching, "_BYTES_AT_ONCE", 50)
-    models = fit_language_models(spark.createDataFrame(LABELLED, SCHEMA), order)
+    (trees,) = fit_language_models(spark.createDataFrame(LABELLED, SCHEMA), order).shelves()
     mixed = said("zu", 78, 9) + "unseen\0" + said("ka", 79, 9)
     texts = [text.encode() for text in ("", "k", said("ka", 77, 60), mixed)]
-    training = [[text.encode() for _, text, own in LABELLED if own == lang] for lang in models.trees]
+    training = [[text.encode() for _, text, own in LABELLED if own == lang] for lang in trees]
     expected = [[plain_code_length(text, samples, order) for samples in training] for text in texts]
-    np.testing.assert_allclose(code_lengths(texts, list(models.trees.values()), order), expected, rtol=1e-12)
+    np.testing.assert_allclose(code_lengths(texts, list(trees.values()), order), expected, rtol=1e-12)
 
 
 @pytest.mark.parametrize("max_entries", [1, 60, 10_000])
 def test_a_bounded_tree_still_gives_all_next_bytes_a_probability_of_one(spark, max_entries):
-    trees = list(fit_language_models(spark.createDataFrame(LABELLED, SCHEMA), 4, max_entries).trees.values())
+    (shelf,) = fit_language_models(spark.createDataFrame(LABELLED, SCHEMA), 4, max_entries).shelves()
+    trees = list(shelf.values())
     assert all(len(tree.keys) <= max_entries or len(tree.contexts) == 1 for tree in trees)
     for start in b"", b"karo", b"xyzu":
         lengths = code_lengths([start + bytes(byte) for byte in [[], *zip(range(256))]], trees, 4)
@@ -80,16 +81,30 @@ def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
     assert set(rows_of(report, "lang_pred")) == {("ka",), ("zu",)}
 
 
-def test_odd_rows(spark):
+def test_hundreds_of_stored_languages_give_the_same_verdicts_a_shelf_at_a_time(spark, tmp_path):
+    labelled = [(n, prose(n, 12), f"lang{n}") for n in range(600)]
+    fit_language_models(spark.createDataFrame(labelled, SCHEMA), order=2).save(str(tmp_path))
+    models, limit = LanguageModels.load(spark, str(tmp_path)), 2**20
+    shelves = list(models.shelves(limit))
+    assert len(shelves) > 2 and [name for shelf in shelves for name in shelf] == sorted(row[2] for row in labelled)
+    assert all(sum(part.nbytes for tree in shelf.values() for part in tree) <= limit for shelf in shelves)
+    docs = spark.createDataFrame(labelled[::40] + [(-n, prose(1_000 + n, 1), None) for n in range(1, 20)], SCHEMA)
+    at_once = identify_languages(docs, models).collect()
+    assert all(row.lang in (None, row.lang_pred) for row in at_once) and min(row.score for row in at_once) < 0.5
+    assert_rows(identify_languages(docs, models, limit), at_once)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [2**20, 1])
+def test_odd_rows(spark, max_broadcast_bytes):
     twins = [(doc_id, text, "zz") for doc_id, text, lang in LABELLED if lang == "zu"]
     unusable = [(20, None, "null"), (21, "", "empty"), (22, "karo", None)]
     models = fit_language_models(with_clashes(spark.createDataFrame(LABELLED + twins + unusable, SCHEMA)))
-    assert list(models.trees) == ["ka", "zu", "zz"]
+    assert list(map(list, models.shelves())) == [["ka", "zu", "zz"]]
     cases = [(1, None, "und", 0.0), (2, "", "und", 0.0), (3, "12 😀 -", "und", 0.0)]
     cases += [(None, said("zu", 1, 99), "zu", 0.5), *[(5, said("ka", 4, 99), "ka", 1.0)] * 2]
     cases += [(4, said("zu", 2, 1_000_000) + said("ka", 3, 4_000_000), "ka", 1.0)]
     docs = with_clashes(spark.createDataFrame([(*case[:2], None) for case in cases], SCHEMA))
-    found = identify_languages(docs, models).select("doc_id", "lang_pred", "score", "_found")
+    found = identify_languages(docs, models, max_broadcast_bytes).select("doc_id", "lang_pred", "score", "_found")
     assert_rows(found, [(doc_id, *result, "extra") for doc_id, _, *result in cases])
 
 
