@@ -18,7 +18,7 @@ from medweave.functions.generic import quotient
 from medweave.functions.text import sha256
 from medweave.llm.merkle_tree import TOP, Multiproof, Place, height, missing_places, parent_digest
 from medweave.operators.ordered import number_rows
-from medweave.operators.skew import split_join, spread, union_all
+from medweave.operators.skew import split_join, spread, tagged_union, union_all
 from medweave.sources.scratch import materialize, release
 from medweave.sources.tables import load_table, save_table
 
@@ -177,3 +177,16 @@ def audit(
     folded_root = folded(F.col("presented"), F.col("proof")).alias("folded_root")
     judged = rows.select("doc_id", "leaf", *_PROOF.names, folded_root)
     return judged.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
+
+
+def discrepancies(docs: DataFrame, manifest: Manifest, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """``(doc_id, leaf, in_manifest, in_copy)`` for each leaf that a copy has more or less often than the manifest.
+
+    A proof shows only that a row belongs, so a copy that has lost or repeated rows passes its ``audit``. This has no
+    rows exactly if the copy is the whole corpus. An altered row gives two, its old leaf and its new. A null id counts
+    like any other, texts of any length are hashed whole, and other columns are ignored. An empty copy lacks every leaf.
+    """
+    sides = {True: manifest.leaves, False: docs.select("doc_id", leaf_digest(fields).alias("leaf"))}
+    counts = F.count_if("listed").alias("in_manifest"), F.count_if(~F.col("listed")).alias("in_copy")
+    counted = tagged_union(sides, "listed", "doc_id", "leaf").groupBy("doc_id", "leaf").agg(*counts)
+    return counted.where("in_manifest != in_copy")

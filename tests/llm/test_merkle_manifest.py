@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from medweave.llm.merkle_manifest import Manifest, audit, build_manifest, folded, with_proofs
+from medweave.llm.merkle_manifest import Manifest, audit, build_manifest, discrepancies, folded, with_proofs
 from medweave.llm.merkle_tree import TOP, missing_places
 from medweave.llm.queries import audit_report
 from tests.llm.support import DOCUMENTS, prose, with_clashes
@@ -101,7 +101,24 @@ def test_odd_rows(spark):
     assert_rows(judged.select("doc_id", "verified", F.isnotnull("proof")), expected)
 
 
+def test_lost_and_repeated_rows_pass_the_audit_but_are_discrepancies(spark):
+    def copy_of(some):
+        return with_clashes(spark.createDataFrame(some, DOCUMENTS))
+
+    lost, repeated = (None, None, None, None, None), (2, "", "en", "x", 0)
+    twice, long = (3, "a", "de", "x", 1), (4, prose(1, 200_000), "en", "x", 1)
+    manifest = build_manifest(copy_of(rows := [lost, repeated, twice, twice, long]))
+    assert_rows(discrepancies(copy_of(rows[::-1]), manifest), [])
+    assert_rows(audit(copy_of([repeated, repeated, twice]), manifest).select("verified"), [(True,)] * 3)
+    altered = (4, f"{long[1]}.", *long[2:])
+    counts = {lost: (1, 0), repeated: (1, 2), twice: (2, 1), long: (1, 0), altered: (0, 1)}
+    found = discrepancies(copy_of([repeated, repeated, twice, altered]), manifest)
+    assert_rows(found, [(row[0], leaf_of(*row), *both) for row, both in counts.items()])
+    assert discrepancies(copy_of([]), manifest).count() == len(set(rows))
+
+
 def test_no_rows_give_no_root_and_no_rows(spark):
     nothing = spark.createDataFrame([], DOCUMENTS)
     manifest = build_manifest(nothing)
     assert manifest.root() is None and rows_of(audit(nothing, manifest)) == []
+    assert_rows(discrepancies(nothing, manifest), [])
