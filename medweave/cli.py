@@ -90,6 +90,7 @@ _OPTIONS = {
     "--set": {"type": _override, "action": "append", "default": [], "metavar": "KEYWORD=VALUE"},
     "--keyword": {"type": _keyword, "action": "append", "default": [], "help": "one more to save, as KVP:00180060:DS"},
     "--digits": {"type": int, "default": DEFAULT_DIGITS, "help": "hex digits that name a shard"},
+    "--files-per-shard": {"type": float, "help": "take one more digit at this many; inf for never"},
     "--single": {"action": "store_true", "help": "write one document, graph.json, in place of shards"},
     "--receipts": {"help": "Parquet table of each file's file_path, received_at and arrival_id"},
     "--address": {"required": True, "help": "the receiver's host"},
@@ -154,7 +155,7 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _shard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Have new files in a folder of documents or texts go into shards, which many tasks can list."""
-    print(16 ** shard_folder(spark, args.source, args.digits), "shards")
+    print(16 ** shard_folder(spark, args.source, args.digits, args.files_per_shard), "shards")
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -279,7 +280,7 @@ _COMMANDS = {
     "update-graph": (_update_graph, "--source --mined --output"),
     "update-folders": (_update_folders, "--source --output"),
     "index": (_index, "--source"),
-    "shard": (_shard, "--source --digits"),
+    "shard": (_shard, "--source --digits --files-per-shard"),
     "inventory": (_inventory, "--store"),
     "export-graph": (_export_graph, "--source --single --output"),
     "refresh": (_refresh, f"{_FETCHING} --tools --snapshots"),

@@ -99,7 +99,8 @@ def export_texts(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write a text file for each readable document in the store, in shards; return the files."""
     folder = output or scratch_folder(spark)
     shard_folder(spark, folder)
-    documents.write_texts(extracted_texts(spark, data_dir).where(in_document_folder(F.col("object_name"))), folder)
+    conversions = extracted_texts(spark, data_dir).where(in_document_folder(F.col("object_name")))
+    documents.write_texts(materialize(conversions), folder)
     return documents.scan_texts(spark, folder).drop("fault")
 
 

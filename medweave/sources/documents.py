@@ -12,13 +12,13 @@ from medweave.operators.collection import collected_ids
 from medweave.operators.skew import keep_greatest, spread
 from medweave.sources.files import as_text, is_present, read_files, write_files, writing_files
 from medweave.sources.manifest import current_files
-from medweave.sources.scratch import materialize
-from medweave.sources.shards import shard_digits, sharded_path
+from medweave.sources.scratch import materialize_counted
+from medweave.sources.shards import make_room, possible_paths, sharded_path
 
 
-def _new_place(spark: SparkSession, store: str) -> Column:
-    """Where the store puts a document called ``object_name``."""
-    return sharded_path(F.col("object_name"), shard_digits(spark, f"{store}/{DOCUMENT_FOLDER}"))
+def _places(spark: SparkSession, store: str) -> list[Column]:
+    """Where the store puts a document called ``object_name``, and then wherever it once did."""
+    return possible_paths(spark, f"{store}/{DOCUMENT_FOLDER}", F.col("object_name"))
 
 
 def list_documents(spark: SparkSession, store: str, folder: str = DOCUMENT_FOLDER, keep: bool = False) -> DataFrame:
@@ -39,7 +39,7 @@ def stored_document_ids(spark: SparkSession, store: str) -> DataFrame:
 def already_stored(names: DataFrame, store: str) -> DataFrame:
     """Those rows whose ``object_name`` the store has now. Each is looked up, so the store is not listed."""
     spark = names.sparkSession
-    places = F.explode(F.array_distinct(F.array(_new_place(spark, store), "object_name")))
+    places = F.explode(F.array(*_places(spark, store)))
     looked_up = spread(names, "object_name").withColumn("place", places)
     return looked_up.where(is_present(spark, store, F.col("place"))).drop("place").distinct()
 
@@ -47,8 +47,7 @@ def already_stored(names: DataFrame, store: str) -> DataFrame:
 def read_documents(names: DataFrame, store: str) -> DataFrame:
     """Add the ``body`` of each ``object_name``: from its ``file_path`` if the row has one, else wherever it lies."""
     known = F.col("file_path") if "file_path" in names.columns else F.lit(None)
-    in_shard = _new_place(names.sparkSession, store)
-    places = {"first_place": F.coalesce(known, in_shard), "second_place": F.coalesce(known, "object_name")}
+    places = {f"place_{n}": F.coalesce(known, place) for n, place in enumerate(_places(names.sparkSession, store))}
     return read_files(names.withColumns(places), store, *places).drop("file_path", *places)
 
 
@@ -63,9 +62,9 @@ def write_documents(responses: DataFrame, store: str, *copies: str) -> DataFrame
     In place of ``body`` the log has ``object_name`` and ``stored_bytes``, both null unless the outcome is
     ``ok``. Bodies are written as they pass, without a shuffle, so a stopped job keeps what it has stored.
     Of two bodies with one name the later replaces the earlier. The columns ``copies`` may name further
-    places in the store for an accepted body.
+    places in the store for an accepted body. A batch that fills the store's shards widens them for the next.
     """
-    accepted = F.col("outcome") == "ok"
+    spark, accepted = responses.sparkSession, F.col("outcome") == "ok"
     named = responses.withColumns(
         {
             "object_name": F.when(accepted, object_name_for(F.col("url"))),
@@ -73,20 +72,28 @@ def write_documents(responses: DataFrame, store: str, *copies: str) -> DataFrame
         }
         | {name: F.when(accepted, F.col(name)) for name in copies}
     )
-    placed = named.withColumn("place", _new_place(responses.sparkSession, store))
-    return materialize(writing_files(placed, store, "place", *copies).drop("place"))
+    placed = named.withColumn("place", _places(spark, store)[0])
+    log, written = materialize_counted(writing_files(placed, store, "place", *copies).drop("place"), accepted)
+    make_room(spark, f"{store}/{DOCUMENT_FOLDER}", written)
+    return log
 
 
-def write_texts(conversions: DataFrame, folder: str) -> None:
-    """Write each successful conversion's ``text`` to the file ``text_name`` in ``folder``, and update its manifest.
+def add_texts(conversions: DataFrame, folder: str) -> None:
+    """Write each successful conversion's ``text`` to the file ``text_name`` in ``folder``, in shards if they are many.
 
-    Where documents differ only in their ending and so share a text name, the last by name wins.
+    Where documents differ only in their ending and so share a text name, the last by name wins. ``conversions`` is
+    read twice, so give a stored table.
     """
-    spark = conversions.sparkSession
     texts = conversions.where("ok").select("text_name", "object_name", F.col("text").alias("body"))
+    digits = make_room(conversions.sparkSession, folder, texts.count())
     files = spread(keep_greatest(texts, "text_name", "object_name"), "text_name")
-    write_files(files.withColumn("file_path", sharded_path(F.col("text_name"), shard_digits(spark, folder))), folder)
-    current_files(spark, folder, keep=True)
+    write_files(files.withColumn("file_path", sharded_path(F.col("text_name"), digits)), folder)
+
+
+def write_texts(conversions: DataFrame, folder: str) -> None:
+    """``add_texts``, and update the folder's manifest."""
+    add_texts(conversions, folder)
+    current_files(conversions.sparkSession, folder, keep=True)
 
 
 def scan_texts(spark: SparkSession, folder: str) -> DataFrame:

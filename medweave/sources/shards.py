@@ -3,8 +3,15 @@
 Only one task can list a folder. A sharded one has each file in a subfolder named for the first digits of the hash of
 its name: ``raw/K200001.pdf`` lies at ``raw/shard=3f/K200001.pdf``. Files are known by their names without that part,
 so a folder may hold both kinds, and other tools may go on adding theirs at the top.
+
+A folder starts flat, and takes one more digit whenever it has filled its shards. No file is ever moved, so shards of
+several widths lie side by side, and of two copies of a name the one with more digits is the later.
 """
 
+import json
+from collections.abc import Sequence
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,28 +21,65 @@ from medweave.sources.files import Folder
 from medweave.sources.listing import RECORDS
 from medweave.sources.paths import full_uri
 
-# Each digit gives sixteen times as many shards. Choose them so that a shard has at most some ten thousand files.
+# Each digit gives sixteen times as many shards.
 DEFAULT_DIGITS, MAX_DIGITS = 2, 4
+FILES_PER_SHARD = 10_000
+
+_RECORD = f"{RECORDS}/sharding"
+
+
+class Sharding(NamedTuple):
+    """The digits that a folder's shards have had, the present first, and the ``files`` written since they changed."""
+
+    widths: Sequence[int] = (0,)
+    files: int = 0
+    files_per_shard: float = FILES_PER_SHARD
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> Self:
+        """What a folder has on record. One that is missing or has no record is flat."""
+        files = Folder(full_uri(spark, folder))
+        return cls(**json.loads(files.read(_RECORD))) if files.holds(_RECORD) else cls()
 
-_DIGITS_RECORD = f"{RECORDS}/shard_digits"
+    def record(self, spark: SparkSession, folder: str) -> int:
+        """Make this the folder's sharding, and return its present digits."""
+        Folder(full_uri(spark, folder)).write(_RECORD, json.dumps(self._asdict()).encode())
+        return self.widths[0]
+
+    def widened(self, digits: int) -> Self:
+        """With new, empty shards of that many digits, unless it has as many already."""
+        return self._replace(widths=(digits, *self.widths), files=0) if digits > self.widths[0] else self
 
 
 def shard_digits(spark: SparkSession, folder: str) -> int:
-    """How many digits name a folder's shards; 0 if it is flat or missing."""
-    files = Folder(full_uri(spark, folder))
-    return int(files.read(_DIGITS_RECORD)) if files.holds(_DIGITS_RECORD) else 0
+    """How many digits name the shards that a folder's new files go to; 0 if it is flat or missing."""
+    return Sharding.of(spark, folder).widths[0]
 
 
-def shard_folder(spark: SparkSession, folder: str, digits: int = DEFAULT_DIGITS) -> int:
+def shard_folder(
+    spark: SparkSession, folder: str, digits: int = DEFAULT_DIGITS, files_per_shard: float | None = None
+) -> int:
     """Have all files that are written to a folder from now on go into shards, and return its ``shard_digits``.
 
-    No file is moved, so a folder that has shards already keeps their number.
+    A folder that has shards already keeps them until they have ``files_per_shard`` files each. With infinitely many
+    it keeps them for ever, so those and no digits keep a folder flat, for tools that need that.
     """
-    if not 1 <= digits <= MAX_DIGITS:
-        raise ValueError(f"shards are named by 1 to {MAX_DIGITS} digits")
-    if not (held := shard_digits(spark, folder)):
-        Folder(full_uri(spark, folder)).write(_DIGITS_RECORD, str(digits).encode())
-    return held or digits
+    if not 0 <= digits <= MAX_DIGITS:
+        raise ValueError(f"shards are named by at most {MAX_DIGITS} digits")
+    held = Sharding.of(spark, folder)
+    chosen = held.widened(held.widths[0] or digits)._replace(files_per_shard=files_per_shard or held.files_per_shard)
+    return chosen.record(spark, folder)
+
+
+def make_room(spark: SparkSession, folder: str, files: int) -> int:
+    """Count a batch of files in, widen the shards if it would overfill them, and return the ``shard_digits``.
+
+    The folder is not listed, so this costs the same however large it is. There must be one writer at a time.
+    """
+    held = Sharding.of(spark, folder)
+    fitting = (digits for digits in range(MAX_DIGITS) if held.files + files <= held.files_per_shard * 16**digits)
+    roomy = held.widened(next(fitting, MAX_DIGITS))
+    return roomy._replace(files=roomy.files + files).record(spark, folder) if files else held.widths[0]
 
 
 def shard_like(spark: SparkSession, folder: str, model: str) -> None:
@@ -52,7 +96,12 @@ def sharded_path(name: Column, digits: int) -> Column:
     return F.when(name.isNotNull(), in_folder(folder_of(name), shard))
 
 
+def possible_paths(spark: SparkSession, folder: str, name: Column) -> list[Column]:
+    """The ``sharded_path`` of a name at each width that a folder has had. The first that has a file counts."""
+    return [sharded_path(name, digits) for digits in Sharding.of(spark, folder).widths]
+
+
 def named_files(files: DataFrame) -> DataFrame:
-    """A listing with each file's ``name``, each once. A copy in a shard counts before one at the top."""
+    """A listing with each file's ``name``, each once. Of several copies, the one with the most digits counts."""
     name = F.regexp_replace("file_path", rf"(?<![^/])shard=[0-9a-f]{{1,{MAX_DIGITS}}}/(?=[^/]+\z)", "")
     return keep_greatest(files.withColumn("name", name), "name", F.length("file_path"), "file_path")

@@ -1,5 +1,6 @@
 """Shards, manifests and the inventory of the document store. All files are made up for the tests."""
 
+import math
 import os
 from pathlib import Path
 
@@ -19,12 +20,13 @@ from medweave.sources.documents import (
     scan_texts,
     stored_document_ids,
     write_documents,
+    write_texts,
 )
 from medweave.sources.listing import files_among, open_folders, open_trees, tree_entries
 from medweave.sources.manifest import current_files
 from medweave.sources.pdf_tools import PLAIN_TOOLS
 from medweave.sources.scratch import materialize
-from medweave.sources.shards import shard_folder
+from medweave.sources.shards import FILES_PER_SHARD, MAX_DIGITS, make_room, shard_digits, shard_folder
 from medweave.sources.tables import load_table
 from medweave.sources.timing_logs import scan_timings
 from medweave.sources.web import Response
@@ -53,6 +55,38 @@ def test_many_tasks_list_a_sharded_store_and_its_flat_files_still_count(spark, t
     assert rows_of(read_documents(names, store), "body", "fault") == [(b"\0", None), (b"flat", None), (None, "missing")]
 
 
+def test_a_growing_store_widens_its_shards_and_still_finds_the_last_copy_of_every_name(spark, tmp_path):
+    store, bodies, digits = str(tmp_path), {}, []
+    shard_folder(spark, f"{store}/raw", 0, files_per_shard=4)
+    for batch, size in enumerate([5, 70, 30]):
+        bodies |= (new := {f"K{batch}-{n}.pdf": b"" for n in range(size)} | {"again.pdf": bytes([batch])})
+        store_documents(spark, store, new)
+        digits.append(shard_digits(spark, f"{store}/raw"))
+    assert digits == [1, 2, 2]
+    assert [len(list(tmp_path.glob(f"raw/{shard}*.pdf"))) for shard in ("", "shard=?/", "shard=??/")] == [6, 71, 31]
+    expected = [(f"raw/{name}", body, None) for name, body in bodies.items()]
+    assert_rows(scan_documents(spark, store), expected)
+    names = spark.createDataFrame([(f"raw/{name}",) for name in [*bodies, "never.pdf"]], "object_name string")
+    assert_rows(already_stored(names, store), [row[:1] for row in expected])
+    assert_rows(read_documents(names, store), [*expected, ("raw/never.pdf", None, "missing")])
+
+
+def test_a_folder_takes_as_many_digits_as_its_files_need_unless_it_is_kept_flat(spark, tmp_path):
+    growing, flat = str(tmp_path / "growing"), str(tmp_path / "flat")
+    assert make_room(spark, growing, 0) == 0 and not os.path.exists(growing)
+    batches = [FILES_PER_SHARD, 1, 300 * FILES_PER_SHARD, 1, 10**12]
+    assert [make_room(spark, growing, files) for files in batches] == [0, 1, 3, 3, MAX_DIGITS]
+    assert shard_folder(spark, flat, 0, math.inf) == make_room(spark, flat, 10**12) == 0
+
+
+def test_a_large_batch_of_texts_is_sharded_before_it_is_written(spark, tmp_path):
+    shard_folder(spark, str(tmp_path), 0, files_per_shard=10)
+    columns = "true AS ok", "id AS object_name", "concat(id, '.txt') AS text_name", "string(id) AS text"
+    write_texts(spark.range(100).selectExpr(*columns), str(tmp_path))
+    assert len(list(tmp_path.glob("shard=?/*.txt"))) == 100
+    assert_rows(scan_texts(spark, str(tmp_path)), [(f"{n}.txt", str(n), None) for n in range(100)])
+
+
 def test_one_task_only_names_the_files_of_a_flat_folder_and_all_tasks_describe_them(spark, tmp_path):
     folder = make_files(tmp_path, {f"K{n}.pdf": "x" * n for n in range(200)})
     named = materialize(open_folders(spark.createDataFrame([("", "closed")], "file_path string, kind string"), folder))
