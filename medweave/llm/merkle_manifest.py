@@ -33,7 +33,7 @@ _PROOF = pa.schema({"subroot": pa.string(), "root": pa.string(), "proof": pa.lis
 
 
 class Manifest(NamedTuple):
-    """``leaves(doc_id, leaf, tree, index, size, trees)`` and ``nodes(tree, level, index, size, digest)``.
+    """``leaves(doc_id, lang, leaf, tree, index, size, trees)`` and ``nodes(tree, level, index, size, digest)``.
 
     ``size`` is the number of leaves in a tree, and ``trees`` that of the languages.
     """
@@ -87,21 +87,19 @@ def _trees(leaves: DataFrame, tallest: int, levels_at_once: int) -> DataFrame:
     return union_all(stages)
 
 
-def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, levels_at_once: int = LEVELS_AT_ONCE) -> Manifest:
-    """The manifest in which every row of ``docs`` is a leaf, under its ``lang`` and in order of ``doc_id``.
+def _hashed(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return docs.select("doc_id", "lang", leaf_digest(fields).alias("leaf"))
 
-    Null languages and ids come first, and rows with the same id go by their digests. Repeated rows are leaves of their
-    own. A null field differs from an empty one, and texts of any length are hashed whole. Columns other than
-    ``fields`` are ignored, and no rows give a manifest without leaves or a root.
-    """
-    hashed = materialize(docs.select("doc_id", "lang", leaf_digest(fields).alias("leaf")))
+
+def _manifest_of(hashed: DataFrame, levels_at_once: int) -> Manifest:
+    hashed = materialize(hashed)
     ordered = number_rows(hashed, "lang", "doc_id", "leaf")
     spans = ordered.groupBy("lang").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     languages = number_rows(spans, "first").withColumnRenamed("position", "tree")
     trees, largest = languages.agg(F.count("*"), F.max("size")).first()
     index, count = F.col("position") - F.col("first"), F.lit(trees).cast("long")
     placed = split_join(ordered, languages, "lang").withColumns({"index": index, "trees": count})
-    leaves = materialize(placed.select("doc_id", "leaf", "tree", "index", "size", "trees"))
+    leaves = materialize(placed.select(*hashed.columns, "tree", "index", "size", "trees"))
     release(hashed)
 
     nodes = _trees(leaves.withColumnRenamed("leaf", "digest"), height(largest or 1), levels_at_once)
@@ -110,6 +108,34 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, levels_at_on
     return Manifest(leaves, nodes.unionByName(top))
 
 
+def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, levels_at_once: int = LEVELS_AT_ONCE) -> Manifest:
+    """The manifest in which every row of ``docs`` is a leaf, under its ``lang`` and in order of ``doc_id``.
+
+    Null languages and ids come first, and rows with the same id go by their digests. Repeated rows are leaves of their
+    own. A null field differs from an empty one, and texts of any length are hashed whole. Columns other than
+    ``fields`` are ignored, and no rows give a manifest without leaves or a root.
+    """
+    return _manifest_of(_hashed(docs, fields), levels_at_once)
+
+
+def revise_manifest(
+    manifest: Manifest,
+    changed: DataFrame,
+    withdrawn: DataFrame,
+    fields: Sequence[str] = FIELDS,
+    levels_at_once: int = LEVELS_AT_ONCE,
+) -> Manifest:
+    """The manifest of the next release of a corpus, without reading any text that has stayed the same.
+
+    All leaves whose ``doc_id`` is in ``changed`` or ``withdrawn`` go, and every row of ``changed`` becomes a leaf as in
+    ``build_manifest``, whose result for the revised corpus this equals. ``fields`` must be those of the old manifest.
+    A null id counts like any other, an id that the manifest lacks withdraws nothing, and no changes keep the root.
+    """
+    gone = union_all(rows.select("doc_id") for rows in (changed, withdrawn)).distinct()
+    staying = split_join(manifest.leaves.select("doc_id", "lang", "leaf"), gone, "doc_id", "left_anti")
+    return _manifest_of(staying.unionByName(_hashed(changed, fields)), levels_at_once)
+
+
 def _held(leaves: pa.Table) -> tuple[dict[Place, str], dict[int, int]]:
     """A partition's leaves by place, and the sizes of their trees."""
     trees, indexes, digests, sizes = (leaves[name].to_pylist() for name in ("tree", "index", "leaf", "size"))
@@ -186,7 +212,7 @@ def discrepancies(docs: DataFrame, manifest: Manifest, fields: Sequence[str] = F
     rows exactly if the copy is the whole corpus. An altered row gives two, its old leaf and its new. A null id counts
     like any other, texts of any length are hashed whole, and other columns are ignored. An empty copy lacks every leaf.
     """
-    sides = {True: manifest.leaves, False: docs.select("doc_id", leaf_digest(fields).alias("leaf"))}
+    sides = {True: manifest.leaves, False: _hashed(docs, fields)}
     counts = F.count_if("listed").alias("in_manifest"), F.count_if(~F.col("listed")).alias("in_copy")
     counted = tagged_union(sides, "listed", "doc_id", "leaf").groupBy("doc_id", "leaf").agg(*counts)
     return counted.where("in_manifest != in_copy")

@@ -7,7 +7,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from medweave.llm.merkle_manifest import Manifest, audit, build_manifest, discrepancies, folded, with_proofs
+from medweave.llm.merkle_manifest import (
+    Manifest,
+    audit,
+    build_manifest,
+    discrepancies,
+    folded,
+    revise_manifest,
+    with_proofs,
+)
 from medweave.llm.merkle_tree import TOP, missing_places
 from medweave.llm.queries import audit_report
 from tests.llm.support import DOCUMENTS, prose, with_clashes
@@ -117,6 +125,21 @@ def test_lost_and_repeated_rows_pass_the_audit_but_are_discrepancies(spark):
     assert discrepancies(copy_of([]), manifest).count() == len(set(rows))
 
 
+def test_a_revised_manifest_equals_that_of_the_revised_corpus(spark):
+    def docs_of(some):
+        return with_clashes(spark.createDataFrame(some, DOCUMENTS))
+
+    staying, twice = corpus([3, 0, 9]), (1_002, "", "new", None, 0)
+    withdrawn = [(None, None, "gone", None, None), *[(1_000, "a", "zh", "x", 1)] * 2]
+    changed = [(1_001, prose(1, 200_000), None, "x", 1), twice, twice]
+    old = build_manifest(docs_of([*staying, *withdrawn, (1_001, "b", "zh", "x", 1)]))
+    revised = revise_manifest(old, docs_of(changed), docs_of([*withdrawn, (1_003, None, None, None, None)]))
+    rows = staying + changed
+    found = audit(docs_of(rows), revised).select("doc_id", "leaf", "subroot", "root", "verified")
+    assert_rows(found, [(*row[:4], True) for row in brute_force(rows, tuple)])
+    assert revise_manifest(old, docs_of([]), docs_of([])).root() == old.root() != revised.root()
+
+
 def test_no_rows_give_no_root_and_no_rows(spark):
     nothing = spark.createDataFrame([], DOCUMENTS)
     manifest = build_manifest(nothing)
