@@ -14,7 +14,7 @@ from medweave.functions.documents import PUBLIC_SITE
 from medweave.functions.draws import cycle
 from medweave.jobs.archive import Archive
 from medweave.jobs.dicom_files import export_instances, load_instances
-from medweave.jobs.documents import convert_documents, download_documents, mine_citations
+from medweave.jobs.documents import convert_changed_documents, convert_documents, download_documents, mine_citations
 from medweave.jobs.exam_files import save_exam_files
 from medweave.jobs.graph_folders import update_folders
 from medweave.jobs.inventory import sync_inventory
@@ -79,6 +79,7 @@ _OPTIONS = {
     "--parallelism": {"type": int, "default": DEFAULT_PARALLELISM, "help": "requests in flight at once"},
     "--tools": {"choices": _TOOLS, "default": "installed", "help": "what reads the PDFs"},
     "--dry-run": {"action": argparse.BooleanOptionalAction, "default": True, "help": "only count the work"},
+    "--changed": {"action": "store_true", "help": "skip the documents that an earlier such run has converted"},
     "--count": {"type": int, "default": 1, "help": "how many to generate"},
     "--num-images": {"type": int, "default": synthetic.DEFAULT_EXAM_SIZE, "help": "images per exam"},
     "--requests": {"help": "Parquet table of exam requests, in place of a count of like exams"},
@@ -98,6 +99,7 @@ _OPTIONS = {
     "--pdu-size": {"type": int, "default": Receiver().pdu_size, "help": "bytes in a network chunk"},
     "--timeout": {"type": float, "default": Receiver().timeout, "help": "seconds to wait for the receiver"},
     "--associations": {"type": int, "default": DEFAULT_ASSOCIATIONS, "help": "sends under way at once"},
+    "--resume": {"action": "store_true", "help": "skip the instances that the output's log shows as stored"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -128,7 +130,8 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of documents into text files."""
-    result = convert_documents(spark, args.source, args.output, dry_run=args.dry_run, tools=_TOOLS[args.tools])
+    convert = convert_changed_documents if args.changed else convert_documents
+    result = convert(spark, args.source, args.output, dry_run=args.dry_run, tools=_TOOLS[args.tools])
     _print_rows(result if args.dry_run else _tally(result, "route", "ok"))
 
 
@@ -242,7 +245,8 @@ def _export_dicom(spark: SparkSession, args: argparse.Namespace) -> None:
 def _send(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a table of instances, or an archive, to a receiver and log how long each took."""
     receiver = Receiver(args.address, args.port, args.pdu_size, args.timeout)
-    sent = send_instances(_instances(spark, args), args.output, receiver, parallelism=args.associations)
+    instances = _instances(spark, args)
+    sent = send_instances(instances, args.output, receiver, parallelism=args.associations, resume=args.resume)
     _print_rows(_tally(sent, "outcome"))
 
 
@@ -275,7 +279,7 @@ _GENERATING = "--count --images --image --seed --uid-root --set --output"
 _COMMANDS = {
     "load-registry": (_load_registry, "--releases --output"),
     "download": (_download, _FETCHING),
-    "convert": (_convert, "--source --output --tools --dry-run"),
+    "convert": (_convert, "--source --output --tools --changed --dry-run"),
     "mine": (_mine, "--source --output"),
     "update-graph": (_update_graph, "--source --mined --output"),
     "update-folders": (_update_folders, "--source --output"),
@@ -290,7 +294,7 @@ _COMMANDS = {
     "generate-exams": (_generate_exams, f"{_GENERATING} --num-images --requests"),
     "save-exams": (_save_exams, f"{_GENERATING} --num-images --requests --keyword"),
     "export-dicom": (_export_dicom, "--source --archive --keyword --output"),
-    "send": (_send, "--source --archive --address --port --pdu-size --timeout --associations --output"),
+    "send": (_send, "--source --archive --address --port --pdu-size --timeout --associations --resume --output"),
     "archive-files": (_archive_files, "--source --receipts --output"),
     "restore-files": (_restore_files, "--source --output"),
     "load-dicom": (_load_dicom, "--source --output"),

@@ -6,20 +6,32 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medweave.functions.documents import PUBLIC_SITE, device_id_from_path, device_ids
+from medweave.functions.documents import PUBLIC_SITE, device_id_from_path, device_ids, text_name
 from medweave.operators.collection import classify_responses, collected_ids, plan_downloads, work_counts
 from medweave.operators.conversion import extract_text
 from medweave.operators.registry import DEFAULT_SINCE
-from medweave.sources.documents import list_documents, read_documents, scan_texts, write_documents, write_texts
+from medweave.operators.skew import task_count
+from medweave.sources.documents import (
+    add_texts,
+    list_documents,
+    read_documents,
+    scan_texts,
+    write_documents,
+    write_texts,
+)
 from medweave.sources.edge_lists import scan_edge_list, write_edge_list
+from medweave.sources.files import read_files
+from medweave.sources.ledger import Ledger
+from medweave.sources.listing import RECORDS, list_files
+from medweave.sources.manifest import current_files
 from medweave.sources.paths import require
 from medweave.sources.pdf_tools import INSTALLED_TOOLS, PdfTools
 from medweave.sources.registry import scan_registry
 from medweave.sources.scratch import materialize, release
-from medweave.sources.shards import shard_like
+from medweave.sources.shards import named_files, shard_like
 from medweave.sources.side_by_side import side_by_side
 from medweave.sources.tables import save_table
-from medweave.sources.waves import CALLS_PER_TASK
+from medweave.sources.waves import CALLS_PER_TASK, in_waves
 from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get
 
 
@@ -60,6 +72,17 @@ def download_documents(
     return log.select("url", "outcome", "object_name", "stored_bytes")
 
 
+def _conversion_count(documents: DataFrame) -> DataFrame:
+    return documents.agg(F.lit("to_convert").alias("metric"), F.count("*").alias("n"))
+
+
+def _save_conversions(conversions: DataFrame, destination: str) -> DataFrame:
+    """Store the conversions and set aside the files that could not be read. Returns them without the reasons."""
+    stored = save_table(conversions, destination, "conversions")
+    save_table(stored.select("object_name", "fault").dropna(), destination, "quarantine")
+    return stored.drop("error", "fault")
+
+
 def convert_documents(
     spark: SparkSession,
     source: str,
@@ -81,14 +104,57 @@ def convert_documents(
     store = store or "."
     listing = list_documents(spark, store, folder)
     if dry_run:
-        return listing.agg(F.lit("to_convert").alias("metric"), F.count("*").alias("n"))
+        return _conversion_count(listing)
     if probes is not None:
         listing = listing.join(probes.select("object_name", "probe_code", "font_count"), "object_name", "left")
     shard_like(spark, destination, source)
-    conversions = save_table(extract_text(read_documents(listing, store), tools), destination, "conversions")
-    save_table(conversions.select("object_name", "fault").dropna(), destination, "quarantine")
+    conversions = _save_conversions(extract_text(read_documents(listing, store), tools), destination)
     write_texts(conversions, destination)
-    return conversions.drop("error", "fault")
+    return conversions
+
+
+def _to_convert(spark: SparkSession, source: str, destination: str, ledger: Ledger) -> DataFrame:
+    """The stamped documents that are not done or have no text, and all that share their ``text_name``."""
+    name = F.col("name")
+    documents = ledger.stamped(named_files(list_files(spark, source)).where(~name.contains("/")))
+    documents = documents.withColumn("text_name", text_name(name))
+    texts = current_files(spark, destination).where("fault IS NULL").select(name.alias("text_name"))
+    settled = documents.groupBy("text_name").agg(F.bool_and("done").alias("done")).where("done")
+    return documents.join(settled.join(texts, "text_name", "left_semi"), "text_name", "left_anti")
+
+
+def convert_changed_documents(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    *,
+    dry_run: bool = True,
+    tools: PdfTools = INSTALLED_TOOLS,
+    calls_per_task: int = CALLS_PER_TASK,
+) -> DataFrame:
+    """Leave the same texts as ``convert_documents``, but open only the documents that earlier runs have not settled.
+
+    Those are the new and the rewritten ones, those that failed, and those whose text is gone. They are converted
+    ``in_waves`` and noted in a ledger in ``destination``, so a stopped job repeats one wave at most. The result and the
+    tables ``conversions`` and ``quarantine`` cover this run's documents, and a dry run, the default, counts them.
+    """
+
+    def convert(wave: DataFrame) -> DataFrame:
+        converted = materialize(extract_text(read_files(wave.drop("text_name"), source), tools))
+        add_texts(converted, destination)
+        ledger.note(converted.where("ok"))
+        return converted
+
+    require(spark, source)
+    ledger = Ledger(spark, f"{destination}/{RECORDS}/converted", source)
+    object_name = F.concat(F.lit(f"{posixpath.basename(source.rstrip('/'))}/"), "name").alias("object_name")
+    pending = _to_convert(spark, source, destination, ledger).select(object_name, "text_name", "file_path", "stamp")
+    if dry_run:
+        return _conversion_count(pending)
+    shard_like(spark, destination, source)
+    converted = in_waves(pending, F.col("text_name"), convert, task_count(pending), calls_per_task)
+    current_files(spark, destination, keep=True)
+    return _save_conversions(converted.drop("file_path", "stamp"), destination)
 
 
 def mine_citations(spark: SparkSession, texts: str, output: str) -> DataFrame:

@@ -16,9 +16,10 @@ from medweave.jobs.archive import Archive
 from medweave.operators.archive import ARRIVAL_ORDER, UID
 from medweave.sources.dicom_files import file_head
 from medweave.sources.files import read_files, writing_files
+from medweave.sources.ledger import Ledger
 from medweave.sources.listing import list_files
 from medweave.sources.paths import require
-from medweave.sources.scratch import materialize, release
+from medweave.sources.scratch import materialize, materialize_counted, release
 
 _SCHEMA = f"""
     {UID} string, received_at timestamp_ntz, arrival_id bigint, file_path string, fault string, sop_class_uid string,
@@ -30,25 +31,43 @@ def _with_arrival_order(listing: DataFrame, receipts: DataFrame | None) -> DataF
     written = F.timestamp_add("MICROSECOND", quotient(F.col("modified"), 1_000), instant(datetime(1970, 1, 1)))
     own = F.struct(written.alias("received_at"), F.xxhash64("file_path", "modified").alias("arrival_id"))
     if receipts is None:
-        return listing.select("file_path", F.inline(F.array(own)))
+        return listing.select("*", F.inline(F.array(own)))
     logged = receipts.groupBy("file_path").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("logged"))
-    return listing.join(logged, "file_path", "left").select("file_path", F.inline(F.array(F.coalesce("logged", own))))
+    order = F.inline(F.array(F.coalesce("logged", own)))
+    return listing.join(logged, "file_path", "left").select(*listing.columns, order)
 
 
 class OriginalFiles:
     """The last file of each UID in ``<folder>/archive``, and those without one in ``quarantine``, with a reason."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self.archive = spark, Archive(spark, folder, schema=_SCHEMA)
+        self._spark, self._folder, self.archive = spark, folder, Archive(spark, folder, schema=_SCHEMA)
 
-    def take_in(self, source: str, receipts: DataFrame | None = None) -> None:
+    def take_in(self, source: str, receipts: DataFrame | None = None) -> int:
         """Merge in every file of a folder tree. Trees may come in any order, overlap, or come twice.
 
         A later file replaces an earlier one with its UID. The receiver's log of ``receipts(file_path, received_at,
         arrival_id)`` tells which is later; a file without a receipt counts as received when it was last written.
+
+        A file that an earlier run has read is not opened again unless it or its receipt has changed, so a receiver's
+        growing folder can be taken in as often as one likes. Returns how many files were opened.
         """
         require(self._spark, source)
-        files = read_files(_with_arrival_order(list_files(self._spark, source), receipts), source)
+        ledger, listing = Ledger(self._spark, f"{self._folder}/taken_in", source), list_files(self._spark, source)
+        stamped = ledger.stamped(_with_arrival_order(listing, receipts), *ARRIVAL_ORDER)
+        pending, count = materialize_counted(stamped.where("NOT done"))
+        if count:
+            self._merge(read_files(pending, source), ledger)
+        release(listing, pending)
+        return count
+
+    def restore(self, destination: str, uids: DataFrame | None = None) -> DataFrame:
+        """Write the file of every UID, or of some ``uids``, as ``<UID>.dcm``. Returns all but their bytes."""
+        files = self.archive.instances(uids).withColumnRenamed("content", "body").drop("fault")
+        named = files.withColumn("file_name", F.concat(UID, F.lit(".dcm")))
+        return materialize(writing_files(named, destination, "file_name"))
+
+    def _merge(self, files: DataFrame, ledger: Ledger) -> None:
         uid, dataset = F.col("head.media_storage_sop_instance_uid"), F.substr("body", F.col("head.length") + 1)
         fault = F.coalesce("fault", "head.fault", F.when(~is_file_name_uid(uid), "unusable_uid"))
         arrivals = materialize(
@@ -62,13 +81,9 @@ class OriginalFiles:
                 byte_count(dataset).alias("dataset_bytes"),
                 sha256(dataset).alias("dataset_sha256"),
                 F.col("body").alias("content"),
+                F.when(F.isnull("fault"), F.col("stamp")).alias("stamp"),
             )
         )
-        self.archive.merge(arrivals)
+        self.archive.merge(arrivals.drop("stamp"))
+        ledger.note(arrivals.where("stamp IS NOT NULL"))
         release(arrivals)
-
-    def restore(self, destination: str, uids: DataFrame | None = None) -> DataFrame:
-        """Write the file of every UID, or of some ``uids``, as ``<UID>.dcm``. Returns all but their bytes."""
-        files = self.archive.instances(uids).withColumnRenamed("content", "body").drop("fault")
-        named = files.withColumn("file_name", F.concat(UID, F.lit(".dcm")))
-        return materialize(writing_files(named, destination, "file_name"))

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medweave.operators.archive import UID, last_of_each_uid, pixel_digest
+from medweave.operators.skew import keep_greatest, split_join, union_all
+from medweave.sources.paths import exists
 from medweave.sources.receiver import Receiver, Sender, sending, store_over_network
 from medweave.sources.scratch import materialize
 from medweave.sources.tables import as_table
@@ -12,6 +14,11 @@ from medweave.sources.waves import CALLS_PER_TASK, in_waves
 
 DEFAULT_ASSOCIATIONS = 10
 
+_INSTANCE = [UID, "arrival_id"]
+_LOG = f"""
+    {UID} string, arrival_id bigint, outcome string, store_status int, start_time double, end_time double,
+    pixel_sha256 string, send_error string, pdu_label string, logged_at timestamp"""
+
 
 def size_label(size: int) -> str:
     """The name of a chunk size in whole decimal units, as timing logs are called: 16,384 bytes are 16KB."""
@@ -36,6 +43,13 @@ def _outcomes(answers: DataFrame) -> DataFrame:
     )
 
 
+def _stored_earlier(instances: DataFrame, log: str, label: str) -> DataFrame:
+    """The outcomes, stored, of those instances that are the last of their UID to be stored at this chunk size."""
+    logged = instances.sparkSession.read.schema(_LOG).parquet(log).where(F.col("pdu_label") == label)
+    last = keep_greatest(logged.where("outcome = 'stored'"), UID, "logged_at").drop("pdu_label", "logged_at")
+    return materialize(split_join(last, instances.select(_INSTANCE), _INSTANCE, "left_semi"))
+
+
 def send_instances(
     instances: DataFrame,
     output: str,
@@ -43,6 +57,7 @@ def send_instances(
     sender: Sender = store_over_network,
     parallelism: int = DEFAULT_ASSOCIATIONS,
     calls_per_task: int = CALLS_PER_TASK,
+    resume: bool = False,
 ) -> DataFrame:
     """Send the last arrival of each UID unchanged and once, with at most ``parallelism`` sends under way.
 
@@ -52,13 +67,16 @@ def send_instances(
 
     The outcomes are returned, and added to ``<output>/send_log`` wave by wave. The clock readings go to a timing log
     such as ``<output>/16KB.txt``, so sending at several chunk sizes makes ``output`` a sweep for the latency report.
+
+    To ``resume`` a run that was stopped or had failures, give the same receiver and ``output``. The instances that the
+    log shows as stored at this chunk size are then not sent again, and keep their outcomes and times.
     """
-    label = size_label(receiver.pdu_size)
+    label, log = size_label(receiver.pdu_size), f"{output}/send_log"
 
     def logged(outcomes: DataFrame) -> DataFrame:
         outcomes = materialize(outcomes)
         noted = outcomes.withColumns({"pdu_label": F.lit(label), "logged_at": F.current_timestamp()})
-        noted.write.mode("append").parquet(f"{output}/send_log")
+        noted.write.mode("append").parquet(log)
         return outcomes
 
     def send(wave: DataFrame) -> DataFrame:
@@ -66,7 +84,11 @@ def send_instances(
         return logged(_outcomes(sending(digested, receiver, sender, UID, "arrival_id", "pixel_sha256")))
 
     latest = last_of_each_uid(as_table(instances, "received_instances"))
-    sent = in_waves(latest.where(_is_sendable()), F.col(UID), send, parallelism, calls_per_task)
+    pending, earlier = latest.where(_is_sendable()), []
+    if resume and exists(instances.sparkSession, log):
+        earlier.append(stored := _stored_earlier(pending, log, label))
+        pending = split_join(pending, stored.select(_INSTANCE), _INSTANCE, "left_anti")
+    sent = union_all([in_waves(pending, F.col(UID), send, parallelism, calls_per_task), *earlier])
     held_back = latest.where(~_is_sendable()).select(UID, "arrival_id", F.lit("unsendable").alias("outcome"))
     write_timing_log(sent.select("start_time", "end_time"), output, label)
     return sent.unionByName(logged(held_back.to(sent.schema)))

@@ -28,10 +28,12 @@ def test_the_lineage_commands_feed_one_another(run, tmp_path):
     assert run("download --releases ~/releases --store ~") == ["collected\t1", "to_fetch\t0", "to_convert\t1"]
     assert run("refresh --releases ~/releases --store ~ --since 2019-12-31")[1] == "to_fetch\t1"
     assert run("convert --source ~/raw --output ~/text --tools plain --no-dry-run") == ["text\tTrue\t1"]
+    assert run("convert --source ~/raw --output ~/other --changed") == ["to_convert\t1"]
     assert run("mine --source ~/text --output ~/graph") == ["1 citations"]
     merged = run("update-graph --source ~/graph --output ~/merged")
     assert merged == ["edge\tTrue\t1", "node\tTrue\t2"]
     assert run("update-folders --source ~/graph --output ~/report") == ["edge\t1", "graph\t1", "node\t2"]
+    assert run("shard --source ~/raw --digits 0 --files-per-shard inf") == ["1 shards"]
     assert run("shard --source ~/raw") + run("index --source ~/raw") == ["256 shards", "1 files"]
     assert run("inventory --store ~/raw") == ["added\t1"]
     assert run("download --releases ~/releases --store ~")[0] == "collected\t1"

@@ -166,3 +166,15 @@ class TestOriginalFiles:
         faults |= dict.fromkeys(["escaping", "bare"], "unusable_uid")
         set_aside = originals.archive.quarantine.current().select("file_path", "fault", "content")
         assert_rows(set_aside, [(name, fault, files.get(name)) for name, fault in faults.items()])
+
+    def test_only_new_changed_and_unreadable_files_are_opened_again(self, spark, tmp_path):
+        source = make_files(tmp_path / "source", {"1": self.received("1", b"a"), "2": self.received("2", b""), "3": ""})
+        originals = OriginalFiles(spark, str(tmp_path / "archive"))
+        assert [originals.take_in(source), originals.take_in(f"{source}/")] == [3, 0]
+        make_files(tmp_path / "source", {"1": self.received("1", b"b"), "4": self.received("4", b"")})
+        (tmp_path / "source/dangling").symlink_to("nowhere")
+        assert originals.take_in(source) == 3
+        receipt = spark.sql("SELECT '2' AS file_path, TIMESTAMP_NTZ '2999-01-01' AS received_at, 7L AS arrival_id")
+        assert originals.take_in(source, receipt) == 2
+        held = originals.archive.instances().selectExpr("content", "arrival_id = 7")
+        assert_rows(held, [(self.received(uid, b"b" * (uid == "1")), uid == "2") for uid in "124"])

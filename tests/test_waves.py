@@ -1,9 +1,10 @@
-"""Fetching and sending in waves. The site, the receiver and their answers are made up for the tests."""
+"""Fetching, converting and sending in waves. The site, the documents and the receiver are made up for the tests."""
 
 import json
 import subprocess
 import sys
 from collections import Counter
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -12,14 +13,17 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from medweave.jobs import documents
 from medweave.jobs.latency import report_latency
 from medweave.jobs.sending import send_instances
 from medweave.operators.synthetic import generate_instances
 from medweave.sources import waves
 from medweave.sources.dicom_format import decode
+from medweave.sources.pdf_tools import PLAIN_TOOLS
 from medweave.sources.receiver import Answer, Receiver, store_over_network
 from medweave.sources.web import Response, fetch_documents
-from tests.support import assert_rows, rows_of, table
+from tests.odd_tables import pdf_of
+from tests.support import assert_rows, make_files, rows_of, table
 
 # Spark repeats a failed task only if its master allows that, so this runs in a session of its own.
 LOSING_A_TASK = """
@@ -65,6 +69,60 @@ def test_each_wave_has_as_many_tasks_as_requests_may_be_in_flight(spark, monkeyp
     assert len(places) == 75 and list(Counter(wave for wave, _ in {row[:2] for row in places}).values()) == [3] * 5
 
 
+class TestConvertingWhatChanged:
+    @pytest.fixture
+    def convert(self, spark, tmp_path):
+        folders = str(tmp_path / "raw"), str(tmp_path / "text")
+        return partial(documents.convert_changed_documents, spark, *folders, dry_run=False, tools=PLAIN_TOOLS)
+
+    @staticmethod
+    def texts_in(folder):
+        return {path.name: path.read_text() for path in folder.glob("*.txt")}
+
+    def test_a_rerun_opens_only_what_is_unsettled_and_leaves_the_texts_of_a_whole_run(self, spark, convert, tmp_path):
+        names = ["same.pdf", "rewritten.pdf", "textless.pdf", "twin.PDF", "twin.pdf", "old/ignored.pdf"]
+        raw = make_files(tmp_path / "raw", {name: pdf_of(name) for name in names} | {"damaged.pdf": ""})
+        assert convert().count() == 6
+        make_files(tmp_path / "raw", {name: pdf_of(name.upper()) for name in ("rewritten.pdf", "twin.PDF", "new.pdf")})
+        (tmp_path / "text/textless.txt").unlink()
+        again = ["damaged.pdf", "new.pdf", "rewritten.pdf", "textless.pdf", "twin.PDF", "twin.pdf"]
+        whole = documents.convert_documents(spark, raw, str(tmp_path / "whole"), dry_run=False, tools=PLAIN_TOOLS)
+        assert_rows(convert(), [row for row in whole.collect() if row.object_name.removeprefix("raw/") in again])
+        assert self.texts_in(tmp_path / "text") == self.texts_in(tmp_path / "whole")
+
+    def test_a_stopped_job_keeps_its_finished_waves(self, convert, tmp_path, monkeypatch):
+        def stopping(conversions, folder):
+            if self.texts_in(tmp_path / "text"):
+                raise KeyboardInterrupt
+            add_texts(conversions, folder)
+
+        add_texts = documents.add_texts
+        make_files(tmp_path / "raw", {f"{n}.pdf": pdf_of(f"text {n}") for n in range(300)})
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(documents, "add_texts", stopping)
+            convert(calls_per_task=1)
+        finished = len(self.texts_in(tmp_path / "text"))
+        assert 0 < convert().count() == 300 - finished
+        assert len(self.texts_in(tmp_path / "text")) == 300 and convert().count() == 0
+
+
+def test_a_resumed_run_sends_only_what_the_receiver_has_not_stored(spark, tmp_path):
+    def run(arrivals, clock, refused=None, **options):
+        def send(_, instance):
+            return Answer(True, int(instance["sop_instance_uid"] == refused), 0.0, clock)
+
+        sendable = {"sop_class_uid": "9", "file_meta": {"transfer_syntax_uid": "8"}}
+        rows = [sendable | {"sop_instance_uid": uid, "arrival_id": n} for uid, n in arrivals.items()]
+        sent = send_instances(table(spark, "received_instances", rows), str(tmp_path), sender=send, **options)
+        return rows_of(sent, "sop_instance_uid", "end_time")
+
+    assert run({"1": None, "2": 2, "3": 3, "4": 4}, 1.0, "2", resume=True)[:2] == [("1", 1.0), ("2", None)]
+    assert run({"1": None, "2": 2, "3": 5}, 2.0, resume=True) == [("1", 1.0), ("2", 2.0), ("3", 2.0)]
+    assert sorted((tmp_path / "16KB.txt").read_text().splitlines()) == ["0.0 1.0", "0.0 2.0", "0.0 2.0"]
+    assert run({"1": None}, 3.0) == [("1", 3.0)]
+    assert run({"1": None}, 4.0, resume=True, receiver=Receiver(pdu_size=10**6)) == [("1", 4.0)]
+
+
 def test_every_send_has_its_outcome_and_a_failure_affects_no_other(spark, tmp_path):
     def send(receiver, instance):
         assert instance["pixel_data"] == b"" and instance["arrival_id"] > 0 and receiver.timeout == 120
