@@ -31,7 +31,7 @@ from medweave.sources.scratch import materialize, release
 from medweave.sources.shards import named_files, shard_like
 from medweave.sources.side_by_side import side_by_side
 from medweave.sources.tables import save_table
-from medweave.sources.waves import CALLS_PER_TASK, in_waves
+from medweave.sources.waves import in_waves
 from medweave.sources.web import DEFAULT_PARALLELISM, Fetcher, fetch_documents, http_get
 
 
@@ -45,7 +45,7 @@ def download_documents(
     site: str = PUBLIC_SITE,
     fetcher: Fetcher = http_get,
     parallelism: int = DEFAULT_PARALLELISM,
-    calls_per_task: int = CALLS_PER_TASK,
+    calls_per_task: int | None = None,
 ) -> DataFrame:
     """Fetch into ``<store>/raw`` the missing summaries of the submissions decided after ``since``.
 
@@ -130,7 +130,7 @@ def convert_changed_documents(
     *,
     dry_run: bool = True,
     tools: PdfTools = INSTALLED_TOOLS,
-    calls_per_task: int = CALLS_PER_TASK,
+    calls_per_task: int | None = None,
 ) -> DataFrame:
     """Leave the same texts as ``convert_documents``, but open only the documents that earlier runs have not settled.
 

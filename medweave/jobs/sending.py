@@ -10,7 +10,7 @@ from medweave.sources.receiver import Receiver, Sender, sending, store_over_netw
 from medweave.sources.scratch import materialize
 from medweave.sources.tables import as_table
 from medweave.sources.timing_logs import write_timing_log
-from medweave.sources.waves import CALLS_PER_TASK, in_waves
+from medweave.sources.waves import in_waves
 
 DEFAULT_ASSOCIATIONS = 10
 
@@ -56,7 +56,7 @@ def send_instances(
     receiver: Receiver = Receiver(),
     sender: Sender = store_over_network,
     parallelism: int = DEFAULT_ASSOCIATIONS,
-    calls_per_task: int = CALLS_PER_TASK,
+    calls_per_task: int | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Send the last arrival of each UID unchanged and once, with at most ``parallelism`` sends under way.

@@ -2,9 +2,12 @@
 
 A service takes only a few calls at once, so only a few tasks may make them. If those few had all the work, losing one
 would repeat a large share of it. In waves, a lost task repeats its part of one wave, and a stopped job one wave.
+
+Every wave also costs a few Spark jobs, however little it does. So waves grow for as long as the service answers fast.
 """
 
 import math
+import time
 from collections.abc import Callable, Iterator
 from itertools import batched
 
@@ -16,22 +19,36 @@ from medweave.sources.paths import child_names
 from medweave.sources.scratch import materialize, materialize_counted, release, temporary_folder
 
 CALLS_PER_TASK = 500
+WAVE_SECONDS = 60
+
+# A wave has at most this many times the parts of the one before, and of the first, in case the service slows down.
+_GROWTH, _MOST_PARTS = 4, 100
 
 # The results of this many waves are put into one table, which keeps the plan that reads them all small.
 _WAVES_PER_TABLE = 64
 
 
-def _waves(work: DataFrame, key: Column, wave_size: int) -> Iterator[DataFrame]:
-    """The work in parts of about that size, each stored by itself so that no wave reads the rows of another."""
+def _paced(parts: list[str], most: int) -> Iterator[list[str]]:
+    """Up to ``most`` parts at a time: first one, then as many as the caller's last pace fits into ``WAVE_SECONDS``."""
+    count = 1
+    while parts:
+        started = time.monotonic()
+        yield parts[:count]
+        growth = WAVE_SECONDS / max(time.monotonic() - started, WAVE_SECONDS / _GROWTH)
+        parts, count = parts[count:], min(max(int(count * growth), 1), most)
+
+
+def _waves(work: DataFrame, key: Column, part_size: int, most_parts: int) -> Iterator[DataFrame]:
+    """The work in waves of whole parts, each part stored by itself so that no wave reads the rows of another."""
     spark, (stored, count) = work.sparkSession, materialize_counted(work)
-    if count <= wave_size:
+    if count <= part_size:
         yield stored
     else:
         with temporary_folder(spark) as folder:
-            dealt = stored.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(math.ceil(count / wave_size))))
+            dealt = stored.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(math.ceil(count / part_size))))
             dealt.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
-            names = sorted(name for name in child_names(spark, folder) if name.startswith("wave="))
-            yield from (spark.read.schema(work.schema).parquet(f"{folder}/{name}") for name in names)
+            parts = sorted(f"{folder}/{name}" for name in child_names(spark, folder) if name.startswith("wave="))
+            yield from (spark.read.schema(work.schema).parquet(*some) for some in _paced(parts, most_parts))
     release(stored)
 
 
@@ -40,13 +57,15 @@ def in_waves(
     key: Column,
     call: Callable[[DataFrame], DataFrame],
     parallelism: int,
-    calls_per_task: int = CALLS_PER_TASK,
+    calls_per_task: int | None = None,
 ) -> DataFrame:
     """All that ``call`` returns for each wave of ``work``. It must do the wave's work and store its result.
 
     A wave comes in ``parallelism`` partitions of about ``calls_per_task`` rows. Rows with one ``key`` share one.
+    Without that number, the first wave has ``CALLS_PER_TASK`` and the later ones are sized to take ``WAVE_SECONDS``.
     """
-    done = (call(wave.repartition(parallelism, key)) for wave in _waves(work, key, parallelism * calls_per_task))
+    part_size, most_parts = parallelism * (calls_per_task or CALLS_PER_TASK), 1 if calls_per_task else _MOST_PARTS
+    done = (call(wave.repartition(parallelism, key)) for wave in _waves(work, key, part_size, most_parts))
     tables = []
     for some in batched(done, _WAVES_PER_TABLE):
         if len(some) < _WAVES_PER_TABLE:

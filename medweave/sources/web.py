@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from medweave.functions.text import base_name
 from medweave.sources.scratch import materialize
-from medweave.sources.waves import CALLS_PER_TASK, in_waves
+from medweave.sources.waves import in_waves
 
 DEFAULT_PARALLELISM = 8
 TIMEOUT_SECONDS = 60
@@ -70,7 +70,7 @@ def fetch_documents(
     parallelism: int = DEFAULT_PARALLELISM,
     keep: Sequence[str] = (),
     commit: Callable[[DataFrame], DataFrame] = materialize,
-    calls_per_task: int = CALLS_PER_TASK,
+    calls_per_task: int | None = None,
 ) -> DataFrame:
     """Fetch each distinct ``url`` once, with at most ``parallelism`` requests in flight in the cluster.
 

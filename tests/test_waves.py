@@ -12,6 +12,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from medweave.jobs import documents
 from medweave.jobs.latency import report_latency
@@ -69,6 +70,19 @@ def test_each_wave_has_as_many_tasks_as_requests_may_be_in_flight(spark, monkeyp
     assert len(places) == 75 and list(Counter(wave for wave, _ in {row[:2] for row in places}).values()) == [3] * 5
 
 
+@pytest.mark.parametrize("seconds, sizes", [(1, [1, 4, 7]), (30, [1, 2, 4, 5]), (600, [1] * 12)])
+def test_waves_grow_only_while_the_service_is_fast(spark, monkeypatch, seconds, sizes):
+    def call(wave):
+        seen.append(len(wave.inputFiles()))
+        assert wave.rdd.getNumPartitions() == 2
+        return spark.createDataFrame(wave.toArrow())
+
+    seen = []
+    monkeypatch.setattr(waves, "time", SimpleNamespace(monotonic=lambda: len(seen) * seconds), raising=False)
+    done = waves.in_waves(spark.range(12_000), F.col("id"), call, parallelism=2)
+    assert seen == sizes and sorted(done.toArrow()["id"].to_pylist()) == list(range(12_000))
+
+
 class TestConvertingWhatChanged:
     @pytest.fixture
     def convert(self, spark, tmp_path):
