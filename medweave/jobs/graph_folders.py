@@ -12,13 +12,7 @@ from medweave.sources.edge_lists import edge_list_files, read_edge_lines
 from medweave.sources.listing import list_files
 from medweave.sources.scratch import materialize
 from medweave.sources.snapshot_entries import snapshot_entries
-from medweave.sources.snapshots import (
-    DEFAULT_HEADER,
-    SNAPSHOT_NAME,
-    graph_faults,
-    is_snapshot,
-    write_node_link_documents,
-)
+from medweave.sources.snapshots import DEFAULT_HEADER, graph_faults, is_snapshot, write_node_link_documents
 from medweave.sources.tables import save_table
 
 NEXT_SNAPSHOT_NAME = "graph.json"
@@ -57,7 +51,7 @@ def update_folders(spark: SparkSession, root: str, output: str) -> DataFrame:
     """
     listing = list_files(spark, root)
     lists = materialize(edge_list_files(listing))
-    entries = snapshot_entries(listing.where(is_snapshot()), root, SNAPSHOT_NAME)
+    entries = snapshot_entries(listing.where(is_snapshot()), root)
     lines = materialize(read_edge_lines(lists, root))
     save_table(graph_faults(entries, lines), output, "quarantine")
 
@@ -66,7 +60,8 @@ def update_folders(spark: SparkSession, root: str, output: str) -> DataFrame:
     folders, file_path = materialize(usable.select("folder")), in_folder(F.col("folder"), F.lit(NEXT_SNAPSHOT_NAME))
     write_node_link_documents(materialize(_merged(entries, lines, folders)).withColumn("file_path", file_path), root)
 
-    written = _elements(snapshot_entries(folders.select(file_path.alias("file_path")), root, NEXT_SNAPSHOT_NAME))
+    documents = list_files(spark, root).join(folders.select(file_path.alias("file_path")), "file_path", "left_semi")
+    written = _elements(snapshot_entries(documents, root))
     return written.where("kind != 'header'").select(
         "folder",
         "kind",

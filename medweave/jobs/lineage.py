@@ -14,7 +14,6 @@ from medweave.sources.scratch import materialize
 from medweave.sources.side_by_side import side_by_side
 from medweave.sources.snapshot_entries import snapshot_entries
 from medweave.sources.snapshots import (
-    SNAPSHOT_NAME,
     graph_faults,
     graph_of_entries,
     is_snapshot,
@@ -61,7 +60,7 @@ def update_graph(spark: SparkSession, folder: str, output: str, mined: str | Non
     listing = list_files(spark, folder)
     entries, lines = side_by_side(
         spark,
-        lambda: snapshot_entries(listing.where(is_snapshot()), folder, SNAPSHOT_NAME),
+        lambda: snapshot_entries(listing.where(is_snapshot()), folder),
         lambda: materialize(read_edge_lines(edge_list_files(listing), folder)),
     )
     attributes = entries.where("kind = 'graph'").select("file_path", "attributes").dropna()

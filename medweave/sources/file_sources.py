@@ -50,6 +50,28 @@ def read_lines(spark: SparkSession, root: str, glob: str = "*", within: Sequence
     return rows.select("file_path", "block", F.make_valid_utf8("value").alias("line"))
 
 
+def _unsplit_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark's file sources never split a file."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return min(as_bytes(spark.conf.get(f"spark.sql.files.{name}")) for name in ("maxPartitionBytes", "openCostInBytes"))
+
+
+def read_listed_lines(files: DataFrame, root: str) -> DataFrame:
+    """As ``read_lines``, for the files of a listing with their ``size``.
+
+    Spark's text source would list the tree again with a task per folder, and give a task only a few dozen small files.
+    So it gets just the files that are worth splitting, and the others are read whole, many to a task.
+    """
+    spark, files = files.sparkSession, files.where(~is_passed_over(F.col("file_path")))
+    is_large = F.zeroifnull("size") > _unsplit_bytes(spark)
+    large = [path for (path,) in files.where(is_large).select("file_path").collect()]
+    # The text source drops a byte order mark too.
+    text = F.regexp_replace("body", r"\A\uFEFF", "")
+    small = as_text(read_files(files.where(~is_large).select("file_path"), root)).withColumn("body", text)
+    lines = small.select("file_path", F.lit(0).cast("long").alias("block"), F.explode(split_lines(F.col("body"))))
+    return read_lines(spark, root, within=large).union(lines)
+
+
 def with_passed_over(lines: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """``(file_path, line)`` of ``lines`` and of those listed ``files`` that Spark passed over, which are read whole."""
     lines, missed = lines.drop("block"), files.select("file_path").where(is_passed_over(F.col("file_path")))

@@ -1,8 +1,8 @@
 """The entries of node-link JSON files, as rows.
 
-Spark's text source reads the files, so one in the library's own layout, an entry per line, is split over tasks however
-large it is. Each task also notes the shape of its lines, and the shapes of a file's blocks prove that it is one valid
-document. A file of any other shape, such as an indented or damaged one, is parsed whole by one task.
+Spark's text source reads large files, so one in the library's own layout, an entry per line, is split over tasks
+whatever its size. Each task also notes the shape of its lines, and the shapes of a file's blocks prove that it is one
+valid document. A file of any other shape, such as an indented or damaged one, is parsed whole by one task.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,7 +18,7 @@ from medweave.functions.text import matches_whole
 from medweave.operators.graph.model import EDGE_KEYS, NODE_KEYS
 from medweave.operators.skew import split_join
 from medweave.sources.exact_json import encodable, parse_object, render
-from medweave.sources.file_sources import read_lines
+from medweave.sources.file_sources import read_listed_lines
 from medweave.sources.files import as_text, read_files
 from medweave.sources.joined_files import Layout
 from medweave.sources.scratch import materialize, materialize_counted
@@ -125,8 +125,8 @@ def _parsed(rows: DataFrame, parse: Callable[[Iterable[tuple]], Iterator[dict]])
     return materialize(rows.mapInArrow(run, from_arrow_schema(_ENTRY)))
 
 
-def snapshot_entries(files: DataFrame, root: str, name: str) -> DataFrame:
-    """The entries, stored, of the listed snapshots, which are all called ``name``.
+def snapshot_entries(files: DataFrame, root: str) -> DataFrame:
+    """The entries, stored, of the snapshots in a listing.
 
     A row has ``file_path``, ``readable``, its ``place`` in the file, ``kind`` and ``attributes``, a map of JSON
     values. A ``node`` or an ``edge``, which may be listed under ``links`` or ``edges``, has ``source`` and
@@ -136,7 +136,7 @@ def snapshot_entries(files: DataFrame, root: str, name: str) -> DataFrame:
     ``kind`` is null for an entry without its ids, whose text is then in ``bad_entry``, and in at least one more row
     of every file. That is the only row of a file that is not one valid JSON object.
     """
-    by_lines = _parsed(read_lines(files.sparkSession, root, name), _block_entries)
+    by_lines = _parsed(read_listed_lines(files, root), _block_entries)
     shapes = F.sort_array(F.collect_list(F.struct("place", "shape")))["shape"]  # One for each block.
     is_valid = matches_whole(F.array_join(shapes, ""), _VALID_SHAPES).alias("proven")
     judged = by_lines.where("shape IS NOT NULL").groupBy("file_path").agg(is_valid)

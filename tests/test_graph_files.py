@@ -11,7 +11,7 @@ from medweave.jobs.documents import mine_citations
 from medweave.jobs.graph_folders import update_folders
 from medweave.jobs.lineage import import_snapshots, update_graph
 from medweave.operators.graph.model import Graph, edge_ends
-from medweave.sources import snapshot_entries
+from medweave.sources import file_sources, snapshot_entries
 from medweave.sources.edge_lists import scan_edge_lines, scan_edge_list, write_edge_list
 from medweave.sources.exact_json import parse_object, render
 from medweave.sources.snapshots import (
@@ -190,6 +190,21 @@ def test_a_written_document_with_any_line_changed_reads_as_a_strict_parser_has_i
     assert_rows(report.select("file_path", "readable", "edge_count"), expected)
 
 
+def test_only_snapshots_that_are_worth_splitting_go_to_the_text_source(spark, tmp_path, monkeypatch):
+    def read_source(spark, source, root, glob, within, **options):
+        asked.extend(within)
+        return usual(spark, source, root, glob, within, **options)
+
+    asked, usual = [], file_sources.read_source
+    monkeypatch.setattr(file_sources, "read_source", read_source)
+    ids = {f"{n}/current_graph.json": str(n) for n in range(40)} | {"large/current_graph.json": "x" * 3_000}
+    files = {path: "\ufeff" + json.dumps({"nodes": [{"id": node}]}) for path, node in ids.items()}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        entries = scan_snapshots(spark, make_files(tmp_path, files))
+    assert asked == ["large/current_graph.json"]
+    assert_rows(entries.where("kind = 'node'").select("file_path", "source"), list(ids.items()))
+
+
 def test_each_folder_gets_its_next_snapshot_with_nothing_lost(spark, tmp_path):
     snapshot = """{"directed": true, "origin": "by hand", "graph": {"version": 1.0, "é": [1e3]},
         "nodes": [{"id": 7, "note": "first", "review": {"z": 0, "a": 1, "a": 2.50}}, {"id": 7, "note": "later"}],
