@@ -9,10 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from medweave.llm.edit_similarity import edit_similar
+from medweave.llm.edit_similarity import edit_similar, may_be_similar
 from medweave.llm.line_blocks import BLOCK, BlockScheme, simhashes
 from medweave.llm.line_dedup import dedup_lines, distinct_lines
-from medweave.llm.line_join import meetings
+from medweave.llm.line_join import _tiles, meetings
 from medweave.operators.skew import union_all
 from medweave.sources.scratch import materialize
 from tests.llm.support import documents, edited, least_connected, prose, with_clashes
@@ -211,5 +211,45 @@ def test_lines_that_quote_one_passage_go_only_if_they_are_similar_as_a_whole(spa
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), brute_force(rows))
 
 
+@pytest.mark.parametrize("min_similarity", [0.3, 0.8, 0.95, 1])
+def test_screening_many_pairs_at_once_agrees_with_measuring_each(min_similarity):
+    draw, pairs = random.Random(5), [("", ""), ("", "a")]
+    for n in range(2_000):
+        line = "".join(draw.choices(draw.choice(["ab", "abcdefg"]), k=draw.choice([1, 9, 63, 64, 65, 128, 200, 500])))
+        cut = int(len(line) * (1 - min_similarity) * draw.uniform(0.4, 1.1))
+        typed = mistyped(line, n, min((1 - min_similarity) * draw.uniform(0.8, 1.8), 1)).replace("ß", "w")
+        other = draw.choice([typed, line[cut:], line[: len(line) - cut], line[cut // 2 :] + "x" * (cut - cut // 2)])
+        pairs += [(line, other), (other, line)]
+    exact = np.array([edit_similar(*pair, min_similarity) for pair in pairs])
+    screened = may_be_similar(*zip(*pairs), min_similarity)
+    assert screened[exact].all() and screened[~exact].sum() <= 0.02 * len(pairs) and exact.any() and not exact.all()
+    assert may_be_similar([], [], min_similarity).tolist() == []
+
+
+def test_screening_keeps_similar_pairs_of_any_script():
+    draw, letters = random.Random(6), [chr(first + n) for first in (0x430, 0x4E00, 0x20000) for n in range(32)]
+    lines = ["".join(draw.choices(letters, k=90)) for _ in range(99)]
+    assert may_be_similar(lines, [line[18:] for line in lines], 0.8).all()
+    assert not may_be_similar(lines[1:], lines[:-1], 0.8).any()
+
+
+def test_the_copies_of_a_crowded_bucket_grow_in_step_with_its_lines(spark):
+    def copies(count):
+        columns = ["id AS node", "id AS group", "id AS passage", "1L AS bucket", "X'00' AS context"]
+        return _tiles(spark.range(count).selectExpr(*columns), 200).count()
+
+    assert copies(10_000) <= 5 * copies(2_000)
+
+
+@pytest.mark.parametrize("count", [30, 700])
+def test_each_two_lines_of_a_crowded_bucket_share_a_tile_of_bounded_size(spark, count):
+    columns = ["id AS node", "if(id % 3 = 0, 0, id) AS group", "id AS passage", "1L AS bucket", "X'00' AS context"]
+    tiles = materialize(_tiles(spark.range(count).selectExpr(*columns), 2))
+    met = tiles.alias("a").join(tiles.alias("b"), "tile").where("a.side != b.side AND a.group != b.group")
+    inside = len(range(0, count, 3))
+    assert met.select("a.node", "b.node").distinct().count() == count * (count - 1) - inside * (inside - 1)
+    assert tiles.groupBy("tile").count().where("count > 250").isEmpty()
+
+
 def test_no_rows_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
