@@ -238,7 +238,8 @@ def test_the_copies_of_a_crowded_bucket_grow_in_step_with_its_lines(spark):
         columns = ["id AS node", "id AS group", "id AS passage", "1L AS bucket", "X'00' AS context"]
         return _tiles(spark.range(count).selectExpr(*columns), 200).count()
 
-    assert copies(10_000) <= 5 * copies(2_000)
+    # Each line is in five tiles, but for the one whose own run need not meet itself.
+    assert [copies(2_000), copies(10_000)] == [5 * 2_000 - 1, 5 * 10_000 - 1]
 
 
 @pytest.mark.parametrize("count", [30, 700])
