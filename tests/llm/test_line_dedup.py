@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import duckdb
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from medweave.llm import edit_similarity
 from medweave.llm.edit_similarity import edit_similar, may_be_similar
 from medweave.llm.line_blocks import BLOCK, BlockScheme, simhashes
 from medweave.llm.line_dedup import dedup_lines, distinct_lines
@@ -233,6 +235,38 @@ def test_screening_keeps_similar_pairs_of_any_script():
     assert not may_be_similar(lines[1:], lines[:-1], 0.8).any()
 
 
+@pytest.mark.parametrize("min_similarity", [0.3, 0.8, 0.95, 1])
+def test_deciding_many_pairs_at_once_is_exact_in_any_script(min_similarity):
+    draw, pairs = random.Random(7), [("", ""), ("", "a")]
+    for _ in range(2_000):
+        letters = draw.choice(["ab", "p0q1 ", "abcdefg", "aš", "éǩ", "aA\0", "абвг"])
+        line = draw.choices(draw.choice([letters, "ab"]), k=draw.choice([1, 9, 63, 64, 65, 128, 200, 500]))
+        typed, edits = list(line), min(int(len(line) * (1 - min_similarity) * draw.uniform(0.5, 2)), len(line))
+        for place in draw.sample(range(len(line)), edits):
+            typed[place] = draw.choice(["", draw.choice(letters), typed[place] + draw.choice(letters)])
+        shifted = line[edits // 2 :] + draw.choices(letters, k=edits // 2)
+        pairs.append(("".join(line), "".join(draw.choice([typed, shifted, line[edits:]]))))
+    decided = edit_similarity.are_similar(*zip(*pairs), min_similarity)
+    assert decided.tolist() == [edit_similar(*pair, min_similarity) for pair in pairs]
+    assert edit_similarity.are_similar([], [], min_similarity).tolist() == []
+
+
+def test_many_similar_plain_pairs_are_not_measured_again_one_by_one(monkeypatch):
+    lines = [f"order {n} left the warehouse today" for n in range(100, 200)]
+    monkeypatch.setattr(edit_similarity, "edit_similar", lambda *_: pytest.fail("measured again"))
+    assert edit_similarity.are_similar(lines, [f"é{line[2:]}" for line in lines], 0.8).all()
+
+
+def test_filtering_on_the_cleaned_text_does_not_split_it_again_for_each_line(spark):
+    text = "title" + "\n-" * 40_000
+    cleaned, seconds = dedup_lines(documents(spark, [(1, f"{text}\ntitle")])), []
+    for rows in (cleaned, cleaned.where("length(text) > 5")):
+        start = time.perf_counter()
+        assert [row.text for row in rows.collect()] == [text]
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 5 + 3 * seconds[0]
+
+
 def test_the_copies_of_a_crowded_bucket_grow_in_step_with_its_lines(spark):
     def copies(count):
         columns = ["id AS node", "id AS group", "id AS passage", "1L AS bucket", "X'00' AS context"]
