@@ -6,11 +6,12 @@ import time
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from medweave.llm import edit_similarity
+from medweave.llm import edit_similarity, line_join
 from medweave.llm.edit_similarity import edit_similar, may_be_similar
 from medweave.llm.line_blocks import BLOCK, BlockScheme, simhashes
 from medweave.llm.line_dedup import dedup_lines, distinct_lines
@@ -286,5 +287,51 @@ def test_each_two_lines_of_a_crowded_bucket_share_a_tile_of_bounded_size(spark,
     assert tiles.groupBy("tile").count().where("count > 250").isEmpty()
 
 
+def test_lines_that_share_many_buckets_go_to_one_tile_for_all_of_them(spark, monkeypatch):
+    tile_rows = []
+
+    def counted_tiles(*arguments):
+        tiles = materialize(_tiles(*arguments))
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(line_join, "_tiles", counted_tiles)
+    for count in (100, 500):
+        texts = [prose(n, 20) for n in range(count - 1)] + [f"{prose(0, 20)} end"]
+        rows = zip(range(count), texts, map(len, texts), map(bytes, simhashes(texts)))
+        lines = materialize(spark.createDataFrame(rows, "node long, line string, length int, simhash binary"))
+        members = lines.selectExpr("node", "explode(sequence(8L, 96L, 8L)) bucket", "left(binary(line), 24) context")
+        groups = lines.selectExpr("node", "node AS group")
+        assert_rows(line_join.crowded_links(members, lines, groups, BlockScheme(0.8, 0.2), 200), [(0, count - 1)])
+    assert tile_rows == [100, 500]
+
+
+@pytest.fixture
+def crowded_tiles(monkeypatch):
+    """Tiles of lines with equal fingerprints, worked off in many parts, and the pairs of rows that must be compared."""
+    monkeypatch.setattr(line_join, "_MEETINGS_AT_ONCE", 3_000)
+    draw, rows, passages = random.Random(1), [], []
+    for n in range(200):
+        passages.append({bucket: draw.choice([-1] * bucket + [n]) for bucket in draw.sample(range(6), 4)})
+        held = [{"bucket": bucket, "context": bytes(24), "passage": label} for bucket, label in passages[n].items()]
+        labels = {"tile": n // 70, "group": draw.choice([0, 0, n]), "side": draw.choice([n, n % 2])}
+        rows.append(labels | {"node": n, "length": draw.randint(40, 90), "simhash": bytes(32), "context": held})
+    pairs = [
+        (m, n)
+        for n, other in enumerate(rows)
+        for m, one in enumerate(rows[:n])
+        if one["tile"] == other["tile"] and one["group"] != other["group"] and one["side"] != other["side"]
+        if 5 * abs(one["length"] - other["length"]) <= max(one["length"], other["length"])
+        if any(passages[n].get(bucket, label) != label for bucket, label in passages[m].items())
+    ]
+    return pa.Table.from_pylist(rows), sorted(pairs)
+
+
+def test_a_crowd_compares_just_the_lines_that_its_buckets_would(crowded_tiles):
+    rows, expected = crowded_tiles
+    parts = list(line_join._close_lines(rows, BlockScheme(0.8, 0.2)))
+    assert len(parts) > 3 and {tuple(sorted(pair)) for pair in np.hstack(parts).T.tolist()} == set(expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
