@@ -333,5 +333,11 @@ def test_a_crowd_compares_just_the_lines_that_its_buckets_would(crowded_tiles):
     assert len(parts) > 3 and {tuple(sorted(pair)) for pair in np.hstack(parts).T.tolist()} == set(expected)
 
 
+def test_two_lines_of_a_tile_are_measured_once_however_many_buckets_they_share(crowded_tiles):
+    rows, expected = crowded_tiles
+    parts = line_join._each_once(line_join._close_lines(rows, BlockScheme(0.8, 0.2)), rows["tile"].to_numpy())
+    assert sorted(map(tuple, np.hstack(list(parts)).T.tolist())) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
