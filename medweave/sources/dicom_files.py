@@ -1,6 +1,6 @@
 """Rows of the instance table as DICOM files, and such files as rows."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,16 +42,6 @@ def lost_keys(attributes: Column, keywords: Mapping[str, Element] | None = None)
     return F.concat_ws(",", F.sort_array(F.map_keys(F.map_filter(attributes, is_lost))))
 
 
-def _records(structs: pa.StructArray) -> Iterator[dict]:
-    """The structs as dictionaries. Texts are converted a column at a time, which is far faster than one by one."""
-    columns = (
-        column.to_numpy(zero_copy_only=False) if pa.types.is_string(column.type) else column.to_pylist()
-        for column in structs.flatten()
-    )
-    names = structs.type.names
-    return (dict(zip(names, values)) for values in zip(*columns))
-
-
 def dicom_content(producer: Producer = Producer(), keywords: Mapping[str, Element] | None = None) -> Column:
     """The bytes of an instance's file, with any further text ``keywords`` from its map ``extra``.
 
@@ -61,7 +51,7 @@ def dicom_content(producer: Producer = Producer(), keywords: Mapping[str, Elemen
 
     @F.arrow_udf("binary")
     def encoded(instances: pa.Array) -> pa.Array:
-        return pa.array((dicom_format.encode(instance, elements) for instance in _records(instances)), pa.binary())
+        return dicom_format.encode(dict(zip(instances.type.names, instances.flatten())), elements)
 
     return encoded(
         F.struct(

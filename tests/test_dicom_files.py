@@ -4,6 +4,7 @@ import hashlib
 import os
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from medweave.functions.dicom import ATTRIBUTE_COLUMNS
@@ -12,6 +13,7 @@ from medweave.jobs.dicom_files import export_instances, load_instances
 from medweave.jobs.original_files import OriginalFiles
 from medweave.operators.archive import latest_instances
 from medweave.plans.imaging import exam_instances, export_dicom_files, save_exam_files
+from medweave.sources import dicom_format
 from medweave.sources.dicom_files import COMMON_KEYWORDS
 from medweave.sources.dicom_format import DATA_ELEMENTS, META_ELEMENTS, decode, encode, encode_head
 from medweave.sources.tables import load_table, read_table
@@ -46,6 +48,37 @@ def test_the_bytes_of_a_file_follow_the_standard():
     assert tags == sorted(set(tags))
 
 
+def test_columns_give_the_files_of_their_rows_with_work_that_does_not_grow_with_the_rows(monkeypatch):
+    elements = DATA_ELEMENTS | {"LongText": (0x0040_A160, "UT")}
+    odd = [
+        {},
+        {"sop_instance_uid": "1.2", "media_storage_sop_instance_uid": "1.2", "patient_name": "é^A", "laterality": ""},
+        {"pixel_data": b"abc", "bits_allocated": 16, "pixel_rows": 258, "pixel_columns": 2**16, "bits_stored": -1},
+        {"pixel_data": b"", "bits_allocated": 8, "patient_name": "x" * 65_534, "study_description": "x" * 65_535},
+        {"pixel_data": b"a", "LongText": "x" * 65_537, "media_storage_sop_class_uid": "1" * 65_535},
+    ]
+    blank = NOTHING | {"LongText": None}
+    rows = [blank | values | {"transfer_syntax_uid": syntax} for values in odd for syntax in (EXPLICIT, IMPLICIT)]
+    expected, head, packed = [encode(row, elements) for row in rows], dicom_format._head, []
+    monkeypatch.setattr(dicom_format, "_head", lambda *given: packed.append(given) or head(*given))
+
+    def heads_packed(copies):
+        packed.clear()
+        columns = {name: pa.array([row[name] for row in rows] * copies) for name in blank}
+        assert encode(columns, elements).to_pylist() == expected * copies
+        return len(packed)
+
+    assert heads_packed(0) <= heads_packed(1) == heads_packed(20)
+
+
+def test_damage_is_found_in_elements_that_were_not_asked_for():
+    values = NOTHING | {"transfer_syntax_uid": EXPLICIT, "KVP": "80", "patient_id": "a", "pixel_data": b"ab"}
+    whole = encode(values, DATA_ELEMENTS | COMMON_KEYWORDS)
+    assert decode(whole, COMMON_KEYWORDS) == {"transfer_syntax_uid": EXPLICIT, "KVP": "80"}
+    with pytest.raises(ValueError, match="cut off"):
+        decode(whole[:-1], COMMON_KEYWORDS)
+
+
 def test_sequences_are_passed_over_and_damage_is_named():
     whole = encode(NOTHING | {"transfer_syntax_uid": EXPLICIT, "patient_id": "outer"})
     sequence = b"\x40\x00\x75\x02SQ\x00\x00\xff\xff\xff\xff" + b"\xfe\xff\x00\xe0\xff\xff\xff\xff"
