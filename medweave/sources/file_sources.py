scan_image_files: let small images share a task

Symptom: Scanning 15,000 small image files took 197.9 CPU seconds.
Evidence: Spark counts 4 MB for opening any file, so decoding ran as 3,750 tasks of four images, each with its own Python call and scratch file; 1,721 more tasks read those files back and 2,268 listed a folder each.
Fix: Size the image source's tasks from the listing: up to 1,000 files, and only the bytes that files of the mean size got before, or 4 MB if that is more. The session's settings are restored afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1880 -> 965 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.22 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 8787 -> 3669 s, shuffle 0.45 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.31 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 1951 -> 929 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.22 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -5,16 +5,20 @@ and read by other means, so that every file counts.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medweave.functions.text import split_lines
-from medweave.sources.files import as_text, read_files
+from medweave.sources.files import FILES_PER_TASK, as_text, read_files
 from medweave.sources.paths import exists, full_uri
 
+_TASK_BYTES, _OPEN_COST = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def is_passed_over(path: Column) -> Column:
     """Whether Spark's file sources skip a file, or fail on it: a name begins with ``_`` or ``.``, or has a colon."""
@@ -50,10 +54,40 @@ def read_lines(spark: SparkSession, root: str, glob: str = "*", within: Sequence
     return rows.select("file_path", "block", F.make_valid_utf8("value").alias("line"))
 
 
+def _bytes_of(spark: SparkSession, setting: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting))
+
+
 def _unsplit_bytes(spark: SparkSession) -> int:
     """The size up to which Spark's file sources never split a file."""
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    return min(as_bytes(spark.conf.get(f"spark.sql.files.{name}")) for name in ("maxPartitionBytes", "openCostInBytes"))
+    return min(_bytes_of(spark, _TASK_BYTES), _bytes_of(spark, _OPEN_COST))
+
+
+@contextmanager
+def packing_files(files: DataFrame) -> Iterator[None]:
+    """Within the block, have Spark's file sources give a task up to ``FILES_PER_TASK`` files of a listing.
+
+    Left alone, they list with a task per folder and count megabytes for opening a file, so a task gets only a handful
+    of small ones. Here it gets as many bytes as files of the mean ``size`` would have given it, or those few megabytes
+    if that is more. So large files are dealt out as before, and small ones never add up to much.
+    """
+    spark = files.sparkSession
+    count, mean = files.agg(F.count("*"), F.greatest(F.avg("size"), F.lit(1))).first()
+    usual_bytes = _bytes_of(spark, _TASK_BYTES) * mean / (mean + _bytes_of(spark, _OPEN_COST))
+    task_bytes = max(int(usual_bytes), _unsplit_bytes(spark))
+    packed = {
+        _TASK_BYTES: task_bytes,
+        _OPEN_COST: task_bytes // FILES_PER_TASK,
+        _LISTING_TASKS: max(spark.sparkContext.defaultParallelism, count // FILES_PER_TASK),
+    }
+    usual = {name: spark.conf.get(name) for name in packed}
+    try:
+        for name, value in packed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
 
 
 def read_listed_lines(files: DataFrame, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from medweave.functions.generic import map_of
 from medweave.operators.pixels import CHANNELS, pick_channels
-from medweave.sources.file_sources import is_passed_over, read_source
+from medweave.sources.file_sources import is_passed_over, packing_files, read_source
 from medweave.sources.files import UNFINISHED, read_files, write_files
 from medweave.sources.listing import list_files
 from medweave.sources.scratch import materialize, temporary_folder
@@ -42,9 +42,11 @@ def scan_images(spark: SparkSession, folder: str) -> DataFrame:
     is empty, unreadable or no image is null but for its path. Only the files whose names the image source passes
     over are copied, to names that it takes.
     """
-    listing, file_path = list_files(spark, folder).select("file_path"), F.col("file_path")
-    images, missed = _decoded(spark, folder), listing.where(is_passed_over(file_path))
-    with temporary_folder(spark) as copies:
+    files, file_path = list_files(spark, folder), F.col("file_path")
+    listing = files.select("file_path")
+    missed = listing.where(is_passed_over(file_path))
+    with temporary_folder(spark) as copies, packing_files(files):
+        images = _decoded(spark, folder)
         if not missed.isEmpty():
             write_files(read_files(missed, folder).withColumn("file_path", _safe_path(file_path)), copies)
             images = images.union(_decoded(spark, copies).withColumn("file_path", _original_path(file_path)))

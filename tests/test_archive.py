@@ -67,6 +67,25 @@ def test_images_decode_to_their_own_bytes_and_a_bad_file_keeps_its_row(spark, tm
     assert_rows(scan_images(spark, str(tmp_path / "missing")), [])
 
 
+def test_small_images_share_tasks_and_the_session_keeps_its_settings(spark, tmp_path):
+    pixels = {f"{n % 50}/{n}.png": n.to_bytes(3) for n in range(100 * spark.sparkContext.defaultParallelism)}
+    files = {name: one_row_png(2, 1, own) for name, own in pixels.items()}
+    usual = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "4m"}
+    with settings(spark, usual):
+        scanned = scan_images(spark, make_files(tmp_path, files | {"0/empty.png": b""}))
+        assert {name: spark.conf.get(name) for name in usual} == usual
+    assert len(scanned.inputFiles()) < len(files) / 20
+    assert_rows(scanned.select("file_path", "pixels"), [*pixels.items(), ("0/empty.png", None)])
+
+
+def test_large_images_do_not_crowd_a_task_of_small_ones(spark, tmp_path):
+    large = {f"large{n}.png": one_row_png(0, 60_000, random.Random(n).randbytes(60_000)) for n in range(20)}
+    folder = make_files(tmp_path, large | {f"{n}.png": one_row_png(0, 1, b"a") for n in range(400)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400k", "spark.sql.files.openCostInBytes": "100k"}):
+        scanned = scan_images(spark, folder)
+    assert scanned.where("width > 1").count() == 20 and 20 <= len(scanned.inputFiles()) < 60
+
+
 def test_rekeying_changes_only_the_uid_and_file_metadata(spark, odd_dir, tmp_path):
     received = {row.arrival_id: row.asDict() for row in read_table(spark, odd_dir, "received_instances").collect()}
     report = imaging.rekey_instances(spark, odd_dir, str(tmp_path)).collect()
