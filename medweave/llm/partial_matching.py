@@ -21,6 +21,14 @@ _MARGIN = b"\xff" * 7
 _BYTES_AT_ONCE = 2**22
 
 
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and how often each occurs."""
+    is_edge = np.ones(len(ordered) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_edge[1:-1])
+    edges = np.flatnonzero(is_edge)
+    return ordered[edges[:-1]], np.diff(edges)
+
+
 def gram_counts(texts: Sequence[bytes], labels: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Sorted grams with a label and a count for each, a bounded stretch of the texts at a time."""
     joined = _MARGIN.join([b"", *texts])
@@ -28,16 +36,23 @@ def gram_counts(texts: Sequence[bytes], labels: np.ndarray, order: int) -> Itera
     owners = np.stack([np.full(len(labels), -1), labels], axis=1).ravel().astype(np.int32)
     for first in range(len(_MARGIN), len(joined), _BYTES_AT_ONCE):
         count = min(_BYTES_AT_ONCE, len(joined) - first)
-        own = np.repeat(owners, np.diff(ends.clip(first, first + count), prepend=first))
+        sizes = np.diff(ends.clip(first, first + count), prepend=first)
         cells = np.ndarray(count, ">u8", joined, first - 7, 1) & np.uint64(256 ** (order + 1) - 1)
-        cells = (cells << LABEL_BITS | own.astype(np.uint16))[own >= 0]
-        cells, counts = np.unique(cells, return_counts=True)
-        yield (cells >> LABEL_BITS).view(np.int64), cells.astype(np.uint16), counts
+        cells <<= LABEL_BITS
+        # The margins' owner, -1, sets every bit, so their cells sort last and are cut off.
+        np.bitwise_or(cells, np.repeat(owners, sizes), out=cells, dtype=np.uint64, casting="unsafe")
+        cells.sort()
+        cells, counts = _runs(cells[: sizes[owners >= 0].sum()])
+        if len(cells):
+            yield (cells >> LABEL_BITS).view(np.int64), cells.astype(np.uint16), counts
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], otherwise)
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: float) -> np.ndarray:
+    """The value of each of the sorted, distinct ``wanted``. A tree has fewer keys, so those are searched for."""
+    places = np.searchsorted(wanted, keys).clip(max=len(wanted) - 1)
+    found, result = wanted[places] == keys, np.full(len(wanted), otherwise)
+    result[places[found]] = values[found]
+    return result
 
 
 class ContextTree(NamedTuple):
@@ -63,20 +78,35 @@ class ContextTree(NamedTuple):
         return cls(keys, np.log2(np.repeat(totals, kinds) / counts), contexts, np.log2(totals / kinds * (1 - excluded)))
 
 
+def _prices(grams: np.ndarray, trees: Sequence[ContextTree], order: int) -> Iterator[np.ndarray]:
+    """For each tree, the bits that each of some sorted, distinct grams costs."""
+    orders, shorter = [grams + 256 ** (order + 1)], []
+    for front in (256**size for size in range(order, 0, -1)):
+        keys, places = np.unique(orders[0] & (front - 1) | front, return_inverse=True)
+        orders.insert(0, keys)
+        shorter.insert(0, places)
+    # Longer keys are greater, so one sorted array holds all orders.
+    keys, cuts = np.concatenate(orders), np.cumsum([len(own) for own in orders])[:-1]
+    contexts, kinds = _runs(keys >> 8)
+    for tree in trees:
+        known = np.split(_looked_up(tree.keys, tree.bits, keys, np.nan), cuts)
+        escapes = np.split(_looked_up(tree.contexts, tree.escape_bits, contexts, 0.0).repeat(kinds), cuts)
+        bits = np.array([8.0])
+        for own, escape, places in zip(known, escapes, [0, *shorter]):
+            bits = np.where(np.isnan(own), bits[places] + escape, own)
+        yield bits
+
+
 def code_lengths(texts: Sequence[bytes], trees: Sequence[ContextTree], order: int) -> np.ndarray:
     """The bits that each text costs under each tree. A gram is priced once, however often it occurs."""
     lengths = np.zeros((len(texts), len(trees)))
     for first in range(0, len(texts), 2**LABEL_BITS):
         some = texts[first : first + 2**LABEL_BITS]
         for grams, owners, counts in gram_counts(some, np.arange(len(some)), order):
-            orders = []
-            for front in (256**size for size in range(order + 1, 0, -1)):
-                grams, longer = np.unique(grams % front + front, return_inverse=True)
-                orders.insert(0, (grams, longer))
-            for number, tree in enumerate(trees):
-                bits = 8.0
-                for keys, longer in orders:
-                    escaped = bits + _looked_up(tree.contexts, tree.escape_bits, keys >> 8, 0.0)
-                    bits = _looked_up(tree.keys, tree.bits, keys, escaped)[longer]
-                lengths[first : first + len(some), number] += np.bincount(owners, bits * counts, len(some))
+            grams, users = _runs(grams)
+            owners, counts = owners.astype(np.intp), counts.astype(float)
+            for number, bits in enumerate(_prices(grams, trees, order)):
+                spent = bits.repeat(users)
+                spent *= counts
+                lengths[first : first + len(some), number] += np.bincount(owners, spent, len(some))
     return lengths

@@ -57,6 +57,35 @@ def test_code_lengths_equal_a_plain_coder_wherever_the_texts_are_cut(spark, monk
     np.testing.assert_allclose(code_lengths(texts, list(trees.values()), order), expected, rtol=1e-12)
 
 
+def tree_of(text, order):
+    ((grams, _, counts),) = partial_matching.gram_counts([text], np.zeros(1, int), order)
+    keys = Counter()
+    for gram, count in zip(grams.tolist(), counts.tolist()):
+        keys.update({gram % 256**size + 256**size: count for size in range(1, order + 2)})
+    return partial_matching.ContextTree.of(np.array(list(keys)), np.array(list(keys.values())))
+
+
+@pytest.mark.parametrize("order", [0, 5])
+def test_empty_repeated_and_margin_like_texts_keep_their_code_lengths(monkeypatch, order):
+    training = said("ka", 1, 200).encode()
+    tree, texts = tree_of(training, order), [*[b""] * 20, b"\xff" * 9, b"karo", b"karo", b"\0", b""]
+    monkeypatch.setattr(partial_matching, "_BYTES_AT_ONCE", 50)
+    expected = [[plain_code_length(text, [training], order)] for text in texts]
+    np.testing.assert_allclose(code_lengths(texts, [tree], order), expected, rtol=1e-12)
+
+
+def test_the_work_of_pricing_does_not_grow_with_the_texts_that_share_a_gram(monkeypatch):
+    tree, unique, sorted_sizes = tree_of(said("ka", 1, 200).encode(), 4), np.unique, []
+    monkeypatch.setattr(np, "unique", lambda keys, **more: sorted_sizes.append(len(keys)) or unique(keys, **more))
+
+    def keys_sorted(copies):
+        sorted_sizes.clear()
+        code_lengths([said("zu", 2, 200).encode()] * copies, [tree], 4)
+        return sum(sorted_sizes)
+
+    assert keys_sorted(100) == keys_sorted(1)
+
+
 @pytest.mark.parametrize("max_entries", [1, 60, 10_000])
 def test_a_bounded_tree_still_gives_all_next_bytes_a_probability_of_one(spark, max_entries):
     (shelf,) = fit_language_models(spark.createDataFrame(LABELLED, SCHEMA), 4, max_entries).shelves()
