@@ -27,7 +27,7 @@ def save_exam_files(
     that every file has, the text ``keywords`` are saved, each under the tag and value representation given for it.
     An override that is unknown or too long is left out, and named in the ``lost_keys`` of its files.
 
-    Returns the table ``<output>/saved`` of ``(exam_id, image_index, file_path, sop_instance_uid, lost_keys)``.
+    Returns the table ``<output>/saved`` of ``(exam_id, image_index, file_path, sop_instance_uid, lost_keys, size)``.
     """
     asked = merge_attributes(attribute_map(overrides), F.col("image_attrs"))
     losses = requests.select("exam_id", lost_keys(asked, keywords).alias("lost_keys"))
@@ -40,4 +40,5 @@ def save_exam_files(
         "lost_keys",
         dicom_content(recipe.producer, keywords).alias("body"),
     )
-    return save_table(writing_files(files, f"{output}/files", "file_path"), output, "saved")
+    sized = files.withColumn("size", F.length("body"))
+    return save_table(writing_files(sized, f"{output}/files", "file_path"), output, "saved")

@@ -186,7 +186,8 @@ def save_exam_files(
     output = output or scratch_folder(spark)
     saved = exam_files.save_exam_files(_requests(spark, data_dir), _images(spark, data_dir), output, recipe, KVP="120")
     shown = {"BodyPartExamined": DATA_ELEMENTS["BodyPartExamined"]} | COMMON_KEYWORDS
-    return read_files(saved, f"{output}/files").withColumn("held", file_values(F.col("body"), shown)).select(
+    files = read_files(saved.drop("sop_instance_uid"), f"{output}/files", size=F.col("size"))
+    return files.withColumn("held", file_values(F.col("body"), shown)).select(
         "exam_id",
         "image_index",
         F.col("held.BodyPartExamined").alias("body_part_examined"),

@@ -39,7 +39,7 @@ _FAULTS = {
     errno.EPERM: "forbidden",
 }
 
-_BYTES_PER_BATCH = 32 * 2**20
+_BYTES_PER_BATCH, _FILES_PER_BATCH = 32 * 2**20, 10_000
 _WRITE_BUFFER = 2**16
 
 
@@ -144,9 +144,16 @@ class Folder:
         return self._file_system.open_output_stream(path, compression=None, buffer_size=_WRITE_BUFFER)
 
 
-def spread_files(files: DataFrame, path_column: str = "file_path") -> DataFrame:
-    """Deal out rows that each stand for a file to open, so that a lost task repeats a bounded amount of work."""
-    return spread(files, path_column, load=1 / FILES_PER_TASK)
+def spread_files(files: DataFrame, path_column: str = "file_path", size: Column | None = None) -> DataFrame:
+    """Deal out rows that each stand for a file to open, so that a lost task repeats a bounded amount of work.
+
+    Files whose ``size`` shows that ``FILES_PER_TASK`` of them would not fill a batch go up to a batch to a task.
+    """
+    load = 1 / FILES_PER_TASK
+    if size is not None:
+        share = F.greatest(size / _BYTES_PER_BATCH, F.lit(1 / _FILES_PER_BATCH))
+        load = F.when(size.isNotNull() & (share < load), share).otherwise(load)
+    return spread(files, path_column, load=load)
 
 
 def is_present(spark: SparkSession, root: str, path: Column) -> Column:
@@ -169,11 +176,11 @@ def _first_readable(folder: Folder, paths: Sequence[str]) -> tuple[bytes | None,
     return None, fault
 
 
-def read_files(files: DataFrame, root: str, *path_columns: str) -> DataFrame:
+def read_files(files: DataFrame, root: str, *path_columns: str, size: Column | None = None) -> DataFrame:
     """Add the binary ``body`` of each listed file. Filter and join the listing first: it is far smaller.
 
     The file is at ``file_path``, or at the first of ``path_columns`` that has one. If it has vanished or cannot be
-    opened, the body is null and ``fault`` says why.
+    opened, the body is null and ``fault`` says why. With their ``size``, small files take fewer tasks.
     """
     root_uri, files = full_uri(files.sparkSession, root), files.drop("fault")
     path_columns = path_columns or ("file_path",)
@@ -191,7 +198,8 @@ def read_files(files: DataFrame, root: str, *path_columns: str) -> DataFrame:
                     yield rows.append_column("fault", pa.array(faults, pa.string()))
                     read, held = [], 0
 
-    return spread_files(files, path_columns[0]).mapInArrow(add, f"{files.schema.toDDL()}, body binary, fault string")
+    dealt = spread_files(files, path_columns[0], size)
+    return dealt.mapInArrow(add, f"{files.schema.toDDL()}, body binary, fault string")
 
 
 def as_text(files: DataFrame) -> DataFrame:

@@ -154,6 +154,8 @@ def test_saved_exam_files_hold_every_attribute_and_each_override_that_fits(spark
 
     saved = save_exam_files(spark, data_dir, str(tmp_path)).collect()
     assert len(saved) == len(made) == len(list(tmp_path.glob("files/*/*.dcm")))
+    sizes = load_table(spark, str(tmp_path), "saved").select("exam_id", "image_index", "size")
+    assert_rows(sizes, [(row.exam_id, row.image_index, len(row.content)) for row in saved])
     for row in saved:
         instance, overrides, held = made[row.exam_id, row.image_index], asked[row.exam_id], decode(row.content)
         given = {key: value for key, value in overrides.items() if value is not None}

@@ -79,6 +79,12 @@ def test_the_number_of_tasks_follows_the_number_of_files(spark):
     assert ", 500)" in physical_plan(files.spread_files(listing))
 
 
+@pytest.mark.parametrize("size, tasks", [(0, 500), (1_000, 500), (2**14, 2_442), (2**20, 5_000), (None, 5_000)])
+def test_only_files_known_to_be_small_go_more_to_a_task(spark, size, tasks):
+    listing = spark.range(5_000 * files.FILES_PER_TASK - 1).selectExpr("string(id) AS file_path")
+    assert f", {tasks})" in physical_plan(files.spread_files(listing, size=F.lit(size).cast("long")))
+
+
 @pytest.mark.parametrize("write", [write_joined_files, write_bounded_files])
 def test_a_file_is_joined_in_order_from_the_rows_of_many_tasks(spark, like_a_cluster, tmp_path, write):
     items = [("big", 1, str(n), n) for n in range(400)]
